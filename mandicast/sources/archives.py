@@ -1,0 +1,86 @@
+"""Opening gzip and ZIP archives that are held in a column, for which Spark has no function."""
+
+from __future__ import annotations
+
+import gzip
+import io
+import lzma
+import sys
+import zipfile
+import zlib
+from typing import IO
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# The helpers travel with their tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# An archive that unpacks to more than this wouldn't fit in one row, and counts as unreadable.
+LARGEST_UNPACKED_BYTES = 2**30
+
+_DAMAGE = (
+    EOFError,
+    OSError,
+    RuntimeError,
+    ValueError,
+    lzma.LZMAError,
+    zipfile.BadZipFile,
+    zlib.error,
+)
+_MEMBER = pa.struct([("name", pa.string()), ("content", pa.binary())])
+
+
+def gunzipped(archive: Column) -> Column:
+    """The content of all members of a gzip archive; null if it is damaged or cut off."""
+
+    @F.arrow_udf("binary")
+    def gunzip(archives: pa.Array) -> pa.Array:
+        return pa.array(map(_gunzip, archives.to_pylist()), pa.binary())
+
+    return gunzip(archive)
+
+
+def first_zip_member(archive: Column, prefix: str, suffix: str) -> Column:
+    """The ``name`` and ``content`` of a ZIP archive's first member that is named so.
+
+    Both are null if it has no such member; the whole value is null if it can't be read.
+    """
+
+    @F.arrow_udf("name string, content binary")
+    def unzip(archives: pa.Array) -> pa.Array:
+        return pa.array([_unzip(each, prefix, suffix) for each in archives.to_pylist()], _MEMBER)
+
+    return unzip(archive)
+
+
+def _gunzip(archive: bytes | None) -> bytes | None:
+    if archive is None:
+        return None
+    try:
+        return _read_whole(gzip.GzipFile(fileobj=io.BytesIO(archive)))
+    except _DAMAGE:
+        return None
+
+
+def _unzip(archive: bytes | None, prefix: str, suffix: str) -> tuple | None:
+    try:
+        with zipfile.ZipFile(io.BytesIO(archive)) as opened:
+            for member in opened.infolist():
+                if member.filename.startswith(prefix) and member.filename.endswith(suffix):
+                    return member.filename, _read_whole(opened.open(member))
+    except _DAMAGE:
+        return None
+    return None, None
+
+
+def _read_whole(stream: IO[bytes]) -> bytes:
+    content = io.BytesIO()
+    with stream:
+        while block := stream.read(2**20):
+            content.write(block)
+            if content.tell() > LARGEST_UNPACKED_BYTES:
+                raise ValueError("the archive unpacks to more than one row can hold")
+    return content.getvalue()
