@@ -145,7 +145,8 @@ def weather_days(responses: DataFrame) -> DataFrame:
     day = F.col("local_date")
     index = F.greatest(F.ceil((midnight(day) - start.cast("double")) / step), F.lit(0))
     days = (
-        responses.where((step > 0) & (start < end) & (first <= last))
+        responses.dropna(subset="daily_values")
+        .where((step > 0) & (start < end) & (first <= last))
         .withColumn("zone", zone)
         .dropna(subset="zone")
         .withColumn("day_no", F.explode(F.sequence(first, last)))

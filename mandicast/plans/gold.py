@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from mandicast.defaults import CLEANING_VERSION, FEATURE_VERSION, LAST_GOLD_BUILD
 from mandicast.operators import features
 from mandicast.operators.frames import require_unique
-from mandicast.operators.prices import CROP_DAY
+from mandicast.operators.prices import CROP_DAY, fill_by_source
 from mandicast.plans.views import Views
 from mandicast.session import checkpointed, concurrently
-from mandicast.sources.layers import GOLD_FEATURES
+from mandicast.sources.layers import GOLD_FEATURES, LAYERS
 from mandicast.sources.storage import Warehouse
 
 
@@ -46,6 +46,16 @@ def read_snapshot(warehouse: Warehouse, feature_version: str = FEATURE_VERSION)
     return stored.where(F.col("feature_version") == feature_version).select(*features.GOLD_COLUMNS)
 
 
+def snapshot_from_silver(warehouse: Warehouse, feature_version: str, run_id: str) -> DataFrame:
+    """Rebuild a snapshot from the stored silver tables, and return it."""
+    prices, trades, futures, weather = (warehouse.table(spec).read() for spec in LAYERS["silver"])
+    filled = fill_by_source(prices.where(F.col("price_type") == "modal"), trades, futures)
+    rows = features.gold_rows(filled, weather, feature_version)
+    lineage = {"run_id": run_id, "silver_tables": [spec.name for spec in LAYERS["silver"]]}
+    store_snapshot(warehouse, rows, feature_version, lineage)
+    return read_snapshot(warehouse, feature_version)
+
+
 def market_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lagged, rolling and dry-spell weather features per market, over calendar days."""
     return features.weather_features(Views(spark, data_dir).clean_weather)
