@@ -9,6 +9,8 @@ from mandicast.functions.text import SPACE, ColumnOrName, as_column, trimmed
 
 # Stricter than a cast, which also accepts '1d', 'nan' and 'inf'.
 _DECIMAL = rf"^{SPACE}*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){SPACE}*+\z"
+# The usual case, which needs no cleaning and can't overflow.
+_PLAIN_DIGITS = r"^\d{1,15}+(?:\.\d*+)?\z"
 
 
 def finite(number: ColumnOrName) -> Column:
@@ -24,7 +26,9 @@ def decimal_number(text: ColumnOrName) -> Column:
 
 def price_number(text: ColumnOrName) -> Column:
     """A price or quantity that may have thousands separators: ``2,425`` is 2425."""
-    return decimal_number(F.replace(text, F.lit(",")))
+    text = as_column(text)
+    cleaned = decimal_number(F.replace(text, F.lit(",")))
+    return F.when(text.rlike(_PLAIN_DIGITS), text.try_cast("double")).otherwise(cleaned)
 
 
 def station_number(text: ColumnOrName) -> Column:

@@ -56,8 +56,14 @@ def null_as_empty(text: ColumnOrName) -> Column:
 
 
 def trimmed_or_null(text: ColumnOrName) -> Column:
-    """The trimmed text, or null if nothing is left."""
-    return empty_as_null(trimmed(text))
+    """The trimmed text, or null if nothing is left.
+
+    Most text starts and ends in visible ASCII, and checking that is three times cheaper than trimming.
+    """
+    text = as_column(text)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_trim = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_trim, text).otherwise(empty_as_null(trimmed(text)))
 
 
 def is_blank(text: ColumnOrName) -> Column:

@@ -45,7 +45,7 @@ def versioned_rows(records: DataFrame, feed: str) -> DataFrame:
     names, so the id counts them from the second on. That window never spans more than one file.
     """
     rules = _RULES[feed]
-    numbered = versions(records.withColumns(rules.key_columns()), rules.versioning)
+    numbered = versions(records.withColumns(rules.versioning_columns()), rules.versioning)
     named = numbered.withColumn("id_text", id_text("file_id", *rules.id_parts()))
     occurrence = F.row_number().over(Window.partitionBy("id_text").orderBy("source_row_number"))
     suffix = F.when(occurrence > 1, occurrence.cast("string"))
@@ -115,10 +115,11 @@ def _weather_columns() -> dict[str, Column]:
     return {**{name: measure(name) for name in WEATHER.measures}, "date_utc": F.col("record_date")}
 
 
-def _unlocated_record() -> dict[str, Column]:
+def _weather_versioning_columns() -> dict[str, Column]:
     """A record without coordinates corrects no other, so it gets a key of its own."""
     unlocated = F.col("lat").isNull() | F.col("lon").isNull()
-    return {"unlocated_record": F.when(unlocated, id_text("file_id", "source_row_number"))}
+    own_key = F.when(unlocated, id_text("file_id", "source_row_number"))
+    return {"unlocated_record": own_key, "is_observed": reports.is_observed()}
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ class _RowRules:
     columns: Callable[[], dict[str, Column]]
     versioning: Versioning
     id_parts: Callable[[], tuple[ColumnOrName, ...]]
-    key_columns: Callable[[], dict[str, Column]] = dict
+    versioning_columns: Callable[[], dict[str, Column]] = dict
 
 
 _RULES = {
@@ -144,10 +145,10 @@ _RULES = {
         _weather_columns,
         Versioning(
             (*reports.WEATHER_KEY, "unlocated_record"),
-            ("modified_at", reports.FORECASTS_FIRST, "file_path", "source_row_number"),
+            ("modified_at", "is_observed", "file_path", "source_row_number"),
             WEATHER.measures,
         ),
         lambda: ("date_utc", plain_decimal("lat"), plain_decimal("lon")),
-        _unlocated_record,
+        _weather_versioning_columns,
     ),
 }

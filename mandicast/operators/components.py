@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mandicast.operators.frames import skew_join
 from mandicast.session import checkpointed
 
 
@@ -40,7 +41,7 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours to its smallest one."""
     smallest = links.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    moved = links.join(smallest, "root", "left")
+    moved = skew_join(links, smallest, ["root"], "left")
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
@@ -48,4 +49,4 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and its smaller neighbours, to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     moving = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(smallest, "node").select(moving.alias("node"), F.col("smallest").alias("root"))
+    return skew_join(links, smallest, ["node"]).select(moving, "smallest").toDF("node", "root")

@@ -95,8 +95,8 @@ def with_time_split(gold: DataFrame) -> DataFrame:
             .otherwise("train")
         )
 
-    age = F.col("age_days")
-    aged = gold.withColumn("age_days", F.datediff(gold.agg(F.max("date_utc")).scalar(), "date_utc"))
+    age, (newest,) = F.col("age_days"), gold.agg(F.max("date_utc")).first()
+    aged = gold.withColumn("age_days", F.datediff(F.lit(newest), "date_utc"))
     usable = F.col(LABEL).isNotNull() & (split(age) == split(age - HORIZON_DAYS))
     return aged.withColumns({"split": split(age), "usable": usable})
 

@@ -15,6 +15,7 @@ from mandicast.functions.geo import tile
 from mandicast.functions.hashing import content_hash, file_id, metadata_hash
 from mandicast.functions.numbers import plain_decimal
 from mandicast.functions.text import place_key
+from mandicast.operators.frames import skew_join
 from mandicast.session import checkpointed
 from mandicast.sources.archives import gunzipped
 from mandicast.sources.strict_json import array_length, first_object
@@ -77,7 +78,7 @@ def fingerprints(files: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     first_copy = F.coalesce("first_copy", "file_path").alias("first_copy")
-    return hashes.join(copied, "content_hash", "left").select(*hashes.columns, first_copy)
+    return skew_join(hashes, copied, ["content_hash"], "left").select(*hashes.columns, first_copy)
 
 
 def capture(files: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:

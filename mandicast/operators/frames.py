@@ -21,6 +21,15 @@ def last_by(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName])
     return _one_per_key(rows, key, order, F.max_by)
 
 
+def skew_join(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may have a hot key to a table that was aggregated by that key.
+
+    Spark broadcasts the table if it proves small. Otherwise it splits a hot key over many tasks, but
+    only if both sides come straight from a shuffle, which an aggregate on the join key doesn't.
+    """
+    return rows.join(per_key.hint("rebalance"), list(key), how)
+
+
 def newer_than(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

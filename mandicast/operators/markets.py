@@ -13,7 +13,7 @@ from mandicast.functions.hashing import stable_id
 from mandicast.functions.states import state_key
 from mandicast.functions.text import null_as_empty, place_key, trimmed
 from mandicast.operators.components import connected_components
-from mandicast.operators.frames import first_by
+from mandicast.operators.frames import first_by, skew_join
 from mandicast.operators.geocoding import PLACE_COLUMNS
 from mandicast.operators.nearest import nearest_sites
 from mandicast.session import checkpointed
@@ -110,12 +110,12 @@ def duplicate_groups(markets: DataFrame, radius_km: float = NAMESAKE_RADIUS_KM)
     )
     others = roots.groupBy("root").count().toDF("canonical_market_id", "others")
     size = (F.coalesce("others", F.lit(0)) + 1).alias("group_size")
-    return members.join(others, "canonical_market_id", "left").select(*members.columns, size)
+    return skew_join(members, others, ["canonical_market_id"], "left").select(*members.columns, size)
 
 
 def _with_leader(markets: DataFrame, *group: str) -> DataFrame:
     leaders = markets.groupBy(*group).agg(F.min("market_id").alias("leader"))
-    return markets.join(leaders, list(group))
+    return skew_join(markets, leaders, group)
 
 
 def _namesake_links(markets: DataFrame, radius_km: float) -> DataFrame:

@@ -10,7 +10,7 @@ from mandicast.functions.dates import parse_date
 from mandicast.functions.numbers import station_number
 from mandicast.functions.text import null_as_empty, trimmed
 from mandicast.functions.urls import resolve_url, url_components, url_parameter, url_parameters
-from mandicast.operators.frames import first_by, keep_parsed, last_by
+from mandicast.operators.frames import first_by, keep_parsed, last_by, skew_join
 
 FETCH_ORDER = ("fetched_at", "response_id")
 RESPONSE_COLUMNS = ("response_id", "collector_id", "url", "fetched_at")
@@ -63,7 +63,7 @@ def successful(responses: DataFrame, *kinds: str) -> DataFrame:
 def read_price_pages(responses: DataFrame, ledger: DataFrame) -> DataFrame:
     """The price pages that their collector hasn't finished, with their ``rows`` or ``problem``."""
     finished = ledger.select("collector_id", trimmed("entry_text").alias("url")).distinct()
-    open_pages = responses_of(responses, "price_page").join(finished, finished.columns, "left_anti")
+    open_pages = skew_join(responses_of(responses, "price_page"), finished, finished.columns, "left_anti")
     pages = open_pages.select(
         *RESPONSE_COLUMNS,
         "failed",

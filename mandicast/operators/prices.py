@@ -1,20 +1,20 @@
 """Daily prices per market and crop from the three sources, all in INR per quintal.
 
-Joins to the master and to the futures carry no hint: Spark broadcasts them while their size allows,
+Joins to the master and to the futures force no broadcast: Spark broadcasts them while their size allows,
 and otherwise shuffles and splits hot keys. ``median`` counts equal values before the shuffle, so its
 state is bounded by the distinct prices of a pool, however many rows that has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from mandicast.functions.dates import date_spine, month_start
 from mandicast.functions.numbers import per_quintal
 from mandicast.functions.states import state_key
 from mandicast.functions.text import null_as_empty, place_key
-from mandicast.operators.frames import keep_parsed, union_batches
+from mandicast.operators.frames import keep_parsed, skew_join, union_batches
 from mandicast.operators.markets import IDENTITY, market_ids, with_identity
 from mandicast.operators.medians import exact_medians
 from mandicast.session import checkpointed
@@ -27,7 +27,7 @@ PRICE_UNIT = "quintal"
 def match_prices(prices: DataFrame, markets: DataFrame) -> DataFrame:
     """Add ``crop_id`` and ``market_id`` to current prices; the latter is null if none matches."""
     keyed = with_identity(prices).withColumn("crop_id", null_as_empty(place_key("commodity_name")))
-    return keyed.join(market_ids(markets), list(IDENTITY), "left")
+    return skew_join(keyed, market_ids(markets), IDENTITY, "left")
 
 
 def daily_prices(matched: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def match_trades(trades: DataFrame, markets: DataFrame) -> DataFrame:
         .when(F.col("price_value").isNull(), "unknown_unit")
         .when(F.col("crop_id") == "", "no_crop")
     )
-    return keyed.join(yards, ["state_key", "market_key"], "left").withColumn("problem", problem)
+    return skew_join(keyed, yards, ["state_key", "market_key"], "left").withColumn("problem", problem)
 
 
 def daily_trades(matched: DataFrame) -> DataFrame:
@@ -179,6 +179,6 @@ def source_agreement(modal: DataFrame, trades: DataFrame, futures: DataFrame) ->
     )
 
 
-def _pools(matched: DataFrame):
+def _pools(matched: DataFrame) -> GroupedData:
     known = matched.dropna(subset="market_id").withColumnRenamed("reported_date", "date_utc")
     return known.groupBy(*CROP_DAY)

@@ -11,7 +11,7 @@ from mandicast.functions.dates import days_in_month, month_start
 from mandicast.functions.hashing import id_text
 from mandicast.functions.states import state_key
 from mandicast.functions.text import place_key
-from mandicast.operators.frames import union_batches
+from mandicast.operators.frames import skew_join, union_batches
 from mandicast.operators.markets import IDENTITY, with_identity
 
 # What each layer must exceed: rows per file, share of a month's days, and share of labelled rows.
@@ -114,7 +114,7 @@ def extreme_prices(prices: DataFrame, factor: float = 4.0) -> DataFrame:
     key = ["crop_id", "month_start"]
     usual = priced.groupBy(*key).agg(F.median("modal_price").alias("median_price"))
     ratio = F.col("modal_price") / F.col("median_price")
-    compared = priced.join(usual, key).withColumn("ratio", ratio)
+    compared = skew_join(priced, usual, key).withColumn("ratio", ratio)
     return compared.where((F.col("ratio") >= factor) | (F.col("ratio") <= 1 / factor))
 
 

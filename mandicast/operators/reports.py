@@ -12,23 +12,20 @@ from mandicast.functions.dates import month_start, price_date, trade_date, utc_d
 from mandicast.functions.numbers import price_number
 from mandicast.functions.states import state_key
 from mandicast.functions.text import is_blank, null_as_empty, place_key, trimmed_or_null
-from mandicast.operators.frames import keep_parsed
-from mandicast.operators.versions import Versioning, latest_versions, link_versions, versions
+from mandicast.operators.frames import keep_parsed, skew_join
+from mandicast.operators.versions import Versioning, latest_versions, versions
 
 PRICE_NAMES = ("state_name", "district_name", "market_name", "commodity_name", "variety", "grade")
 PRICE_KEY = (*PRICE_NAMES, "reported_date")
 TRADE_KEY = ("state_name", "apmc", "commodity", "reported_date")
 WEATHER_KEY = ("lat", "lon", "date_utc")
 
-# Within one load forecasts apply first, so that the observations loaded with them win.
-FORECASTS_FIRST = f"NOT endswith(file_path, '{FORECAST_SUFFIX}')"
 LONGEST_LEAD_DAYS = 15
 
 PRICE_VERSIONING = Versioning(PRICE_KEY, ("landed_at", "report_id"), PRICE_MEASURES)
 TRADE_VERSIONING = Versioning(TRADE_KEY, ("landed_at", "trade_id"), TRADE_MEASURES)
-WEATHER_VERSIONING = Versioning(
-    WEATHER_KEY, ("landed_at", FORECASTS_FIRST, "reading_id"), WEATHER_MEASURES
-)
+# Within one load forecasts apply first, so that the observations loaded with them win.
+WEATHER_VERSIONING = Versioning(WEATHER_KEY, ("landed_at", "is_observed", "reading_id"), WEATHER_MEASURES)
 
 _PRICE_VERSION_COLUMNS = ("report_id", "landed_at", *PRICE_KEY, *PRICE_MEASURES)
 
@@ -72,6 +69,11 @@ def type_trades(reports: DataFrame) -> DataFrame:
     return keep_parsed(typed, _all_present("reported_date"))
 
 
+def is_observed() -> Column:
+    """Whether a weather row comes from the archive rather than from a forecast."""
+    return ~F.col("file_path").endswith(FORECAST_SUFFIX)
+
+
 def dated_weather(readings: DataFrame) -> DataFrame:
     """The weather readings that have a date, which is added as ``date_utc``."""
     dated = readings.withColumn("date_utc", weather_date("reading_date"))
@@ -86,8 +88,8 @@ def type_weather(readings: DataFrame) -> DataFrame:
 
 def price_history(prices: DataFrame, rule: Versioning = PRICE_VERSIONING) -> DataFrame:
     """One row per version of each typed price, with what superseded it and when."""
-    numbered = versions(prices.select(*_PRICE_VERSION_COLUMNS), rule)
-    return link_versions(numbered, rule, {"superseded_by": "report_id", "superseded_at": "landed_at"})
+    links = {"superseded_by": "report_id", "superseded_at": "landed_at"}
+    return versions(prices.select(*_PRICE_VERSION_COLUMNS), rule, links)
 
 
 def current_prices(prices: DataFrame) -> DataFrame:
@@ -102,7 +104,8 @@ def current_trades(trades: DataFrame) -> DataFrame:
 
 def current_weather(readings: DataFrame) -> DataFrame:
     """The last version of the typed weather of each point and day."""
-    return latest_versions(readings, WEATHER_VERSIONING).drop("landed_at")
+    ordered = readings.withColumn("is_observed", is_observed())
+    return latest_versions(ordered, WEATHER_VERSIONING).drop("landed_at", "is_observed")
 
 
 def merge_outcomes(numbered: DataFrame, history: DataFrame) -> DataFrame:
@@ -161,14 +164,13 @@ def revisions_by_month(prices: DataFrame, on_time_days: int = 1) -> DataFrame:
 
 def forecast_errors(readings: DataFrame) -> DataFrame:
     """By lead time, how far typed forecasts were from the observations that replaced them."""
-    is_forecast = F.col("file_path").endswith(FORECAST_SUFFIX)
     compared = F.struct("temperature_2m_mean", "precipitation_sum")
     lead_days = F.datediff("date_utc", utc_date("landed_at"))
-    forecasts = readings.where(is_forecast & lead_days.between(0, LONGEST_LEAD_DAYS)).select(
+    forecasts = readings.where(~is_observed() & lead_days.between(0, LONGEST_LEAD_DAYS)).select(
         *WEATHER_KEY, lead_days.alias("lead_days"), compared.alias("forecast")
     )
-    observed = current_weather(readings).where(~is_forecast)
-    pairs = forecasts.join(observed.select(*WEATHER_KEY, compared.alias("seen")), list(WEATHER_KEY))
+    observed = current_weather(readings).where(is_observed())
+    pairs = skew_join(forecasts, observed.select(*WEATHER_KEY, compared.alias("seen")), WEATHER_KEY)
 
     def mean_error(measure: str) -> Column:
         return F.avg(F.abs(F.col("forecast")[measure] - F.col("seen")[measure]))

@@ -10,10 +10,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mandicast.operators.frames import last_by
 from mandicast.session import checkpointed, estimated_bytes
 
 # A key is hot if a sample holds this many of its rows; the sampling rate follows from that.
@@ -26,7 +25,7 @@ _STORED_ROW_BYTES = 16
 
 @dataclass(frozen=True)
 class Versioning:
-    """What identifies a value, what orders its reports (as SQL), and what counts as a change."""
+    """What identifies a value, what orders its reports, and what counts as a change."""
 
     key: tuple[str, ...]
     order: tuple[str, ...]
@@ -34,30 +33,32 @@ class Versioning:
     # How many rows of one key a task may be given.
     task_rows: int = 500_000
 
-    @property
-    def ordering(self) -> list[Column]:
-        return [F.expr(term) for term in self.order]
-
 
 def number_versions(rows: DataFrame, rule: Versioning) -> DataFrame:
-    """Add ``begins_version``, and as ``version`` the key's latest version after each row."""
-    key_hash = F.xxhash64(*rule.key)
-    hot_hashes = _hot_key_hashes(rows, key_hash, rule.task_rows)
-    if not hot_hashes:
-        return _number_within(rows, rule.key, rule)
-    is_hot = key_hash.isin(hot_hashes)
-    ordinary = _number_within(rows.where(~is_hot), rule.key, rule)
-    return ordinary.unionByName(_number_in_slices(rows.where(is_hot), rule))
+    """All rows, with ``begins_version`` and as ``version`` the key's latest one after that row."""
+    ordinary, hot = _split_hot_keys(rows, rule)
+    numbered = _number_within(ordinary, rule.key, rule)
+    return numbered if hot is None else numbered.unionByName(_number_in_slices(hot, rule))
+
 
+def versions(rows: DataFrame, rule: Versioning, links: Mapping[str, str] | None = None) -> DataFrame:
+    """The rows that began a version, with ``version`` and ``is_latest``.
 
-def versions(rows: DataFrame, rule: Versioning) -> DataFrame:
-    """The rows that began a version, with its number as ``version``."""
-    return number_versions(rows, rule).where("begins_version").drop("begins_version")
+    Each of ``links`` adds a column that is copied from a column of the key's next version.
+    """
+    ordinary, hot = _split_hot_keys(rows, rule)
+    in_order = Window.partitionBy(*rule.key).orderBy(*rule.order)
+    history = _beginnings(_mark_changes(ordinary, in_order, rule)).withColumns(
+        {"version": F.row_number().over(in_order), **_successor(in_order, links or {})}
+    )
+    if hot is None:
+        return history
+    return history.unionByName(link_versions(_beginnings(_number_in_slices(hot, rule)), rule, links or {}))
 
 
 def latest_versions(rows: DataFrame, rule: Versioning) -> DataFrame:
     """For each key the row that began its last version, with its number as ``version``."""
-    return last_by(versions(rows, rule), rule.key, ["version"])
+    return versions(rows, rule).where("is_latest").drop("is_latest")
 
 
 def link_versions(numbered: DataFrame, rule: Versioning, links: Mapping[str, str]) -> DataFrame:
@@ -78,31 +79,46 @@ def link_versions(numbered: DataFrame, rule: Versioning, links: Mapping[str, str
     )
 
 
-def _hot_key_hashes(rows: DataFrame, key_hash: Column, task_rows: int) -> list[int]:
-    """Find the hot keys in a sample. That only chooses their plan, never a result."""
-    if estimated_bytes(rows) < task_rows * _STORED_ROW_BYTES:
-        return []
-    rate = min(1.0, _HOT_SAMPLE_ROWS / task_rows)
+def _split_hot_keys(rows: DataFrame, rule: Versioning) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and of hot ones if any. The sample only chooses a key's plan."""
+    if estimated_bytes(rows) < rule.task_rows * _STORED_ROW_BYTES:
+        return rows, None
+    key_hash, rate = F.xxhash64(*rule.key), min(1.0, _HOT_SAMPLE_ROWS / rule.task_rows)
     counts = rows.sample(rate, seed=0).groupBy(key_hash.alias("key_hash")).count()
-    hot = counts.where(F.col("count") >= task_rows * rate).orderBy(F.desc("count"))
-    return [row.key_hash for row in hot.take(_MOST_HOT_KEYS)]
+    hottest = counts.where(F.col("count") >= rule.task_rows * rate).orderBy(F.desc("count"))
+    if not (hashes := [row.key_hash for row in hottest.take(_MOST_HOT_KEYS)]):
+        return rows, None
+    return rows.where(~key_hash.isin(hashes)), rows.where(key_hash.isin(hashes))
+
+
+def _mark_changes(rows: DataFrame, in_order: WindowSpec, rule: Versioning) -> DataFrame:
+    measures = F.struct(*rule.measures)
+    return rows.withColumn("begins_version", ~measures.eqNullSafe(F.lag(measures).over(in_order)))
+
+
+def _beginnings(marked: DataFrame) -> DataFrame:
+    return marked.where("begins_version").drop("begins_version")
+
+
+def _successor(in_order: WindowSpec, links: Mapping[str, str]) -> dict[str, Column]:
+    linked = {name: F.lead(source).over(in_order) for name, source in links.items()}
+    return {"is_latest": F.lead(F.lit(False), default=True).over(in_order), **linked}
 
 
 def _number_within(rows: DataFrame, group: Sequence[str], rule: Versioning) -> DataFrame:
-    in_order = Window.partitionBy(*group).orderBy(*rule.ordering)
+    in_order = Window.partitionBy(*group).orderBy(*rule.order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    measures = F.struct(*rule.measures)
-    marked = rows.withColumn("begins_version", ~measures.eqNullSafe(F.lag(measures).over(in_order)))
-    return marked.withColumn("version", F.count_if("begins_version").over(so_far).cast("int"))
+    version = F.count_if("begins_version").over(so_far).cast("int")
+    return _mark_changes(rows, in_order, rule).withColumn("version", version)
 
 
 def _number_in_slices(rows: DataFrame, rule: Versioning) -> DataFrame:
     # The checkpoint fixes the slices, which both uses below must agree on.
-    ranges = rows.repartitionByRange(*rule.key, *rule.ordering)
+    ranges = rows.repartitionByRange(*rule.key, *rule.order)
     sliced = checkpointed(ranges.withColumn("slice", F.spark_partition_id()))
     numbered = _number_within(sliced, (*rule.key, "slice"), rule)
 
-    measures, position = F.struct(*rule.measures), F.struct(*rule.ordering)
+    measures, position = F.struct(*rule.measures), F.struct(*rule.order)
     edges = numbered.groupBy(*rule.key, "slice").agg(
         F.min_by(measures, position).alias("opening"),
         F.max_by(measures, position).alias("closing"),

@@ -48,13 +48,17 @@ def in_standard_units(readings: DataFrame) -> DataFrame:
 def merge_by_market(readings: DataFrame, places: DataFrame) -> DataFrame:
     """One row per market and day: the median of the current readings of the points mapped to it.
 
-    Directions wrap around and have no median, so they take the most frequent value.
+    Directions wrap around and have no median, so they take the most frequent value. ``measured`` has
+    a bit for each measure that has a value. Gaps are found from that alone, so Spark can skip the
+    medians that a job never reads.
     """
 
     def merged(name: str) -> Column:
         return F.mode(name, deterministic=True) if name == WIND_DIRECTION else F.median(name)
 
-    mapped = readings.join(places.select("lat", "lon", "market_id"), ["lat", "lon"])
+    bits = " | ".join(f"if({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(SILVER_MEASURES))
+    # A point has one reading per day, so this shuffle has no hot key.
+    mapped = readings.join(places.select("lat", "lon", "market_id").hint("shuffle_hash"), ["lat", "lon"])
     return (
         in_standard_units(mapped)
         .groupBy("market_id", "date_utc")
@@ -62,6 +66,7 @@ def merge_by_market(readings: DataFrame, places: DataFrame) -> DataFrame:
             *(merged(name).alias(name) for name in SILVER_MEASURES),
             F.count("*").alias("n_readings"),
             F.sort_array(F.collect_set("file_path")).alias("upstream_files"),
+            F.bit_or(F.expr(bits)).alias("measured"),
         )
     )
 
@@ -77,33 +82,31 @@ def fill_short_gaps(merged: DataFrame, longest_gap: int = LONGEST_FILLED_GAP_DAY
     Longer and open-ended gaps stay wholly empty. An absent day gets a row only if it gains a value,
     with ``n_readings`` 0. Adds ``percent_imputed``.
     """
-    days = _with_absent_days(merged, longest_gap)
-    in_order = Window.partitionBy("market_id").orderBy("date_utc")
-    reach = range(1, longest_gap + 1)
-
-    # One window function per neighbouring day fetches all its measures at once.
-    def neighbour(offset: int) -> Column:
-        is_adjacent = F.lead("date_utc", offset).over(in_order) == F.date_add("date_utc", offset)
-        return F.when(is_adjacent, F.lead("today", offset).over(in_order))
-
-    def filled(name: str) -> Column:
-        carried = []
-        for back in reach:
-            ahead = (F.col(f"after_{n}")[name] for n in range(1, longest_gap - back + 2))
-            carried.append(F.when(F.coalesce(*ahead).isNotNull(), F.col(f"before_{back}")[name]))
-        return F.coalesce(F.col("today")[name], *carried)
-
-    around = days.withColumns(
-        {
-            **{f"before_{n}": neighbour(-n) for n in reach},
-            **{f"after_{n}": neighbour(n) for n in reach},
-        }
-    ).withColumns({name: filled(name) for name in SILVER_MEASURES})
-    gains = " + ".join(f"int(today.{m} IS NULL AND {m} IS NOT NULL)" for m in SILVER_MEASURES)
-    rows = around.select(
-        *merged.columns, (F.expr(gains) * 100.0 / len(SILVER_MEASURES)).alias("percent_imputed")
+    by_day = Window.partitionBy("market_id").orderBy("day_no")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def measured_between(first: int, last: int) -> Column:
+        return F.coalesce(F.bit_or("measured").over(by_day.rangeBetween(first, last)), F.lit(0))
+
+    # A gap is short if there are values before and after this day at most this far apart.
+    span, known = longest_gap + 1, F.col("measured")
+    for back in range(1, span):
+        known = known.bitwiseOR(measured_between(-back, -1).bitwiseAND(measured_between(1, span - back)))
+
+    carried = {name: F.last(name, ignorenulls=True).over(so_far) for name in SILVER_MEASURES}
+    days = _with_absent_days(merged, longest_gap).withColumns({"known": known, **carried})
+    gained = F.bit_count("known") - F.bit_count("measured")
+    return days.where((F.col("n_readings") > 0) | (gained > 0)).select(
+        "market_id",
+        F.date_from_unix_date("day_no").alias("date_utc"),
+        *(
+            F.when(F.bit_get("known", F.lit(bit)) == 1, F.col(name)).alias(name)
+            for bit, name in enumerate(SILVER_MEASURES)
+        ),
+        "n_readings",
+        "upstream_files",
+        (gained * 100.0 / len(SILVER_MEASURES)).alias("percent_imputed"),
     )
-    return rows.where((F.col("n_readings") > 0) | (F.col("percent_imputed") > 0))
 
 
 def with_weather_quality(filled: DataFrame) -> DataFrame:
@@ -126,18 +129,14 @@ def with_weather_quality(filled: DataFrame) -> DataFrame:
 
 
 def _with_absent_days(merged: DataFrame, longest_gap: int) -> DataFrame:
-    """Gather the measures in the struct ``today``, and add an empty row for each briefly absent day."""
+    """Number the days as ``day_no``, and add a row with nothing measured for each briefly absent one."""
     next_day = F.lead("date_utc").over(Window.partitionBy("market_id").orderBy("date_utc"))
     added = F.when(F.col("absent") <= longest_gap, F.col("absent")).otherwise(0)
-    is_real = F.col("offset") == 0
+    nothing = {"measured": F.lit(0), "n_readings": F.lit(0), "upstream_files": F.array()}
+    is_absent = F.col("offset") > 0
     return (
         merged.withColumn("absent", F.datediff(next_day, "date_utc") - 1)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), added)))
-        .select(
-            "market_id",
-            F.date_add("date_utc", "offset").alias("date_utc"),
-            F.when(is_real, F.struct(*SILVER_MEASURES)).alias("today"),
-            F.when(is_real, F.col("n_readings")).otherwise(0).alias("n_readings"),
-            F.when(is_real, F.col("upstream_files")).otherwise(F.array()).alias("upstream_files"),
-        )
+        .withColumn("day_no", F.unix_date("date_utc") + F.col("offset"))
+        .withColumns({name: F.when(is_absent, none).otherwise(F.col(name)) for name, none in nothing.items()})
     )

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mandicast.defaults import FEATURE_VERSION
 from mandicast.functions.dates import price_date, weather_date
-from mandicast.operators import features, files, futures, prices, quality
+from mandicast.operators import features, futures, prices, quality
 from mandicast.operators.frames import union_batches
 from mandicast.operators.markets import IDENTITY, with_identity
 from mandicast.operators.reports import PRICE_KEY, WEATHER_KEY
-from mandicast.plans.files import read_feeds
+from mandicast.plans.files import captured_files
 from mandicast.plans.views import Views
 from mandicast.session import checkpointed
 from mandicast.sources.storage import Warehouse
@@ -92,8 +91,20 @@ def check_quality_gates(
     labels = features.price_labels(views.filled_prices)
     return union_batches(
         [
-            quality.rows_per_file_gate(files.capture(read_feeds(spark, data_dir))),
+            quality.rows_per_file_gate(captured_files(spark, data_dir)),
             quality.days_per_month_gate(mapped.select("market_id", "date_utc").distinct()),
             quality.label_coverage_gate(labels, features.LABEL, feature_version),
         ]
     )
+
+
+JOBS = (
+    audit_state_coverage,
+    list_futures_symbols,
+    compare_price_sources,
+    approx_price_quantiles,
+    flag_extreme_prices,
+    approx_market_coverage,
+    check_constraints,
+    check_quality_gates,
+)

@@ -56,3 +56,6 @@ def plan_feed_backfill(
     folders = (f"{LANDING_ROOT}{feed}/" for feed in backfill.DAY_FILE_ENDINGS)
     files = union_batches(read_landing(spark, data_dir, folder) for folder in folders)
     return backfill.missing_feed_days(files, start, end)
+
+
+JOBS = (plan_price_backfill, plan_weather_backfill, plan_bulletin_backfill, plan_feed_backfill)

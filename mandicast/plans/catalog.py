@@ -134,3 +134,6 @@ def _publish(warehouse: Warehouse, stored: Iterable[Table], database: str) -> No
         )
         if spec.partition_by:
             spark.catalog.recoverPartitions(named["name"])
+
+
+JOBS = (create_layer_tables, describe_tables)

@@ -75,3 +75,6 @@ def standardize_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
             "bulletin_number": numbers.bulletin_number("raw_text"),
         }
     )
+
+
+JOBS = (normalize_names, canonical_states, standardize_dates, standardize_numbers)

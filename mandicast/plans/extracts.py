@@ -78,3 +78,15 @@ def grids_to_records(
     keyed = records.withColumn("record", F.map_from_arrays("field_names", "field_values"))
     Warehouse(spark, output_dir).export("grid_records", keyed.drop("field_names", "field_values"))
     return records
+
+
+JOBS = (
+    extract_option_lists,
+    extract_block_links,
+    unpivot_station_tables,
+    extract_station_days,
+    select_bulletin_tables,
+    map_bulletin_headers,
+    extract_bulletin_weather,
+    grids_to_records,
+)

@@ -16,10 +16,10 @@ from mandicast.feeds import FUTURES, JSON_FEEDS, PRICES
 from mandicast.functions.numbers import price_number
 from mandicast.functions.paths import LANDING_ROOT, MIRROR_ROOT
 from mandicast.operators import files, futures, records, trees
-from mandicast.operators.frames import keep_parsed, union_batches
+from mandicast.operators.frames import keep_parsed
 from mandicast.session import checkpointed, concurrently, spread
 from mandicast.sources.landing import read_landing
-from mandicast.sources.layers import BRONZE_QUARANTINE
+from mandicast.sources.layers import BRONZE_QUARANTINE, feed_partitions
 from mandicast.sources.storage import TableSpec, Warehouse
 from mandicast.sources.strict_json import json_items
 
@@ -41,7 +41,12 @@ def read_feeds(
 ) -> DataFrame:
     """The listed data files of the given feeds, found at any depth below their folders."""
     folder = f"{LANDING_ROOT}{feeds[0]}/" if len(feeds) == 1 else LANDING_ROOT
-    return files.feed_files(spread(read_landing(spark, data_dir, folder, files.DATA_ENDINGS)), feeds)
+    return files.feed_files(read_landing(spark, data_dir, folder, files.DATA_ENDINGS), feeds)
+
+
+def captured_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price, trade and weather files with their payloads."""
+    return files.capture(spread(read_feeds(spark, data_dir)))
 
 
 def scan_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +64,14 @@ def fingerprint_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each price, trade and weather file can be read, and how many rows it holds."""
-    return files.capture(read_feeds(spark, data_dir)).select(
+    return captured_files(spark, data_dir).select(
         "file_path", "feed", "data_format", "payload_state", "payload_bytes", "row_count"
     )
 
 
 def explode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered JSON records of all readable files. Blank and broken lines take no number."""
-    items = records.payload_items(files.capture(read_feeds(spark, data_dir)))
+    items = records.payload_items(captured_files(spark, data_dir))
     return items.dropna(subset="source_row_number").select(
         "file_path", "source_row_number", "feed", *_record_columns()
     )
@@ -74,7 +79,7 @@ def explode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_row_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which records are incomplete or have null measures, telling an absent field from a null one."""
-    items = records.payload_items(files.capture(read_feeds(spark, data_dir)))
+    items = records.payload_items(captured_files(spark, data_dir))
     return records.with_quality_flags(items.where(F.col("fields").isNotNull())).select(
         "file_path", "source_row_number", "feed", "has_nulls", "is_complete", "null_field_count"
     )
@@ -84,18 +89,17 @@ def quarantine_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each file, line and record that parsing can't accept, and list them with the reason."""
-    captured = files.capture(read_feeds(spark, data_dir)).withColumn("file_id", files.checksum())
+    captured = captured_files(spark, data_dir).withColumn("file_id", files.checksum())
     items = records.with_verdicts(records.payload_items(captured, ["file_id"]))
     rejected = keep_parsed(items, F.col("reason").isNotNull())
     quarantine = Warehouse(spark, output_dir).table(BRONZE_QUARANTINE)
-    in_feeds = F.col("feed").isin(*JSON_FEEDS)
-    quarantine.append_new(rejected.withColumnRenamed("item_text", "raw_text"), in_feeds)
+    quarantine.append_new(rejected.withColumnRenamed("item_text", "raw_text"), feed_partitions(JSON_FEEDS))
     return quarantine.read().select("file_path", "item_index", "reason", "feed")
 
 
 def attach_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted record's raw form, checksum, parse warnings, file id and storage hint."""
-    entries = files.registry_entries(read_feeds(spark, data_dir))
+    entries = files.registry_entries(spread(read_feeds(spark, data_dir)))
     items = records.with_verdicts(records.payload_items(entries, ["file_id", "partition_path"]))
     return records.with_lineage(keep_parsed(items, F.col("reason").isNull())).select(
         "file_path",
@@ -214,3 +218,19 @@ def merge_mirror(
 def _record_columns() -> tuple[Column, Column]:
     field_count = F.array_size(F.map_keys("fields"))
     return field_count.alias("field_count"), F.col("item_text").alias("record_json")
+
+
+JOBS = (
+    scan_landing_files,
+    fingerprint_files,
+    capture_payloads,
+    explode_payloads,
+    flag_row_quality,
+    quarantine_records,
+    attach_row_lineage,
+    read_date_range,
+    convert_json_to_jsonl,
+    unpack_futures_archives,
+    merge_landing_trees,
+    merge_mirror,
+)

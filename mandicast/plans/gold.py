@@ -6,7 +6,7 @@ import json
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandicast.defaults import CLEANING_VERSION, FEATURE_VERSION, LAST_GOLD_BUILD
@@ -16,7 +16,7 @@ from mandicast.operators.prices import CROP_DAY, fill_by_source
 from mandicast.plans.views import Views
 from mandicast.session import checkpointed, concurrently
 from mandicast.sources.layers import GOLD_FEATURES, LAYERS
-from mandicast.sources.storage import Warehouse
+from mandicast.sources.storage import Partitions, Warehouse, folder_name
 
 
 def store_snapshot(
@@ -24,7 +24,7 @@ def store_snapshot(
     rows: DataFrame,
     feature_version: str,
     lineage: Mapping[str, object],
-    months: Column | None = None,
+    months: Partitions | None = None,
 ) -> None:
     """Store gold rows as a feature version, or as some ``months`` of it; other versions stay.
 
@@ -36,14 +36,12 @@ def store_snapshot(
             "lineage_json": F.lit(json.dumps(lineage, default=str)),
         }
     )
-    scope = F.col("feature_version") == feature_version
-    warehouse.table(GOLD_FEATURES).replace(traced, scope if months is None else scope & months)
+    warehouse.table(GOLD_FEATURES).replace(traced, _whole(feature_version) if months is None else months)
 
 
 def read_snapshot(warehouse: Warehouse, feature_version: str = FEATURE_VERSION) -> DataFrame:
     """The stored gold rows of a feature version; none if it was never built."""
-    stored = warehouse.table(GOLD_FEATURES).read()
-    return stored.where(F.col("feature_version") == feature_version).select(*features.GOLD_COLUMNS)
+    return warehouse.table(GOLD_FEATURES).read(_whole(feature_version)).select(*features.GOLD_COLUMNS)
 
 
 def snapshot_from_silver(warehouse: Warehouse, feature_version: str, run_id: str) -> DataFrame:
@@ -105,7 +103,7 @@ def refresh_gold_features(
     changes = checkpointed(features.snapshot_changes(old, new))
     gold = warehouse.table(GOLD_FEATURES)
     months = gold.partitions_of(changes.withColumn("feature_version", F.lit(feature_version)))
-    store_snapshot(warehouse, gold.conform(new).where(months), feature_version, lineage, months)
+    store_snapshot(warehouse, gold.rows_within(new, months), feature_version, lineage, months)
     return changes
 
 
@@ -117,3 +115,10 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = features.price_labels(Views(spark, data_dir).filled_prices)
     labelled = checkpointed(labels.select(*CROP_DAY, features.LABEL))
     return features.with_time_split(labelled).drop(features.LABEL)
+
+
+def _whole(feature_version: str) -> Partitions:
+    return [f"feature_version={folder_name(feature_version)}"]
+
+
+JOBS = (market_weather_features, price_change_labels, build_gold_features, refresh_gold_features, time_split)

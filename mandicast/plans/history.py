@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandicast.defaults import LAST_LOAD
@@ -71,12 +71,12 @@ def weather_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.forecast_errors(Views(spark, data_dir).typed_weather)
 
 
-def log_price_reports(warehouse: Warehouse, raw: DataFrame) -> Column:
-    """Add unseen raw reports to the log or the rejects, and return a filter for their months."""
+def log_price_reports(warehouse: Warehouse, raw: DataFrame) -> list[str]:
+    """Add unseen raw reports to the log or the rejects, and return the months that they touch."""
     log = warehouse.table(layers.PRICE_REPORT_LOG)
     rejected = warehouse.table(layers.REJECTED_PRICE_REPORTS)
 
-    def store_accepted() -> Column:
+    def store_accepted() -> list[str]:
         typed = checkpointed(log.conform(reports.type_prices(raw)))
         months = log.partitions_of(typed)
         log.append_new(typed, months)
@@ -88,14 +88,14 @@ def log_price_reports(warehouse: Warehouse, raw: DataFrame) -> Column:
     return months
 
 
-def merge_price_reports(warehouse: Warehouse, raw: DataFrame) -> Column:
-    """Merge raw reports into the stored history, and return a filter for the months they touched.
+def merge_price_reports(warehouse: Warehouse, raw: DataFrame) -> list[str]:
+    """Merge raw reports into the stored history, and return the months that they touch.
 
     Those months are derived anew from the log, which also keeps the repeats: one of them becomes a
     version if a late report lands just before it. Repeating a merge, also a stopped one, is harmless.
     """
     months = log_price_reports(warehouse, raw)
-    logged = warehouse.table(layers.PRICE_REPORT_LOG).read().where(months)
+    logged = warehouse.table(layers.PRICE_REPORT_LOG).read(months)
     warehouse.table(layers.PRICE_HISTORY).replace_partitions(reports.price_history(logged))
     return months
 
@@ -111,9 +111,9 @@ def apply_price_revisions(
     raw, is_new = spread(read_table(spark, data_dir, PRICE_REPORTS)), F.col("landed_at") >= cutoff
     merge_price_reports(warehouse, raw.where(~is_new))
     months = merge_price_reports(warehouse, raw.where(is_new))
-    logged = warehouse.table(layers.PRICE_REPORT_LOG).read().where(months)
+    logged = warehouse.table(layers.PRICE_REPORT_LOG).read(months)
     batch = number_versions(logged, reports.PRICE_VERSIONING).where(is_new)
-    return reports.merge_outcomes(batch, warehouse.table(layers.PRICE_HISTORY).read().where(months))
+    return reports.merge_outcomes(batch, warehouse.table(layers.PRICE_HISTORY).read(months))
 
 
 def write_weather_shards(
@@ -146,3 +146,17 @@ def write_weather_shards(
         *("date_utc", "year", "month"),
     ).createOrReplaceTempView(view)
     return spark.table(view)
+
+
+JOBS = (
+    type_price_reports,
+    price_version_history,
+    latest_prices,
+    latest_trades,
+    latest_weather,
+    prices_as_known,
+    revision_activity,
+    weather_forecast_errors,
+    apply_price_revisions,
+    write_weather_shards,
+)

@@ -43,6 +43,7 @@ LANDED_TRADES = TableSpec(
     {columns_of(answers.TRADE_FIELDS, "string")}, {columns_of(_DAY_FOLDERS, "int")}""",
     key=(*answers.TRADE_DAY_KEY, "record_no"),
     partition_by=(*_DAY_FOLDERS, "collector_id"),
+    tiny_partitions=True,
     defaults=_DAY_FOLDERS,
     file_format="json",
     options=_GZIP_LINES,
@@ -60,6 +61,7 @@ LANDED_WEATHER = TableSpec(
     year int, month int, mode string, location string""",
     key=("shard_path", "local_date"),
     partition_by=("year", "month", "mode", "location"),
+    tiny_partitions=True,
     defaults={
         "year": "year(local_date)",
         "month": "month(local_date)",
@@ -109,7 +111,7 @@ def land_price_pages(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def land_trade_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each collector's latest answer per trade day, and return all landed records.
+    """Write each collector's latest answer per trade day, and return those answers' records.
 
     An answer replaces only its own collector's day, and only if it is later than the one stored.
     """
@@ -124,23 +126,24 @@ def land_trade_days(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: warehouse.report("empty_trade_answers", _problems(fetched)),
     )
     ledger.append(due)
-    return files.read().drop(*_DAY_FOLDERS)
+    return answers.trade_records(latest)
 
 
 def land_weather_months(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write weather answers as monthly shards per location and mode, and return all landed days.
+    """Write weather answers as monthly shards per location and mode, and return their days.
 
     A later answer replaces exactly the shards in which it has days.
     """
     warehouse = Warehouse(spark, output_dir)
     shards, ledger = warehouse.table(LANDED_WEATHER), warehouse.table(WEATHER_LEDGER)
     days = checkpointed(answers.weather_days(spread(read_table(spark, data_dir, WEATHER_RESPONSES))))
-    due = newer_than(answers.shard_writers(days), ledger.read(), ["shard_path"], answers.REQUEST_ORDER)
-    shards.replace_partitions(days.join(due, ["shard_path", "request_id"], "left_semi"))
+    latest, origin = answers.shard_writers(days), ["shard_path", "request_id"]
+    due = newer_than(latest, ledger.read(), ["shard_path"], answers.REQUEST_ORDER)
+    shards.replace_partitions(days.join(due, origin, "left_semi"))
     ledger.append(due)
-    return shards.read().drop(*LANDED_WEATHER.partition_by)
+    return days.join(latest, origin, "left_semi").select(*days.columns).drop("fetched_at")
 
 
 def land_bulletins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -160,3 +163,6 @@ def land_bulletins(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _problems(fetched: DataFrame) -> DataFrame:
     return fetched.select(*pages.RESPONSE_COLUMNS, "problem").dropna(subset="problem")
+
+
+JOBS = (land_price_pages, land_trade_days, land_weather_months, land_bulletins)

@@ -56,13 +56,13 @@ def parse_files(
     status = warehouse.table(layers.BRONZE_FILE_STATUS)
     status.append(results.withColumn("parse_run_id", F.lit(run_id)))
 
-    parsed = status.read().where(F.col("parse_run_id") == run_id)
+    parsed = warehouse.write_manifest_files(run_id, STAGE, status.read().where(F.col("parse_run_id") == run_id))
     totals = parsed.agg(
         F.count("*").alias("files_parsed"),
         F.count_if(F.col("parse_status") == "ERROR").alias("files_failed"),
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ROW_COUNTS),
     )
-    warehouse.write_manifest(run_id, STAGE, totals, parsed)
+    warehouse.finish_stage(run_id, STAGE, totals)
 
 
 def registered_files(warehouse: Warehouse) -> DataFrame:
@@ -133,15 +133,17 @@ def _pending_files(
     warehouse: Warehouse, feeds: Sequence[str], modified_before: datetime | None
 ) -> DataFrame:
     """The registered files without a status. Ingest runs that have none are not read at all."""
-    registry = warehouse.table(layers.BRONZE_FILES)
-    of_feeds = F.col("feed").isin(*feeds)
-    files = registry.read().where(of_feeds)
-    if modified_before:
-        files = files.where(F.col("modified_at") < modified_before)
-    status = warehouse.table(layers.BRONZE_FILE_STATUS)
+    registry, status = warehouse.table(layers.BRONZE_FILES), warehouse.table(layers.BRONZE_FILE_STATUS)
+    partitions = layers.feed_partitions(feeds)
+    parsed = status.read(partitions)
+
+    def unparsed(files: DataFrame) -> DataFrame:
+        due = files.where(F.col("modified_at") < modified_before) if modified_before else files
+        return due.join(parsed, "file_id", "left_anti")
+
     if status.exists():
-        files = files.join(status.read().where(of_feeds), "file_id", "left_anti")
-        files = files.where(registry.partitions_of(files))
+        partitions = registry.partitions_of(unparsed(registry.read(partitions)))
+    files = unparsed(registry.read(partitions))
     payload = F.when(F.col("payload_state") == "ok", F.col("raw_payload"))
     return spread(files).withColumn("payload", payload)
 
@@ -149,15 +151,14 @@ def _pending_files(
 def _parse_json_files(
     warehouse: Warehouse, pending: DataFrame, feeds: Sequence[str], run_id: str
 ) -> DataFrame:
-    of_feeds = F.col("feed").isin(*feeds)
-    cut = records.payload_items(pending.where(of_feeds), bronze_rows.FILE_COLUMNS)
+    cut = records.payload_items(pending.where(F.col("feed").isin(*feeds)), bronze_rows.FILE_COLUMNS)
     items = checkpointed(records.with_verdicts(cut)).withColumn("run_id", F.lit(run_id))
     accepted = items.where(F.col("reason").isNull())
     rejected = items.where(F.col("reason").isNotNull()).withColumnRenamed("item_text", "raw_text")
     quarantine = warehouse.table(layers.BRONZE_QUARANTINE)
     _, *row_versions = concurrently(
         warehouse.spark,
-        partial(quarantine.append_new, rejected, of_feeds),
+        partial(quarantine.append_new, rejected, layers.feed_partitions(feeds)),
         *(partial(_store_versions, warehouse, accepted, feed) for feed in feeds),
     )
     return bronze_rows.parse_results(items, union_batches(row_versions))
@@ -168,8 +169,8 @@ def _store_versions(warehouse: Warehouse, accepted: DataFrame, feed: str) -> Dat
     typed = bronze_rows.typed_records(accepted, feed)
     months = record_table.partitions_of(typed)
     record_table.append_new(typed, months)
-    row_table.replace_partitions(bronze_rows.versioned_rows(record_table.read().where(months), feed))
-    return row_table.read().where(months).select("file_id", "version")
+    row_table.replace_partitions(bronze_rows.versioned_rows(record_table.read(months), feed))
+    return row_table.read(months).select("file_id", "version")
 
 
 def _load_futures_reports(
@@ -209,3 +210,6 @@ def _versions_of(
             *("version", "is_latest", "superseded_by", "record_hash"),
         )
     )
+
+
+JOBS = (parse_price_files, parse_trade_files, parse_weather_files, load_futures_files, parse_manifest)

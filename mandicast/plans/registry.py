@@ -15,9 +15,9 @@ from mandicast.functions.text import lookup
 from mandicast.operators.files import IDENTITY_RULES, checksum, registry_entries
 from mandicast.operators.frames import union_batches
 from mandicast.plans.files import read_feeds
-from mandicast.session import concurrently, staged
-from mandicast.sources.layers import BRONZE_FILES
-from mandicast.sources.storage import Warehouse, new_run_id
+from mandicast.session import concurrently, spread, staged
+from mandicast.sources.layers import BRONZE_FILES, feed_partitions
+from mandicast.sources.storage import Warehouse, folder_name, new_run_id
 
 STAGE = "register"
 
@@ -32,20 +32,16 @@ def register_files(
     A first pass decides on checksums alone, so the bytes of known files are neither unpacked nor
     stored again. Of several new files with one checksum, the first path counts.
     """
-    registry = warehouse.table(BRONZE_FILES)
+    registry, run_id = warehouse.table(BRONZE_FILES), folder_name(run_id)
     identity = ["feed", "checksum"]
-    new = staged(
-        files.select("file_path", "feed", checksum(identity_rule).alias("checksum"))
-        .join(registry.read(), identity, "left_anti")
-        .groupBy(*identity)
-        .agg(F.min("file_path").alias("file_path"))
-        .drop("feed")
-    )
-    entries = registry_entries(files.join(new, "file_path"))
+    files = files.withColumn("checksum", checksum(identity_rule))
+    unknown = files.select("file_path", *identity).join(registry.read(), identity, "left_anti")
+    new = staged(unknown.groupBy(*identity).agg(F.min("file_path").alias("file_path")).select("file_path"))
+    entries = registry_entries(spread(files.join(new, "file_path", "left_semi")))
     registry.append(entries.withColumn("run_id", F.lit(run_id)))
 
-    added = registry.read().where(F.col("run_id") == run_id)
-    outcomes = _file_outcomes(files, added)
+    added = registry.read([f"{feed}/run_id={run_id}" for feed in feed_partitions(ALL_FEEDS)])
+    outcomes = warehouse.write_manifest_files(run_id, STAGE, _file_outcomes(files, added))
     ingested = F.col("outcome") == "ingested"
     totals = outcomes.groupBy("feed").agg(
         F.count("*").alias("files_scanned"),
@@ -54,8 +50,7 @@ def register_files(
         F.count_if(F.col("payload_state") != "ok").alias("files_unreadable"),
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("rows_ingested"),
     )
-    warehouse.write_manifest(run_id, STAGE, totals, outcomes)
-    return totals
+    return warehouse.finish_stage(run_id, STAGE, totals)
 
 
 def register_landed_files(
@@ -145,3 +140,12 @@ def _registry_after_two_runs(
     _run_twice(warehouse, read_feeds(spark, data_dir, [feed]), cutoff)
     entries = warehouse.table(BRONZE_FILES).read().where(F.col("feed") == feed)
     return entries.withColumn("run_no", lookup(_RUN_NUMBERS, "run_id", "int"))
+
+
+JOBS = (
+    register_landed_files,
+    register_price_files,
+    register_trade_files,
+    register_weather_files,
+    ingest_manifest,
+)

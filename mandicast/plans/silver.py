@@ -123,7 +123,7 @@ def fill_prices_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_merge_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather in standard units, with the points near each market merged by median per day."""
-    return Views(spark, data_dir).merged_weather
+    return Views(spark, data_dir).merged_weather.drop("measured")
 
 
 def build_silver_weather(
@@ -141,3 +141,13 @@ def build_silver_weather(
             *("upstream_files", "percent_imputed", "quality_flag", "is_outlier"),
         )
     )
+
+
+JOBS = (
+    build_silver_prices,
+    align_trade_prices,
+    daily_futures_prices,
+    fill_prices_by_source,
+    median_merge_weather,
+    build_silver_weather,
+)

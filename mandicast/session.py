@@ -23,6 +23,8 @@ SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The gold build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -74,10 +76,13 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly parsing; a large one is left alone."""
+    """Deal a small input out to all cores ahead of costly parsing; a large one is left alone.
+
+    The first column must tell the rows apart, as an id does.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = estimated_bytes(rows) < cores * SPREAD_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+    return rows.repartition(cores, rows.columns[0]) if is_small else rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

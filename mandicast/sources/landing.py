@@ -17,8 +17,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandicast.sources.storage import no_rows, path_exists, qualified_path
-from mandicast.sources.tables import LANDED_FILES, read_stream, read_table, table_path
+from mandicast.sources.filesystem import path_exists, qualified_path
+from mandicast.sources.storage import no_rows
+from mandicast.sources.tables import ANY_AGE, LANDED_FILES, read_stream, read_table, table_path
 
 # The helpers travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,7 +80,7 @@ def stream_volume(
 ) -> DataFrame:
     """A stream of the files that land on the volume. Spark's file stream leaves out empty ones."""
     root = qualified_path(spark, volume).rstrip("/")
-    reader = spark.readStream.format("binaryFile").options(**_scan_options(endings))
+    reader = spark.readStream.format("binaryFile").options(maxFileAge=ANY_AGE, **_scan_options(endings))
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     return _as_landed(reader.schema(schema).load(root + folder), root)
 

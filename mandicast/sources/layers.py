@@ -6,7 +6,7 @@ stays in its partition, and a load rewrites only the months that it touches.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from mandicast.feeds import PRICE_MEASURES, TRADE_MEASURES, WEATHER_MEASURES
 from mandicast.sources.storage import TableSpec
@@ -23,6 +23,21 @@ _CROP_DAY = "market_id string NOT NULL, crop_id string NOT NULL, date_utc date N
 _CROP_DAY_KEY = ("market_id", "crop_id", "date_utc")
 
 
+def feed_partitions(feeds: Iterable[str]) -> list[str]:
+    """The partitions of these feeds, in a table that is partitioned by feed."""
+    return [f"feed={feed}" for feed in feeds]
+
+
+def with_adjacent_months(partitions: Iterable[str], step: int) -> list[str]:
+    """Monthly partitions together with the month before (``step`` -1) or after (1) each."""
+    months = set(partitions)
+    for name in list(months):
+        year, month = map(int, name.removeprefix("year_month=").split("-"))
+        year, index = divmod(year * 12 + month - 1 + step, 12)
+        months.add(f"year_month={year:04}-{index + 1:02}")
+    return sorted(months)
+
+
 def _monthly(
     name: str,
     purpose: str,

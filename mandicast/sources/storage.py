@@ -8,16 +8,23 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from urllib.parse import unquote
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mandicast.session import checkpointed, shared_folder
+from mandicast.sources.filesystem import make_folder, one_file_per_folder, path_exists
+
+# Partitions are named by their folder below the table, like "feature_version=v1/year_month=2025-08".
+# A folder further up, like "feature_version=v1", stands for all partitions in it.
+Partitions = Collection[str]
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -29,6 +36,8 @@ class TableSpec:
     columns: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    # Whether partitions are many and tiny, so that creating files costs more than filling them.
+    tiny_partitions: bool = False
     # The order within files, which lets readers skip row groups. The key unless stated.
     sort_by: tuple[str, ...] = ()
     # The SQL expression that fills a column which written rows lack.
@@ -54,45 +63,47 @@ class Table:
 
     def create(self) -> None:
         """Create the table if it is absent."""
-        file_system, path = _hadoop_path(self.spark, self.path)
-        file_system.mkdirs(path)
+        make_folder(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The rows stored now; none if the table is absent."""
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The rows stored now, none if the table is absent. Other ``partitions`` aren't even listed."""
         schema = self.spec.schema
-        if not self.exists():
+        folders = [self.path] if partitions is None else [f"{self.path}/{name}" for name in partitions]
+        if not (present := [folder for folder in folders if path_exists(self.spark, folder)]):
             return no_rows(self.spark, schema)
-        reader = self.spark.read.format(self.spec.file_format).options(**self.spec.options)
-        return reader.schema(schema).load(self.path).selectExpr(*schema.names)
+        reader = self.spark.read.format(self.spec.file_format).schema(schema)
+        return reader.load(present, basePath=self.path, **self.spec.options).selectExpr(*schema.names)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the table's columns. Absent ones take their default, else null."""
         return self._columns(rows, self.spec.schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions that ``rows`` belong in, so that a read skips all others."""
-        name = F.to_json(F.struct(*self.spec.partition_by))
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong in."""
         partitions = self._columns(rows, self.spec.partition_by).distinct()
-        return name.isin([row[0] for row in partitions.select(name).collect()])
+        return sorted(name for (name,) in partitions.select(self._partition_name()).collect())
+
+    def rows_within(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
+        """Those of ``rows`` that belong in one of the given innermost partitions."""
+        return self.conform(rows).where(self._partition_name().isin(list(partitions)))
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
         self._write(rows, "append")
 
-    def append_new(self, rows: DataFrame, partitions: Column | None = None) -> None:
+    def append_new(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Add the rows whose key isn't stored yet. Pass their ``partitions`` if they are known."""
         if self.exists():
-            stored = self.read()
-            if self.spec.partition_by:
-                stored = stored.where(self.partitions_of(rows) if partitions is None else partitions)
-            rows = self.conform(rows).join(stored, list(self.spec.key), "left_anti")
+            if partitions is None and self.spec.partition_by:
+                partitions = self.partitions_of(rows)
+            rows = rows.join(self.read(partitions), list(self.spec.key), "left_anti")
         self.append(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows, in place of stored ones with their key. A key must keep its partition."""
         if self.exists():
             rows = checkpointed(self.conform(rows))
-            neighbours = self.read().where(self.partitions_of(rows))
+            neighbours = self.read(self.partitions_of(rows))
             rows = rows.unionByName(neighbours.join(rows, list(self.spec.key), "left_anti"))
         self.replace_partitions(rows)
 
@@ -100,14 +111,17 @@ class Table:
         """Replace each partition that ``rows`` has. Spark swaps them in once all are written."""
         self._write(rows, "overwrite")
 
-    def replace(self, rows: DataFrame, partitions: Column | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Partitions = ("",)) -> None:
         """Make ``rows`` the whole content of the given partitions, by default of the table."""
-        before = self._filled_folders(partitions)
+        depth, old_files = len(self.spec.partition_by), []
+        for name in partitions if depth else ():
+            innermost = f"{self.path}/{name}" + "/*=*" * (depth - name.count("="))
+            old_files += one_file_per_folder(self.spark, innermost)
         self.replace_partitions(rows)
-        # A partition that got no row still has its old files.
-        for folder, _ in before and before & self._filled_folders(partitions):
+        # A partition whose old file is still there got no row, and is rewritten as empty.
+        for folder in (dirname(file) for file in old_files if path_exists(self.spark, file)):
             nothing = no_rows(self.spark, self.spec.schema).drop(*self.spec.partition_by)
-            nothing.write.format(self.spec.file_format).mode("overwrite").save(unquote(folder))
+            nothing.write.format(self.spec.file_format).mode("overwrite").save(folder)
 
     def _columns(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         given, values = set(rows.columns), []
@@ -119,19 +133,18 @@ class Table:
             values.append(f"CAST({value or 'NULL'} AS {column.dataType.simpleString()}) AS {name}")
         return rows.selectExpr(*values)
 
-    def _filled_folders(self, partitions: Column | None) -> set[tuple[str, str]]:
-        """Each partition folder that has rows, with one of its file names, which no write reuses."""
-        if not (self.spec.partition_by and self.exists()):
-            return set()
-        stored = self.read() if partitions is None else self.read().where(partitions)
-        files = stored.select(F.col("_metadata.file_path").alias("file")).distinct()
-        folders = files.groupBy(F.regexp_replace("file", "/[^/]*$", "")).agg(F.max("file"))
-        return {tuple(row) for row in folders.collect()}
+    def _partition_name(self) -> Column:
+        levels = (
+            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
+            for name in self.spec.partition_by
+        )
+        return F.concat_ws("/", *levels)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        spec = self.spec
-        rows = self.conform(rows)
-        if spec.partition_by:
+        spec, rows = self.spec, self.conform(rows)
+        if spec.tiny_partitions:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *spec.partition_by)
+        elif spec.partition_by:
             # Few files for a small partition, and many tasks for a large one.
             rows = rows.hint("rebalance", *spec.partition_by)
         if order := dict.fromkeys((*spec.partition_by, *(spec.sort_by or spec.key))):
@@ -145,47 +158,45 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = (root or f"{shared_folder(spark)}/mandicast-{uuid.uuid4().hex}").rstrip("/")
+        self.root = str(root or f"{shared_folder(spark)}/mandicast-{uuid.uuid4().hex}").rstrip("/")
 
     def path(self, *names: str) -> str:
-        """The path below the root. Run ids and versions end up in it, so each name is checked."""
-        for name in names:
-            if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name, re.ASCII):
-                raise ValueError(f"{name!r} is not a plain folder name")
-        return "/".join((self.root, *names))
+        """A path below the root."""
+        return "/".join((self.root, *map(folder_name, names)))
 
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.path(spec.name), spec)
 
     def export(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as JSON lines for use outside Spark, and return what was written."""
-        path = self.path("exports", name)
-        write_json_lines(rows, path)
-        return read_json_lines(self.spark, path, rows.schema)
+        return write_json_lines(rows, self.path("exports", name))
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Write what a job set aside or counted, as JSON lines in place of its previous report."""
         write_json_lines(rows, self.path("reports", name))
 
-    def write_manifest(
-        self, run_id: str, stage: str, totals: DataFrame, files: DataFrame | None = None
-    ) -> None:
-        """Record a finished stage of a run. The totals go last, since they mark it as finished."""
-        if files is not None:
-            write_json_lines(files, self.path("manifests", run_id, stage, "files"))
-        stamped = totals.select(
-            F.lit(run_id).alias("run_id"),
-            F.lit(stage).alias("stage"),
-            F.current_timestamp().alias("finished_at"),
-            "*",
-        )
-        write_json_lines(stamped, self.path("manifests", run_id, stage, "totals"))
+    def write_manifest_files(self, run_id: str, stage: str, files: DataFrame) -> DataFrame:
+        """List in a stage's manifest what became of each file, and return what was written."""
+        return write_json_lines(files, self.path("manifests", run_id, stage, "files"))
 
-    def has_manifest(self, run_id: str, stage: str) -> bool:
+    def finish_stage(self, run_id: str, stage: str, totals: DataFrame) -> DataFrame:
+        """Write the totals of a stage's manifest, which marks it as finished, and return them."""
+        stamps = {"run_id": F.lit(run_id), "stage": F.lit(stage), "finished_at": F.current_timestamp()}
+        path = self.path("manifests", run_id, stage, "totals")
+        return write_json_lines(totals.withColumns(stamps), path).drop(*stamps)
+
+    def is_finished(self, run_id: str, stage: str) -> bool:
         """Whether that stage of that run has finished."""
         return path_exists(self.spark, self.path("manifests", run_id, stage, "totals") + "/_SUCCESS")
 
 
+def folder_name(name: str) -> str:
+    """The name, if it is fit for a folder. Run ids and versions become parts of paths."""
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name, re.ASCII):
+        raise ValueError(f"{name!r} is not a plain folder name")
+    return name
+
+
 def new_run_id() -> str:
     """An id for a run whose caller named none."""
     return f"run-{uuid.uuid4().hex[:12]}"
@@ -196,9 +207,10 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def write_json_lines(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as JSON lines, keeping null fields."""
+def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as JSON lines, keeping null fields, and return a read of them."""
     rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    return read_json_lines(rows.sparkSession, path, rows.schema)
 
 
 def read_json_lines(
@@ -211,20 +223,3 @@ def read_json_lines(
     reader = spark.read.schema(schema).option("ignoreCorruptFiles", skip_unreadable)
     mode = "DROPMALFORMED" if skip_unreadable else "FAILFAST"
     return reader.json(path, mode=mode, recursiveFileLookup=True)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the path exists, on any file system that Spark can reach."""
-    file_system, hadoop_path = _hadoop_path(spark, path)
-    return file_system.exists(hadoop_path)
-
-
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """The path in full, with its scheme, as Spark's file sources report it."""
-    file_system, hadoop_path = _hadoop_path(spark, path)
-    return file_system.makeQualified(hadoop_path).toString()
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

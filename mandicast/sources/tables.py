@@ -11,6 +11,9 @@ from mandicast.feeds import PRICE_MEASURES, TRADE_MEASURES, WEATHER_MEASURES
 from mandicast.functions.numbers import finite
 from mandicast.sources.storage import TableSpec
 
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+ANY_AGE = "36500d"
+
 
 def columns_of(names: Iterable[str], data_type: str) -> str:
     """The definition of several columns of one type."""
@@ -119,7 +122,7 @@ def read_stream(
     spark: SparkSession, inbox: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
     """Like ``read_table``, as a stream over the Parquet files that arrive in the folder ``inbox``."""
-    reader = spark.readStream.schema(spec.schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(spec.schema).options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _with_finite_numbers(reader.parquet(inbox), spec)

@@ -1,41 +1,57 @@
-"""Keeping the price history and the price labels current while reports stream in."""
+"""Keeping the price history and the price labels current while reports stream in, in any order."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
-from mandicast.operators.features import HORIZON_DAYS, price_labels
+from mandicast.operators.features import price_labels
 from mandicast.operators.prices import match_prices, modal_prices
-from mandicast.operators.reports import current_prices, type_prices
+from mandicast.operators.reports import current_prices
 from mandicast.plans.history import log_price_reports, merge_price_reports
-from mandicast.session import checkpointed
 from mandicast.sources import layers
 from mandicast.sources.storage import Warehouse
-from mandicast.streaming.batches import start_batches
+from mandicast.sources.tables import MARKETS, PRICE_REPORTS, read_stream, read_table
+from mandicast.streaming.batches import run_batches
 
 
-def keep_price_history(
-    reports: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Merge a stream of raw price reports, in any order, into the stored version history."""
+def stream_price_revisions(
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Merge the price reports that arrive in ``inbox`` into the stored history, and return that."""
+    warehouse = Warehouse(spark, output_dir)
 
     def merge(batch: DataFrame, _batch_no: int) -> None:
         merge_price_reports(warehouse, batch)
 
-    return start_batches(reports, warehouse, "price_history", "report_id", merge, every)
+    reports = read_stream(spark, inbox, PRICE_REPORTS, files_per_batch)
+    run_batches(reports, "report_id", merge, warehouse, "price_history", every)
+    return warehouse.table(layers.PRICE_HISTORY).read().drop("year_month")
 
 
-def keep_price_labels(
-    reports: DataFrame, markets: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep the stored modal prices and 7-day labels current with a stream of raw price reports."""
+def stream_price_labels(
+    spark: SparkSession,
+    inbox: str,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Revise the stored 7-day labels with the price reports that arrive in ``inbox``, and return them.
+
+    ``data_dir`` holds the ``markets`` table, which is taken as fixed.
+    """
+    warehouse, markets = Warehouse(spark, output_dir), read_table(spark, data_dir, MARKETS)
 
     def revise(batch: DataFrame, _batch_no: int) -> None:
         revise_labels(warehouse, batch, markets)
 
-    return start_batches(reports, warehouse, "price_labels", "report_id", revise, every)
+    reports = read_stream(spark, inbox, PRICE_REPORTS, files_per_batch)
+    run_batches(reports, "report_id", revise, warehouse, "price_labels", every)
+    return warehouse.table(layers.PRICE_LABELS).read().drop("year_month")
 
 
 def revise_labels(warehouse: Warehouse, raw: DataFrame, markets: DataFrame) -> None:
@@ -46,15 +62,12 @@ def revise_labels(warehouse: Warehouse, raw: DataFrame, markets: DataFrame) -> N
     """
     modal, labels = warehouse.table(layers.MODAL_PRICES), warehouse.table(layers.PRICE_LABELS)
     months = log_price_reports(warehouse, raw)
-    logged = warehouse.table(layers.PRICE_REPORT_LOG).read().where(months)
+    logged = warehouse.table(layers.PRICE_REPORT_LOG).read(months)
     modal.replace(modal_prices(match_prices(current_prices(logged), markets)), months)
 
-    reported = type_prices(raw).select(F.col("reported_date").alias("date_utc")).distinct()
-    reached = _together_with(checkpointed(reported), F.date_sub("date_utc", HORIZON_DAYS))
-    stale = labels.partitions_of(reached)
-    needed = modal.partitions_of(_together_with(reached, F.add_months("date_utc", 1)))
-    labels.replace(labels.conform(price_labels(modal.read().where(needed))).where(stale), stale)
+    stale = layers.with_adjacent_months(months, -1)
+    revised = price_labels(modal.read(layers.with_adjacent_months(stale, 1)))
+    labels.replace(labels.rows_within(revised, stale), stale)
 
 
-def _together_with(days: DataFrame, other_day: Column) -> DataFrame:
-    return days.select(F.explode(F.array("date_utc", other_day)).alias("date_utc"))
+JOBS = (stream_price_revisions, stream_price_labels)

@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
 from mandicast.operators.reports import current_weather, type_weather
 from mandicast.sources.layers import CURRENT_WEATHER, WEATHER_READING_LOG
 from mandicast.sources.storage import Warehouse
-from mandicast.streaming.batches import start_batches
+from mandicast.sources.tables import WEATHER_READINGS, read_stream
+from mandicast.streaming.batches import run_batches
 
 
-def keep_current_weather(
-    readings: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep the stored weather of each point and day current with a stream of raw readings.
+def stream_latest_weather(
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Update the stored current weather with the readings that arrive in ``inbox``, and return it.
 
     Readings count by when they landed, not by when they are delivered. So all are logged, and the
     months that a batch touches are derived from the log; a late forecast can't replace an observation.
     """
+    warehouse = Warehouse(spark, output_dir)
     log, current = warehouse.table(WEATHER_READING_LOG), warehouse.table(CURRENT_WEATHER)
 
     def upsert(batch: DataFrame, _batch_no: int) -> None:
         months = log.partitions_of(batch)
         log.append_new(batch, months)
-        current.replace_partitions(current_weather(log.read().where(months)))
+        current.replace_partitions(current_weather(log.read(months)))
 
-    return start_batches(type_weather(readings), warehouse, "weather", "reading_id", upsert, every)
+    readings = type_weather(read_stream(spark, inbox, WEATHER_READINGS, files_per_batch))
+    run_batches(readings, "reading_id", upsert, warehouse, "current_weather", every)
+    return current.read().drop("year_month")
+
+
+JOBS = (stream_latest_weather,)

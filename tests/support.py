@@ -2,14 +2,18 @@
 
 import json
 import math
+import os
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from mandicast.feeds import WEATHER_MEASURES
+from mandicast.sources.storage import Table
 
 TIMESTAMP = pa.timestamp("us", "UTC")
 
@@ -111,6 +115,44 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_volume(folder, landed_files):
+    """Write rows of ``landed_files`` as real files."""
+    for file in landed_files:
+        path = Path(f"{folder}{file['file_path']}")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["file_bytes"])
+        os.utime(path, (file["modified_at"].timestamp(),) * 2)
+    return str(folder)
+
+
+@contextmanager
+def configured(spark, settings):
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_before(table_name):
+    """The job in this block is cut short just as it is about to write that table."""
+    write = Table._write
+
+    def interrupted(table, rows, mode):
+        if table.spec.name == table_name:
+            raise InterruptedError("stopped by the test")
+        write(table, rows, mode)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Table, "_write", interrupted)
+        yield
+
+
 def table_rows(folder, name):
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
