@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -16,9 +17,9 @@ _COMPONENT_NAMES = ("scheme", "authority", "path", "query", "fragment")
 
 def url_parameter(url: ColumnOrName, name: str) -> Column:
     """The decoded value of the first query parameter called ``name``; null if there is none."""
-    spellings = "".join(rf"(?:\x{ord(letter):02x}|%(?i:{ord(letter):02x}))" for letter in name)
-    pattern = rf"(?:^|&){spellings}(?:=|(?=&|\z))([^&]*)"
-    return _decoded(F.get(F.regexp_extract_all(_query(url), F.lit(pattern), 1), 0))
+    spellings = "".join(rf"(?:{re.escape(letter)}|%(?i:{ord(letter):02x}))" for letter in name)
+    pattern = rf"(?s)^[^?#]*+\?(?:[^&#]*+&)*?{spellings}(?:=|(?=[&#]|\z))([^&#]*+).*+"
+    return _decoded(F.get(F.regexp_extract_all(url, F.lit(pattern), 1), 0))
 
 
 def url_parameters(url: ColumnOrName) -> Column:
@@ -30,7 +31,8 @@ def url_parameters(url: ColumnOrName) -> Column:
             _decoded(F.regexp_extract(pair, "(?s)=(.*)", 1)).alias("value"),
         )
 
-    return F.transform(F.regexp_extract_all(_query(url), F.lit("[^&]+"), 0), parameter)
+    query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
+    return F.transform(F.regexp_extract_all(query, F.lit("[^&]+"), 0), parameter)
 
 
 def build_url(address: str, parameters: Mapping[str, Column]) -> Column:
@@ -78,10 +80,6 @@ def _without_dot_segments(path: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(path, F.lit("/[^/]*|[^/]+"), 0), F.lit(""), step)
 
 
-def _query(url: ColumnOrName) -> Column:
-    return F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
-
-
 def _decoded(text: Column) -> Column:
     """Undo form encoding. A percent sign that starts no escape stands for itself."""
     return F.url_decode(F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25"))

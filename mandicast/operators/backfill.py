@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from mandicast.functions.dates import date_spine, day_file
 from mandicast.functions.geo import is_located, location_key
 from mandicast.functions.paths import LANDING_ROOT
-from mandicast.functions.text import lookup, trimmed
+from mandicast.functions.text import lookup, trimmed_or_null
 from mandicast.functions.urls import build_url, url_parameter
 from mandicast.operators.answers import BULLETIN_KEY, bulletin_path
 from mandicast.operators.frames import keep_parsed
 from mandicast.operators.reports import LONGEST_LEAD_DAYS
+from mandicast.session import spread
 
 PRICE_SEARCH_URL = "https://prices.example/search"
 
@@ -55,7 +56,7 @@ def missing_price_pages(
     commodities: DataFrame, ledger: DataFrame, start: date, end: date, url: str = PRICE_SEARCH_URL
 ) -> DataFrame:
     """The days of each listed commodity whose page isn't in its collector's ledger."""
-    asked = ledger.withColumn("entry", trimmed("entry_text")).select(
+    asked = spread(ledger.select(trimmed_or_null("entry_text").alias("entry"), "collector_id")).select(
         "collector_id",
         url_parameter("entry", "Tx_Commodity").alias("code"),
         url_parameter("entry", "DateFrom").alias("day_text"),
@@ -100,7 +101,7 @@ def missing_weather_windows(
         .withColumn("ledger_key", ledger_key)
     )
     entries = ledger.where(F.col("entry_text").contains(".json:"))
-    done = entries.select(trimmed("entry_text").alias("ledger_key")).distinct()
+    done = entries.select(trimmed_or_null("entry_text").alias("ledger_key")).distinct()
     return wanted.join(done, "ledger_key", "left_anti").select(
         "market_id", "ledger_key", "location_key", "fetch_mode", "start_date", "end_date"
     )

@@ -13,7 +13,7 @@ from mandicast.functions.hashing import stable_id
 from mandicast.functions.states import state_key
 from mandicast.functions.text import null_as_empty, place_key, trimmed
 from mandicast.operators.components import connected_components
-from mandicast.operators.frames import first_by, skew_join
+from mandicast.operators.frames import first_by, keep_parsed, skew_join
 from mandicast.operators.geocoding import PLACE_COLUMNS
 from mandicast.operators.nearest import nearest_sites
 from mandicast.session import checkpointed
@@ -52,7 +52,7 @@ def merge_master(markets: DataFrame, geocoded: DataFrame) -> DataFrame:
         *IDENTITY, F.struct("market_id", *PLACE_COLUMNS, *_LOCATION, "created_at").alias("known")
     )
     reported = with_identity(geocoded).withColumnsRenamed({"latitude": "lat", "longitude": "lon"})
-    named = reported.where(" AND ".join(f"{key} != ''" for key in IDENTITY))
+    named = keep_parsed(reported, ~F.array_contains(F.array(*IDENTITY), ""))
     by_name = F.col("resolution_strategy").eqNullSafe("name")
     found = first_by(named, IDENTITY, [~is_located(), ~by_name, *PLACE_COLUMNS]).select(
         *IDENTITY,

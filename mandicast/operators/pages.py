@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mandicast.functions import markup
 from mandicast.functions.dates import parse_date
 from mandicast.functions.numbers import station_number
-from mandicast.functions.text import null_as_empty, trimmed
+from mandicast.functions.text import null_as_empty, trimmed, trimmed_or_null
 from mandicast.functions.urls import resolve_url, url_components, url_parameter, url_parameters
 from mandicast.operators.frames import first_by, keep_parsed, last_by, skew_join
 
@@ -62,7 +62,7 @@ def successful(responses: DataFrame, *kinds: str) -> DataFrame:
 
 def read_price_pages(responses: DataFrame, ledger: DataFrame) -> DataFrame:
     """The price pages that their collector hasn't finished, with their ``rows`` or ``problem``."""
-    finished = ledger.select("collector_id", trimmed("entry_text").alias("url")).distinct()
+    finished = ledger.select("collector_id", trimmed_or_null("entry_text").alias("url")).distinct()
     open_pages = skew_join(responses_of(responses, "price_page"), finished, finished.columns, "left_anti")
     pages = open_pages.select(
         *RESPONSE_COLUMNS,

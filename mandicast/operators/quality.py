@@ -18,10 +18,15 @@ from mandicast.operators.markets import IDENTITY, with_identity
 GATE_THRESHOLDS = {"bronze_rows": 0.0, "silver_days": 0.5, "gold_labels": 0.3}
 
 
+def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's number of rows as ``count``. Rows that have a ``count`` stand for that many."""
+    weight = F.col("count") if "count" in rows.columns else F.lit(1)
+    return rows.groupBy(*key).agg(F.sum(weight).alias("count"))
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Findings of a uniqueness check: every row beyond the first of its key is a violation."""
-    counts = rows.groupBy(*key).count()
-    return _findings(counts, key, F.col("count"), F.col("count") - 1)
+    return _findings(key_counts(rows, key), key, F.col("count"), F.col("count") - 1)
 
 
 def failing_rows(rows: DataFrame, key: Sequence[str], rule: Column) -> DataFrame:
@@ -32,7 +37,7 @@ def failing_rows(rows: DataFrame, key: Sequence[str], rule: Column) -> DataFrame
 def orphan_keys(rows: DataFrame, key: Sequence[str], parents: DataFrame) -> DataFrame:
     """Findings of a foreign-key check: every row whose key no parent has is a violation."""
     known = parents.select(*key).distinct().withColumn("is_known", F.lit(True))
-    counts = rows.groupBy(*key).count().join(known, list(key), "left")
+    counts = key_counts(rows, key).join(known, list(key), "left")
     return _findings(counts, key, F.col("count"), F.when(F.col("is_known"), 0).otherwise(F.col("count")))
 
 

@@ -13,14 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from mandicast.operators.frames import last_by
 from mandicast.session import checkpointed, estimated_bytes
 
 # A key is hot if a sample holds this many of its rows; the sampling rate follows from that.
 _HOT_SAMPLE_ROWS = 100
 # Beyond this many hot keys, each further one holds under 0.1% of the rows and needs no slicing.
 _MOST_HOT_KEYS = 1_000
-# Even a compressed row takes about this much, which tells when an input is too small to be hot.
-_STORED_ROW_BYTES = 16
+# One task sorts an input of this size in seconds, so looking for hot keys isn't worth a scan.
+_SMALL_INPUT_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Versioning:
     order: tuple[str, ...]
     measures: tuple[str, ...]
     # How many rows of one key a task may be given.
-    task_rows: int = 500_000
+    task_rows: int = 100_000
 
 
 def number_versions(rows: DataFrame, rule: Versioning) -> DataFrame:
@@ -47,10 +48,7 @@ def versions(rows: DataFrame, rule: Versioning, links: Mapping[str, str] | None
     Each of ``links`` adds a column that is copied from a column of the key's next version.
     """
     ordinary, hot = _split_hot_keys(rows, rule)
-    in_order = Window.partitionBy(*rule.key).orderBy(*rule.order)
-    history = _beginnings(_mark_changes(ordinary, in_order, rule)).withColumns(
-        {"version": F.row_number().over(in_order), **_successor(in_order, links or {})}
-    )
+    history = _whole_histories(ordinary, rule, links or {})
     if hot is None:
         return history
     return history.unionByName(link_versions(_beginnings(_number_in_slices(hot, rule)), rule, links or {}))
@@ -58,7 +56,11 @@ def versions(rows: DataFrame, rule: Versioning, links: Mapping[str, str] | None
 
 def latest_versions(rows: DataFrame, rule: Versioning) -> DataFrame:
     """For each key the row that began its last version, with its number as ``version``."""
-    return versions(rows, rule).where("is_latest").drop("is_latest")
+    ordinary, hot = _split_hot_keys(rows, rule)
+    latest = _whole_histories(ordinary, rule, {}).where("is_latest").drop("is_latest")
+    if hot is None:
+        return latest
+    return latest.unionByName(last_by(_beginnings(_number_in_slices(hot, rule)), rule.key, ["version"]))
 
 
 def link_versions(numbered: DataFrame, rule: Versioning, links: Mapping[str, str]) -> DataFrame:
@@ -81,7 +83,7 @@ def link_versions(numbered: DataFrame, rule: Versioning, links: Mapping[str, str
 
 def _split_hot_keys(rows: DataFrame, rule: Versioning) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and of hot ones if any. The sample only chooses a key's plan."""
-    if estimated_bytes(rows) < rule.task_rows * _STORED_ROW_BYTES:
+    if estimated_bytes(rows) < _SMALL_INPUT_BYTES:
         return rows, None
     key_hash, rate = F.xxhash64(*rule.key), min(1.0, _HOT_SAMPLE_ROWS / rule.task_rows)
     counts = rows.sample(rate, seed=0).groupBy(key_hash.alias("key_hash")).count()
@@ -91,6 +93,12 @@ def _split_hot_keys(rows: DataFrame, rule: Versioning) -> tuple[DataFrame, DataF
     return rows.where(~key_hash.isin(hashes)), rows.where(key_hash.isin(hashes))
 
 
+def _whole_histories(rows: DataFrame, rule: Versioning, links: Mapping[str, str]) -> DataFrame:
+    in_order = Window.partitionBy(*rule.key).orderBy(*rule.order)
+    changes = _beginnings(_mark_changes(rows, in_order, rule))
+    return changes.withColumns({"version": F.row_number().over(in_order), **_successor(in_order, links)})
+
+
 def _mark_changes(rows: DataFrame, in_order: WindowSpec, rule: Versioning) -> DataFrame:
     measures = F.struct(*rule.measures)
     return rows.withColumn("begins_version", ~measures.eqNullSafe(F.lag(measures).over(in_order)))

@@ -5,7 +5,8 @@ After the merge a market has one row per day, so the windows here are bounded by
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mandicast.feeds import WEATHER_MEASURES
 from mandicast.functions.dates import days_in_month, month_start
+from mandicast.operators.frames import skew_join
 
 WIND_DIRECTION = "wind_direction_10m_dominant"
 SILVER_MEASURES = (*WEATHER_MEASURES[:14], "precip_mm", "precip_alt_mm")
@@ -48,27 +50,16 @@ def in_standard_units(readings: DataFrame) -> DataFrame:
 def merge_by_market(readings: DataFrame, places: DataFrame) -> DataFrame:
     """One row per market and day: the median of the current readings of the points mapped to it.
 
-    Directions wrap around and have no median, so they take the most frequent value. ``measured`` has
-    a bit for each measure that has a value. Gaps are found from that alone, so Spark can skip the
-    medians that a job never reads.
+    Directions wrap around and have no median, so they take the lowest most frequent value.
+    ``measured`` has a bit for each measure that has a value. Gaps are found from that alone, so Spark
+    can skip the medians that a job never reads.
     """
-
-    def merged(name: str) -> Column:
-        return F.mode(name, deterministic=True) if name == WIND_DIRECTION else F.median(name)
-
-    bits = " | ".join(f"if({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(SILVER_MEASURES))
-    # A point has one reading per day, so this shuffle has no hot key.
-    mapped = readings.join(places.select("lat", "lon", "market_id").hint("shuffle_hash"), ["lat", "lon"])
-    return (
-        in_standard_units(mapped)
-        .groupBy("market_id", "date_utc")
-        .agg(
-            *(merged(name).alias(name) for name in SILVER_MEASURES),
-            F.count("*").alias("n_readings"),
-            F.sort_array(F.collect_set("file_path")).alias("upstream_files"),
-            F.bit_or(F.expr(bits)).alias("measured"),
-        )
-    )
+    crowded = places.groupBy("market_id").count().where(F.col("count") > 2)
+    # Most markets have one or two points. Their median is the mean, which costs a tenth as much.
+    of_few = _merge(readings, skew_join(places, crowded, ["market_id"], "left_anti"), F.avg, F.min)
+    mode = partial(F.mode, deterministic=True)
+    of_many = _merge(readings, skew_join(places, crowded, ["market_id"], "left_semi"), F.median, mode)
+    return of_few.unionByName(of_many)
 
 
 def clean_weather(merged: DataFrame, longest_gap: int = LONGEST_FILLED_GAP_DAYS) -> DataFrame:
@@ -128,6 +119,24 @@ def with_weather_quality(filled: DataFrame) -> DataFrame:
     return filled.withColumns({"quality_flag": flag.cast("smallint"), "is_outlier": is_outlier})
 
 
+def _merge(
+    readings: DataFrame, places: DataFrame, middle: Callable[[str], Column], usual: Callable[[str], Column]
+) -> DataFrame:
+    bits = " | ".join(f"if({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(SILVER_MEASURES))
+    # A point has one reading per day, so this shuffle has no hot key. Both merges share it.
+    mapped = readings.join(places.select("lat", "lon", "market_id").hint("shuffle_hash"), ["lat", "lon"])
+    return (
+        in_standard_units(mapped)
+        .groupBy("market_id", "date_utc")
+        .agg(
+            *((usual if name == WIND_DIRECTION else middle)(name).alias(name) for name in SILVER_MEASURES),
+            F.count("*").alias("n_readings"),
+            F.sort_array(F.collect_set("file_path")).alias("upstream_files"),
+            F.bit_or(F.expr(bits)).alias("measured"),
+        )
+    )
+
+
 def _with_absent_days(merged: DataFrame, longest_gap: int) -> DataFrame:
     """Number the days as ``day_no``, and add a row with nothing measured for each briefly absent one."""
     next_day = F.lead("date_utc").over(Window.partitionBy("market_id").orderBy("date_utc"))

@@ -8,6 +8,7 @@ from mandicast.defaults import FEATURE_VERSION
 from mandicast.functions.dates import price_date, weather_date
 from mandicast.operators import features, futures, prices, quality
 from mandicast.operators.frames import union_batches
+from mandicast.operators.geocoding import PLACE_COLUMNS
 from mandicast.operators.markets import IDENTITY, with_identity
 from mandicast.operators.reports import PRICE_KEY, WEATHER_KEY
 from mandicast.plans.files import captured_files
@@ -63,7 +64,10 @@ def check_constraints(spark: SparkSession, data_dir: str, output_dir: str | None
     Returns the totals of each check, and reports the violating keys.
     """
     views = Views(spark, data_dir)
-    markets, typed = with_identity(views.markets), views.typed_prices
+    markets = with_identity(views.markets)
+    # Both checks of the typed prices start from these counts, so the reports are typed only once.
+    typed = quality.key_counts(views.typed_prices, PRICE_KEY)
+    places = with_identity(quality.key_counts(typed, PLACE_COLUMNS))
     readings = views.table(WEATHER_READINGS).withColumn("date_utc", weather_date("reading_date"))
     has_date = price_date("reported_date").isNotNull()
     checks = {
@@ -73,7 +77,7 @@ def check_constraints(spark: SparkSession, data_dir: str, output_dir: str | None
         "weather_key_unique": quality.repeated_keys(readings, WEATHER_KEY),
         "futures_key_unique": quality.repeated_keys(views.table(FUTURES_QUOTES), FUTURES_QUOTES.key),
         "price_date_not_null": quality.failing_rows(views.table(PRICE_REPORTS), ["report_id"], has_date),
-        "price_market_known": quality.orphan_keys(with_identity(typed), IDENTITY, markets),
+        "price_market_known": quality.orphan_keys(places, IDENTITY, markets),
     }
     findings = checkpointed(quality.all_findings(checks))
     violating = findings.dropna(subset="violating_key").drop("rows_checked")

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mandicast.operators.versions import Versioning, number_versions, versions
+from mandicast.operators.versions import Versioning, latest_versions, number_versions, versions
+from tests.brute_force.rules import pick
 from tests.support import assert_same_rows, configured
 
 SCHEMA = "key string, position int, price double"
@@ -61,3 +62,5 @@ def test_hot_keys_are_stitched_across_slices(spark, prices):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(number_versions(rows, rule(100)), sequentially(reports))
         assert_same_rows(versions(rows, rule(100), {"next": "position"}), history_of(reports))
+        latest = [pick(row, "key position price version") for row in history_of(reports) if row["is_latest"]]
+        assert_same_rows(latest_versions(rows, rule(100)), latest)
