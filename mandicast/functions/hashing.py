@@ -1,8 +1,9 @@
-"""Stable identities of files and rows, all SHA-256 in lower-case hex."""
+"""Stable identities of files and rows, in lower-case hex."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,21 +12,29 @@ from mandicast.functions.text import ColumnOrName, as_column, null_as_empty
 
 ID_DIGITS = 32
 
-
-def file_id(path: ColumnOrName, content: ColumnOrName) -> Column:
-    """A file's identity by path and stored bytes, so that a moved copy is a new file."""
-    return F.sha2(F.concat(as_column(path).cast("binary"), F.lit(b"\0"), content), 256)
+ALGORITHMS = {
+    "md5": F.md5,
+    "sha1": F.sha1,
+    **{f"sha{bits}": partial(F.sha2, numBits=bits) for bits in (224, 256, 384, 512)},
+}
 
 
-def content_hash(content: ColumnOrName) -> Column:
+def content_hash(content: ColumnOrName, algorithm: str = "sha256") -> Column:
     """The identity of bytes or text alone, which all copies share."""
-    return F.sha2(content, 256)
+    if algorithm not in ALGORITHMS:
+        raise ValueError(f"unknown hash algorithm {algorithm!r}; use one of {tuple(ALGORITHMS)}")
+    return ALGORITHMS[algorithm](content)
+
+
+def file_id(path: ColumnOrName, content: ColumnOrName, algorithm: str = "sha256") -> Column:
+    """A file's identity by path and stored bytes, so that a moved copy is a new file."""
+    return content_hash(F.concat(as_column(path).cast("binary"), F.lit(b"\0"), content), algorithm)
 
 
-def metadata_hash(path: ColumnOrName, size: ColumnOrName) -> Column:
-    """A file's identity by path and size, which needs no read of its content."""
-    zero = F.lit("\0")
-    return F.sha2(F.concat(path, zero, as_column(size).cast("string"), zero), 256)
+def metadata_hash(*facts: ColumnOrName, algorithm: str = "sha256") -> Column:
+    """A file's identity by facts such as its path and size, which needs no read of its content."""
+    ended = (F.concat(as_column(fact).cast("string"), F.lit("\0")) for fact in facts)
+    return content_hash(F.concat(*ended), algorithm)
 
 
 def id_text(*parts: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ case, any attribute order and all three ways of quoting; they are no general HTM
 from __future__ import annotations
 
 import re
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ _HIDDEN = r"(?is)<!--.*?-->|<(script|style)(?=[\s>]).*?</\1\s*>"
 _ENTITY_OR_TEXT = r"&#?\w+;|&|[^&]+"
 
 # Spark searches a constant map from the front, so the common entities come first.
-_CODE_POINTS = {"amp": ord("&"), "nbsp": 0xA0, "apos": ord("'"), **name2codepoint}
+_ENTITIES = {f"&{name}": html5[name] for name in ("amp;", "nbsp;", *html5) if name.endswith(";")}
 
 
 def visible(page: ColumnOrName) -> Column:
@@ -80,14 +80,12 @@ def unescaped(text: Column) -> Column:
 
 def _character(piece: Column) -> Column:
     hexadecimal = F.regexp_extract(piece, r"^&#[xX]0*(\p{XDigit}{1,6});", 1)
-    code = F.coalesce(
-        lookup(_CODE_POINTS, F.btrim(piece, F.lit("&;")), "int"),
-        F.regexp_extract(piece, r"^&#(\d+);", 1).try_cast("int"),
-        F.conv(hexadecimal, 16, 10).try_cast("int"),
-    )
-    exists = ((code > 0) & (code < 0xD800)) | ((code > 0xDFFF) & (code <= 0x10FFFF))
-    character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-    return F.when(piece.startswith("&") & exists, character).otherwise(piece)
+    decimal = F.regexp_extract(piece, r"^&#(\d+);", 1)
+    code = F.when(decimal == "", F.conv(hexadecimal, 16, 10)).otherwise(decimal).try_cast("int")
+    exists = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    numbered = F.when(exists, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    decoded = F.when(piece.startswith("&#"), numbered).when(piece.startswith("&"), lookup(_ENTITIES, piece))
+    return F.coalesce(decoded, piece)
 
 
 def _element(tag: str, condition: str = "") -> str:

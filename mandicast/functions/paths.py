@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def file_name(path: ColumnOrName) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def has_ending(path: ColumnOrName, endings: Iterable[str]) -> Column:
+    """Whether the path ends in one of the endings, in exactly that case."""
+    return F.exists(F.lit(list(endings)), lambda ending: F.endswith(path, ending))
+
+
 def feed_name(path: ColumnOrName) -> Column:
     """The folder directly below the landing root; empty for a file that lies in none."""
     return F.regexp_extract(path, f"^{LANDING_ROOT}([^/]+)/", 1)

@@ -55,6 +55,11 @@ def versioned_rows(records: DataFrame, feed: str) -> DataFrame:
     return linked.withColumn("record_hash", record_hash(rules.versioning.measures))
 
 
+def id_parts(feed: str) -> tuple[ColumnOrName, ...]:
+    """The names and date in a row's id. Records that differ in them never affect each other's rows."""
+    return _RULES[feed].id_parts()
+
+
 def parse_results(items: DataFrame, row_versions: DataFrame) -> DataFrame:
     """Each parsed file's status and counts, from its judged items and its rows' ``version``."""
     is_file = F.col("item_index") == WHOLE_FILE

@@ -31,8 +31,7 @@ def list_files(files: DataFrame) -> DataFrame:
     The folders name the ``year`` and ``month``; the modification time stands in where they don't.
     """
     name, modified = paths.file_name("file_path"), utc_date("modified_at")
-    is_data = F.exists(F.lit(list(DATA_ENDINGS)), lambda ending: F.endswith("file_path", ending))
-    described = files.where(is_data).withColumns(
+    described = files.where(paths.has_ending("file_path", DATA_ENDINGS)).withColumns(
         {
             "feed": paths.feed_name("file_path"),
             "file_name": name,
@@ -50,26 +49,32 @@ def feed_files(files: DataFrame, feeds: Collection[str] = tuple(JSON_FEEDS)) ->
     return list_files(files).where(F.col("feed").isin(*feeds) & right_format)
 
 
-def checksum(identity_rule: str = "path") -> Column:
+def checksum(identity_rule: str = "path", algorithm: str = "sha256") -> Column:
     """What makes two files the same one: their ``path`` and content, or ``content`` alone.
 
     A file that was too huge to be read is known by its path and size.
     """
-    if identity_rule not in IDENTITY_RULES:
+    if identity_rule == "path":
+        digest = file_id("file_path", "file_bytes", algorithm)
+    elif identity_rule == "content":
+        digest = content_hash("file_bytes", algorithm)
+    else:
         raise ValueError(f"unknown identity rule {identity_rule!r}; use one of {IDENTITY_RULES}")
-    by_path = identity_rule == "path"
-    digest = file_id("file_path", "file_bytes") if by_path else content_hash("file_bytes")
-    return F.coalesce(digest, metadata_hash("file_path", "size_bytes"))
+    return F.coalesce(digest, metadata_hash("file_path", "size_bytes", algorithm=algorithm))
 
 
-def fingerprints(files: DataFrame) -> DataFrame:
-    """Each file's three hashes, and as ``first_copy`` the smallest path that has its content."""
+def fingerprints(files: DataFrame, algorithm: str = "sha256", with_time: bool = False) -> DataFrame:
+    """Each file's three hashes, and as ``first_copy`` the smallest path that has its content.
+
+    The metadata hash covers path and size, and ``with_time`` also the modification time.
+    """
+    facts = ["file_path", "size_bytes"] + ([F.unix_micros("modified_at")] if with_time else [])
     hashes = checkpointed(
         files.select(
             "file_path",
-            checksum("path").alias("file_id"),
-            checksum("content").alias("content_hash"),
-            metadata_hash("file_path", "size_bytes").alias("metadata_hash"),
+            checksum("path", algorithm).alias("file_id"),
+            checksum("content", algorithm).alias("content_hash"),
+            metadata_hash(*facts, algorithm=algorithm).alias("metadata_hash"),
         )
     )
     copied = (

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mandicast.session import staged
+from mandicast.session import broadcast_if_small
 
 
 def exact_medians(
@@ -22,8 +22,7 @@ def exact_medians(
     margin = 4 / accuracy
     band = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
     values = rows.select(F.struct(*key).alias("key"), value).where(F.col(value).isNotNull())
-    # Knowing the bands' true size, Spark can bring them to the values instead of shuffling those.
-    bands = staged(values.groupBy("key").agg(band.alias("band")))
+    bands = broadcast_if_small(values.groupBy("key").agg(band.alias("band")))
     in_band = F.least(F.greatest(value, F.col("band")[0]), F.col("band")[1])
     medians = values.join(bands, "key").groupBy("key").agg(F.median(in_band).alias("median"))
     return medians.select("key.*", "median")

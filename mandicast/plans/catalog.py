@@ -63,7 +63,7 @@ def create_layer_tables(
 
 def describe_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enter the main input tables in the manifest and the column registry, and list their columns."""
-    inputs = [(spec, tables.read_raw(spark, data_dir, spec)) for spec in DESCRIBED_INPUTS]
+    inputs = [(spec, spark.read.parquet(tables.table_path(data_dir, spec))) for spec in DESCRIBED_INPUTS]
     return record_descriptions(Warehouse(spark, output_dir), inputs).select(
         *("table_name", "column_name", "column_no", "data_type", "is_nullable"),
         *("row_count", "null_count", "description"),
@@ -95,15 +95,17 @@ def row_counts(warehouse: Warehouse, specs: Iterable[TableSpec]) -> DataFrame:
 
 
 def _describe(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Positions, types and counts are those of the data; what may be null is the definition's word."""
+    required = {column.name for column in spec.schema if not column.nullable}
     facts = {
         column.name: {
             "column_no": number,
             "data_type": column.dataType.simpleString(),
-            "is_nullable": column.nullable,
+            "is_nullable": column.name not in required,
             "column_default": spec.defaults.get(column.name),
             "description": COLUMN_MEANINGS.get(column.name),
         }
-        for number, column in enumerate(spec.schema, start=1)
+        for number, column in enumerate(rows.schema, start=1)
     }
     columns = null_counts(rows).withColumn("facts", lookup(facts, "column_name", _COLUMN_FACTS))
     return columns.select(

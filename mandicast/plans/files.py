@@ -18,7 +18,7 @@ from mandicast.functions.paths import LANDING_ROOT, MIRROR_ROOT
 from mandicast.operators import files, futures, records, trees
 from mandicast.operators.frames import keep_parsed
 from mandicast.session import checkpointed, concurrently, spread
-from mandicast.sources.landing import read_landing
+from mandicast.sources.landing import LARGEST_READ_BYTES, read_landing
 from mandicast.sources.layers import BRONZE_QUARANTINE, feed_partitions
 from mandicast.sources.storage import TableSpec, Warehouse
 from mandicast.sources.strict_json import json_items
@@ -57,9 +57,11 @@ def scan_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fingerprint_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def fingerprint_files(
+    spark: SparkSession, data_dir: str, algorithm: str = "sha256", with_time: bool = False
+) -> DataFrame:
     """Every file's identity by path and content, by content and by metadata, and its first copy."""
-    return files.fingerprints(read_landing(spark, data_dir))
+    return files.fingerprints(read_landing(spark, data_dir), algorithm, with_time)
 
 
 def capture_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +128,7 @@ def read_date_range(
     """
     names = tuple(f"{start + timedelta(days=n)}.jsonl.gz" for n in range((end - start).days + 1))
     found = read_landing(spark, data_dir, f"{LANDING_ROOT}{PRICES.name}/", names)
-    daily = files.capture(files.list_files(found).where(F.col("file_name").isin(list(names))))
+    daily = files.capture(files.list_files(found).where(F.col("file_name").isin(list(names))), LARGEST_READ_BYTES)
     fields = F.col("fields")
     texts = ("state_name", "market_name", "commodity_name", "reported_date")
     record = F.struct(
@@ -156,8 +158,7 @@ def convert_json_to_jsonl(
     items = json_items(documents, text, F.lit(False), ["file_path"], EXPORT_ENVELOPES)
     numbered = items.dropna(subset="record_no").select("file_path", "record_no", *_record_columns())
     numbered = checkpointed(numbered)
-    path = Warehouse(spark, output_dir).path("exports", "records")
-    numbered.select("record_json").write.mode("overwrite").text(path)
+    numbered.select("record_json").write.text(Warehouse(spark, output_dir).new_edition("exports", "records"))
     return numbered
 
 

@@ -13,6 +13,7 @@ from mandicast.functions.geo import tile
 from mandicast.functions.paths import file_name, name_geography
 from mandicast.operators import reports
 from mandicast.operators.versions import number_versions
+from mandicast.plans.incremental import merge_batch
 from mandicast.plans.views import Views
 from mandicast.session import checkpointed, concurrently, spread
 from mandicast.sources import layers
@@ -71,33 +72,24 @@ def weather_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.forecast_errors(Views(spark, data_dir).typed_weather)
 
 
-def log_price_reports(warehouse: Warehouse, raw: DataFrame) -> list[str]:
-    """Add unseen raw reports to the log or the rejects, and return the months that they touch."""
-    log = warehouse.table(layers.PRICE_REPORT_LOG)
-    rejected = warehouse.table(layers.REJECTED_PRICE_REPORTS)
-
-    def store_accepted() -> list[str]:
-        typed = checkpointed(log.conform(reports.type_prices(raw)))
-        months = log.partitions_of(typed)
-        log.append_new(typed, months)
-        return months
-
-    months, _ = concurrently(
-        warehouse.spark, store_accepted, lambda: rejected.append_new(reports.rejected_prices(raw))
+def accept_price_reports(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Store the invalid ones of raw reports with the reason, and return the others as rows for the log."""
+    log, rejected = warehouse.table(layers.PRICE_REPORT_LOG), warehouse.table(layers.REJECTED_PRICE_REPORTS)
+    typed, _ = concurrently(
+        warehouse.spark,
+        lambda: checkpointed(log.conform(reports.type_prices(raw))),
+        lambda: rejected.append_new(reports.rejected_prices(raw)),
     )
-    return months
+    return typed
 
 
 def merge_price_reports(warehouse: Warehouse, raw: DataFrame) -> list[str]:
     """Merge raw reports into the stored history, and return the months that they touch.
 
-    Those months are derived anew from the log, which also keeps the repeats: one of them becomes a
-    version if a late report lands just before it. Repeating a merge, also a stopped one, is harmless.
+    Repeating a merge is harmless, and completes one that was stopped.
     """
-    months = log_price_reports(warehouse, raw)
-    logged = warehouse.table(layers.PRICE_REPORT_LOG).read(months)
-    warehouse.table(layers.PRICE_HISTORY).replace_partitions(reports.price_history(logged))
-    return months
+    log, history = warehouse.table(layers.PRICE_REPORT_LOG), warehouse.table(layers.PRICE_HISTORY)
+    return merge_batch(accept_price_reports(warehouse, raw), log, history, reports.price_history, reports.PRICE_KEY)
 
 
 def apply_price_revisions(

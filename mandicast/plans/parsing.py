@@ -1,9 +1,9 @@
 """The second bronze stage: parsing registered files into typed rows, each file once.
 
-Accepted records are appended to a table that only grows, and the versions of the months that they
-touch are derived from it anew. A file's status is written last. So after a stop at any point the file
-is still pending, and parsing it again adds nothing twice; a file that lands late takes its proper
-place in the history.
+Accepted records are appended to a table that only grows, and the versions that they touch are
+derived from it anew. A file's status is written last. So after a stop at any point the file is still
+pending, and parsing it again adds nothing twice; a file that lands late takes its proper place in the
+history.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from mandicast.operators.bronze_rows import ROW_COUNTS
 from mandicast.operators.frames import union_batches
 from mandicast.operators.reports import PRICE_KEY
 from mandicast.plans.files import read_feeds
+from mandicast.plans.incremental import merge_batch
 from mandicast.plans.registry import register_files
 from mandicast.session import checkpointed, concurrently, spread
 from mandicast.sources import layers
@@ -166,10 +167,8 @@ def _parse_json_files(
 
 def _store_versions(warehouse: Warehouse, accepted: DataFrame, feed: str) -> DataFrame:
     record_table, row_table = map(warehouse.table, FEED_TABLES[feed])
-    typed = bronze_rows.typed_records(accepted, feed)
-    months = record_table.partitions_of(typed)
-    record_table.append_new(typed, months)
-    row_table.replace_partitions(bronze_rows.versioned_rows(record_table.read(months), feed))
+    typed, derive = bronze_rows.typed_records(accepted, feed), partial(bronze_rows.versioned_rows, feed=feed)
+    months = merge_batch(typed, record_table, row_table, derive, bronze_rows.id_parts(feed))
     return row_table.read(months).select("file_id", "version")
 
 

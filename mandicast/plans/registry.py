@@ -15,7 +15,7 @@ from mandicast.functions.text import lookup
 from mandicast.operators.files import IDENTITY_RULES, checksum, registry_entries
 from mandicast.operators.frames import union_batches
 from mandicast.plans.files import read_feeds
-from mandicast.session import concurrently, spread, staged
+from mandicast.session import broadcast_if_small, concurrently, spread
 from mandicast.sources.layers import BRONZE_FILES, feed_partitions
 from mandicast.sources.storage import Warehouse, folder_name, new_run_id
 
@@ -36,8 +36,8 @@ def register_files(
     identity = ["feed", "checksum"]
     files = files.withColumn("checksum", checksum(identity_rule))
     unknown = files.select("file_path", *identity).join(registry.read(), identity, "left_anti")
-    new = staged(unknown.groupBy(*identity).agg(F.min("file_path").alias("file_path")).select("file_path"))
-    entries = registry_entries(spread(files.join(new, "file_path", "left_semi")))
+    new = unknown.groupBy(*identity).agg(F.min("file_path").alias("file_path")).select("file_path")
+    entries = registry_entries(spread(files.join(broadcast_if_small(new), "file_path", "left_semi")))
     registry.append(entries.withColumn("run_id", F.lit(run_id)))
 
     added = registry.read([f"{feed}/run_id={run_id}" for feed in feed_partitions(ALL_FEEDS)])

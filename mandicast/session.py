@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -33,6 +33,7 @@ SETTINGS = {
 
 # Below this many input bytes per core, a file scan has too few splits to keep the cores busy.
 SPREAD_BYTES_PER_CORE = 16 * 2**20
+LARGEST_BROADCAST_BYTES = 64 * 2**20
 
 
 def build_session(
@@ -65,11 +66,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet, whose true size tells Spark whether to broadcast it."""
-    path = f"{shared_folder(rows.sparkSession)}/staged-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and measure ``rows``, and mark them for broadcast only if they prove small enough.
+
+    Left to itself, Spark learns their size only after it has begun to shuffle a join's other side.
+    """
+    rows = checkpointed(rows)
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(rows) if (size or 0) <= LARGEST_BROADCAST_BYTES else rows.hint("merge")
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -23,6 +23,12 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    file_system, hadoop_path = _open(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
+
+
 def one_file_per_folder(spark: SparkSession, pattern: str) -> list[str]:
     """The path of any one file in each non-empty folder that matches a glob pattern."""
     file_system, hadoop_path = _open(spark, pattern)

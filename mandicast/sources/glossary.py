@@ -77,8 +77,9 @@ COLUMN_MEANINGS = {
     "trade_date": "Trading day",
     "expiry_date": "Day on which the future or option expires",
     "date_utc": "Calendar day as the source states it; never shifted",
-    "year": "Year that the file covers",
-    "month": "Month that the file covers",
+    "year": "Year that the file or row covers",
+    "month": "Month that the file or row covers",
+    "day": "Day of the month",
     "year_month": "Month of the row's day, and its partition",
     "landed_at": "When the record reached the store",
     "modified_at": "When the file was last written",

@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mandicast.functions.paths import has_ending
 from mandicast.sources.filesystem import path_exists, qualified_path
 from mandicast.sources.storage import no_rows
 from mandicast.sources.tables import ANY_AGE, LANDED_FILES, read_stream, read_table, table_path
@@ -91,9 +92,7 @@ def _with_sizes(snapshot: DataFrame) -> DataFrame:
 
 
 def _named(files: DataFrame, endings: tuple[str, ...]) -> DataFrame:
-    if not endings:
-        return files
-    return files.where(F.exists(F.lit(list(endings)), lambda end: F.endswith("file_path", end)))
+    return files.where(has_ending("file_path", endings)) if endings else files
 
 
 def _scan_options(endings: tuple[str, ...]) -> dict[str, str]:

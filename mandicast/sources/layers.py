@@ -7,6 +7,7 @@ stays in its partition, and a load rewrites only the months that it touches.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from mandicast.feeds import PRICE_MEASURES, TRADE_MEASURES, WEATHER_MEASURES
 from mandicast.sources.storage import TableSpec
@@ -64,8 +65,11 @@ def _bronze_pair(
 ) -> tuple[TableSpec, TableSpec]:
     """A feed's append-only table of accepted records, and the versions that are derived from it."""
     shared = f"""file_id string NOT NULL, file_path string NOT NULL, modified_at timestamp NOT NULL,
-        source_row_number int NOT NULL, {columns}, has_nulls boolean, is_complete boolean,
-        null_field_count int, run_id string NOT NULL, created_at timestamp"""
+        source_row_number int NOT NULL, country string, {columns}, year int, month int, day int,
+        has_nulls boolean, is_complete boolean, null_field_count int, run_id string NOT NULL,
+        created_at timestamp"""
+    defaults = {part: f"{part}({day})" for part in ("year", "month", "day")}
+    defaults |= {"country": "'IN'", "created_at": WRITE_TIME}
     records = _monthly(
         f"bronze_{kind}_records",
         f"Every accepted {kind} record of the landed files, typed, beside its raw form",
@@ -73,7 +77,7 @@ def _bronze_pair(
         partition_hint string""",
         key=("file_id", "source_row_number"),
         day=day,
-        defaults={"created_at": WRITE_TIME},
+        defaults=defaults,
     )
     rows = _monthly(
         f"bronze_{kind}_rows",
@@ -83,7 +87,7 @@ def _bronze_pair(
         key=("row_id",),
         day=day,
         sort_by=sort_by,
-        defaults={"created_at": WRITE_TIME},
+        defaults=defaults,
     )
     return records, rows
 
@@ -175,6 +179,8 @@ PRICE_REPORT_LOG = _monthly(
     key=("report_id",),
     day="reported_date",
 )
+# The label stream keeps its own log, so that it needn't keep pace with the history.
+LABEL_REPORT_LOG = replace(PRICE_REPORT_LOG, name="bronze_label_report_log")
 PRICE_HISTORY = _monthly(
     "bronze_price_history",
     "One row per version of each reported price",
@@ -231,7 +237,7 @@ SILVER_TRADES = _monthly(
     key=_CROP_DAY_KEY,
     defaults={"created_at": WRITE_TIME},
 )
-SILVER_FUTURES = TableSpec(
+SILVER_FUTURES = _monthly(
     "silver_futures_daily",
     "The futures price per crop and day, in INR per quintal",
     "crop_id string NOT NULL, date_utc date NOT NULL, price_value double, created_at timestamp",

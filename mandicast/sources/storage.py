@@ -10,6 +10,7 @@ import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from functools import cached_property
 from posixpath import dirname
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mandicast.session import checkpointed, shared_folder
-from mandicast.sources.filesystem import make_folder, one_file_per_folder, path_exists
+from mandicast.sources.filesystem import make_folder, matching_paths, one_file_per_folder, path_exists
 
 # Partitions are named by their folder below the table, like "feature_version=v1/year_month=2025-08".
 # A folder further up, like "feature_version=v1", stands for all partitions in it.
@@ -59,6 +60,7 @@ class Table:
         self.spec = spec
 
     def exists(self) -> bool:
+        """Whether the table was ever created or written."""
         return path_exists(self.spark, self.path)
 
     def create(self) -> None:
@@ -80,8 +82,12 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in."""
-        partitions = self._columns(rows, self.spec.partition_by).distinct()
-        return sorted(name for (name,) in partitions.select(self._partition_name()).collect())
+        return list(self.partition_sizes(rows))
+
+    def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
+        """How many of ``rows`` belong in each partition."""
+        sizes = self._columns(rows, self.spec.partition_by).groupBy(*self.spec.partition_by).count()
+        return dict(sorted(sizes.select(self._partition_name(), "count").collect()))
 
     def rows_within(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
         """Those of ``rows`` that belong in one of the given innermost partitions."""
@@ -154,7 +160,10 @@ class Table:
 
 
 class Warehouse:
-    """The folder that holds a set of tables, exports, reports and manifests."""
+    """The folder that holds a set of tables, and beside them exports, reports, manifests and models.
+
+    Those others are never overwritten. Each write makes a new edition, in a folder named by its time.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
@@ -165,29 +174,39 @@ class Warehouse:
         return "/".join((self.root, *map(folder_name, names)))
 
     def table(self, spec: TableSpec) -> Table:
+        """The table of that definition in this warehouse, whether or not it exists yet."""
         return Table(self.spark, self.path(spec.name), spec)
 
+    def new_edition(self, *names: str) -> str:
+        """A path below ``names`` that nothing has used yet."""
+        return self.path(*names, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+
+    def latest_edition(self, *names: str, done: str = "_SUCCESS") -> str | None:
+        """The path of the newest edition below ``names`` that holds the file ``done``, if any does."""
+        finished = matching_paths(self.spark, f"{self.path(*names)}/*/{done}")
+        return finished[-1].removesuffix(f"/{done}") if finished else None
+
     def export(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as JSON lines for use outside Spark, and return what was written."""
-        return write_json_lines(rows, self.path("exports", name))
+        return write_json_lines(rows, self.new_edition("exports", name))
 
     def report(self, name: str, rows: DataFrame) -> None:
-        """Write what a job set aside or counted, as JSON lines in place of its previous report."""
-        write_json_lines(rows, self.path("reports", name))
+        """Write what a job set aside or counted, as JSON lines."""
+        write_json_lines(rows, self.new_edition("reports", name))
 
     def write_manifest_files(self, run_id: str, stage: str, files: DataFrame) -> DataFrame:
         """List in a stage's manifest what became of each file, and return what was written."""
-        return write_json_lines(files, self.path("manifests", run_id, stage, "files"))
+        return write_json_lines(files, self.new_edition("manifests", run_id, stage, "files"))
 
     def finish_stage(self, run_id: str, stage: str, totals: DataFrame) -> DataFrame:
         """Write the totals of a stage's manifest, which marks it as finished, and return them."""
         stamps = {"run_id": F.lit(run_id), "stage": F.lit(stage), "finished_at": F.current_timestamp()}
-        path = self.path("manifests", run_id, stage, "totals")
+        path = self.new_edition("manifests", run_id, stage, "totals")
         return write_json_lines(totals.withColumns(stamps), path).drop(*stamps)
 
     def is_finished(self, run_id: str, stage: str) -> bool:
         """Whether that stage of that run has finished."""
-        return path_exists(self.spark, self.path("manifests", run_id, stage, "totals") + "/_SUCCESS")
+        return self.latest_edition("manifests", run_id, stage, "totals") is not None
 
 
 def folder_name(name: str) -> str:
@@ -208,8 +227,8 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as JSON lines, keeping null fields, and return a read of them."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    """Write ``rows`` as JSON lines to a new folder, keeping null fields, and return a read of them."""
+    rows.write.json(path, ignoreNullFields=False)
     return read_json_lines(rows.sparkSession, path, rows.schema)
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mandicast.functions.text import place_key
 from mandicast.operators.features import price_labels
 from mandicast.operators.prices import match_prices, modal_prices
 from mandicast.operators.reports import current_prices
-from mandicast.plans.history import log_price_reports, merge_price_reports
+from mandicast.plans.history import accept_price_reports, merge_price_reports
+from mandicast.plans.incremental import merge_batch
 from mandicast.sources import layers
 from mandicast.sources.storage import Warehouse
 from mandicast.sources.tables import MARKETS, PRICE_REPORTS, read_stream, read_table
@@ -55,16 +57,20 @@ def stream_price_labels(
 
 
 def revise_labels(warehouse: Warehouse, raw: DataFrame, markets: DataFrame) -> None:
-    """Rewrite the modal prices of the months that raw reports touch, and the labels resting on them.
+    """Merge raw reports into the stored modal prices, and rewrite the labels that rest on those.
 
     A report reaches its own day and the label 7 days earlier, which may lie in the month before.
     Rewriting a month's labels in turn needs the first prices of the month after.
     """
-    modal, labels = warehouse.table(layers.MODAL_PRICES), warehouse.table(layers.PRICE_LABELS)
-    months = log_price_reports(warehouse, raw)
-    logged = warehouse.table(layers.PRICE_REPORT_LOG).read(months)
-    modal.replace(modal_prices(match_prices(current_prices(logged), markets)), months)
-
+    log, modal, labels = map(warehouse.table, (layers.LABEL_REPORT_LOG, layers.MODAL_PRICES, layers.PRICE_LABELS))
+    months = merge_batch(
+        accept_price_reports(warehouse, raw),
+        log,
+        modal,
+        lambda logged: modal_prices(match_prices(current_prices(logged), markets)),
+        key=(place_key("commodity_name"), "reported_date"),
+        derived_key=("crop_id", "date_utc"),
+    )
     stale = layers.with_adjacent_months(months, -1)
     revised = price_labels(modal.read(layers.with_adjacent_months(stale, 1)))
     labels.replace(labels.rows_within(revised, stale), stale)

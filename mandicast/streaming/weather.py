@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mandicast.operators.reports import current_weather, type_weather
+from mandicast.operators.reports import WEATHER_KEY, current_weather, type_weather
+from mandicast.plans.incremental import merge_batch
 from mandicast.sources.layers import CURRENT_WEATHER, WEATHER_READING_LOG
 from mandicast.sources.storage import Warehouse
 from mandicast.sources.tables import WEATHER_READINGS, read_stream
@@ -20,16 +21,14 @@ def stream_latest_weather(
 ) -> DataFrame:
     """Update the stored current weather with the readings that arrive in ``inbox``, and return it.
 
-    Readings count by when they landed, not by when they are delivered. So all are logged, and the
-    months that a batch touches are derived from the log; a late forecast can't replace an observation.
+    Readings count by when they landed, not by when they are delivered. So a forecast that is
+    delivered late can't replace an observation.
     """
     warehouse = Warehouse(spark, output_dir)
     log, current = warehouse.table(WEATHER_READING_LOG), warehouse.table(CURRENT_WEATHER)
 
     def upsert(batch: DataFrame, _batch_no: int) -> None:
-        months = log.partitions_of(batch)
-        log.append_new(batch, months)
-        current.replace_partitions(current_weather(log.read(months)))
+        merge_batch(batch, log, current, current_weather, WEATHER_KEY)
 
     readings = type_weather(read_stream(spark, inbox, WEATHER_READINGS, files_per_batch))
     run_batches(readings, "reading_id", upsert, warehouse, "current_weather", every)

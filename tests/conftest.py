@@ -1,11 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from mandicast.session import build_session
 from tests.awkward import write_awkward_tables
-from tests.support import write_tables
+from tests.support import INPUT_COLUMNS, rows_of, table_rows, write_tables
+
+ID_COLUMNS = "report_id trade_id reading_id candidate_id response_id request_id collector_id doc_id".split()
 
 
 @pytest.fixture(scope="session")
@@ -47,10 +50,27 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
-def data_dir(request):
-    """The sample tables, and then small tables that are full of edge cases."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="session")
+def data_dir(sample_dir, awkward_dir, tmp_path_factory):
+    """The sample tables together with the rows that are full of edge cases."""
+
+    def renumbered(row):
+        return {name: value + 10**9 if name in ID_COLUMNS else value for name, value in row.items()}
+
+    tables = {
+        name: [*table_rows(sample_dir, name), *map(renumbered, table_rows(awkward_dir, name))] for name in INPUT_COLUMNS
+    }
+    return write_tables(tmp_path_factory.mktemp("mixed"), **tables)
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """Gives the rows of a test's ``job``. A module's jobs run side by side, as one leaves most cores idle."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    jobs = [test.callspec.params["job"] for test in tests if "result_of" in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        runs = {job: pool.submit(lambda each: rows_of(each(spark, data_dir)), job) for job in jobs}
+    return lambda job: runs[job].result()
 
 
 @pytest.fixture

@@ -169,9 +169,9 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
-def json_rows(*path):
-    """The JSON lines that Spark wrote to a folder."""
-    parts = sorted(Path(*path).rglob("part-*"))
+def json_rows(*path, inside=""):
+    """The JSON lines of the newest edition of an export, report, manifest or model."""
+    parts = sorted((max(Path(*path).iterdir()) / inside).glob("part-*"))
     assert parts, f"nothing was written to {Path(*path)}"
     return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
 

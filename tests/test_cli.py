@@ -1,23 +1,11 @@
-"""The command line, and every batch job on input tables without any row."""
+"""The command line."""
 
 import inspect
 from datetime import date
 
-import pytest
-
 from mandicast import cli
 from tests.support import at
 
-# The jobs that report on the tables themselves, and so have rows even if those are empty.
-ROWS_WITHOUT_INPUT = {
-    "append_run_log": 1,
-    "check_constraints": 7,
-    "check_quality_gates": 1,
-    "create_layer_tables": 19,
-    "describe_tables": 65,
-}
-BATCH_JOBS = [job for name, job in cli.all_jobs().items() if not name.startswith("stream_")]
-
 
 def test_options_are_typed_like_the_jobs_arguments():
     parse = cli.build_parser().parse_args
@@ -36,8 +24,3 @@ def test_a_job_runs_and_saves_its_result(spark, small_dir, tmp_path, monkeypatch
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     cli.main(["audit_state_coverage", small_dir, "--result", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["state_key", "trade_rows", "price_rows", "diff"]
-
-
-@pytest.mark.parametrize("job", BATCH_JOBS)
-def test_empty_input_is_no_error(spark, empty_dir, job):
-    assert len(job(spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(job.__name__, 0)

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from mandicast.feeds import PRICE_MEASURES, TRADE_MEASURES
 from mandicast.operators.bronze_rows import ROW_COUNTS
 from mandicast.plans import end_to_end, gold, history, markets, parsing, registry, silver
@@ -75,11 +77,14 @@ def test_files_to_gold_resumes_after_each_kind_of_stop(spark, awkward_dir, tmp_p
     assert reasons == {"already_ingested"}
 
 
-def test_files_that_land_late_take_their_place_in_the_history(spark, awkward_dir, tmp_path, output_dir):
-    some = write_tables(tmp_path / "some", landed_files=table_rows(awkward_dir, "landed_files")[::2])
-    parsing.parse_price_files(spark, some, output_dir)
-    rows = parsing.parse_price_files(spark, awkward_dir, output_dir, "rest")
-    assert_same_rows(rows.drop("record_hash"), slow_files.parse_price_files(awkward_dir))
+@pytest.mark.parametrize(
+    ("job", "late"), [(parsing.parse_price_files, "2025-08-01.jsonl"), (parsing.parse_weather_files, ".jsonl")]
+)
+def test_files_that_land_late_take_their_place_in_the_history(spark, awkward_dir, tmp_path, output_dir, job, late):
+    early = [file for file in table_rows(awkward_dir, "landed_files") if not file["file_path"].endswith(late)]
+    job(spark, write_tables(tmp_path / "early", landed_files=early), output_dir)
+    rows = job(spark, awkward_dir, output_dir, "rest")
+    assert_same_rows(rows.drop("record_hash"), getattr(slow_files, job.__name__)(awkward_dir))
 
     (totals,) = json_rows(output_dir, "manifests", "rest", "parse", "totals")
     listed = json_rows(output_dir, "manifests", "rest", "parse", "files")

@@ -35,6 +35,12 @@ def keys(rows):
     return sorted((row["market_id"], row["crop_id"], row["date_utc"]) for row in rows)
 
 
+def test_rows_are_split_by_their_age(spark, sample_dir):
+    expected = sql_rows(sample_dir, TIME_SPLIT)
+    assert len({(row["split"], row["usable"]) for row in expected}) == 6
+    assert_same_rows(gold.time_split(spark, sample_dir), expected)
+
+
 def test_model_beats_no_change_on_the_held_out_month(trained, split_rows):
     _, predictions = trained
     assert keys(predictions) == keys(usable(split_rows, "test"))
@@ -52,7 +58,7 @@ def test_evaluation_agrees_with_the_predictions(spark, sample_dir, trained, spli
         assert card[split].passed and card[split].mae < card[split].zero_mae
     assert card["test"].mae == pytest.approx(fmean(abs(row["predicted_change"] - row[LABEL]) for row in predictions))
 
-    before_saving = {row["split"]: row["mae"] for row in json_rows(folder, "models", "v1", "metrics")}
+    before_saving = {row["split"]: row["mae"] for row in json_rows(folder, "models", "v1", inside="metrics")}
     assert before_saving == pytest.approx({split: row.mae for split, row in card.items()})
 
 
@@ -86,7 +92,7 @@ def test_tuning_picks_the_best_settings_for_later_training(spark, sample_dir, tr
     assert best.validation_mae == min(trial.validation_mae for trial in trials) < best.zero_mae
     assert (best.n_train, best.n_validation) == tuple(len(usable(split_rows, s)) for s in ("train", "validation"))
     model.train_price_model(spark, sample_dir, folder, model_version="tuned")
-    assert {row["settings"] for row in json_rows(folder, "models", "tuned", "metrics")} == {best.settings}
+    assert {row["settings"] for row in json_rows(folder, "models", "tuned", inside="metrics")} == {best.settings}
 
 
 def test_backtest_folds_keep_a_week_between_fitting_and_testing(spark, sample_dir, trained, split_rows):

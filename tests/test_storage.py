@@ -6,9 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from mandicast import session
+from mandicast.plans.incremental import merge_batch
 from mandicast.session import checkpointed, shared_folder
 from mandicast.sources.layers import with_adjacent_months
 from mandicast.sources.storage import TableSpec, Warehouse, read_json_lines
+from tests.support import assert_same_rows
 
 SPEC = TableSpec(
     "stock",
@@ -98,3 +101,36 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_reports_are_never_overwritten(spark, output_dir):
+    warehouse = Warehouse(spark, output_dir)
+    for size in (2, 1):
+        warehouse.report("sizes", spark.range(size))
+    unfinished = Path(warehouse.new_edition("reports", "sizes"))
+    unfinished.mkdir()
+    assert len(list(unfinished.parent.iterdir())) == 3
+    assert spark.read.json(warehouse.latest_edition("reports", "sizes")).count() == 1
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_only_what_measures_small_is_broadcast(spark, monkeypatch, capsys, limit, join):
+    monkeypatch.setattr(session, "LARGEST_BROADCAST_BYTES", limit)
+    spark.range(1000).join(session.broadcast_if_small(spark.range(100)), "id").explain()
+    assert join in capsys.readouterr().out
+
+
+def test_a_small_batch_derives_only_its_own_keys_unless_it_is_repeated(spark, output_dir):
+    warehouse, derived_from = Warehouse(spark, output_dir), []
+    log = warehouse.table(SPEC)
+    tally = warehouse.table(TableSpec("tally", "", "amount int, count bigint, shelf string", partition_by=("shelf",)))
+
+    def derive(logged):
+        derived_from.append(logged.count())
+        return logged.groupBy("shelf", "amount").count()
+
+    large = rows(spark, *((number, number % 20, shelf) for number, shelf in enumerate("a" * 40 + "b")))
+    for batch in (large, rows(spark, (99, 7, "a")), rows(spark, (99, 7, "a"))):
+        merge_batch(batch, log, tally, derive, ["amount"])
+        assert_same_rows(tally.read(), log.read().groupBy("shelf", "amount").count())
+    assert derived_from == [41, 3, 41]

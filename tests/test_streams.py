@@ -17,17 +17,19 @@ REGISTRY_COLUMNS = "file_path file_id feed size_bytes year month data_format pay
 
 @pytest.fixture
 def roughly(spark, awkward_dir, tmp_path, output_dir):
-    """Streams a table in shuffled, overlapping and backdated parts, with a failure before a table's first write."""
+    """Streams a table in shuffled, overlapping and backdated parts, the last of them small, with one failure."""
 
     def stream(job, table, failing_table):
         rows, inbox = table_rows(awkward_dir, table), tmp_path / "inbox"
         Random(1).shuffle(rows)
         run = partial(job, spark, str(inbox), output_dir=output_dir, files_per_batch=1)
+        few, rows = rows[: len(rows) // 20], rows[len(rows) // 20 :]
         write_table(inbox / "1.parquet", table, rows[::2] + rows[:10])
         with stopping_before(failing_table):
             run()
         write_table(inbox / "2.parquet", table, rows[1::2] + rows[:10])
         os.utime(inbox / "2.parquet", (at("2020-01-01").timestamp(),) * 2)
+        write_table(inbox / "3.parquet", table, few)
         return run()
 
     return stream

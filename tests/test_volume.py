@@ -1,5 +1,7 @@
 """Scanning a real folder tree gives what its snapshot table does."""
 
+import hashlib
+
 import pytest
 
 from mandicast.operators.files import registry_entries
@@ -53,3 +55,10 @@ def test_hostile_json_never_stops_a_run(spark, tmp_path):
     folder = write_tables(tmp_path, landed_files=[landed("/landing/trades/c/a.jsonl", content)])
     assert [row.field_count for row in files.explode_payloads(spark, folder).collect()] == [2]
     assert files.quarantine_records(spark, folder).select("item_index", "reason").collect() == [(1, "broken_line")]
+
+
+def test_fingerprints_take_another_algorithm_and_the_time(spark, tmp_path):
+    folder = write_tables(tmp_path, landed_files=[landed("/a", b"xy")])
+    (row,) = files.fingerprint_files(spark, folder, algorithm="md5", with_time=True).collect()
+    hashed = (b"/a\0xy", b"xy", b"\0".join([b"/a", b"2", b"1735689600000000", b""]))
+    assert row[1:4] == tuple(hashlib.md5(content).hexdigest() for content in hashed)
