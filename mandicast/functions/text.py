@@ -87,10 +87,14 @@ def file_part(name: ColumnOrName) -> Column:
     return F.regexp_replace(_underscored(name), "[^A-Za-z0-9._-]", "")
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A list or dict as one literal, which Spark decodes once while planning."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def lookup(table: Mapping[str, object], key: ColumnOrName, value_type: str = "string") -> Column:
     """The value of ``key`` in a small constant table, or null."""
-    constant = F.from_json(F.lit(json.dumps(table)), f"map<string,{value_type}>")
-    return F.try_element_at(constant, as_column(key))
+    return F.try_element_at(constant(table, f"map<string,{value_type}>"), as_column(key))
 
 
 def _underscored(name: ColumnOrName) -> Column:

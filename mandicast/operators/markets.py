@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mandicast.functions.geo import is_located, position_km
 from mandicast.functions.hashing import stable_id
 from mandicast.functions.states import state_key
-from mandicast.functions.text import null_as_empty, place_key, trimmed
+from mandicast.functions.text import constant, null_as_empty, place_key, trimmed
 from mandicast.operators.components import connected_components
 from mandicast.operators.frames import first_by, keep_parsed, skew_join
 from mandicast.operators.geocoding import PLACE_COLUMNS
@@ -130,10 +130,10 @@ def _namesake_links(markets: DataFrame, radius_km: float) -> DataFrame:
     led = checkpointed(_with_leader(located, "market_key", "cube"))
 
     # The radius spans less than two cubes. Each pair of cubes is looked at from one side only.
-    steps = [list(step) for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+    steps = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
     cubes = led.where(F.col("market_id") == F.col("leader")).select("market_key", "cube", "leader")
     neighbours = (
-        cubes.withColumn("step", F.explode(F.from_json(F.lit(str(steps)), "array<array<int>>")))
+        cubes.withColumn("step", F.explode(constant(steps, "array<array<int>>")))
         .withColumn("cube", F.zip_with("cube", "step", lambda at, by: at + by))
         .join(cubes.withColumnRenamed("leader", "neighbour"), ["market_key", "cube"])
         .select("leader", "neighbour")

@@ -39,10 +39,10 @@ def nearest_sites(
 
     side = 2.0 * radius_km
     corners = product((-radius_km, radius_km), repeat=len(_AXES))
-    reachable = F.array_distinct(F.array(*(cube(side, corner) for corner in corners)))
+    reachable = F.array_distinct(F.array(*(_cube(side, corner) for corner in corners)))
     looking = points.withColumn("cube", F.explode(reachable))
     for _ in range(_DEEPEST_LEVEL):
-        if sites.groupBy(*on, cube(side)).count().where(F.col("count") > crowd).isEmpty():
+        if sites.groupBy(*on, _cube(side)).count().where(F.col("count") > crowd).isEmpty():
             break
         boxes = _bounding_boxes(sites, on, side)
         # Some site lies within the far corner of every box, so no nearer one can be beyond it.
@@ -56,7 +56,7 @@ def nearest_sites(
         side /= _CUTS_PER_AXIS
 
     return (
-        looking.join(sites.withColumn("cube", cube(side)).drop(*_AXES), [*on, "cube"])
+        looking.join(sites.withColumn("cube", _cube(side)).drop(*_AXES), [*on, "cube"])
         .select(*output, distance_km("lat", "lon", "site_lat", "site_lon").alias("distance_km"))
         .where(F.col("distance_km") <= radius_km)
         .withColumn("least", F.min("distance_km").over(per_point))
@@ -65,15 +65,15 @@ def nearest_sites(
     )
 
 
-def cube(side_km: float, shift_km: Sequence[float] = (0.0, 0.0, 0.0)) -> Column:
+def _cube(side_km: float, shift_km: Sequence[float] = (0.0, 0.0, 0.0)) -> Column:
     """The grid cube that holds the position ``x``, ``y``, ``z`` after moving it by ``shift_km``."""
-    moved = zip(_AXES, shift_km)
-    return F.struct(*(F.floor((F.col(axis) + by) / side_km).alias(axis) for axis, by in moved))
+    indexes = (f"floor(({axis} + {by}D) / {side_km}D) AS {axis}" for axis, by in zip(_AXES, shift_km))
+    return F.expr(f"struct({', '.join(indexes)})")
 
 
 def _bounding_boxes(sites: DataFrame, on: Sequence[str], side: float) -> DataFrame:
     """For each occupied ``part`` of each ``cube``, the box around its sites."""
-    parts = sites.groupBy(*on, cube(side).alias("cube"), cube(side / _CUTS_PER_AXIS).alias("part"))
+    parts = sites.groupBy(*on, _cube(side).alias("cube"), _cube(side / _CUTS_PER_AXIS).alias("part"))
     return parts.agg(
         *(F.min(axis).alias(f"{axis}_low") for axis in _AXES),
         *(F.max(axis).alias(f"{axis}_high") for axis in _AXES),

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mandicast.functions.text import constant
 from mandicast.session import checkpointed
 
 
@@ -17,9 +19,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """
     ranged = checkpointed(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
     sizes = dict(ranged.groupBy("range").count().collect())
-    starts = [0]
-    for index in range(max(sizes, default=0)):
-        starts.append(starts[-1] + sizes.get(index, 0))
-    start = F.get(F.lit(starts).cast("array<bigint>"), "range")
+    starts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0)))]
+    start = F.get(constant(starts, "array<bigint>"), "range")
     position = F.row_number().over(Window.partitionBy("range").orderBy(*order))
     return ranged.withColumn(name, start + position).drop("range")

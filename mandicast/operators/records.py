@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mandicast.feeds import JSON_FEEDS, Feed
 from mandicast.functions.hashing import content_hash
 from mandicast.functions.numbers import price_number
-from mandicast.functions.text import is_blank, null_as_empty
+from mandicast.functions.text import constant, is_blank, null_as_empty
 from mandicast.sources.strict_json import json_items
 
 WHOLE_FILE = -1
@@ -107,4 +107,4 @@ def _by_feed(value: Callable[[Feed], Column]) -> Column:
 
 
 def _those(names: Iterable[str], condition: Callable[[Column], Column]) -> Column:
-    return F.filter(F.lit(list(names)).cast("array<string>"), condition)
+    return F.filter(constant(list(names), "array<string>"), condition)

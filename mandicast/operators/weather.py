@@ -5,10 +5,6 @@ After the merge a market has one row per day, so the windows here are bounded by
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial, reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +29,8 @@ PLAUSIBLE_RANGES = {
     "precip": (0, 1600),
 }
 
+_BITS = {name: 1 << index for index, name in enumerate(SILVER_MEASURES)}
+
 
 def in_standard_units(readings: DataFrame) -> DataFrame:
     """Wind in m/s and whole degrees, and one canonical rainfall column with its alternative."""
@@ -50,15 +48,16 @@ def in_standard_units(readings: DataFrame) -> DataFrame:
 def merge_by_market(readings: DataFrame, places: DataFrame) -> DataFrame:
     """One row per market and day: the median of the current readings of the points mapped to it.
 
-    Directions wrap around and have no median, so they take the lowest most frequent value.
-    ``measured`` has a bit for each measure that has a value. Gaps are found from that alone, so Spark
-    can skip the medians that a job never reads.
+    Directions wrap around and have no median, so they take the lowest most frequent value. ``measured``
+    has a bit for each measure that has a value. Gaps are found from that alone, so Spark can skip the
+    measures that a job never reads. Reads ``places`` several times, so pass them checkpointed.
     """
+    measured = " | ".join(f"if({name} IS NULL, 0, {bit})" for name, bit in _BITS.items())
+    converted = in_standard_units(readings).withColumn("measured", F.expr(measured))
     crowded = places.groupBy("market_id").count().where(F.col("count") > 2)
-    # Most markets have one or two points. Their median is the mean, which costs a tenth as much.
-    of_few = _merge(readings, skew_join(places, crowded, ["market_id"], "left_anti"), F.avg, F.min)
-    mode = partial(F.mode, deterministic=True)
-    of_many = _merge(readings, skew_join(places, crowded, ["market_id"], "left_semi"), F.median, mode)
+    # Most markets have one or two points. Their median is the mean, which costs far less.
+    of_few = _merge(converted, skew_join(places, crowded, ["market_id"], "left_anti"), "avg({})", "min({})")
+    of_many = _merge(converted, skew_join(places, crowded, ["market_id"], "left_semi"), "median({})", "mode({}, true)")
     return of_few.unionByName(of_many)
 
 
@@ -84,16 +83,13 @@ def fill_short_gaps(merged: DataFrame, longest_gap: int = LONGEST_FILLED_GAP_DAY
     for back in range(1, span):
         known = known.bitwiseOR(measured_between(-back, -1).bitwiseAND(measured_between(1, span - back)))
 
-    carried = {name: F.last(name, ignorenulls=True).over(so_far) for name in SILVER_MEASURES}
+    carried = {name: F.expr(f"last({name}, true)").over(so_far) for name in SILVER_MEASURES}
     days = _with_absent_days(merged, longest_gap).withColumns({"known": known, **carried})
     gained = F.bit_count("known") - F.bit_count("measured")
     return days.where((F.col("n_readings") > 0) | (gained > 0)).select(
         "market_id",
         F.date_from_unix_date("day_no").alias("date_utc"),
-        *(
-            F.when(F.bit_get("known", F.lit(bit)) == 1, F.col(name)).alias(name)
-            for bit, name in enumerate(SILVER_MEASURES)
-        ),
+        *(F.expr(f"if((known & {bit}) = 0, NULL, {name}) AS {name}") for name, bit in _BITS.items()),
         "n_readings",
         "upstream_files",
         (gained * 100.0 / len(SILVER_MEASURES)).alias("percent_imputed"),
@@ -109,31 +105,26 @@ def with_weather_quality(filled: DataFrame) -> DataFrame:
         .when(F.col("percent_imputed") > 0, IMPUTED)
         .otherwise(GOOD)
     )
-    implausible = (
-        ~F.col(name).between(*bounds)
-        for kind, bounds in PLAUSIBLE_RANGES.items()
+    implausible = " OR ".join(
+        f"{name} < {low} OR {name} > {high}"
+        for kind, (low, high) in PLAUSIBLE_RANGES.items()
         for name in SILVER_MEASURES
         if name.startswith(kind)
     )
-    is_outlier = F.coalesce(reduce(or_, implausible), F.lit(False))
+    is_outlier = F.expr(f"({implausible}) IS TRUE")
     return filled.withColumns({"quality_flag": flag.cast("smallint"), "is_outlier": is_outlier})
 
 
-def _merge(
-    readings: DataFrame, places: DataFrame, middle: Callable[[str], Column], usual: Callable[[str], Column]
-) -> DataFrame:
-    bits = " | ".join(f"if({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(SILVER_MEASURES))
+def _merge(readings: DataFrame, places: DataFrame, middle: str, most_frequent: str) -> DataFrame:
+    """Merge the readings of these places, given the SQL for a middle and a most frequent value."""
+    merged = {name: (most_frequent if name == WIND_DIRECTION else middle).format(name) for name in SILVER_MEASURES}
     # A point has one reading per day, so this shuffle has no hot key. Both merges share it.
     mapped = readings.join(places.select("lat", "lon", "market_id").hint("shuffle_hash"), ["lat", "lon"])
-    return (
-        in_standard_units(mapped)
-        .groupBy("market_id", "date_utc")
-        .agg(
-            *((usual if name == WIND_DIRECTION else middle)(name).alias(name) for name in SILVER_MEASURES),
-            F.count("*").alias("n_readings"),
-            F.sort_array(F.collect_set("file_path")).alias("upstream_files"),
-            F.bit_or(F.expr(bits)).alias("measured"),
-        )
+    return mapped.groupBy("market_id", "date_utc").agg(
+        *(F.expr(f"{value} AS {name}") for name, value in merged.items()),
+        F.count("*").alias("n_readings"),
+        F.sort_array(F.collect_set("file_path")).alias("upstream_files"),
+        F.bit_or("measured").alias("measured"),
     )
 
 

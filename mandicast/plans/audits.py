@@ -47,7 +47,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_extreme_prices(spark: SparkSession, data_dir: str, factor: float = 4.0) -> DataFrame:
-    """The current prices that are ``factor`` times off their crop's monthly median, for review."""
+    """The current prices that are ``factor`` times off their crop's monthly median, to be checked by hand."""
     current = Views(spark, data_dir).current_prices.select("report_id", *PRICE_KEY, "modal_price")
     extreme = quality.extreme_prices(checkpointed(current), factor)
     return extreme.select(*current.columns, "median_price", "ratio")

@@ -65,8 +65,8 @@ def describe_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Enter the main input tables in the manifest and the column registry, and list their columns."""
     inputs = [(spec, spark.read.parquet(tables.table_path(data_dir, spec))) for spec in DESCRIBED_INPUTS]
     return record_descriptions(Warehouse(spark, output_dir), inputs).select(
-        *("table_name", "column_name", "column_no", "data_type", "is_nullable"),
-        *("row_count", "null_count", "description"),
+        "table_name", "column_name", "column_no", "data_type", "is_nullable",
+        "row_count", "null_count", "description",
     )
 
 
@@ -109,7 +109,7 @@ def _describe(spec: TableSpec, rows: DataFrame) -> DataFrame:
     }
     columns = null_counts(rows).withColumn("facts", lookup(facts, "column_name", _COLUMN_FACTS))
     return columns.select(
-        *("column_name", "facts.*", "row_count", "null_count"),
+        "column_name", "facts.*", "row_count", "null_count",
         F.lit(spec.name).alias("table_name"),
         F.lit(spec.purpose).alias("purpose"),
         F.lit(", ".join(spec.key)).alias("primary_keys"),

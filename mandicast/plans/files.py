@@ -33,6 +33,7 @@ MERGED_TREES = TableSpec(
     modified_at timestamp, file_bytes binary""",
     key=("merge_mode", "rel_path"),
     partition_by=("merge_mode",),
+    dealing="as_they_are",
 )
 
 

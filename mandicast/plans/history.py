@@ -134,8 +134,8 @@ def write_weather_shards(
     shards = Warehouse(spark, output_dir).table(spec)
     shards.append_new(rows)
     shards.read().select(
-        *("reading_id", "file_path", "place_name_norm", "lat", "lon", "lat_tile", "lon_tile"),
-        *("date_utc", "year", "month"),
+        "reading_id", "file_path", "place_name_norm", "lat", "lon", "lat_tile", "lon_tile",
+        "date_utc", "year", "month",
     ).createOrReplaceTempView(view)
     return spark.table(view)
 

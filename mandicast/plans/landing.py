@@ -43,7 +43,7 @@ LANDED_TRADES = TableSpec(
     {columns_of(answers.TRADE_FIELDS, "string")}, {columns_of(_DAY_FOLDERS, "int")}""",
     key=(*answers.TRADE_DAY_KEY, "record_no"),
     partition_by=(*_DAY_FOLDERS, "collector_id"),
-    tiny_partitions=True,
+    dealing="evenly",
     defaults=_DAY_FOLDERS,
     file_format="json",
     options=_GZIP_LINES,
@@ -61,7 +61,7 @@ LANDED_WEATHER = TableSpec(
     year int, month int, mode string, location string""",
     key=("shard_path", "local_date"),
     partition_by=("year", "month", "mode", "location"),
-    tiny_partitions=True,
+    dealing="evenly",
     defaults={
         "year": "year(local_date)",
         "month": "month(local_date)",

@@ -204,9 +204,9 @@ def _versions_of(
         warehouse.table(row_table)
         .read()
         .select(
-            *("file_path", "source_row_number", "row_id", "file_id", *columns),
-            *("has_nulls", "is_complete", "null_field_count"),
-            *("version", "is_latest", "superseded_by", "record_hash"),
+            "file_path", "source_row_number", "row_id", "file_id", *columns,
+            "has_nulls", "is_complete", "null_field_count",
+            "version", "is_latest", "superseded_by", "record_hash",
         )
     )
 

@@ -71,8 +71,8 @@ def register_price_files(
 ) -> DataFrame:
     """The price file registry after two runs: one over the files before ``cutoff``, one over all."""
     return _registry_after_two_runs(spark, data_dir, output_dir, PRICES.name, cutoff).select(
-        *("file_path", "file_id", "run_no", "file_name", "size_bytes", "year", "month"),
-        *("reported_date", "data_format", "payload_state", "row_count", "partition_path"),
+        "file_path", "file_id", "run_no", "file_name", "size_bytes", "year", "month",
+        "reported_date", "data_format", "payload_state", "row_count", "partition_path",
     )
 
 
@@ -81,8 +81,8 @@ def register_trade_files(
 ) -> DataFrame:
     """The trade file registry after two runs, with each file described by its first record."""
     return _registry_after_two_runs(spark, data_dir, output_dir, TRADES.name, cutoff).select(
-        *("file_path", "file_id", "run_no", "year", "month", "data_format", "row_count"),
-        *("state_name", "apmc_raw", "apmc_norm", "commodity_name", "trade_status", "commodity_uom"),
+        "file_path", "file_id", "run_no", "year", "month", "data_format", "row_count",
+        "state_name", "apmc_raw", "apmc_norm", "commodity_name", "trade_status", "commodity_uom",
         "partition_path",
     )
 
@@ -92,9 +92,9 @@ def register_weather_files(
 ) -> DataFrame:
     """The weather file registry after two runs, with the geography that each file's name carries."""
     return _registry_after_two_runs(spark, data_dir, output_dir, WEATHER.name, cutoff).select(
-        *("file_path", "file_id", "run_no", "year", "month", "row_count"),
-        *("country", "state_name", "district_name", "place_name_raw", "place_name_norm"),
-        *("lat", "lon", "lat_tile", "lon_tile", "geo_type", "partition_path"),
+        "file_path", "file_id", "run_no", "year", "month", "row_count",
+        "country", "state_name", "district_name", "place_name_raw", "place_name_norm",
+        "lat", "lon", "lat_tile", "lon_tile", "geo_type", "partition_path",
     )
 
 

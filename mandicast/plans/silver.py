@@ -137,8 +137,8 @@ def build_silver_weather(
         warehouse.table(layers.SILVER_WEATHER)
         .read()
         .select(
-            *("market_id", "date_utc", *weather.SILVER_MEASURES),
-            *("upstream_files", "percent_imputed", "quality_flag", "is_outlier"),
+            "market_id", "date_utc", *weather.SILVER_MEASURES,
+            "upstream_files", "percent_imputed", "quality_flag", "is_outlier",
         )
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mandicast.defaults import FEATURE_VERSION
 from mandicast.operators import features, markets, prices, reports, weather
-from mandicast.session import spread
+from mandicast.session import checkpointed, concurrently, spread
 from mandicast.sources import tables
 from mandicast.sources.storage import TableSpec
 
@@ -26,6 +26,7 @@ class Views:
         self._landed_before = landed_before
 
     def table(self, spec: TableSpec) -> DataFrame:
+        """An input table, without the rows that landed too late."""
         rows = tables.read_table(self._spark, self._data_dir, spec)
         if self._landed_before and "landed_at" in spec.schema.names:
             return rows.where(F.col("landed_at") < self._landed_before)
@@ -81,11 +82,14 @@ class Views:
 
     @cached_property
     def merged_weather(self) -> DataFrame:
-        return weather.merge_by_market(self.current_weather, self.places)
+        readings, places = concurrently(self._spark, lambda: self.current_weather, lambda: checkpointed(self.places))
+        return weather.merge_by_market(readings, places)
 
     @cached_property
     def clean_weather(self) -> DataFrame:
         return weather.clean_weather(self.merged_weather)
 
     def gold(self, feature_version: str = FEATURE_VERSION) -> DataFrame:
-        return features.gold_rows(self.filled_prices, self.clean_weather, feature_version)
+        """The gold rows. Their two sides each start with small probing jobs, which run side by side."""
+        sides = concurrently(self._spark, lambda: self.filled_prices, lambda: self.clean_weather)
+        return features.gold_rows(*sides, feature_version)

@@ -33,6 +33,8 @@ SETTINGS = {
 
 # Below this many input bytes per core, a file scan has too few splits to keep the cores busy.
 SPREAD_BYTES_PER_CORE = 16 * 2**20
+SMALLEST_TASK_BYTES = 64 * 2**10
+
 LARGEST_BROADCAST_BYTES = 64 * 2**20
 
 
@@ -86,9 +88,11 @@ def spread(rows: DataFrame) -> DataFrame:
 
     The first column must tell the rows apart, as an id does.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * SPREAD_BYTES_PER_CORE
-    return rows.repartition(cores, rows.columns[0]) if is_small else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // SMALLEST_TASK_BYTES)
+    if tasks < 2 or size >= cores * SPREAD_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(tasks, rows.columns[0])
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

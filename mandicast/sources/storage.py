@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
 from posixpath import dirname
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,10 @@ class TableSpec:
     columns: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-    # Whether partitions are many and tiny, so that creating files costs more than filling them.
-    tiny_partitions: bool = False
+    # How rows are dealt to the tasks that write partitions. "by_size" gives a small partition few files
+    # and a large one many tasks. "evenly" suits many tiny partitions, whose cost is creating their files.
+    # "as_they_are" spares a shuffle where every task has plenty for each partition.
+    dealing: Literal["by_size", "evenly", "as_they_are"] = "by_size"
     # The order within files, which lets readers skip row groups. The key unless stated.
     sort_by: tuple[str, ...] = ()
     # The SQL expression that fills a column which written rows lack.
@@ -148,10 +151,9 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         spec, rows = self.spec, self.conform(rows)
-        if spec.tiny_partitions:
+        if spec.dealing == "evenly":
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *spec.partition_by)
-        elif spec.partition_by:
-            # Few files for a small partition, and many tasks for a large one.
+        elif spec.dealing == "by_size" and spec.partition_by:
             rows = rows.hint("rebalance", *spec.partition_by)
         if order := dict.fromkeys((*spec.partition_by, *(spec.sort_by or spec.key))):
             rows = rows.sortWithinPartitions(*order)

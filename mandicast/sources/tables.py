@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from mandicast.feeds import PRICE_MEASURES, TRADE_MEASURES, WEATHER_MEASURES
-from mandicast.functions.numbers import finite
 from mandicast.sources.storage import TableSpec
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
@@ -130,4 +130,4 @@ def read_stream(
 
 def _with_finite_numbers(rows: DataFrame, spec: TableSpec) -> DataFrame:
     doubles = [column.name for column in spec.schema if column.dataType == DoubleType()]
-    return rows.withColumns({name: finite(name) for name in doubles}) if doubles else rows
+    return rows.withColumns({name: F.expr(f"if(abs({name}) < double('inf'), {name}, NULL)") for name in doubles})

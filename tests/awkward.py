@@ -49,12 +49,12 @@ CROPS = ["Onion"] * 5 + [" ONION", "Peas & Beans", "Peas & Beans", "??", "", Non
 NUMBERS = ["2,425", "2425.0", "2425", "2500", " 2600\t", "2.7e3", ".5", "5.", "+7", "0", "-0", "-5", None]
 JUNK_NUMBERS = ["NA", "1d", "nan", "inf", "1e999", "10-12", "12.5 mm", "", "१२", "1 2", "-3.5 °C", "0x10"]
 JUNK_DATES = [
-    *("31 Feb 2025", "1 Sept 2025", "03/25/2025", "2025/7/1", "01-07-2025", "25-7-1", "0000-01-01"),
-    *("", " ", None, "2025-07-01 10:00", "2025-07-001", " 2025-07-01T00", "2025-07-01\n", "T"),
+    "31 Feb 2025", "1 Sept 2025", "03/25/2025", "2025/7/1", "01-07-2025", "25-7-1", "0000-01-01",
+    "", " ", None, "2025-07-01 10:00", "2025-07-001", " 2025-07-01T00", "2025-07-01\n", "T",
 ]
 POINTS = [
-    *((20.01, 85.0), (19.99, 85.01), (20.0, 84.98), (20.0, 85.0), (32.5, 74.5), (15.1, 74.1)),
-    *((-16.5, -179.999), (89.95, -170.0), (5.0, 60.0), (None, 85.0), (NAN, 85.0), (0.0, 0.0)),
+    (20.01, 85.0), (19.99, 85.01), (20.0, 84.98), (20.0, 85.0), (32.5, 74.5), (15.1, 74.1),
+    (-16.5, -179.999), (89.95, -170.0), (5.0, 60.0), (None, 85.0), (NAN, 85.0), (0.0, 0.0),
 ]
 
 
@@ -163,8 +163,8 @@ def _quote(random):
 
 def _candidates(random):
     queries = [
-        *("Rupa (F&V) Puri Odisha India", "Puri Odisha India", "North Goa Goa India", "Goa India", ""),
-        *("Sindiana  Diu Daman&Diu", "South Goa Goa India", "Newtown South Goa Goa India", "GOA India"),
+        "Rupa (F&V) Puri Odisha India", "Puri Odisha India", "North Goa Goa India", "Goa India", "",
+        "Sindiana  Diu Daman&Diu", "South Goa Goa India", "Newtown South Goa Goa India", "GOA India",
         "MAPUSA GOA India",
     ]
     return [
@@ -198,8 +198,8 @@ def _feed_record(random, feed):
 
 def _feed_files(random, feed, stems):
     odd_lines = [
-        *("", "  ", NBSP, "7", "null", '"text"', "[1, 2]", "{}", '{"a": 1} x', "{'a': 1}", '{"a": NaN}'),
-        *('{"a": 01}', '{"cut": "of', '{"a": "\t"}', "1,2", '{"a": "\N{LINE SEPARATOR}"}'),
+        "", "  ", NBSP, "7", "null", '"text"', "[1, 2]", "{}", '{"a": 1} x', "{'a': 1}", '{"a": NaN}',
+        '{"a": 01}', '{"cut": "of', '{"a": "\t"}', "1,2", '{"a": "\N{LINE SEPARATOR}"}',
         '{"date": "x", "date": "2025-07-01", "created_at": "2025-07-01", "apmc": 1.50, "rain_sum": 1e999}',
     ]
     files = {}
@@ -268,13 +268,13 @@ def _futures_files():
 def _landed_files(random):
     days = ["c1/2025/Aug/2025-08-01", "c2/1999/2025/13/Oct/2025-10-02", "c2/market/MAY/x_2025_0230 20250701"]
     weather = [
-        *("c1/2025/07/in_goa_north_goa_mapusa_20.01_85.0_ab", "c1/IN_zone_Tamil_Nadu_D_20.010_85.00"),
-        *("c1/in_nowhere", "c1/in_goan_ladakh__-_-0.00004_15.0005", "c1/in_goa_x_-", "c1/goa_delhi_7.5"),
+        "c1/2025/07/in_goa_north_goa_mapusa_20.01_85.0_ab", "c1/IN_zone_Tamil_Nadu_D_20.010_85.00",
+        "c1/in_nowhere", "c1/in_goan_ladakh__-_-0.00004_15.0005", "c1/in_goa_x_-", "c1/goa_delhi_7.5",
     ]
     exports = [
-        *(b'[1, {"a": null}, [2], null]', b'{"data": [1], "records": [{"a":\n 1.50}, 2]}', b"null", b"[]"),
-        *(b'{"records": 5, "data": [{"a": 1, "a": 2}]}', b'{"records": [], "data": [1]}', b'{"data": {}}'),
-        *(b'{"records": [', b'"\xff"', b"", '"a\\n\N{LINE SEPARATOR}"'.encode()),
+        b'[1, {"a": null}, [2], null]', b'{"data": [1], "records": [{"a":\n 1.50}, 2]}', b"null", b"[]",
+        b'{"records": 5, "data": [{"a": 1, "a": 2}]}', b'{"records": [], "data": [1]}', b'{"data": {}}',
+        b'{"records": [', b'"\xff"', b"", '"a\\n\N{LINE SEPARATOR}"'.encode(),
     ]
     files = {
         **_feed_files(random, "prices", [*days, "c2/2025-08-31", "c2/2025-09-01"]),
@@ -318,9 +318,9 @@ def _price_pages(random):
 
 def _list_pages(random):
     options = [
-        *('<option value="0">--Select--</option>', "<option>None</option>", "<option value=' '>Blank</option>"),
-        *("<option data-value=9 VALUE=5 selected> A&amp;B </option>", '<option value=" 5">Again</option>'),
-        *('<option value="a&amp;b c+d">Preselected</option>', '<option value="North Goa"></option>'),
+        '<option value="0">--Select--</option>', "<option>None</option>", "<option value=' '>Blank</option>",
+        "<option data-value=9 VALUE=5 selected> A&amp;B </option>", '<option value=" 5">Again</option>',
+        '<option value="a&amp;b c+d">Preselected</option>', '<option value="North Goa"></option>',
     ]
     for query in ("?selstate=1&s=Jammu+%26+Kashmir", "?xs=1&s=Goa#s=2", "") * 5:
         lists = "".join(
@@ -333,8 +333,8 @@ def _list_pages(random):
 
 def _station_pages(random):
     links = [
-        *("view?a=1&amp;b=&amp;b=x+y&amp;a=2&amp;c&amp;=d", "../../../up/./x/..", "/root?n=%26%C3%A9", "?q=1"),
-        *("#top", "", "//other.example/a/../b", " HTTP://x.example/./a?k=v=w#f?g=1 ", ".", "a//b?"),
+        "view?a=1&amp;b=&amp;b=x+y&amp;a=2&amp;c&amp;=d", "../../../up/./x/..", "/root?n=%26%C3%A9", "?q=1",
+        "#top", "", "//other.example/a/../b", " HTTP://x.example/./a?k=v=w#f?g=1 ", ".", "a//b?",
     ]
     rows = [["<a href=#>1</a><abbr>x</abbr>", f"<A href='{link}'> <b>B</b>  &amp; C</A>"] for link in links]
     rows += [["<a>1</a>", "none"], ["<a>1</a><a name=x></a><a href=y>3</a>"]]
@@ -383,8 +383,8 @@ def _web_responses(random):
 
 def _grids(random):
     headers = [
-        *("Date", "DATE of issue", "Dt.", "Rainfall\n(mm)", "RF", "T.Max", "Temp max (° C)", "Min. temp", "RH-I"),
-        *("RH II (%)", "Wind (kmph)", "Direction of wind", "Clouds", "Remarks", "Soil_moisture", "मंडी", "", None),
+        "Date", "DATE of issue", "Dt.", "Rainfall\n(mm)", "RF", "T.Max", "Temp max (° C)", "Min. temp", "RH-I",
+        "RH II (%)", "Wind (kmph)", "Direction of wind", "Clouds", "Remarks", "Soil_moisture", "मंडी", "", None,
     ]
     values = ["1-7-2025", "07 Aug 2025", "10-12", "-3.5 °  C", "Nil", " a\n b ", "", NBSP, None]
     grids = []

@@ -10,9 +10,9 @@ from tests.support import table_rows
 
 # A header gets the name of the first entry whose words it all contains; ^ marks its start.
 WORD_RULES = [
-    *(("rainfall", "rain"), ("tmax", "tmax"), ("tmax", "max temp"), ("tmin", "tmin"), ("tmin", "min temp")),
-    *(("forecast_date", "^date"), ("wind_speed", "wind speed"), ("wind_direction", "wind dir")),
-    *(("wind_direction", "wind degree"), ("cloud_cover", "cloud")),
+    ("rainfall", "rain"), ("tmax", "tmax"), ("tmax", "max temp"), ("tmin", "tmin"), ("tmin", "min temp"),
+    ("forecast_date", "^date"), ("wind_speed", "wind speed"), ("wind_direction", "wind dir"),
+    ("wind_direction", "wind degree"), ("cloud_cover", "cloud"),
     *(("warnings", word) for word in ("warn", "remark", "note")),
 ]
 
