@@ -86,7 +86,9 @@ def _split_hot_keys(rows: DataFrame, rule: Versioning) -> tuple[DataFrame, DataF
     if estimated_bytes(rows) < _SMALL_INPUT_BYTES:
         return rows, None
     key_hash, rate = F.xxhash64(*rule.key), min(1.0, _HOT_SAMPLE_ROWS / rule.task_rows)
-    counts = rows.sample(rate, seed=0).groupBy(key_hash.alias("key_hash")).count()
+    # Unlike DataFrame.sample, this draw is pushed below the parsing, so only drawn rows are parsed.
+    drawn = rows.where(F.abs(F.xxhash64(*rule.order) / 2.0**63) <= rate)
+    counts = drawn.groupBy(key_hash.alias("key_hash")).count()
     hottest = counts.where(F.col("count") >= rule.task_rows * rate).orderBy(F.desc("count"))
     if not (hashes := [row.key_hash for row in hottest.take(_MOST_HOT_KEYS)]):
         return rows, None
@@ -121,8 +123,9 @@ def _number_within(rows: DataFrame, group: Sequence[str], rule: Versioning) -> D
 
 
 def _number_in_slices(rows: DataFrame, rule: Versioning) -> DataFrame:
-    # The checkpoint fixes the slices, which both uses below must agree on.
-    ranges = rows.repartitionByRange(*rule.key, *rule.order)
+    # The first checkpoint spares the search for range bounds a scan of all other keys. The second fixes
+    # the slices, which both uses below must agree on.
+    ranges = checkpointed(rows).repartitionByRange(*rule.key, *rule.order)
     sliced = checkpointed(ranges.withColumn("slice", F.spark_partition_id()))
     numbered = _number_within(sliced, (*rule.key, "slice"), rule)
 

@@ -32,7 +32,7 @@ SETTINGS = {
 }
 
 # Below this many input bytes per core, a file scan has too few splits to keep the cores busy.
-SPREAD_BYTES_PER_CORE = 16 * 2**20
+SPREAD_BYTES_PER_CORE = 2 * 2**20
 SMALLEST_TASK_BYTES = 64 * 2**10
 
 LARGEST_BROADCAST_BYTES = 64 * 2**20

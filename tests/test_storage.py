@@ -97,6 +97,13 @@ def test_checkpoints_and_default_output_go_to_the_shared_folder(spark):
     assert Warehouse(spark).root.startswith(folder)
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen
+    assert Path(chosen[0]).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
