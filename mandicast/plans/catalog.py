@@ -17,6 +17,7 @@ from mandicast.plans.files import read_feeds
 from mandicast.plans.registry import register_files
 from mandicast.session import checkpointed, concurrently
 from mandicast.sources import layers, tables
+from mandicast.sources.filesystem import qualified_path
 from mandicast.sources.glossary import COLUMN_MEANINGS
 from mandicast.sources.storage import Table, TableSpec, Warehouse, new_run_id
 
@@ -123,7 +124,7 @@ def _publish(warehouse: Warehouse, stored: Iterable[Table], database: str) -> No
     spark = warehouse.spark
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :root",
-        args={"database": database, "root": warehouse.root},
+        args={"database": database, "root": qualified_path(spark, warehouse.root)},
     )
     for table in stored:
         spec = table.spec
@@ -132,7 +133,7 @@ def _publish(warehouse: Warehouse, stored: Iterable[Table], database: str) -> No
         spark.sql(
             f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({spec.columns})
             USING {spec.file_format} {partitioning} COMMENT :purpose LOCATION :path""",
-            args={**named, "purpose": spec.purpose, "path": table.path},
+            args={**named, "purpose": spec.purpose, "path": qualified_path(spark, table.path)},
         )
         if spec.partition_by:
             spark.catalog.recoverPartitions(named["name"])

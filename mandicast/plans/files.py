@@ -38,11 +38,15 @@ MERGED_TREES = TableSpec(
 
 
 def read_feeds(
-    spark: SparkSession, data_dir: str, feeds: Sequence[str] = tuple(JSON_FEEDS)
+    spark: SparkSession,
+    data_dir: str,
+    feeds: Sequence[str] = tuple(JSON_FEEDS),
+    modified_since: datetime | None = None,
 ) -> DataFrame:
     """The listed data files of the given feeds, found at any depth below their folders."""
     folder = f"{LANDING_ROOT}{feeds[0]}/" if len(feeds) == 1 else LANDING_ROOT
-    return files.feed_files(read_landing(spark, data_dir, folder, files.DATA_ENDINGS), feeds)
+    found = files.feed_files(read_landing(spark, data_dir, folder, files.DATA_ENDINGS), feeds)
+    return found.where(F.col("modified_at") >= modified_since) if modified_since else found
 
 
 def captured_files(spark: SparkSession, data_dir: str) -> DataFrame:

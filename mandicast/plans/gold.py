@@ -72,7 +72,7 @@ def build_gold_features(
 ) -> DataFrame:
     """Build the model-ready snapshot: prices of three sources, weather, calendar and the label."""
     warehouse = Warehouse(spark, output_dir)
-    rows = Views(spark, data_dir).gold(feature_version)
+    rows = Views(spark, data_dir, warehouse).gold(feature_version)
     store_snapshot(warehouse, rows, feature_version, {"input_tables": data_dir})
     return read_snapshot(warehouse, feature_version)
 
@@ -92,12 +92,12 @@ def refresh_gold_features(
 
     def old_snapshot() -> DataFrame:
         if read_snapshot(warehouse, feature_version).isEmpty():
-            rows = Views(spark, data_dir, last_build).gold(feature_version)
+            rows = Views(spark, data_dir, warehouse, last_build).gold(feature_version)
             store_snapshot(warehouse, rows, feature_version, {**lineage, "landed_before": last_build})
         return read_snapshot(warehouse, feature_version)
 
     def new_snapshot() -> DataFrame:
-        return checkpointed(Views(spark, data_dir).gold(feature_version))
+        return checkpointed(Views(spark, data_dir, warehouse).gold(feature_version))
 
     old, new = concurrently(spark, old_snapshot, new_snapshot)
     changes = checkpointed(features.snapshot_changes(old, new))

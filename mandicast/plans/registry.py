@@ -13,7 +13,7 @@ from mandicast.defaults import LAST_LOAD
 from mandicast.feeds import ALL_FEEDS, PRICES, TRADES, WEATHER
 from mandicast.functions.text import lookup
 from mandicast.operators.files import IDENTITY_RULES, checksum, registry_entries
-from mandicast.operators.frames import union_batches
+from mandicast.operators.frames import first_by, union_batches
 from mandicast.plans.files import read_feeds
 from mandicast.session import broadcast_if_small, concurrently, spread
 from mandicast.sources.layers import BRONZE_FILES, feed_partitions
@@ -27,17 +27,10 @@ _RUN_NUMBERS = {"run-1": 1, "run-2": 2}
 def register_files(
     warehouse: Warehouse, files: DataFrame, run_id: str, identity_rule: str = "path"
 ) -> DataFrame:
-    """Register those of the listed files that are new, write the manifest, and return its totals.
-
-    A first pass decides on checksums alone, so the bytes of known files are neither unpacked nor
-    stored again. Of several new files with one checksum, the first path counts.
-    """
+    """Register those of the listed files that are new, write the manifest, and return its totals."""
     registry, run_id = warehouse.table(BRONZE_FILES), folder_name(run_id)
-    identity = ["feed", "checksum"]
     files = files.withColumn("checksum", checksum(identity_rule))
-    unknown = files.select("file_path", *identity).join(registry.read(), identity, "left_anti")
-    new = unknown.groupBy(*identity).agg(F.min("file_path").alias("file_path")).select("file_path")
-    entries = registry_entries(spread(files.join(broadcast_if_small(new), "file_path", "left_semi")))
+    entries = registry_entries(spread(_new_files(files, registry.read())))
     registry.append(entries.withColumn("run_id", F.lit(run_id)))
 
     added = registry.read([f"{feed}/run_id={run_id}" for feed in feed_partitions(ALL_FEEDS)])
@@ -60,9 +53,13 @@ def register_landed_files(
     run_id: str | None = None,
     feeds: Sequence[str] = ALL_FEEDS,
     identity_rule: str = "path",
+    modified_since: datetime | None = None,
 ) -> DataFrame:
-    """One ingest run: register the new files of all feeds, and count the outcomes per feed."""
-    files = read_feeds(spark, data_dir, feeds)
+    """One ingest run: register the new files of all feeds, and count the outcomes per feed.
+
+    Every file is read for its checksum, except those from before ``modified_since``.
+    """
+    files = read_feeds(spark, data_dir, feeds, modified_since)
     return register_files(Warehouse(spark, output_dir), files, run_id or new_run_id(), identity_rule)
 
 
@@ -112,6 +109,20 @@ def ingest_manifest(
     return union_batches(concurrently(spark, *(partial(ingest, rule) for rule in IDENTITY_RULES)))
 
 
+def _new_files(files: DataFrame, registered: DataFrame) -> DataFrame:
+    """The files whose checksum their feed hasn't registered. Of several with one, the first path counts.
+
+    That is decided on checksums alone, so no known file is shuffled or unpacked. The bound on the time
+    reaches the scan, which then doesn't open the older files a second time.
+    """
+    identity = ["feed", "checksum"]
+    unknown = files.select("file_path", "modified_at", *identity).join(registered, identity, "left_anti")
+    new = broadcast_if_small(first_by(unknown, identity, ["file_path"]).drop(*identity))
+    (oldest,) = new.agg(F.unix_micros(F.min("modified_at"))).first()
+    recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+    return recent.join(new, "file_path", "left_semi")
+
+
 def _file_outcomes(scanned: DataFrame, added: DataFrame) -> DataFrame:
     details = added.select("file_path", "file_id", "payload_state", "row_count")
     is_skipped = F.col("file_id").isNull()

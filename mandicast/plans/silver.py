@@ -95,7 +95,8 @@ def build_silver_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the silver price table: one corrected value per market, crop, day and price type."""
-    warehouse, views = Warehouse(spark, output_dir), Views(spark, data_dir)
+    warehouse = Warehouse(spark, output_dir)
+    views = Views(spark, data_dir, warehouse)
     store_silver_prices(warehouse, views.current_prices, views.markets)
     stored = warehouse.table(layers.SILVER_PRICES).read()
     return stored.select(*prices.CROP_DAY, "price_type", "price_value", "price_unit", "source_ts")
@@ -105,7 +106,8 @@ def align_trade_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build the silver trade table: yards matched to markets, and prices in INR per quintal."""
-    warehouse, views = Warehouse(spark, output_dir), Views(spark, data_dir)
+    warehouse = Warehouse(spark, output_dir)
+    views = Views(spark, data_dir, warehouse)
     store_silver_trades(warehouse, views.current_trades, views.markets)
     stored = warehouse.table(layers.SILVER_TRADES).read()
     return stored.select(*prices.CROP_DAY, "price_value", "n_trades")
@@ -130,7 +132,8 @@ def build_silver_weather(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build clean daily weather per market: map, convert, merge, fill short gaps and flag quality."""
-    warehouse, views = Warehouse(spark, output_dir), Views(spark, data_dir)
+    warehouse = Warehouse(spark, output_dir)
+    views = Views(spark, data_dir, warehouse)
     points = views.table(WEATHER_READINGS)
     store_silver_weather(warehouse, views.current_weather, points, views.markets)
     return (

@@ -12,17 +12,36 @@ from mandicast.defaults import FEATURE_VERSION
 from mandicast.operators import features, markets, prices, reports, weather
 from mandicast.session import checkpointed, concurrently, spread
 from mandicast.sources import tables
-from mandicast.sources.storage import TableSpec
+from mandicast.sources.layers import MARKET_MASTER
+from mandicast.sources.storage import TableSpec, Warehouse
+
+
+def known_markets(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The warehouse's market master, plus the rows of the ``markets`` table whose identity and id it lacks."""
+    given, master = tables.read_table(warehouse.spark, data_dir, tables.MARKETS), warehouse.table(MARKET_MASTER)
+    if not master.exists():
+        return given
+    stored = master.read().select(*given.columns)
+    lacking = markets.with_identity(given).join(markets.with_identity(stored), list(markets.IDENTITY), "left_anti")
+    return stored.unionByName(lacking.join(stored, "market_id", "left_anti").select(*given.columns))
 
 
 class Views:
-    """What the input tables amount to; with ``landed_before``, what they did at that moment."""
+    """What the input tables amount to; with ``landed_before``, what they did at that moment.
+
+    With a ``warehouse``, rows are matched to its market master as well as to the ``markets`` table.
+    """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, landed_before: datetime | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        warehouse: Warehouse | None = None,
+        landed_before: datetime | None = None,
     ) -> None:
         self._spark = spark
         self._data_dir = data_dir
+        self._warehouse = warehouse
         self._landed_before = landed_before
 
     def table(self, spec: TableSpec) -> DataFrame:
@@ -34,7 +53,7 @@ class Views:
 
     @cached_property
     def markets(self) -> DataFrame:
-        return self.table(tables.MARKETS)
+        return known_markets(self._warehouse, self._data_dir) if self._warehouse else self.table(tables.MARKETS)
 
     @cached_property
     def typed_prices(self) -> DataFrame:

@@ -75,7 +75,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """
     rows = checkpointed(rows)
     (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(rows) if (size or 0) <= LARGEST_BROADCAST_BYTES else rows.hint("merge")
+    return F.broadcast(rows) if (size or 0) <= LARGEST_BROADCAST_BYTES else rows.hint("shuffle_hash")
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -1,5 +1,6 @@
 """Stored layers come out the same however their loads are split, repeated or cut short."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from mandicast.sources.storage import Warehouse
 from tests.brute_force import files as slow_files
 from tests.support import (
     assert_same_rows,
+    at,
     json_rows,
     rows_of,
     sql_rows,
@@ -98,6 +100,14 @@ def test_a_second_ingest_run_skips_everything(spark, small_dir, output_dir):
     assert {row["rows_ingested"] for row in second} == {0}
 
 
+def test_an_ingest_run_can_leave_old_files_alone(spark, small_dir):
+    since = at("2025-08-01")
+    totals = registry.register_landed_files(spark, small_dir, feeds=["prices", "weather"], modified_since=since)
+    recent = Counter(file["feed"] for file in slow_files.captured(small_dir) if file["modified_at"] >= since)
+    assert recent.pop("trades") and recent["prices"]
+    assert dict(totals.select("feed", "files_scanned").collect()) == recent
+
+
 def test_futures_columns_follow_the_given_headers(spark, awkward_dir, output_dir):
     rows = parsing.load_futures_files(spark, awkward_dir, output_dir, headers={"price_value": "Lots"})
     assert {row.price_value for row in rows.collect()} == {1.0, 2.0, None}
@@ -131,6 +141,9 @@ def test_a_second_master_upsert_changes_nothing(spark, awkward_dir, output_dir):
     stored = Warehouse(spark, output_dir).table(layers.MARKET_MASTER).read()
     assert_same_rows(stored.select("market_id", "lat", "lon"), first.select("market_id", "lat", "lon"))
 
+    priced = {row.market_id for row in silver.build_silver_prices(spark, awkward_dir, output_dir).collect()}
+    assert {row.market_id for row in first.where("action = 'inserted'").collect()} < priced
+
 
 def test_rebuilding_silver_leaves_nothing_of_the_old_build(spark, small_dir, awkward_dir, output_dir):
     silver.build_silver_prices(spark, small_dir, output_dir)

@@ -120,7 +120,7 @@ def test_reports_are_never_overwritten(spark, output_dir):
     assert spark.read.json(warehouse.latest_edition("reports", "sizes")).count() == 1
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+@pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (10, "ShuffledHashJoin")])
 def test_only_what_measures_small_is_broadcast(spark, monkeypatch, capsys, limit, join):
     monkeypatch.setattr(session, "LARGEST_BROADCAST_BYTES", limit)
     spark.range(1000).join(session.broadcast_if_small(spark.range(100)), "id").explain()
