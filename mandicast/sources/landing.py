@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandicast.functions.paths import has_ending
+from mandicast.session import checkpointed
 from mandicast.sources.filesystem import path_exists, qualified_path
 from mandicast.sources.storage import no_rows
 from mandicast.sources.tables import ANY_AGE, LANDED_FILES, read_stream, read_table, table_path
@@ -32,13 +33,6 @@ LARGEST_READ_BYTES = 2**30
 
 # Tree, feed and collector folders are listed level by level; one task walks each folder below them.
 _SHARED_LEVELS = 3
-_LISTING = pa.schema(
-    [
-        ("file_path", pa.string()),
-        ("modified_at", pa.timestamp("us", "UTC")),
-        ("size_bytes", pa.int64()),
-    ]
-)
 
 
 def read_landing(
@@ -66,7 +60,7 @@ def scan_volume(
     reader = spark.read.format("binaryFile").options(**_scan_options(endings))
     files = _as_landed(reader.load(root + folder), root)
     files = files.where(F.col("size_bytes").between(1, LARGEST_READ_BYTES))
-    return files.unionByName(_named(_files_without_content(spark, root, folder), endings))
+    return files.unionByName(checkpointed(_named(_files_without_content(spark, root, folder), endings)))
 
 
 def stream_snapshots(
@@ -132,9 +126,10 @@ def _open_folders(
         yield batch.filter(batch["size_bytes"].is_valid())
         for folder in batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist():
             entries = volume.get_file_info(arrow_fs.FileSelector(base + folder, recursive=recursive))
-            wanted = [
-                dict(zip(_LISTING.names, (entry.path[len(base) :], entry.mtime, entry.size)))
-                for entry in entries
-                if (not 0 < entry.size <= LARGEST_READ_BYTES if entry.is_file else not recursive)
+            unread = [entry for entry in entries if entry.is_file and not 0 < entry.size <= LARGEST_READ_BYTES]
+            unopened = [] if recursive else [entry for entry in entries if entry.type == arrow_fs.FileType.Directory]
+            listing = [
+                {"file_path": entry.path[len(base) :], "modified_at": entry.mtime, "size_bytes": entry.size}
+                for entry in unread + unopened
             ]
-            yield pa.RecordBatch.from_pylist(wanted, _LISTING).cast(batch.schema)
+            yield pa.RecordBatch.from_pylist(listing, batch.schema)
