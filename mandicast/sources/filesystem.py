@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import sys
+from urllib.parse import quote
+
+from pyarrow import fs as arrow_fs
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# The helpers travel with their tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -37,6 +45,11 @@ def one_file_per_folder(spark: SparkSession, pattern: str) -> list[str]:
     return [files.next().getPath().toString() for files in listings if files.hasNext()]
 
 
+def open_in_task(qualified: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system of a ``qualified_path`` and the path on it, for Python code that runs in a task."""
+    return arrow_fs.FileSystem.from_uri(quote(qualified.replace("s3a:", "s3:", 1), safe="/:@"))
+
+
 def _open(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
