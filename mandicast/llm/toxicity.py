@@ -1,15 +1,16 @@
 """Toxicity scores from the clauses that a weighted finite-state grammar matches.
 
 A lexicon gives each word its class, and ``toxicity_grammar`` weighs every clause that holds an insult or a
-word of violence. A document's evidence is the sum, over its offending terms, of the term's weight times that of
-the strongest clause it offends in, so a line that is pasted many times counts once. A logistic function of the
-evidence and the document's length is the score.
+word of violence. A clause's evidence is that weight times the weights of the terms that offend in it. Any one
+clause can make a text toxic, so the score is ``1 - exp(-evidence)`` over all its distinct clauses: a noisy OR.
 
-The grammar is written by hand. Labels add insults to the lexicon, as words or as stems, and set all weights.
+The grammar is written by hand. Labels add insults to the lexicon, as words or as stems, and weigh all terms.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -34,9 +35,11 @@ LEARNED_TERMS = 2_000
 STEM_LENGTHS = (7, 5, 4)
 
 _LEAST_TOXIC_DOCS = 3
-_FITTING_STEPS = 600
-_SPARSITY = 0.25
-_PULL_TO_PRIOR = 0.02
+# Among the many terms of a sample, some reach this log-likelihood ratio by chance.
+_CHANCE_SURPRISE = 12
+# How many sightings a term's weight before training is worth.
+_PRIOR_SIGHTINGS = 0.5
+_FITTING_STEPS = 300
 
 _PUNCTUATION = np.zeros(256, np.uint8)
 _PUNCTUATION[list(b".!?;\n")], _PUNCTUATION[list(b",:()")], _PUNCTUATION[list(b'"')] = END, PAUSE, QUOTE
@@ -45,16 +48,18 @@ _RESPELLINGS = (("n['’]t", " not"), ("[“”„«»]", '"'), ("[¡¿…‘’
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each offending term, and the bias and length weight of the logistic function."""
+    """The weight of each offending term, and the evidence that every text starts with.
+
+    A word that several terms match counts as the first of them.
+    """
 
     terms: dict[str, float]
-    bias: float
-    length_weight: float
+    background: float
 
 
 def untrained_model() -> ToxicityModel:
     """The built-in lexicon, under which one plain insult or one aimed threat makes a text toxic."""
-    return ToxicityModel(dict.fromkeys(f"{WORDS[INSULT]} {WORDS[VIOLENCE]}".split(), 7.0), -4.0, 0.0)
+    return ToxicityModel(dict.fromkeys(f"{WORDS[INSULT]} {WORDS[VIOLENCE]}".split(), 1.75), 0.01)
 
 
 def learn_toxicity(
@@ -66,14 +71,16 @@ def learn_toxicity(
     with both labels is toxic. Without labels the result is the untrained model.
     """
     sample, prior = _sample(docs, labels, sample_rows), untrained_model()
-    terms = dict.fromkeys(_telling_terms(sample, learned_terms), 0.0) | prior.terms
-    matcher = _Matcher(list(terms), abuse_grammar())
-    evidence = per_text(matcher.evidence, "length double, terms array<long>, strengths array<double>")
-    examples = with_fields(sample, evidence("text")).drop("text").toArrow().sort_by("doc_id")
-    if not len(examples):
+    size, toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
+    if not size:
         return prior
-    *weights, bias, length_weight = _fit(examples, np.array([*terms.values(), prior.bias, prior.length_weight])).tolist()
-    return ToxicityModel({term: weight for term, weight in zip(terms, weights) if weight > 0}, bias, length_weight)
+    beliefs = {term: _belief(*figures) for term, *figures in _telling_terms(sample, (toxic + 1) / (size + 2), learned_terms)}
+    beliefs |= {term: (weight, _PRIOR_SIGHTINGS) for term, weight in prior.terms.items()}
+    beliefs = dict(sorted(beliefs.items(), key=lambda belief: -belief[1][0]))
+    evidence = per_text(_Matcher(list(beliefs), abuse_grammar()).evidence, "terms array<long>, strengths array<double>")
+    examples = with_fields(sample, evidence("text")).drop("text").toArrow().sort_by("doc_id")
+    *weights, background = _fit(examples, *np.array([*beliefs.values(), (prior.background, _PRIOR_SIGHTINGS)]).T).tolist()
+    return ToxicityModel({term: weight for term, weight in zip(beliefs, weights) if weight > 1e-3}, background)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -95,13 +102,13 @@ class _Matcher:
         self.terms, self.grammar = pa.array(terms, pa.large_string()), grammar
         self.known, self.classes = pa.array(classes, pa.large_string()), np.array([*classes.values(), OTHER], np.uint8)
 
-    def evidence(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
-        """Each text's length on a log scale, its offending terms, and the weight of each one's strongest clause."""
+    def evidence(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Each text's offending terms, and for each the total weight of the distinct clauses that it offends in."""
         texts = _respelled(texts)
         (data, text_bounds), words = utf8(texts), split_words(texts)
         coded = words.values.dictionary_encode()
-        terms = np.array([_places(forms, self.terms) for forms in _forms(coded.dictionary)]).T
-        classes, is_term = self.classes[_places(coded.dictionary, self.known)], (terms >= 0).any(axis=1)
+        terms = np.min([_places(forms, self.terms) for forms in _forms(coded.dictionary)], axis=0)
+        classes, is_term = self.classes[_places(coded.dictionary, self.known)], terms < len(self.terms)
         classes[is_term & (classes == OTHER)] = INSULT
         codes = coded.indices.to_numpy()
 
@@ -111,16 +118,18 @@ class _Matcher:
         is_token = symbols != OTHER
         symbols[words.byte_starts], is_token[words.byte_starts] = classes[codes], True
 
-        found = [{} for _ in range(len(texts))]
+        found, seen = [Counter() for _ in range(len(texts))], set()
         for clause in np.unique(np.searchsorted(clause_bounds, words.byte_starts[is_term[codes]], "right")):
             start, end = clause_bounds[clause - 1 : clause + 1]
+            text = np.searchsorted(text_bounds, start, "right") - 1
+            if (wording := (text, codes[slice(*np.searchsorted(words.byte_starts, (start, end)))].tobytes())) in seen:
+                continue
+            seen.add(wording)
             tokens = start + np.flatnonzero(is_token[start:end])
             offences, weight = self.grammar.match(symbols[tokens].tolist())
-            own = found[np.searchsorted(text_bounds, start, "right") - 1]
-            for term in set(terms[codes[np.searchsorted(words.byte_starts, tokens[offences])]].flat) - {-1}:
-                own[term] = max(own.get(term, 0), weight)
+            offending = terms[codes[np.searchsorted(words.byte_starts, tokens[offences])]]
+            found[text].update(dict.fromkeys(offending[offending < len(self.terms)].tolist(), weight))
         return (
-            np.log1p(np.diff(words.bounds) / 100),
             pa.array([sorted(own) for own in found], pa.list_(pa.int64())),
             pa.array([[own[term] for term in sorted(own)] for own in found], pa.list_(pa.float64())),
         )
@@ -143,7 +152,8 @@ def _forms(words: pa.Array) -> list[pa.Array]:
 
 
 def _places(values: pa.Array, among: pa.Array) -> np.ndarray:
-    return pc.index_in(values, value_set=among).fill_null(-1).to_numpy()
+    """Each value's index, or one past the last if it is absent."""
+    return pc.index_in(values, value_set=among).fill_null(len(among)).to_numpy()
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -160,13 +170,21 @@ def _least_shingle(texts: pa.Array) -> list[np.ndarray]:
     return [np.append(sets.hashes.view(np.int64), 0)[np.where(np.diff(sets.bounds) > 0, sets.bounds[:-1], -1)]]
 
 
-def _telling_terms(sample: DataFrame, most: int) -> list[str]:
-    """The terms whose documents are most surely toxic ones, to be weighed against each other."""
+def _telling_terms(sample: DataFrame, toxic_share: float, most: int) -> list[tuple[str, float, float]]:
+    """The terms that are found mostly in toxic documents, with that share and its log-likelihood ratio."""
     counts = sample.mapInArrow(_count_terms, "term string, toxic long, total long").groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     toxic, total = F.col("toxic"), F.col("total")
-    telling = counts.where((toxic >= _LEAST_TOXIC_DOCS) & (2 * toxic > total))
-    return [row.term for row in telling.orderBy((toxic / (total + 4)).desc(), "term").limit(most).collect()]
+    outcomes = ((toxic, toxic_share), (total - toxic, 1 - toxic_share))
+    surprise = sum(count * F.log(F.greatest(count, F.lit(1)) / total / share) for count, share in outcomes)
+    telling = counts.where((toxic >= _LEAST_TOXIC_DOCS) & (toxic > total * (1 + toxic_share) / 2))
+    return telling.select("term", toxic / (total + 2), surprise.alias("surprise")).orderBy(F.desc("surprise"), "term").take(most)
+
+
+def _belief(toxic_share: float, surprise: float) -> tuple[float, float]:
+    """A term's weight if judged alone, and how many sightings that is worth. What chance can explain clings to 0."""
+    odds_of_chance = math.exp(_CHANCE_SURPRISE - surprise)
+    return -math.log(1 - toxic_share / (1 + odds_of_chance)), _PRIOR_SIGHTINGS + math.sqrt(odds_of_chance)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,37 +199,31 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([terms.dictionary.cast(pa.string()), *counts], ["term", "toxic", "total"]).drop_null()
 
 
-def _features(length: np.ndarray, terms: pa.Array, strengths: pa.Array, width: int) -> tuple[np.ndarray, ...]:
-    """The rows, columns and values of a sparse matrix, whose last two columns are for the bias and the length."""
-    docs = np.arange(len(length))
-    rows = np.concatenate((pc.list_parent_indices(terms).to_numpy(), docs, docs))
-    columns = np.concatenate((pc.list_flatten(terms).to_numpy(), np.repeat([width - 2, width - 1], len(docs))))
-    return rows, columns, np.concatenate((pc.list_flatten(strengths).to_numpy(), np.ones(len(docs)), length))
-
-
-def _probabilities(features: tuple[np.ndarray, ...], weights: np.ndarray) -> np.ndarray:
-    rows, columns, values = features
-    return 0.5 + 0.5 * np.tanh(np.bincount(rows, values * weights[columns]) / 2)
+def _features(terms: pa.Array, strengths: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows, columns and values of a sparse matrix of texts by terms, whose last column is the background."""
+    docs = len(terms)
+    return (
+        np.append(pc.list_parent_indices(terms), np.arange(docs)),
+        np.append(pc.list_flatten(terms), np.full(docs, width - 1)),
+        np.append(pc.list_flatten(strengths), np.ones(docs)),
+    )
 
 
-def _fit(examples: pa.Table, prior: np.ndarray) -> np.ndarray:
-    """Logistic regression by projected RMSProp. No term may excuse a text, and new ones must earn their weight."""
-    features = _features(examples["length"].to_numpy(), examples["terms"], examples["strengths"], len(prior))
-    (rows, columns, values), toxic = features, examples["toxic"].to_numpy()
-    is_term = np.arange(len(prior)) < len(prior) - 2
-    weights, squares = prior.copy(), np.ones(len(prior))
+def _fit(examples: pa.Table, prior: np.ndarray, sightings: np.ndarray) -> np.ndarray:
+    """The likeliest weights, at which the toxic texts that a term explains balance the clean ones that it occurs in."""
+    rows, columns, values = _features(examples["terms"], examples["strengths"], len(prior))
+    is_toxic = examples["toxic"].to_numpy()[rows] == 1
+    against, weights = sightings + np.bincount(columns, values * ~is_toxic, len(prior)), np.maximum(prior, 0.1)
     for _ in range(_FITTING_STEPS):
-        gradient = np.bincount(columns, values * (_probabilities(features, weights) - toxic)[rows], len(prior))
-        gradient += _PULL_TO_PRIOR * (weights - prior) + _SPARSITY * (is_term & (prior == 0))
-        squares = 0.95 * squares + gradient**2
-        weights -= 0.5 * gradient / np.sqrt(squares)
-        weights[is_term] = np.maximum(weights[is_term], 0)
+        evidence = np.bincount(rows, values * weights[columns]).clip(max=50)
+        explained = weights * np.bincount(columns, values * is_toxic / np.expm1(evidence)[rows], len(prior))
+        # A full step would overshoot where several terms explain the same texts.
+        weights = weights**0.8 * ((explained + sightings * prior) / against) ** 0.2
     return weights
 
 
 def _score(texts: pa.Array, model: ToxicityModel, matcher: _Matcher) -> tuple[np.ndarray, pa.Array]:
-    weights = np.array([*model.terms.values(), model.bias, model.length_weight])
-    length, terms, strengths = matcher.evidence(texts)
-    offences = matcher.terms.cast(pa.string()).take(terms.values)
-    scores = _probabilities(_features(length, terms, strengths, len(weights)), weights)
-    return scores, pa.ListArray.from_arrays(bounds_of(terms.value_lengths()), offences)
+    weights, (terms, strengths) = np.array([*model.terms.values(), model.background]), matcher.evidence(texts)
+    rows, columns, values = _features(terms, strengths, len(weights))
+    offences = pa.ListArray.from_arrays(bounds_of(terms.value_lengths()), matcher.terms.cast(pa.string()).take(terms.values))
+    return -np.expm1(-np.bincount(rows, values * weights[columns])), offences
