@@ -15,7 +15,7 @@ every pair that shares a bucket, and each leaves less for the next:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -60,10 +60,10 @@ def near_duplicate_classes(
     band_keys = per_text(partial(_band_keys, words=shingle_words, shape=(bands, band_registers)), "bands array<long>")
     keys = band_keys("text")["bands"].alias("bands")
     load = F.greatest(F.least(F.octet_length("text") / tile_bytes, F.lit(0.5)), F.lit(_LEAST_LOAD)).alias("load")
-    link = partial(_link, words=shingle_words, threshold=threshold - _ROUNDING)
 
     with scratch_tables(docs.sparkSession) as store:
-        prints = store("prints", spread(texts).select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), load, keys))
+        digest = F.unhex(F.sha2("text", 256)).alias("digest")
+        prints = store("prints", spread(texts).select("doc_id", digest, load, keys))
         firsts = (F.min("doc_id").alias("doc_id"), F.first("load").alias("load"), F.first("bands").alias("bands"))
         originals = store("originals", prints.groupBy("digest").agg(*firsts))
         members = originals.select("doc_id", "load", F.explode("bands").alias("bucket"))
@@ -73,8 +73,8 @@ def near_duplicate_classes(
 
         at_home = {"tile": F.col("home"), "bucket": F.lit(None).cast("long")}
         alone = dict.fromkeys(("home", "part", "class_id"), F.col("doc_id"))
-        merges = checkpointed(link(suspects.withColumns(at_home | alone)))
-        merges = _link_across_homes(suspects, merges, link, shingle_words, threshold)
+        merges = checkpointed(_link(suspects.withColumns(at_home | alone), shingle_words, threshold))
+        merges = _link_across_homes(suspects, merges, shingle_words, threshold)
 
         copies = prints.join(originals.select("digest", F.col("doc_id").alias("node")), "digest")
         classes = copies.select("doc_id", "node").join(broadcast_if_small(merges), "node", "left")
@@ -99,7 +99,12 @@ def _block(count: Column, salt: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", salt), count)
 
 
-def _link_across_homes(suspects: DataFrame, merges: DataFrame, link: Callable, words: int, threshold: float) -> DataFrame:
+def _link_across_homes(suspects: DataFrame, merges: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The second and third pass. Tiles are laid out on ids, and only then get their texts."""
+
+    def link(tiles: DataFrame) -> DataFrame:
+        return _link(suspects.select("doc_id", "text", "bands").join(tiles, "doc_id"), words, threshold)
+
     members = _members(suspects, merges)
     buckets = broadcast_if_small(_open_buckets(members))
     (most_blocks,) = buckets.agg(F.max("blocks")).first()
@@ -122,7 +127,8 @@ def _link_across_homes(suspects: DataFrame, merges: DataFrame, link: Callable, w
 def _members(suspects: DataFrame, merges: DataFrame) -> DataFrame:
     """Each text once for each of its buckets, with the class that it is known to be in so far."""
     classed = suspects.join(broadcast_if_small(merges.toDF("doc_id", "root")), "doc_id", "left")
-    return classed.select(*suspects.columns, F.coalesce("root", "doc_id").alias("class_id"), F.explode("bands").alias("bucket"))
+    class_id = F.coalesce("root", "doc_id").alias("class_id")
+    return classed.select("doc_id", "home", "load", class_id, F.explode("bands").alias("bucket"))
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
@@ -175,7 +181,8 @@ def _link(tiles: DataFrame, words: int, threshold: float) -> DataFrame:
     """The classes that each tile merges, as ``node`` and ``root``."""
     rows = tiles.select("tile", "bucket", "home", "part", "class_id", "text", "bands")
     rows = rows.repartition("tile").sortWithinPartitions("tile")
-    return rows.mapInArrow(partial(_link_tiles, words=words, threshold=threshold), "node long, root long")
+    verify = partial(_link_tiles, words=words, threshold=threshold - _ROUNDING)
+    return rows.mapInArrow(verify, "node long, root long")
 
 
 def _band_keys(texts: pa.Array, words: int, shape: tuple[int, int]) -> list[pa.Array]:
@@ -191,7 +198,8 @@ def _shingle_shares(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[p
         sets = shingles(docs["text"], words)
         doc = np.repeat(np.arange(len(docs)), np.diff(sets.bounds))
         shares = sets.counts / np.bincount(doc, sets.counts)[doc]
-        yield pa.record_batch({"shingle": sets.hashes.view(np.int64), "doc_id": docs["doc_id"].take(doc), "share": shares})
+        doc_ids = docs["doc_id"].take(doc)
+        yield pa.record_batch({"shingle": sets.hashes.view(np.int64), "doc_id": doc_ids, "share": shares})
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], words: int, threshold: float) -> Iterator[pa.RecordBatch]:
