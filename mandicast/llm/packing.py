@@ -36,6 +36,7 @@ ROWS_PER_TASK = 2**17
 # one if a gap left in this one would hold it. So there are at most log(capacity) / log(1 / share) supersteps.
 _OPENING_SHARE = 0.7
 _ROW_BITS = 33
+_MEMBER = "struct(rank, size, row)"
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -64,20 +65,21 @@ def best_fit(
     """
     given = F.struct(*other_columns(pieces, "sequence_id", "offset")).alias("given")
     size = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long").alias("size")
-    pieces = checkpointed(pieces.select(given, size, F.struct(*key).alias("key")))
+    pieces = pieces.select(given, size, F.struct(*key).alias("key"), F.monotonically_increasing_id().alias("row"))
+    pieces = checkpointed(pieces)
     tasks = tasks_for(pieces.count(), rows_per_task)
-    pieces, lengths = _range_sorted(pieces, [F.desc("size"), F.asc("key")], tasks)
+    # The supersteps see only sizes. Whatever else a piece carries is moved once, at the end.
+    ranked, lengths = _range_sorted(pieces.drop("given"), [F.desc("size"), F.asc("key"), F.asc("row")], tasks)
     queue, gaps = _Queue(lengths), Counter()
 
-    member = F.struct("rank", "size")
-    sequences = pieces.limit(0).select("rank", F.col("rank").alias("sequence_id"), "size", F.array(member).alias("members"))
+    sequences = ranked.limit(0).selectExpr("rank", "rank AS sequence_id", "size", f"array({_MEMBER}) AS members")
     finished = []
     while queue.placed < queue.total:
         # The sweep yields a few rows per length and gap size, so the capacity bounds this broadcast.
         matches = F.broadcast(pieces.sparkSession.createDataFrame(pa.Table.from_pylist(queue.sweep(gaps, capacity))))
-        matched = pieces.join(matches, "size").where("rank >= first_piece AND rank < end_piece")
+        matched = ranked.join(matches, "size").where("rank >= first_piece AND rank < end_piece")
         arrivals = matched.groupBy(F.expr("first_gap + (rank - first_piece) DIV per_gap").alias("gap")).agg(
-            F.collect_list(member).alias("arrived"), F.sum("size").alias("load"), F.min("rank").alias("opener")
+            F.collect_list(F.expr(_MEMBER)).alias("arrived"), F.sum("size").alias("load"), F.min("rank").alias("opener")
         )
         finished.append(sequences.where(F.col("size") < queue.shortest))
         filled = sequences.where(F.col("size") >= queue.shortest).join(arrivals, F.col("rank") == F.col("gap"), "full")
@@ -90,12 +92,12 @@ def best_fit(
 
     placed = reduce(DataFrame.unionByName, finished, sequences).select("sequence_id", F.inline("members"))
     offset = F.sum("size").over(Window.partitionBy("sequence_id").orderBy("rank")) - F.col("size")
-    places = placed.select("rank", "sequence_id", offset.alias("offset"))
-    return pieces.join(places, "rank", "left").select("given.*", "sequence_id", "offset")
+    places = placed.select("row", "sequence_id", offset.alias("offset"))
+    return pieces.join(places, "row", "left").select("given.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of ``best_fit``: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence of ``best_fit``: its ``ids`` end to end, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate(pieces["ids"], F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     columns = ids.alias("ids"), pieces["doc_id"].alias("doc_ids"), pieces["offset"].alias("offsets")
@@ -151,7 +153,9 @@ class _Queue:
         return matches
 
 
-def _cut(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
+def _cut(
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int, capacity: int
+) -> Iterator[pa.RecordBatch]:
     for docs in (batch[block] for batch in batches for block in text_blocks(batch["text"], ENCODED_AT_ONCE)):
         ids, bounds = encoder_of(tokenizer).encode(docs["text"], end_id)
         counts = -(-np.diff(bounds) // capacity)
