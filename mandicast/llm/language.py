@@ -51,9 +51,10 @@ def learn_languages(
     """
     room = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
     excerpt = F.substr("text", (F.pmod(F.xxhash64("text"), room) + 1).cast("int"), F.lit(excerpt_chars))
-    excerpts = labelled.where(F.col("lang").isNotNull()).select("lang", F.explode(F.array(excerpt)).alias("excerpt"))
+    # The generator keeps the test for letters from being pushed down, where it would cut each excerpt again.
+    excerpts = labelled.where("lang IS NOT NULL").select("doc_id", "lang", F.explode(F.array(excerpt)).alias("excerpt"))
     # Spark applies a limit on a rank in every task, so only the sample itself is shuffled.
-    draw = F.dense_rank().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt")))
+    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "excerpt")))
     sample = excerpts.where(F.col("excerpt").rlike(r"\p{L}")).withColumn("draw", draw)
     sample = sample.where(F.col("draw") <= sample_rows).groupBy("lang")
     sample = sample.agg(F.array_join(F.sort_array(F.collect_set("excerpt")), " ").alias("sample"))
@@ -72,7 +73,8 @@ def identify_languages(docs: DataFrame, model: DataFrame) -> DataFrame:
         raise ValueError(f"a model goes to every task, so it may hold at most {MAX_LANGUAGES} languages")
     languages = sorted((row.asDict() for row in model.collect()), key=lambda language: language["lang"])
     shipped = docs.sparkSession.sparkContext.broadcast((languages, _letter_table()))
-    return with_fields(spread(docs), per_text(partial(_identify, model=shipped), "lang_pred string, score double")("text"))
+    identify = per_text(partial(_identify, model=shipped), "lang_pred string, score double")
+    return with_fields(spread(docs), identify("text"))
 
 
 def keep_identified(
@@ -161,7 +163,8 @@ def _stretch_bits(stretches: np.ndarray, language: dict) -> np.ndarray:
     for step in symbols:
         entries = language["table"].take((entries >> 1) + step)
         phrases += entries & 1
-    return phrases * np.log2(language["n_symbols"] + 2) + _UNSEEN_BITS * (symbols == _UNSEEN).sum(axis=0, dtype=np.int16)
+    unseen = (symbols == _UNSEEN).sum(axis=0, dtype=np.int16)
+    return phrases * np.log2(language["n_symbols"] + 2) + _UNSEEN_BITS * unseen
 
 
 def _identify(texts: pa.Array, model: Broadcast) -> tuple[list[str], np.ndarray]:

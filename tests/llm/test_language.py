@@ -15,7 +15,8 @@ SYLLABLES = {"ab": ["ka", "ti", "mo"], "ba": ["ko", "ta", "mi"], "zz": [chr(0x4E
 
 
 def labelled(spark, rows):
-    return spark.createDataFrame(rows, "lang string, text string")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    return spark.createDataFrame(numbered, "doc_id long, lang string, text string")
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +42,9 @@ def test_cost_counts_the_greedy_longest_matches(sample, text):
     sample, phrases, phrase = f"abc{sample}", 1, ""
     for letter in text:
         phrases, phrase = (phrases, phrase + letter) if phrase + letter in sample else (phrases + 1, letter)
-    built = dict(zip(("n_symbols", "alphabet", "transitions"), next(zip(*language._build_automata(pa.array([sample]))))))
+    built = dict(
+        zip(("n_symbols", "alphabet", "transitions"), next(zip(*language._build_automata(pa.array([sample])))))
+    )
     stretch = np.array([[*map(ord, text), 0, 0]]).T
     assert language._stretch_bits(stretch, built)[0] == pytest.approx(phrases * np.log2(built["n_symbols"] + 2))
 
