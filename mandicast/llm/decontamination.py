@@ -66,7 +66,8 @@ def find_contamination(
     scans = (docs.select("doc_id", scanner(number)("text").alias("scan")) for number in range(1, automata))
     hits = reduce(DataFrame.union, (checkpointed(scan.where("scan.n_hit > 0")) for scan in scans))
     hits = hits.groupBy("doc_id").agg(
-        F.flatten(F.collect_list("scan.spans")).alias("spans"), F.flatten(F.collect_list("scan.item_ids")).alias("items")
+        F.flatten(F.collect_list("scan.spans")).alias("spans"),
+        F.flatten(F.collect_list("scan.item_ids")).alias("items"),
     )
     return with_fields_from(docs, hits, scanner(0)("text", F.struct("spans", "items")))
 

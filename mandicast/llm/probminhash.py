@@ -99,5 +99,6 @@ def probability_jaccard(sets: Shingles, text: int, others: np.ndarray) -> np.nda
 def private_shares(sets: Shingles) -> np.ndarray:
     """The share of each text's weight that lies on shingles which no other of these texts has."""
     _, which, holders = np.unique(sets.hashes, return_inverse=True, return_counts=True)
-    private, total = (np.diff(bounds_of(counts)[sets.bounds]) for counts in (sets.counts * (holders[which] == 1), sets.counts))
+    weights = sets.counts * (holders[which] == 1), sets.counts
+    private, total = (np.diff(bounds_of(counts)[sets.bounds]) for counts in weights)
     return private / np.maximum(total, 1)

@@ -27,11 +27,13 @@ WITH texts AS (
     FROM texts
 ), windows AS (
     SELECT item_id, least(len(words), 13) AS size,
-        unnest(list_transform(range(greatest(len(words) - 12, 1)), lambda i: array_to_string(words[i + 1:i + 13], ' '))) AS run
+        unnest(list_transform(
+            range(greatest(len(words) - 12, 1)), lambda i: array_to_string(words[i + 1:i + 13], ' '))) AS run
     FROM split
     WHERE doc_id IS NULL AND len(words) > 0
 ), following AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+    SELECT doc_id, place,
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
     FROM (SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM split WHERE doc_id IS NOT NULL)
 ), runs AS (
     SELECT doc_id, place, size, array_to_string(words[1:size], ' ') AS run

@@ -111,7 +111,8 @@ def _nodes(node: Branch | Place) -> Iterator[Branch | Place]:
 def _descend(node: Branch | Place, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How long after the node's own time each key reaches a shard below it, and which shard that is."""
     if isinstance(node, Place):
-        return np.full(len(hashes), np.inf if node.has_vacancy else 0.0), np.full(len(hashes), node.shard or 0, np.int32)
+        delay = np.inf if node.has_vacancy else 0.0
+        return np.full(len(hashes), delay), np.full(len(hashes), node.shard or 0, np.int32)
     children = [child for child in node.children if child.weight > 0]
     seeds = [np.uint64(xxhash.xxh64_intdigest(child.name.encode())) for child in children]
     times = np.array([exponential(mix(hashes ^ seed)) / child.weight for child, seed in zip(children, seeds)])

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mandicast.llm.arrays import (
     blocks,
@@ -52,6 +53,9 @@ _PIECE_WINDOWS = 2**9
 # Crowded anchors are noted in a table of this fixed size. One that shares a slot is merely dealt finer too.
 _CROWD_SLOTS = 2**22
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_CUT_PIECES = pa.schema(
+    {"anchor": pa.int64(), "piece": pa.binary(), "doc_id": pa.int64(), "start": pa.int32(), "copies": pa.int64()}
+)
 
 
 def remove_repeats(
@@ -80,9 +84,7 @@ def remove_repeats(
         suspects = checkpointed(suspects.agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("suspect")))
 
     located = texts.join(suspects.hint("shuffle_hash"), "doc_id")
-    cut = located.mapInArrow(
-        partial(_cut_pieces, length=min_bytes), "anchor long, piece binary, doc_id long, start int, copies long"
-    )
+    cut = located.mapInArrow(partial(_cut_pieces, length=min_bytes), from_arrow_schema(_CUT_PIECES))
     folded = cut.repartition("anchor").groupBy("anchor", "piece")
     folded = folded.agg(F.min(F.struct("doc_id", "start")).alias("first"), F.sum("copies").alias("copies"))
     in_buckets = folded.select("anchor", "piece", "first.*", "copies").sortWithinPartitions("anchor")
@@ -193,7 +195,6 @@ def _locate_pieces(
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The bytes of the suspect pieces. Equal ones of a batch leave as one row with their first place."""
-    types = {"anchor": pa.int64(), "piece": pa.binary(), "doc_id": pa.int64(), "start": pa.int32(), "copies": pa.int64()}
     for docs in (batch[block] for batch in batches for block in text_blocks(batch["text"], 2**23)):
         seen = {}
         for doc_id, text, suspect in zip(docs["doc_id"].to_pylist(), docs["text"], docs["suspect"]):
@@ -203,7 +204,7 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
                 first, copies = seen.get(piece, ((doc_id, start), 0))
                 seen[piece] = min(first, (doc_id, start)), copies + 1
         rows = ((*piece, *first, copies) for piece, (first, copies) in seen.items())
-        yield pa.record_batch(list(zip(*rows)), pa.schema(types))
+        yield pa.record_batch(list(zip(*rows)), _CUT_PIECES)
 
 
 def _new_windows(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:

@@ -57,10 +57,11 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored ``doc_id``, its ``start`` in the corpus, and its ``ids`` as little-endian unsigned 32-bit integers."""
+    """Each ``doc_id``, its ``start`` in the corpus, and its ``ids`` as little-endian unsigned 32-bit integers."""
     files = read_manifest(spark, folder).select("file", "start")
     files = files.repartition(max(1, files.count()))
-    return files.mapInArrow(partial(_read_files, root=qualified_path(spark, folder)), "doc_id long, start long, ids binary")
+    read = partial(_read_files, root=qualified_path(spark, folder))
+    return files.mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def read_tokens(positions: DataFrame, folder: str) -> DataFrame:

@@ -130,7 +130,8 @@ def encoder_of(shipped: Broadcast) -> Encoder:
 def id_lists(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each stretch of ids as one binary value of little-endian unsigned 32-bit integers."""
     offsets, content = (4 * bounds).astype(np.int32), ids.astype("<u4", copy=False)
-    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _splits_at_words(parts: dict) -> bool:

@@ -74,12 +74,14 @@ def learn_toxicity(
     size, toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
     if not size:
         return prior
-    beliefs = {term: _belief(*figures) for term, *figures in _telling_terms(sample, (toxic + 1) / (size + 2), learned_terms)}
+    telling = _telling_terms(sample, (toxic + 1) / (size + 2), learned_terms)
+    beliefs = {term: _belief(share, surprise) for term, share, surprise in telling}
     beliefs |= {term: (weight, _PRIOR_SIGHTINGS) for term, weight in prior.terms.items()}
     beliefs = dict(sorted(beliefs.items(), key=lambda belief: -belief[1][0]))
     evidence = per_text(_Matcher(list(beliefs), abuse_grammar()).evidence, "terms array<long>, strengths array<double>")
     examples = with_fields(sample, evidence("text")).drop("text").toArrow().sort_by("doc_id")
-    *weights, background = _fit(examples, *np.array([*beliefs.values(), (prior.background, _PRIOR_SIGHTINGS)]).T).tolist()
+    priors, sightings = np.array([*beliefs.values(), (prior.background, _PRIOR_SIGHTINGS)]).T
+    *weights, background = _fit(examples, priors, sightings).tolist()
     return ToxicityModel({term: weight for term, weight in zip(beliefs, weights) if weight > 1e-3}, background)
 
 
@@ -178,7 +180,8 @@ def _telling_terms(sample: DataFrame, toxic_share: float, most: int) -> list[tup
     outcomes = ((toxic, toxic_share), (total - toxic, 1 - toxic_share))
     surprise = sum(count * F.log(F.greatest(count, F.lit(1)) / total / share) for count, share in outcomes)
     telling = counts.where((toxic >= _LEAST_TOXIC_DOCS) & (toxic > total * (1 + toxic_share) / 2))
-    return telling.select("term", toxic / (total + 2), surprise.alias("surprise")).orderBy(F.desc("surprise"), "term").take(most)
+    ranked = telling.select("term", toxic / (total + 2), surprise.alias("surprise")).orderBy(F.desc("surprise"), "term")
+    return ranked.take(most)
 
 
 def _belief(toxic_share: float, surprise: float) -> tuple[float, float]:
@@ -225,5 +228,6 @@ def _fit(examples: pa.Table, prior: np.ndarray, sightings: np.ndarray) -> np.nda
 def _score(texts: pa.Array, model: ToxicityModel, matcher: _Matcher) -> tuple[np.ndarray, pa.Array]:
     weights, (terms, strengths) = np.array([*model.terms.values(), model.background]), matcher.evidence(texts)
     rows, columns, values = _features(terms, strengths, len(weights))
-    offences = pa.ListArray.from_arrays(bounds_of(terms.value_lengths()), matcher.terms.cast(pa.string()).take(terms.values))
+    names = matcher.terms.cast(pa.string()).take(terms.values)
+    offences = pa.ListArray.from_arrays(bounds_of(terms.value_lengths()), names)
     return -np.expm1(-np.bincount(rows, values * weights[columns])), offences

@@ -50,7 +50,7 @@ REPORTED_WEIGHT = 0.2
 
 @dataclass(frozen=True)
 class Transducer:
-    """A deterministic weighted transducer. ``arc`` maps a state and a symbol to the next state, an output and a weight."""
+    """A deterministic weighted transducer. ``arc`` maps a state and symbol to the next state, output and weight."""
 
     start: Hashable
     arc: Callable[[Hashable, int], tuple[Hashable, int, float]]
@@ -64,7 +64,10 @@ class Transducer:
             other, output, more = second.arc(states[1], between)
             return (one, other), output, weight * more
 
-        return Transducer((self.start, second.start), arc, lambda states: self.final(states[0]) * second.final(states[1]))
+        def final(states: tuple) -> float:
+            return self.final(states[0]) * second.final(states[1])
+
+        return Transducer((self.start, second.start), arc, final)
 
 
 @dataclass(frozen=True)

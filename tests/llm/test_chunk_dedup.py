@@ -12,7 +12,10 @@ from tests.llm.support import assert_clashes_are_settled, by_id, corpus, prose,
 
 def chunked(text):
     content = text.encode()
-    return [content[start:end] for start, end in pairwise(chunk_bounds(np.frombuffer(content, np.uint8), MIN_BYTES, MAX_BYTES))]
+    return [
+        content[start:end]
+        for start, end in pairwise(chunk_bounds(np.frombuffer(content, np.uint8), MIN_BYTES, MAX_BYTES))
+    ]
 
 
 def rolled(content):
@@ -31,7 +34,9 @@ def brute_force(texts):
         for chunk in own or ():
             kept += [] if chunk in seen else [chunk]
             seen.add(chunk)
-        results.append((b"".join(kept).decode(), sum(len(chunk) for chunk in own if counts[chunk] > 1)) if own else (text, 0))
+        results.append(
+            (b"".join(kept).decode(), sum(len(chunk) for chunk in own if counts[chunk] > 1)) if own else (text, 0)
+        )
     return results
 
 
@@ -59,8 +64,19 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 
 def test_planted_passages_go_and_clean_texts_stay(spark):
     clean = [f"{prose(number, 40)} {prose(1000 + number, 51)} {prose(2000 + number, 40)}" for number in range(100)]
-    planted = [f"{prose(3000 + number, 30)} {prose(1000 + number, 51)} {prose(4000 + number, 9)}" for number in range(100)]
-    odd = [None, "", "short", "short", "z" * 5000, prose(5, 70, "äö日本"), prose(5, 70, "äö日本"), prose(6000, 200_000) + clean[0]]
+    planted = [
+        f"{prose(3000 + number, 30)} {prose(1000 + number, 51)} {prose(4000 + number, 9)}" for number in range(100)
+    ]
+    odd = [
+        None,
+        "",
+        "short",
+        "short",
+        "z" * 5000,
+        prose(5, 70, "äö日本"),
+        prose(5, 70, "äö日本"),
+        prose(6000, 200_000) + clean[0],
+    ]
     texts = clean + planted + odd
     found = by_id(remove_repeated_chunks(corpus(spark, texts)))
     assert [(found[number].kept, found[number].n_shared) for number in range(len(texts))] == brute_force(texts)

@@ -43,7 +43,9 @@ def brute_force(text):
 
 @pytest.mark.parametrize("automaton_bytes", [2**22, 1500])
 def test_hits_and_offsets_with_one_automaton_or_several(spark, automaton_bytes):
-    scanned = find_contamination(corpus(spark, TEXTS), benchmark(spark), ("text", "answer"), automaton_bytes=automaton_bytes)
+    scanned = find_contamination(
+        corpus(spark, TEXTS), benchmark(spark), ("text", "answer"), automaton_bytes=automaton_bytes
+    )
     found = by_id(scanned)
     assert [found[number][2:] for number in range(len(TEXTS))] == [brute_force(text) for text in TEXTS]
     assert [found[number].contaminated for number in (5, 6, 12, 13)] == [False, True, True, False]

@@ -31,7 +31,9 @@ def brute_force(texts):
     for one, other in combinations(texts, 2):
         if (texts[one] or "") == (texts[other] or "") or similarity(sets[one], sets[other]) >= 0.8 - 1e-9:
             low, high = sorted((classes[one], classes[other]))
-            classes = {doc_id: low if root == high else root for doc_id, root in classes.items()} if low < high else classes
+            classes = {
+                doc_id: low if root == high else root for doc_id, root in classes.items()
+            } if low < high else classes
     return classes
 
 
@@ -55,7 +57,9 @@ def test_similarity_follows_its_definition_and_its_bound(texts):
 def test_signatures_estimate_the_weighted_similarity_whatever_the_batch():
     texts = ["a a a a a a b c", "a b b b c d", "a", prose(1, 40_000), None]
     together = signatures(shingles(pa.array(texts), 1), 4096)
-    assert (together[0] == together[1]).mean() == pytest.approx(similarity(weights(texts[0], 1), weights(texts[1], 1)), abs=0.025)
+    assert (together[0] == together[1]).mean() == pytest.approx(
+        similarity(weights(texts[0], 1), weights(texts[1], 1)), abs=0.025
+    )
     for text, signature in zip(texts, together):
         assert (signatures(shingles(pa.array([text], pa.string()), 1), 4096)[0] == signature).all()
 

@@ -20,7 +20,9 @@ LENGTHS = {
 
 
 def pieces(spark, lengths):
-    return spark.createDataFrame([(number, 0, length) for number, length in enumerate(lengths)], "doc_id long, piece int, length long")
+    return spark.createDataFrame(
+        [(number, 0, length) for number, length in enumerate(lengths)], "doc_id long, piece int, length long"
+    )
 
 
 def sequential_best_fit(lengths):

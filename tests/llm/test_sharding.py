@@ -13,7 +13,9 @@ KEYS = 60_000
 
 
 def placements(spark, *trees):
-    placed = spark.range(KEYS).select(*(shard_of("id", tree).alias(f"tree_{number}") for number, tree in enumerate(trees)))
+    placed = spark.range(KEYS).select(
+        *(shard_of("id", tree).alias(f"tree_{number}") for number, tree in enumerate(trees))
+    )
     return [column.to_numpy() for column in placed.toArrow().columns]
 
 
@@ -24,7 +26,9 @@ def assert_shares(shards, weights):
 
 def assert_gapless(rows):
     sizes = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert sorted((row.shard, row.slot) for row in rows) == [
+        (shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])
+    ]
 
 
 def test_one_more_shard_takes_its_share_and_only_into_itself(spark):
@@ -37,7 +41,9 @@ def test_one_more_shard_takes_its_share_and_only_into_itself(spark):
 def test_a_new_weight_moves_rows_only_to_or_from_the_subtrees_above_it(spark):
     tree = even_tree(36)
     region, rack = tree.children[0], tree.children[0].children[0]
-    rack = replace(rack, children=(replace(rack.children[0], weight=5), replace(rack.children[1], weight=0), *rack.children[2:]))
+    rack = replace(
+        rack, children=(replace(rack.children[0], weight=5), replace(rack.children[1], weight=0), *rack.children[2:])
+    )
     heavier = replace(tree, children=(replace(region, children=(rack, *region.children[1:])), *tree.children[1:]))
     before, after = placements(spark, tree, heavier)
     assert_shares(after, [5, 0] + [1] * 34)
@@ -59,13 +65,18 @@ def test_odd_rows_extra_columns_and_no_rows(spark, output_dir):
     assert_gapless(rows)
     assert_clashes_are_settled(placed, {"shard", "slot"})
     write_shards(docs, even_tree(5), output_dir)
-    assert Counter(map(tuple, spark.read.parquet(output_dir).collect())) == Counter((row.doc_id, row.text, row.shard) for row in rows)
+    assert Counter(map(tuple, spark.read.parquet(output_dir).collect())) == Counter(
+        (row.doc_id, row.text, row.shard) for row in rows
+    )
     assert assign_shards(corpus(spark, []), even_tree(5)).collect() == []
 
 
 def test_query_on_the_sample(spark, sample_dir):
     found = by_id(queries.hash_tree_shards(spark, sample_dir))
-    expected = {doc_id: (len(text.encode()) + 8, zlib.crc32(text.encode()), "key") for doc_id, text in sample_texts(sample_dir).items()}
+    expected = {
+        doc_id: (len(text.encode()) + 8, zlib.crc32(text.encode()), "key")
+        for doc_id, text in sample_texts(sample_dir).items()
+    }
     assert {doc_id: row[1:4] for doc_id, row in found.items()} == expected
     assert {row.shard for row in found.values()} == set(range(24))
     assert {row.grown_shard for row in found.values() if row.grown_shard != row.shard} == {24}

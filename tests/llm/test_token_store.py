@@ -45,7 +45,8 @@ class CountedReads:
 
 
 @pytest.mark.parametrize(
-    "name, prefix_space", [(queries.STORE_TOKENIZER, False), (queries.PACKING_TOKENIZER, False), (queries.PACKING_TOKENIZER, True)]
+    "name, prefix_space",
+    [(queries.STORE_TOKENIZER, False), (queries.PACKING_TOKENIZER, False), (queries.PACKING_TOKENIZER, True)],
 )
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), max_size=5))
@@ -98,7 +99,9 @@ def test_no_rows_give_an_empty_store(spark, output_dir):
 def test_query_on_the_sample_spans_several_small_files(spark, sample_dir, output_dir):
     ids = {doc_id: ids_of(text) for doc_id, text in sample_texts(sample_dir).items()}
     starts = list(accumulate(map(len, ids.values()), initial=0))
-    expected = [(doc_id, start, len(own), zlib.crc32(np.array(own, "<u4"))) for (doc_id, own), start in zip(ids.items(), starts)]
+    expected = [
+        (doc_id, start, len(own), zlib.crc32(np.array(own, "<u4"))) for (doc_id, own), start in zip(ids.items(), starts)
+    ]
     assert sorted(queries.token_files(spark, sample_dir, output_dir).collect()) == expected
     sizes = [file.stat().st_size for file in Path(output_dir).glob("files/*.dac")]
     assert len(sizes) > 1 and sum(sizes) < 1.6 * starts[-1]
