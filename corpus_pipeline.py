@@ -19,12 +19,12 @@ from mandicast.llm.suffix_dedup import without_repeats
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit no single one of the languages that ``docs`` are labelled with."""
+    """Drop texts that are null, have no letter, or fit no single one of the languages in the labels of ``docs``."""
     return keep_identified(docs, learn_languages(docs.where(~held_out())))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of copies and near copies. Rows without an id go, and a repeated id stays once."""
+    """Keep the least id of each group of copies and near copies. Rows without an id go; a repeated id stays once."""
     return drop_near_duplicates(docs)
 
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``, storing each result as Parquet below the new folder ``output_dir``."""
+    """Apply the stages to the table ``documents``, storing each result as Parquet in the new ``output_dir``."""
     folder, docs = output_dir or new_folder(spark, "corpus"), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
