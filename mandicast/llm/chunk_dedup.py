@@ -23,25 +23,29 @@ from mandicast.llm.spans import SPANS, cut_out
 from mandicast.session import spread
 
 # Chunks average twice the least size, so that a passage of fifty words holds several.
-MIN_BYTES = 24
+MIN_BYTES = 20
 MAX_BYTES = 256
+# A shorter run of repeated chunks is a stock phrase or part of a line, and cutting it would only maim its sentence.
+MIN_RUN_BYTES = 100
 
-GEAR = mix(np.arange(256, dtype=np.uint64)).astype(np.uint32)
-# Each step shifts the 32-bit hash by one, so it forgets a byte after this many.
-GEAR_WINDOW = 32
+GEAR = mix(np.arange(256, dtype=np.uint64)).astype(np.uint16)
+# Each step shifts the 16-bit hash by one, so it forgets a byte after this many.
+GEAR_WINDOW = 16
 
 _HASHED_AT_ONCE = 2**16
-_NEVER = np.iinfo(np.uint32).max
+_NEVER = np.iinfo(np.uint16).max
 
 
-def remove_repeated_chunks(docs: DataFrame, min_bytes: int = MIN_BYTES, max_bytes: int = MAX_BYTES) -> DataFrame:
-    """Add ``spans``, the chunks that occurred before, ``kept``, the text without them, and ``n_shared``.
+def remove_repeated_chunks(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, max_bytes: int = MAX_BYTES, min_run_bytes: int = MIN_RUN_BYTES
+) -> DataFrame:
+    """Add ``spans``, the runs of chunks that occurred before, ``kept``, the text without them, and ``n_shared``.
 
-    The first copy of a chunk has the least ``doc_id`` and offset. ``n_shared`` counts the bytes of all chunks
-    that have a copy, first ones included. No chunk splits a character.
+    The first copy of a chunk has the least ``doc_id`` and offset. ``n_shared`` counts the bytes in runs of chunks that
+    have a copy, first ones included. Only runs of ``min_run_bytes`` count, and no chunk splits a character.
 
-    A text shorter than ``min_bytes`` is kept whole, and null stays null. A text of any length is chunked whole.
-    Ids are settled by ``one_row_per_id``. Other columns pass through unless named like an added one.
+    So a short or empty text is kept whole, and null stays null. A text of any length is chunked whole. Ids are
+    settled by ``one_row_per_id``. Other columns pass through unless named like an added one.
     """
     docs = one_row_per_id(docs)
     digests = chunks(docs, min_bytes, max_bytes).groupBy("digest_high", "digest_low")
@@ -49,7 +53,7 @@ def remove_repeated_chunks(docs: DataFrame, min_bytes: int = MIN_BYTES, max_byte
     firsts = firsts.groupBy("first.doc_id").agg(
         F.collect_list(F.struct("first.start", "first.size", "copied")).alias("firsts")
     )
-    keep = per_text(partial(_keep_firsts, min_bytes=min_bytes), f"{SPANS}, kept string, n_shared long")
+    keep = per_text(partial(_keep_firsts, least=max(min_run_bytes, 1)), f"{SPANS}, kept string, n_shared long")
     return with_fields_from(docs, firsts, keep("text", "firsts"))
 
 
@@ -66,7 +70,7 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     """The hash ``h = (h << 1) + GEAR[byte]`` after each byte, computed for all positions at once."""
     hashes, covered = GEAR.take(data), 1
     while covered < GEAR_WINDOW:
-        hashes[covered:] += hashes[:-covered] << np.uint32(covered)
+        hashes[covered:] += hashes[:-covered] << np.uint16(covered)
         covered *= 2
     return hashes
 
@@ -102,16 +106,21 @@ def _digest_chunks(batches: Iterator[pa.RecordBatch], min_bytes: int, max_bytes:
         yield pa.record_batch({**columns, "digest_high": high, "digest_low": low}).filter(sizes > 0)
 
 
-def _keep_firsts(texts: pa.Array, firsts: pa.Array, min_bytes: int) -> Iterator:
+def _keep_firsts(texts: pa.Array, firsts: pa.Array, least: int) -> Iterator:
     results = []
-    for content, own in zip(texts.cast(pa.binary()).to_pylist(), firsts):
-        if content is None or len(content) < min_bytes:
-            results.append(([], content, 0))
-        elif not own.is_valid:
-            results.append(([(0, len(content))], b"", len(content)))
-        else:
-            starts, sizes, copied = (field.to_numpy(zero_copy_only=False) for field in own.values.flatten())
-            gap_starts, gap_ends = np.append(0, np.sort(starts + sizes)), np.append(np.sort(starts), len(content))
-            spans, kept = cut_out(content, gap_starts[gap_starts < gap_ends], gap_ends[gap_starts < gap_ends])
-            results.append((spans, kept, len(content) - int(sizes[~copied].sum())))
+    for content, own in zip(texts.cast(pa.binary()).to_pylist(), firsts.fill_null([])):
+        if content is None:
+            results.append(([], None, 0))
+            continue
+        starts, sizes, copied = (field.to_numpy(zero_copy_only=False) for field in own.values.flatten())
+        spans, kept = cut_out(content, *_gaps(starts, sizes, len(content), least))
+        shared_starts, shared_ends = _gaps(starts[~copied], sizes[~copied], len(content), least)
+        results.append((spans, kept, int((shared_ends - shared_starts).sum())))
     return zip(*results)
+
+
+def _gaps(starts: np.ndarray, sizes: np.ndarray, length: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches of at least ``least`` bytes that these chunks leave of a text."""
+    gap_starts, gap_ends = np.append(0, np.sort(starts + sizes)), np.append(np.sort(starts), length)
+    is_long = gap_ends - gap_starts >= least
+    return gap_starts[is_long], gap_ends[is_long]

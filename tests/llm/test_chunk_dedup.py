@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 from hypothesis import given, settings
@@ -21,22 +21,25 @@ def chunked(text):
 def rolled(content):
     hashes = [0]
     for byte in content:
-        hashes.append((2 * hashes[-1] + int(GEAR[byte])) % 2**32)
+        hashes.append((2 * hashes[-1] + int(GEAR[byte])) % 2**16)
     return hashes[1:]
 
 
-def brute_force(texts):
-    """Each text without the chunks seen before, and the size of its chunks that have a copy."""
-    chunks = [chunked(text) if len((text or "").encode()) >= MIN_BYTES else None for text in texts]
-    counts, seen, results = Counter(chunk for own in chunks for chunk in own or ()), set(), []
+def brute_force(texts, least=100):
+    """Each text without its long runs of chunks seen before, and the size of its long runs of chunks with a copy."""
+
+    def runs(own, flags):
+        for flag, run in groupby(zip(own, flags), key=lambda pair: pair[1]):
+            content = b"".join(chunk for chunk, _ in run)
+            yield content, flag and len(content) >= least
+
+    chunks = [chunked(text or "") for text in texts]
+    counts, seen, results = Counter(chunk for own in chunks for chunk in own), set(), []
     for text, own in zip(texts, chunks):
-        kept = []
-        for chunk in own or ():
-            kept += [] if chunk in seen else [chunk]
-            seen.add(chunk)
-        results.append(
-            (b"".join(kept).decode(), sum(len(chunk) for chunk in own if counts[chunk] > 1)) if own else (text, 0)
-        )
+        is_later = [chunk in seen or bool(seen.add(chunk)) for chunk in own]
+        kept = b"".join(content for content, goes in runs(own, is_later) if not goes)
+        shared = sum(len(content) for content, counted in runs(own, [counts[chunk] > 1 for chunk in own]) if counted)
+        results.append((text and kept.decode(), shared))
     return results
 
 
@@ -83,6 +86,13 @@ def test_planted_passages_go_and_clean_texts_stay(spark):
     assert [bool(found[number].spans) for number in range(200)] == [False] * 100 + [True] * 100
 
 
+def test_a_shared_line_stays_unless_every_repeated_chunk_is_to_go(spark):
+    texts = [f"{prose(1, 14)}\n{prose(number, 40)}" for number in (2, 3)]
+    assert by_id(remove_repeated_chunks(corpus(spark, texts)))[1].kept == texts[1]
+    strict = by_id(remove_repeated_chunks(corpus(spark, texts), min_run_bytes=0))[1]
+    assert strict.spans and (strict.kept, strict.n_shared) == brute_force(texts, 0)[1]
+
+
 def test_odd_ids_extra_columns_and_no_rows(spark):
     docs = corpus(spark, [(None, prose(1, 60)), (1, prose(1, 60)), (1, prose(1, 60)), (2, prose(1, 60))])
     result = remove_repeated_chunks(with_clashing_columns(docs))
