@@ -1,8 +1,8 @@
 """Daily prices per market and crop from the three sources, all in INR per quintal.
 
-Joins to the master and to the futures force no broadcast: Spark broadcasts them while their size allows,
-and otherwise shuffles and splits hot keys. ``median`` counts equal values before the shuffle, so its
-state is bounded by the distinct prices of a pool, however many rows that has.
+Daily futures have one row per crop and day, however many markets there are. They are measured and then
+broadcast, so prices are never shuffled by crop, of which one can hold a tenth of them. ``median`` counts equal
+values before the shuffle, so its state is bounded by the distinct prices of a pool, however many rows that has.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from mandicast.functions.text import null_as_empty, place_key
 from mandicast.operators.frames import keep_parsed, skew_join, union_batches
 from mandicast.operators.markets import IDENTITY, market_ids, with_identity
 from mandicast.operators.medians import exact_medians
-from mandicast.session import checkpointed
+from mandicast.session import broadcast_if_small, checkpointed
 
 SERIES = ("market_id", "crop_id")
 CROP_DAY = (*SERIES, "date_utc")
@@ -98,15 +98,21 @@ def trade_problems(matched: DataFrame) -> DataFrame:
     return lost.groupBy("problem", "state_name", "apmc", "commodity_uom").count()
 
 
-def daily_futures(quotes: DataFrame) -> DataFrame:
-    """The median futures price per crop and day. Wholly equal quotes count once; options never."""
+def usable_futures(quotes: DataFrame, *keep: str) -> DataFrame:
+    """The quotes of futures, never of options, that have a crop, a day and a price per quintal."""
     is_future = (F.col("contract_type") == "FUT") & (F.col("price_value") > 0)
-    converted = quotes.where(is_future).distinct().select(
+    converted = quotes.where(is_future).select(
         place_key("crop_name").alias("crop_id"),
         F.col("trade_date").alias("date_utc"),
         per_quintal("price_value", "price_unit").alias("price_value"),
+        *keep,
     )
-    pools = converted.dropna().groupBy("crop_id", "date_utc")
+    return converted.dropna()
+
+
+def daily_futures(quotes: DataFrame) -> DataFrame:
+    """The median futures price per crop and day. Wholly equal quotes count once."""
+    pools = usable_futures(quotes.distinct()).groupBy("crop_id", "date_utc")
     return pools.agg(F.median("price_value").alias("price_value"))
 
 
@@ -128,6 +134,7 @@ def fill_by_source(modal: DataFrame, trades: DataFrame, futures: DataFrame) -> D
         .withColumn("next_day", next_day)
         .withColumnRenamed("date_utc", "spot_day")
     )
+    futures = checkpointed(futures.select("crop_id", "date_utc", "price_value"))
     quoted = futures.groupBy("crop_id").agg(
         F.min("date_utc").alias("first_quote"), F.max("date_utc").alias("last_quote")
     )
@@ -143,9 +150,9 @@ def fill_by_source(modal: DataFrame, trades: DataFrame, futures: DataFrame) -> D
     value = F.when(is_gap, F.col("price_value")).otherwise(F.coalesce("prices", "trades"))
     source = F.when(is_gap, "futures").when(F.col("prices").isNull(), "trades").otherwise("prices")
     return (
-        spot.join(quoted, "crop_id", "left")
+        spot.join(broadcast_if_small(quoted), "crop_id", "left")
         .withColumn("date_utc", F.explode(days))
-        .join(futures.select("crop_id", "date_utc", "price_value"), ["crop_id", "date_utc"], "left")
+        .join(broadcast_if_small(futures), ["crop_id", "date_utc"], "left")
         .select(*CROP_DAY, value.alias("price_value"), source.alias("price_source"))
         .dropna(subset="price_value")
     )
@@ -159,7 +166,7 @@ def source_agreement(modal: DataFrame, trades: DataFrame, futures: DataFrame) ->
 
     paired = (
         modal.join(priced_as("trades", trades, CROP_DAY), list(CROP_DAY), "left")
-        .join(priced_as("futures", futures, CROP_DAY[1:]), list(CROP_DAY[1:]), "left")
+        .join(broadcast_if_small(priced_as("futures", futures, CROP_DAY[1:])), list(CROP_DAY[1:]), "left")
         .unpivot([*CROP_DAY, "price_value"], ["trades", "futures"], "price_source", "other")
         .dropna(subset="other")
     )

@@ -11,8 +11,10 @@ from mandicast.functions.dates import days_in_month, month_start
 from mandicast.functions.hashing import id_text
 from mandicast.functions.states import state_key
 from mandicast.functions.text import place_key
-from mandicast.operators.frames import skew_join, union_batches
+from mandicast.operators.frames import union_batches
 from mandicast.operators.markets import IDENTITY, with_identity
+from mandicast.operators.medians import exact_medians
+from mandicast.session import broadcast_if_small
 
 # What each layer must exceed: rows per file, share of a month's days, and share of labelled rows.
 GATE_THRESHOLDS = {"bronze_rows": 0.0, "silver_days": 0.5, "gold_labels": 0.3}
@@ -113,13 +115,13 @@ def price_quantiles(prices: DataFrame, accuracy: int = 1_000) -> DataFrame:
 def extreme_prices(prices: DataFrame, factor: float = 4.0) -> DataFrame:
     """The prices that are ``factor`` times above or below their crop's median of the month.
 
-    Those are mostly slipped digits. Reads ``prices`` twice.
+    Those are mostly slipped digits. Reads ``prices`` three times.
     """
     priced = _with_crop_month(prices.where(F.col("modal_price") > 0))
     key = ["crop_id", "month_start"]
-    usual = priced.groupBy(*key).agg(F.median("modal_price").alias("median_price"))
+    usual = exact_medians(priced, key, "modal_price").withColumnRenamed("median", "median_price")
     ratio = F.col("modal_price") / F.col("median_price")
-    compared = skew_join(priced, usual, key).withColumn("ratio", ratio)
+    compared = priced.join(broadcast_if_small(usual), key).withColumn("ratio", ratio)
     return compared.where((F.col("ratio") >= factor) | (F.col("ratio") <= 1 / factor))
 
 

@@ -14,12 +14,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mandicast.operators.frames import last_by
-from mandicast.session import checkpointed, estimated_bytes
+from mandicast.session import broadcast_if_small, checkpointed, estimated_bytes
 
 # A key is hot if a sample holds this many of its rows; the sampling rate follows from that.
 _HOT_SAMPLE_ROWS = 100
-# Beyond this many hot keys, each further one holds under 0.1% of the rows and needs no slicing.
-_MOST_HOT_KEYS = 1_000
 # One task sorts an input of this size in seconds, so looking for hot keys isn't worth a scan.
 _SMALL_INPUT_BYTES = 8 * 2**20
 
@@ -89,10 +87,11 @@ def _split_hot_keys(rows: DataFrame, rule: Versioning) -> tuple[DataFrame, DataF
     # Unlike DataFrame.sample, this draw is pushed below the parsing, so only drawn rows are parsed.
     drawn = rows.where(F.abs(F.xxhash64(*rule.order) / 2.0**63) <= rate)
     counts = drawn.groupBy(key_hash.alias("key_hash")).count()
-    hottest = counts.where(F.col("count") >= rule.task_rows * rate).orderBy(F.desc("count"))
-    if not (hashes := [row.key_hash for row in hottest.take(_MOST_HOT_KEYS)]):
+    hot = checkpointed(counts.where(F.col("count") >= rule.task_rows * rate).select("key_hash"))
+    if hot.isEmpty():
         return rows, None
-    return rows.where(~key_hash.isin(hashes)), rows.where(key_hash.isin(hashes))
+    hot, is_hot = broadcast_if_small(hot), key_hash == F.col("key_hash")
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
 
 
 def _whole_histories(rows: DataFrame, rule: Versioning, links: Mapping[str, str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mandicast.feeds import WEATHER_MEASURES
 from mandicast.functions.dates import days_in_month, month_start
 from mandicast.operators.frames import skew_join
+from mandicast.session import broadcast_if_small
 
 WIND_DIRECTION = "wind_direction_10m_dominant"
 SILVER_MEASURES = (*WEATHER_MEASURES[:14], "precip_mm", "precip_alt_mm")
@@ -54,10 +55,12 @@ def merge_by_market(readings: DataFrame, places: DataFrame) -> DataFrame:
     """
     measured = " | ".join(f"if({name} IS NULL, 0, {bit})" for name, bit in _BITS.items())
     converted = in_standard_units(readings).withColumn("measured", F.expr(measured))
-    crowded = places.groupBy("market_id").count().where(F.col("count") > 2)
+    crowds = places.groupBy("market_id").agg((F.count("*") > 2).alias("is_crowded"))
+    points = skew_join(places.select("lat", "lon", "market_id"), crowds, ["market_id"])
+    mapped = converted.join(broadcast_if_small(points), ["lat", "lon"])
     # Most markets have one or two points. Their median is the mean, which costs far less.
-    of_few = _merge(converted, skew_join(places, crowded, ["market_id"], "left_anti"), "avg({})", "min({})")
-    of_many = _merge(converted, skew_join(places, crowded, ["market_id"], "left_semi"), "median({})", "mode({}, true)")
+    of_few = _merge(mapped.where("NOT is_crowded"), "avg({})", "min({})")
+    of_many = _merge(mapped.where("is_crowded"), "median({})", "mode({}, true)")
     return of_few.unionByName(of_many)
 
 
@@ -115,11 +118,9 @@ def with_weather_quality(filled: DataFrame) -> DataFrame:
     return filled.withColumns({"quality_flag": flag.cast("smallint"), "is_outlier": is_outlier})
 
 
-def _merge(readings: DataFrame, places: DataFrame, middle: str, most_frequent: str) -> DataFrame:
-    """Merge the readings of these places, given the SQL for a middle and a most frequent value."""
+def _merge(mapped: DataFrame, middle: str, most_frequent: str) -> DataFrame:
+    """Merge each market's readings, given the SQL for a middle and a most frequent value."""
     merged = {name: (most_frequent if name == WIND_DIRECTION else middle).format(name) for name in SILVER_MEASURES}
-    # A point has one reading per day, so this shuffle has no hot key. Both merges share it.
-    mapped = readings.join(places.select("lat", "lon", "market_id").hint("shuffle_hash"), ["lat", "lon"])
     return mapped.groupBy("market_id", "date_utc").agg(
         *(F.expr(f"{value} AS {name}") for name, value in merged.items()),
         F.count("*").alias("n_readings"),

@@ -1,7 +1,10 @@
 """The shape of the plans that have to hold at scale."""
 
+import re
+
 import pytest
 
+from mandicast import session
 from mandicast.plans import audits, backfill, cleaning, extracts, gold, history, markets, model, silver
 from tests.support import configured
 
@@ -34,12 +37,24 @@ def plan_of(spark, small_dir, capsys):
 
 
 @pytest.mark.parametrize("job", JVM_ONLY_JOBS)
-def test_no_python_pairing_forced_broadcast_or_single_task(plan_of, job):
+def test_no_python_pairing_unchecked_broadcast_or_single_task(plan_of, monkeypatch, job):
+    monkeypatch.setattr(session, "LARGEST_BROADCAST_BYTES", -1)
     plan = plan_of(job)
     for unwanted in ("Python", "InArrow", "Cartesian", "NestedLoop", "Broadcast", "SinglePartition"):
         assert unwanted not in plan
 
 
+@pytest.mark.parametrize("job", [silver.fill_prices_by_source, audits.flag_extreme_prices])
+def test_prices_are_never_shuffled_by_crop(plan_of, job):
+    assert not re.search(r"hashpartitioning\(crop_id", plan_of(job))
+
+
+def test_readings_are_not_shuffled_to_find_their_market(plan_of):
+    assert not re.search(
+        r"hashpartitioning\([^,]*lat#[^,]*, [^,]*lon#[^,]*, \d+\)", plan_of(silver.median_merge_weather)
+    )
+
+
 def test_history_costs_one_shuffle_and_one_sort(plan_of):
     plan = plan_of(history.price_version_history)
     assert (plan.count("ENSURE_REQUIREMENTS"), plan.count("+- Sort")) == (1, 1)
