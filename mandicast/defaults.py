@@ -19,8 +19,15 @@ RANGE_END = date(2025, 8, 31)
 # When each incremental job last ran: what landed before that moment is its earlier load.
 LAST_LOAD = datetime(2025, 7, 1, tzinfo=UTC)
 LAST_GOLD_BUILD = datetime(2025, 10, 1, tzinfo=UTC)
+LAST_ARCHIVE_LOAD = datetime(2025, 10, 15, tzinfo=UTC)
 LAST_PARSE = datetime(2025, 10, 25, tzinfo=UTC)
 
+# The days whose predictions are kept and compared with what came true.
+SCORING_DAYS = (date(2025, 10, 13), date(2025, 10, 20), date(2025, 10, 27))
+
+# A payload limit that keeps the registry slim, at the cost of reading larger files from the volume.
+TIGHT_PAYLOAD_BYTES = 4_000
+
 CLEANING_VERSION = "v1"
 FEATURE_VERSION = "v1"
 MODEL_VERSION = "v1"

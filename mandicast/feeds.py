@@ -35,6 +35,9 @@ WEATHER_MEASURES = (
 # How the name of a weather file ends if it holds a forecast rather than observations.
 FORECAST_SUFFIX = "_forecast.json"
 
+# A record may say when and with which response it was fetched. That then counts instead of its file's time.
+FETCH_TIME_FIELD, FETCH_ID_FIELD = "_fetched_at_us", "_fetch_id"
+
 
 @dataclass(frozen=True)
 class Feed:

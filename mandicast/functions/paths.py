@@ -7,10 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mandicast.feeds import FORECAST_SUFFIX
 from mandicast.functions.dates import parse_date
 from mandicast.functions.numbers import finite
 from mandicast.functions.states import STATE_NAMES
-from mandicast.functions.text import ColumnOrName, empty_as_null, lookup, place_key
+from mandicast.functions.text import ColumnOrName, as_column, empty_as_null, lookup, place_key
 
 LANDING_ROOT = "/landing/"
 MIRROR_ROOT = "/mirror/"
@@ -24,6 +25,7 @@ _MONTH_BY_FOLDER = {
     for number, name in enumerate(MONTH_NAMES, start=1)
     for spelling in (name, name[:3], f"{number:02d}")
 }
+_COORDINATE = r"-?\d+\.\d+"
 _STATE_BY_TOKENS = {name.lower().replace(" ", "_"): name for name in STATE_NAMES}
 _STATE_AND_REST = rf"(?is)_({'|'.join(_STATE_BY_TOKENS)})(_.*)?\z"
 
@@ -34,8 +36,11 @@ def file_name(path: ColumnOrName) -> Column:
 
 
 def has_ending(path: ColumnOrName, endings: Iterable[str]) -> Column:
-    """Whether the path ends in one of the endings, in exactly that case."""
-    return F.exists(F.lit(list(endings)), lambda ending: F.endswith(path, ending))
+    """Whether the path ends in one of the endings, in exactly that case. Plain tests like these reach the scan."""
+    endings = list(endings)
+    if len(endings) < 2:
+        return as_column(path).endswith(endings[0]) if endings else F.lit(False)
+    return has_ending(path, endings[::2]) | has_ending(path, endings[1::2])
 
 
 def feed_name(path: ColumnOrName) -> Column:
@@ -71,7 +76,7 @@ def name_geography(name: ColumnOrName) -> dict[str, Column]:
     after_state = F.regexp_extract(stem, _STATE_AND_REST, 2)
     tokens = F.split(F.when(state.isNull(), stem).otherwise(after_state), "_")
     district, place = F.get(tokens, 1), F.get(tokens, 2)
-    numbers = F.regexp_extract_all(stem, F.lit(r"-?\d+\.\d+"), 0)
+    numbers = F.regexp_extract_all(stem, F.lit(_COORDINATE), 0)
     lat, lon = (F.when(F.size(numbers) > 1, F.get(numbers, i).cast("double")) for i in (0, 1))
     best_name = F.coalesce(empty_as_null(place), empty_as_null(district), stem)
     return {
@@ -85,5 +90,13 @@ def name_geography(name: ColumnOrName) -> dict[str, Column]:
     }
 
 
+def storable_name(name: Column) -> Column:
+    """A weather file's name, or if no file can have that, one with the same coordinates and forecast mark."""
+    numbers = F.slice(F.regexp_extract_all(file_name(name), F.lit(_COORDINATE), 0), 1, 2)
+    suffix = F.when(name.endswith(FORECAST_SUFFIX), FORECAST_SUFFIX).otherwise(".json")
+    stand_in = F.concat(F.concat_ws("_", F.md5(name), numbers), suffix)
+    return F.when(name.rlike(r"^[\w.-]{1,240}\z"), name).otherwise(stand_in)
+
+
 def _innermost_folder(path: ColumnOrName, pattern: str) -> Column:
     return F.regexp_extract(path, f"(?is)^.*/({pattern})/", 1)

@@ -58,6 +58,7 @@ def trade_records(answers: DataFrame) -> DataFrame:
         (F.col("index") + 1).alias("record_no"),
         "response_id",
         *(F.col("fields")[TRADES.field(name)].alias(name) for name in TRADE_FIELDS),
+        "fetched_at",
     )
 
 

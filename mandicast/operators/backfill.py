@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mandicast.functions.dates import date_spine, day_file
@@ -94,11 +94,10 @@ def missing_weather_windows(
     if not constants:
         raise ValueError("name an archive year or ask for the forecast")
     located = markets.where(is_located()).select("market_id", location_key().alias("location_key"))
-    ledger_key = F.format_string("%s.json:%s:%s", "location_key", "period", "fetch_mode")
     wanted = (
         located.select("*", F.inline(F.array(*constants)))
         .where(F.col("start_date") <= F.col("end_date"))
-        .withColumn("ledger_key", ledger_key)
+        .withColumn("ledger_key", _ledger_key(F.col("period"), F.col("fetch_mode")))
     )
     entries = ledger.where(F.col("entry_text").contains(".json:"))
     done = entries.select(trimmed_or_null("entry_text").alias("ledger_key")).distinct()
@@ -107,6 +106,14 @@ def missing_weather_windows(
     )
 
 
+def weather_ledger_entries(answered: DataFrame) -> DataFrame:
+    """The distinct ``entry_text`` with which these weather requests close their windows."""
+    forecast = _ledger_key(F.col("start_date").cast("string"), F.lit("forecast"))
+    archive = _ledger_key(F.year("start_date"), F.lit("archive"))
+    entry = F.when(F.col("fetch_mode") == "forecast", forecast).otherwise(archive)
+    return answered.select(entry.alias("entry_text")).distinct()
+
+
 def missing_bulletins(districts: DataFrame, landed: DataFrame, start: date, end: date) -> DataFrame:
     """The days of each listed district for which its collector has landed no bulletin."""
     if start > end:
@@ -140,3 +147,7 @@ def missing_feed_days(files: DataFrame, start: date, end: date) -> DataFrame:
     return wanted.join(landed, list(names[:3]), "left_anti").select(
         "feed", "collector_folder", "file_day", path.alias("target_path")
     )
+
+
+def _ledger_key(period: Column, fetch_mode: Column) -> Column:
+    return F.format_string("%s.json:%s:%s", "location_key", period, fetch_mode)

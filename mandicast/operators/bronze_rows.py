@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mandicast.feeds import PRICES, TRADES, WEATHER
+from mandicast.feeds import FETCH_ID_FIELD, FETCH_TIME_FIELD, PRICES, TRADES, WEATHER
 from mandicast.functions.hashing import id_text, record_hash, stable_id
 from mandicast.functions.numbers import finite, plain_decimal, price_number
 from mandicast.functions.text import ColumnOrName, place_key, trimmed_or_null
@@ -29,13 +29,15 @@ FILE_COLUMNS = (
 )
 ROW_COUNTS = ("rows_inserted", "rows_updated", "rows_skipped", "rows_rejected")
 
-_FILE_ORDER = ("modified_at", "file_path", "source_row_number")
+_FILE_ORDER = ("landed_at", "fetch_id", "file_path", "source_row_number")
 
 
 def typed_records(accepted: DataFrame, feed: str) -> DataFrame:
     """One feed's accepted records with typed columns, quality flags and lineage."""
     records = with_lineage(with_quality_flags(accepted.where(F.col("feed") == feed)))
-    return records.withColumns({**_RULES[feed].columns(), "partition_hint": F.col("partition_path")})
+    fetch_time, fetch_id = (F.col("fields")[name].try_cast("bigint") for name in (FETCH_TIME_FIELD, FETCH_ID_FIELD))
+    arrival = {"landed_at": F.coalesce(F.timestamp_micros(fetch_time), "modified_at"), "fetch_id": fetch_id}
+    return records.withColumns({**_RULES[feed].columns(), **arrival, "partition_hint": F.col("partition_path")})
 
 
 def versioned_rows(records: DataFrame, feed: str) -> DataFrame:
@@ -50,7 +52,7 @@ def versioned_rows(records: DataFrame, feed: str) -> DataFrame:
     occurrence = F.row_number().over(Window.partitionBy("id_text").orderBy("source_row_number"))
     suffix = F.when(occurrence > 1, occurrence.cast("string"))
     identified = named.withColumn("row_id", stable_id(F.concat_ws("|", "id_text", suffix)))
-    links = {"superseded_by": "row_id", "superseded_at": "modified_at"}
+    links = {"superseded_by": "row_id", "superseded_at": "landed_at"}
     linked = link_versions(identified.drop("id_text"), rules.versioning, links)
     return linked.withColumn("record_hash", record_hash(rules.versioning.measures))
 
@@ -150,7 +152,7 @@ _RULES = {
         _weather_columns,
         Versioning(
             (*reports.WEATHER_KEY, "unlocated_record"),
-            ("modified_at", "is_observed", "file_path", "source_row_number"),
+            ("landed_at", "is_observed", "fetch_id", "file_path", "source_row_number"),
             WEATHER.measures,
         ),
         lambda: ("date_utc", plain_decimal("lat"), plain_decimal("lon")),

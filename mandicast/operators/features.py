@@ -15,6 +15,7 @@ from mandicast.functions.hashing import stable_id
 from mandicast.operators.prices import CROP_DAY, SERIES
 
 HORIZON_DAYS = 7
+ROLLING_DAYS = 30
 DAYS_PER_YEAR = 365.25
 TEST_DAYS, VALIDATION_DAYS = 30, 60
 
@@ -44,8 +45,8 @@ def weather_features(weather: DataFrame) -> DataFrame:
         F.max(temperature).over(days.rangeBetween(-1, -1)).alias("temp_lag_1"),
         F.max(temperature).over(days.rangeBetween(-7, -7)).alias("temp_lag_7"),
         F.sum("precip_mm").over(days.rangeBetween(-6, 0)).alias("precip_cum_7"),
-        F.avg(temperature).over(days.rangeBetween(-29, 0)).alias("temp_roll_30"),
-        F.stddev_samp(temperature).over(days.rangeBetween(-29, 0)).alias("temp_std_30"),
+        F.avg(temperature).over(days.rangeBetween(1 - ROLLING_DAYS, 0)).alias("temp_roll_30"),
+        F.stddev_samp(temperature).over(days.rangeBetween(1 - ROLLING_DAYS, 0)).alias("temp_std_30"),
         F.datediff("date_utc", last_rain).alias("days_since_rain"),
         "percent_imputed",
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,28 +11,30 @@ from pyspark.sql import functions as F
 from mandicast.feeds import FUTURES, JSON_FEEDS, TRADES, WEATHER
 from mandicast.functions import paths
 from mandicast.functions.dates import utc_date
-from mandicast.functions.delimited import data_lines
 from mandicast.functions.geo import tile
-from mandicast.functions.hashing import content_hash, file_id, metadata_hash
+from mandicast.functions.hashing import metadata_hash
 from mandicast.functions.numbers import plain_decimal
 from mandicast.functions.text import place_key
 from mandicast.operators.frames import skew_join
-from mandicast.session import checkpointed
-from mandicast.sources.archives import gunzipped
-from mandicast.sources.strict_json import array_length, first_object
+from mandicast.session import checkpointed, spread
+from mandicast.sources.contents import with_digests
+from mandicast.sources.payloads import PART_NAMES, Text, read_payloads
 
 DATA_ENDINGS = (".json", ".jsonl", ".jsonl.gz", ".csv")
+# Futures archives come with their ending in any case.
+ARCHIVE_ENDINGS = tuple(map("".join, product(".", "zZ", "iI", "pP")))
 MAX_PAYLOAD_BYTES = 100_000_000
-IDENTITY_RULES = ("path", "content")
+# What makes two files the same one, and the digest that tells.
+IDENTITY_RULES = {"path": "file_id", "content": "content_hash"}
 
 
-def list_files(files: DataFrame) -> DataFrame:
+def list_files(files: DataFrame, endings: Collection[str] = DATA_ENDINGS) -> DataFrame:
     """The data files of the landing tree, with ``feed``, ``file_name`` and the period they cover.
 
     The folders name the ``year`` and ``month``; the modification time stands in where they don't.
     """
     name, modified = paths.file_name("file_path"), utc_date("modified_at")
-    described = files.where(paths.has_ending("file_path", DATA_ENDINGS)).withColumns(
+    described = files.where(paths.has_ending("file_path", endings)).withColumns(
         {
             "feed": paths.feed_name("file_path"),
             "file_name": name,
@@ -49,34 +52,14 @@ def feed_files(files: DataFrame, feeds: Collection[str] = tuple(JSON_FEEDS)) ->
     return list_files(files).where(F.col("feed").isin(*feeds) & right_format)
 
 
-def checksum(identity_rule: str = "path", algorithm: str = "sha256") -> Column:
-    """What makes two files the same one: their ``path`` and content, or ``content`` alone.
-
-    A file that was too huge to be read is known by its path and size.
-    """
-    if identity_rule == "path":
-        digest = file_id("file_path", "file_bytes", algorithm)
-    elif identity_rule == "content":
-        digest = content_hash("file_bytes", algorithm)
-    else:
-        raise ValueError(f"unknown identity rule {identity_rule!r}; use one of {IDENTITY_RULES}")
-    return F.coalesce(digest, metadata_hash("file_path", "size_bytes", algorithm=algorithm))
-
-
 def fingerprints(files: DataFrame, algorithm: str = "sha256", with_time: bool = False) -> DataFrame:
     """Each file's three hashes, and as ``first_copy`` the smallest path that has its content.
 
     The metadata hash covers path and size, and ``with_time`` also the modification time.
     """
     facts = ["file_path", "size_bytes"] + ([F.unix_micros("modified_at")] if with_time else [])
-    hashes = checkpointed(
-        files.select(
-            "file_path",
-            checksum("path", algorithm).alias("file_id"),
-            checksum("content", algorithm).alias("content_hash"),
-            metadata_hash(*facts, algorithm=algorithm).alias("metadata_hash"),
-        )
-    )
+    by_metadata = metadata_hash(*facts, algorithm=algorithm).alias("metadata_hash")
+    hashes = checkpointed(with_digests(files, algorithm).select("file_path", "file_id", "content_hash", by_metadata))
     copied = (
         hashes.groupBy("content_hash")
         .agg(F.min("file_path").alias("first_copy"), F.count("*").alias("copies"))
@@ -86,57 +69,44 @@ def fingerprints(files: DataFrame, algorithm: str = "sha256", with_time: bool =
     return skew_join(hashes, copied, ["content_hash"], "left").select(*hashes.columns, first_copy)
 
 
-def capture(files: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
-    """Read listed files: add ``payload`` text and its format, state, size and ``row_count``.
+def capture(files: DataFrame, max_bytes: int | None = MAX_PAYLOAD_BYTES, text: Text = "lines") -> DataFrame:
+    """Read listed files: one row per part of the ``payload``, with the file's format, state, size and ``row_count``.
 
-    An oversize or unreadable file keeps its row, with a null payload.
+    A file of a JSON feed that is stored larger than ``max_bytes`` isn't opened. Like an unreadable file it keeps
+    one row, with a null payload. Nothing limits what a file unpacks to.
     """
-    name = F.col("file_name")
-    fits, is_gzip = F.col("size_bytes") <= max_bytes, name.endswith(".gz")
-    stored = F.when(fits, F.col("file_bytes"))
-    content = F.when(is_gzip, gunzipped(F.when(is_gzip, stored))).otherwise(stored)
-    data_format = (
-        F.when(name.endswith(".json"), "json").when(name.endswith(".csv"), "csv").otherwise("jsonl")
-    )
-    opened = files.withColumns({"data_format": data_format, "content": content.cast("string")})
-    decoded = opened.withColumn("payload", F.try_validate_utf8("content"))
-
-    state = F.when(~fits, "too_large").when(F.col("payload").isNull(), "read_error").otherwise("ok")
-    is_json, is_csv = F.col("data_format") == "json", F.col("data_format") == "csv"
-    rows = (
-        F.when(is_json, array_length(F.when(is_json, F.col("payload"))))
-        .when(is_csv, F.array_size(data_lines("content")))
-        .otherwise(_line_count(F.col("content")))
-    )
-    return decoded.withColumns(
+    name, is_futures = F.col("file_name"), F.col("feed") == FUTURES
+    data_format = F.when(name.endswith(".json"), "json").when(is_futures, "csv").otherwise("jsonl")
+    too_large = max_bytes is not None and ~is_futures & (F.col("size_bytes") > max_bytes)
+    described = text == "stored" and F.col("feed") == TRADES.name
+    parts = read_payloads(files.withColumn("data_format", data_format), too_large, described, text)
+
+    problem = F.col("problem")
+    state = F.when(problem.isNull(), "ok").when(problem == "too_large", problem).otherwise("read_error")
+    return parts.withColumns(
         {
             "payload_state": state,
-            "payload_bytes": F.octet_length("payload").cast("bigint"),
-            "row_count": F.coalesce(rows, F.lit(1)),
+            "payload_bytes": F.when(problem.isNull(), F.col("payload_bytes")),
+            "row_count": F.coalesce("row_count", F.lit(1)),
         }
-    ).drop("content")
+    )
 
 
-def registry_entries(files: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
-    """Everything that the registry records about listed files.
+def registry_entries(files: DataFrame, max_bytes: int | None = MAX_PAYLOAD_BYTES) -> DataFrame:
+    """Everything but their digests that the registry records about listed files, once per part of the payload.
 
     A trade file is described by its first record, and a weather file by its name. An unreadable
     payload is replaced by a marker that says why.
     """
-    is_trades, is_weather = F.col("feed") == TRADES.name, F.col("feed") == WEATHER.name
-    as_lines = F.col("data_format") == "jsonl"
-    entries = capture(files, max_bytes).withColumn(
-        "trade", first_object(F.when(is_trades, F.col("payload")), as_lines)
-    )
-    trade, place = F.col("trade"), paths.name_geography("file_name")
+    is_weather, entries = F.col("feed") == WEATHER.name, capture(files, max_bytes, "stored")
+    trade, place = F.col("first_object"), paths.name_geography("file_name")
     marker = F.when(
         F.col("payload_state") == "too_large",
         F.format_string("[PAYLOAD_TOO_LARGE: %d bytes]", "size_bytes"),
-    ).otherwise("[READ_ERROR: damaged archive or invalid UTF-8]")
+    ).otherwise(F.format_string("[READ_ERROR: %s]", "problem"))
     entries = entries.withColumns(
         {
             **{name: F.when(is_weather, value) for name, value in place.items()},
-            "file_id": checksum("path"),
             "reported_date": F.col("name_date"),
             "raw_payload": F.coalesce("payload", marker),
             "country": F.when(is_weather, place["country"]).otherwise("IN"),
@@ -156,13 +126,17 @@ def registry_entries(files: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -> Da
     located = entries.withColumns(
         {"lat_tile": tile("lat"), "lon_tile": tile("lon"), "geo_type": geo_type}
     )
-    return located.withColumn("partition_path", _partition_path()).drop("trade", "file_bytes")
+    return located.withColumn("partition_path", _partition_path()).drop("first_object", "payload")
 
 
-def _line_count(text: Column) -> Column:
-    """Counts bytes rather than characters, so that badly encoded lines count too."""
-    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    return line_feeds + ((text != "") & ~text.endswith("\n")).cast("int")
+def registered_lines(entries: DataFrame, keep: Collection[str]) -> DataFrame:
+    """The parts of registry entries with their ``payload`` as JSON lines, which a whole document is first cut into."""
+    is_sound = F.col("payload_state") == "ok"
+    is_document = is_sound & (F.col("data_format") == "json")
+    payload = F.when(is_sound, F.col("raw_payload")).alias("payload")
+    lines = entries.where(~is_document).select(*keep, *PART_NAMES, payload)
+    documents = entries.where(is_document).selectExpr(*keep, "data_format", "CAST(raw_payload AS binary) AS file_bytes")
+    return spread(lines).union(read_payloads(documents).select(*lines.columns))
 
 
 def _partition_path() -> Column:

@@ -13,7 +13,6 @@ from mandicast.functions.hashing import content_hash
 from mandicast.functions.numbers import price_number
 from mandicast.functions.text import trimmed, trimmed_or_null
 from mandicast.operators.numbering import number_rows
-from mandicast.sources.archives import first_zip_member
 
 # The exchange's header for each column.
 REPORT_HEADERS = {
@@ -26,23 +25,22 @@ REPORT_HEADERS = {
 }
 REPORT_COLUMNS = tuple(REPORT_HEADERS)
 
-# How the report is named within a daily archive.
-REPORT_PREFIX, REPORT_SUFFIX = "BhavCopy", ".csv"
-
 
 def report_rows(
     reports: DataFrame, keep: Sequence[str], headers: Mapping[str, str] = REPORT_HEADERS
 ) -> DataFrame:
-    """One typed row per data line of each report's ``payload``, numbered as ``record_index``.
+    """One typed row per data line of the reports' parts, numbered as ``record_index``.
 
     ``headers`` overrides the header of some or all columns. A missing column or cell is null, and a
     price or date that can't be read is null and named in ``parse_warnings``.
     """
     if unknown := set(headers) - set(REPORT_HEADERS):
         raise ValueError(f"a futures report has no column {sorted(unknown)}")
-    lines = reports.withColumn("header", cells(header_line("payload"))).select(
-        *keep, "header", F.posexplode(data_lines("payload")).alias("record_index", "raw_vars")
+    text = F.concat_ws("\n", "header_line", "payload")
+    lines = reports.withColumn("header", cells(header_line(text))).select(
+        *keep, "header", "records_before", F.posexplode(data_lines(text)).alias("record_index", "raw_vars")
     )
+    lines = lines.withColumn("record_index", F.col("records_before") + F.col("record_index")).drop("records_before")
 
     def cell(header: str) -> Column:
         return trimmed_or_null(F.get("cells", F.array_position("header", header).cast("int") - 1))
@@ -59,10 +57,13 @@ def report_rows(
 
 
 def load_results(reports: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each registered report's parse status and counts, given the rows that were read from it."""
-    counts = rows.groupBy("file_id").agg(
-        F.count("*").alias("rows_inserted"), F.bool_or(F.size("parse_warnings") > 0).alias("warned")
-    )
+    """Each registered report's parse status and counts, given the rows that were read from it.
+
+    A price or date that can't be read is a warning. In an archive, which holds a full report, so is an absent one.
+    """
+    is_lacking = F.col("price_value").isNull() | F.col("date_utc").isNull()
+    warns = (F.size("parse_warnings") > 0) | (is_lacking & ~F.col("file_path").endswith(".csv"))
+    counts = rows.groupBy("file_id").agg(F.count("*").alias("rows_inserted"), F.bool_or(warns).alias("warned"))
     is_empty = F.col("rows_inserted").isNull()
     status = (
         F.when(is_empty, "ERROR").when(F.col("warned"), "PARSED_WITH_WARNINGS").otherwise("PARSED")
@@ -78,21 +79,6 @@ def load_results(reports: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def open_archives(archives: DataFrame) -> DataFrame:
-    """Each daily ZIP archive's report as ``member_name`` and ``payload``, or its ``problem``."""
-    member = first_zip_member(F.col("file_bytes"), REPORT_PREFIX, REPORT_SUFFIX)
-    opened = archives.select("file_path", member.alias("member")).withColumn(
-        "payload", F.try_validate_utf8(F.col("member.content").cast("string"))
-    )
-    problem = (
-        F.when(F.col("member").isNull(), "unreadable_archive")
-        .when(F.col("member.name").isNull(), "no_report")
-        .when(F.col("payload").isNull(), "invalid_utf8")
-    )
-    name = F.col("member.name").alias("member_name")
-    return opened.select("file_path", name, "payload", problem.alias("problem"))
-
-
 def distinct_symbols(quotes: DataFrame, normalize: bool = True) -> DataFrame:
     """The distinct ticker symbols, numbered in order as ``sort_no``; trimmed and upper-cased."""
     symbol = F.upper(trimmed("ticker_symbol")) if normalize else F.col("ticker_symbol")

@@ -91,6 +91,7 @@ def price_page_records(pages: DataFrame) -> DataFrame:
         "file_day",
         *(F.get("cells", index).alias(name) for index, name in enumerate(PRICE_PAGE_CELLS)),
         "commodity_name",
+        "fetched_at",
     )
     return records.where(~F.col("commodity_group").eqNullSafe(TOTAL_ROW_MARK))
 

@@ -17,16 +17,16 @@ from mandicast.functions.text import constant, is_blank, null_as_empty
 from mandicast.sources.strict_json import json_items
 
 WHOLE_FILE = -1
+ITEM_SOURCE = ("file_path", "feed", "payload_state")
 
 
 def payload_items(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cut captured files into records and broken lines; see ``json_items`` for the columns.
 
     Records are numbered as ``source_row_number``. A file without any gives one item that stands for
-    the whole file, so no file disappears. Items carry ``file_path``, ``feed`` and ``keep``.
+    the whole file, so no file disappears. Items carry ``ITEM_SOURCE`` and ``keep``.
     """
-    carried = ["file_path", "feed", "payload_state", *keep]
-    items = json_items(files, F.col("payload"), F.col("data_format") == "jsonl", carried)
+    items = json_items(files, [*ITEM_SOURCE, *keep])
     is_blank_line = F.col("line_index").isNotNull() & is_blank("item_text")
     return items.where(~is_blank_line).withColumnRenamed("record_no", "source_row_number")
 

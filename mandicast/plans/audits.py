@@ -11,7 +11,7 @@ from mandicast.operators.frames import union_batches
 from mandicast.operators.geocoding import PLACE_COLUMNS
 from mandicast.operators.markets import IDENTITY, with_identity
 from mandicast.operators.reports import PRICE_KEY, WEATHER_KEY
-from mandicast.plans.files import captured_files
+from mandicast.plans.files import capture_payloads
 from mandicast.plans.views import Views
 from mandicast.session import checkpointed
 from mandicast.sources.storage import Warehouse
@@ -95,7 +95,7 @@ def check_quality_gates(
     labels = features.price_labels(views.filled_prices)
     return union_batches(
         [
-            quality.rows_per_file_gate(captured_files(spark, data_dir)),
+            quality.rows_per_file_gate(capture_payloads(spark, data_dir)),
             quality.days_per_month_gate(mapped.select("market_id", "date_utc").distinct()),
             quality.label_coverage_gate(labels, features.LABEL, feature_version),
         ]

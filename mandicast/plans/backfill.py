@@ -1,26 +1,34 @@
-"""Work lists for the download machines, so that a stopped download resumes where it left off."""
+"""Work lists for the download machines, so that a stopped download resumes where it left off.
+
+With the ``output_dir`` of the landing jobs, a plan also leaves out what was landed there.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mandicast.defaults import ARCHIVE_YEARS, BACKFILL_START, TODAY
 from mandicast.functions.paths import LANDING_ROOT
 from mandicast.operators import answers, backfill, pages
 from mandicast.operators.frames import union_batches
+from mandicast.plans.landing import LANDED_BULLETINS, finished_requests, land_price_pages, land_weather_months
+from mandicast.session import checkpointed, concurrently
 from mandicast.sources.landing import read_landing
-from mandicast.sources.tables import FETCH_LEDGER, MARKETS, WEB_RESPONSES, read_table
+from mandicast.sources.storage import Warehouse
+from mandicast.sources.tables import MARKETS, WEB_RESPONSES, read_table
 
 
 def plan_price_backfill(
-    spark: SparkSession, data_dir: str, start: date = BACKFILL_START, end: date = TODAY
+    spark: SparkSession, data_dir: str, start: date = BACKFILL_START, end: date = TODAY, output_dir: str | None = None
 ) -> DataFrame:
     """The commodity-day price pages of a date range that each collector has yet to fetch."""
     commodities = pages.option_lists(read_table(spark, data_dir, WEB_RESPONSES), ("commodity_list",))
-    ledger = read_table(spark, data_dir, FETCH_LEDGER)
+    ledger = finished_requests(Warehouse(spark, output_dir), data_dir)
     return backfill.missing_price_pages(commodities, ledger, start, end)
 
 
@@ -30,22 +38,34 @@ def plan_weather_backfill(
     today: date = TODAY,
     archive_years: Sequence[int] = ARCHIVE_YEARS,
     forecast: bool = True,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The archive years and the forecast that are yet to be fetched for each located market."""
     windows = [backfill.archive_window(year, today) for year in archive_years]
     if forecast:
         windows.append(backfill.forecast_window(today))
-    markets, ledger = (read_table(spark, data_dir, spec) for spec in (MARKETS, FETCH_LEDGER))
-    return backfill.missing_weather_windows(markets, ledger, windows)
+    ledger = finished_requests(Warehouse(spark, output_dir), data_dir)
+    return backfill.missing_weather_windows(read_table(spark, data_dir, MARKETS), ledger, windows)
+
+
+def replan_after_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Plan the price and weather downloads, land what was fetched, and tell which requests are ``still_open``."""
+    folder = Warehouse(spark, output_dir).root
+    first = checkpointed(_open_requests(spark, data_dir, folder))
+    concurrently(spark, *(partial(land, spark, data_dir, folder) for land in (land_price_pages, land_weather_months)))
+    key = ["feed", "subject", "request_key"]
+    second = _open_requests(spark, data_dir, folder).select(*key, F.lit(True).alias("still_open"))
+    return first.join(second, key, "left").fillna({"still_open": False})
 
 
 def plan_bulletin_backfill(
-    spark: SparkSession, data_dir: str, start: date = BACKFILL_START, end: date = TODAY
+    spark: SparkSession, data_dir: str, start: date = BACKFILL_START, end: date = TODAY, output_dir: str | None = None
 ) -> DataFrame:
     """The district-days of a date range without a landed bulletin. Refuses a reversed range."""
     responses = read_table(spark, data_dir, WEB_RESPONSES)
     districts = pages.option_lists(responses, ("bulletin_districts",))
-    landed = answers.filed_bulletins(answers.read_bulletin_answers(responses))
+    fetched = answers.filed_bulletins(answers.read_bulletin_answers(responses))
+    landed = union_batches([fetched, Warehouse(spark, output_dir).table(LANDED_BULLETINS).read()])
     return backfill.missing_bulletins(districts, landed, start, end)
 
 
@@ -58,4 +78,14 @@ def plan_feed_backfill(
     return backfill.missing_feed_days(files, start, end)
 
 
-JOBS = (plan_price_backfill, plan_weather_backfill, plan_bulletin_backfill, plan_feed_backfill)
+def _open_requests(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    prices = plan_price_backfill(spark, data_dir, output_dir=output_dir).selectExpr(
+        "'prices'", "string(collector_id)", "concat(commodity_code, '/', file_day)", "file_day", "file_day AS end_date"
+    )
+    weather = plan_weather_backfill(spark, data_dir, output_dir=output_dir).selectExpr(
+        "'weather' AS feed", "market_id AS subject", "ledger_key AS request_key", "start_date", "end_date"
+    )
+    return weather.union(prices)
+
+
+JOBS = (plan_price_backfill, plan_weather_backfill, replan_after_landing, plan_bulletin_backfill, plan_feed_backfill)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +16,9 @@ from mandicast.plans.files import read_feeds
 from mandicast.plans.registry import register_files
 from mandicast.session import checkpointed, concurrently
 from mandicast.sources import layers, tables
-from mandicast.sources.filesystem import qualified_path
 from mandicast.sources.glossary import COLUMN_MEANINGS
-from mandicast.sources.storage import Table, TableSpec, Warehouse, new_run_id
+from mandicast.sources.publishing import publish_tables
+from mandicast.sources.storage import TableSpec, Warehouse, new_run_id
 
 DESCRIBED_INPUTS = (
     tables.PRICE_REPORTS,
@@ -55,8 +54,7 @@ def create_layer_tables(
     described = (table for table in stored if table.spec not in layers.LAYERS["metadata"])
     record_descriptions(warehouse, [(table.spec, table.read()) for table in described])
 
-    database = database or f"mandicast_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]}"
-    _publish(warehouse, stored, database)
+    publish_tables(warehouse, stored, database)
     layer_of = {spec.name: layer for layer, specs in layers.LAYERS.items() for spec in specs}
     counts = row_counts(warehouse, LAYER_TABLES)
     return counts.select(lookup(layer_of, "table_name").alias("layer"), "*")
@@ -119,24 +117,4 @@ def _describe(spec: TableSpec, rows: DataFrame) -> DataFrame:
     )
 
 
-def _publish(warehouse: Warehouse, stored: Iterable[Table], database: str) -> None:
-    """Make the tables known to the session's catalog, with the partitions that they have now."""
-    spark = warehouse.spark
-    spark.sql(
-        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :root",
-        args={"database": database, "root": qualified_path(spark, warehouse.root)},
-    )
-    for table in stored:
-        spec = table.spec
-        named = {"name": f"{database}.{spec.name}"}
-        partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({spec.columns})
-            USING {spec.file_format} {partitioning} COMMENT :purpose LOCATION :path""",
-            args={**named, "purpose": spec.purpose, "path": qualified_path(spark, table.path)},
-        )
-        if spec.partition_by:
-            spark.catalog.recoverPartitions(named["name"])
-
-
 JOBS = (create_layer_tables, describe_tables)

@@ -17,23 +17,35 @@ from mandicast.functions.numbers import price_number
 from mandicast.functions.paths import LANDING_ROOT, MIRROR_ROOT
 from mandicast.operators import files, futures, records, trees
 from mandicast.operators.frames import keep_parsed
-from mandicast.session import checkpointed, concurrently, spread
-from mandicast.sources.landing import LARGEST_READ_BYTES, read_landing
-from mandicast.sources.layers import BRONZE_QUARANTINE, feed_partitions
+from mandicast.session import broadcast_if_small, checkpointed, concurrently
+from mandicast.sources.contents import content_blocks, with_digests
+from mandicast.sources.landing import read_landing
+from mandicast.sources.layers import BRONZE_QUARANTINE, LONG_ROWS, feed_partitions
+from mandicast.sources.payloads import read_payloads
 from mandicast.sources.storage import TableSpec, Warehouse
 from mandicast.sources.strict_json import json_items
 
 # The keys under which an export may hold its records, in order of preference.
 EXPORT_ENVELOPES = ("records", "data")
 
+DAILY_PRICE_SCHEMA = {
+    "state_name": "string",
+    "market_name": "string",
+    "commodity_name": "string",
+    "reported_date": "string",
+    "arrivals": "double",
+    "modal_price": "double",
+}
+
 MERGED_TREES = TableSpec(
     "merged_trees",
-    "The landing tree with the mirror merged in, once per merge mode",
+    "The landing tree with the mirror merged in, once per merge mode; a large file has several blocks",
     """merge_mode string, rel_path string, origin string, size_bytes bigint, action string,
-    modified_at timestamp, file_bytes binary""",
-    key=("merge_mode", "rel_path"),
+    modified_at timestamp, block_no int, file_bytes binary""",
+    key=("merge_mode", "rel_path", "block_no"),
     partition_by=("merge_mode",),
     dealing="as_they_are",
+    options=LONG_ROWS,
 )
 
 
@@ -49,9 +61,15 @@ def read_feeds(
     return found.where(F.col("modified_at") >= modified_since) if modified_since else found
 
 
+def read_futures_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed ZIP archives of the futures feed."""
+    found = read_landing(spark, data_dir, f"{LANDING_ROOT}{FUTURES}/", files.ARCHIVE_ENDINGS)
+    return files.list_files(found, files.ARCHIVE_ENDINGS)
+
+
 def captured_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price, trade and weather files with their payloads."""
-    return files.capture(spread(read_feeds(spark, data_dir)))
+    return files.capture(read_feeds(spark, data_dir))
 
 
 def scan_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +89,7 @@ def fingerprint_files(
 
 def capture_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each price, trade and weather file can be read, and how many rows it holds."""
-    return captured_files(spark, data_dir).select(
+    return files.capture(read_feeds(spark, data_dir), text="none").select(
         "file_path", "feed", "data_format", "payload_state", "payload_bytes", "row_count"
     )
 
@@ -96,7 +114,7 @@ def quarantine_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each file, line and record that parsing can't accept, and list them with the reason."""
-    captured = captured_files(spark, data_dir).withColumn("file_id", files.checksum())
+    captured = files.capture(with_digests(read_feeds(spark, data_dir)))
     items = records.with_verdicts(records.payload_items(captured, ["file_id"]))
     rejected = keep_parsed(items, F.col("reason").isNotNull())
     quarantine = Warehouse(spark, output_dir).table(BRONZE_QUARANTINE)
@@ -106,8 +124,9 @@ def quarantine_records(
 
 def attach_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted record's raw form, checksum, parse warnings, file id and storage hint."""
-    entries = files.registry_entries(spread(read_feeds(spark, data_dir)))
-    items = records.with_verdicts(records.payload_items(entries, ["file_id", "partition_path"]))
+    entries, keep = files.registry_entries(with_digests(read_feeds(spark, data_dir))), ["file_id", "partition_path"]
+    lines = files.registered_lines(checkpointed(entries), [*records.ITEM_SOURCE, *keep])
+    items = records.with_verdicts(records.payload_items(lines, keep))
     return records.with_lineage(keep_parsed(items, F.col("reason").isNull())).select(
         "file_path",
         F.col("item_index").alias("record_index"),
@@ -133,14 +152,13 @@ def read_date_range(
     """
     names = tuple(f"{start + timedelta(days=n)}.jsonl.gz" for n in range((end - start).days + 1))
     found = read_landing(spark, data_dir, f"{LANDING_ROOT}{PRICES.name}/", names)
-    daily = files.capture(files.list_files(found).where(F.col("file_name").isin(list(names))), LARGEST_READ_BYTES)
+    daily = files.capture(files.list_files(found).where(F.col("file_name").isin(list(names))), max_bytes=None)
     fields = F.col("fields")
-    texts = ("state_name", "market_name", "commodity_name", "reported_date")
-    record = F.struct(
-        F.col("name_date").alias("file_day"),
-        *(fields[name].alias(name) for name in texts),
-        *(price_number(fields[name]).alias(name) for name in ("arrivals", "modal_price")),
+    typed = (
+        (price_number(fields[name]) if kind == "double" else fields[name]).alias(name)
+        for name, kind in DAILY_PRICE_SCHEMA.items()
     )
+    record = F.struct(F.col("name_date").alias("file_day"), *typed)
     items = checkpointed(
         records.payload_items(daily, ["name_date"]).select(
             "file_path", "payload_state", F.when(fields.isNotNull(), record).alias("record")
@@ -159,8 +177,8 @@ def convert_json_to_jsonl(
     One task cuts and writes a document, so its records stay together and in order.
     """
     documents = read_landing(spark, data_dir, f"{LANDING_ROOT}exports/", (".json",))
-    text = F.try_validate_utf8(F.col("file_bytes").cast("string"))
-    items = json_items(documents, text, F.lit(False), ["file_path"], EXPORT_ENVELOPES)
+    lines = read_payloads(documents.withColumn("data_format", F.lit("json")), envelopes=EXPORT_ENVELOPES)
+    items = json_items(lines, ["file_path"])
     numbered = items.dropna(subset="record_no").select("file_path", "record_no", *_record_columns())
     numbered = checkpointed(numbered)
     numbered.select("record_json").write.text(Warehouse(spark, output_dir).new_edition("exports", "records"))
@@ -171,8 +189,7 @@ def unpack_futures_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The rows of the end-of-day report in each futures ZIP archive. Failed downloads are reported."""
-    found = read_landing(spark, data_dir, f"{LANDING_ROOT}{FUTURES}/")
-    opened = checkpointed(futures.open_archives(found.where(F.col("file_path").rlike(r"(?i)\.zip\z"))))
+    opened = checkpointed(files.capture(read_futures_archives(spark, data_dir)))
     problems = opened.dropna(subset="problem").select("file_path", "problem")
     Warehouse(spark, output_dir).report("bad_futures_archives", problems)
     rows = futures.report_rows(opened, ["file_path", "member_name"])
@@ -197,14 +214,14 @@ def merge_landing_trees(
         for origin, root in (("source", MIRROR_ROOT), ("destination", LANDING_ROOT))
     )
     merged = checkpointed(trees.merge_trees(source, destination, now, modes))
-    contents = source.unionByName(destination).selectExpr(
-        "origin", "rel_path AS origin_path", "modified_at", "file_bytes"
+    contents = content_blocks(source.unionByName(destination)).selectExpr(
+        "origin", "rel_path AS origin_path", "modified_at", "block_no", "content AS file_bytes"
     )
     warehouse = Warehouse(spark, output_dir)
     stored = warehouse.table(MERGED_TREES)
     concurrently(
         spark,
-        lambda: stored.replace_partitions(merged.join(contents, ["origin", "origin_path"])),
+        lambda: stored.replace_partitions(contents.join(broadcast_if_small(merged), ["origin", "origin_path"])),
         lambda: warehouse.report("merge_actions", merged.groupBy("merge_mode", "action").count()),
     )
     return merged.drop("origin_path")

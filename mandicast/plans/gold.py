@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 from mandicast.defaults import CLEANING_VERSION, FEATURE_VERSION, LAST_GOLD_BUILD
 from mandicast.operators import features
 from mandicast.operators.frames import require_unique
-from mandicast.operators.prices import CROP_DAY, fill_by_source
-from mandicast.plans.views import Views
-from mandicast.session import checkpointed, concurrently
+from mandicast.operators.lineage import input_digests
+from mandicast.operators.markets import with_identity
+from mandicast.operators.prices import CROP_DAY, SERIES, fill_by_source
+from mandicast.plans.views import SeriesViews, Views
+from mandicast.session import broadcast_if_small, checkpointed, concurrently
 from mandicast.sources.layers import GOLD_FEATURES, LAYERS
-from mandicast.sources.storage import Partitions, Warehouse, folder_name
+from mandicast.sources.storage import Partitions, Warehouse, folder_name, no_rows
+from mandicast.sources.tables import FUTURES_QUOTES, PRICE_REPORTS, TRADE_REPORTS, WEATHER_READINGS
+
+
+def version_partitions(feature_version: str) -> list[str]:
+    """The partition that holds all months of a feature version."""
+    return [f"feature_version={folder_name(feature_version)}"]
 
 
 def store_snapshot(
@@ -36,12 +44,12 @@ def store_snapshot(
             "lineage_json": F.lit(json.dumps(lineage, default=str)),
         }
     )
-    warehouse.table(GOLD_FEATURES).replace(traced, _whole(feature_version) if months is None else months)
+    warehouse.table(GOLD_FEATURES).replace(traced, version_partitions(feature_version) if months is None else months)
 
 
 def read_snapshot(warehouse: Warehouse, feature_version: str = FEATURE_VERSION) -> DataFrame:
     """The stored gold rows of a feature version; none if it was never built."""
-    return warehouse.table(GOLD_FEATURES).read(_whole(feature_version)).select(*features.GOLD_COLUMNS)
+    return warehouse.table(GOLD_FEATURES).read(version_partitions(feature_version)).select(*features.GOLD_COLUMNS)
 
 
 def snapshot_from_silver(warehouse: Warehouse, feature_version: str, run_id: str) -> DataFrame:
@@ -84,26 +92,37 @@ def refresh_gold_features(
     feature_version: str = FEATURE_VERSION,
     last_build: datetime = LAST_GOLD_BUILD,
 ) -> DataFrame:
-    """Bring the stored snapshot up to date, rewriting only months that changed, and list the changes.
+    """Bring the stored snapshot up to date, and list the changes.
 
-    Without a stored snapshot it first stores one of what had landed before ``last_build``.
+    A digest of each series' inputs is kept beside the snapshot. Only series whose digest differs are computed anew,
+    and only months with a changed row are rewritten. Without a stored snapshot it first stores one of what had
+    landed before ``last_build``.
     """
-    warehouse, lineage = Warehouse(spark, output_dir), {"input_tables": data_dir}
+    warehouse, about = Warehouse(spark, output_dir), {"input_tables": data_dir}
+    views, gold = Views(spark, data_dir, warehouse), warehouse.table(GOLD_FEATURES)
 
     def old_snapshot() -> DataFrame:
         if read_snapshot(warehouse, feature_version).isEmpty():
             rows = Views(spark, data_dir, warehouse, last_build).gold(feature_version)
-            store_snapshot(warehouse, rows, feature_version, {**lineage, "landed_before": last_build})
+            store_snapshot(warehouse, rows, feature_version, {**about, "landed_before": last_build})
         return read_snapshot(warehouse, feature_version)
 
-    def new_snapshot() -> DataFrame:
-        return checkpointed(Views(spark, data_dir, warehouse).gold(feature_version))
-
-    old, new = concurrently(spark, old_snapshot, new_snapshot)
-    changes = checkpointed(features.snapshot_changes(old, new))
-    gold = warehouse.table(GOLD_FEATURES)
-    months = gold.partitions_of(changes.withColumn("feature_version", F.lit(feature_version)))
-    store_snapshot(warehouse, gold.rows_within(new, months), feature_version, lineage, months)
+    def snapshot_state() -> tuple[str, ...]:
+        return warehouse.state_of("gold_inputs", [GOLD_FEATURES], partition=version_partitions(feature_version)[0])
+
+    places = checkpointed(views.places)
+    old, series = concurrently(spark, old_snapshot, lambda: _series_with_digests(views, places))
+    recorded = warehouse.latest_edition(*snapshot_state())
+    known = spark.read.parquet(recorded) if recorded else no_rows(spark, series.schema)
+    settled = broadcast_if_small(series.join(known, series.columns, "left_semi").select(*SERIES))
+    stale = SeriesViews(warehouse, data_dir, series.join(known, series.columns, "left_anti"), places)
+
+    new = checkpointed(stale.gold(feature_version))
+    changes = checkpointed(features.snapshot_changes(old.join(settled, list(SERIES), "left_anti"), new))
+    if months := gold.partitions_of(changes.withColumn("feature_version", F.lit(feature_version))):
+        staying = gold.read(months).join(settled, list(SERIES), "left_semi")
+        store_snapshot(warehouse, gold.rows_within(new, months).unionByName(staying), feature_version, about, months)
+    series.write.parquet(warehouse.new_edition(*snapshot_state()))
     return changes
 
 
@@ -117,8 +136,10 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_time_split(labelled).drop(features.LABEL)
 
 
-def _whole(feature_version: str) -> Partitions:
-    return [f"feature_version={folder_name(feature_version)}"]
+def _series_with_digests(views: Views, places: DataFrame) -> DataFrame:
+    inputs = map(views.table, (PRICE_REPORTS, TRADE_REPORTS, FUTURES_QUOTES, WEATHER_READINGS))
+    digests = input_digests(*inputs, places, views.markets)
+    return checkpointed(digests.join(with_identity(views.markets).select("market_key", "market_id"), "market_key"))
 
 
 JOBS = (market_weather_features, price_change_labels, build_gold_features, refresh_gold_features, time_split)

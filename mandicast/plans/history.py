@@ -17,6 +17,7 @@ from mandicast.plans.incremental import merge_batch
 from mandicast.plans.views import Views
 from mandicast.session import checkpointed, concurrently, spread
 from mandicast.sources import layers
+from mandicast.sources.publishing import publish_view
 from mandicast.sources.storage import Warehouse
 from mandicast.sources.tables import PRICE_REPORTS, WEATHER_READINGS, read_table
 
@@ -84,7 +85,7 @@ def accept_price_reports(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def merge_price_reports(warehouse: Warehouse, raw: DataFrame) -> list[str]:
-    """Merge raw reports into the stored history, and return the months that they touch.
+    """Merge raw reports into the stored history, and return its partitions that they touch.
 
     Repeating a merge is harmless, and completes one that was stopped.
     """
@@ -102,10 +103,10 @@ def apply_price_revisions(
     warehouse = Warehouse(spark, output_dir)
     raw, is_new = spread(read_table(spark, data_dir, PRICE_REPORTS)), F.col("landed_at") >= cutoff
     merge_price_reports(warehouse, raw.where(~is_new))
-    months = merge_price_reports(warehouse, raw.where(is_new))
-    logged = warehouse.table(layers.PRICE_REPORT_LOG).read(months)
+    days = merge_price_reports(warehouse, raw.where(is_new))
+    logged = warehouse.table(layers.PRICE_REPORT_LOG).read(layers.months_of(days))
     batch = number_versions(logged, reports.PRICE_VERSIONING).where(is_new)
-    return reports.merge_outcomes(batch, warehouse.table(layers.PRICE_HISTORY).read(months))
+    return reports.merge_outcomes(batch, warehouse.table(layers.PRICE_HISTORY).read(days))
 
 
 def write_weather_shards(
@@ -113,9 +114,9 @@ def write_weather_shards(
     data_dir: str,
     output_dir: str | None = None,
     layout: str = "place",
-    view: str = "weather_rows",
+    view: str | None = None,
 ) -> DataFrame:
-    """Store the dated weather readings as monthly Parquet shards, behind a slim temporary view.
+    """Store the dated weather readings as monthly Parquet shards, behind a slim, lasting view.
 
     A folder per place and month would hold some 30 rows. So a month's shards are sorted by ``place``
     or by ``tile`` instead, and Parquet's statistics lead a reader to one.
@@ -131,13 +132,14 @@ def write_weather_shards(
     )
     name = f"{layers.WEATHER_SHARDS.name}_by_{layout}"
     spec = replace(layers.WEATHER_SHARDS, name=name, sort_by=SHARD_LAYOUTS[layout])
-    shards = Warehouse(spark, output_dir).table(spec)
+    warehouse = Warehouse(spark, output_dir)
+    shards = warehouse.table(spec)
     shards.append_new(rows)
-    shards.read().select(
+    columns = (
         "reading_id", "file_path", "place_name_norm", "lat", "lon", "lat_tile", "lon_tile",
         "date_utc", "year", "month",
-    ).createOrReplaceTempView(view)
-    return spark.table(view)
+    )
+    return spark.table(publish_view(warehouse, shards, columns, view))
 
 
 JOBS = (

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mandicast.functions.text import ColumnOrName
+from mandicast.session import checkpointed
 from mandicast.sources.storage import Table
 
-# A batch is small if the 8-byte hashes of its keys are safe to broadcast, and its months dwarf it.
+# A batch is small if the 8-byte hashes of its keys are safe to broadcast.
 SMALL_BATCH_ROWS = 2_000_000
-SMALL_BATCH_SHARE = 0.1
 
 
 def merge_batch(
@@ -26,32 +26,41 @@ def merge_batch(
     derive: Callable[[DataFrame], DataFrame],
     key: Sequence[ColumnOrName],
     derived_key: Sequence[ColumnOrName] | None = None,
+    day: str | None = None,
 ) -> list[str]:
-    """Add a batch's unseen rows to the log, bring ``derived`` up to date, and return the months touched.
+    """Add a batch's unseen rows to the log, bring ``derived`` up to date, and return its partitions that changed.
 
-    ``derive`` makes derived rows from logged ones, and must treat each ``key`` on its own. A small batch
-    derives only its own keys anew, and carries the other rows of its months over. A large one derives
-    those months whole, which is then cheaper. So does one that the log has seen before, because its
-    first attempt may have stopped anywhere. Other months are neither read nor written.
+    ``derived`` is partitioned by one column, which the log calls ``day`` if not by the same name. Days that the
+    batch lacks are neither read nor written. ``derive`` makes derived rows from logged ones, and must treat each
+    ``key`` on its own. A small batch scans the log once, derives only its own keys anew, and carries the other
+    rows of its days over. A large one derives those days whole. So does one that the log has seen before,
+    because its first attempt may have stopped anywhere.
     """
-    sizes = log.partition_sizes(batch)
-    months, batch_rows = list(sizes), sum(sizes.values())
-    is_small_and_new = log.exists() and _is_small_and_new(batch, batch_rows, log.read(months), log.spec.key)
-    log.append_new(batch, months)
-    if not is_small_and_new:
-        derived.replace(derive(log.read(months)), months)
-        return months
-
-    # Keys that share a hash are simply derived anew together.
-    touched = F.broadcast(batch.select(F.xxhash64(*key).alias("touched")).distinct())
-    changing = log.read(months).join(touched, F.xxhash64(*key) == F.col("touched"), "left_semi")
-    staying = derived.read(months).join(touched, F.xxhash64(*(derived_key or key)) == F.col("touched"), "left_anti")
-    derived.replace(derived.conform(derive(changing)).unionByName(staying), months)
-    return months
-
-
-def _is_small_and_new(batch: DataFrame, batch_rows: int, logged: DataFrame, row_key: Sequence[str]) -> bool:
-    if batch_rows > SMALL_BATCH_ROWS or batch_rows > SMALL_BATCH_SHARE * logged.count():
-        return False
-    ids = F.broadcast(batch.select(F.xxhash64(*row_key).alias("row_hash")))
-    return logged.join(ids, F.xxhash64(*row_key) == F.col("row_hash"), "left_semi").isEmpty()
+    (unit,), batch = derived.spec.partition_by, log.conform(batch)
+    day = day or unit
+    sizes = batch.groupBy(log.partition_name(), F.col(day).cast("string")).count().collect()
+    if not sizes:
+        log.create()
+        derived.create()
+        return []
+    months, days, counts = zip(*sizes)
+    partitions, kind = [f"{unit}={each}" for each in sorted(days)], log.spec.schema[day].dataType.simpleString()
+    on_days = F.expr(f"{day} IN ({', '.join(f'CAST({each!r} AS {kind})' for each in days)})")
+
+    def logged() -> DataFrame:
+        return log.read(set(months)).where(on_days)
+
+    if log.exists() and sum(counts) <= SMALL_BATCH_ROWS:
+        # Keys that share a hash are simply derived anew together.
+        touched = F.broadcast(batch.select(F.xxhash64(*key).alias("touched")).distinct())
+        earlier = checkpointed(logged().join(touched, F.xxhash64(*key) == F.col("touched"), "left_semi"))
+        if earlier.join(batch, list(log.spec.key), "left_semi").isEmpty():
+            log.append(batch)
+            is_touched = F.xxhash64(*(derived_key or key)) == F.col("touched")
+            staying = derived.read(partitions).join(touched, is_touched, "left_anti")
+            derived.replace(derived.conform(derive(earlier.unionByName(batch))).unionByName(staying), partitions)
+            return partitions
+
+    log.append(batch.join(logged(), list(log.spec.key), "left_anti"))
+    derived.replace(derive(logged()), partitions)
+    return partitions

@@ -1,76 +1,45 @@
 """Landing fetched pages and API answers as files, so that a repeated run lands nothing twice.
 
+Prices, trades and weather go below ``landing/`` in the output folder, with the names and fields that the
+registry and the parsers expect, so that folder is itself a landing volume.
+
 Each job writes its files before its ledger. After a stop between the two, the next run repeats a
 write that changes nothing, and then completes the ledger.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from mandicast.feeds import WEATHER_MEASURES
-from mandicast.operators import answers, pages
-from mandicast.operators.frames import last_by, newer_than
-from mandicast.session import checkpointed, concurrently, spread
-from mandicast.sources.storage import TableSpec, Warehouse
-from mandicast.sources.tables import (
-    FETCH_LEDGER,
-    WEATHER_RESPONSES,
-    WEB_RESPONSES,
-    columns_of,
-    read_table,
-)
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mandicast.feeds import FETCH_ID_FIELD, FETCH_TIME_FIELD, PRICES, TRADES, WEATHER, WEATHER_MEASURES, Feed
+from mandicast.functions.dates import day_file, month_folder
+from mandicast.functions.paths import LANDING_ROOT, storable_name
+from mandicast.operators import answers, backfill, pages
+from mandicast.operators.frames import last_by, newer_than, union_batches
+from mandicast.session import broadcast_if_small, checkpointed, concurrently, spread
+from mandicast.sources.filesystem import path_exists
+from mandicast.sources.landing import write_landed
+from mandicast.sources.storage import TableSpec, Warehouse, no_rows
+from mandicast.sources.tables import FETCH_LEDGER, WEATHER_RESPONSES, WEB_RESPONSES, columns_of, read_table
+
+# A day's new price records are dealt over files of about this many.
+PRICE_FILE_RECORDS = 500_000
+
+_PRICE_TEXTS = (*pages.PRICE_PAGE_CELLS, "commodity_name")
 
-_DAY_FOLDERS = {"year": "year(file_day)", "month": "month(file_day)", "day": "day(file_day)"}
-_GZIP_LINES = {"compression": "gzip", "ignoreNullFields": "false"}
-
-LANDED_PRICES = TableSpec(
-    "landed_prices",
-    "Raw price records as daily gzip JSON lines",
-    f"""response_id bigint, row_no int, collector_id bigint, file_day date,
-    {columns_of(pages.PRICE_PAGE_CELLS, "string")}, commodity_name string,
-    {columns_of(_DAY_FOLDERS, "int")}""",
-    key=("response_id", "row_no"),
-    partition_by=tuple(_DAY_FOLDERS),
-    defaults=_DAY_FOLDERS,
-    file_format="json",
-    options=_GZIP_LINES,
-)
-LANDED_TRADES = TableSpec(
-    "landed_trades",
-    "Raw trade records as gzip JSON lines per day and collector",
-    f"""collector_id bigint, file_day date, record_no int, response_id bigint,
-    {columns_of(answers.TRADE_FIELDS, "string")}, {columns_of(_DAY_FOLDERS, "int")}""",
-    key=(*answers.TRADE_DAY_KEY, "record_no"),
-    partition_by=(*_DAY_FOLDERS, "collector_id"),
-    dealing="evenly",
-    defaults=_DAY_FOLDERS,
-    file_format="json",
-    options=_GZIP_LINES,
-)
 TRADE_LEDGER = TableSpec(
     "trade_ledger",
     "The answers that wrote a collector's trade day",
     "collector_id bigint, file_day date, fetched_at timestamp, response_id bigint",
 )
-LANDED_WEATHER = TableSpec(
-    "landed_weather",
-    "Daily weather as JSON shards per month, mode and location",
-    f"""shard_path string, local_date date, location_key string, fetch_mode string,
-    request_id bigint, {columns_of(WEATHER_MEASURES, "double")},
-    year int, month int, mode string, location string""",
-    key=("shard_path", "local_date"),
-    partition_by=("year", "month", "mode", "location"),
-    dealing="evenly",
-    defaults={
-        "year": "year(local_date)",
-        "month": "month(local_date)",
-        "mode": "if(fetch_mode = 'forecast', 'forecast', 'archive')",
-        # A key that can't be a folder name is filed under its hash.
-        "location": "if(location_key RLIKE r'^[\\w.-]{1,200}\\z', location_key, md5(location_key))",
-    },
-    file_format="json",
-    options={"ignoreNullFields": "false"},
+WEATHER_REQUEST_LEDGER = TableSpec(
+    "weather_request_ledger",
+    "The ledger keys of the weather requests that gave days",
+    "entry_text string NOT NULL",
+    key=("entry_text",),
 )
 WEATHER_LEDGER = TableSpec(
     "weather_ledger",
@@ -89,6 +58,12 @@ LANDED_BULLETINS = TableSpec(
 )
 
 
+def finished_requests(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The collectors' own ledger entries, and those of everything that was landed in the warehouse."""
+    stored = (warehouse.table(spec).read() for spec in (FETCH_LEDGER, WEATHER_REQUEST_LEDGER))
+    return union_batches([read_table(warehouse.spark, data_dir, FETCH_LEDGER), *stored])
+
+
 def land_price_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the records of new price pages to the daily files, and return all landed records.
 
@@ -96,18 +71,16 @@ def land_price_pages(spark: SparkSession, data_dir: str, output_dir: str | None
     table are reported, and stay open for another fetch.
     """
     warehouse = Warehouse(spark, output_dir)
-    files, ledger = warehouse.table(LANDED_PRICES), warehouse.table(FETCH_LEDGER)
-    finished = read_table(spark, data_dir, FETCH_LEDGER).unionByName(ledger.read())
     responses = spread(read_table(spark, data_dir, WEB_RESPONSES))
-    fetched = checkpointed(pages.read_price_pages(responses, finished))
+    fetched = checkpointed(pages.read_price_pages(responses, finished_requests(warehouse, data_dir)))
     concurrently(
         spark,
-        lambda: files.append_new(pages.price_page_records(fetched)),
+        lambda: _append_price_records(warehouse, pages.price_page_records(fetched)),
         lambda: warehouse.report("bad_price_pages", _problems(fetched)),
     )
     landed_urls = fetched.where("problem IS NULL").selectExpr("collector_id", "url AS entry_text")
-    ledger.append(landed_urls.distinct())
-    return files.read().drop(*_DAY_FOLDERS)
+    warehouse.table(FETCH_LEDGER).append(landed_urls.distinct())
+    return _landed_prices(warehouse)
 
 
 def land_trade_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,17 +89,19 @@ def land_trade_days(spark: SparkSession, data_dir: str, output_dir: str | None =
     An answer replaces only its own collector's day, and only if it is later than the one stored.
     """
     warehouse = Warehouse(spark, output_dir)
-    files, ledger = warehouse.table(LANDED_TRADES), warehouse.table(TRADE_LEDGER)
+    ledger = warehouse.table(TRADE_LEDGER)
     fetched = checkpointed(answers.read_trade_answers(read_table(spark, data_dir, WEB_RESPONSES)))
     latest = answers.latest_trade_answers(fetched)
     due = newer_than(latest, ledger.read(), answers.TRADE_DAY_KEY, pages.FETCH_ORDER)
+    path = _day_path(TRADES, F.concat(F.lit("c"), "collector_id"))
+    records = answers.trade_records(due).select(path, "record_no", _record(TRADES, "response_id", answers.TRADE_FIELDS))
     concurrently(
         spark,
-        lambda: files.replace_partitions(answers.trade_records(due)),
+        lambda: write_landed(records, warehouse.root, ["record_no"]),
         lambda: warehouse.report("empty_trade_answers", _problems(fetched)),
     )
     ledger.append(due)
-    return answers.trade_records(latest)
+    return answers.trade_records(latest).drop("fetched_at")
 
 
 def land_weather_months(
@@ -137,12 +112,24 @@ def land_weather_months(
     A later answer replaces exactly the shards in which it has days.
     """
     warehouse = Warehouse(spark, output_dir)
-    shards, ledger = warehouse.table(LANDED_WEATHER), warehouse.table(WEATHER_LEDGER)
+    ledger = warehouse.table(WEATHER_LEDGER)
     days = checkpointed(answers.weather_days(spread(read_table(spark, data_dir, WEATHER_RESPONSES))))
     latest, origin = answers.shard_writers(days), ["shard_path", "request_id"]
     due = newer_than(latest, ledger.read(), ["shard_path"], answers.REQUEST_ORDER)
-    shards.replace_partitions(days.join(due, origin, "left_semi"))
-    ledger.append(due)
+    folder = F.concat(month_folder("local_date"), F.lit("/"))
+    name = storable_name(F.substr("shard_path", F.length(folder) + 1))
+    records = days.join(due, origin, "left_semi").withColumn(WEATHER.date_field, F.col("local_date")).select(
+        F.concat(F.lit(f"{LANDING_ROOT}{WEATHER.name}/"), folder, name).alias("file_path"),
+        "local_date",
+        _record(WEATHER, "request_id", (WEATHER.date_field, *WEATHER_MEASURES)),
+    )
+    write_landed(records, warehouse.root, ["local_date"])
+    answered = read_table(spark, data_dir, WEATHER_RESPONSES).join(days, "request_id", "left_semi")
+    concurrently(
+        spark,
+        lambda: ledger.append(due),
+        lambda: warehouse.table(WEATHER_REQUEST_LEDGER).append_new(backfill.weather_ledger_entries(answered)),
+    )
     return days.join(latest, origin, "left_semi").select(*days.columns).drop("fetched_at")
 
 
@@ -161,6 +148,42 @@ def land_bulletins(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored.read().drop("fetched_at", "body", *LANDED_BULLETINS.partition_by)
 
 
+def _append_price_records(warehouse: Warehouse, records: DataFrame) -> None:
+    """Write the pages that no file holds yet. A new file is named after its first page, so it replaces none."""
+    records = checkpointed(records)
+    days = [folder for (folder,) in records.select(day_file("file_day")).distinct().collect()]
+    new = records.join(_landed_prices(warehouse, days), "response_id", "left_anti")
+    layouts = new.groupBy("file_day").agg(
+        F.min("response_id").alias("first_page"), F.ceil(F.count("*") / PRICE_FILE_RECORDS).alias("files")
+    )
+    path = _day_path(PRICES, F.concat_ws("_", "first_page", F.pmod(F.xxhash64("response_id"), "files")))
+    record = _record(PRICES, "response_id", ("row_no", "collector_id", "file_day", *_PRICE_TEXTS))
+    lines = new.join(broadcast_if_small(layouts), "file_day").select(path, "response_id", "row_no", record)
+    write_landed(lines, warehouse.root, ["response_id", "row_no"])
+
+
+def _landed_prices(warehouse: Warehouse, day_folders: Iterable[str] = ("",)) -> DataFrame:
+    spark, texts = warehouse.spark, columns_of([f"`{PRICES.field(name)}`" for name in _PRICE_TEXTS], "string")
+    schema = f"{FETCH_ID_FIELD} bigint, row_no int, collector_id bigint, file_day date, {texts}"
+    folders = (f"{warehouse.root}{LANDING_ROOT}{PRICES.name}/{folder}" for folder in day_folders)
+    present = [folder for folder in folders if path_exists(spark, folder)]
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.jsonl.gz", mode="FAILFAST")
+    rows = reader.json(present, schema) if present else no_rows(spark, schema)
+    return rows.toDF("response_id", "row_no", "collector_id", "file_day", *_PRICE_TEXTS)
+
+
+def _day_path(feed: Feed, mark: Column) -> Column:
+    layout = f"{LANDING_ROOT}{feed.name}/%s/%s_%s.jsonl.gz"
+    return F.format_string(layout, day_file("file_day"), F.col("file_day").cast("string"), mark).alias("file_path")
+
+
+def _record(feed: Feed, fetch_id: str, columns: Iterable[str]) -> Column:
+    """A row as JSON under the feed's own field names, stamped with its fetch so that later fetches correct it."""
+    stamp = F.unix_micros("fetched_at").alias(FETCH_TIME_FIELD), F.col(fetch_id).alias(FETCH_ID_FIELD)
+    fields = (F.col(name).alias(feed.field(name)) for name in columns)
+    return F.to_json(F.struct(*fields, *stamp), {"ignoreNullFields": "false"}).alias("record")
+
+
 def _problems(fetched: DataFrame) -> DataFrame:
     return fetched.select(*pages.RESPONSE_COLUMNS, "problem").dropna(subset="problem")
 

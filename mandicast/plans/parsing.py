@@ -15,21 +15,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandicast.defaults import LAST_PARSE
+from mandicast.defaults import LAST_ARCHIVE_LOAD, LAST_PARSE, TIGHT_PAYLOAD_BYTES
 from mandicast.feeds import ALL_FEEDS, FUTURES, JSON_FEEDS, PRICES, TRADES, WEATHER
 from mandicast.functions.hashing import stable_id
-from mandicast.operators import bronze_rows, futures, records
+from mandicast.functions.paths import has_ending
+from mandicast.operators import bronze_rows, files, futures, records
 from mandicast.operators.bronze_rows import ROW_COUNTS
 from mandicast.operators.frames import union_batches
 from mandicast.operators.reports import PRICE_KEY
-from mandicast.plans.files import read_feeds
+from mandicast.plans.files import read_feeds, read_futures_archives
 from mandicast.plans.incremental import merge_batch
-from mandicast.plans.registry import register_files
-from mandicast.session import checkpointed, concurrently, spread
+from mandicast.plans.registry import read_registry, register_files, register_in_two_runs
+from mandicast.session import broadcast_if_small, checkpointed, concurrently, spread
 from mandicast.sources import layers
+from mandicast.sources.contents import with_digests
 from mandicast.sources.storage import Warehouse, new_run_id
 
-STAGE = "parse"
+STAGE, RECOVERY_STAGE = "parse", "recover"
 
 # Each JSON feed's table of accepted records, and its table of versions.
 FEED_TABLES = {
@@ -38,6 +40,8 @@ FEED_TABLES = {
     WEATHER.name: (layers.BRONZE_WEATHER_RECORDS, layers.BRONZE_WEATHER_ROWS),
 }
 
+_CARRIED = (*records.ITEM_SOURCE, *bronze_rows.FILE_COLUMNS)
+
 
 def parse_files(
     warehouse: Warehouse,
@@ -47,30 +51,38 @@ def parse_files(
     futures_headers: Mapping[str, str] = futures.REPORT_HEADERS,
 ) -> None:
     """Parse the pending files of the given feeds, record their status, and write the manifest."""
-    pending = _pending_files(warehouse, feeds, modified_before)
-    steps = []
+    pending, steps = _pending_files(warehouse, feeds, modified_before), []
     if json_feeds := [feed for feed in feeds if feed in JSON_FEEDS]:
-        steps.append(partial(_parse_json_files, warehouse, pending, json_feeds, run_id))
+        lines = files.registered_lines(pending.where(F.col("feed").isin(*json_feeds)), _CARRIED)
+        steps.append(partial(_parse_json_files, warehouse, lines, json_feeds, run_id))
     if FUTURES in feeds:
         steps.append(partial(_load_futures_reports, warehouse, pending, futures_headers, run_id))
     results = union_batches(concurrently(warehouse.spark, *steps))
-    status = warehouse.table(layers.BRONZE_FILE_STATUS)
-    status.append(results.withColumn("parse_run_id", F.lit(run_id)))
+    warehouse.table(layers.BRONZE_FILE_STATUS).append(results.withColumn("parse_run_id", F.lit(run_id)))
+    _write_manifest(warehouse, run_id, STAGE)
 
-    parsed = warehouse.write_manifest_files(run_id, STAGE, status.read().where(F.col("parse_run_id") == run_id))
-    totals = parsed.agg(
-        F.count("*").alias("files_parsed"),
-        F.count_if(F.col("parse_status") == "ERROR").alias("files_failed"),
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ROW_COUNTS),
-    )
-    warehouse.finish_stage(run_id, STAGE, totals)
+
+def parse_oversize_files(warehouse: Warehouse, landed: DataFrame, run_id: str) -> None:
+    """Parse the files that the registry only marked as too large, from the listed files ``landed``.
+
+    The registry keeps its marker. A file that has changed or gone since it was registered stays unparsed.
+    """
+    marked = registered_files(warehouse).where("payload_state = 'too_large' AND is_recovered IS NOT TRUE")
+    marked = broadcast_if_small(marked.select("file_path", *bronze_rows.FILE_COLUMNS))
+    found = with_digests(landed.drop("modified_at").join(marked, "file_path", "left_semi"))
+    # One task reads a file, but its parts are parsed by many.
+    lines = files.capture(found.join(marked, ["file_path", "file_id"]), max_bytes=None).hint("rebalance")
+    results = _parse_json_files(warehouse, lines, tuple(JSON_FEEDS), run_id)
+    recovered = results.withColumns({"is_recovered": F.lit(True), "parse_run_id": F.lit(run_id)})
+    warehouse.table(layers.BRONZE_FILE_STATUS).upsert(recovered)
+    _write_manifest(warehouse, run_id, RECOVERY_STAGE)
 
 
 def registered_files(warehouse: Warehouse) -> DataFrame:
     """The registry with each file's parse status and counts; ``PENDING`` until it is parsed."""
     status = warehouse.table(layers.BRONZE_FILE_STATUS).read()
-    files = warehouse.table(layers.BRONZE_FILES).read().join(status, ["feed", "file_id"], "left")
-    return files.fillna({"parse_status": "PENDING", **dict.fromkeys(ROW_COUNTS, 0)})
+    entries = read_registry(warehouse).join(status, ["feed", "file_id"], "left")
+    return entries.fillna({"parse_status": "PENDING", **dict.fromkeys(ROW_COUNTS, 0)})
 
 
 def parse_price_files(
@@ -109,12 +121,57 @@ def load_futures_files(
     ``headers`` names the report header behind each column.
     """
     warehouse, run_id = Warehouse(spark, output_dir), run_id or new_run_id()
-    register_files(warehouse, read_feeds(spark, data_dir, [FUTURES]), run_id)
+    register_files(warehouse, read_feeds(spark, data_dir, [FUTURES]), run_id, [FUTURES])
     parse_files(warehouse, run_id, [FUTURES], futures_headers=headers)
-    rows = warehouse.table(layers.BRONZE_FUTURES_ROWS).read()
+    rows = warehouse.table(layers.BRONZE_FUTURES_ROWS).read().where(F.col("file_path").endswith(".csv"))
     return rows.select("file_path", "record_index", "file_id", *futures.REPORT_COLUMNS)
 
 
+def load_futures_archives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = LAST_ARCHIVE_LOAD
+) -> DataFrame:
+    """Register the zipped futures reports from before ``cutoff`` and then all, load them, and return their rows.
+
+    They join the bronze table of the loose reports. An archive without rows is listed once, with its error.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    register_in_two_runs(warehouse, read_futures_archives(spark, data_dir), [FUTURES], cutoff)
+    parse_files(warehouse, new_run_id(), [FUTURES])
+    archives = registered_files(warehouse).where(has_ending("file_path", files.ARCHIVE_ENDINGS))
+    rows = archives.join(warehouse.table(layers.BRONZE_FUTURES_ROWS).read(), ["file_id", "file_path"], "left")
+    error = F.when(F.col("payload_state") != "ok", F.col("raw_payload")).otherwise(F.col("skip_reason"))
+    return rows.select(
+        "file_path", F.coalesce("record_index", F.lit(records.WHOLE_FILE)).alias("record_index"),
+        "row_id", "file_id", "run_no", "year", "month", "parse_status", error.alias("parse_error"),
+        *futures.REPORT_COLUMNS,
+    )
+
+
+def load_oversize_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    max_payload_bytes: int = files.MAX_PAYLOAD_BYTES,
+) -> DataFrame:
+    """Register and parse new files, then load those above the payload limit, and tell what each of their records did.
+
+    A record is ``rejected``, ``skipped`` as a repeat, ``inserted`` as a first version or ``updated`` an older one.
+    The history comes out as if there had been no limit.
+    """
+    warehouse, run_id, feeds = Warehouse(spark, output_dir), run_id or new_run_id(), tuple(JSON_FEEDS)
+    landed = read_feeds(spark, data_dir)
+    register_files(warehouse, landed, run_id, feeds, max_payload_bytes=max_payload_bytes)
+    parse_files(warehouse, run_id, feeds)
+    parse_oversize_files(warehouse, landed, run_id)
+    return _record_outcomes(warehouse, read_registry(warehouse).where("payload_state = 'too_large'"))
+
+
+def recover_oversize_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``load_oversize_files`` with a registry that keeps only payloads of a few kilobytes."""
+    return load_oversize_files(spark, data_dir, output_dir, max_payload_bytes=TIGHT_PAYLOAD_BYTES)
+
+
 def parse_manifest(
     spark: SparkSession,
     data_dir: str,
@@ -124,35 +181,64 @@ def parse_manifest(
 ) -> DataFrame:
     """Register all files, parse those modified before a moment, and report each file's status."""
     warehouse, run_id = Warehouse(spark, output_dir), run_id or new_run_id()
-    register_files(warehouse, read_feeds(spark, data_dir), run_id)
+    register_files(warehouse, read_feeds(spark, data_dir), run_id, tuple(JSON_FEEDS))
     parse_files(warehouse, run_id, tuple(JSON_FEEDS), modified_before)
-    files = registered_files(warehouse).where(F.col("feed").isin(*JSON_FEEDS))
-    return files.select("file_path", "feed", "parse_status", "skip_reason", *ROW_COUNTS)
+    entries = registered_files(warehouse).where(F.col("feed").isin(*JSON_FEEDS))
+    return entries.select("file_path", "feed", "parse_status", "skip_reason", *ROW_COUNTS)
+
+
+def _record_outcomes(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+    """What the stored history says that each record of these registered files did."""
+    place, facts = ["file_id", "source_row_number"], ("row_id", "version", "is_latest")
+    accepted = (warehouse.table(spec).read().select(*place) for spec, _ in FEED_TABLES.values())
+    versions = union_batches(warehouse.table(spec).read().select(*place, *facts) for _, spec in FEED_TABLES.values())
+    set_aside = warehouse.table(layers.BRONZE_QUARANTINE).read().where("item_index >= 0 AND reason != 'broken_line'")
+    rejected = set_aside.selectExpr("file_id", "item_index + 1 AS source_row_number", "reason")
+    outcome = (
+        F.when(F.col("reason").isNotNull(), "rejected")
+        .when(F.col("version").isNull(), "skipped")
+        .when(F.col("version") == 1, "inserted")
+        .otherwise("updated")
+    )
+    return (
+        union_batches([*accepted, rejected])
+        .join(broadcast_if_small(entries.select("file_id", "file_path", "feed")), "file_id")
+        .join(versions, place, "left")
+        .select("file_path", "source_row_number", "feed", outcome.alias("outcome"), *facts)
+    )
 
 
 def _pending_files(
     warehouse: Warehouse, feeds: Sequence[str], modified_before: datetime | None
 ) -> DataFrame:
-    """The registered files without a status. Ingest runs that have none are not read at all."""
+    """All parts of the registered files without a status. Ingest runs that have none are not read at all."""
     registry, status = warehouse.table(layers.BRONZE_FILES), warehouse.table(layers.BRONZE_FILE_STATUS)
     partitions = layers.feed_partitions(feeds)
     parsed = status.read(partitions)
 
-    def unparsed(files: DataFrame) -> DataFrame:
-        due = files.where(F.col("modified_at") < modified_before) if modified_before else files
+    def unparsed(entries: DataFrame) -> DataFrame:
+        due = entries.where(F.col("modified_at") < modified_before) if modified_before else entries
         return due.join(parsed, "file_id", "left_anti")
 
     if status.exists():
         partitions = registry.partitions_of(unparsed(registry.read(partitions)))
-    files = unparsed(registry.read(partitions))
-    payload = F.when(F.col("payload_state") == "ok", F.col("raw_payload"))
-    return spread(files).withColumn("payload", payload)
+    return unparsed(registry.read(partitions))
 
 
-def _parse_json_files(
-    warehouse: Warehouse, pending: DataFrame, feeds: Sequence[str], run_id: str
-) -> DataFrame:
-    cut = records.payload_items(pending.where(F.col("feed").isin(*feeds)), bronze_rows.FILE_COLUMNS)
+def _write_manifest(warehouse: Warehouse, run_id: str, stage: str) -> None:
+    of_stage = (F.col("parse_run_id") == run_id) & (F.col("is_recovered") == (stage == RECOVERY_STAGE))
+    statuses = warehouse.table(layers.BRONZE_FILE_STATUS).read()
+    parsed = warehouse.write_manifest_files(run_id, stage, statuses.where(of_stage))
+    totals = parsed.agg(
+        F.count("*").alias("files_parsed"),
+        F.count_if(F.col("parse_status") == "ERROR").alias("files_failed"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ROW_COUNTS),
+    )
+    warehouse.finish_stage(run_id, stage, totals)
+
+
+def _parse_json_files(warehouse: Warehouse, lines: DataFrame, feeds: Sequence[str], run_id: str) -> DataFrame:
+    cut = records.payload_items(lines, bronze_rows.FILE_COLUMNS)
     items = checkpointed(records.with_verdicts(cut)).withColumn("run_id", F.lit(run_id))
     accepted = items.where(F.col("reason").isNull())
     rejected = items.where(F.col("reason").isNotNull()).withColumnRenamed("item_text", "raw_text")
@@ -168,15 +254,16 @@ def _parse_json_files(
 def _store_versions(warehouse: Warehouse, accepted: DataFrame, feed: str) -> DataFrame:
     record_table, row_table = map(warehouse.table, FEED_TABLES[feed])
     typed, derive = bronze_rows.typed_records(accepted, feed), partial(bronze_rows.versioned_rows, feed=feed)
-    months = merge_batch(typed, record_table, row_table, derive, bronze_rows.id_parts(feed))
-    return row_table.read(months).select("file_id", "version")
+    days = merge_batch(typed, record_table, row_table, derive, bronze_rows.id_parts(feed))
+    return row_table.read(days).select("file_id", "version")
 
 
 def _load_futures_reports(
     warehouse: Warehouse, pending: DataFrame, headers: Mapping[str, str], run_id: str
 ) -> DataFrame:
     reports = pending.where(F.col("feed") == FUTURES)
-    lines = futures.report_rows(reports, ["file_id", "file_path", "partition_path"], headers)
+    readable = spread(reports.where(F.col("payload_state") == "ok")).withColumn("payload", F.col("raw_payload"))
+    lines = futures.report_rows(readable, ["file_id", "file_path", "partition_path"], headers)
     rows = checkpointed(lines).withColumns(
         {
             "row_id": stable_id("file_id", "record_index"),
@@ -185,7 +272,7 @@ def _load_futures_reports(
         }
     )
     warehouse.table(layers.BRONZE_FUTURES_ROWS).append_new(rows)
-    return futures.load_results(reports, rows)
+    return futures.load_results(reports.where(F.col("part_no") == 0), rows)
 
 
 def _versions_of(
@@ -197,7 +284,7 @@ def _versions_of(
     run_id: str | None,
 ) -> DataFrame:
     warehouse, run_id = Warehouse(spark, output_dir), run_id or new_run_id()
-    register_files(warehouse, read_feeds(spark, data_dir, [feed]), run_id)
+    register_files(warehouse, read_feeds(spark, data_dir, [feed]), run_id, [feed])
     parse_files(warehouse, run_id, [feed])
     _, row_table = FEED_TABLES[feed]
     return (
@@ -211,4 +298,13 @@ def _versions_of(
     )
 
 
-JOBS = (parse_price_files, parse_trade_files, parse_weather_files, load_futures_files, parse_manifest)
+JOBS = (
+    parse_price_files,
+    parse_trade_files,
+    parse_weather_files,
+    load_futures_files,
+    load_futures_archives,
+    load_oversize_files,
+    recover_oversize_files,
+    parse_manifest,
+)

@@ -10,30 +10,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandicast.defaults import LAST_LOAD
-from mandicast.feeds import ALL_FEEDS, PRICES, TRADES, WEATHER
+from mandicast.feeds import ALL_FEEDS, JSON_FEEDS, PRICES, TRADES, WEATHER
 from mandicast.functions.text import lookup
-from mandicast.operators.files import IDENTITY_RULES, checksum, registry_entries
+from mandicast.operators.files import IDENTITY_RULES, MAX_PAYLOAD_BYTES, registry_entries
 from mandicast.operators.frames import first_by, union_batches
 from mandicast.plans.files import read_feeds
-from mandicast.session import broadcast_if_small, concurrently, spread
-from mandicast.sources.layers import BRONZE_FILES, feed_partitions
-from mandicast.sources.storage import Warehouse, folder_name, new_run_id
+from mandicast.session import broadcast_if_small, checkpointed, concurrently
+from mandicast.sources.contents import with_digests
+from mandicast.sources.layers import BRONZE_FILES, BRONZE_SKIPPED_FILES, feed_partitions
+from mandicast.sources.storage import Partitions, Warehouse, new_run_id
 
 STAGE = "register"
 
-_RUN_NUMBERS = {"run-1": 1, "run-2": 2}
+_SIGHTING = list(BRONZE_SKIPPED_FILES.key)
+
+
+def read_registry(warehouse: Warehouse, partitions: Partitions | None = None) -> DataFrame:
+    """One row per registered file, with the first part of its payload."""
+    return warehouse.table(BRONZE_FILES).read(partitions).where(F.col("part_no") == 0)
 
 
 def register_files(
-    warehouse: Warehouse, files: DataFrame, run_id: str, identity_rule: str = "path"
+    warehouse: Warehouse,
+    files: DataFrame,
+    run_id: str,
+    feeds: Sequence[str] = ALL_FEEDS,
+    identity_rule: str = "path",
+    rehash: bool = False,
+    max_payload_bytes: int = MAX_PAYLOAD_BYTES,
 ) -> DataFrame:
-    """Register those of the listed files that are new, write the manifest, and return its totals."""
-    registry, run_id = warehouse.table(BRONZE_FILES), folder_name(run_id)
-    files = files.withColumn("checksum", checksum(identity_rule))
-    entries = registry_entries(spread(_new_files(files, registry.read())))
-    registry.append(entries.withColumn("run_id", F.lit(run_id)))
+    """Register those of the listed files of ``feeds`` that are new, write the manifest, and return its totals.
 
-    added = registry.read([f"{feed}/run_id={run_id}" for feed in feed_partitions(ALL_FEEDS)])
+    A file whose path, size and time are known is skipped unopened, unless ``rehash`` is set.
+    """
+    if identity_rule not in IDENTITY_RULES:
+        raise ValueError(f"unknown identity rule {identity_rule!r}; use one of {tuple(IDENTITY_RULES)}")
+    run_no = lookup({feed: warehouse.run_number(run_id, feed) for feed in feeds}, "feed", "int")
+    registered, skipped = read_registry(warehouse, feed_partitions(feeds)), warehouse.table(BRONZE_SKIPPED_FILES)
+    seen = registered.select(*_SIGHTING).union(skipped.read(feed_partitions(feeds)).select(*_SIGHTING))
+    opened = with_digests(files if rehash else files.join(seen, _SIGHTING, "left_anti"))
+    checksum = F.col(IDENTITY_RULES[identity_rule]).alias("checksum")
+    opened = checkpointed(opened.select(*_SIGHTING, "feed", "file_id", checksum))
+
+    # Of several new files with one checksum, the first path counts.
+    identity = ["feed", "checksum"]
+    new = first_by(opened.join(registered, identity, "left_anti"), identity, ["file_path"])
+    new = broadcast_if_small(new.select("file_path", "file_id", "checksum"))
+    entries = registry_entries(files.join(new, "file_path"), max_payload_bytes)
+    known = opened.join(new, "file_path", "left_anti").join(seen, _SIGHTING, "left_anti")
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.table(BRONZE_FILES).append(entries.withColumns({"run_id": F.lit(run_id), "run_no": run_no})),
+        lambda: skipped.append(known),
+    )
+
+    added = read_registry(warehouse, [f"{feed}/run_id={run_id}" for feed in feed_partitions(feeds)])
     outcomes = warehouse.write_manifest_files(run_id, STAGE, _file_outcomes(files, added))
     ingested = F.col("outcome") == "ingested"
     totals = outcomes.groupBy("feed").agg(
@@ -46,6 +77,18 @@ def register_files(
     return warehouse.finish_stage(run_id, STAGE, totals)
 
 
+def register_in_two_runs(
+    warehouse: Warehouse, files: DataFrame, feeds: Sequence[str], cutoff: datetime, identity_rule: str = "path"
+) -> DataFrame:
+    """Register the files from before ``cutoff``, then all, and return both runs' totals under ``run_no`` 1 and 2."""
+    scans = {"before": files.where(F.col("modified_at") < cutoff), "after": files}
+    totals = (
+        register_files(warehouse, scan, f"{name}-{cutoff:%Y%m%dT%H%M%S}", feeds, identity_rule)
+        for name, scan in scans.items()
+    )
+    return union_batches(each.withColumn("run_no", F.lit(run_no)) for run_no, each in enumerate(totals, 1))
+
+
 def register_landed_files(
     spark: SparkSession,
     data_dir: str,
@@ -54,13 +97,14 @@ def register_landed_files(
     feeds: Sequence[str] = ALL_FEEDS,
     identity_rule: str = "path",
     modified_since: datetime | None = None,
+    rehash: bool = False,
 ) -> DataFrame:
     """One ingest run: register the new files of all feeds, and count the outcomes per feed.
 
-    Every file is read for its checksum, except those from before ``modified_since``.
+    Only files with a new path, size or time are opened. ``rehash`` opens all, to find what changed in place.
     """
-    files = read_feeds(spark, data_dir, feeds, modified_since)
-    return register_files(Warehouse(spark, output_dir), files, run_id or new_run_id(), identity_rule)
+    warehouse, files = Warehouse(spark, output_dir), read_feeds(spark, data_dir, feeds, modified_since)
+    return register_files(warehouse, files, run_id or new_run_id(), feeds, identity_rule, rehash)
 
 
 def register_price_files(
@@ -102,27 +146,13 @@ def ingest_manifest(
     root, files = Warehouse(spark, output_dir), read_feeds(spark, data_dir)
 
     def ingest(rule: str) -> DataFrame:
-        totals = _run_twice(Warehouse(spark, root.path(f"by_{rule}")), files, cutoff, rule)
+        totals = register_in_two_runs(Warehouse(spark, root.path(f"by_{rule}")), files, tuple(JSON_FEEDS), cutoff, rule)
         counts = (name for name in totals.columns if name not in ("feed", "run_no"))
         return totals.select("feed", F.lit(rule).alias("identity_rule"), "run_no", *counts)
 
     return union_batches(concurrently(spark, *(partial(ingest, rule) for rule in IDENTITY_RULES)))
 
 
-def _new_files(files: DataFrame, registered: DataFrame) -> DataFrame:
-    """The files whose checksum their feed hasn't registered. Of several with one, the first path counts.
-
-    That is decided on checksums alone, so no known file is shuffled or unpacked. The bound on the time
-    reaches the scan, which then doesn't open the older files a second time.
-    """
-    identity = ["feed", "checksum"]
-    unknown = files.select("file_path", "modified_at", *identity).join(registered, identity, "left_anti")
-    new = broadcast_if_small(first_by(unknown, identity, ["file_path"]).drop(*identity))
-    (oldest,) = new.agg(F.unix_micros(F.min("modified_at"))).first()
-    recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
-    return recent.join(new, "file_path", "left_semi")
-
-
 def _file_outcomes(scanned: DataFrame, added: DataFrame) -> DataFrame:
     details = added.select("file_path", "file_id", "payload_state", "row_count")
     is_skipped = F.col("file_id").isNull()
@@ -134,23 +164,12 @@ def _file_outcomes(scanned: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
-def _run_twice(
-    warehouse: Warehouse, files: DataFrame, cutoff: datetime, identity_rule: str = "path"
-) -> DataFrame:
-    scans = (files.where(F.col("modified_at") < cutoff), files)
-    return union_batches(
-        register_files(warehouse, scan, run_id, identity_rule).withColumn("run_no", F.lit(run_no))
-        for (run_id, run_no), scan in zip(_RUN_NUMBERS.items(), scans)
-    )
-
-
 def _registry_after_two_runs(
     spark: SparkSession, data_dir: str, output_dir: str | None, feed: str, cutoff: datetime
 ) -> DataFrame:
     warehouse = Warehouse(spark, output_dir)
-    _run_twice(warehouse, read_feeds(spark, data_dir, [feed]), cutoff)
-    entries = warehouse.table(BRONZE_FILES).read().where(F.col("feed") == feed)
-    return entries.withColumn("run_no", lookup(_RUN_NUMBERS, "run_id", "int"))
+    register_in_two_runs(warehouse, read_feeds(spark, data_dir, [feed]), [feed], cutoff)
+    return read_registry(warehouse, feed_partitions([feed]))
 
 
 JOBS = (

@@ -20,24 +20,6 @@ from mandicast.sources.tables import WEATHER_READINGS
 IMPUTATION_METHOD = "carry_forward"
 
 
-def store_silver(
-    warehouse: Warehouse,
-    current_prices: DataFrame,
-    current_trades: DataFrame,
-    futures_quotes: DataFrame,
-    current_weather: DataFrame,
-    markets: DataFrame,
-) -> None:
-    """Rebuild all four silver tables, side by side."""
-    concurrently(
-        warehouse.spark,
-        lambda: store_silver_prices(warehouse, current_prices, markets),
-        lambda: store_silver_trades(warehouse, current_trades, markets),
-        lambda: store_silver_futures(warehouse, futures_quotes),
-        lambda: store_silver_weather(warehouse, current_weather, current_weather, markets),
-    )
-
-
 def store_silver_prices(warehouse: Warehouse, current: DataFrame, markets: DataFrame) -> None:
     """Rebuild the silver price table from current prices, and report those of unknown markets."""
     needed = current.select("landed_at", *PRICE_KEY, *PRICE_MEASURES)

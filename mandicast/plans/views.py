@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandicast.defaults import FEATURE_VERSION
-from mandicast.operators import features, markets, prices, reports, weather
-from mandicast.session import checkpointed, concurrently, spread
+from mandicast.operators import features, lineage, markets, prices, reports, weather
+from mandicast.session import broadcast_if_small, checkpointed, concurrently, spread
 from mandicast.sources import tables
 from mandicast.sources.layers import MARKET_MASTER
 from mandicast.sources.storage import TableSpec, Warehouse
@@ -30,6 +30,7 @@ class Views:
     """What the input tables amount to; with ``landed_before``, what they did at that moment.
 
     With a ``warehouse``, rows are matched to its market master as well as to the ``markets`` table.
+    Futures have no landing time, and are cut off by ``traded_through`` instead.
     """
 
     def __init__(
@@ -38,17 +39,21 @@ class Views:
         data_dir: str,
         warehouse: Warehouse | None = None,
         landed_before: datetime | None = None,
+        traded_through: date | None = None,
     ) -> None:
         self._spark = spark
         self._data_dir = data_dir
         self._warehouse = warehouse
         self._landed_before = landed_before
+        self._traded_through = traded_through
 
     def table(self, spec: TableSpec) -> DataFrame:
         """An input table, without the rows that landed too late."""
         rows = tables.read_table(self._spark, self._data_dir, spec)
         if self._landed_before and "landed_at" in spec.schema.names:
             return rows.where(F.col("landed_at") < self._landed_before)
+        if self._traded_through and spec is tables.FUTURES_QUOTES:
+            return rows.where(F.col("trade_date") <= self._traded_through)
         return rows
 
     @cached_property
@@ -112,3 +117,25 @@ class Views:
         """The gold rows. Their two sides each start with small probing jobs, which run side by side."""
         sides = concurrently(self._spark, lambda: self.filled_prices, lambda: self.clean_weather)
         return features.gold_rows(*sides, feature_version)
+
+
+class SeriesViews(Views):
+    """The views of only some ``series``, which have the columns of a series and of its group.
+
+    Other reports and readings are dropped at the scan, before anything is typed or shuffled.
+    """
+
+    def __init__(self, warehouse: Warehouse, data_dir: str, series: DataFrame, places: DataFrame) -> None:
+        super().__init__(warehouse.spark, data_dir, warehouse)
+        self.places = checkpointed(places.join(series, "market_id", "left_semi"))
+        self._groups = broadcast_if_small(series.select(*lineage.SERIES_GROUP).distinct())
+
+    def table(self, spec: TableSpec) -> DataFrame:
+        rows = super().table(spec)
+        if spec is tables.WEATHER_READINGS:
+            return rows.join(broadcast_if_small(self.places), ["lat", "lon"], "left_semi").select(*rows.columns)
+        if spec not in (tables.PRICE_REPORTS, tables.TRADE_REPORTS):
+            return rows
+        names = ("market_name", "commodity_name") if spec is tables.PRICE_REPORTS else ("apmc", "commodity")
+        grouped = rows.withColumns(lineage.series_group(*names))
+        return grouped.join(self._groups, list(lineage.SERIES_GROUP), "left_semi").select(*rows.columns)

@@ -45,11 +45,20 @@ def one_file_per_folder(spark: SparkSession, pattern: str) -> list[str]:
     return [files.next().getPath().toString() for files in listings if files.hasNext()]
 
 
+def change_marks(spark: SparkSession, pattern: str) -> list[str]:
+    """Each folder that matches a glob pattern, with facts that change whenever a file in it is added or replaced."""
+    file_system, hadoop_path = _open(spark, pattern)
+    return sorted(
+        f"{folder.getPath()} {folder.getModificationTime()} {file_system.getContentSummary(folder.getPath())}"
+        for folder in file_system.globStatus(hadoop_path) or ()
+    )
+
+
 def open_in_task(qualified: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file system of a ``qualified_path`` and the path on it, for Python code that runs in a task."""
     return arrow_fs.FileSystem.from_uri(quote(qualified.replace("s3a:", "s3:", 1), safe="/:@"))
 
 
 def _open(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -101,7 +101,15 @@ COLUMN_MEANINGS = {
     "size_bytes": "Stored size of the file",
     "data_format": "json, jsonl or csv",
     "payload_state": "ok, too_large or read_error",
-    "raw_payload": "The file's whole text, or a marker if it couldn't be read",
+    "raw_payload": "The file's text or one part of it, or a marker if it couldn't be read",
+    "part_no": "Place of this part of the payload, from 0",
+    "is_last_part": "Whether the payload ends with this part",
+    "lines_before": "Lines in the earlier parts of the payload",
+    "records_before": "Records in the earlier parts of the payload",
+    "header_line": "Header of the CSV file that this later part belongs to",
+    "run_no": "Place of the run that added the file among its feed's ingest runs, from 1",
+    "is_recovered": "Whether the file was too large for the registry, and was loaded from the volume instead",
+    "fetch_id": "Id of the response that the record was landed from, if it says so",
     "row_count": "Number of lines or array elements in the file",
     "partition_path": "Suggested storage path for the file's rows",
     "partition_hint": "Suggested storage path for the row",

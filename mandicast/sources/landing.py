@@ -1,38 +1,39 @@
-"""The landing volume as a DataFrame of ``file_path``, ``modified_at``, ``size_bytes``, ``file_bytes``.
+"""The landing volume as a DataFrame of ``file_path``, ``modified_at`` and ``size_bytes``.
 
-Paths are relative to the volume, like ``/landing/prices/c01/2025/Aug/2025-08-07.jsonl``, so a file
-keeps its identity wherever the volume is mounted.
+``contents`` reads the files behind such rows. Paths are relative to the volume, like
+``/landing/prices/c01/2025/Aug/2025-08-07.jsonl``, so a file keeps its identity wherever the volume is mounted.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 from functools import partial
-from urllib.parse import quote
+from itertools import groupby
+from operator import itemgetter
+from posixpath import dirname
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
+from pyarrow.fs import FileSelector, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mandicast.functions.paths import has_ending
 from mandicast.session import checkpointed
-from mandicast.sources.filesystem import path_exists, qualified_path
+from mandicast.sources.filesystem import make_folder, open_in_task, path_exists, qualified_path
 from mandicast.sources.storage import no_rows
-from mandicast.sources.tables import ANY_AGE, LANDED_FILES, read_stream, read_table, table_path
+from mandicast.sources.tables import LANDED_FILES, read_stream, read_table, table_path
 
 # The helpers travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LANDING_SCHEMA = "file_path string, modified_at timestamp, size_bytes bigint, file_bytes binary"
+_LISTING = "file_path string, modified_at timestamp, size_bytes bigint"
 
-# A larger file is listed without its content, which wouldn't safely fit in one row.
-LARGEST_READ_BYTES = 2**30
-
-# Tree, feed and collector folders are listed level by level; one task walks each folder below them.
-_SHARED_LEVELS = 3
+# Tree, feed, collector and year folders are listed level by level; one task walks each folder below them.
+_SHARED_LEVELS = 4
 
 
 def read_landing(
@@ -51,16 +52,22 @@ def read_landing(
 def scan_volume(
     spark: SparkSession, volume: str, folder: str = "/", endings: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Scan a folder of the volume at any depth. Files with other endings are never opened."""
-    root = qualified_path(spark, volume).rstrip("/")
+    """List a folder of the volume at any depth, in tasks, without opening a file.
+
+    Spark's file sources would list on the coordinator, and leave out empty files and names that begin with ``_``
+    or a dot. An empty file is the trace of a failed download, so it has to show up in the registry.
+    """
+    root, top = qualified_path(spark, volume).rstrip("/"), folder.rstrip("/")
     if not path_exists(spark, root):
         raise FileNotFoundError(f"no landing volume at {volume}")
     if not path_exists(spark, root + folder):
-        return no_rows(spark, LANDING_SCHEMA)
-    reader = spark.read.format("binaryFile").options(**_scan_options(endings))
-    files = _as_landed(reader.load(root + folder), root)
-    files = files.where(F.col("size_bytes").between(1, LARGEST_READ_BYTES))
-    return files.unionByName(checkpointed(_named(_files_without_content(spark, root, folder), endings)))
+        return no_rows(spark, f"{_LISTING}, volume string")
+    entries = spark.range(1, numPartitions=1).select(F.lit(top).alias("file_path")).to(StructType.fromDDL(_LISTING))
+    for level in range(min(top.count("/"), _SHARED_LEVELS), _SHARED_LEVELS + 1):
+        entries = entries.mapInArrow(partial(_open_folders, root=root, recursive=level == _SHARED_LEVELS), _LISTING)
+        if level < _SHARED_LEVELS:
+            entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return checkpointed(_named(entries, endings)).withColumn("volume", F.lit(root))
 
 
 def stream_snapshots(
@@ -70,14 +77,18 @@ def stream_snapshots(
     return _with_sizes(read_stream(spark, inbox, LANDED_FILES, files_per_batch))
 
 
-def stream_volume(
-    spark: SparkSession, volume: str, folder: str = "/", endings: tuple[str, ...] = ()
-) -> DataFrame:
-    """A stream of the files that land on the volume. Spark's file stream leaves out empty ones."""
-    root = qualified_path(spark, volume).rstrip("/")
-    reader = spark.readStream.format("binaryFile").options(maxFileAge=ANY_AGE, **_scan_options(endings))
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _as_landed(reader.schema(schema).load(root + folder), root)
+def write_landed(records: DataFrame, volume: str, order: Sequence[str]) -> None:
+    """Write each ``record``, a JSON text, to the file of the volume at its ``file_path``, in ``order``.
+
+    Spark's writers choose their own file names, but here the name carries the day or the place. A ``.jsonl.gz``
+    file gets compressed lines, and any other an array. A file takes the place of an older one only once it is
+    complete, so a repeated or lost task does no harm.
+    """
+    spark = records.sparkSession
+    make_folder(spark, volume)
+    lines = records.repartition("file_path").sortWithinPartitions("file_path", *order).select("file_path", "record")
+    write = partial(_write_files, root=qualified_path(spark, volume).rstrip("/"))
+    lines.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
 
 
 def _with_sizes(snapshot: DataFrame) -> DataFrame:
@@ -89,47 +100,35 @@ def _named(files: DataFrame, endings: tuple[str, ...]) -> DataFrame:
     return files.where(has_ending("file_path", endings)) if endings else files
 
 
-def _scan_options(endings: tuple[str, ...]) -> dict[str, str]:
-    names = f"*{{{','.join(endings)}}}" if endings else "*"
-    return {"recursiveFileLookup": "true", "pathGlobFilter": names}
-
-
-def _as_landed(files: DataFrame, root: str) -> DataFrame:
-    return files.select(
-        F.substr("path", F.lit(len(root) + 1)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def _files_without_content(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The files that Spark's binary source can't deliver: empty ones, and huge ones.
-
-    An empty file is the trace of a failed download, so it has to show up in the registry.
-    """
-    schema = "file_path string, modified_at timestamp, size_bytes bigint"
-    entries = spark.createDataFrame([(folder.rstrip("/"), None, None)], schema)
-    for level in range(min(folder.rstrip("/").count("/"), _SHARED_LEVELS), _SHARED_LEVELS + 1):
-        descend = partial(_open_folders, root=root, recursive=level == _SHARED_LEVELS)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
-        entries = entries.mapInArrow(descend, schema)
-    return entries.withColumn("file_bytes", F.when(F.col("size_bytes") == 0, F.lit(b"")))
-
-
 def _open_folders(
     batches: Iterator[pa.RecordBatch], root: str, recursive: bool
 ) -> Iterator[pa.RecordBatch]:
     """Pass files through, and replace each folder (an entry without a size) by what it holds."""
-    volume, base = arrow_fs.FileSystem.from_uri(quote(root.replace("s3a:", "s3:", 1), safe="/:@"))
+    volume, base = open_in_task(root)
     for batch in batches:
         yield batch.filter(batch["size_bytes"].is_valid())
-        for folder in batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist():
-            entries = volume.get_file_info(arrow_fs.FileSelector(base + folder, recursive=recursive))
-            unread = [entry for entry in entries if entry.is_file and not 0 < entry.size <= LARGEST_READ_BYTES]
-            unopened = [] if recursive else [entry for entry in entries if entry.type == arrow_fs.FileType.Directory]
-            listing = [
-                {"file_path": entry.path[len(base) :], "modified_at": entry.mtime, "size_bytes": entry.size}
-                for entry in unread + unopened
-            ]
+        folders = batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist()
+        while folders:
+            listing = []
+            for entry in volume.get_file_info(FileSelector(base + folders.pop())):
+                path, is_folder = entry.path[len(base) :], entry.type == FileType.Directory
+                if is_folder and recursive:
+                    folders.append(path)
+                elif is_folder or entry.is_file:
+                    listing.append({"file_path": path, "modified_at": entry.mtime, "size_bytes": entry.size})
             yield pa.RecordBatch.from_pylist(listing, batch.schema)
+
+
+def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    (volume, base), count = open_in_task(root), 0
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for count, (path, own) in enumerate(groupby(rows, itemgetter(0)), 1):
+        folder, as_lines = dirname(base + path), path.endswith(".jsonl.gz")
+        unfinished = f"{folder}/{uuid.uuid4().hex}.unfinished"
+        volume.create_dir(folder)
+        with volume.open_output_stream(unfinished, "gzip" if as_lines else None, buffer_size=2**16) as sink:
+            for number, (_, record) in enumerate(own):
+                sink.write((f"{record}\n" if as_lines else f"{',' if number else '['}\n{record}").encode())
+            sink.write(b"" if as_lines else b"\n]\n")
+        volume.move(unfinished, base + path)
+    yield pa.record_batch({"files": [count]})

@@ -1,7 +1,7 @@
 """The stored tables of the bronze, master, silver, gold and metadata layers.
 
-Tables of daily rows are partitioned by ``year_month``. Every key holds the date, so a correction
-stays in its partition, and a load rewrites only the months that it touches.
+Tables that are appended to or rebuilt are partitioned by ``year_month``, and those that corrections rewrite by
+day. Every key holds the date, so a correction stays in its partition, and a load rewrites only what it touches.
 """
 
 from __future__ import annotations
@@ -9,11 +9,20 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
+import numpy as np
+
 from mandicast.feeds import PRICE_MEASURES, TRADE_MEASURES, WEATHER_MEASURES
+from mandicast.sources.payloads import PART_COLUMNS
 from mandicast.sources.storage import TableSpec
 from mandicast.sources.tables import PRICE_REPORTS, columns_of
 
 WRITE_TIME = "current_timestamp()"
+# Readers take a row group in at once, so rows of megabytes need small groups whose size is checked often.
+LONG_ROWS = {
+    "parquet.block.size": str(2**23),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+}
 
 _PRICES = columns_of(PRICE_MEASURES, "double")
 _TRADES = columns_of(TRADE_MEASURES, "double")
@@ -29,14 +38,19 @@ def feed_partitions(feeds: Iterable[str]) -> list[str]:
     return [f"feed={feed}" for feed in feeds]
 
 
-def with_adjacent_months(partitions: Iterable[str], step: int) -> list[str]:
-    """Monthly partitions together with the month before (``step`` -1) or after (1) each."""
-    months = set(partitions)
-    for name in list(months):
-        year, month = map(int, name.removeprefix("year_month=").split("-"))
-        year, index = divmod(year * 12 + month - 1 + step, 12)
-        months.add(f"year_month={year:04}-{index + 1:02}")
-    return sorted(months)
+def months_of(partitions: Iterable[str]) -> set[str]:
+    """The monthly partitions that hold the days of these daily ones."""
+    return {f"year_month={partition.split('=')[1][:7]}" for partition in partitions}
+
+
+def with_shifted_days(partitions: Iterable[str], step: int) -> list[str]:
+    """Daily partitions together with the one that lies ``step`` days after each."""
+    named = (partition.split("=") for partition in partitions)
+    return sorted({f"{column}={np.datetime64(day) + shift}" for column, day in named for shift in (0, step)})
+
+
+def _daily(name: str, purpose: str, columns: str, key: tuple[str, ...], day: str = "date_utc", **layout) -> TableSpec:
+    return TableSpec(name, purpose, columns, key, partition_by=(day,), **layout)
 
 
 def _monthly(
@@ -64,7 +78,7 @@ def _bronze_pair(
     kind: str, columns: str, day: str, sort_by: tuple[str, ...]
 ) -> tuple[TableSpec, TableSpec]:
     """A feed's append-only table of accepted records, and the versions that are derived from it."""
-    shared = f"""file_id string NOT NULL, file_path string NOT NULL, modified_at timestamp NOT NULL,
+    shared = f"""file_id string NOT NULL, file_path string NOT NULL, landed_at timestamp NOT NULL, fetch_id bigint,
         source_row_number int NOT NULL, country string, {columns}, year int, month int, day int,
         has_nulls boolean, is_complete boolean, null_field_count int, run_id string NOT NULL,
         created_at timestamp"""
@@ -77,9 +91,10 @@ def _bronze_pair(
         partition_hint string""",
         key=("file_id", "source_row_number"),
         day=day,
+        sort_by=(day, "file_id", "source_row_number"),
         defaults=defaults,
     )
-    rows = _monthly(
+    rows = _daily(
         f"bronze_{kind}_rows",
         f"One row per version of each {kind} record; unchanged repeats are left out",
         f"""row_id string NOT NULL, {shared}, record_hash string NOT NULL, version int,
@@ -95,29 +110,37 @@ def _bronze_pair(
 # Partitioned by run, so that parsing reads the payloads of unfinished runs only.
 BRONZE_FILES = TableSpec(
     "bronze_files",
-    "The registry of landed files of all feeds, each with its whole payload",
-    """file_id string NOT NULL, checksum string NOT NULL, file_path string NOT NULL,
+    "The registry of landed files of all feeds, each with its whole payload; a long one takes several parts",
+    f"""file_id string NOT NULL, checksum string NOT NULL, file_path string NOT NULL,
     file_name string NOT NULL, size_bytes bigint, modified_at timestamp, year int, month int,
     reported_date date, data_format string, payload_state string, raw_payload string, row_count int,
     partition_path string, country string, state_name string, district_name string,
     apmc_raw string, apmc_norm string, commodity_name string, trade_status string,
     commodity_uom string, place_name_raw string, place_name_norm string, lat double, lon double,
-    lat_tile double, lon_tile double, geo_type string, ingest_ts timestamp,
+    lat_tile double, lon_tile double, geo_type string, ingest_ts timestamp, {PART_COLUMNS}, run_no int,
     feed string NOT NULL, run_id string NOT NULL""",
-    key=("file_id",),
+    key=("file_id", "part_no"),
     partition_by=("feed", "run_id"),
-    sort_by=("file_path",),
+    sort_by=("file_path", "part_no"),
     defaults={"ingest_ts": WRITE_TIME},
+    options=LONG_ROWS,
+)
+BRONZE_SKIPPED_FILES = TableSpec(
+    "bronze_skipped_files",
+    "Files that were opened only to prove registered already, so that they needn't be opened again",
+    "file_path string NOT NULL, size_bytes bigint, modified_at timestamp, feed string NOT NULL",
+    key=("file_path", "size_bytes", "modified_at"),
+    partition_by=("feed",),
 )
 BRONZE_FILE_STATUS = TableSpec(
     "bronze_file_status",
     "The registry's parse results, kept apart so that recording one rewrites no payload",
     """file_id string NOT NULL, parse_status string NOT NULL, skip_reason string,
     rows_inserted bigint, rows_updated bigint, rows_skipped bigint, rows_rejected bigint,
-    parse_run_id string NOT NULL, parsed_at timestamp, feed string NOT NULL""",
+    is_recovered boolean, parse_run_id string NOT NULL, parsed_at timestamp, feed string NOT NULL""",
     key=("file_id",),
     partition_by=("feed",),
-    defaults={"parsed_at": WRITE_TIME},
+    defaults={"is_recovered": "false", "parsed_at": WRITE_TIME},
 )
 BRONZE_QUARANTINE = TableSpec(
     "bronze_quarantine",
@@ -178,10 +201,11 @@ PRICE_REPORT_LOG = _monthly(
     commodity_group string, {_PRICES}""",
     key=("report_id",),
     day="reported_date",
+    sort_by=("reported_date", "report_id"),
 )
 # The label stream keeps its own log, so that it needn't keep pace with the history.
 LABEL_REPORT_LOG = replace(PRICE_REPORT_LOG, name="bronze_label_report_log")
-PRICE_HISTORY = _monthly(
+PRICE_HISTORY = _daily(
     "bronze_price_history",
     "One row per version of each reported price",
     f"""report_id bigint NOT NULL, landed_at timestamp NOT NULL, {_PRICE_KEY}, {_PRICES},
@@ -202,8 +226,9 @@ WEATHER_READING_LOG = _monthly(
     f"""reading_id bigint NOT NULL, landed_at timestamp NOT NULL, lat double NOT NULL,
     lon double NOT NULL, date_utc date NOT NULL, file_path string NOT NULL, {_WEATHER}""",
     key=("reading_id",),
+    sort_by=("date_utc", "reading_id"),
 )
-CURRENT_WEATHER = _monthly(
+CURRENT_WEATHER = _daily(
     "bronze_current_weather",
     "The latest version of the weather of each point and day",
     f"""reading_id bigint NOT NULL, lat double NOT NULL, lon double NOT NULL,
@@ -221,6 +246,7 @@ MARKET_MASTER = TableSpec(
     partition_by=("country",),
     defaults={"created_at": WRITE_TIME, "country": "'IN'"},
 )
+RUN_MARKETS = replace(MARKET_MASTER, name="silver_markets", purpose="The markets that the last run matched its rows to")
 
 SILVER_PRICES = _monthly(
     "silver_prices_daily",
@@ -255,14 +281,14 @@ SILVER_WEATHER = _monthly(
     key=("market_id", "date_utc"),
     defaults={"data_source": "'weather'", "created_at": WRITE_TIME},
 )
-MODAL_PRICES = _monthly(
+MODAL_PRICES = _daily(
     "silver_modal_prices",
     "The modal price per market, crop and day, as kept current by the label stream",
     f"{_CROP_DAY}, price_value double",
     key=_CROP_DAY_KEY,
 )
 
-PRICE_LABELS = _monthly(
+PRICE_LABELS = _daily(
     "gold_price_labels",
     "Each modal price, and how it had changed 7 days later",
     f"{_CROP_DAY}, price_t double, price_t7 double, target_pct_change_7d double",
@@ -289,6 +315,22 @@ PREDICTIONS = _monthly(
     within=("model_version",),
     defaults={"scored_at": WRITE_TIME},
 )
+PREDICTION_HISTORY = TableSpec(
+    "gold_prediction_history",
+    "What was predicted on each scoring day, from what was known then; never changed afterwards",
+    f"""{_CROP_DAY}, target_date date, price_t double, predicted_change double, predicted_price double,
+    model_version string NOT NULL, scoring_day date NOT NULL""",
+    key=("scoring_day", *_CROP_DAY_KEY),
+    partition_by=("scoring_day",),
+)
+GOLD_LINEAGE = _monthly(
+    "gold_lineage",
+    "The landed files behind the price, label and weather of each gold row",
+    f"{_CROP_DAY}, role string NOT NULL, file_path string NOT NULL, file_id string, feature_version string NOT NULL",
+    key=("feature_version", *_CROP_DAY_KEY, "role", "file_path"),
+    within=("feature_version",),
+    sort_by=("file_path",),
+)
 
 TABLE_MANIFEST = TableSpec(
     "metadata_table_manifest",

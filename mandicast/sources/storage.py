@@ -6,13 +6,14 @@ is missing, or rewrite whole partitions. A table expects one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
-from posixpath import dirname
+from posixpath import basename, dirname
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mandicast.session import checkpointed, shared_folder
-from mandicast.sources.filesystem import make_folder, matching_paths, one_file_per_folder, path_exists
+from mandicast.sources.filesystem import change_marks, make_folder, matching_paths, one_file_per_folder, path_exists
 
 # Partitions are named by their folder below the table, like "feature_version=v1/year_month=2025-08".
 # A folder further up, like "feature_version=v1", stands for all partitions in it.
@@ -85,16 +86,20 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in."""
-        return list(self.partition_sizes(rows))
+        partitions = self._columns(rows, self.spec.partition_by).distinct()
+        return sorted(name for (name,) in partitions.select(self.partition_name()).collect())
 
-    def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
-        """How many of ``rows`` belong in each partition."""
-        sizes = self._columns(rows, self.spec.partition_by).groupBy(*self.spec.partition_by).count()
-        return dict(sorted(sizes.select(self._partition_name(), "count").collect()))
+    def partition_name(self) -> Column:
+        """The partition of a row that has the table's columns."""
+        levels = (
+            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
+            for name in self.spec.partition_by
+        )
+        return F.concat_ws("/", *levels)
 
     def rows_within(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
         """Those of ``rows`` that belong in one of the given innermost partitions."""
-        return self.conform(rows).where(self._partition_name().isin(list(partitions)))
+        return self.conform(rows).where(self.partition_name().isin(list(partitions)))
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
@@ -123,7 +128,7 @@ class Table:
     def replace(self, rows: DataFrame, partitions: Partitions = ("",)) -> None:
         """Make ``rows`` the whole content of the given partitions, by default of the table."""
         depth, old_files = len(self.spec.partition_by), []
-        for name in partitions if depth else ():
+        for name in partitions if depth and self.exists() else ():
             innermost = f"{self.path}/{name}" + "/*=*" * (depth - name.count("="))
             old_files += one_file_per_folder(self.spark, innermost)
         self.replace_partitions(rows)
@@ -142,13 +147,6 @@ class Table:
             values.append(f"CAST({value or 'NULL'} AS {column.dataType.simpleString()}) AS {name}")
         return rows.selectExpr(*values)
 
-    def _partition_name(self) -> Column:
-        levels = (
-            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
-            for name in self.spec.partition_by
-        )
-        return F.concat_ws("/", *levels)
-
     def _write(self, rows: DataFrame, mode: str) -> None:
         spec, rows = self.spec, self.conform(rows)
         if spec.dealing == "evenly":
@@ -206,6 +204,38 @@ class Warehouse:
         path = self.new_edition("manifests", run_id, stage, "totals")
         return write_json_lines(totals.withColumns(stamps), path).drop(*stamps)
 
+    def run_number(self, run_id: str, series: str) -> int:
+        """The place from 1 of a run among those of a series, such as one feed's ingest runs. A new id gets the next."""
+        folder = self.path("runs", series)
+        begun = [basename(path).partition("_")[2] for path in matching_paths(self.spark, f"{folder}/*")]
+        if run_id not in begun:
+            begun.append(folder_name(run_id))
+            make_folder(self.spark, f"{folder}/{len(begun):09}_{run_id}")
+        return begun.index(run_id) + 1
+
+    def state_of(
+        self, name: str, tables: Sequence[TableSpec], *facts: object, partition: str = "*=*"
+    ) -> tuple[str, ...]:
+        """The parts of a path that stays the same only while the tables are unchanged and the facts equal."""
+        marks = [change_marks(self.spark, f"{self.path(spec.name)}/{partition}") for spec in tables]
+        return "states", name, hashlib.sha256(repr((marks, facts)).encode()).hexdigest()
+
+    def rebuild_if_stale(
+        self, output: TableSpec, inputs: Sequence[TableSpec], build: Callable[[], object], *facts: object
+    ) -> None:
+        """Call ``build``, unless the tables and facts are just as they were when it last finished."""
+
+        def mark() -> str:
+            return self.path(*self.state_of(output.name, [*inputs, output], *facts))
+
+        if not path_exists(self.spark, mark()):
+            build()
+            make_folder(self.spark, mark())
+
+    def has_finished(self, stage: str) -> bool:
+        """Whether any run has finished that stage."""
+        return bool(matching_paths(self.spark, f"{self.path('manifests')}/*/{folder_name(stage)}/totals/*/_SUCCESS"))
+
     def is_finished(self, run_id: str, stage: str) -> bool:
         """Whether that stage of that run has finished."""
         return self.latest_edition("manifests", run_id, stage, "totals") is not None

@@ -1,89 +1,104 @@
-"""Cutting JSON text into records, strictly.
+"""Cutting JSON lines into records, strictly.
 
-Spark's own JSON functions accept text after the value, keep repeated keys, respell numbers and can't
-tell ``"12"`` from ``12``. Deciding what to quarantine needs all of that, so this one step uses
-Python's decoder, over Arrow batches. A record leaves it as a map of text, and is typed in the JVM.
+Spark's own JSON functions accept text after the value, keep repeated keys, respell numbers and can't tell
+``"12"`` from ``12``. Deciding what to quarantine needs all of that. So flat objects, which is what the feeds
+send, are recognised and taken apart by patterns in the JVM. Only a part of a file that has any other line goes
+to Python's decoder. Either way a record comes out as a map of text.
 """
 
 from __future__ import annotations
 
-import json
-import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import islice
+from io import StringIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
+
+from mandicast.sources.json_decoding import Document, Number, on_one_line, record_fields
 
 # The helpers travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ROWS_PER_BATCH = 10_000
-_JSON_SPACE = " \t\r\n"
-_BETWEEN_VALUES = re.compile(r"[ \t\r\n,:]*")
-_LINE_BREAK = re.compile(r"[\r\n][ \t\r\n]*")
-_SURROGATE_ESCAPE = re.compile(r"\\u[dD][89a-fA-F]")
+# All repeats are possessive, so matching takes neither backtracking nor a deep stack.
+_GAP = r"[ \t\r]*+"
+_NAME = r'[^"\\\x00-\x1f]*+'
+_STRING = rf'"{_NAME}(?:\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F])[0-9a-fA-F]{{4}}){_NAME})*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_MEMBER = rf'"({_NAME})"{_GAP}:{_GAP}({_STRING}|{_NUMBER}|true|false|null)'
+_FLAT_OBJECT = rf'\{{{_GAP}(?:{_MEMBER}{_GAP}(?:,{_GAP}(?=")|(?=\}})))*+\}}'
+_FLAT_LINES = rf"\A[ \t\r\n]*+(?:{_FLAT_OBJECT}{_GAP}(?:\n[ \t\r\n]*+|\z))*+\z"
 
 _FIELDS = pa.map_(pa.string(), pa.string())
-_ITEM = pa.schema(
-    [
-        ("line_index", pa.int32()),
-        ("record_no", pa.int32()),
-        ("item_text", pa.string()),
-        ("fields", _FIELDS),
-        ("non_numbers", pa.list_(pa.string())),
-    ]
+_ITEMS = pa.list_(
+    pa.struct(
+        {
+            "line_index": pa.int32(),
+            "record_no": pa.int32(),
+            "item_text": pa.string(),
+            "fields": _FIELDS,
+            "non_numbers": pa.list_(pa.string()),
+        }
+    )
 )
 
-
-def json_items(
-    texts: DataFrame, text: Column, as_lines: Column, keep: Sequence[str], envelopes: Sequence[str] = ()
-) -> DataFrame:
-    """Cut each text into items, which carry the columns ``keep`` of their row.
-
-    A text is JSON lines where ``as_lines`` is true. Otherwise it is one document, whose records are
-    the elements of an array, else of the first array named in ``envelopes``, else the value itself.
-
-    * A record has a ``record_no`` from 1, and its ``item_text`` on one line. An object also has its
-      ``fields`` as text, and ``non_numbers`` names those that aren't JSON numbers.
+_FLAT_ITEMS = r"""transform(
+    filter(transform(split(payload, '\n'), (text, place) -> struct(text, place)), line -> contains(line.text, '{')),
+    (line, rank) -> named_struct(
+        'line_index', line.place, 'record_no', rank + 1, 'item_text', regexp_replace(line.text, r'\r[ \t\r]*', ''),
+        'fields', NULL, 'non_numbers', NULL))"""
+_LAST_OF_EACH_NAME = """if(size(array_distinct(names)) = size(names), arrays_zip(names, written),
+    filter(arrays_zip(names, written),
+        (member, at) -> NOT array_contains(slice(names, at + 2, size(names)), member.names)))"""
+_FLAT_FIELDS = r"""map_from_arrays(members.names, transform(members.written, value -> CASE
+    WHEN NOT startswith(value, '"') THEN nullif(value, 'null')
+    WHEN contains(value, '\\') THEN from_json('[' || value || ']', 'array<string>')[0]
+    ELSE replace(value, '"') END))"""
+_FLAT_NON_NUMBERS = """filter(members, member -> left(member.written, 1) IN ('"', 't', 'f', 'n')).names"""
+
+
+def json_items(parts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Cut the parts that ``read_payloads`` gives into items, which carry the columns ``keep``.
+
+    * A record has a ``record_no`` from 1 in its file, and its ``item_text``. An object also has its ``fields``
+      as text, and ``non_numbers`` names those that aren't JSON numbers.
     * A non-empty line that isn't JSON has only its ``line_index`` from 0 and its ``item_text``.
-    * A text without any record, or a null text, gives one item that has none of these.
+    * A file without any record gives one item that has none of these.
     """
-    kept = texts.select(*keep).schema
-    schema = StructType([*kept, *from_arrow_schema(_ITEM)])
-    inputs = texts.select(text.alias("json_text"), as_lines.alias("as_lines"), *keep)
-    return inputs.mapInArrow(partial(_cut_batches, envelopes=tuple(envelopes)), schema)
-
-
-def array_length(document: Column) -> Column:
-    """The number of elements of a JSON array; null for any other or invalid text."""
-
-    @F.arrow_udf("int")
-    def count_elements(documents: pa.Array) -> pa.Array:
-        values = map(_Decoder().value, documents.to_pylist())
-        return pa.array([len(v) if isinstance(v, list) else None for v in values], pa.int32())
 
-    return count_elements(document)
-
-
-def first_object(text: Column, as_lines: Column) -> Column:
-    """The fields of the text's first record that is an object, or null."""
-
-    @F.arrow_udf("map<string,string>")
-    def find_object(texts: pa.Array, flags: pa.Array) -> pa.Array:
-        decoder, found = _Decoder(), []
-        for each in zip(texts.to_pylist(), flags.to_pylist()):
-            objects = (fields for *_, fields, _ in decoder.items(*each) if fields is not None)
-            found.append(next(objects, None))
-        return pa.array(found, _FIELDS)
-
-    return find_object(text, as_lines)
+    @F.arrow_udf(from_arrow_type(_ITEMS))
+    def decode_lines(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([text.as_py() and _items(text.as_py())], _ITEMS) for text in texts])
+
+    is_flat = F.col("decoded").isNull()
+    cut = parts.withColumn("decoded", decode_lines(F.when(~is_flat_lines("payload"), F.col("payload"))))
+    cut = cut.withColumns({"is_flat": is_flat, "items": F.coalesce("decoded", F.expr(_FLAT_ITEMS), F.array())})
+    has_none = "is_last_part AND records_before = 0 AND NOT exists(items, item -> item.record_no IS NOT NULL)"
+    items = cut.selectExpr(
+        *keep, "is_flat", "lines_before", "records_before", f"inline(if({has_none}, items || array(NULL), items))"
+    )
+
+    flat_text = F.when(F.col("is_flat"), F.col("item_text"))
+    names, written = (F.regexp_extract_all(flat_text, F.lit(_MEMBER), group) for group in (1, 2))
+    members = items.withColumns({"names": names, "written": written}).withColumn("members", F.expr(_LAST_OF_EACH_NAME))
+    taken_apart = f"if(is_flat, {_FLAT_FIELDS}, fields), if(is_flat, {_FLAT_NON_NUMBERS}, non_numbers)"
+    # A generator keeps later filters from being pushed below this, where they would repeat it.
+    return members.selectExpr(
+        *keep,
+        "lines_before + line_index AS line_index",
+        "records_before + record_no AS record_no",
+        "item_text",
+        f"inline(array(struct({taken_apart}))) AS (fields, non_numbers)",
+    )
+
+
+def is_flat_lines(text: str) -> Column:
+    """Whether each line is blank or a valid object of strings, numbers, booleans and nulls under plain names."""
+    return F.col(text).rlike(_FLAT_LINES)
 
 
 def enveloped_objects(document: Column, name: str) -> Column:
@@ -94,108 +109,24 @@ def enveloped_objects(document: Column, name: str) -> Column:
 
     @F.arrow_udf("array<map<string,string>>")
     def open_envelope(documents: pa.Array) -> pa.Array:
-        decoder = _Decoder()
-        return pa.array([decoder.envelope(d, name) for d in documents.to_pylist()], pa.list_(_FIELDS))
+        return pa.array([_enveloped(text or "", name) for text in documents.to_pylist()], pa.list_(_FIELDS))
 
     return open_envelope(document)
 
 
-class _Number(str):
-    """A JSON number, spelled as in its source."""
-
-
-class _Decoder:
-    """Decodes strict JSON. A value of ``...`` means that the text isn't valid."""
-
-    def __init__(self) -> None:
-        # int() refuses NaN and Infinity, which the decoder would otherwise let through.
-        self._json = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=int)
+def _enveloped(text: str, name: str) -> list | None:
+    document = Document(partial(StringIO, text), (name,), len(text) + 1)
+    return [record_fields(record)[1] for record in document.records()] if document.is_envelope else None
 
-    def value(self, text: str | None) -> object:
-        try:
-            return self._json.decode(text) if text else ...
-        except (ValueError, RecursionError):
-            return ...
 
-    def items(self, text: str | None, as_lines: bool, envelopes: tuple = ()) -> Iterator[tuple]:
-        record_no = 0
-        pieces = self._lines(text or "") if as_lines else self._elements(text or "", envelopes)
-        for line_index, piece, value in pieces:
-            if value is ...:
-                yield line_index, None, piece, None, None
-                continue
+def _items(text: str) -> list[tuple]:
+    items, record_no = [], 0
+    for line_index, line in enumerate(text.split("\n")):
+        is_record, fields = record_fields(line)
+        if is_record:
             record_no += 1
-            fields = self._fields(piece, value)
-            texts = fields and [name for name, each in fields.items() if type(each) is not _Number]
-            yield line_index, record_no, _on_one_line(piece), fields, texts or []
-        if not record_no:
-            yield None, None, None, None, None
-
-    def envelope(self, text: str | None, name: str) -> list | None:
-        value = self.value(text)
-        if not (isinstance(value, dict) and isinstance(value.get(name), list)):
-            return None
-        return [self._fields(*element) for element in self._children(self._members(text)[name])]
-
-    def _lines(self, text: str) -> Iterator[tuple]:
-        lines = enumerate(text.split("\n"))
-        return ((index, line, self.value(line)) for index, line in lines if line)
-
-    def _elements(self, text: str, envelopes: tuple) -> Iterator[tuple]:
-        value = self.value(text)
-        for name in envelopes:
-            if isinstance(value, dict) and isinstance(value.get(name), list):
-                text, value = self._members(text)[name], value[name]
-        if isinstance(value, list):
-            yield from ((None, *element) for element in self._children(text))
-        elif value is not ...:
-            yield None, text, value
-
-    def _fields(self, text: str, value: object) -> dict | None:
-        if not isinstance(value, dict):
-            return None
-        if not {str, _Number, type(None)}.issuperset(map(type, value.values())):
-            written = self._members(text)
-            value = {k: v if isinstance(v, str | None) else written[k] for k, v in value.items()}
-        if "\\" in text and _SURROGATE_ESCAPE.search(text):
-            value = {_encodable(k): _encodable(v) if type(v) is str else v for k, v in value.items()}
-        return value
-
-    def _members(self, text: str) -> dict[str, str]:
-        """The source text of each value of a valid object."""
-        children = self._children(text)
-        return {name: written for (_, name), (written, _) in zip(children, children)}
-
-    def _children(self, text: str) -> Iterator[tuple[str, object]]:
-        """The source text and value of everything directly inside a valid array or object."""
-        text, end = text.strip(_JSON_SPACE), 1
-        while (start := _BETWEEN_VALUES.match(text, end).end()) < len(text) - 1:
-            value, end = self._json.raw_decode(text, start)
-            yield text[start:end], value
-
-
-def _on_one_line(text: str) -> str:
-    """Valid JSON has line breaks only between tokens, so they can simply go."""
-    return _LINE_BREAK.sub("", text) if "\n" in text or "\r" in text else text
-
-
-def _encodable(text: str) -> str:
-    """JSON can spell half a surrogate pair, which UTF-8 can't hold."""
-    return text.encode(errors="replace").decode()
-
-
-def _cut_batches(batches: Iterator[pa.RecordBatch], envelopes: tuple) -> Iterator[pa.RecordBatch]:
-    decoder = _Decoder()
-    for batch in batches:
-        kept = batch.drop_columns(["json_text", "as_lines"])
-        items = (
-            (row, *item)
-            for row, (text, as_lines) in enumerate(zip(batch["json_text"], batch["as_lines"]))
-            for item in decoder.items(text.as_py(), as_lines.as_py(), envelopes)
-        )
-        while chunk := list(islice(items, _ROWS_PER_BATCH)):
-            rows, *columns = zip(*chunk)
-            output = kept.take(pa.array(rows))
-            for field, values in zip(_ITEM, columns):
-                output = output.append_column(field, pa.array(values, field.type))
-            yield output
+            non_numbers = [name for name, value in (fields or {}).items() if type(value) is not Number]
+            items.append((line_index, record_no, on_one_line(line), fields, non_numbers))
+        elif line:
+            items.append((line_index, None, line, None, None))
+    return items

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mandicast.functions.text import place_key
-from mandicast.operators.features import price_labels
+from mandicast.operators.features import HORIZON_DAYS, price_labels
 from mandicast.operators.prices import match_prices, modal_prices
 from mandicast.operators.reports import current_prices
 from mandicast.plans.history import accept_price_reports, merge_price_reports
@@ -31,7 +31,7 @@ def stream_price_revisions(
 
     reports = read_stream(spark, inbox, PRICE_REPORTS, files_per_batch)
     run_batches(reports, "report_id", merge, warehouse, "price_history", every)
-    return warehouse.table(layers.PRICE_HISTORY).read().drop("year_month")
+    return warehouse.table(layers.PRICE_HISTORY).read()
 
 
 def stream_price_labels(
@@ -53,26 +53,27 @@ def stream_price_labels(
 
     reports = read_stream(spark, inbox, PRICE_REPORTS, files_per_batch)
     run_batches(reports, "report_id", revise, warehouse, "price_labels", every)
-    return warehouse.table(layers.PRICE_LABELS).read().drop("year_month")
+    return warehouse.table(layers.PRICE_LABELS).read()
 
 
 def revise_labels(warehouse: Warehouse, raw: DataFrame, markets: DataFrame) -> None:
     """Merge raw reports into the stored modal prices, and rewrite the labels that rest on those.
 
-    A report reaches its own day and the label 7 days earlier, which may lie in the month before.
-    Rewriting a month's labels in turn needs the first prices of the month after.
+    A report reaches its own day and the label 7 days earlier. Rewriting a day's labels in turn needs the
+    prices of 7 days later.
     """
     log, modal, labels = map(warehouse.table, (layers.LABEL_REPORT_LOG, layers.MODAL_PRICES, layers.PRICE_LABELS))
-    months = merge_batch(
+    days = merge_batch(
         accept_price_reports(warehouse, raw),
         log,
         modal,
         lambda logged: modal_prices(match_prices(current_prices(logged), markets)),
         key=(place_key("commodity_name"), "reported_date"),
         derived_key=("crop_id", "date_utc"),
+        day="reported_date",
     )
-    stale = layers.with_adjacent_months(months, -1)
-    revised = price_labels(modal.read(layers.with_adjacent_months(stale, 1)))
+    stale = layers.with_shifted_days(days, -HORIZON_DAYS)
+    revised = price_labels(modal.read(layers.with_shifted_days(stale, HORIZON_DAYS)))
     labels.replace(labels.rows_within(revised, stale), stale)
 
 

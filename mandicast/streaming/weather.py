@@ -32,7 +32,7 @@ def stream_latest_weather(
 
     readings = type_weather(read_stream(spark, inbox, WEATHER_READINGS, files_per_batch))
     run_batches(readings, "reading_id", upsert, warehouse, "current_weather", every)
-    return current.read().drop("year_month")
+    return current.read()
 
 
 JOBS = (stream_latest_weather,)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from mandicast.feeds import PRICE_MEASURES, TRADE_MEASURES
+from mandicast.operators import features
 from mandicast.operators.bronze_rows import ROW_COUNTS
 from mandicast.plans import end_to_end, gold, history, markets, parsing, registry, silver
 from mandicast.plans.gold_sql import GOLD_FEATURES
@@ -30,6 +31,15 @@ def data_files(*folder):
     return set(Path(*folder).rglob("part-*"))
 
 
+def layer_files(folder):
+    return {
+        file
+        for layer in ("bronze", "silver", "gold")
+        for spec in layers.LAYERS[layer]
+        for file in data_files(folder, spec.name)
+    }
+
+
 def tables_from_files(data_dir, folder):
     """Input tables that hold exactly the latest rows of the landed files."""
 
@@ -72,9 +82,9 @@ def test_files_to_gold_resumes_after_each_kind_of_stop(spark, awkward_dir, tmp_p
     assert_same_rows(rejected, slow_files.quarantine_records(awkward_dir))
     assert quarantine.where("item_index >= 0 AND raw_text IS NULL").isEmpty()
 
-    bronze_files = data_files(output_dir, "bronze_price_rows")
+    stored_files = layer_files(output_dir)
     assert_same_rows(run("again"), expected)
-    assert data_files(output_dir, "bronze_price_rows") == bronze_files
+    assert layer_files(output_dir) == stored_files
     reasons = {row["reason"] for row in json_rows(output_dir, "manifests", "again", "register", "files")}
     assert reasons == {"already_ingested"}
 
@@ -128,12 +138,50 @@ def test_a_stopped_or_repeated_merge_leaves_the_true_history(spark, awkward_dir,
     assert_same_rows(outcomes, sql_rows(awkward_dir, MERGE_OUTCOMES))
 
     warehouse = Warehouse(spark, output_dir)
-    stored = warehouse.table(layers.PRICE_HISTORY).read().drop("year_month")
+    stored = warehouse.table(layers.PRICE_HISTORY).read()
     assert_same_rows(stored, sql_rows(awkward_dir, PRICE_HISTORY))
     kept = (warehouse.table(spec).read().count() for spec in (layers.PRICE_REPORT_LOG, layers.REJECTED_PRICE_REPORTS))
     assert sum(kept) == len(table_rows(awkward_dir, "price_reports"))
 
 
+def test_one_late_correction_rewrites_only_its_day(spark, small_dir, tmp_path, output_dir):
+    warehouse, reports = Warehouse(spark, output_dir), table_rows(small_dir, "price_reports")
+    history.merge_price_reports(warehouse, spark.read.parquet(f"{small_dir}/price_reports.parquet"))
+    before, corrected = data_files(
+        output_dir, "bronze_price_history"
+    ), warehouse.table(layers.PRICE_HISTORY).read().first()
+    (report,) = (row for row in reports if row["report_id"] == corrected.report_id)
+    correction = report | {"report_id": 10**9, "landed_at": at("2026-01-01"), "modal_price": "1"}
+    folder = write_tables(tmp_path / "tables", price_reports=[*reports, correction])
+    history.merge_price_reports(
+        warehouse, spark.read.parquet(f"{folder}/price_reports.parquet").where("report_id = 1e9")
+    )
+
+    rewritten = data_files(output_dir, "bronze_price_history") ^ before
+    assert {file.parent.name for file in rewritten} == {f"reported_date={corrected.reported_date}"}
+    assert_same_rows(warehouse.table(layers.PRICE_HISTORY).read(), sql_rows(folder, PRICE_HISTORY))
+
+
+def test_refresh_computes_only_the_series_whose_inputs_changed(spark, small_dir, tmp_path, output_dir, monkeypatch):
+    gold.refresh_gold_features(spark, small_dir, output_dir)
+    compare, computed = features.snapshot_changes, []
+    monkeypatch.setattr(features, "snapshot_changes", lambda old, new: computed.append(new) or compare(old, new))
+    names = ("price_reports", "trade_reports", "futures_quotes", "weather_readings", "markets")
+    tables = {name: table_rows(small_dir, name) for name in names}
+    tables["price_reports"] = [
+        row for row in tables["price_reports"] if row["commodity_name"] != "Onion" or row["report_id"] % 2
+    ]
+    point = Counter(row["lat"] for row in tables["weather_readings"]).most_common(1)[0][0]
+    tables["weather_readings"] = [
+        row | {"temperature_2m_mean": 1.0} if row["lat"] == point else row for row in tables["weather_readings"]
+    ]
+    folder = write_tables(tmp_path / "tables", **tables)
+
+    assert not gold.refresh_gold_features(spark, folder, output_dir).isEmpty()
+    assert_same_rows(gold.read_snapshot(Warehouse(spark, output_dir)), sql_rows(folder, GOLD_FEATURES))
+    assert computed[0].where("crop_id != 'onion'").select("market_id").distinct().count() == 1
+
+
 def test_a_second_master_upsert_changes_nothing(spark, awkward_dir, output_dir):
     first, second = (markets.upsert_market_master(spark, awkward_dir, output_dir) for _ in range(2))
     assert {row.action for row in first.collect()} == {"kept", "located", "inserted"}
@@ -155,6 +203,7 @@ def test_rebuilding_silver_leaves_nothing_of_the_old_build(spark, small_dir, awk
 def test_writing_shards_twice_keeps_each_reading_once(spark, awkward_dir, output_dir):
     for _ in range(2):
         history.write_weather_shards(spark, awkward_dir, output_dir, layout="tile", view="tiled")
+    assert not spark.catalog.getTable("tiled").isTemporary
     assert_same_rows(spark.table("tiled"), slow_files.write_weather_shards(awkward_dir))
 
 

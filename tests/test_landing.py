@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pytest
 
+from mandicast.feeds import TRADES, WEATHER_MEASURES
+from mandicast.operators.answers import TRADE_FIELDS
 from mandicast.plans import backfill, extracts, files, landing
 from mandicast.sources.storage import Warehouse
 from tests.brute_force import files as slow_files
@@ -14,6 +16,17 @@ from tests.brute_force import pages as slow_pages
 from tests.support import assert_same_rows, at, json_rows, stopping_before, table_rows, write_tables
 
 
+def landed_records(output_dir, feed):
+    """Every record of a feed's landed files, with the path below the feed's folder."""
+    folder = Path(output_dir, "landing", feed)
+    for path in sorted(filter(Path.is_file, folder.rglob("*"))):
+        content = path.read_bytes()
+        records = map(
+            json.loads, gzip.decompress(content).splitlines()
+        ) if path.suffix == ".gz" else json.loads(content)
+        yield from ((str(path.relative_to(folder)), record) for record in records)
+
+
 def trade_answer(response_id, collector_id, *yards):
     return {
         "response_id": response_id,
@@ -49,7 +62,7 @@ def test_price_pages_land_once_despite_a_stop(spark, small_dir, output_dir):
     for _ in range(2):
         assert_same_rows(landing.land_price_pages(spark, small_dir, output_dir), expected)
 
-    parts = list(Path(output_dir, "landed_prices").glob("year=*/month=*/day=*/*.json.gz"))
+    parts = list(Path(output_dir, "landing", "prices").glob("*/*/*/*.jsonl.gz"))
     assert len({part.parent for part in parts}) == len({row["file_day"] for row in expected})
     assert sum(len(gzip.decompress(part.read_bytes()).splitlines()) for part in parts) == len(expected)
     assert spark.read.parquet(f"{output_dir}/fetch_ledger").count() == len({row["response_id"] for row in expected})
@@ -63,8 +76,10 @@ def test_only_a_later_answer_replaces_its_collectors_day(spark, tmp_path, output
     ]
     for number, answers in enumerate(loads):
         landing.land_trade_days(spark, write_tables(tmp_path / str(number), web_responses=answers), output_dir)
-    stored = Warehouse(spark, output_dir).table(landing.LANDED_TRADES).read()
-    assert sorted(stored.select("collector_id", "apmc").collect()) == [(1, "new"), (2, "kept"), (3, "stays")]
+    assert [(path, record["apmc"]) for path, record in landed_records(output_dir, "trades")] == [
+        (f"2025/Aug/2025-08-07/2025-08-07_c{collector}.jsonl.gz", yard)
+        for collector, yard in enumerate(["new", "kept", "stays"], 1)
+    ]
     assert [row["response_id"] for row in json_rows(output_dir, "reports", "empty_trade_answers")] == [9]
 
 
@@ -78,24 +93,91 @@ def test_a_weather_answer_replaces_only_the_shards_it_touches(spark, tmp_path, o
         folder = write_tables(tmp_path / str(number), weather_responses=answers)
         landing.land_weather_months(spark, folder, output_dir)
     warehouse = Warehouse(spark, output_dir)
-    stored = warehouse.table(landing.LANDED_WEATHER).read().select("request_id", "mode", "local_date")
-    assert sorted(stored.collect()) == [(1, "archive", july), (2, "forecast", august), (3, "archive", august)]
+    assert [(path, record["_fetch_id"], record["date"]) for path, record in landed_records(output_dir, "weather")] == [
+        ("2025/Aug/in_goa.json", 3, "2025-08-02"),
+        ("2025/Aug/in_goa_forecast.json", 2, "2025-08-02"),
+        ("2025/Jul/in_goa.json", 1, "2025-07-31"),
+    ]
     assert {row.request_id for row in warehouse.table(landing.WEATHER_LEDGER).read().collect()} == {1, 2, 3}
 
 
 @pytest.mark.parametrize(
-    ("job", "spec"),
+    ("job", "feed", "fields"),
     [
-        (landing.land_trade_days, landing.LANDED_TRADES),
-        (landing.land_weather_months, landing.LANDED_WEATHER),
-        (landing.land_bulletins, landing.LANDED_BULLETINS),
+        (
+            landing.land_trade_days,
+            "trades",
+            {"response_id": "_fetch_id"} | {name: TRADES.field(name) for name in TRADE_FIELDS},
+        ),
+        (
+            landing.land_weather_months,
+            "weather",
+            {"request_id": "_fetch_id"} | {name: name for name in WEATHER_MEASURES},
+        ),
     ],
 )
-def test_landed_files_read_back_whole_after_two_runs(spark, awkward_dir, output_dir, job, spec):
-    job(spark, awkward_dir, output_dir)
-    columns = job(spark, awkward_dir, output_dir).columns
-    stored = Warehouse(spark, output_dir).table(spec).read().select(*columns)
-    assert_same_rows(stored, getattr(slow_pages, job.__name__)(awkward_dir))
+def test_landed_files_read_back_whole_after_two_runs(spark, awkward_dir, output_dir, job, feed, fields):
+    for _ in range(2):
+        job(spark, awkward_dir, output_dir)
+    stored = [{name: record[field] for name, field in fields.items()} for _, record in landed_records(output_dir, feed)]
+    assert_same_rows(
+        stored, [{name: row[name] for name in fields} for row in getattr(slow_pages, job.__name__)(awkward_dir)]
+    )
+
+
+def test_bulletins_are_stored_once_after_two_runs(spark, awkward_dir, output_dir):
+    landing.land_bulletins(spark, awkward_dir, output_dir)
+    assert_same_rows(landing.land_bulletins(spark, awkward_dir, output_dir), slow_pages.land_bulletins(awkward_dir))
+
+
+def test_a_location_key_cannot_leave_its_folder_and_keeps_its_coordinates(spark, tmp_path, output_dir):
+    answer = weather_answer(1, date(2025, 8, 2), date(2025, 8, 2), "forecast") | {
+        "location_key": "../../1.5/a b_15.5_-73.25"
+    }
+    landing.land_weather_months(spark, write_tables(tmp_path / "tables", weather_responses=[answer]), output_dir)
+    ((path, _),) = landed_records(output_dir, "weather")
+    assert path.startswith("2025/Aug/") and path.endswith("_15.5_-73.25_forecast.json") and path.count("/") == 2
+
+
+def test_a_second_plan_omits_exactly_what_was_landed(spark, sample_dir, output_dir):
+    responses = {row["response_id"]: row for row in table_rows(sample_dir, "web_responses")}
+    pages = [
+        responses[response_id]
+        for response_id in {row["response_id"] for row in slow_pages.land_price_pages(sample_dir)}
+    ]
+    asked = ((page["collector_id"], slow_pages.parameters(page["url"])) for page in pages)
+    closed = {
+        (collector, url.get("Tx_Commodity"), url["DateFrom"])
+        for collector, url in asked
+        if url["DateFrom"] == url.get("DateTo")
+    }
+    prices = [
+        ("prices", str(row["collector_id"]), f"{row['commodity_code']}/{day}", day, day)
+        + ((row["collector_id"], row["commodity_code"], f"{day:%d-%b-%Y}") not in closed,)
+        for row in slow_pages.plan_price_backfill(sample_dir)
+        for day in [row["file_day"]]
+    ]
+    closed = {
+        f"{row['location_key']}.json:{start if row['fetch_mode'] == 'forecast' else start.year}:{row['fetch_mode']}"
+        for row in table_rows(sample_dir, "weather_responses")
+        for start in [row["start_date"]]
+        if row["daily_values"] is not None and row["time_start"] < row["time_end"]
+    }
+    weather = [
+        (
+            "weather",
+            row["market_id"],
+            row["ledger_key"],
+            row["start_date"],
+            row["end_date"],
+            row["ledger_key"] not in closed,
+        )
+        for row in slow_pages.plan_weather_backfill(sample_dir)
+    ]
+    assert {row[-1] for row in prices + weather} == {True, False}
+    assert sorted(backfill.replan_after_landing(spark, sample_dir, output_dir).collect()) == sorted(prices + weather)
+    again = backfill.replan_after_landing(spark, sample_dir, output_dir).collect()
+    assert sorted(again) == sorted(row for row in prices + weather if row[-1])
 
 
 def test_fetching_the_planned_pages_leaves_nothing_to_plan(spark, awkward_dir, tmp_path):

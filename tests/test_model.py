@@ -1,5 +1,6 @@
 """The price model: held-out accuracy, no leaks, and a saved model that is only ever loaded."""
 
+from datetime import date, timedelta
 from pathlib import Path
 from statistics import fmean
 
@@ -12,7 +13,7 @@ from mandicast.plans import gold, history_sql, model, monitoring, silver_sql
 from mandicast.plans.gold_sql import GOLD_FEATURES, TIME_SPLIT
 from mandicast.sources.layers import PREDICTIONS
 from mandicast.sources.storage import Warehouse
-from tests.support import assert_same_rows, json_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, json_rows, rows_of, sql_rows, table_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +75,45 @@ def test_scoring_never_refits_and_stores_each_prediction_once(spark, sample_dir,
     assert_same_rows(Warehouse(spark, folder).table(PREDICTIONS).read().select(*scored.columns), rows)
 
 
+def test_an_unknown_model_version_is_refused(spark, sample_dir, trained):
+    with pytest.raises(ValueError, match="no model is saved"):
+        model.score_prices(spark, sample_dir, trained[0], model_version="vl")
+    assert not Path(trained[0], "models", "vl").exists()
+
+
+def test_tracked_predictions_use_only_what_was_known_and_never_change(
+    spark, small_dir, tmp_path, output_dir, monkeypatch
+):
+    days, expected = [date(2025, 10, 13), date(2025, 10, 27)], []
+    actual = {
+        (row["market_id"], row["crop_id"], row["date_utc"]): row["price_t"]
+        for row in sql_rows(small_dir, GOLD_FEATURES)
+    }
+    for day in days:
+        feeds = ("price_reports", "trade_reports", "weather_readings")
+        known = {name: [row for row in table_rows(small_dir, name) if row["landed_at"].date() <= day] for name in feeds}
+        quotes = [row for row in table_rows(small_dir, "futures_quotes") if (row["trade_date"] or date.max) <= day]
+        folder = write_tables(
+            tmp_path / str(day), markets=table_rows(small_dir, "markets"), futures_quotes=quotes, **known
+        )
+        for row in sql_rows(folder, f"SELECT * FROM ({GOLD_FEATURES}) WHERE DATE '{day}' - date_utc BETWEEN 0 AND 6"):
+            key = row["market_id"], row["crop_id"], row["date_utc"] + timedelta(days=7)
+            expected.append((day, *key, row["price_t"], actual.get(key)))
+
+    first = rows_of(model.track_prediction_outcomes(spark, str(tmp_path / str(days[0])), output_dir, days[:1]))
+    assert {row["actual_price"] for row in first} == {None}
+    monkeypatch.delattr(forecasting, "fit")
+    tracked = model.track_prediction_outcomes(spark, small_dir, output_dir, days)
+    names, rows = ("scoring_day", "market_id", "crop_id", "target_date", "price_t", "actual_price"), rows_of(tracked)
+    assert_same_rows([{name: row[name] for name in names} for row in rows], [dict(zip(names, row)) for row in expected])
+    assert sorted(row["predicted_change"] for row in rows if row["scoring_day"] == days[0]) == sorted(
+        row["predicted_change"] for row in first
+    )
+    for row in (row for row in rows if row["actual_price"]):
+        assert row["abs_error"] == pytest.approx(abs(row["predicted_price"] - row["actual_price"]) / row["price_t"])
+        assert row["direction_hit"] == (row["predicted_change"] * row["actual_change"] > 0)
+
+
 def test_nothing_is_learned_from_the_last_97_days(spark, sample_dir, trained, output_dir):
     folder, predictions = trained
     rows = with_time_split(gold.read_snapshot(Warehouse(spark, folder)))

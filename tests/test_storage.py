@@ -9,7 +9,7 @@ import pytest
 from mandicast import session
 from mandicast.plans.incremental import merge_batch
 from mandicast.session import checkpointed, shared_folder
-from mandicast.sources.layers import with_adjacent_months
+from mandicast.sources.layers import with_shifted_days
 from mandicast.sources.storage import TableSpec, Warehouse, read_json_lines
 from tests.support import assert_same_rows
 
@@ -73,9 +73,9 @@ def test_names_cannot_leave_the_warehouse(spark, output_dir):
         Warehouse(spark, output_dir).path("models", "..")
 
 
-def test_adjacent_months_cross_the_year():
-    assert with_adjacent_months(["year_month=2025-01"], -1) == ["year_month=2024-12", "year_month=2025-01"]
-    assert with_adjacent_months(["year_month=2024-12"], 1) == ["year_month=2024-12", "year_month=2025-01"]
+def test_shifted_days_cross_the_year():
+    assert with_shifted_days(["date_utc=2025-01-03"], -7) == ["date_utc=2024-12-27", "date_utc=2025-01-03"]
+    assert with_shifted_days(["date_utc=2024-12-27"], 7) == ["date_utc=2024-12-27", "date_utc=2025-01-03"]
 
 
 def test_json_lines_are_read_plain_or_compressed(spark, tmp_path):

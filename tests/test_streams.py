@@ -59,7 +59,7 @@ def test_files_are_registered_as_they_land_on_the_volume(spark, small_dir, tmp_p
     landed = table_rows(small_dir, "landed_files")
     for part in (landed[::2], landed[1::2]):
         stored = files.stream_register_volume(spark, write_volume(tmp_path / "volume", part), output_dir)
-    expected = [pick(file, REGISTRY_COLUMNS) for file in slow_files.captured(small_dir) if file["size_bytes"]]
+    expected = [pick(file, REGISTRY_COLUMNS) for file in slow_files.captured(small_dir)]
     assert_same_rows(stored, expected)
 
 

@@ -4,9 +4,9 @@ import hashlib
 
 import pytest
 
-from mandicast.operators.files import registry_entries
 from mandicast.plans import backfill, files, registry
-from mandicast.sources import landing
+from mandicast.sources import contents, landing
+from mandicast.sources.storage import Warehouse
 from tests.brute_force import files as slow_files
 from tests.support import assert_same_rows, at, rows_of, table_rows, write_tables, write_volume
 
@@ -23,7 +23,8 @@ def landed(path, content):
 def test_scan_finds_every_file_also_empty_ones(spark, sample_dir, volume):
     snapshot = rows_of(landing.read_landing(spark, sample_dir))
     assert any(row["size_bytes"] == 0 for row in snapshot)
-    assert_same_rows(landing.read_landing(spark, volume), snapshot)
+    read = contents.content_blocks(landing.read_landing(spark, volume))
+    assert_same_rows(read.withColumnRenamed("content", "file_bytes").drop("volume", "block_no"), snapshot)
 
 
 @pytest.mark.parametrize("job", [registry.register_price_files, files.read_date_range, backfill.plan_feed_backfill])
@@ -37,16 +38,34 @@ def test_a_missing_volume_is_an_error_but_a_missing_feed_is_not(spark, tmp_path)
         landing.read_landing(spark, str(tmp_path / "typo"))
 
 
-def test_oversize_files_are_registered_with_a_marker(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "LARGEST_READ_BYTES", 20)
+def test_oversize_files_are_registered_with_a_marker(spark, tmp_path, output_dir):
     volume = write_volume(tmp_path, [landed(f"/landing/prices/c/{n}.jsonl", b"{}\n" * n) for n in (2, 5, 9)])
-    entries = registry_entries(files.read_feeds(spark, volume), max_bytes=10).orderBy("file_path")
+    warehouse = Warehouse(spark, output_dir)
+    registry.register_files(warehouse, files.read_feeds(spark, volume), "first", max_payload_bytes=10)
+    entries = registry.read_registry(warehouse).orderBy("file_path")
     assert entries.select("payload_state", "raw_payload", "row_count").collect() == [
         ("ok", "{}\n{}\n", 2),
         ("too_large", "[PAYLOAD_TOO_LARGE: 15 bytes]", 1),
         ("too_large", "[PAYLOAD_TOO_LARGE: 27 bytes]", 1),
     ]
-    assert all(row.file_id for row in entries.select("file_id").collect())
+    for path, size, file_id in entries.select("file_path", "size_bytes", "file_id").collect():
+        assert file_id == hashlib.sha256(path.encode() + b"\0" + b"{}\n" * (size // 3)).hexdigest()
+
+
+def test_hidden_files_are_registered_and_a_rerun_opens_no_unchanged_file(spark, tmp_path, output_dir):
+    names = ["a.jsonl", "_b.jsonl", ".d.jsonl", "_retry/c.jsonl", "1/2/3/4/.5/deep.jsonl"]
+    paths = sorted(f"/landing/prices/c/{name}" for name in names)
+
+    def ingested(content, **options):
+        write_volume(tmp_path / "volume", [landed(path, content) for path in paths])
+        return registry.register_landed_files(
+            spark, str(tmp_path / "volume"), output_dir, **options
+        ).first().files_ingested
+
+    # Content that changes under the same size and time shows only if the file is opened.
+    assert (ingested(b"1\n"), ingested(b"2\n"), ingested(b"2\n", rehash=True)) == (5, 0, 5)
+    entries = registry.register_price_files(spark, str(tmp_path / "volume"), output_dir).select("file_path", "run_no")
+    assert sorted(entries.collect()) == [(path, run_no) for path in paths for run_no in (1, 3)]
 
 
 def test_hostile_json_never_stops_a_run(spark, tmp_path):
