@@ -55,9 +55,9 @@ def register_files(
     # Of several new files with one checksum, the first path counts.
     identity = ["feed", "checksum"]
     new = first_by(opened.join(registered, identity, "left_anti"), identity, ["file_path"])
-    new = broadcast_if_small(new.select("file_path", "file_id", "checksum"))
-    entries = registry_entries(files.join(new, "file_path"), max_payload_bytes)
-    known = opened.join(new, "file_path", "left_anti").join(seen, _SIGHTING, "left_anti")
+    new = broadcast_if_small(new.select(*_SIGHTING, "file_id", "checksum"))
+    entries = registry_entries(files.join(new, _SIGHTING), max_payload_bytes)
+    known = opened.join(new, _SIGHTING, "left_anti").join(seen, _SIGHTING, "left_anti")
     concurrently(
         warehouse.spark,
         lambda: warehouse.table(BRONZE_FILES).append(entries.withColumns({"run_id": F.lit(run_id), "run_no": run_no})),
