@@ -20,7 +20,7 @@ from mandicast.functions.paths import LANDING_ROOT, storable_name
 from mandicast.operators import answers, backfill, pages
 from mandicast.operators.frames import last_by, newer_than, union_batches
 from mandicast.session import broadcast_if_small, checkpointed, concurrently, spread
-from mandicast.sources.filesystem import path_exists
+from mandicast.sources.filesystem import existing_paths
 from mandicast.sources.landing import write_landed
 from mandicast.sources.storage import TableSpec, Warehouse, no_rows
 from mandicast.sources.tables import FETCH_LEDGER, WEATHER_RESPONSES, WEB_RESPONSES, columns_of, read_table
@@ -165,8 +165,7 @@ def _append_price_records(warehouse: Warehouse, records: DataFrame) -> None:
 def _landed_prices(warehouse: Warehouse, day_folders: Iterable[str] = ("",)) -> DataFrame:
     spark, texts = warehouse.spark, columns_of([f"`{PRICES.field(name)}`" for name in _PRICE_TEXTS], "string")
     schema = f"{FETCH_ID_FIELD} bigint, row_no int, collector_id bigint, file_day date, {texts}"
-    folders = (f"{warehouse.root}{LANDING_ROOT}{PRICES.name}/{folder}" for folder in day_folders)
-    present = [folder for folder in folders if path_exists(spark, folder)]
+    present = existing_paths(spark, f"{warehouse.root}{LANDING_ROOT}{PRICES.name}", day_folders)
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.jsonl.gz", mode="FAILFAST")
     rows = reader.json(present, schema) if present else no_rows(spark, schema)
     return rows.toDF("response_id", "row_no", "collector_id", "file_day", *_PRICE_TEXTS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
@@ -19,6 +20,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def existing_paths(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those of the names that exist below the folder."""
+    file_system, parent = _open(spark, folder)
+    return [f"{folder}/{name}" for name in names if file_system.exists(parent.suffix(f"/{name}"))]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder if it is absent."""
     file_system, hadoop_path = _open(spark, path)

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mandicast.session import checkpointed, shared_folder
-from mandicast.sources.filesystem import change_marks, make_folder, matching_paths, one_file_per_folder, path_exists
+from mandicast.sources.filesystem import (
+    change_marks,
+    existing_paths,
+    make_folder,
+    matching_paths,
+    one_file_per_folder,
+    path_exists,
+)
 
 # Partitions are named by their folder below the table, like "feature_version=v1/year_month=2025-08".
 # A folder further up, like "feature_version=v1", stands for all partitions in it.
@@ -74,8 +81,7 @@ class Table:
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows stored now, none if the table is absent. Other ``partitions`` aren't even listed."""
         schema = self.spec.schema
-        folders = [self.path] if partitions is None else [f"{self.path}/{name}" for name in partitions]
-        if not (present := [folder for folder in folders if path_exists(self.spark, folder)]):
+        if not (present := existing_paths(self.spark, self.path, [""] if partitions is None else partitions)):
             return no_rows(self.spark, schema)
         reader = self.spark.read.format(self.spec.file_format).schema(schema)
         return reader.load(present, basePath=self.path, **self.spec.options).selectExpr(*schema.names)
