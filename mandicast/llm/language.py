@@ -36,6 +36,8 @@ STRETCH = 256
 
 _PADDING, _UNSEEN, _MOST_SYMBOLS = 0, 1, 96
 _UNSEEN_BITS = 8
+# A language may borrow the best parse of a stretch at this price, so a foreign passage can't outweigh a longer text.
+_SWITCH_BITS = 200
 # Phrase counts overstate the evidence, so differences in bits are divided by this before they become odds.
 _TEMPERATURE = 4
 _SPACE = ord(" ")
@@ -179,8 +181,9 @@ def _identify(texts: pa.Array, model: Broadcast) -> tuple[list[str], np.ndarray]
         stretches = np.zeros(filled.shape, np.int32)
         stretches[filled] = points[starts[low] : starts[low] + sizes[low : low + at_once].sum()]
         stretches = np.ascontiguousarray(stretches.T, np.intp)
-        for number, language in enumerate(languages):
-            bits[number] += np.bincount(doc[low : low + at_once], _stretch_bits(stretches, language), len(texts))
+        costs = np.array([_stretch_bits(stretches, language) for language in languages])
+        costs = np.minimum(costs, costs.min(axis=0) + _SWITCH_BITS)
+        bits += [np.bincount(doc[low : low + at_once], own, len(texts)) for own in costs]
     has_letters = np.diff(bounds) > 0
     names = [*(language["lang"] for language in languages), UNDETERMINED]
     shares = 1 / np.exp2((bits.min(axis=0) - bits) / _TEMPERATURE).sum(axis=0)

@@ -60,6 +60,11 @@ def test_odd_texts_and_long_ones_are_read_whole(spark, model):
     assert sorted(by_id(keep_identified(corpus(spark, texts[:7]), model, ["ab", "zz"]))) == [3, 5]
 
 
+def test_a_passage_in_another_script_does_not_outweigh_a_longer_text(spark, model):
+    text = f"{prose(96, 150, SYLLABLES['ab'])} {prose(95, 130, SYLLABLES['zz'])}"
+    assert identify_languages(corpus(spark, [text]), model).first().lang_pred == "ab"
+
+
 def test_ties_go_to_the_first_name_and_an_empty_model_knows_nothing(spark):
     docs = corpus(spark, ["same"])
     twins = learn_languages(labelled(spark, [("y", "same text"), ("x", "same text")]))
