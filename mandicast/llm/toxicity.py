@@ -40,6 +40,7 @@ _CHANCE_SURPRISE = 12
 # How many sightings a term's weight before training is worth.
 _PRIOR_SIGHTINGS = 0.5
 _FITTING_STEPS = 300
+_LEAST_WEIGHT = 0.05
 
 _PUNCTUATION = np.zeros(256, np.uint8)
 _PUNCTUATION[list(b".!?;\n")], _PUNCTUATION[list(b",:()")], _PUNCTUATION[list(b'"')] = END, PAUSE, QUOTE
@@ -82,7 +83,8 @@ def learn_toxicity(
     examples = with_fields(sample, evidence("text")).drop("text").toArrow().sort_by("doc_id")
     priors, sightings = np.array([*beliefs.values(), (prior.background, _PRIOR_SIGHTINGS)]).T
     *weights, background = _fit(examples, priors, sightings).tolist()
-    return ToxicityModel({term: weight for term, weight in zip(beliefs, weights) if weight > 1e-3}, background)
+    terms = {term: weight for term, weight in zip(beliefs, weights) if weight >= _LEAST_WEIGHT}
+    return ToxicityModel(terms, background)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
