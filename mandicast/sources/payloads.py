@@ -70,10 +70,10 @@ def read_payloads(
 def _read(file: dict, open_file: Opener, text: Text, envelopes: tuple, part_size: int) -> Iterator[dict]:
     facts, parts, lines = {"problem": "too_large"}, tuple, tuple
     if not file["skipped"] and file["data_format"] == "json":
-        facts, lines = _survey_document(open_file, envelopes, part_size)
+        facts, lines = _inspect_document(open_file, envelopes, part_size)
         parts = lines if text == "lines" else lambda: [open_file().read().decode()]
     elif not file["skipped"]:
-        facts, lines = _survey_lines(file, open_file)
+        facts, lines = _inspect_lines(file, open_file)
         parts = lines
     if "problem" in facts:
         parts = lines = tuple
@@ -101,7 +101,7 @@ def _data_lines(block: bytes, has_header: bool) -> int:
     return len(_FILLED_LINE.findall(block.partition(b"\n")[2] if has_header else block))
 
 
-def _survey_lines(file: dict, open_file: Opener) -> tuple[dict, Parts]:
+def _inspect_lines(file: dict, open_file: Opener) -> tuple[dict, Parts]:
     facts, size, rows, number, text = {}, 0, 0, 0, ""
     unpacked = _line_blocks(file["file_path"], open_file(), facts)
     try:
@@ -140,7 +140,7 @@ def _line_blocks(path: str, stored: io.IOBase, facts: dict) -> Iterator[bytes]:
         yield from (block + stream.readline() for block in blocks(stream))
 
 
-def _survey_document(open_file: Opener, envelopes: tuple, part_size: int) -> tuple[dict, Parts]:
+def _inspect_document(open_file: Opener, envelopes: tuple, part_size: int) -> tuple[dict, Parts]:
     def open_text() -> io.TextIOWrapper:
         return io.TextIOWrapper(open_file(), "utf-8", newline="")
 

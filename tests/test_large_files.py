@@ -41,7 +41,7 @@ def items_of(spark, texts):
 
 
 def test_archives_may_unpack_to_more_than_a_row_or_batch_holds(spark, tmp_path):
-    line = json.dumps({"note": "x" * 1012}).encode()[1:] + b"\n"
+    line = json.dumps({"note": "x" * 1011}).encode() + b"\n"
     archive = {"file_path": "/landing/prices/c/a.jsonl.gz", "modified_at": at("2025-01-01")}
     folder = write_tables(tmp_path, landed_files=[archive | {"file_bytes": gzip.compress(line * 2**14) * 130}])
     assert files.capture_payloads(spark, folder).first()[3:] == ("ok", 130 * 2**24, 130 * 2**14)

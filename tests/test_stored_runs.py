@@ -14,8 +14,8 @@ from mandicast.sources.publishing import publish_tables
 from mandicast.sources.storage import Warehouse
 from tests.brute_force import files as slow_files
 from tests.brute_force import pages as slow_pages
+from tests.stored import layer_files, tables_from_files
 from tests.support import assert_same_rows, at, json_rows, rows_of, sql_rows, stopping_before, table_rows, write_tables
-from tests.test_incremental import layer_files, tables_from_files
 
 PARSED = dict(
     zip(JSON_FEEDS, (slow_files.parse_price_files, slow_files.parse_trade_files, slow_files.parse_weather_files))

@@ -63,6 +63,19 @@ def test_files_are_registered_as_they_land_on_the_volume(spark, small_dir, tmp_p
     assert_same_rows(stored, expected)
 
 
+def test_a_running_stream_lists_the_volume_at_every_trigger(spark, small_dir, output_dir, monkeypatch):
+    runs = []
+
+    def register(_warehouse, _files, run_id, _feeds):
+        runs.append(run_id)
+        if len(set(runs)) == 2:
+            raise RuntimeError("enough triggers")
+
+    monkeypatch.setattr(files, "register_files", register)
+    with pytest.raises(Exception, match="enough triggers"):
+        files.stream_register_volume(spark, small_dir, output_dir, every="1 second")
+
+
 def test_a_withdrawn_price_removes_its_row_and_the_earlier_label(spark, awkward_dir, tmp_path, output_dir):
     place = {"state_name": "Goa", "market_name": "Nodistrict", "commodity_name": "Onion", "landed_at": at("2025-09-01")}
 
