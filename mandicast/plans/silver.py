@@ -14,34 +14,38 @@ from mandicast.operators.reports import PRICE_KEY
 from mandicast.plans.views import Views
 from mandicast.session import checkpointed, concurrently
 from mandicast.sources import layers
-from mandicast.sources.storage import Warehouse
+from mandicast.sources.storage import WHOLE_TABLE, Partitions, Warehouse
 from mandicast.sources.tables import WEATHER_READINGS
 
 IMPUTATION_METHOD = "carry_forward"
 
 
-def store_silver_prices(warehouse: Warehouse, current: DataFrame, markets: DataFrame) -> None:
-    """Rebuild the silver price table from current prices, and report those of unknown markets."""
+def store_silver_prices(
+    warehouse: Warehouse, current: DataFrame, markets: DataFrame, months: Partitions = WHOLE_TABLE
+) -> None:
+    """Rebuild the silver prices of these months from current prices, and report those of unknown markets."""
     needed = current.select("landed_at", *PRICE_KEY, *PRICE_MEASURES)
     matched = checkpointed(prices.match_prices(needed, markets))
     daily = prices.daily_prices(matched)
     identified = daily.withColumn("price_id", stable_id(*prices.CROP_DAY, "price_type"))
     concurrently(
         warehouse.spark,
-        lambda: warehouse.table(layers.SILVER_PRICES).replace(identified),
+        lambda: warehouse.table(layers.SILVER_PRICES).replace(identified, months),
         lambda: warehouse.report("unmatched_prices", matched.where(F.col("market_id").isNull())),
     )
 
 
-def store_silver_trades(warehouse: Warehouse, current: DataFrame, markets: DataFrame) -> None:
-    """Rebuild the silver trade table from current trades, and report unusable yards and units."""
+def store_silver_trades(
+    warehouse: Warehouse, current: DataFrame, markets: DataFrame, months: Partitions = WHOLE_TABLE
+) -> None:
+    """Rebuild the silver trades of these months from current trades, and report unusable yards and units."""
     needed = current.select(
         "state_name", "apmc", "commodity", "reported_date", "commodity_uom", "modal_price"
     )
     matched = checkpointed(prices.match_trades(needed, markets))
     concurrently(
         warehouse.spark,
-        lambda: warehouse.table(layers.SILVER_TRADES).replace(prices.daily_trades(matched)),
+        lambda: warehouse.table(layers.SILVER_TRADES).replace(prices.daily_trades(matched), months),
         lambda: warehouse.report("unusable_trades", prices.trade_problems(matched)),
     )
 

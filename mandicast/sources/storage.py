@@ -13,6 +13,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
+from itertools import chain
 from posixpath import basename, dirname
 from typing import Literal
 
@@ -33,6 +34,7 @@ from mandicast.sources.filesystem import (
 # Partitions are named by their folder below the table, like "feature_version=v1/year_month=2025-08".
 # A folder further up, like "feature_version=v1", stands for all partitions in it.
 Partitions = Collection[str]
+WHOLE_TABLE = ("",)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -81,7 +83,7 @@ class Table:
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows stored now, none if the table is absent. Other ``partitions`` aren't even listed."""
         schema = self.spec.schema
-        if not (present := existing_paths(self.spark, self.path, [""] if partitions is None else partitions)):
+        if not (present := existing_paths(self.spark, self.path, WHOLE_TABLE if partitions is None else partitions)):
             return no_rows(self.spark, schema)
         reader = self.spark.read.format(self.spec.file_format).schema(schema)
         return reader.load(present, basePath=self.path, **self.spec.options).selectExpr(*schema.names)
@@ -131,7 +133,7 @@ class Table:
         """Replace each partition that ``rows`` has. Spark swaps them in once all are written."""
         self._write(rows, "overwrite")
 
-    def replace(self, rows: DataFrame, partitions: Partitions = ("",)) -> None:
+    def replace(self, rows: DataFrame, partitions: Partitions = WHOLE_TABLE) -> None:
         """Make ``rows`` the whole content of the given partitions, by default of the table."""
         depth, old_files = len(self.spec.partition_by), []
         for name in partitions if depth and self.exists() else ():
@@ -238,6 +240,21 @@ class Warehouse:
             build()
             make_folder(self.spark, mark())
 
+    def rebuild_stale_partitions(
+        self, output: TableSpec, source: TableSpec, build: Callable[[Partitions], object], *facts: object
+    ) -> None:
+        """Like ``rebuild_if_stale`` where partitions match those of ``source``. ``build`` gets the stale ones."""
+
+        def mark(partition: str) -> str:
+            return self.path(*self.state_of(output.name, [source, output], *facts, partition=partition))
+
+        folders = (matching_paths(self.spark, f"{self.path(spec.name)}/*=*") for spec in (source, output))
+        partitions = sorted(set(map(basename, chain(*folders))))
+        if stale := [partition for partition in partitions if not path_exists(self.spark, mark(partition))]:
+            build(stale)
+            for partition in stale:
+                make_folder(self.spark, mark(partition))
+
     def has_finished(self, stage: str) -> bool:
         """Whether any run has finished that stage."""
         return bool(matching_paths(self.spark, f"{self.path('manifests')}/*/{folder_name(stage)}/totals/*/_SUCCESS"))

@@ -1,5 +1,6 @@
 """Stored layers come out the same however their loads are split, repeated or cut short."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -53,6 +54,19 @@ def test_files_to_gold_resumes_after_each_kind_of_stop(spark, awkward_dir, tmp_p
     reasons = {row["reason"] for row in json_rows(output_dir, "manifests", "again", "register", "files")}
     assert reasons == {"already_ingested"}
 
+    place = {"state_name": "Goa", "market_name": "Nodistrict", "commodity_name": "Onion"}
+    record = json.dumps(place | {"reported_date": "2023-03-05", "modal_price": 7}).encode()
+    late = {"file_path": "/landing/prices/c/late.jsonl", "modified_at": at("2026-01-01"), "file_bytes": record}
+    tables = {"landed_files": [*table_rows(awkward_dir, "landed_files"), late]}
+    grown = write_tables(tmp_path / "grown", markets=table_rows(awkward_dir, "markets"), **tables)
+    expected = sql_rows(tables_from_files(grown, tmp_path / "current"), GOLD_FEATURES)
+    assert_same_rows(run("later", landing_dir=grown), expected)
+    rewritten = {file.parent.relative_to(output_dir).parts for file in layer_files(output_dir) ^ stored_files}
+    assert {parts for parts in rewritten if parts[0].startswith(("silver", "bronze_price_rows"))} == {
+        ("bronze_price_rows", "reported_date=2023-03-05"),
+        ("silver_prices_daily", "year_month=2023-03"),
+    }
+
 
 @pytest.mark.parametrize(
     ("job", "late"), [(parsing.parse_price_files, "2025-08-01.jsonl"), (parsing.parse_weather_files, ".jsonl")]
