@@ -13,7 +13,7 @@ ID_COLUMNS = "report_id trade_id reading_id candidate_id response_id request_id
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
+    scratch = tmp_path_factory.getbasetemp() / "spark"
     settings = {
         "spark.driver.memory": "6g",
         # The tests run many short jobs, for which the JVM's optimising compiler costs more than it saves.
