@@ -1,22 +1,26 @@
 """Bulk-synchronous best-fit packing of documents into training sequences.
 
-Pieces are range-sorted once, longest first, and all sequences are filled side by side in supersteps:
-
-1. The open sequences are range-sorted by their gap, which gives each a rank.
-2. A sweep over the lengths sends each to its successor, the tightest gap that holds it. It needs only how many
-   pieces and gaps there are of each size, which the capacity bounds however large the corpus is.
-3. Pieces that want gaps of the same size get them by rank, and those left over move on to the next successor.
-   A gap takes as many consecutive pieces as surely fit. Where no gap is wide enough, sequences are opened.
-4. Every piece works out the rank of its gap, the two meet in a join, and the gaps shrink.
+Pieces are range-sorted once by length, and all sequences are filled side by side in supersteps:
+
+1. The open sequences are range-sorted by their gap, and as many new ones are opened as the longest pieces
+   are sure to need. A gap offers one *slot*, or several if it holds the longest piece several times.
+2. Pieces and slots are dealt into *lanes* by rank. A piece's lane is its rank, longest first, plus the slots that
+   are too tight for it. A slot's lane is its rank, tightest first, plus the pieces that are too long for it.
+   So pieces that want the same gap stand in different lanes, and the one of lower rank in that of the gap.
+3. Every lane is swept on its own, in the order of size: a piece takes its successor if that is a slot. These are
+   just the matches that result if one piece after the other takes the tightest free slot that holds it.
+4. The gaps shrink by what they took, and the pieces without a slot wait for the next superstep.
+
+A lane has at most one piece and one slot of each size, however many there are of it. The coordinator sees only
+counts per size and range, which turn into ranks; it neither makes nor learns a match.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
-from itertools import accumulate
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +28,25 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mandicast.llm.arrays import ranges, text_blocks
+from mandicast.llm.arrays import bounds_of, ranges, text_blocks
 from mandicast.llm.frames import lookup, one_row_per_id, other_columns, tasks_for
 from mandicast.llm.tokens import ENCODED_AT_ONCE, encoder_of, id_lists, ship_tokenizer
 from mandicast.session import checkpointed, spread
+from mandicast.sources.storage import no_rows
 
 CAPACITY = 2048
 ROWS_PER_TASK = 2**17
 
-# A superstep opens sequences for pieces down to this share of its longest. A shorter piece waits for the next
-# one if a gap left in this one would hold it. So there are at most log(capacity) / log(1 / share) supersteps.
+# A superstep opens sequences only for pieces above this share of its longest. Shorter ones fill what gaps there are.
 _OPENING_SHARE = 0.7
 _ROW_BITS = 33
-_MEMBER = "struct(rank, size, row)"
+
+
+class Ranked(NamedTuple):
+    """Rows with a ``size`` and their ``rank`` from 0 among those of that size, and how many have each size."""
+
+    rows: DataFrame
+    counts: np.ndarray
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -59,40 +69,21 @@ def best_fit(
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, so that no sequence exceeds ``capacity``.
 
-    Pieces of equal ``length`` are placed in the order of ``key``, and repeated rows are each placed. A piece whose
-    length is null, below 1 or above the capacity gets nulls. Other columns pass through unless named like an
-    added one.
+    Sequences are numbered from 0 without gaps, and hold their pieces longest first. Pieces of equal ``length`` are
+    placed in the order of ``key``, and repeated rows are each placed. A piece whose length is null, below 1 or
+    above the capacity gets nulls, and no pieces give no rows. Other columns pass through unless named like an
+    added one. The result doesn't depend on how the rows are partitioned.
     """
     given = F.struct(*other_columns(pieces, "sequence_id", "offset")).alias("given")
-    size = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long").alias("size")
+    size = F.when(F.col("length").between(1, capacity), F.col("length")).cast("long").alias("size")
     pieces = pieces.select(given, size, F.struct(*key).alias("key"), F.monotonically_increasing_id().alias("row"))
     pieces = checkpointed(pieces)
-    tasks = tasks_for(pieces.count(), rows_per_task)
     # The supersteps see only sizes. Whatever else a piece carries is moved once, at the end.
-    ranked, lengths = _range_sorted(pieces.drop("given"), [F.desc("size"), F.asc("key"), F.asc("row")], tasks)
-    queue, gaps = _Queue(lengths), Counter()
-
-    sequences = ranked.limit(0).selectExpr("rank", "rank AS sequence_id", "size", f"array({_MEMBER}) AS members")
-    finished = []
-    while queue.placed < queue.total:
-        # The sweep yields a few rows per length and gap size, so the capacity bounds this broadcast.
-        matches = F.broadcast(pieces.sparkSession.createDataFrame(pa.Table.from_pylist(queue.sweep(gaps, capacity))))
-        matched = ranked.join(matches, "size").where("rank >= first_piece AND rank < end_piece")
-        arrivals = matched.groupBy(F.expr("first_gap + (rank - first_piece) DIV per_gap").alias("gap")).agg(
-            F.collect_list(F.expr(_MEMBER)).alias("arrived"), F.sum("size").alias("load"), F.min("rank").alias("opener")
-        )
-        finished.append(sequences.where(F.col("size") < queue.shortest))
-        filled = sequences.where(F.col("size") >= queue.shortest).join(arrivals, F.col("rank") == F.col("gap"), "full")
-        sequences = filled.select(
-            F.coalesce("sequence_id", "opener").alias("sequence_id"),
-            (F.coalesce("size", F.lit(capacity)) - F.coalesce("load", F.lit(0))).alias("size"),
-            F.flatten(F.array_compact(F.array("members", "arrived"))).alias("members"),
-        )
-        sequences, gaps = _range_sorted(sequences, [F.asc("size"), F.asc("sequence_id")], tasks)
-
-    placed = reduce(DataFrame.unionByName, finished, sequences).select("sequence_id", F.inline("members"))
-    offset = F.sum("size").over(Window.partitionBy("sequence_id").orderBy("rank")) - F.col("size")
-    places = placed.select("row", "sequence_id", offset.alias("offset"))
+    sizes = pieces.drop("given").dropna(subset="size")
+    queue = range_sorted(sizes, ["key", "row"], capacity, tasks_for(pieces.count(), rows_per_task))
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "superstep", "rank")
+    offset = F.sum("size").over(in_sequence) - F.col("size")
+    places = _supersteps(queue, capacity, rows_per_task).select("row", "sequence_id", offset.alias("offset"))
     return pieces.join(places, "row", "left").select("given.*", "sequence_id", "offset")
 
 
@@ -104,53 +95,87 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(*columns)
 
 
-def _range_sorted(rows: DataFrame, order: list[Column], tasks: int) -> tuple[DataFrame, Counter]:
-    """The rows with their ``rank`` in that order, and how many have each ``size``, which the order begins with."""
-    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+def range_sorted(rows: DataFrame, ties: Sequence[str], capacity: int, tasks: int) -> Ranked:
+    """Rank the rows of each ``size`` by the columns ``ties``. A frequent size spans as many ranges as it needs."""
+    ordered = rows.repartitionByRange(tasks, "size", *ties).sortWithinPartitions("size", *ties)
     ordered = checkpointed(ordered.withColumn("rank", F.monotonically_increasing_id())).coalesce(tasks)
-    in_range, of_size, range_no = Counter(), Counter(), F.shiftright("rank", _ROW_BITS).cast("int")
+    in_range, of_size, range_no = Counter(), np.zeros(capacity + 1, np.int64), F.shiftright("rank", _ROW_BITS)
     for number, size, count in ordered.groupBy(range_no, "size").count().collect():
         in_range[number] += count
         of_size[size] += count
-    before = list(accumulate((in_range[number] for number in range(max(in_range, default=0))), initial=0))
-    return ordered.withColumn("rank", lookup(before, range_no) + F.col("rank") % 2**_ROW_BITS), of_size
-
-
-class _Queue:
-    """The pieces in the order of their ranks, as runs of equal length."""
-
-    def __init__(self, counts: Counter) -> None:
-        self.lengths = sorted(filter(None, counts), reverse=True)
-        self.ranks = list(accumulate((counts[length] for length in self.lengths), initial=0))
-        self.placed, self.total, self.shortest = 0, self.ranks[-1], min(self.lengths, default=0)
-
-    def runs(self, start: int, end: int) -> Iterator[tuple[int, int]]:
-        """The lengths of a range of ranks, each with its number of pieces."""
-        for run in range(bisect_right(self.ranks, start) - 1, bisect_left(self.ranks, end)):
-            yield self.lengths[run], min(end, self.ranks[run + 1]) - max(start, self.ranks[run])
-
-    def sweep(self, gaps: Counter, capacity: int) -> list[dict[str, int]]:
-        """Match ranges of waiting pieces to ranges of gaps. Gap ranks past the last stand for new sequences."""
-        sizes = [*sorted(gaps), capacity]
-        free = dict(zip(sizes, accumulate((gaps[size] for size in sizes), initial=0)))
-        left = {**gaps, capacity: self.total}
-        matches, widest_left, longest = [], 0, 0
-        while (start := self.placed) < self.total:
-            length, waiting = next(self.runs(start, self.total))
-            size, longest = sizes[bisect_left(sizes, length)], max(longest, length)
-            if size == capacity and length <= min(widest_left, _OPENING_SHARE * longest):
-                break
-            per_gap = size // length
-            taken = min(left[size], -(-waiting // per_gap))
-            end = self.placed = min(start + taken * per_gap, self.total)
-            match = {"first_piece": start, "end_piece": end, "first_gap": free[size], "per_gap": per_gap}
-            matches += [{"size": each, **match} for each, _ in self.runs(start, end)]
-            last_load = sum(each * count for each, count in self.runs(start + (taken - 1) * per_gap, end))
-            widest_left = max(widest_left, size - last_load)
-            free[size], left[size] = free[size] + taken, left[size] - taken
-            if not left[size]:
-                sizes.remove(size)
-        return matches
+    before = bounds_of([in_range[number] for number in range(max(in_range, default=0))]).tolist()
+    rank = lookup(before, range_no) + F.col("rank") % 2**_ROW_BITS - _by_size(bounds_of(of_size))
+    return Ranked(ordered.withColumn("rank", rank), of_size)
+
+
+def successor_sweep(queue: Ranked, gaps: Ranked, tasks: int) -> DataFrame:
+    """The pieces of a non-empty queue that get a slot, each with the ``sequence_id`` of its gap."""
+    longest = np.flatnonzero(queue.counts)[-1]
+    slots = np.maximum(np.arange(len(gaps.counts)) // longest, 1)
+    first_lanes = bounds_of(gaps.counts * slots)[:-1] + _at_least(queue.counts) - queue.counts
+    # No piece stands beyond this lane, so wide gaps never offer more slots than there are pieces.
+    last_lane = F.lit(int((first_lanes + queue.counts)[queue.counts > 0].max()) - 1)
+
+    first = _by_size(first_lanes) + F.col("rank") * _by_size(slots)
+    offered = F.sequence(first, F.least(first + _by_size(slots) - 1, last_lane))
+    offers = gaps.rows.where(first <= last_lane).select("size", "sequence_id", F.explode(offered).alias("lane"))
+    bids = queue.rows.select("size", "rank", "row", (_by_size(first_lanes) + F.col("rank")).alias("lane"))
+    lanes = bids.unionByName(offers, allowMissingColumns=True).repartition(tasks, "lane")
+    successor = F.lead("sequence_id").over(Window.partitionBy("lane").orderBy("size", F.asc_nulls_first("sequence_id")))
+    return lanes.select("size", "rank", "row", successor.alias("sequence_id")).dropna()
+
+
+def _supersteps(queue: Ranked, capacity: int, rows_per_task: int) -> DataFrame:
+    """Every piece with its ``sequence_id``. Each superstep places at least all pieces of the longest size."""
+    spark = queue.rows.sparkSession
+    gaps = Ranked(no_rows(spark, "sequence_id long, size long, rank long"), np.zeros_like(queue.counts))
+    placed = no_rows(spark, "size long, rank long, row long, sequence_id long, superstep int")
+    waiting, taken, opened, superstep = queue, np.zeros_like(queue.counts), 0, 0
+    while waiting.counts.any():
+        needed = _sequences_needed(waiting.counts, gaps.counts)
+        gaps, opened, superstep = _with_new(gaps, opened, needed, rows_per_task), opened + needed, superstep + 1
+        tasks = tasks_for(int(waiting.counts.sum() + gaps.counts.sum()), rows_per_task)
+
+        matches = checkpointed(successor_sweep(waiting, gaps, tasks)).coalesce(tasks)
+        placed = placed.unionByName(matches.withColumn("superstep", F.lit(superstep)))
+        for size, count in matches.groupBy("size").count().collect():
+            taken[size] += count
+        # Pieces of one size are served in the order of their ranks, so those that wait need no new sort.
+        moved_up = queue.rows.withColumn("rank", F.col("rank") - _by_size(taken))
+        waiting = Ranked(moved_up.where("rank >= 0"), queue.counts - taken)
+
+        if waiting.counts.any():
+            changes = gaps.rows.select("sequence_id", "size").union(matches.select("sequence_id", -F.col("size")))
+            left = changes.groupBy("sequence_id").agg(F.sum("size").alias("size"))
+            usable = left.where(F.col("size") >= int(np.flatnonzero(waiting.counts)[0]))
+            gaps = range_sorted(usable, ["sequence_id"], capacity, tasks_for(int(gaps.counts.sum()), rows_per_task))
+    return placed
+
+
+def _sequences_needed(pieces: np.ndarray, gaps: np.ndarray) -> int:
+    """How many more sequences the longest pieces can't do without, by their tokens or by their number."""
+    sizes, capacity = np.arange(len(pieces)), len(pieces) - 1
+    pieces = pieces * (sizes > _OPENING_SHARE * np.flatnonzero(pieces)[-1])
+    as_long, as_wide = _at_least(pieces), _at_least(gaps)
+    by_tokens = -(-_at_least((pieces - gaps) * sizes).max() // capacity)
+    by_number = (-((as_wide[size::size].sum() - as_long[size]) // (capacity // size)) for size in sizes[pieces > 0])
+    return int(max(0, by_tokens, *by_number))
+
+
+def _with_new(gaps: Ranked, first_id: int, count: int, rows_per_task: int) -> Ranked:
+    """The gaps together with those of ``count`` empty sequences."""
+    new = gaps.rows.sparkSession.range(0, count, numPartitions=tasks_for(count, rows_per_task))
+    new = new.selectExpr(f"id + {first_id} AS sequence_id", f"{len(gaps.counts) - 1}L AS size", "id AS rank")
+    return Ranked(gaps.rows.unionByName(new), np.append(gaps.counts[:-1], count))
+
+
+def _at_least(counts: np.ndarray) -> np.ndarray:
+    """For each size, the total over it and all larger sizes."""
+    return np.cumsum(counts[::-1])[::-1]
+
+
+def _by_size(values: np.ndarray) -> Column:
+    return lookup(values.tolist(), F.col("size"))
 
 
 def _cut(

@@ -3,11 +3,12 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from mandicast.llm import queries
-from mandicast.llm.packing import assemble_sequences, best_fit, cut_documents
+from mandicast.llm.packing import assemble_sequences, best_fit, cut_documents, range_sorted, successor_sweep
 from mandicast.llm.tokens import tokenizer_path
 from tests.llm.support import assert_clashes_are_settled, corpus, prose, sample_texts, with_clashing_columns
 
@@ -39,6 +40,7 @@ def assert_well_packed(rows):
         assert row.offset == filled[row.sequence_id]
         filled[row.sequence_id] += row.length
     assert max(filled.values()) <= 2048
+    assert sorted(filled) == list(range(len(filled)))
     assert len(filled) <= 1.005 * sequential_best_fit([row.length for row in rows])
 
 
@@ -50,6 +52,29 @@ def test_as_tight_as_sequential_best_fit(spark, shape):
     assert_well_packed(rows)
 
 
+@pytest.mark.parametrize(("longest", "n_pieces", "n_gaps"), [(40, 300, 120), (40, 90, 300), (7, 400, 60), (1, 5, 200)])
+def test_a_sweep_equals_taking_the_tightest_free_slot_one_piece_at_a_time(spark, longest, n_pieces, n_gaps):
+    draw = np.random.default_rng(n_pieces)
+    lengths, widths = draw.integers(1, longest + 1, n_pieces).tolist(), draw.integers(1, 41, n_gaps).tolist()
+    slots = sorted((width, gap) for gap, width in enumerate(widths) for _ in range(max(width // max(lengths), 1)))
+    expected = []
+    for row, length in sorted(enumerate(lengths), key=lambda piece: -piece[1]):
+        if (at := bisect_left(slots, (length, 0))) < len(slots):
+            expected.append((row, slots.pop(at)[1]))
+
+    def ranked(sizes, name):
+        return range_sorted(spark.createDataFrame(pa.table({name: range(len(sizes)), "size": sizes})), [name], 40, 3)
+
+    matches = successor_sweep(ranked(lengths, "row"), ranked(widths, "sequence_id"), 4)
+    assert sorted(matches.select("row", "sequence_id").collect()) == sorted(expected)
+
+
+def test_the_packing_is_the_same_over_one_task_and_over_many(spark):
+    given = pieces(spark, [5] * 100 + [number % 12 + 1 for number in range(200)])
+    spread_out = best_fit(given.repartition(5), capacity=12, rows_per_task=40)
+    assert sorted(spread_out.collect()) == sorted(best_fit(given, capacity=12).collect())
+
+
 def test_pieces_take_the_tightest_gap_and_ties_go_by_key(spark):
     rows = sorted(best_fit(pieces(spark, [7, 6, 6, 3, 4, 3, None, 0, 11]), capacity=10).collect())
     assert [row[3:] for row in rows] == [(0, 0), (1, 0), (2, 0), (0, 7), (1, 6), (2, 6), *[(None, None)] * 3]
