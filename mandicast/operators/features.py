@@ -29,6 +29,8 @@ WEATHER_FEATURES = (
     "days_since_rain",
     "percent_imputed",
 )
+# All that those features read of the clean weather.
+WEATHER_INPUTS = ("market_id", "date_utc", "temperature_2m_mean", "precip_mm", "percent_imputed")
 CALENDAR_FEATURES = ("day_of_year", "doy_sin", "doy_cos")
 MODEL_INPUTS = (*WEATHER_FEATURES, *CALENDAR_FEATURES, "price_t")
 GOLD_COLUMNS = (*CROP_DAY, "feature_id", "feature_version", *MODEL_INPUTS, LABEL)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from mandicast.defaults import CLEANING_VERSION, FEATURE_VERSION, LAST_GOLD_BUILD
 from mandicast.operators import features
 from mandicast.operators.frames import require_unique
-from mandicast.operators.lineage import input_digests
+from mandicast.operators.lineage import input_digests, series_digests
 from mandicast.operators.markets import with_identity
 from mandicast.operators.prices import CROP_DAY, SERIES, fill_by_source
+from mandicast.plans.refreshing import Narrow, refresh_keys
 from mandicast.plans.views import SeriesViews, Views
 from mandicast.session import broadcast_if_small, checkpointed, concurrently
 from mandicast.sources.layers import GOLD_FEATURES, LAYERS
@@ -53,12 +54,21 @@ def read_snapshot(warehouse: Warehouse, feature_version: str = FEATURE_VERSION)
 
 
 def snapshot_from_silver(warehouse: Warehouse, feature_version: str, run_id: str) -> DataFrame:
-    """Rebuild a snapshot from the stored silver tables, and return it."""
+    """Bring a snapshot in line with the stored silver tables, computing only series that changed, and return it."""
     prices, trades, futures, weather = (warehouse.table(spec).read() for spec in LAYERS["silver"])
-    filled = fill_by_source(prices.where(F.col("price_type") == "modal"), trades, futures)
-    rows = features.gold_rows(filled, weather, feature_version)
+    modal = prices.where(F.col("price_type") == "modal").select(*CROP_DAY, "price_value")
+    trades, futures = trades.select(*CROP_DAY, "price_value"), futures.select("crop_id", "date_utc", "price_value")
+    weather = weather.select(*features.WEATHER_INPUTS)
     lineage = {"run_id": run_id, "silver_tables": [spec.name for spec in LAYERS["silver"]]}
-    store_snapshot(warehouse, rows, feature_version, lineage)
+
+    def derive(only: Narrow) -> DataFrame:
+        return features.gold_rows(fill_by_source(only(modal), only(trades), futures), only(weather), feature_version)
+
+    def store(rows: DataFrame, months: Partitions) -> None:
+        store_snapshot(warehouse, rows, feature_version, lineage, months)
+
+    digests = series_digests(modal, trades, futures, weather)
+    refresh_keys(warehouse, GOLD_FEATURES, digests, derive, store, *version_partitions(feature_version))
     return read_snapshot(warehouse, feature_version)
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandicast.defaults import CLEANING_VERSION
-from mandicast.feeds import PRICE_MEASURES
+from mandicast.feeds import PRICE_MEASURES, WEATHER_MEASURES
 from mandicast.functions.hashing import stable_id
 from mandicast.operators import prices, weather
+from mandicast.operators.lineage import weather_digests
 from mandicast.operators.markets import nearest_markets
 from mandicast.operators.reports import PRICE_KEY
+from mandicast.plans.refreshing import Narrow, refresh_keys
 from mandicast.plans.views import Views
 from mandicast.session import checkpointed, concurrently
 from mandicast.sources import layers
@@ -18,6 +20,7 @@ from mandicast.sources.storage import WHOLE_TABLE, Partitions, Warehouse
 from mandicast.sources.tables import WEATHER_READINGS
 
 IMPUTATION_METHOD = "carry_forward"
+UNMATCHED_POINTS = "unmatched_weather_points"
 
 
 def store_silver_prices(
@@ -59,21 +62,27 @@ def store_silver_weather(
     warehouse: Warehouse, current: DataFrame, points: DataFrame, markets: DataFrame
 ) -> None:
     """Rebuild the silver weather table from current weather, and report points without a market."""
-    points = checkpointed(points.select("lat", "lon").dropna().distinct())
-    places = checkpointed(nearest_markets(points, markets))
-    clean = weather.clean_weather(weather.merge_by_market(current, places))
-    rows = clean.join(markets.select("market_id", "lat", "lon"), "market_id").withColumns(
-        {
-            "weather_id": stable_id("market_id", "date_utc"),
-            "imputed_by": F.when(F.col("percent_imputed") > 0, IMPUTATION_METHOD),
-            "cleaning_version": F.lit(CLEANING_VERSION),
-        }
+    places, unmatched = _mapped_points(points, markets)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.table(layers.SILVER_WEATHER).replace(_weather_rows(current, places, markets)),
+        lambda: warehouse.report(UNMATCHED_POINTS, unmatched),
     )
-    unmatched = points.join(places, ["lat", "lon"], "left_anti")
+
+
+def refresh_silver_weather(warehouse: Warehouse, current: DataFrame, markets: DataFrame) -> None:
+    """Like ``store_silver_weather``, but compute only the markets whose readings or coordinates changed."""
+    readings = current.select("lat", "lon", "date_utc", "file_path", *WEATHER_MEASURES)
+    places, unmatched = _mapped_points(readings, markets)
+    table, digests = warehouse.table(layers.SILVER_WEATHER), weather_digests(readings, places, markets)
+
+    def derive(only: Narrow) -> DataFrame:
+        return _weather_rows(readings, only(places), markets)
+
     concurrently(
         warehouse.spark,
-        lambda: warehouse.table(layers.SILVER_WEATHER).replace(rows),
-        lambda: warehouse.report("unmatched_weather_points", unmatched),
+        lambda: refresh_keys(warehouse, table.spec, digests, derive, table.replace),
+        lambda: warehouse.report(UNMATCHED_POINTS, unmatched),
     )
 
 
@@ -132,6 +141,24 @@ def build_silver_weather(
     )
 
 
+def _mapped_points(points: DataFrame, markets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct points with their nearest markets, and those that have none."""
+    points = checkpointed(points.select("lat", "lon").dropna().distinct())
+    places = checkpointed(nearest_markets(points, markets))
+    return places, points.join(places, ["lat", "lon"], "left_anti")
+
+
+def _weather_rows(current: DataFrame, places: DataFrame, markets: DataFrame) -> DataFrame:
+    clean = weather.clean_weather(weather.merge_by_market(current, places))
+    return clean.join(markets.select("market_id", "lat", "lon"), "market_id").withColumns(
+        {
+            "weather_id": stable_id("market_id", "date_utc"),
+            "imputed_by": F.when(F.col("percent_imputed") > 0, IMPUTATION_METHOD),
+            "cleaning_version": F.lit(CLEANING_VERSION),
+        }
+    )
+
+
 JOBS = (
     build_silver_prices,
     align_trade_prices,

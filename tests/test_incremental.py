@@ -62,9 +62,10 @@ def test_files_to_gold_resumes_after_each_kind_of_stop(spark, awkward_dir, tmp_p
     expected = sql_rows(tables_from_files(grown, tmp_path / "current"), GOLD_FEATURES)
     assert_same_rows(run("later", landing_dir=grown), expected)
     rewritten = {file.parent.relative_to(output_dir).parts for file in layer_files(output_dir) ^ stored_files}
-    assert {parts for parts in rewritten if parts[0].startswith(("silver", "bronze_price_rows"))} == {
+    assert {parts for parts in rewritten if parts[0].startswith(("bronze_price_rows", "silver", "gold"))} == {
         ("bronze_price_rows", "reported_date=2023-03-05"),
         ("silver_prices_daily", "year_month=2023-03"),
+        ("gold_features", "feature_version=v1", "year_month=2023-03"),
     }
 
 
