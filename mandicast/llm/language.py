@@ -41,6 +41,7 @@ _SWITCH_BITS = 200
 # Phrase counts overstate the evidence, so differences in bits are divided by this before they become odds.
 _TEMPERATURE = 4
 _SPACE = ord(" ")
+_LETTER = r"\p{L}"
 
 
 def learn_languages(
@@ -57,7 +58,7 @@ def learn_languages(
     excerpts = labelled.where("lang IS NOT NULL").select("doc_id", "lang", F.explode(F.array(excerpt)).alias("excerpt"))
     # Spark applies a limit on a rank in every task, so only the sample itself is shuffled.
     draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "excerpt")))
-    sample = excerpts.where(F.col("excerpt").rlike(r"\p{L}")).withColumn("draw", draw)
+    sample = excerpts.where(F.col("excerpt").rlike(_LETTER)).withColumn("draw", draw)
     sample = sample.where(F.col("draw") <= sample_rows).groupBy("lang")
     sample = sample.agg(F.array_join(F.sort_array(F.collect_set("excerpt")), " ").alias("sample"))
     build = per_text(_build_automata, "n_symbols long, alphabet array<int>, transitions binary")
@@ -82,7 +83,12 @@ def identify_languages(docs: DataFrame, model: DataFrame) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: DataFrame, languages: Collection[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, that ``identify_languages`` puts in one of ``languages`` (default: any) by ``min_score``."""
+    """The rows, unchanged, that ``identify_languages`` puts in one of ``languages`` (default: any) by ``min_score``.
+
+    An empty model is no evidence against a text. Unless ``languages`` are named, it keeps all that have a letter.
+    """
+    if languages is None and model.isEmpty():
+        return docs.where(F.col("text").rlike(_LETTER))
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     if languages is not None:
         accepted &= F.col("lang_pred").isin(list(languages))
