@@ -2,7 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the last return
 the columns that they were given. Results are stored between stages, so a lost executor costs at most a part of
-one. An empty table passes through all of them, and extra columns are carried along whatever their names.
+one.
+
+In every stage an empty table gives an empty one, and a text of any length is read whole. Extra columns, whatever
+their names, and nulls outside ``doc_id`` and ``text`` are carried along as they are.
 """
 
 from __future__ import annotations
@@ -19,28 +22,40 @@ from mandicast.llm.suffix_dedup import without_repeats
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit no single one of the languages in the labels of ``docs``."""
+    """Drop texts that are null, have no letter, or fit no single one of the languages in the labels of ``docs``.
+
+    Without any label, all texts with a letter stay. Each row is judged alone, also with a null or repeated id.
+    """
     return keep_identified(docs, learn_languages(docs.where(~held_out())))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of copies and near copies. Rows without an id go; a repeated id stays once."""
+    """Keep the least id of each group of copies and near copies. Null and empty texts form one group.
+
+    From this stage on, rows without an id go, and a repeated id stays once, with its greatest text.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out later copies of passages of 200 bytes or more, and drop the documents that have no text left."""
+    """Cut out later copies of passages of 200 bytes or more, and count ``n_chars`` anew.
+
+    The copy with the least id and offset stays. Documents whose text is null, empty or wholly cut go.
+    """
     shortened = without_repeats(docs).where(F.col("text") != "")
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have a twentieth of their words in benchmark passages. A null text has none."""
+    """Drop documents that have a twentieth of their words in benchmark passages. Null and empty texts stay."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document, cut only if it is too long, in sequences of 2048 tokens. A null text counts as empty."""
+    """Place every document, cut only if it is too long, in sequences of 2048 tokens.
+
+    A null or empty text is just the end token. Pieces of equal length are placed in the order of their ids.
+    """
     return packing_plan(docs)
 
 
