@@ -1,24 +1,24 @@
 """Finding benchmark passages in a corpus with one Aho-Corasick automaton.
 
 Items and documents are normalised alike: A-Z become lower case, and words are what ASCII white space and
-punctuation separate. The automaton holds every window of every item and goes to the documents, which are
-scanned once where they lie. Matches are mapped back to byte offsets in the original text.
+punctuation separate. The automaton's symbols are whole words, and it holds every window of every item. It goes to
+the documents, which are scanned once where they lie. Matches are mapped back to byte offsets in the original text.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mandicast.llm.arrays import WORD_BYTES, merge_ranges
+from mandicast.llm.aho_corasick import FOREIGN, STATE_BYTES, Automaton
+from mandicast.llm.arrays import Words, merge_ranges, ranges, split_words, utf8
 from mandicast.llm.frames import keeping_columns, one_row_per_id, per_text, tasks_for, with_fields, with_fields_from
 from mandicast.llm.spans import SPANS
 from mandicast.session import checkpointed, spread
@@ -26,11 +26,12 @@ from mandicast.session import checkpointed, spread
 WINDOW_WORDS = 13
 # A document is contaminated if at least one of this many words is hit.
 WORDS_PER_HIT = 20
-# The total length of one automaton's windows. It takes about 50 bytes of memory for each.
-AUTOMATON_BYTES = 2**22
+# The memory that one automaton may take in a Python worker. This holds over a million windows.
+AUTOMATON_BYTES = 2**28
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_PASSAGE_WINDOWS = 1024
 _FIELDS = f"n_words long, n_hit long, {SPANS}, item_ids array<string>, contaminated boolean"
 
 
@@ -46,20 +47,22 @@ def find_contamination(
 
     ``benchmark`` has an ``item_id`` and the text columns ``fields``, such as question and answer. A window is
     ``window_words`` consecutive words of one field, or all of a shorter one. A word inside any occurrence of
-    a window is hit. Windows beyond ``automaton_bytes`` go to further automata, at one more scan each.
+    a window is hit. A benchmark that needs more than ``automaton_bytes`` gets further automata, at one more scan each.
 
     A null or empty text has no words and is clean; as an item it has no window. A text of any length is
     scanned whole. A repeated item counts once, and one without an id hits words but isn't listed. Document
     ids are settled by ``one_row_per_id``. Other columns pass through unless named like an added one.
     """
-    docs, windows = one_row_per_id(docs), checkpointed(_windows(benchmark, fields, window_words))
-    (size,) = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))).first()
+    docs, passages = one_row_per_id(docs), checkpointed(_passages(benchmark, fields, window_words))
+    (size,) = passages.agg(F.sum(_memory(window_words))).first()
     automata = tasks_for(size or 0, automaton_bytes)
 
     def scanner(number: int):
-        share = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(automata)) == number)
-        patterns = docs.sparkSession.sparkContext.broadcast({"windows": [tuple(row) for row in share.collect()]})
-        return per_text(partial(_scan, patterns=patterns, words_per_hit=words_per_hit), _FIELDS)
+        share = passages.where(F.pmod(F.xxhash64("words", "item_id"), F.lit(automata)) == number)
+        share = share.select("item_id", F.array_join("words", " ").alias("text"))
+        shipped = docs.sparkSession.sparkContext.broadcast({"passages": share.toArrow()})
+        scan = partial(_scan, shipped=shipped, window_words=window_words, words_per_hit=words_per_hit)
+        return per_text(scan, _FIELDS)
 
     if automata == 1:
         return with_fields(spread(docs), scanner(0)("text"))
@@ -77,52 +80,81 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, fields: Sequence[st
     return keeping_columns(docs, lambda rows: find_contamination(rows, benchmark, fields).where("NOT contaminated"))
 
 
-def _windows(benchmark: DataFrame, fields: Sequence[str], size: int) -> DataFrame:
+def _passages(benchmark: DataFrame, fields: Sequence[str], window_words: int) -> DataFrame:
+    """The items' normalised ``words``. A long field is cut into passages that overlap, so no window is lost."""
     texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
     words = F.regexp_extract_all(F.translate("text", _UPPER_CASE, _UPPER_CASE.lower()), F.lit(_WORD), 0)
     items = texts.select("item_id", words.alias("words")).where(F.size("words") > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, size), " "))
-    return items.select(F.explode(windows).alias("window"), "item_id").distinct()
-
-
-def _automaton(patterns: Broadcast) -> ahocorasick.Automaton:
-    """Built once per Python worker and kept with the broadcast. Each byte is one of its symbols."""
-    if "automaton" not in patterns.value:
-        items = defaultdict(set)
-        for window, item_id in patterns.value["windows"]:
-            items[f" {window} ".encode().decode("latin-1")].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for window, item_ids in items.items():
-            automaton.add_word(window, (window.count(" ") - 1, frozenset(item_ids - {None})))
-        automaton.make_automaton()
-        patterns.value["automaton"] = automaton
-    return patterns.value["automaton"]
-
-
-def _scan(texts: pa.Array, known: pa.Array | None = None, *, patterns: Broadcast, words_per_hit: int) -> Iterator:
-    """``known`` holds the spans and items that other automata found in each text."""
-    automaton, results = _automaton(patterns), []
+    starts = F.sequence(F.lit(1), _window_count(window_words), F.lit(_PASSAGE_WINDOWS))
+    passages = F.transform(starts, lambda start: F.slice("words", start, _PASSAGE_WINDOWS + window_words - 1))
+    return items.select(F.explode(passages).alias("words"), "item_id").distinct()
+
+
+def _window_count(window_words: int) -> Column:
+    return F.greatest(F.size("words") - window_words + 1, F.lit(1))
+
+
+def _memory(window_words: int) -> Column:
+    """The bytes that a passage takes if it shares no state: its text, its states, and an entry for each window."""
+    entries = _window_count(window_words).cast("long") * (F.least(F.size("words"), F.lit(window_words)) + 1)
+    return F.octet_length(F.concat_ws(" ", "words", "item_id")) + STATE_BYTES * entries
+
+
+class _Matcher:
+    """The automaton over the windows of some passages, with its vocabulary and the item of each window."""
+
+    def __init__(self, passages: pa.Table, window_words: int) -> None:
+        words = split_words(passages["text"].combine_chunks())
+        coded, lengths = words.values.dictionary_encode(), np.diff(words.bounds)
+        counts = np.maximum(lengths - window_words + 1, 1)
+        passage = np.repeat(np.arange(len(passages), dtype=np.int32), counts)
+        windows = ranges(words.bounds[:-1], counts), np.minimum(lengths, window_words)[passage]
+        self.vocabulary, self.automaton = coded.dictionary, Automaton(_symbols(coded.indices), *windows)
+        order = np.argsort(self.automaton.ends)
+        self.ends, self.passages = self.automaton.ends[order].astype(np.int32), passage[order]
+        self.item_ids = passages["item_id"].combine_chunks()
+
+    def matches(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """A column of start, stop and end state for each match, in places of ``words``; and each text's bounds."""
+        symbols = _symbols(pc.index_in(words.values, value_set=self.vocabulary))
+        starts, stops, ends = self.automaton.matches(symbols)
+        text = np.searchsorted(words.bounds, stops) - 1
+        inside = starts >= words.bounds[text]
+        return np.array([starts, stops, ends])[:, inside], np.searchsorted(text[inside], np.arange(len(words.bounds)))
+
+    def items(self, ends: np.ndarray) -> list[str]:
+        """The ids of the items that have a window which ends in one of these states."""
+        ends = np.unique(ends).astype(np.int32)
+        firsts, stops = np.searchsorted(self.ends, ends), np.searchsorted(self.ends, ends, "right")
+        return self.item_ids.take(np.unique(self.passages[ranges(firsts, stops - firsts)])).drop_null().to_pylist()
+
+
+def _symbols(places: pa.Array) -> np.ndarray:
+    """The symbols of words, from their places in the vocabulary or null."""
+    return pc.add(places, FOREIGN + 1).fill_null(FOREIGN).to_numpy()
+
+
+def _scan(
+    texts: pa.Array, known: pa.Array | None = None, *, shipped: Broadcast, window_words: int, words_per_hit: int
+) -> Iterator:
+    """``known`` holds the spans and items that other automata found. Each Python worker builds this one once."""
+    if "matcher" not in shipped.value:
+        shipped.value["matcher"] = _Matcher(shipped.value["passages"], window_words)
+    matcher, words, text_starts = shipped.value["matcher"], split_words(texts), utf8(texts)[1]
+    word_starts, word_ends = words.byte_starts, words.byte_starts + np.diff(utf8(words.values)[1])
+    (matches, bounds), results = matcher.matches(words), []
     known = [{}] * len(texts) if known is None else known.to_pylist()
-    for content, earlier in zip(texts.cast(pa.binary()).fill_null(b"").to_pylist(), known):
-        folded = content.translate(WORD_BYTES)
-        words = folded.split()
-        normal = b" %b " % b" ".join(words)
-        matches = list(automaton.iter(normal.decode("latin-1"))) if len(automaton) else []
-        if not matches and not earlier.get("spans"):
-            results.append((len(words), 0, [], [], False))
+    for text, (n_words, earlier) in enumerate(zip(np.diff(words.bounds).tolist(), known)):
+        if bounds[text] == bounds[text + 1] and not earlier.get("spans"):
+            results.append((n_words, 0, [], [], False))
             continue
-        edges = np.flatnonzero(np.diff(np.frombuffer(b" %b " % folded, np.uint8) != 32))
-        word_starts, word_ends = edges[::2], edges[1::2]
-        # A match ends on the space after its last word, and the number of that space is the words so far.
-        stops = np.searchsorted(np.flatnonzero(np.frombuffer(normal, np.uint8) == 32), [end for end, _ in matches])
-        starts = stops - np.array([size for _, (size, _) in matches], np.int64)
-        spans = earlier.get("spans") or ()
+        starts, stops, ends = matches[:, bounds[text] : bounds[text + 1]]
+        spans, origin = earlier.get("spans") or (), text_starts[text]
         starts, stops = merge_ranges(
-            np.append(starts, np.searchsorted(word_starts, [span["start"] for span in spans])),
-            np.append(stops, np.searchsorted(word_starts, [span["end"] for span in spans])),
+            np.append(starts, np.searchsorted(word_starts, [origin + span["start"] for span in spans])),
+            np.append(stops, np.searchsorted(word_starts, [origin + span["end"] for span in spans])),
         )
-        item_ids = set(earlier.get("items") or ()).union(*{items for _, (_, items) in matches})
-        spans, hit = list(zip(word_starts[starts].tolist(), word_ends[stops - 1].tolist())), int((stops - starts).sum())
-        results.append((len(words), hit, spans, sorted(item_ids), hit * words_per_hit >= len(words)))
+        spans = list(zip((word_starts[starts] - origin).tolist(), (word_ends[stops - 1] - origin).tolist()))
+        item_ids, hit = sorted({*matcher.items(ends), *(earlier.get("items") or ())}), int((stops - starts).sum())
+        results.append((n_words, hit, spans, item_ids, hit * words_per_hit >= n_words))
     return zip(*results)

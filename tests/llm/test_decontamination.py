@@ -1,8 +1,13 @@
 import re
 import string
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from mandicast.llm.aho_corasick import Automaton
+from mandicast.llm.arrays import bounds_of
 from mandicast.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import assert_clashes_are_settled, by_id, corpus, prose, with_clashing_columns
 
@@ -60,3 +65,34 @@ def test_odd_ids_extra_columns_and_no_rows(spark):
     assert_clashes_are_settled(kept, set())
     assert set(by_id(drop_contaminated(docs, benchmark(spark, [])))) == {1, 2}
     assert find_contamination(corpus(spark, []), benchmark(spark)).collect() == []
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=6), max_size=12), st.randoms(use_true_random=True))
+def test_the_automaton_finds_every_occurrence_of_nested_and_overlapping_patterns(patterns, draw):
+    symbols, bounds = np.array(sum(patterns, []), np.int64), bounds_of([len(pattern) for pattern in patterns])
+    text = draw.choices(range(symbols.max(initial=0) + 1), k=draw.choice([0, 1, 64, 300]))
+    automaton = Automaton(symbols, bounds[:-1], np.diff(bounds))
+    expected = {
+        (at, at + len(pattern), end)
+        for pattern, end in zip(patterns, automaton.ends)
+        for at in range(len(text))
+        if text[at : at + len(pattern)] == pattern
+    }
+    assert sorted(zip(*automaton.matches(np.array(text, np.int64)))) == sorted(expected)
+
+
+def test_a_window_never_spans_two_documents(spark):
+    words = ANSWER.split()
+    docs = corpus(spark, [" ".join(words[:6]), None, " ".join(words[6:]), "la", "la", ANSWER]).coalesce(1)
+    found = by_id(find_contamination(docs, benchmark(spark), ("text", "answer")))
+    assert [found[number].n_hit for number in range(6)] == [0, 0, 0, 0, 0, 13]
+
+
+def test_a_benchmark_of_megabytes_takes_one_scan_and_loses_no_window_of_a_long_item(spark):
+    words = prose(8, 400_000).split()
+    windows = [" ".join(words[at : at + 13]) for at in [*range(1000, 1050), len(words) - 13]]
+    docs = corpus(spark, [*windows, " ".join(words[-12:])])
+    scanned = find_contamination(docs, benchmark(spark, [(1, " ".join(words), None)]))
+    assert "Join" not in scanned._jdf.queryExecution().optimizedPlan().toString()
+    assert [row.n_hit for _, row in sorted(by_id(scanned).items())] == [13] * len(windows) + [0]
