@@ -43,7 +43,7 @@ _FITTING_STEPS = 300
 _LEAST_WEIGHT = 0.05
 
 _PUNCTUATION = np.zeros(256, np.uint8)
-_PUNCTUATION[list(b".!?;\n")], _PUNCTUATION[list(b",:()")], _PUNCTUATION[list(b'"')] = END, PAUSE, QUOTE
+_PUNCTUATION[list(b".!?;\n")], _PUNCTUATION[list(b",:()")] = END, PAUSE
 _RESPELLINGS = (("n['’]t", " not"), ("[“”„«»]", '"'), ("[¡¿…‘’–— ]", " "))
 
 
@@ -117,7 +117,8 @@ class _Matcher:
         codes = coded.indices.to_numpy()
 
         # Every word and mark puts its class at its first byte, so that a clause is a range of bytes.
-        symbols = _PUNCTUATION.take(data)
+        symbols, quotes = _PUNCTUATION.take(data), _paired_quotes(data, text_bounds)
+        symbols[quotes] = QUOTE
         clause_bounds = np.union1d(np.flatnonzero(symbols == END), text_bounds)
         is_token = symbols != OTHER
         symbols[words.byte_starts], is_token[words.byte_starts] = classes[codes], True
@@ -126,11 +127,15 @@ class _Matcher:
         for clause in np.unique(np.searchsorted(clause_bounds, words.byte_starts[is_term[codes]], "right")):
             start, end = clause_bounds[clause - 1 : clause + 1]
             text = np.searchsorted(text_bounds, start, "right") - 1
-            if (wording := (text, codes[slice(*np.searchsorted(words.byte_starts, (start, end)))].tobytes())) in seen:
-                continue
-            seen.add(wording)
             tokens = start + np.flatnonzero(is_token[start:end])
+            if (marks_before := np.searchsorted(quotes, start)) % 2:
+                # The clause begins inside a quotation, so the grammar first reads the mark that opened it.
+                tokens = np.append(quotes[marks_before - 1], tokens)
             offences, weight = self.grammar.match(symbols[tokens].tolist())
+            wording = text, weight, codes[slice(*np.searchsorted(words.byte_starts, (start, end)))].tobytes()
+            if wording in seen:
+                continue
+            seen.add(wording)
             offending = terms[codes[np.searchsorted(words.byte_starts, tokens[offences])]]
             found[text].update(dict.fromkeys(offending[offending < len(self.terms)].tolist(), weight))
         return (
@@ -139,6 +144,13 @@ class _Matcher:
         )
 
 
+def _paired_quotes(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Where quotations open and close, in turn. A mark that its line leaves without a partner opens none."""
+    marks, line_bounds = np.flatnonzero(data == ord('"')), np.union1d(np.flatnonzero(data == ord("\n")), text_bounds)
+    lines = run_bounds(np.searchsorted(line_bounds, marks, "right"))
+    return np.delete(marks, lines[1:][np.diff(lines) % 2 == 1] - 1)
+
+
 def _respelled(texts: pa.Array) -> pa.Array:
     texts = pc.utf8_lower(texts)
     for pattern, plain in _RESPELLINGS:

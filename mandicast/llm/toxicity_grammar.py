@@ -109,7 +109,7 @@ def abuse_grammar() -> Grammar:
         Transducer(0, _threat),
         Transducer("plain", _insult),
         Transducer(frozenset(), _target, _aim),
-        Transducer("own words", _reported_speech),
+        Transducer(("own words", False), _reported_speech, _ownership),
     )
 
 
@@ -145,9 +145,21 @@ def _aim(seen: frozenset) -> float:
     return TARGETED_WEIGHT if TARGET in seen else UNAIMED_THREAT_WEIGHT if seen == {THREAT} else 1.0
 
 
-def _reported_speech(state: str, symbol: int) -> tuple[str, int, float]:
-    """Damps a clause whose first offence follows a verb of saying or stands in quotation marks."""
-    if symbol == OFFENCE:
-        return "settled", symbol, REPORTED_WEIGHT if state in ("reported", "quoted") else 1.0
-    moves = {("own words", REPORT): "reported", ("own words", QUOTE): "quoted", ("quoted", QUOTE): "own words"}
-    return moves.get((state, symbol), state), symbol, 1.0
+def _reported_speech(state: tuple[str, bool], symbol: int) -> tuple[tuple[str, bool], int, float]:
+    """Notes whether any offence is the writer's own: neither after a verb of saying nor in quotation marks.
+
+    A quotation right after that verb is all that was said. Indirect speech runs to the end of the clause.
+    """
+    voice, owned = state
+    if symbol == QUOTE and voice != "reported":
+        voice = "own words" if voice == "quoted" else "quoted"
+    elif symbol == REPORT and voice == "own words":
+        voice = "announced"
+    elif symbol != PAUSE and voice == "announced":
+        voice = "reported"
+    return (voice, owned or (voice, symbol) == ("own words", OFFENCE)), symbol, 1.0
+
+
+def _ownership(state: tuple[str, bool]) -> float:
+    _, owned = state
+    return 1.0 if owned else REPORTED_WEIGHT
