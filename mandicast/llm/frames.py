@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from mandicast.llm.arrays import BLOCK_BYTES, text_blocks
 from mandicast.session import checkpointed, shared_folder
+from mandicast.sources.filesystem import path_exists
 
 
 def other_columns(rows: DataFrame, *names: str) -> list[Column]:
@@ -109,6 +110,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame], resume: bool = False) -> DataFrame:
+    """Write what ``compute`` returns as Parquet to the new folder ``path``, and read it back.
+
+    With ``resume``, a finished write is read without computing anything. An unfinished one is neither read nor
+    removed: the next attempt goes beside it, to ``path`` with the attempt's number.
+    """
+    if not resume and path_exists(spark, path):
+        raise FileExistsError(f"{path} exists already; resume that run or name a new folder")
+    folder, attempt = path, 1
+    while path_exists(spark, folder):
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return spark.read.parquet(folder)
+        attempt += 1
+        folder = f"{path}-{attempt}"
+    compute().write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
     """Gives a function that stores rows under a name in the shared folder and returns a read of them.
