@@ -10,11 +10,13 @@ their names, and nulls outside ``doc_id`` and ``text`` are carried along as they
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandicast.llm.decontamination import drop_contaminated
-from mandicast.llm.frames import new_folder
+from mandicast.llm.frames import new_folder, stored_once
 from mandicast.llm.language import keep_identified, learn_languages
 from mandicast.llm.near_dedup import drop_near_duplicates
 from mandicast.llm.queries import held_out, packing_plan, read_corpus_table
@@ -68,10 +70,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``, storing each result as Parquet in the new ``output_dir``."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the table ``documents``, storing each result as Parquet in the new ``output_dir``.
+
+    With ``resume``, ``output_dir`` is that of a stopped run over the same input, whose finished stages are kept.
+    """
     folder, docs = output_dir or new_folder(spark, "corpus"), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir), resume)
     return docs
