@@ -15,6 +15,7 @@ prune nothing, and the join then is a blocked scan of all candidates for each gr
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,11 +32,13 @@ from mandicast.sources.storage import no_rows
 
 PIVOTS = 256
 SAMPLE_PER_PIVOT = 16
-GROUP_QUERIES = 1024
-TILE_CANDIDATES = 8192
+# The most that either side of a tile holds, in vectors and in their 8-byte components.
+TILE_VECTORS = 2**16
+TILE_COMPONENTS = 2**22
 
 _REFINEMENTS = 5
-_SCORED_AT_ONCE = 128
+_SMALLEST_SIDE = 1024
+_SCORES_AT_ONCE = 2**20
 # Bounds are widened by far more than rounding can move a distance on the unit sphere.
 _SLACK = 1e-6
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
@@ -51,20 +54,26 @@ def top_inner_products(
     candidates: DataFrame,
     k: int,
     pivots: int = PIVOTS,
-    group_queries: int = GROUP_QUERIES,
-    tile_candidates: int = TILE_CANDIDATES,
+    group_queries: int | None = None,
+    tile_candidates: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs have a ``vec_id`` and an integer array ``vector``. A query never matches its own id, and ties go
     to the smaller id. A vector that is null or holds a null takes no part, and a short one counts as padded
     with zeros. Scores must fit 64 bits. Ids are settled by ``one_row_per_id``, and other columns are ignored.
+
+    ``group_queries`` and ``tile_candidates`` fix the sides of a tile, which otherwise follow the size of the input.
+    They change the cost, never the result.
     """
     queries, candidates = _usable(queries), _usable(candidates)
     if (cells := _fit_cells(candidates, pivots)) is None:
         return no_rows(queries.sparkSession, "query_id long, rank int, vec_id long, score long")
     queries = checkpointed(_with_cells(queries, cells, as_queries=True))
     counts, reach = _query_bounds(queries, _with_cells(candidates, cells, as_queries=False), cells, k)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    side = _tile_side(int(counts.sum()) * cells.n_candidates, cells.width, cores)
+    group_queries, tile_candidates = group_queries or side, tile_candidates or side
     queries, copies = _grouped(queries, candidates, cells, counts, reach, group_queries)
 
     slices = broadcast_if_small(copies.groupBy("group").agg(F.ceil(F.count("*") / tile_candidates).alias("slices")))
@@ -88,13 +97,17 @@ class _Cells:
 
     pivots: np.ndarray
     norm: float
+    n_candidates: int
+
+    @property
+    def width(self) -> int:
+        return self.pivots.shape[1] - 1
 
     def matrix(self, vectors: pa.Array) -> np.ndarray:
         """Components beyond those of any candidate can't count, and are cut off."""
-        width = self.pivots.shape[1] - 1
-        vectors = pc.list_slice(vectors, 0, width)
-        matrix = np.zeros((len(vectors), width), np.int64)
-        matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+        vectors = pc.list_slice(vectors, 0, self.width)
+        matrix = np.zeros((len(vectors), self.width), np.int64)
+        matrix[np.arange(self.width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
         return matrix
 
     def lifted(self, matrix: np.ndarray, as_queries: bool = False) -> np.ndarray:
@@ -104,6 +117,11 @@ class _Cells:
         return np.column_stack((points, height))
 
 
+def _tile_side(pairs: int, width: int, cores: int) -> int:
+    """A vector is shuffled once per tile that it enters. So tiles are square, and as large as leaves no core idle."""
+    return min(max(math.isqrt(pairs // cores), _SMALLEST_SIDE), TILE_VECTORS, max(TILE_COMPONENTS // width, 1))
+
+
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((points**2).sum(axis=1)[:, None] + 1 - 2 * points @ pivots.T, 0))
 
@@ -116,11 +134,11 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _fit_cells(candidates: DataFrame, count: int) -> _Cells | None:
     """Pivots that are far apart in a sample, each then moved to the middle of its cell."""
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    width, norm = candidates.agg(F.max(F.size("vector")), F.sqrt(F.max(squared))).first()
+    width, norm, total = candidates.agg(F.max(F.size("vector")), F.sqrt(F.max(squared)), F.count("*")).first()
     if width is None:
         return None
     sample = candidates.orderBy(F.xxhash64("vec_id")).limit(count * SAMPLE_PER_PIVOT).toArrow()["vector"]
-    space = _Cells(np.zeros((0, max(width, 1) + 1)), max(norm, 1))
+    space = _Cells(np.zeros((0, max(width, 1) + 1)), max(norm, 1), total)
     points = space.lifted(space.matrix(sample.combine_chunks()))
     chosen, gaps = [], np.full(len(points), np.inf)
     while len(chosen) < count and gaps.max() > _SLACK:
@@ -131,7 +149,7 @@ def _fit_cells(candidates: DataFrame, count: int) -> _Cells | None:
         sums = _SLACK * pivots
         np.add.at(sums, (points @ pivots.T).argmax(axis=1), points)
         pivots = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return _Cells(pivots, space.norm)
+    return _Cells(pivots, space.norm, total)
 
 
 def _with_cells(rows: DataFrame, cells: _Cells, as_queries: bool) -> DataFrame:
@@ -207,7 +225,7 @@ def _solve_tile(asked: pa.Table, offers: pa.Table, cells: _Cells, reach: np.ndar
     for cell in np.unique(query_cells):
         near = np.flatnonzero(_distances(points, cells.pivots[[cell]])[:, 0] <= reach[cell])
         own, columns = np.flatnonzero(query_cells == cell), vectors[near].astype(kind).T
-        for part in np.array_split(own, -(-len(own) // _SCORED_AT_ONCE)) if len(near) else ():
+        for part in np.array_split(own, -(-len(own) * len(near) // _SCORES_AT_ONCE)) if len(near) else ():
             scores = queries[part].astype(kind) @ columns
             edge = max(len(near) - k - 1, 0)
             row, column = np.nonzero(scores >= np.partition(scores, edge, axis=1)[:, [edge]])
