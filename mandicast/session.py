@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
@@ -24,14 +24,14 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A table of daily folders would otherwise be listed with a task for each day.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The gold build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# One machine lists its own disk faster than it starts a task for each folder.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
 # Below this many input bytes per core, a file scan has too few splits to keep the cores busy.
 SPREAD_BYTES_PER_CORE = 2 * 2**20
@@ -44,8 +44,13 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings. Leave ``master`` out under spark-submit."""
-    builder = SparkSession.builder.appName("mandicast").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    settings = {**SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("mandicast").config(map=settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark):
+        for name, value in LOCAL_SETTINGS.items():
+            spark.conf.set(name, settings.get(name, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="mandicast-")
     if not context.getCheckpointDir():
@@ -70,14 +75,30 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed(rows: DataFrame, write: Callable[[DataFrame], T], **metrics: Column) -> tuple[T, dict]:
+    """What ``write`` returns for ``rows``, and aggregates that are taken as they pass, with no job of their own."""
+    observation = Observation()
+    written = write(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    return written, observation.get
+
+
+def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """``rows`` as ``checkpointed``, and aggregates that are taken on the way."""
+    return observed(rows, checkpointed, **metrics)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and measure ``rows``, and mark them for broadcast only if they prove small enough.
 
     Left to itself, Spark learns their size only after it has begun to shuffle a join's other side.
     """
-    rows = checkpointed(rows)
-    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(rows) if (size or 0) <= LARGEST_BROADCAST_BYTES else rows.hint("shuffle_hash")
+    return counted_for_join(rows)[0]
+
+
+def counted_for_join(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The result of ``broadcast_if_small``, and its number of rows."""
+    rows, size = measured(rows, rows_in=F.count("*"), bytes_in=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return F.broadcast(rows) if (size["bytes_in"] or 0) <= LARGEST_BROADCAST_BYTES else rows, size["rows_in"]
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -106,3 +127,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(run), each) for each in actions]
         return [future.result() for future in started]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
