@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Work arrays are many times the size of their text, so batches are taken this many bytes at a time.
 BLOCK_BYTES = 2**20
@@ -39,6 +40,19 @@ def strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
 
 
+def padded_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists of integers as the rows of a matrix. A short one is padded with zeros, and a long one cut off."""
+    vectors = pc.list_slice(vectors, 0, width)
+    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix
+
+
+def exact_number_type(largest: float) -> type:
+    """The fastest type that multiplies and adds integers exactly, if no result exceeds ``largest``."""
+    return np.float64 if largest < 2**52 else np.int64 if largest < 2**62 else object
+
+
 def bounds_of(sizes: Iterable[int]) -> np.ndarray:
     """Where items of these sizes start when laid end to end, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
@@ -105,10 +119,15 @@ def exponential(hashes: np.ndarray) -> np.ndarray:
     return -np.log(((hashes >> np.uint64(12)).view(np.int64) + 0.5) * 2.0**-52)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words of the texts, as ``WORD_BYTES`` defines them."""
+def words_between(separators: bytes) -> bytes:
+    """A table like ``WORD_BYTES`` under which everything but the ``separators`` makes up words."""
+    return bytes(32 if byte in separators else byte for byte in range(256)).lower()
+
+
+def split_words(texts: pa.Array, word_bytes: bytes = WORD_BYTES) -> Words:
+    """The words of the texts: the runs of bytes that ``word_bytes`` doesn't turn into spaces, as it spells them."""
     data, bounds = utf8(texts)
-    folded = np.frombuffer(data.tobytes().translate(WORD_BYTES), np.uint8)
+    folded = np.frombuffer(data.tobytes().translate(word_bytes), np.uint8)
     inside = folded != 32
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]

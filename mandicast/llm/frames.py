@@ -17,6 +17,8 @@ from mandicast.llm.arrays import BLOCK_BYTES, text_blocks
 from mandicast.session import checkpointed, shared_folder
 from mandicast.sources.filesystem import path_exists
 
+_HEATS = (4096, 64, 1)
+
 
 def other_columns(rows: DataFrame, *names: str) -> list[Column]:
     """The columns of ``rows`` but for those with one of the lower-case ``names``."""
@@ -105,6 +107,19 @@ def with_running_total(rows: DataFrame, order: Sequence[str], amount: Column, na
     return ranged.withColumn(name, total).drop("range_no")
 
 
+def first_of_each(rows: DataFrame, group: str, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows of each ``group`` in an ``order`` without ties, with their ``rank`` from 1.
+
+    Spark cuts a ranking short before the shuffle only for small counts. So rows first compete in heats, and no
+    task gets more of a group than a small share or the winners of some heats.
+    """
+    for heats in _HEATS:
+        heat = F.pmod(F.xxhash64(*other_columns(rows, "rank")), F.lit(heats))
+        rank = F.row_number().over(Window.partitionBy(group, heat).orderBy(*order))
+        rows = rows.withColumn("rank", rank).where(F.col("rank") <= count)
+    return rows
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -1,33 +1,27 @@
 """Near-duplicate classes by ProbMinHash, banding and exact verification.
 
 Two texts are *linked* if the probability Jaccard similarity of their word shingles, each weighted by its count,
-reaches the threshold. A class is a connected component of the links. Exact copies are folded first, and the
-others meet in *buckets*: one for each band of their signatures.
+reaches the threshold. A class is a connected component of the links. Exact copies are folded first. The others are
+*candidates* if their signatures agree in a whole band, and a text without any candidate is done.
 
-No pair is ever a row. Texts are sent to *tiles* of bounded size. A task verifies a tile's candidates exactly,
-skips those that it already knows to be connected, and returns only which classes merged. Three passes cover
-every pair that shares a bucket, and each leaves less for the next:
-
-1. Each text goes to one *home* tile, near the least id that it shares a bucket with. Most groups end here.
-2. A bucket that still spans homes and classes becomes a tile. A large one is cut into several.
-3. In what is left of the large ones, texts outside the largest class meet all others, block by block.
+No pair is ever a row. ``linking`` sends the remaining texts to tiles, beginning near the least id that each shares
+a band with. There a candidate is verified exactly, unless it is known to be connected or a cheap bound rules it out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mandicast.llm.arrays import BLOCK_BYTES, blocks, bounds_of, mix, run_bounds, text_blocks, utf8, whole_groups
+from mandicast.llm.arrays import bounds_of, mix
 from mandicast.llm.frames import one_row_per_id, other_columns, per_text, scratch_tables
-from mandicast.llm.probminhash import Shingles, private_shares, probability_jaccard, shingles, signatures
-from mandicast.operators.components import connected_components
+from mandicast.llm.linking import ROUNDING, TILE_BYTES, Matcher, Tile, linked_classes, with_roots
+from mandicast.llm.probminhash import SimilarityBounds, probability_jaccard, shingles, signatures
+from mandicast.llm.shingling import Shingles
 from mandicast.session import broadcast_if_small, checkpointed, spread
 
 THRESHOLD = 0.8
@@ -35,11 +29,6 @@ SHINGLE_WORDS = 5
 # A pair at the threshold shares no bucket with probability (1 - 0.8 ** 5) ** 32, which is 3 in a million.
 BANDS = 32
 BAND_REGISTERS = 5
-TILE_BYTES = 2**22
-
-# Every text counts as at least this share of a tile, which bounds the number of texts in one.
-_LEAST_LOAD = 2**-11
-_ROUNDING = 1e-9
 
 
 def near_duplicate_classes(
@@ -53,32 +42,27 @@ def near_duplicate_classes(
     """One row per document: ``doc_id``, and as ``class_id`` the least id among its copies and near copies.
 
     Texts of any length are shingled whole. One without words has only its exact copies in its class, and null
-    counts as empty. A similarity exactly at the threshold links. Ids are settled by ``one_row_per_id``, and
-    other columns are ignored.
+    counts as empty. A similarity exactly at the threshold links. An empty table gives no rows. Ids are settled by
+    ``one_row_per_id``, and other columns are ignored.
     """
     texts = one_row_per_id(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    band_keys = per_text(partial(_band_keys, words=shingle_words, shape=(bands, band_registers)), "bands array<long>")
-    keys = band_keys("text")["bands"].alias("bands")
-    load = F.greatest(F.least(F.octet_length("text") / tile_bytes, F.lit(0.5)), F.lit(_LEAST_LOAD)).alias("load")
+    shingle, shape = partial(shingles, size=shingle_words), (bands, band_registers)
+    matcher = Matcher(shingle, partial(verify_candidates, shape=shape, threshold=threshold), threshold)
+    banded = per_text(lambda block: [_band_lists(shingle(block), shape)], "bands array<long>")
 
     with scratch_tables(docs.sparkSession) as store:
-        digest = F.unhex(F.sha2("text", 256)).alias("digest")
-        prints = store("prints", spread(texts).select("doc_id", digest, load, keys))
-        firsts = (F.min("doc_id").alias("doc_id"), F.first("load").alias("load"), F.first("bands").alias("bands"))
+        digest, n_bytes = F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("n_bytes")
+        prints = store("prints", spread(texts).select("doc_id", digest, n_bytes, banded("text").bands.alias("bands")))
+        firsts = (F.min("doc_id").alias("doc_id"), F.first("n_bytes").alias("n_bytes"), F.first("bands").alias("bands"))
         originals = store("originals", prints.groupBy("digest").agg(*firsts))
-        members = originals.select("doc_id", "load", F.explode("bands").alias("bucket"))
+        members = originals.select("doc_id", "n_bytes", F.explode("bands").alias("bucket"))
         buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-        homes = _homes(members.join(store("buckets", buckets.where("size > 1").drop("size")), "bucket"))
-        suspects = store("suspects", spread(texts).join(broadcast_if_small(homes), "doc_id").select("*", load, keys))
-
-        at_home = {"tile": F.col("home"), "bucket": F.lit(None).cast("long")}
-        alone = dict.fromkeys(("home", "part", "class_id"), F.col("doc_id"))
-        merges = checkpointed(_link(suspects.withColumns(at_home | alone), shingle_words, threshold))
-        merges = _link_across_homes(suspects, merges, shingle_words, threshold)
+        candidates = members.join(store("buckets", buckets.where("size > 1").drop("size")), "bucket")
+        suspects = candidates.groupBy("doc_id", "n_bytes").agg(F.min("leader").alias("crowd"))
+        merges = linked_classes(texts, suspects, matcher, store, tile_bytes)
 
-        copies = prints.join(originals.select("digest", F.col("doc_id").alias("node")), "digest")
-        classes = copies.select("doc_id", "node").join(broadcast_if_small(merges), "node", "left")
-        return checkpointed(classes.select("doc_id", F.coalesce("root", "node").alias("class_id")))
+        copies = prints.join(originals.select("digest", F.col("doc_id").alias("class_id")), "digest")
+        return checkpointed(with_roots(copies.select("doc_id", "class_id"), merges, "class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
@@ -88,153 +72,27 @@ def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     return docs.join(broadcast_if_small(later), "doc_id", "left_anti").select(*other_columns(docs))
 
 
-def _homes(members: DataFrame) -> DataFrame:
-    nearest = checkpointed(members.groupBy("doc_id").agg(F.min("leader").alias("leader"), F.max("load").alias("load")))
-    sizes = broadcast_if_small(nearest.groupBy("leader").agg(F.ceil(F.sum("load")).alias("blocks")).where("blocks > 1"))
-    home = F.xxhash64("leader", _block(F.col("blocks"), "leader"))
-    return nearest.join(sizes, "leader", "left").select("doc_id", home.alias("home"))
-
-
-def _block(count: Column, salt: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id", salt), count)
-
-
-def _link_across_homes(suspects: DataFrame, merges: DataFrame, words: int, threshold: float) -> DataFrame:
-    """The second and third pass. Tiles are laid out on ids, and only then get their texts."""
-
-    def link(tiles: DataFrame) -> DataFrame:
-        return _link(suspects.select("doc_id", "text", "bands").join(tiles, "doc_id"), words, threshold)
-
-    members = _members(suspects, merges)
-    buckets = broadcast_if_small(_open_buckets(members))
-    (most_blocks,) = buckets.agg(F.max("blocks")).first()
-    if most_blocks is None:
-        return merges
-    tile = F.xxhash64("bucket", _block(F.col("blocks"), "bucket"))
-    tiles = members.join(buckets, "bucket").withColumns({"tile": tile, "part": F.col("doc_id")})
-    merges = _merged(merges, link(tiles))
-    if most_blocks == 1:
-        return merges
-
-    large = broadcast_if_small(buckets.where("blocks > 1").select("bucket"))
-    members = _members(suspects, merges).join(large, "bucket")
-    members = members.join(broadcast_if_small(_open_buckets(members).select("bucket")), "bucket")
-    crowd = suspects.join(broadcast_if_small(members.select("doc_id").distinct()), "doc_id")
-    members = members.join(broadcast_if_small(_loners(crowd, words, threshold)), "doc_id", "left_anti")
-    return _merged(merges, link(_block_pairs(members)))
-
-
-def _members(suspects: DataFrame, merges: DataFrame) -> DataFrame:
-    """Each text once for each of its buckets, with the class that it is known to be in so far."""
-    classed = suspects.join(broadcast_if_small(merges.toDF("doc_id", "root")), "doc_id", "left")
-    class_id = F.coalesce("root", "doc_id").alias("class_id")
-    return classed.select("doc_id", "home", "load", class_id, F.explode("bands").alias("bucket"))
-
-
-def _open_buckets(members: DataFrame) -> DataFrame:
-    is_open = (F.min("home") != F.max("home")) & (F.min("class_id") != F.max("class_id"))
-    buckets = members.groupBy("bucket").agg(is_open.alias("is_open"), F.ceil(F.sum("load")).alias("blocks"))
-    return buckets.where("is_open").drop("is_open")
-
+def verify_candidates(tile: Tile, shape: tuple[int, int], threshold: float) -> None:
+    """Merge the classes of a tile's texts that share a band and prove similar. The most promising is tried first."""
+    keys, bounds, threshold = _band_keys(tile.sets, shape), SimilarityBounds(tile.sets), threshold - ROUNDING
+    for text in range(1, len(keys)):
+        others = tile.unsettled(text)
+        if not len(others := others[(keys[others] == keys[text]).any(axis=1)]):
+            continue
+        at_most = bounds.between(text, others)
+        others = others[np.argsort(-at_most)[: np.count_nonzero(at_most >= threshold)]]
+        while len(others):
+            tried, others = others[:1], others[1:]
+            if probability_jaccard(tile.sets, text, tried)[0] >= threshold:
+                tile.merge(text, tried[0])
+                others = others[tile.classes[others] != tile.classes[text]]
 
-def _merged(merges: DataFrame, links: DataFrame) -> DataFrame:
-    """Each merged ``node`` with its ``root``, after further links between roots."""
-    later = connected_components(links)
-    moved = merges.join(broadcast_if_small(later.toDF("root", "new_root")), "root", "left")
-    return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(later)
 
+def _band_keys(sets: Shingles, shape: tuple[int, int]) -> np.ndarray:
+    places = mix(np.arange(shape[0] * shape[1], dtype=np.uint64))
+    return mix(signatures(sets, len(places)) ^ places).reshape(-1, *shape).sum(axis=2).view(np.int64)
 
-def _loners(crowd: DataFrame, words: int, threshold: float) -> DataFrame:
-    """The texts with too much weight on shingles of their own to be linked to any other of the crowd.
 
-    A passage that many unrelated texts share fills large buckets with these.
-    """
-    weights = crowd.select("doc_id", "text").mapInArrow(
-        partial(_shingle_shares, words=words), "shingle long, doc_id long, share double"
-    )
-    holders = weights.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id"), F.min("share"))
-    private = holders.toDF("shingle", "holders", "doc_id", "share").where("holders = 1").groupBy("doc_id")
-    return private.agg(F.sum("share").alias("share")).where(F.col("share") > 1 - threshold + _ROUNDING).select("doc_id")
-
-
-def _block_pairs(members: DataFrame) -> DataFrame:
-    """Tiles that pair each block outside a bucket's largest class with itself and every other block."""
-    classes = members.groupBy("bucket", "class_id").agg(F.sum("load").alias("load"))
-    largest = F.max(F.struct("load", "class_id"))
-    layouts = classes.groupBy("bucket").agg(
-        largest["class_id"].alias("largest"),
-        F.ceil(largest["load"]).alias("inside"),
-        F.ceil(F.sum("load") - largest["load"]).alias("outside"),
-    )
-    inside, outside, own, other = map(F.col, ("inside", "outside", "own", "other"))
-    in_largest = F.col("class_id") == F.col("largest")
-    paired = members.join(broadcast_if_small(layouts.where(outside > 0)), "bucket").select(
-        "*",
-        F.when(in_largest, outside + _block(inside, "bucket")).otherwise(_block(outside, "bucket")).alias("own"),
-        F.explode(F.sequence(F.lit(0), F.when(in_largest, outside).otherwise(outside + inside) - 1)).alias("other"),
-    )
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    return paired.withColumns({"tile": tile, "part": F.when(own == other, F.col("doc_id")).otherwise(own)})
-
-
-def _link(tiles: DataFrame, words: int, threshold: float) -> DataFrame:
-    """The classes that each tile merges, as ``node`` and ``root``."""
-    rows = tiles.select("tile", "bucket", "home", "part", "class_id", "text", "bands")
-    rows = rows.repartition("tile").sortWithinPartitions("tile")
-    verify = partial(_link_tiles, words=words, threshold=threshold - _ROUNDING)
-    return rows.mapInArrow(verify, "node long, root long")
-
-
-def _band_keys(texts: pa.Array, words: int, shape: tuple[int, int]) -> list[pa.Array]:
-    sets, (bands, registers) = shingles(texts, words), shape
-    places = mix(np.arange(bands * registers, dtype=np.uint64))
-    keys = mix(signatures(sets, len(places)) ^ places).reshape(len(texts), bands, registers).sum(axis=2)
-    has_words = np.diff(sets.bounds) > 0
-    return [pa.ListArray.from_arrays(bounds_of(has_words * bands), keys[has_words].view(np.int64).ravel())]
-
-
-def _shingle_shares(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[block] for batch in batches for block in text_blocks(batch["text"])):
-        sets = shingles(docs["text"], words)
-        doc = np.repeat(np.arange(len(docs)), np.diff(sets.bounds))
-        shares = sets.counts / np.bincount(doc, sets.counts)[doc]
-        doc_ids = docs["doc_id"].take(doc)
-        yield pa.record_batch({"shingle": sets.hashes.view(np.int64), "doc_id": doc_ids, "share": shares})
-
-
-def _link_tiles(batches: Iterator[pa.RecordBatch], words: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "tile"):
-        tiles, roots = run_bounds(batch["tile"].to_numpy()), []
-        for block in blocks(utf8(batch["text"])[1][tiles], BLOCK_BYTES):
-            rows = batch[tiles[block.start] : tiles[block.stop]]
-            sets = shingles(rows["text"], words)
-            for start, stop in pairwise(run_bounds(rows["tile"].to_numpy())):
-                roots.append(_roots(rows[start:stop], sets.part(start, stop), threshold))
-        nodes, roots = batch["class_id"].to_numpy(), np.concatenate(roots)
-        nodes, roots = np.unique([nodes[nodes != roots], roots[nodes != roots]], axis=1)
-        yield pa.record_batch({"node": nodes, "root": roots})
-
-
-def _roots(tile: pa.RecordBatch, sets: Shingles, threshold: float) -> np.ndarray:
-    """The least class that each text of a tile is connected to.
-
-    Texts with the same home or part meet in another tile. So do those in a bucket that isn't the first they share.
-    """
-    roots, homes, parts = (tile[name].to_numpy().copy() for name in ("class_id", "home", "part"))
-    bands, bucket = tile["bands"].flatten().to_numpy().reshape(len(tile), -1), tile["bucket"][0].as_py()
-    # With odds a and b of a shingle being private, two texts can't be more similar than 1 / (1 + a + b).
-    private = private_shares(sets)
-    odds = private / np.maximum(1 - private, _ROUNDING)
-    for text in range(1, len(tile)):
-        unmet = (roots[:text] != roots[text]) & (homes[:text] != homes[text]) & (parts[:text] != parts[text])
-        others = np.flatnonzero(unmet & (threshold * (1 + odds[:text] + odds[text]) <= 1))
-        shared = bands[others] == bands[text]
-        due = shared.any(axis=1) if bucket is None else bands[text][shared.argmax(axis=1)] == bucket
-        others, at_once = others[due][np.argsort(-shared[due].sum(axis=1))], 1
-        while len(others):
-            tried, others, at_once = others[:at_once], others[at_once:], 8 * at_once
-            if len(linked := tried[probability_jaccard(sets, text, tried) >= threshold]):
-                merging = np.isin(roots, roots[[text, *linked]])
-                roots[merging] = roots[merging].min()
-                others = others[~merging[others]]
-    return roots
+def _band_lists(sets: Shingles, shape: tuple[int, int]) -> pa.Array:
+    has_words = sets.sizes > 0
+    return pa.ListArray.from_arrays(bounds_of(has_words * shape[0]), _band_keys(sets, shape)[has_words].ravel())

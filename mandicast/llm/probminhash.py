@@ -2,52 +2,21 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from mandicast.llm.arrays import bounds_of, exponential, mix, ranges, run_bounds, split_words
+from mandicast.llm.arrays import bounds_of, exponential, mix, ranges, split_words
+from mandicast.llm.shingling import Shingles, shingle_sets
 
 # While fewer shingles than this are still in the race, each draws several arrivals in one step.
 _ARRIVALS_AT_ONCE = 2**15
-
-
-class Shingles(NamedTuple):
-    """The distinct shingles of several texts, as sorted hashes with how often each occurs in its text."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    bounds: np.ndarray
-
-    def part(self, start: int, stop: int) -> Shingles:
-        """The shingles of a range of the texts."""
-        own = slice(self.bounds[start], self.bounds[stop])
-        return Shingles(self.hashes[own], self.counts[own], self.bounds[start : stop + 1] - own.start)
+_BITMAP_BITS = 2**11
 
 
 def shingles(texts: pa.Array, size: int) -> Shingles:
     """Every ``size`` consecutive words, whatever their case and punctuation. A shorter text is one shingle."""
-    words = split_words(pc.utf8_lower(texts))
-    coded, lengths = words.values.cast(pa.large_binary()).dictionary_encode(), np.diff(words.bounds)
-    vocabulary = np.array([*map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))], np.uint64)
-
-    # Blanks after each text keep its shingles from reaching into the next.
-    starts = words.bounds[:-1] + np.arange(len(texts)) * (size - 1)
-    spaced = np.zeros(len(coded) + (len(texts) + 1) * (size - 1), np.uint64)
-    spaced[ranges(starts, lengths)] = vocabulary[coded.indices.to_numpy()]
-    hashes = np.zeros(len(spaced) - size + 1, np.uint64)
-    for place, factor in enumerate(mix(np.arange(size, dtype=np.uint64)) | np.uint64(1)):
-        hashes += spaced[place : place + len(hashes)] * factor
-
-    totals = np.maximum(lengths - size + 1, lengths > 0)
-    hashes, bounds = hashes[ranges(starts, totals)], bounds_of(totals)
-    for own in np.split(hashes, bounds[1:-1]):
-        own.sort()
-    runs = run_bounds(hashes, np.repeat(np.arange(len(texts)), totals))
-    return Shingles(hashes[runs[:-1]], np.diff(runs), np.searchsorted(runs, bounds))
+    return shingle_sets(split_words(pc.utf8_lower(texts)), size)
 
 
 def signatures(sets: Shingles, registers: int) -> np.ndarray:
@@ -59,7 +28,7 @@ def signatures(sets: Shingles, registers: int) -> np.ndarray:
     """
     earliest = np.full((len(sets.bounds) - 1, registers), np.inf)
     winners = np.zeros(earliest.shape, np.uint64)
-    text = np.repeat(np.arange(len(earliest)), np.diff(sets.bounds))
+    text = sets.owners
     hashes, pace, clock, drawn = sets.hashes, 1 / sets.counts, np.zeros(len(text)), 0
     while len(hashes):
         steps = min(max(_ARRIVALS_AT_ONCE // len(hashes), 1), registers)
@@ -96,9 +65,28 @@ def probability_jaccard(sets: Shingles, text: int, others: np.ndarray) -> np.nda
     return np.bincount(pair, 1 / ((own.counts.sum() - x_so_far) / x + (unshared[pair] + y_so_far) / y), len(others))
 
 
-def private_shares(sets: Shingles) -> np.ndarray:
-    """The share of each text's weight that lies on shingles which no other of these texts has."""
-    _, which, holders = np.unique(sets.hashes, return_inverse=True, return_counts=True)
-    weights = sets.counts * (holders[which] == 1), sets.counts
-    private, total = (np.diff(bounds_of(counts)[sets.bounds]) for counts in weights)
-    return private / np.maximum(total, 1)
+class SimilarityBounds:
+    """Upper bounds on the similarity of any two of some texts, at a small fixed cost per pair.
+
+    A shingle that only one of the texts has is surely unshared. Every other one flips a bit in its text's bitmap,
+    so each bit in which two bitmaps differ proves one more unshared shingle. If ``a`` and ``b`` are the shares of
+    their weight that two texts have in common, their similarity is at most ``1 / (1 / a + 1 / b - 1)``.
+    """
+
+    def __init__(self, sets: Shingles) -> None:
+        texts, owners = len(sets.sizes), sets.owners
+        _, which, holders = np.unique(sets.hashes, return_inverse=True, return_counts=True)
+        common = holders[which] > 1
+        bits = owners[common] * _BITMAP_BITS + np.cumsum(holders > 1)[which[common]] % _BITMAP_BITS
+        flipped = np.bincount(bits, minlength=texts * _BITMAP_BITS) % 2 == 1
+        self._bitmaps = np.packbits(flipped).view(np.uint64).reshape(texts, -1)
+        self._common = np.bincount(owners, common, texts)
+        self._repeats = np.bincount(owners, common * (sets.counts - 1), texts)
+        self._weights = np.bincount(owners, sets.counts, texts)
+
+    def between(self, text: int, others: np.ndarray) -> np.ndarray:
+        """The bound for a text and each of some others. All must have shingles."""
+        differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[text]).sum(axis=1)
+        own, theirs = self._common[text], self._common[others]
+        shared = np.maximum(np.minimum((own + theirs - differing) / 2, np.minimum(own, theirs)), 1e-9)
+        return 1 / (sum(self._weights[each] / (shared + self._repeats[each]) for each in (text, others)) - 1)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # Names that the operators give their own columns, in results and along the way.
 CLASHING = (
     "spans kept n_shared score Score_2 lang_pred n_words n_hit item_ids contaminated offences shard slot given added "
-    "riding row key tie rank size count first new suspect firsts anchor start load home bands class_id items range_no"
+    "riding row key tie rank size count first new suspect firsts anchor start load home bands class_id items range_no "
+    "crowd tile digest n_bytes n_shingles component_id phrase stripe content position windows group page place"
 ).split()
 
 
@@ -20,6 +21,14 @@ def prose(seed, words, letters=string.ascii_lowercase):
     return " ".join("".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(words))
 
 
+def edited(text, edits, draw):
+    """The text with that many of its words replaced by new ones."""
+    words = text.split()
+    for at in draw.sample(range(len(words)), edits):
+        words[at] = prose(draw.random(), 1)
+    return " ".join(words)
+
+
 def corpus(spark, texts):
     """A table of ``doc_id`` and ``text``, from texts in the order of their ids or from pairs of both."""
     pairs = [text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)]

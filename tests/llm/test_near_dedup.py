@@ -6,13 +6,21 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
-from mandicast.llm import queries
+from mandicast.llm import linking, near_dedup, queries
 from mandicast.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
-from mandicast.llm.probminhash import private_shares, probability_jaccard, shingles, signatures
-from tests.llm.support import assert_clashes_are_settled, by_id, corpus, prose, sample_texts, with_clashing_columns
+from mandicast.llm.probminhash import SimilarityBounds, probability_jaccard, shingles, signatures
+from tests.llm.support import (
+    assert_clashes_are_settled,
+    by_id,
+    corpus,
+    edited,
+    prose,
+    sample_texts,
+    with_clashing_columns,
+)
 
 
 def weights(text, size=5):
@@ -37,21 +45,25 @@ def brute_force(texts):
     return classes
 
 
-def edited(text, edits, draw):
-    words = text.split()
-    for at in draw.sample(range(len(words)), edits):
-        words[at] = prose(draw.random(), 1)
-    return " ".join(words)
-
-
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from("abc"), min_size=1, max_size=25).map(" ".join), min_size=2, max_size=5))
 def test_similarity_follows_its_definition_and_its_bound(texts):
     sets = shingles(pa.array(texts), 2)
     found = probability_jaccard(sets, 0, np.arange(1, len(texts)))
     assert found == pytest.approx([similarity(weights(texts[0], 2), weights(text, 2)) for text in texts[1:]])
-    odds = private_shares(sets) / np.maximum(1 - private_shares(sets), 1e-9)
-    assert (found <= 1 / (1 + odds[0] + odds[1:]) + 1e-9).all()
+    assert (found <= SimilarityBounds(sets).between(0, np.arange(1, len(texts))) + 1e-9).all()
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from("abcdefgh"), min_size=1).map(" ".join), min_size=2, max_size=2), st.randoms())
+def test_similar_texts_share_a_rare_shingle_within_each_others_reach(texts, draw):
+    sets, alike = shingles(pa.array(texts), 1), similarity(*(weights(text, 1) for text in texts))
+    assume(alike)
+    hashes = np.unique(sets.hashes)
+    lengths = np.array([draw.randint(2, 4) for _ in hashes])
+    sizes, lists = linking.rare_prefixes(sets, hashes, lengths, alike - linking.ROUNDING)
+    one, other = ({each["shingle"]: each["reach"] for each in own} for own in lists.to_pylist())
+    assert any(one[shingle] >= sizes[1] and other[shingle] >= sizes[0] for shingle in one.keys() & other.keys())
 
 
 def test_signatures_estimate_the_weighted_similarity_whatever_the_batch():
@@ -80,6 +92,34 @@ def test_no_link_is_lost_however_small_the_tiles(spark, tile_bytes):
     assert expected[texts.index(prose(4, 12))] == expected[texts.index(prose(4, 14))]
 
 
+def variants(count):
+    draw, base = random.Random(count), prose(1, 120)
+    return [edited(base, draw.randint(1, 4), draw) for _ in range(count)]
+
+
+@pytest.mark.parametrize("count", [500, 2000])
+def test_a_tile_verifies_about_one_pair_per_text(monkeypatch, count):
+    verified = []
+    monkeypatch.setattr(near_dedup, "probability_jaccard", lambda *pair: verified.append(1) or probability_jaccard(*pair))
+    tile = linking.Tile(shingles(pa.array(variants(count)), 5), np.arange(count), np.arange(count))
+    near_dedup.verify_candidates(tile, (32, 5), 0.8)
+    assert count / 5 < len(verified) < count
+
+
+def test_twice_the_near_copies_make_about_twice_the_copies_of_texts(spark, monkeypatch):
+    count_rows, sent = linking.counted_for_join, Counter()
+
+    def counting(places):
+        places, copies = count_rows(places)
+        sent[count] += copies
+        return places, copies
+
+    monkeypatch.setattr(linking, "counted_for_join", counting)
+    for count in (1000, 2000):
+        near_duplicate_classes(corpus(spark, [prose(1, 120), *variants(count)]), tile_bytes=2**16)
+    assert 0 < sent[2000] < 2.5 * sent[1000] and sent[2000] < 3 * 2000
+
+
 def test_odd_ids_extra_columns_and_no_rows(spark):
     docs = corpus(spark, [(None, "x"), (2, prose(1, 60)), (2, prose(1, 60)), (3, prose(1, 59)), (4, None)])
     kept = drop_near_duplicates(with_clashing_columns(docs))
