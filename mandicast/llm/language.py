@@ -1,6 +1,6 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-Each language has a suffix automaton over a sample of its labelled text, which accepts exactly the substrings
+Each language has a suffix automaton over a sample of its labelled texts, which accepts exactly the substrings
 of that sample. A text is parsed greedily into the longest phrases that the automaton accepts. Naming a phrase
 takes the logarithm of the sample's length in bits, so phrases times that, per letter, estimates the text's
 cross entropy. The language with the lowest wins.
@@ -9,8 +9,7 @@ cross entropy. The language with the lowest wins.
 from __future__ import annotations
 
 import sys
-from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from functools import partial
 
 import numpy as np
@@ -20,105 +19,85 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mandicast.llm.arrays import BLOCK_BYTES, bounds_of, split_ranges
-from mandicast.llm.frames import keeping_columns, per_text, with_fields
-from mandicast.session import checkpointed, spread
+from mandicast.llm.arrays import blocks, bounds_of
+from mandicast.llm.cross_parsing import CrossParser, Lanes, packed_automaton
+from mandicast.llm.frames import keeping_columns, other_columns, per_text, with_fields
+from mandicast.session import broadcast_if_small, checkpointed, spread
 
 UNDETERMINED = "und"
-# The bounds of the sample that a language is learned from.
-SAMPLE_ROWS = 160
-EXCERPT_CHARS = 256
-MAX_LANGUAGES = 128
+# The most labelled rows that a language is learned from.
+SAMPLE_ROWS = 32
 MIN_SCORE = 0.5
+# Languages are scored in batches whose automata take about this much of a task's memory.
+BATCH_BYTES = 2**28
 
-# Texts are parsed in stretches of this many symbols, side by side. No phrase crosses two.
-STRETCH = 256
-
-_PADDING, _UNSEEN, _MOST_SYMBOLS = 0, 1, 96
-_UNSEEN_BITS = 8
-# A language may borrow the best parse of a stretch at this price, so a foreign passage can't outweigh a longer text.
-_SWITCH_BITS = 200
+# A letter that the sample never had is spelled out as a code point.
+UNSEEN_BITS = 21
 # Phrase counts overstate the evidence, so differences in bits are divided by this before they become odds.
-_TEMPERATURE = 4
+TEMPERATURE = 4
+
 _SPACE = ord(" ")
 _LETTER = r"\p{L}"
+_LEADER = "lang_pred string, bits double, odds double"
 
 
-def learn_languages(
-    labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, excerpt_chars: int = EXCERPT_CHARS
-) -> DataFrame:
+def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """A model with one row per value of ``lang``, which can be stored like any table.
 
-    A language is learned from at most ``sample_rows`` of its texts, with an excerpt of ``excerpt_chars`` from
-    each. Both are chosen by hash, and copies count once. Rows without ``lang`` or letters teach nothing.
+    A language is learned from the whole texts of at most ``sample_rows`` of its rows. They are drawn by hash, and
+    copies count once. Rows without ``lang`` or letters teach nothing, so an empty table gives an empty model.
     """
-    room = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
-    excerpt = F.substr("text", (F.pmod(F.xxhash64("text"), room) + 1).cast("int"), F.lit(excerpt_chars))
-    # The generator keeps the test for letters from being pushed down, where it would cut each excerpt again.
-    excerpts = labelled.where("lang IS NOT NULL").select("doc_id", "lang", F.explode(F.array(excerpt)).alias("excerpt"))
-    # Spark applies a limit on a rank in every task, so only the sample itself is shuffled.
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "excerpt")))
-    sample = excerpts.where(F.col("excerpt").rlike(_LETTER)).withColumn("draw", draw)
-    sample = sample.where(F.col("draw") <= sample_rows).groupBy("lang")
-    sample = sample.agg(F.array_join(F.sort_array(F.collect_set("excerpt")), " ").alias("sample"))
-    build = per_text(_build_automata, "n_symbols long, alphabet array<int>, transitions binary")
+    texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    texts = texts.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    # Spark applies a limit on a rank in every task, so only the least draws are shuffled.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = texts.select("lang", "draw", place.alias("place")).where(F.col("place") <= sample_rows)
+    sample = texts.join(broadcast_if_small(drawn), ["lang", "draw"], "left_semi").groupBy("lang")
+    sample = sample.agg(F.array_join(F.sort_array(F.collect_set("text")), " ").alias("sample"))
+    build = per_text(_build_automata, "n_symbols long, alphabet array<int>, transitions binary, n_bytes long")
     return checkpointed(with_fields(sample, build("sample")).drop("sample"))
 
 
-def identify_languages(docs: DataFrame, model: DataFrame) -> DataFrame:
+def identify_languages(docs: DataFrame, model: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Add ``lang_pred``, the language that fits ``text`` best, and ``score``, its share of the evidence.
 
     A text of any length is parsed whole, and nothing but the text is looked at. One that is null or has no
     letter gets ``und`` and 0, as all do under an empty model. Tied languages go to the first by name. Every
-    row is kept, repeated ones too. Other columns pass through unless named like an added one.
+    row is kept, repeated ones too, and an empty table stays empty. Other columns pass through unless named like an
+    added one. A model may have any number of languages; each further batch of them is one more pass over the texts.
     """
-    if model.count() > MAX_LANGUAGES:
-        raise ValueError(f"a model goes to every task, so it may hold at most {MAX_LANGUAGES} languages")
-    languages = sorted((row.asDict() for row in model.collect()), key=lambda language: language["lang"])
-    shipped = docs.sparkSession.sparkContext.broadcast((languages, _letter_table()))
-    identify = per_text(partial(_identify, model=shipped), "lang_pred string, score double")
-    return with_fields(spread(docs), identify("text"))
+    sizes, context = dict(sorted(model.select("lang", "n_bytes").collect())), docs.sparkSession.sparkContext
+    nothing_yet = F.expr(f"struct('{UNDETERMINED}' AS lang_pred, double('inf') AS bits, 0d AS odds)").alias("leader")
+    given = F.struct(*other_columns(docs, "lang_pred", "score")).alias("given")
+    rows, shipped = spread(docs).select(given, nothing_yet), None
+    for batch in blocks(bounds_of(list(sizes.values())), batch_bytes):
+        if shipped is not None:
+            rows = checkpointed(rows)
+            shipped.unpersist()
+        languages = model.where(F.col("lang").isin(list(sizes)[batch])).toArrow().sort_by("lang").to_pylist()
+        shipped = context.broadcast((languages, _letter_table()))
+        challenge = per_text(partial(_challenge, model=shipped), _LEADER)
+        rows = rows.withColumn("leader", challenge("given.text", "leader"))
+    score = F.coalesce(F.try_divide(F.lit(1), "leader.odds"), F.lit(0.0))
+    return rows.select("given.*", "leader.lang_pred", score.alias("score"))
 
 
 def keep_identified(
     docs: DataFrame, model: DataFrame, languages: Collection[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, that ``identify_languages`` puts in one of ``languages`` (default: any) by ``min_score``.
+    """The rows, unchanged, that ``identify_languages`` puts in one of ``languages`` (default: any) above ``min_score``.
 
-    An empty model is no evidence against a text. Unless ``languages`` are named, it keeps all that have a letter.
+    So by default a text on which two languages tie goes. An empty model is no evidence against a text: unless
+    ``languages`` are named, it keeps all that have a letter.
     """
     if languages is None and model.isEmpty():
         return docs.where(F.col("text").rlike(_LETTER))
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") > min_score)
     if languages is not None:
         accepted &= F.col("lang_pred").isin(list(languages))
     return keeping_columns(docs, lambda rows: identify_languages(rows, model).where(accepted))
 
 
-def suffix_automaton(symbols: Sequence[int]) -> list[dict[int, int]]:
-    """The transitions of the least automaton that, from state 0, can read exactly the substrings of ``symbols``."""
-    moves, links, depths, last = [{}], [-1], [0], 0
-    for symbol in symbols:
-        state, last = last, len(moves)
-        moves.append({})
-        links.append(0)
-        depths.append(depths[state] + 1)
-        while state >= 0 and symbol not in moves[state]:
-            moves[state][symbol], state = last, links[state]
-        if state < 0:
-            continue
-        target = links[last] = moves[state][symbol]
-        if depths[target] > depths[state] + 1:
-            clone = len(moves)
-            moves.append(dict(moves[target]))
-            links.append(links[target])
-            depths.append(depths[state] + 1)
-            links[target] = links[last] = clone
-            while state >= 0 and moves[state].get(symbol) == target:
-                moves[state][symbol], state = clone, links[state]
-    return moves
-
-
 def _letter_table() -> np.ndarray:
     return np.char.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
 
@@ -133,64 +112,27 @@ def _letters(texts: pa.Array, is_letter: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.where(letter, points, _SPACE)[kept], bounds_of(sizes)
 
 
-def _symbol_table(alphabet: Sequence[int]) -> np.ndarray:
-    """Each code point's symbol. In a large alphabet, several letters share one."""
-    symbols = np.full(sys.maxunicode + 1, _UNSEEN, np.uint8)
-    symbols[0] = _PADDING
-    symbols[alphabet] = 2 + np.arange(len(alphabet)) % _MOST_SYMBOLS
-    return symbols
+def _build_automata(samples: pa.Array) -> list:
+    points, bounds = _letters(samples, _letter_table())
+    return list(zip(*((len(own), *packed_automaton(own.tolist())) for own in np.split(points, bounds[1:-1]))))
 
 
-def _build_automata(samples: pa.Array) -> list:
-    """Lay each automaton out as a table in which a failed step starts the next phrase at once.
+def _bits(lanes: Lanes, language: dict) -> np.ndarray:
+    """The cost of each text. The language's automaton is unpacked once per Python worker."""
+    if "parser" not in language:
+        language["parser"] = CrossParser(language["alphabet"], language["transitions"])
+    phrases, unseen = language["parser"].count(lanes)
+    return (phrases - unseen) * np.log2(language["n_symbols"] + 2) + UNSEEN_BITS * unseen
 
-    An entry is twice the offset of the next state's row, plus one if a phrase ended.
-    """
-    points, bounds = _letters(samples, _letter_table())
-    models = []
-    for sample in np.split(points, bounds[1:-1]):
-        alphabet = [point for point, _ in Counter(sample.tolist()).most_common()]
-        moves, width = suffix_automaton(_symbol_table(alphabet)[sample].tolist()), 2 + min(len(alphabet), _MOST_SYMBOLS)
-        restarts = np.array([2 * width * moves[0].get(symbol, 0) + 1 for symbol in range(width)], np.int32)
-        table = np.tile(restarts, (len(moves), 1))
-        table[:, _PADDING] = 0
-        for state, own in enumerate(moves):
-            for symbol, target in own.items():
-                table[state, symbol] = 2 * width * target
-        models.append((len(sample), alphabet, pa.compress(table.tobytes(), "zstd", asbytes=True)))
-    return list(zip(*models))
-
-
-def _stretch_bits(stretches: np.ndarray, language: dict) -> np.ndarray:
-    """The cost of each column of code points. The language's tables are unpacked once per Python worker."""
-    if "table" not in language:
-        packed = pa.input_stream(pa.py_buffer(language["transitions"]), compression="zstd")
-        language.update(table=np.frombuffer(packed.read(), np.int32), symbols=_symbol_table(language["alphabet"]))
-    symbols = language["symbols"].take(stretches)
-    entries, phrases = np.zeros(stretches.shape[1], np.int32), np.ones(stretches.shape[1], np.int32)
-    for step in symbols:
-        entries = language["table"].take((entries >> 1) + step)
-        phrases += entries & 1
-    unseen = (symbols == _UNSEEN).sum(axis=0, dtype=np.int16)
-    return phrases * np.log2(language["n_symbols"] + 2) + _UNSEEN_BITS * unseen
-
-
-def _identify(texts: pa.Array, model: Broadcast) -> tuple[list[str], np.ndarray]:
+
+def _challenge(texts: pa.Array, leaders: pa.Array, model: Broadcast) -> tuple[np.ndarray, ...]:
+    """Each text's best language after one more batch, its cost, and the summed odds of all languages against it."""
     languages, is_letter = model.value
-    if not languages:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     points, bounds = _letters(texts, is_letter)
-    doc, starts, sizes = split_ranges(bounds[:-1], np.diff(bounds), STRETCH)
-    bits, at_once = np.zeros((len(languages), len(texts))), 2 * BLOCK_BYTES // STRETCH
-    for low in range(0, len(doc), at_once):
-        filled = np.arange(STRETCH) < sizes[low : low + at_once, None]
-        stretches = np.zeros(filled.shape, np.int32)
-        stretches[filled] = points[starts[low] : starts[low] + sizes[low : low + at_once].sum()]
-        stretches = np.ascontiguousarray(stretches.T, np.intp)
-        costs = np.array([_stretch_bits(stretches, language) for language in languages])
-        costs = np.minimum(costs, costs.min(axis=0) + _SWITCH_BITS)
-        bits += [np.bincount(doc[low : low + at_once], own, len(texts)) for own in costs]
-    has_letters = np.diff(bounds) > 0
-    names = [*(language["lang"] for language in languages), UNDETERMINED]
-    shares = 1 / np.exp2((bits.min(axis=0) - bits) / _TEMPERATURE).sum(axis=0)
-    return [names[best] for best in np.where(has_letters, bits.argmin(axis=0), -1)], shares * has_letters
+    lanes, has_letters = Lanes.of(points, bounds), np.diff(bounds) > 0
+    names, least, odds = (field.to_numpy(zero_copy_only=False) for field in leaders.flatten())
+    for language in languages:
+        bits = _bits(lanes, language)
+        names, lower = np.where(has_letters & (bits < least), language["lang"], names), np.minimum(bits, least)
+        odds, least = odds * np.exp2((lower - least) / TEMPERATURE) + np.exp2((lower - bits) / TEMPERATURE), lower
+    return names, least, odds * has_letters

@@ -1,17 +1,21 @@
+import math
+import re
 import zlib
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mandicast.llm import language, queries
-from mandicast.llm.language import identify_languages, keep_identified, learn_languages, suffix_automaton
+from mandicast.llm import cross_parsing, queries
+from mandicast.llm.arrays import bounds_of
+from mandicast.llm.cross_parsing import CrossParser, Lanes, packed_automaton, suffix_automaton
+from mandicast.llm.language import identify_languages, keep_identified, learn_languages
 from tests.llm.support import assert_clashes_are_settled, by_id, corpus, prose, sample_rows, with_clashing_columns
 
 # Made-up languages. The first two share all letters, and the last has more letters than a table has symbols.
 SYLLABLES = {"ab": ["ka", "ti", "mo"], "ba": ["ko", "ta", "mi"], "zz": [chr(0x4E00 + number) for number in range(300)]}
+TAUGHT = [(lang, prose(seed, 60, parts)) for lang, parts in SYLLABLES.items() for seed in range(20)]
 
 
 def labelled(spark, rows):
@@ -19,10 +23,33 @@ def labelled(spark, rows):
     return spark.createDataFrame(numbered, "doc_id long, lang string, text string")
 
 
+def greedy_parse(text, sample):
+    """The number of longest matches, and that of letters without any."""
+    phrases = []
+    for letter in text:
+        if phrases and phrases[-1] + letter in sample:
+            phrases[-1] += letter
+        else:
+            phrases.append(letter)
+    return len(phrases), sum(phrase not in sample for phrase in phrases)
+
+
+def brute_force(text, rows):
+    def letters(text):
+        return "".join(f"{run} " for run in re.findall(r"[^\W\d_]+", (text or "").lower()))
+
+    costs = []
+    for lang in {lang for lang, _ in rows}:
+        sample = letters(" ".join(sorted({own for label, own in rows if label == lang})))
+        phrases, unseen = greedy_parse(letters(text), sample)
+        costs.append(((phrases - unseen) * math.log2(len(sample) + 2) + 21 * unseen, lang))
+    least, best = min(costs)
+    return (best, 1 / sum(2 ** ((least - bits) / 4) for bits, _ in costs)) if letters(text) else ("und", 0)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(lang, prose(seed, 60, parts)) for lang, parts in SYLLABLES.items() for seed in range(20)]
-    return learn_languages(labelled(spark, [*rows, *rows, (None, "kati"), ("none", None), ("digits", "12 34")]))
+    return learn_languages(labelled(spark, [*TAUGHT, *TAUGHT, (None, "kati"), ("none", None), ("digits", "12 34")]))
 
 
 @given(st.text("abc", max_size=30))
@@ -36,17 +63,28 @@ def test_automaton_reads_exactly_the_substrings(text):
     assert len(moves) <= max(2 * len(text), 1)
 
 
-@settings(deadline=None, max_examples=30)
-@given(st.text("abc", min_size=1, max_size=40), st.text("abc", min_size=1, max_size=60))
-def test_cost_counts_the_greedy_longest_matches(sample, text):
-    sample, phrases, phrase = f"abc{sample}", 1, ""
-    for letter in text:
-        phrases, phrase = (phrases, phrase + letter) if phrase + letter in sample else (phrases + 1, letter)
-    built = dict(
-        zip(("n_symbols", "alphabet", "transitions"), next(zip(*language._build_automata(pa.array([sample])))))
-    )
-    stretch = np.array([[*map(ord, text), 0, 0]]).T
-    assert language._stretch_bits(stretch, built)[0] == pytest.approx(phrases * np.log2(built["n_symbols"] + 2))
+@settings(deadline=None)
+@given(st.text("abcd", min_size=1, max_size=40), st.lists(st.text("aabcde", max_size=60), min_size=1, max_size=4))
+def test_lanes_and_rare_letters_do_not_change_the_greedy_parse(sample, texts):
+    texts += [sample * 3, "a" * 41]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cross_parsing, "_LANE", 5)
+        patch.setattr(cross_parsing, "_TABLE_SYMBOLS", 4)
+        lanes = Lanes.of(np.array([*map(ord, "".join(texts))]), bounds_of([*map(len, texts)]))
+        counts = CrossParser(*packed_automaton([*map(ord, sample)])[:2]).count(lanes)
+    assert list(zip(*counts)) == [greedy_parse(text, sample) for text in texts]
+
+
+def test_the_query_equals_a_plain_parser_with_many_letters_long_matches_and_many_languages(spark, tmp_path):
+    rows = [(lang, prose(seed, 200, parts)) for lang, parts in SYLLABLES.items() for seed in range(3)]
+    rows += [(f"l{number}", prose(number, 4, "abcde")) for number in range(170)]
+    rows += [(None, text) for text in (None, "12", rows[1][1][7:900], prose(9, 30, SYLLABLES["zz"]), "kati" * 400)]
+    labelled(spark, rows).coalesce(2).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.language_id(spark, str(tmp_path)))
+    learned = [row for number, row in enumerate(rows) if row[0] and not found[number].held_out]
+    assert len({lang for lang, _ in learned}) > 128
+    for number, (_, text) in enumerate(rows):
+        assert found[number][2:] == pytest.approx(brute_force(text, learned))
 
 
 def test_odd_texts_and_long_ones_are_read_whole(spark, model):
@@ -55,8 +93,8 @@ def test_odd_texts_and_long_ones_are_read_whole(spark, model):
     texts.append(f"{prose(98, 60_000, SYLLABLES['ab'])} {prose(97, 160_000, SYLLABLES['ba'])}")
     found = by_id(identify_languages(corpus(spark, texts), model))
     assert [found[number].lang_pred for number in (0, 1, 2, 3, 4, 5, 7)] == ["und"] * 3 + ["ab", "ba", "zz", "ba"]
-    assert [round(found[number].score, 1) for number in range(8)] == [0, 0, 0, 1, 1, 1, 0.3, 1]
-    assert found[6].lang_pred in SYLLABLES
+    assert [round(found[number].score, 1) for number in (0, 1, 2, 3, 4, 5, 7)] == [0, 0, 0, 1, 1, 1, 1]
+    assert found[6][2:] == pytest.approx(brute_force("ж", TAUGHT)) and found[6].score < 0.5
     assert sorted(by_id(keep_identified(corpus(spark, texts[:7]), model, ["ab", "zz"]))) == [3, 5]
 
 
@@ -69,6 +107,8 @@ def test_ties_go_to_the_first_name_and_an_empty_model_knows_nothing(spark):
     docs = corpus(spark, ["same"])
     twins = learn_languages(labelled(spark, [("y", "same text"), ("x", "same text")]))
     assert identify_languages(docs, twins).first()[2:] == ("x", 0.5)
+    assert identify_languages(docs, twins, batch_bytes=1).first()[2:] == ("x", 0.5)
+    assert keep_identified(docs, twins).isEmpty()
     assert identify_languages(docs, learn_languages(labelled(spark, []))).first()[2:] == ("und", 0.0)
 
 
