@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandicast.llm.chunk_dedup import remove_repeated_chunks
+from mandicast.llm.collocations import mine_collocations
 from mandicast.llm.decontamination import find_contamination
 from mandicast.llm.frames import new_folder
+from mandicast.llm.hard_negatives import mine_hard_negatives
+from mandicast.llm.jaccard_join import jaccard_components
 from mandicast.llm.knn_join import quantized, top_inner_products
 from mandicast.llm.language import identify_languages, learn_languages
 from mandicast.llm.near_dedup import near_duplicate_classes
@@ -86,6 +89,22 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(_texts(spark, data_dir))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and the least id that links of Jaccard index 0.8 lead to."""
+    return jaccard_components(_texts(spark, data_dir))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most tightly bound phrases of two to four words, among those that occur 30 times."""
+    return mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def embedding_triplets(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth labelled embedding, three hard negatives to each of five positives once all are quantized."""
+    vectors = embeddings.select("vec_id", "label", quantized("embedding", VECTOR_SCALE).alias("vector"))
+    return mine_hard_negatives(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, as learned from the labels of those that aren't held out."""
     texts, labels = _texts(spark, data_dir), read_corpus_table(spark, data_dir, "labels")

@@ -49,3 +49,62 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(
 FROM split LEFT JOIN hits USING (doc_id)
 WHERE doc_id IS NOT NULL
 """
+
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents)
+), counts AS (
+    SELECT lang, phrase, size, count(*) AS a
+    FROM (
+        SELECT lang, size, unnest(list_transform(
+            range(len(words) - size + 1), lambda i: array_to_string(words[i + 1:i + size], ' '))) AS phrase
+        FROM pieces, range(1, 5) AS sizes (size))
+    GROUP BY ALL
+), candidates AS (
+    SELECT *, string_split(phrase, ' ') AS words FROM counts WHERE size > 1 AND a >= 30
+), scored AS (
+    SELECT whole.lang, whole.phrase, whole.a, head.a AS l, rest.a AS r, 2000000 * whole.a // (l + r) AS score
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates) AS whole
+    JOIN counts AS head ON head.lang = whole.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts AS rest ON rest.lang = whole.lang AND rest.phrase = array_to_string(words[k + 1:], ' ')
+    WHERE NOT EXISTS (
+        FROM candidates AS longer
+        WHERE longer.lang = whole.lang AND longer.size > whole.size AND 100 * longer.a >= 80 * whole.a
+            AND contains(' ' || longer.phrase || ' ', ' ' || whole.phrase || ' '))
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+SIMILAR_DOCUMENTS = rf"""
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(greatest(len(words) - 4, 1)), lambda i: array_to_string(words[i + 1:i + 5], ' '))) AS shingle
+    FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents)
+    WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS (
+    SELECT one, other
+    FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles AS a JOIN shingles AS b USING (shingle)
+        GROUP BY ALL)
+    JOIN sizes AS a ON a.doc_id = one
+    JOIN sizes AS b ON b.doc_id = other
+    WHERE 100 * shared >= 80 * (a.n_shingles + b.n_shingles - shared)
+), reached AS (
+    SELECT doc_id, doc_id AS one FROM documents
+    UNION
+    SELECT doc_id, other FROM reached JOIN links USING (one)
+)
+SELECT doc_id, n_shingles, min(one) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""

@@ -6,6 +6,8 @@ from mandicast.llm import queries, queries_sql
 STATEMENTS = {
     queries.nearest_neighbours: queries_sql.NEAREST_NEIGHBOURS,
     queries.benchmark_contamination: queries_sql.BENCHMARK_CONTAMINATION,
+    queries.phrase_collocations: queries_sql.PHRASE_COLLOCATIONS,
+    queries.similar_documents: queries_sql.SIMILAR_DOCUMENTS,
 }
 
 
