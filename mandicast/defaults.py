@@ -22,6 +22,9 @@ LAST_GOLD_BUILD = datetime(2025, 10, 1, tzinfo=UTC)
 LAST_ARCHIVE_LOAD = datetime(2025, 10, 15, tzinfo=UTC)
 LAST_PARSE = datetime(2025, 10, 25, tzinfo=UTC)
 
+# When the schedule ran before now.
+PAST_RUNS = (datetime(2025, 10, 1, tzinfo=UTC), datetime(2025, 10, 31, tzinfo=UTC))
+
 # The days whose predictions are kept and compared with what came true.
 SCORING_DAYS = (date(2025, 10, 13), date(2025, 10, 20), date(2025, 10, 27))
 

@@ -50,3 +50,8 @@ def stable_id(*parts: ColumnOrName) -> Column:
 def record_hash(measures: Sequence[str]) -> Column:
     """A hash that is equal exactly when the measures are. Adding zero turns -0.0 into 0.0."""
     return stable_id(*(F.col(measure) + 0.0 for measure in measures))
+
+
+def rows_digest(columns: Sequence[str]) -> Column:
+    """An aggregate that changes when any row does, whatever their order. The flags keep each null in its place."""
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28)"))

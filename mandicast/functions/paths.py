@@ -20,7 +20,7 @@ MONTH_NAMES = (
     "january february march april may june july august september october november december"
 ).split()
 
-_MONTH_BY_FOLDER = {
+MONTH_BY_FOLDER = {
     spelling: number
     for number, name in enumerate(MONTH_NAMES, start=1)
     for spelling in (name, name[:3], f"{number:02d}")
@@ -55,8 +55,8 @@ def folder_year(path: ColumnOrName) -> Column:
 
 def folder_month(path: ColumnOrName) -> Column:
     """The number of the innermost folder named like ``August``, ``aug`` or ``08``, or null."""
-    folder = _innermost_folder(path, "|".join(_MONTH_BY_FOLDER))
-    return lookup(_MONTH_BY_FOLDER, F.lower(folder), "int")
+    folder = _innermost_folder(path, "|".join(MONTH_BY_FOLDER))
+    return lookup(MONTH_BY_FOLDER, F.lower(folder), "int")
 
 
 def name_date(name: ColumnOrName) -> Column:

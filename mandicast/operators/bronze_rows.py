@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,11 +32,15 @@ ROW_COUNTS = ("rows_inserted", "rows_updated", "rows_skipped", "rows_rejected")
 _FILE_ORDER = ("landed_at", "fetch_id", "file_path", "source_row_number")
 
 
-def typed_records(accepted: DataFrame, feed: str) -> DataFrame:
-    """One feed's accepted records with typed columns, quality flags and lineage."""
+def typed_records(accepted: DataFrame, feed: str, by_fetch_time: bool = False) -> DataFrame:
+    """One feed's accepted records with typed columns, quality flags and lineage.
+
+    They count from their file's time. Only with ``by_fetch_time`` may a record say itself when it was fetched.
+    """
     records = with_lineage(with_quality_flags(accepted.where(F.col("feed") == feed)))
     fetch_time, fetch_id = (F.col("fields")[name].try_cast("bigint") for name in (FETCH_TIME_FIELD, FETCH_ID_FIELD))
-    arrival = {"landed_at": F.coalesce(F.timestamp_micros(fetch_time), "modified_at"), "fetch_id": fetch_id}
+    fetched = {"landed_at": F.coalesce(F.timestamp_micros(fetch_time), "modified_at"), "fetch_id": fetch_id}
+    arrival = fetched if by_fetch_time else {"landed_at": F.col("modified_at")}
     return records.withColumns({**_RULES[feed].columns(), **arrival, "partition_hint": F.col("partition_path")})
 
 
@@ -44,17 +48,16 @@ def versioned_rows(records: DataFrame, feed: str) -> DataFrame:
     """One row per version of a feed's typed records, with its ids and what superseded it.
 
     The id is made of the file and the record's names. A file may hold several versions under the same
-    names, so the id counts them from the second on. That window never spans more than one file.
+    names, so the id counts them from the second on. All windows lie within those names, and share one shuffle.
     """
     rules = _RULES[feed]
-    numbered = versions(records.withColumns(rules.versioning_columns()), rules.versioning)
-    named = numbered.withColumn("id_text", id_text("file_id", *rules.id_parts()))
-    occurrence = F.row_number().over(Window.partitionBy("id_text").orderBy("source_row_number"))
+    rule = replace(rules.versioning, key=("id_names", *rules.versioning.key), dealt_by=("id_names",))
+    named = records.withColumns({"id_names": id_text(*rules.id_parts()), **rules.versioning_columns()})
+    occurrence = F.row_number().over(Window.partitionBy("id_names", "file_id").orderBy("source_row_number"))
     suffix = F.when(occurrence > 1, occurrence.cast("string"))
-    identified = named.withColumn("row_id", stable_id(F.concat_ws("|", "id_text", suffix)))
-    links = {"superseded_by": "row_id", "superseded_at": "landed_at"}
-    linked = link_versions(identified.drop("id_text"), rules.versioning, links)
-    return linked.withColumn("record_hash", record_hash(rules.versioning.measures))
+    identified = versions(named, rule).withColumn("row_id", stable_id(F.concat_ws("|", "file_id", "id_names", suffix)))
+    linked = link_versions(identified, rule, {"superseded_by": "row_id", "superseded_at": "landed_at"})
+    return linked.withColumn("record_hash", record_hash(rule.measures))
 
 
 def id_parts(feed: str) -> tuple[ColumnOrName, ...]:
@@ -70,6 +73,7 @@ def parse_results(items: DataFrame, row_versions: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNotNull() & ~is_file).alias("rows_rejected"),
         F.bool_or(F.col("reason") == "payload_error").alias("unreadable"),
         F.bool_or(is_file).alias("skipped"),
+        F.collect_set(F.when(F.col("reason").isNull(), F.col("record_date"))).alias("record_days"),
     )
     changes = row_versions.groupBy("file_id").agg(
         F.count("*").alias("rows_inserted"), F.count_if(F.col("version") > 1).alias("rows_updated")
@@ -83,7 +87,7 @@ def parse_results(items: DataFrame, row_versions: DataFrame) -> DataFrame:
     )
     skipped = F.col("accepted") - F.col("rows_inserted")
     return counted.withColumn("rows_skipped", skipped).select(
-        "file_id", "feed", status.alias("parse_status"), skip_reason.alias("skip_reason"), *ROW_COUNTS
+        "file_id", "feed", status.alias("parse_status"), skip_reason.alias("skip_reason"), *ROW_COUNTS, "record_days"
     )
 
 

@@ -105,7 +105,7 @@ def with_time_split(gold: DataFrame) -> DataFrame:
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """The rows that were inserted, deleted or updated between two gold snapshots."""
+    """The rows that were inserted, deleted or updated between two gold snapshots, with their new values."""
     compared = (*WEATHER_FEATURES, "price_t", LABEL)
     both = old.select(*CROP_DAY, F.struct(*compared).alias("old")).join(
         new.select(*CROP_DAY, F.struct(*compared).alias("new")), list(CROP_DAY), "full"
@@ -124,9 +124,8 @@ def snapshot_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) ->
         *CROP_DAY,
         change.alias("change_type"),
         F.col("old.price_t").alias("old_price"),
-        F.col("new.price_t").alias("new_price"),
         F.col("old")[LABEL].alias("old_target"),
-        F.col("new")[LABEL].alias("new_target"),
+        "new.*",
     ).dropna(subset="change_type")
 
 

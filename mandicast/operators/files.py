@@ -46,10 +46,14 @@ def list_files(files: DataFrame, endings: Collection[str] = DATA_ENDINGS) -> Dat
     return described.where(F.col("feed") != "")
 
 
-def feed_files(files: DataFrame, feeds: Collection[str] = tuple(JSON_FEEDS)) -> DataFrame:
-    """The listed files that belong to ``feeds``: CSV for futures, and JSON for the others."""
-    right_format = F.col("file_path").endswith(".csv") == (F.col("feed") == FUTURES)
-    return list_files(files).where(F.col("feed").isin(*feeds) & right_format)
+def feed_files(files: DataFrame, feeds: Collection[str] = tuple(JSON_FEEDS), archives: bool = False) -> DataFrame:
+    """The listed files that belong to ``feeds``: CSV for futures, and JSON for the others.
+
+    With ``archives``, the futures' ZIP files count too.
+    """
+    zipped = ARCHIVE_ENDINGS if archives else ()
+    right_format = paths.has_ending("file_path", (".csv", *zipped)) == (F.col("feed") == FUTURES)
+    return list_files(files, (*DATA_ENDINGS, *zipped)).where(F.col("feed").isin(*feeds) & right_format)
 
 
 def fingerprints(files: DataFrame, algorithm: str = "sha256", with_time: bool = False) -> DataFrame:

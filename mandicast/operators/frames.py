@@ -53,6 +53,11 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
 
 
+def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows, in the columns of ``one``, that only one of two tables has. Neither may hold a row twice."""
+    return one.union(other.select(*one.columns)).groupBy(*one.columns).count().where("count = 1").drop("count")
+
+
 def require_unique(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows unchanged, but any job that reads them fails if a key occurs twice."""
     copies = F.count("*").over(Window.partitionBy(*key))

@@ -63,7 +63,8 @@ def load_results(reports: DataFrame, rows: DataFrame) -> DataFrame:
     """
     is_lacking = F.col("price_value").isNull() | F.col("date_utc").isNull()
     warns = (F.size("parse_warnings") > 0) | (is_lacking & ~F.col("file_path").endswith(".csv"))
-    counts = rows.groupBy("file_id").agg(F.count("*").alias("rows_inserted"), F.bool_or(warns).alias("warned"))
+    days = F.collect_set("date_utc").alias("record_days")
+    counts = rows.groupBy("file_id").agg(F.count("*").alias("rows_inserted"), F.bool_or(warns).alias("warned"), days)
     is_empty = F.col("rows_inserted").isNull()
     status = (
         F.when(is_empty, "ERROR").when(F.col("warned"), "PARSED_WITH_WARNINGS").otherwise("PARSED")
@@ -76,6 +77,7 @@ def load_results(reports: DataFrame, rows: DataFrame) -> DataFrame:
         skip_reason.alias("skip_reason"),
         F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted"),
         *(F.lit(0).alias(name) for name in ("rows_updated", "rows_skipped", "rows_rejected")),
+        "record_days",
     )
 
 

@@ -134,7 +134,8 @@ def fill_by_source(modal: DataFrame, trades: DataFrame, futures: DataFrame) -> D
         .withColumn("next_day", next_day)
         .withColumnRenamed("date_utc", "spot_day")
     )
-    futures = checkpointed(futures.select("crop_id", "date_utc", "price_value"))
+    # The summary of the futures is smaller still, and inherits their mark for broadcast.
+    futures = broadcast_if_small(futures.select("crop_id", "date_utc", "price_value"))
     quoted = futures.groupBy("crop_id").agg(
         F.min("date_utc").alias("first_quote"), F.max("date_utc").alias("last_quote")
     )
@@ -150,14 +151,22 @@ def fill_by_source(modal: DataFrame, trades: DataFrame, futures: DataFrame) -> D
     value = F.when(is_gap, F.col("price_value")).otherwise(F.coalesce("prices", "trades"))
     source = F.when(is_gap, "futures").when(F.col("prices").isNull(), "trades").otherwise("prices")
     return (
-        spot.join(broadcast_if_small(quoted), "crop_id", "left")
+        spot.join(quoted, "crop_id", "left")
         .withColumn("date_utc", F.explode(days))
-        .join(broadcast_if_small(futures), ["crop_id", "date_utc"], "left")
+        .join(futures, ["crop_id", "date_utc"], "left")
         .select(*CROP_DAY, value.alias("price_value"), source.alias("price_source"))
         .dropna(subset="price_value")
     )
 
 
+def fill_intervals(modal: DataFrame, trades: DataFrame, futures: DataFrame, fillable: DataFrame) -> DataFrame:
+    """The prices of ``fill_by_source`` from only parts of some series, given the intervals that futures may fill."""
+    quotes = fillable.join(broadcast_if_small(futures.select("crop_id", "date_utc", "price_value")), "crop_id")
+    sources = modal, trades, quotes.where(F.col("date_utc").between(F.col("first_day"), F.col("last_day")))
+    offers = union_batches(rows.withColumn("choice", F.lit(choice)) for choice, rows in enumerate(sources))
+    return offers.repartition(*SERIES).groupBy(*CROP_DAY).agg(F.min_by("price_value", "choice").alias("price_value"))
+
+
 def source_agreement(modal: DataFrame, trades: DataFrame, futures: DataFrame) -> DataFrame:
     """Per crop, month and other source, how its prices compare with the primary ones of that day."""
 

@@ -31,6 +31,8 @@ class Versioning:
     measures: tuple[str, ...]
     # How many rows of one key a task may be given.
     task_rows: int = 100_000
+    # A part of the key to shuffle by, so that later windows over that part need no shuffle of their own.
+    dealt_by: tuple[str, ...] = ()
 
 
 def number_versions(rows: DataFrame, rule: Versioning) -> DataFrame:
@@ -83,7 +85,7 @@ def _split_hot_keys(rows: DataFrame, rule: Versioning) -> tuple[DataFrame, DataF
     """The rows of ordinary keys, and of hot ones if any. The sample only chooses a key's plan."""
     if estimated_bytes(rows) < _SMALL_INPUT_BYTES:
         return rows, None
-    key_hash, rate = F.xxhash64(*rule.key), min(1.0, _HOT_SAMPLE_ROWS / rule.task_rows)
+    key_hash, rate = F.xxhash64(*(rule.dealt_by or rule.key)), min(1.0, _HOT_SAMPLE_ROWS / rule.task_rows)
     # Unlike DataFrame.sample, this draw is pushed below the parsing, so only drawn rows are parsed.
     drawn = rows.where(F.abs(F.xxhash64(*rule.order) / 2.0**63) <= rate)
     counts = drawn.groupBy(key_hash.alias("key_hash")).count()
@@ -96,7 +98,7 @@ def _split_hot_keys(rows: DataFrame, rule: Versioning) -> tuple[DataFrame, DataF
 
 def _whole_histories(rows: DataFrame, rule: Versioning, links: Mapping[str, str]) -> DataFrame:
     in_order = Window.partitionBy(*rule.key).orderBy(*rule.order)
-    changes = _beginnings(_mark_changes(rows, in_order, rule))
+    changes = _beginnings(_mark_changes(rows.repartition(*rule.dealt_by) if rule.dealt_by else rows, in_order, rule))
     return changes.withColumns({"version": F.row_number().over(in_order), **_successor(in_order, links)})
 
 

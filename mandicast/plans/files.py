@@ -6,7 +6,7 @@ Here ``data_dir`` either holds the snapshot table ``landed_files``, or is the vo
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from mandicast.sources.strict_json import json_items
 # The keys under which an export may hold its records, in order of preference.
 EXPORT_ENVELOPES = ("records", "data")
 
+DAILY_ENDING = ".jsonl.gz"
 DAILY_PRICE_SCHEMA = {
     "state_name": "string",
     "market_name": "string",
@@ -54,10 +55,11 @@ def read_feeds(
     data_dir: str,
     feeds: Sequence[str] = tuple(JSON_FEEDS),
     modified_since: datetime | None = None,
+    futures_archives: bool = False,
 ) -> DataFrame:
     """The listed data files of the given feeds, found at any depth below their folders."""
     folder = f"{LANDING_ROOT}{feeds[0]}/" if len(feeds) == 1 else LANDING_ROOT
-    found = files.feed_files(read_landing(spark, data_dir, folder, files.DATA_ENDINGS), feeds)
+    found = files.feed_files(read_landing(spark, data_dir, folder), feeds, futures_archives)
     return found.where(F.col("modified_at") >= modified_since) if modified_since else found
 
 
@@ -67,6 +69,15 @@ def read_futures_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.list_files(found, files.ARCHIVE_ENDINGS)
 
 
+def daily_items(spark: SparkSession, data_dir: str, feed: str, start: date | None, end: date | None) -> DataFrame:
+    """The items of a feed's compressed files that are named after a ``file_day`` in a range, whose ends may be open."""
+    found = files.list_files(read_landing(spark, data_dir, f"{LANDING_ROOT}{feed}/", (DAILY_ENDING,), start, end))
+    day, daily = F.col("file_day"), found.withColumnRenamed("name_date", "file_day")
+    in_range = day.between(F.coalesce(F.lit(start), day), F.coalesce(F.lit(end), day))
+    daily = daily.where(in_range & (F.col("file_name") == F.concat(day, F.lit(DAILY_ENDING))))
+    return records.payload_items(files.capture(daily, max_bytes=None), ["file_day"])
+
+
 def captured_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price, trade and weather files with their payloads."""
     return files.capture(read_feeds(spark, data_dir))
@@ -148,19 +159,16 @@ def read_date_range(
 ) -> DataFrame:
     """The records in the daily compressed price files of a date range; other days stay unread.
 
-    An unreadable file counts as empty, and is reported.
+    An unreadable file counts as empty, and is reported. On a volume, the folders of other months aren't even listed.
     """
-    names = tuple(f"{start + timedelta(days=n)}.jsonl.gz" for n in range((end - start).days + 1))
-    found = read_landing(spark, data_dir, f"{LANDING_ROOT}{PRICES.name}/", names)
-    daily = files.capture(files.list_files(found).where(F.col("file_name").isin(list(names))), max_bytes=None)
     fields = F.col("fields")
     typed = (
         (price_number(fields[name]) if kind == "double" else fields[name]).alias(name)
         for name, kind in DAILY_PRICE_SCHEMA.items()
     )
-    record = F.struct(F.col("name_date").alias("file_day"), *typed)
+    record = F.struct("file_day", *typed)
     items = checkpointed(
-        records.payload_items(daily, ["name_date"]).select(
+        daily_items(spark, data_dir, PRICES.name, start, end).select(
             "file_path", "payload_state", F.when(fields.isNotNull(), record).alias("record")
         )
     )

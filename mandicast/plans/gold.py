@@ -4,23 +4,18 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mandicast.defaults import CLEANING_VERSION, FEATURE_VERSION, LAST_GOLD_BUILD
+from mandicast.defaults import CLEANING_VERSION, FEATURE_VERSION
 from mandicast.operators import features
 from mandicast.operators.frames import require_unique
-from mandicast.operators.lineage import input_digests, series_digests
-from mandicast.operators.markets import with_identity
-from mandicast.operators.prices import CROP_DAY, SERIES, fill_by_source
-from mandicast.plans.refreshing import Narrow, refresh_keys
-from mandicast.plans.views import SeriesViews, Views
-from mandicast.session import broadcast_if_small, checkpointed, concurrently
-from mandicast.sources.layers import GOLD_FEATURES, LAYERS
-from mandicast.sources.storage import Partitions, Warehouse, folder_name, no_rows
-from mandicast.sources.tables import FUTURES_QUOTES, PRICE_REPORTS, TRADE_REPORTS, WEATHER_READINGS
+from mandicast.operators.prices import CROP_DAY
+from mandicast.plans.views import Views
+from mandicast.session import checkpointed
+from mandicast.sources.layers import GOLD_FEATURES
+from mandicast.sources.storage import Warehouse, folder_name
 
 
 def version_partitions(feature_version: str) -> list[str]:
@@ -28,24 +23,18 @@ def version_partitions(feature_version: str) -> list[str]:
     return [f"feature_version={folder_name(feature_version)}"]
 
 
-def store_snapshot(
-    warehouse: Warehouse,
-    rows: DataFrame,
-    feature_version: str,
-    lineage: Mapping[str, object],
-    months: Partitions | None = None,
-) -> None:
-    """Store gold rows as a feature version, or as some ``months`` of it; other versions stay.
+def lineage_columns(lineage: Mapping[str, object]) -> dict[str, Column]:
+    """What a stored gold row says about its origin."""
+    return {"upstream_silver_version": F.lit(CLEANING_VERSION), "lineage_json": F.lit(json.dumps(lineage, default=str))}
+
+
+def store_snapshot(warehouse: Warehouse, rows: DataFrame, feature_version: str, lineage: Mapping[str, object]) -> None:
+    """Store gold rows as a feature version; other versions stay.
 
     If a market, crop and day occurs twice, the write fails before anything is replaced.
     """
-    traced = require_unique(rows, CROP_DAY).withColumns(
-        {
-            "upstream_silver_version": F.lit(CLEANING_VERSION),
-            "lineage_json": F.lit(json.dumps(lineage, default=str)),
-        }
-    )
-    warehouse.table(GOLD_FEATURES).replace(traced, version_partitions(feature_version) if months is None else months)
+    traced = require_unique(rows, CROP_DAY).withColumns(lineage_columns(lineage))
+    warehouse.table(GOLD_FEATURES).replace(traced, version_partitions(feature_version))
 
 
 def read_snapshot(warehouse: Warehouse, feature_version: str = FEATURE_VERSION) -> DataFrame:
@@ -53,25 +42,6 @@ def read_snapshot(warehouse: Warehouse, feature_version: str = FEATURE_VERSION)
     return warehouse.table(GOLD_FEATURES).read(version_partitions(feature_version)).select(*features.GOLD_COLUMNS)
 
 
-def snapshot_from_silver(warehouse: Warehouse, feature_version: str, run_id: str) -> DataFrame:
-    """Bring a snapshot in line with the stored silver tables, computing only series that changed, and return it."""
-    prices, trades, futures, weather = (warehouse.table(spec).read() for spec in LAYERS["silver"])
-    modal = prices.where(F.col("price_type") == "modal").select(*CROP_DAY, "price_value")
-    trades, futures = trades.select(*CROP_DAY, "price_value"), futures.select("crop_id", "date_utc", "price_value")
-    weather = weather.select(*features.WEATHER_INPUTS)
-    lineage = {"run_id": run_id, "silver_tables": [spec.name for spec in LAYERS["silver"]]}
-
-    def derive(only: Narrow) -> DataFrame:
-        return features.gold_rows(fill_by_source(only(modal), only(trades), futures), only(weather), feature_version)
-
-    def store(rows: DataFrame, months: Partitions) -> None:
-        store_snapshot(warehouse, rows, feature_version, lineage, months)
-
-    digests = series_digests(modal, trades, futures, weather)
-    refresh_keys(warehouse, GOLD_FEATURES, digests, derive, store, *version_partitions(feature_version))
-    return read_snapshot(warehouse, feature_version)
-
-
 def market_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lagged, rolling and dry-spell weather features per market, over calendar days."""
     return features.weather_features(Views(spark, data_dir).clean_weather)
@@ -95,47 +65,6 @@ def build_gold_features(
     return read_snapshot(warehouse, feature_version)
 
 
-def refresh_gold_features(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    feature_version: str = FEATURE_VERSION,
-    last_build: datetime = LAST_GOLD_BUILD,
-) -> DataFrame:
-    """Bring the stored snapshot up to date, and list the changes.
-
-    A digest of each series' inputs is kept beside the snapshot. Only series whose digest differs are computed anew,
-    and only months with a changed row are rewritten. Without a stored snapshot it first stores one of what had
-    landed before ``last_build``.
-    """
-    warehouse, about = Warehouse(spark, output_dir), {"input_tables": data_dir}
-    views, gold = Views(spark, data_dir, warehouse), warehouse.table(GOLD_FEATURES)
-
-    def old_snapshot() -> DataFrame:
-        if read_snapshot(warehouse, feature_version).isEmpty():
-            rows = Views(spark, data_dir, warehouse, last_build).gold(feature_version)
-            store_snapshot(warehouse, rows, feature_version, {**about, "landed_before": last_build})
-        return read_snapshot(warehouse, feature_version)
-
-    def snapshot_state() -> tuple[str, ...]:
-        return warehouse.state_of("gold_inputs", [GOLD_FEATURES], partition=version_partitions(feature_version)[0])
-
-    places = checkpointed(views.places)
-    old, series = concurrently(spark, old_snapshot, lambda: _series_with_digests(views, places))
-    recorded = warehouse.latest_edition(*snapshot_state())
-    known = spark.read.parquet(recorded) if recorded else no_rows(spark, series.schema)
-    settled = broadcast_if_small(series.join(known, series.columns, "left_semi").select(*SERIES))
-    stale = SeriesViews(warehouse, data_dir, series.join(known, series.columns, "left_anti"), places)
-
-    new = checkpointed(stale.gold(feature_version))
-    changes = checkpointed(features.snapshot_changes(old.join(settled, list(SERIES), "left_anti"), new))
-    if months := gold.partitions_of(changes.withColumn("feature_version", F.lit(feature_version))):
-        staying = gold.read(months).join(settled, list(SERIES), "left_semi")
-        store_snapshot(warehouse, gold.rows_within(new, months).unionByName(staying), feature_version, about, months)
-    series.write.parquet(warehouse.new_edition(*snapshot_state()))
-    return changes
-
-
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold rows' split by time into train, validation and test, and which labels are safe.
 
@@ -146,10 +75,4 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_time_split(labelled).drop(features.LABEL)
 
 
-def _series_with_digests(views: Views, places: DataFrame) -> DataFrame:
-    inputs = map(views.table, (PRICE_REPORTS, TRADE_REPORTS, FUTURES_QUOTES, WEATHER_READINGS))
-    digests = input_digests(*inputs, places, views.markets)
-    return checkpointed(digests.join(with_identity(views.markets).select("market_key", "market_id"), "market_key"))
-
-
-JOBS = (market_weather_features, price_change_labels, build_gold_features, refresh_gold_features, time_split)
+JOBS = (market_weather_features, price_change_labels, build_gold_features, time_split)

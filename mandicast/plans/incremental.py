@@ -2,6 +2,8 @@
 
 The log keeps every accepted record, repeats included, since a repeat becomes a version if a late record
 lands just before it. So a batch may arrive in any order, and the derived table can always be rebuilt.
+
+Both tables are bucketed alike by key. The unit of work is a *cell*: one bucket of one day.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mandicast.functions.text import ColumnOrName
-from mandicast.session import checkpointed
+from mandicast.session import checkpointed, concurrently
 from mandicast.sources.storage import Table
 
 # A batch is small if the 8-byte hashes of its keys are safe to broadcast.
@@ -27,40 +29,49 @@ def merge_batch(
     key: Sequence[ColumnOrName],
     derived_key: Sequence[ColumnOrName] | None = None,
     day: str | None = None,
+    reopened: DataFrame | None = None,
 ) -> list[str]:
     """Add a batch's unseen rows to the log, bring ``derived`` up to date, and return its partitions that changed.
 
-    ``derived`` is partitioned by one column, which the log calls ``day`` if not by the same name. Days that the
+    ``derived`` is partitioned by one column, which the log calls ``day`` if not by the same name. Cells that the
     batch lacks are neither read nor written. ``derive`` makes derived rows from logged ones, and must treat each
-    ``key`` on its own. A small batch scans the log once, derives only its own keys anew, and carries the other
-    rows of its days over. A large one derives those days whole. So does one that the log has seen before,
-    because its first attempt may have stopped anywhere.
+    ``key`` on its own. ``reopened`` are logged rows that it now treats otherwise, such as retracted ones.
+
+    A small batch scans its cells of the log once, derives only its own keys anew, and carries the other rows over. A
+    large one derives its cells whole. So does one that the log has seen before or that reopens rows, because its
+    first attempt may have stopped anywhere.
     """
+    if log.buckets != derived.buckets:
+        raise ValueError(f"{log.spec.name} and {derived.spec.name} must have the same number of buckets")
     (unit,), batch = derived.spec.partition_by, log.conform(batch)
-    day = day or unit
-    sizes = batch.groupBy(log.partition_name(), F.col(day).cast("string")).count().collect()
+    touched, day = batch if reopened is None else batch.unionByName(reopened), day or unit
+    cell = derived.partition_name(**{unit: F.col(day)})
+    sizes = touched.groupBy(log.partition_name(), cell, F.col(day).cast("string")).count().collect()
     if not sizes:
         log.create()
         derived.create()
         return []
-    months, days, counts = zip(*sizes)
-    partitions, kind = [f"{unit}={each}" for each in sorted(days)], log.spec.schema[day].dataType.simpleString()
-    on_days = F.expr(f"{day} IN ({', '.join(f'CAST({each!r} AS {kind})' for each in days)})")
+    logged_in, cells, days, counts = zip(*sizes)
+    cells, kind = sorted(cells), log.spec.schema[day].dataType.simpleString()
+    on_days = F.expr(f"{day} IN ({', '.join(f'CAST({each!r} AS {kind})' for each in set(days))})")
 
     def logged() -> DataFrame:
-        return log.read(set(months)).where(on_days)
+        return log.read(set(logged_in)).where(on_days)
+
+    if not log.exists():
+        concurrently(log.spark, lambda: log.append(batch), lambda: derived.replace(derive(batch), cells))
+        return cells
 
-    if log.exists() and sum(counts) <= SMALL_BATCH_ROWS:
+    if reopened is None and sum(counts) <= SMALL_BATCH_ROWS:
         # Keys that share a hash are simply derived anew together.
-        touched = F.broadcast(batch.select(F.xxhash64(*key).alias("touched")).distinct())
-        earlier = checkpointed(logged().join(touched, F.xxhash64(*key) == F.col("touched"), "left_semi"))
+        keys = F.broadcast(batch.select(F.xxhash64(*key).alias("touched")).distinct())
+        earlier = checkpointed(logged().join(keys, F.xxhash64(*key) == F.col("touched"), "left_semi"))
         if earlier.join(batch, list(log.spec.key), "left_semi").isEmpty():
             log.append(batch)
-            is_touched = F.xxhash64(*(derived_key or key)) == F.col("touched")
-            staying = derived.read(partitions).join(touched, is_touched, "left_anti")
-            derived.replace(derived.conform(derive(earlier.unionByName(batch))).unionByName(staying), partitions)
-            return partitions
+            staying = derived.read(cells).join(keys, F.xxhash64(*(derived_key or key)) == F.col("touched"), "left_anti")
+            derived.replace(derived.conform(derive(earlier.unionByName(batch))).unionByName(staying), cells, touched)
+            return cells
 
     log.append(batch.join(logged(), list(log.spec.key), "left_anti"))
-    derived.replace(derive(logged()), partitions)
-    return partitions
+    derived.replace(derived.rows_within(derive(logged()), cells), cells, touched)
+    return cells

@@ -1,7 +1,8 @@
 """Landing fetched pages and API answers as files, so that a repeated run lands nothing twice.
 
 Prices, trades and weather go below ``landing/`` in the output folder, with the names and fields that the
-registry and the parsers expect, so that folder is itself a landing volume.
+registry and the parsers expect, so that folder is itself a landing volume. A collector's day of prices or trades is
+the one file ``<feed>/c<collector>/2025/Aug/2025-08-07.jsonl.gz``, which is where readers and planners look for it.
 
 Each job writes its files before its ledger. After a stop between the two, the next run repeats a
 write that changes nothing, and then completes the ledger.
@@ -19,16 +20,17 @@ from mandicast.functions.dates import day_file, month_folder
 from mandicast.functions.paths import LANDING_ROOT, storable_name
 from mandicast.operators import answers, backfill, pages
 from mandicast.operators.frames import last_by, newer_than, union_batches
-from mandicast.session import broadcast_if_small, checkpointed, concurrently, spread
-from mandicast.sources.filesystem import existing_paths
+from mandicast.session import checkpointed, concurrently, spread
+from mandicast.sources.filesystem import path_exists
 from mandicast.sources.landing import write_landed
 from mandicast.sources.storage import TableSpec, Warehouse, no_rows
 from mandicast.sources.tables import FETCH_LEDGER, WEATHER_RESPONSES, WEB_RESPONSES, columns_of, read_table
 
-# A day's new price records are dealt over files of about this many.
-PRICE_FILE_RECORDS = 500_000
+# A collector's folder is named by this and its id.
+COLLECTOR_PREFIX = "c"
 
 _PRICE_TEXTS = (*pages.PRICE_PAGE_CELLS, "commodity_name")
+_SHARD_ORIGIN = ["shard_path", "request_id"]
 
 TRADE_LEDGER = TableSpec(
     "trade_ledger",
@@ -89,21 +91,25 @@ def land_trade_days(spark: SparkSession, data_dir: str, output_dir: str | None =
     An answer replaces only its own collector's day, and only if it is later than the one stored.
     """
     warehouse = Warehouse(spark, output_dir)
-    ledger = warehouse.table(TRADE_LEDGER)
     fetched = checkpointed(answers.read_trade_answers(read_table(spark, data_dir, WEB_RESPONSES)))
     latest = answers.latest_trade_answers(fetched)
-    due = newer_than(latest, ledger.read(), answers.TRADE_DAY_KEY, pages.FETCH_ORDER)
-    path = _day_path(TRADES, F.concat(F.lit("c"), "collector_id"))
-    records = answers.trade_records(due).select(path, "record_no", _record(TRADES, "response_id", answers.TRADE_FIELDS))
     concurrently(
         spark,
-        lambda: write_landed(records, warehouse.root, ["record_no"]),
+        lambda: write_trade_days(warehouse, latest),
         lambda: warehouse.report("empty_trade_answers", _problems(fetched)),
     )
-    ledger.append(due)
     return answers.trade_records(latest).drop("fetched_at")
 
 
+def write_trade_days(warehouse: Warehouse, chosen: DataFrame) -> None:
+    """Write the days of trade answers, at most one per collector and day, unless a later one has written it."""
+    ledger = warehouse.table(TRADE_LEDGER)
+    due = newer_than(chosen, ledger.read(), answers.TRADE_DAY_KEY, pages.FETCH_ORDER)
+    record = _record(TRADES, "response_id", answers.TRADE_FIELDS)
+    write_landed(answers.trade_records(due).select(_day_path(TRADES), "record_no", record), warehouse.root, ["record_no"])
+    ledger.append(due)
+
+
 def land_weather_months(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -112,25 +118,27 @@ def land_weather_months(
     A later answer replaces exactly the shards in which it has days.
     """
     warehouse = Warehouse(spark, output_dir)
-    ledger = warehouse.table(WEATHER_LEDGER)
     days = checkpointed(answers.weather_days(spread(read_table(spark, data_dir, WEATHER_RESPONSES))))
-    latest, origin = answers.shard_writers(days), ["shard_path", "request_id"]
-    due = newer_than(latest, ledger.read(), ["shard_path"], answers.REQUEST_ORDER)
+    latest = answers.shard_writers(days)
+    write_weather_months(warehouse, days, latest)
+    answered = read_table(spark, data_dir, WEATHER_RESPONSES).join(days, "request_id", "left_semi")
+    warehouse.table(WEATHER_REQUEST_LEDGER).append_new(backfill.weather_ledger_entries(answered))
+    return days.join(latest, _SHARD_ORIGIN, "left_semi").select(*days.columns).drop("fetched_at")
+
+
+def write_weather_months(warehouse: Warehouse, days: DataFrame, writers: DataFrame) -> None:
+    """Write each shard from the ``days`` of its request among ``writers``, unless a later one has written it."""
+    ledger = warehouse.table(WEATHER_LEDGER)
+    due = newer_than(writers, ledger.read(), ["shard_path"], answers.REQUEST_ORDER)
     folder = F.concat(month_folder("local_date"), F.lit("/"))
     name = storable_name(F.substr("shard_path", F.length(folder) + 1))
-    records = days.join(due, origin, "left_semi").withColumn(WEATHER.date_field, F.col("local_date")).select(
+    records = days.join(due, _SHARD_ORIGIN, "left_semi").withColumn(WEATHER.date_field, F.col("local_date")).select(
         F.concat(F.lit(f"{LANDING_ROOT}{WEATHER.name}/"), folder, name).alias("file_path"),
         "local_date",
         _record(WEATHER, "request_id", (WEATHER.date_field, *WEATHER_MEASURES)),
     )
     write_landed(records, warehouse.root, ["local_date"])
-    answered = read_table(spark, data_dir, WEATHER_RESPONSES).join(days, "request_id", "left_semi")
-    concurrently(
-        spark,
-        lambda: ledger.append(due),
-        lambda: warehouse.table(WEATHER_REQUEST_LEDGER).append_new(backfill.weather_ledger_entries(answered)),
-    )
-    return days.join(latest, origin, "left_semi").select(*days.columns).drop("fetched_at")
+    ledger.append(due)
 
 
 def land_bulletins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -149,31 +157,24 @@ def land_bulletins(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _append_price_records(warehouse: Warehouse, records: DataFrame) -> None:
-    """Write the pages that no file holds yet. A new file is named after its first page, so it replaces none."""
-    records = checkpointed(records)
-    days = [folder for (folder,) in records.select(day_file("file_day")).distinct().collect()]
-    new = records.join(_landed_prices(warehouse, days), "response_id", "left_anti")
-    layouts = new.groupBy("file_day").agg(
-        F.min("response_id").alias("first_page"), F.ceil(F.count("*") / PRICE_FILE_RECORDS).alias("files")
-    )
-    path = _day_path(PRICES, F.concat_ws("_", "first_page", F.pmod(F.xxhash64("response_id"), "files")))
+    """Add to each day's file the pages that it doesn't hold yet."""
     record = _record(PRICES, "response_id", ("row_no", "collector_id", "file_day", *_PRICE_TEXTS))
-    lines = new.join(broadcast_if_small(layouts), "file_day").select(path, "response_id", "row_no", record)
-    write_landed(lines, warehouse.root, ["response_id", "row_no"])
+    lines = records.select(_day_path(PRICES), "response_id", "row_no", record)
+    write_landed(lines, warehouse.root, ["response_id", "row_no"], append_by=FETCH_ID_FIELD)
 
 
-def _landed_prices(warehouse: Warehouse, day_folders: Iterable[str] = ("",)) -> DataFrame:
+def _landed_prices(warehouse: Warehouse) -> DataFrame:
     spark, texts = warehouse.spark, columns_of([f"`{PRICES.field(name)}`" for name in _PRICE_TEXTS], "string")
     schema = f"{FETCH_ID_FIELD} bigint, row_no int, collector_id bigint, file_day date, {texts}"
-    present = existing_paths(spark, f"{warehouse.root}{LANDING_ROOT}{PRICES.name}", day_folders)
+    folder = f"{warehouse.root}{LANDING_ROOT}{PRICES.name}"
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.jsonl.gz", mode="FAILFAST")
-    rows = reader.json(present, schema) if present else no_rows(spark, schema)
+    rows = reader.json(folder, schema) if path_exists(spark, folder) else no_rows(spark, schema)
     return rows.toDF("response_id", "row_no", "collector_id", "file_day", *_PRICE_TEXTS)
 
 
-def _day_path(feed: Feed, mark: Column) -> Column:
-    layout = f"{LANDING_ROOT}{feed.name}/%s/%s_%s.jsonl.gz"
-    return F.format_string(layout, day_file("file_day"), F.col("file_day").cast("string"), mark).alias("file_path")
+def _day_path(feed: Feed) -> Column:
+    layout = f"{LANDING_ROOT}{feed.name}/{COLLECTOR_PREFIX}%d/%s"
+    return F.format_string(layout, "collector_id", day_file("file_day", ".jsonl.gz")).alias("file_path")
 
 
 def _record(feed: Feed, fetch_id: str, columns: Iterable[str]) -> Column:

@@ -4,6 +4,9 @@ Accepted records are appended to a table that only grows, and the versions that
 derived from it anew. A file's status is written last. So after a stop at any point the file is still
 pending, and parsing it again adds nothing twice; a file that lands late takes its proper place in the
 history.
+
+The records of a replaced file stay in that table, but its tombstone keeps them out of the versions. Those that they
+touched are derived anew along with the new files, so the rows are always what a fresh load of the volume would give.
 """
 
 from __future__ import annotations
@@ -22,14 +25,17 @@ from mandicast.functions.paths import has_ending
 from mandicast.operators import bronze_rows, files, futures, records
 from mandicast.operators.bronze_rows import ROW_COUNTS
 from mandicast.operators.frames import union_batches
+from mandicast.operators.intervals import single_days
 from mandicast.operators.reports import PRICE_KEY
 from mandicast.plans.files import read_feeds, read_futures_archives
 from mandicast.plans.incremental import merge_batch
 from mandicast.plans.registry import read_registry, register_files, register_in_two_runs
-from mandicast.session import broadcast_if_small, checkpointed, concurrently, spread
+from mandicast.plans.replacements import replaced_files, still_standing
+from mandicast.session import broadcast_if_small, checkpointed, concurrently, measured, spread
 from mandicast.sources import layers
 from mandicast.sources.contents import with_digests
-from mandicast.sources.storage import Warehouse, new_run_id
+from mandicast.sources.publishing import publish_view
+from mandicast.sources.storage import Partitions, Warehouse, new_run_id
 
 STAGE, RECOVERY_STAGE = "parse", "recover"
 
@@ -40,6 +46,8 @@ FEED_TABLES = {
     WEATHER.name: (layers.BRONZE_WEATHER_RECORDS, layers.BRONZE_WEATHER_ROWS),
 }
 
+WEATHER_VIEW_COLUMNS = ("row_id", "file_id", "place_name_norm", "lat", "lon", "date_utc")
+
 _CARRIED = (*records.ITEM_SOURCE, *bronze_rows.FILE_COLUMNS)
 
 
@@ -49,16 +57,29 @@ def parse_files(
     feeds: Sequence[str] = ALL_FEEDS,
     modified_before: datetime | None = None,
     futures_headers: Mapping[str, str] = futures.REPORT_HEADERS,
+    by_fetch_time: bool = False,
 ) -> None:
-    """Parse the pending files of the given feeds, record their status, and write the manifest."""
-    pending, steps = _pending_files(warehouse, feeds, modified_before), []
-    if json_feeds := [feed for feed in feeds if feed in JSON_FEEDS]:
+    """Parse the pending files of the given feeds, apply new tombstones, record both, and write the manifest.
+
+    ``by_fetch_time`` is for files that the landing jobs wrote, whose records say when they were fetched.
+    """
+    (pending, with_files), steps = _pending_files(warehouse, feeds, modified_before), []
+    tombstones, reopened = _unapplied_tombstones(warehouse, feeds)
+    if json_feeds := [feed for feed in JSON_FEEDS if feed in with_files or feed in reopened]:
         lines = files.registered_lines(pending.where(F.col("feed").isin(*json_feeds)), _CARRIED)
-        steps.append(partial(_parse_json_files, warehouse, lines, json_feeds, run_id))
-    if FUTURES in feeds:
+        steps.append(partial(_parse_json_files, warehouse, lines, json_feeds, run_id, reopened, by_fetch_time))
+    if FUTURES in reopened:
+        quotes = warehouse.table(layers.BRONZE_FUTURES_ROWS)
+        quotes.changes.add(reopened[FUTURES].selectExpr(*quotes.spec.change_key))
+    if FUTURES in with_files:
         steps.append(partial(_load_futures_reports, warehouse, pending, futures_headers, run_id))
-    results = union_batches(concurrently(warehouse.spark, *steps))
-    warehouse.table(layers.BRONZE_FILE_STATUS).append(results.withColumn("parse_run_id", F.lit(run_id)))
+
+    if results := concurrently(warehouse.spark, *steps):
+        warehouse.table(layers.BRONZE_FILE_STATUS).append(union_batches(results).withColumn("parse_run_id", F.lit(run_id)))
+    if reopened:
+        warehouse.table(layers.BRONZE_APPLIED_TOMBSTONES).append(tombstones.withColumn("parse_run_id", F.lit(run_id)))
+    if WEATHER.name in feeds:
+        _publish_weather(warehouse)
     _write_manifest(warehouse, run_id, STAGE)
 
 
@@ -72,17 +93,30 @@ def parse_oversize_files(warehouse: Warehouse, landed: DataFrame, run_id: str) -
     found = with_digests(landed.drop("modified_at").join(marked, "file_path", "left_semi"))
     # One task reads a file, but its parts are parsed by many.
     lines = files.capture(found.join(marked, ["file_path", "file_id"]), max_bytes=None).hint("rebalance")
-    results = _parse_json_files(warehouse, lines, tuple(JSON_FEEDS), run_id)
+    results = _parse_json_files(warehouse, lines, tuple(JSON_FEEDS), run_id, {})
     recovered = results.withColumns({"is_recovered": F.lit(True), "parse_run_id": F.lit(run_id)})
     warehouse.table(layers.BRONZE_FILE_STATUS).upsert(recovered)
+    _publish_weather(warehouse)
     _write_manifest(warehouse, run_id, RECOVERY_STAGE)
 
 
 def registered_files(warehouse: Warehouse) -> DataFrame:
-    """The registry with each file's parse status and counts; ``PENDING`` until it is parsed."""
+    """The registry with each file's parse status and counts, ``PENDING`` until it is parsed, and what replaced it."""
     status = warehouse.table(layers.BRONZE_FILE_STATUS).read()
     entries = read_registry(warehouse).join(status, ["feed", "file_id"], "left")
-    return entries.fillna({"parse_status": "PENDING", **dict.fromkeys(ROW_COUNTS, 0)})
+    entries = entries.join(replaced_files(warehouse).withColumn("is_replaced", F.lit(True)), "file_id", "left")
+    return entries.fillna({"parse_status": "PENDING", "is_replaced": False, **dict.fromkeys(ROW_COUNTS, 0)})
+
+
+def latest_rows(warehouse: Warehouse, feed: str) -> DataFrame:
+    """The current versions of a JSON feed's bronze rows."""
+    return warehouse.table(FEED_TABLES[feed][1]).read().where("is_latest")
+
+
+def futures_rows(warehouse: Warehouse, archives: bool = False, partitions: Partitions | None = None) -> DataFrame:
+    """The bronze rows of the loose futures reports that still stand, and with ``archives`` of the zipped ones too."""
+    rows = warehouse.table(layers.BRONZE_FUTURES_ROWS).read(partitions)
+    return still_standing(warehouse, rows if archives else rows.where(F.col("file_path").endswith(".csv")), [FUTURES])
 
 
 def parse_price_files(
@@ -123,8 +157,7 @@ def load_futures_files(
     warehouse, run_id = Warehouse(spark, output_dir), run_id or new_run_id()
     register_files(warehouse, read_feeds(spark, data_dir, [FUTURES]), run_id, [FUTURES])
     parse_files(warehouse, run_id, [FUTURES], futures_headers=headers)
-    rows = warehouse.table(layers.BRONZE_FUTURES_ROWS).read().where(F.col("file_path").endswith(".csv"))
-    return rows.select("file_path", "record_index", "file_id", *futures.REPORT_COLUMNS)
+    return futures_rows(warehouse).select("file_path", "record_index", "file_id", *futures.REPORT_COLUMNS)
 
 
 def load_futures_archives(
@@ -137,7 +170,7 @@ def load_futures_archives(
     warehouse = Warehouse(spark, output_dir)
     register_in_two_runs(warehouse, read_futures_archives(spark, data_dir), [FUTURES], cutoff)
     parse_files(warehouse, new_run_id(), [FUTURES])
-    archives = registered_files(warehouse).where(has_ending("file_path", files.ARCHIVE_ENDINGS))
+    archives = registered_files(warehouse).where(has_ending("file_path", files.ARCHIVE_ENDINGS) & ~F.col("is_replaced"))
     rows = archives.join(warehouse.table(layers.BRONZE_FUTURES_ROWS).read(), ["file_id", "file_path"], "left")
     error = F.when(F.col("payload_state") != "ok", F.col("raw_payload")).otherwise(F.col("skip_reason"))
     return rows.select(
@@ -210,8 +243,8 @@ def _record_outcomes(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
 
 def _pending_files(
     warehouse: Warehouse, feeds: Sequence[str], modified_before: datetime | None
-) -> DataFrame:
-    """All parts of the registered files without a status. Ingest runs that have none are not read at all."""
+) -> tuple[DataFrame, set[str]]:
+    """All parts of the registered files without a status, and their feeds. Ingest runs without any aren't read."""
     registry, status = warehouse.table(layers.BRONZE_FILES), warehouse.table(layers.BRONZE_FILE_STATUS)
     partitions = layers.feed_partitions(feeds)
     parsed = status.read(partitions)
@@ -222,42 +255,79 @@ def _pending_files(
 
     if status.exists():
         partitions = registry.partitions_of(unparsed(registry.read(partitions)))
-    return unparsed(registry.read(partitions))
+    return unparsed(registry.read(partitions)), {name.split("/")[0].removeprefix("feed=") for name in partitions}
+
+
+def _unapplied_tombstones(warehouse: Warehouse, feeds: Sequence[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The tombstones that the rows don't reflect yet, and for each feed with any, the stored records of those files."""
+    table, partitions = warehouse.table(layers.BRONZE_TOMBSTONES), layers.feed_partitions(feeds)
+    if not table.exists():
+        return table.read(), {}
+    applied, status = map(warehouse.table, (layers.BRONZE_APPLIED_TOMBSTONES, layers.BRONZE_FILE_STATUS))
+    due = table.read(partitions).join(applied.read(partitions), list(table.spec.key), "left_anti")
+    due, found = measured(due, feeds=F.collect_set("feed"))
+
+    def records_of(feed: str) -> DataFrame:
+        log = warehouse.table(FEED_TABLES[feed][0] if feed in FEED_TABLES else layers.BRONZE_FUTURES_ROWS)
+        ids = broadcast_if_small(due.where(F.col("feed") == feed).select("file_id").distinct())
+        parsed = checkpointed(status.read(layers.feed_partitions([feed])).join(ids, "file_id", "left_semi"))
+        days = single_days(parsed.select(F.explode("record_days").alias("date_utc")))
+        # A stopped run may have stored a file's records without its status, which would say where they are.
+        months = log.partitions_between(days) if ids.join(parsed, "file_id", "left_anti").isEmpty() else None
+        return checkpointed(log.read(months).join(ids, "file_id", "left_semi"))
+
+    return due, dict(zip(found["feeds"], concurrently(warehouse.spark, *(partial(records_of, f) for f in found["feeds"]))))
+
+
+def _publish_weather(warehouse: Warehouse) -> None:
+    publish_view(warehouse, warehouse.table(layers.BRONZE_WEATHER_ROWS), WEATHER_VIEW_COLUMNS)
 
 
 def _write_manifest(warehouse: Warehouse, run_id: str, stage: str) -> None:
     of_stage = (F.col("parse_run_id") == run_id) & (F.col("is_recovered") == (stage == RECOVERY_STAGE))
     statuses = warehouse.table(layers.BRONZE_FILE_STATUS).read()
-    parsed = warehouse.write_manifest_files(run_id, stage, statuses.where(of_stage))
-    totals = parsed.agg(
-        F.count("*").alias("files_parsed"),
-        F.count_if(F.col("parse_status") == "ERROR").alias("files_failed"),
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ROW_COUNTS),
+    totals = warehouse.write_manifest_files(
+        run_id,
+        stage,
+        statuses.where(of_stage),
+        files_parsed=F.count("*"),
+        files_failed=F.count_if(F.col("parse_status") == "ERROR"),
+        **{name: F.coalesce(F.sum(name), F.lit(0)) for name in ROW_COUNTS},
     )
-    warehouse.finish_stage(run_id, stage, totals)
+    warehouse.finish_stage(run_id, stage, [totals])
 
 
-def _parse_json_files(warehouse: Warehouse, lines: DataFrame, feeds: Sequence[str], run_id: str) -> DataFrame:
+def _parse_json_files(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    feeds: Sequence[str],
+    run_id: str,
+    reopened: Mapping[str, DataFrame],
+    by_fetch_time: bool = False,
+) -> DataFrame:
     cut = records.payload_items(lines, bronze_rows.FILE_COLUMNS)
     items = checkpointed(records.with_verdicts(cut)).withColumn("run_id", F.lit(run_id))
     accepted = items.where(F.col("reason").isNull())
     rejected = items.where(F.col("reason").isNotNull()).withColumnRenamed("item_text", "raw_text")
     quarantine = warehouse.table(layers.BRONZE_QUARANTINE)
+
+    def store_versions(feed: str) -> DataFrame:
+        def derive(logged: DataFrame) -> DataFrame:
+            return bronze_rows.versioned_rows(still_standing(warehouse, logged, [feed]), feed)
+
+        log, rows = map(warehouse.table, FEED_TABLES[feed])
+        typed = bronze_rows.typed_records(accepted, feed, by_fetch_time)
+        cells = merge_batch(typed, log, rows, derive, bronze_rows.id_parts(feed), reopened=reopened.get(feed))
+        return rows.read(cells).select("file_id", "version")
+
     _, *row_versions = concurrently(
         warehouse.spark,
         partial(quarantine.append_new, rejected, layers.feed_partitions(feeds)),
-        *(partial(_store_versions, warehouse, accepted, feed) for feed in feeds),
+        *(partial(store_versions, feed) for feed in feeds),
     )
     return bronze_rows.parse_results(items, union_batches(row_versions))
 
 
-def _store_versions(warehouse: Warehouse, accepted: DataFrame, feed: str) -> DataFrame:
-    record_table, row_table = map(warehouse.table, FEED_TABLES[feed])
-    typed, derive = bronze_rows.typed_records(accepted, feed), partial(bronze_rows.versioned_rows, feed=feed)
-    days = merge_batch(typed, record_table, row_table, derive, bronze_rows.id_parts(feed))
-    return row_table.read(days).select("file_id", "version")
-
-
 def _load_futures_reports(
     warehouse: Warehouse, pending: DataFrame, headers: Mapping[str, str], run_id: str
 ) -> DataFrame:

@@ -6,23 +6,35 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandicast.defaults import LAST_LOAD
 from mandicast.feeds import ALL_FEEDS, JSON_FEEDS, PRICES, TRADES, WEATHER
 from mandicast.functions.text import lookup
+from mandicast.operators.bloom import matching
 from mandicast.operators.files import IDENTITY_RULES, MAX_PAYLOAD_BYTES, registry_entries
-from mandicast.operators.frames import first_by, union_batches
+from mandicast.operators.frames import first_by, last_by, union_batches
 from mandicast.plans.files import read_feeds
-from mandicast.session import broadcast_if_small, checkpointed, concurrently
+from mandicast.plans.replacements import last_sightings, other_holders, record_replacements
+from mandicast.session import broadcast_if_small, concurrently, measured
 from mandicast.sources.contents import with_digests
-from mandicast.sources.layers import BRONZE_FILES, BRONZE_SKIPPED_FILES, feed_partitions
-from mandicast.sources.storage import Partitions, Warehouse, new_run_id
+from mandicast.sources.layers import BRONZE_FILES, BRONZE_SIGHTINGS, feed_partitions
+from mandicast.sources.storage import Partitions, Warehouse, new_run_id, read_json_lines
+from mandicast.sources.tables import columns_of
 
 STAGE = "register"
 
-_SIGHTING = list(BRONZE_SKIPPED_FILES.key)
+_LISTED = ["file_path", "size_bytes", "modified_at"]
+_IDENTIFIED = ["feed", "file_path", "file_id", "checksum"]
+# What one file adds to each of a manifest's totals, in SQL.
+_TOTALS = {
+    "files_scanned": "1",
+    "files_ingested": "outcome = 'ingested'",
+    "files_skipped": "outcome = 'skipped'",
+    "files_unreadable": "(payload_state != 'ok') IS TRUE",
+    "rows_ingested": "zeroifnull(row_count)",
+}
 
 
 def read_registry(warehouse: Warehouse, partitions: Partitions | None = None) -> DataFrame:
@@ -41,40 +53,37 @@ def register_files(
 ) -> DataFrame:
     """Register those of the listed files of ``feeds`` that are new, write the manifest, and return its totals.
 
-    A file whose path, size and time are known is skipped unopened, unless ``rehash`` is set.
+    A file whose path, size and time are known is skipped unopened, unless ``rehash`` is set. A registered file whose
+    path now has other content is marked as replaced. Each of those steps may be repeated, and the sightings come last.
     """
     if identity_rule not in IDENTITY_RULES:
         raise ValueError(f"unknown identity rule {identity_rule!r}; use one of {tuple(IDENTITY_RULES)}")
     run_no = lookup({feed: warehouse.run_number(run_id, feed) for feed in feeds}, "feed", "int")
-    registered, skipped = read_registry(warehouse, feed_partitions(feeds)), warehouse.table(BRONZE_SKIPPED_FILES)
-    seen = registered.select(*_SIGHTING).union(skipped.read(feed_partitions(feeds)).select(*_SIGHTING))
-    opened = with_digests(files if rehash else files.join(seen, _SIGHTING, "left_anti"))
-    checksum = F.col(IDENTITY_RULES[identity_rule]).alias("checksum")
-    opened = checkpointed(opened.select(*_SIGHTING, "feed", "file_id", checksum))
-
-    # Of several new files with one checksum, the first path counts.
-    identity = ["feed", "checksum"]
-    new = first_by(opened.join(registered, identity, "left_anti"), identity, ["file_path"])
-    new = broadcast_if_small(new.select(*_SIGHTING, "file_id", "checksum"))
-    entries = registry_entries(files.join(new, _SIGHTING), max_payload_bytes)
-    known = opened.join(new, _SIGHTING, "left_anti").join(seen, _SIGHTING, "left_anti")
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.table(BRONZE_FILES).append(entries.withColumns({"run_id": F.lit(run_id), "run_no": run_no})),
-        lambda: skipped.append(known),
-    )
-
-    added = read_registry(warehouse, [f"{feed}/run_id={run_id}" for feed in feed_partitions(feeds)])
-    outcomes = warehouse.write_manifest_files(run_id, STAGE, _file_outcomes(files, added))
-    ingested = F.col("outcome") == "ingested"
-    totals = outcomes.groupBy("feed").agg(
-        F.count("*").alias("files_scanned"),
-        F.count_if(ingested).alias("files_ingested"),
-        F.count_if(~ingested).alias("files_skipped"),
-        F.count_if(F.col("payload_state") != "ok").alias("files_unreadable"),
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("rows_ingested"),
-    )
-    return warehouse.finish_stage(run_id, STAGE, totals)
+    seen = last_sightings(warehouse, feeds, files)
+    opened = with_digests(files if rehash else files.join(seen, _LISTED, "left_anti"))
+    opened = opened.select(*_LISTED, "feed", "file_id", F.col(IDENTITY_RULES[identity_rule]).alias("checksum"))
+    opened = opened.join(seen.selectExpr("file_path", "checksum AS held_before", "sighting_no"), "file_path", "left")
+    opened, found = measured(opened, files=F.count("*"))
+    if found["files"]:
+        related, any_related = _related_entries(warehouse, feeds, opened)
+        # Of several new files with one checksum, the first path counts.
+        identity = ["feed", "checksum"]
+        new = first_by(opened.join(related, identity, "left_anti"), identity, ["file_path"])
+
+        def enter() -> None:
+            chosen = files.join(broadcast_if_small(new.select(*_LISTED, "file_id", "checksum")), _LISTED)
+            stamps = {"run_id": F.lit(run_id), "run_no": run_no}
+            warehouse.table(BRONZE_FILES).append(registry_entries(chosen, max_payload_bytes).withColumns(stamps))
+
+        latest = partial(measured, last_by(opened, ["file_path"], ["modified_at", "file_id"]), files=F.count("*"))
+        _, (holders, held) = concurrently(warehouse.spark, enter, latest)
+        if any_related or held != found:
+            others = [other_holders(warehouse, feeds, related, opened)] if identity_rule == "content" else []
+            entries = related.union(new.select(*_IDENTIFIED))
+            record_replacements(warehouse, feeds, entries, union_batches([holders, *others]), run_id)
+        sighted = holders.join(seen, [*_LISTED, "checksum"], "left_anti")
+        warehouse.table(BRONZE_SIGHTINGS).append(sighted.withColumn("sighting_no", F.zeroifnull("sighting_no") + 1))
+    return _write_manifest(warehouse, files, run_id, feeds)
 
 
 def register_in_two_runs(
@@ -153,6 +162,30 @@ def ingest_manifest(
     return union_batches(concurrently(spark, *(partial(ingest, rule) for rule in IDENTITY_RULES)))
 
 
+def _related_entries(warehouse: Warehouse, feeds: Sequence[str], opened: DataFrame) -> tuple[DataFrame, bool]:
+    """The registered files that share a path or a checksum with what the opened paths hold or held, and if any do."""
+    entries = read_registry(warehouse, feed_partitions(feeds)).select(*_IDENTIFIED)
+    if not warehouse.table(BRONZE_FILES).exists():
+        return entries, False
+    marks = opened.select(F.explode(F.array("file_path", "checksum", "held_before")).alias("mark"))
+    related = matching(entries.withColumn("mark", F.explode(F.array("file_path", "checksum"))), marks.dropna(), "mark")
+    related, found = measured(related.select(*_IDENTIFIED).distinct(), files=F.count("*"))
+    return related, found["files"] > 0
+
+
+def _write_manifest(warehouse: Warehouse, files: DataFrame, run_id: str, feeds: Sequence[str]) -> DataFrame:
+    added = read_registry(warehouse, [f"{feed}/run_id={run_id}" for feed in feed_partitions(feeds)])
+
+    def totals_of(feed: str) -> Column:
+        return F.array(*(F.expr(f"sum(if(feed = '{feed}', bigint({share}), 0))") for share in _TOTALS.values()))
+
+    outcomes = _file_outcomes(files, added)
+    counts = warehouse.write_manifest_files(run_id, STAGE, outcomes, **{feed: totals_of(feed) for feed in feeds})
+    totals = ({"feed": feed, **dict(zip(_TOTALS, counts[feed]))} for feed in feeds)
+    path = warehouse.finish_stage(run_id, STAGE, (each for each in totals if each["files_scanned"]))
+    return read_json_lines(warehouse.spark, path, f"feed string, {columns_of(_TOTALS, 'bigint')}")
+
+
 def _file_outcomes(scanned: DataFrame, added: DataFrame) -> DataFrame:
     details = added.select("file_path", "file_id", "payload_state", "row_count")
     is_skipped = F.col("file_id").isNull()

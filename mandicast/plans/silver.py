@@ -2,55 +2,79 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple, TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandicast.defaults import CLEANING_VERSION
-from mandicast.feeds import PRICE_MEASURES, WEATHER_MEASURES
+from mandicast.feeds import PRICE_MEASURES
 from mandicast.functions.hashing import stable_id
 from mandicast.operators import prices, weather
-from mandicast.operators.lineage import weather_digests
 from mandicast.operators.markets import nearest_markets
-from mandicast.operators.reports import PRICE_KEY
-from mandicast.plans.refreshing import Narrow, refresh_keys
+from mandicast.operators.reports import PRICE_KEY, TRADE_KEY
 from mandicast.plans.views import Views
 from mandicast.session import checkpointed, concurrently
 from mandicast.sources import layers
-from mandicast.sources.storage import WHOLE_TABLE, Partitions, Warehouse
+from mandicast.sources.storage import TableSpec, Warehouse
 from mandicast.sources.tables import WEATHER_READINGS
 
+T = TypeVar("T")
+
 IMPUTATION_METHOD = "carry_forward"
-UNMATCHED_POINTS = "unmatched_weather_points"
-
-
-def store_silver_prices(
-    warehouse: Warehouse, current: DataFrame, markets: DataFrame, months: Partitions = WHOLE_TABLE
-) -> None:
-    """Rebuild the silver prices of these months from current prices, and report those of unknown markets."""
-    needed = current.select("landed_at", *PRICE_KEY, *PRICE_MEASURES)
-    matched = checkpointed(prices.match_prices(needed, markets))
-    daily = prices.daily_prices(matched)
-    identified = daily.withColumn("price_id", stable_id(*prices.CROP_DAY, "price_type"))
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.table(layers.SILVER_PRICES).replace(identified, months),
-        lambda: warehouse.report("unmatched_prices", matched.where(F.col("market_id").isNull())),
-    )
 
 
-def store_silver_trades(
-    warehouse: Warehouse, current: DataFrame, markets: DataFrame, months: Partitions = WHOLE_TABLE
-) -> None:
-    """Rebuild the silver trades of these months from current trades, and report unusable yards and units."""
-    needed = current.select(
-        "state_name", "apmc", "commodity", "reported_date", "commodity_uom", "modal_price"
-    )
-    matched = checkpointed(prices.match_trades(needed, markets))
-    concurrently(
+class Pooling(NamedTuple):
+    """How the current rows of a source that names its markets become a silver table."""
+
+    table: TableSpec
+    columns: tuple[str, ...]
+    match: Callable[[DataFrame, DataFrame], DataFrame]
+    daily: Callable[[DataFrame], DataFrame]
+    report: str
+    problems: Callable[[DataFrame], DataFrame]
+
+
+PRICE_POOLING = Pooling(
+    layers.SILVER_PRICES,
+    ("landed_at", *PRICE_KEY, *PRICE_MEASURES),
+    prices.match_prices,
+    lambda matched: prices.daily_prices(matched).withColumn("price_id", stable_id(*prices.CROP_DAY, "price_type")),
+    "unmatched_prices",
+    lambda matched: matched.where("market_id IS NULL"),
+)
+TRADE_POOLING = Pooling(
+    layers.SILVER_TRADES,
+    (*TRADE_KEY, "commodity_uom", "modal_price"),
+    prices.match_trades,
+    prices.daily_trades,
+    "unusable_trades",
+    prices.trade_problems,
+)
+
+
+def pool(
+    warehouse: Warehouse, pooling: Pooling, current: DataFrame, markets: DataFrame, store: Callable[[DataFrame], T]
+) -> T:
+    """Match current rows to markets, ``store`` their daily values, and report the rows that couldn't be used."""
+    matched = checkpointed(pooling.match(current.select(*pooling.columns), markets))
+    stored, _ = concurrently(
         warehouse.spark,
-        lambda: warehouse.table(layers.SILVER_TRADES).replace(prices.daily_trades(matched), months),
-        lambda: warehouse.report("unusable_trades", prices.trade_problems(matched)),
+        lambda: store(pooling.daily(matched)),
+        lambda: warehouse.report(pooling.report, pooling.problems(matched)),
     )
+    return stored
+
+
+def store_silver_prices(warehouse: Warehouse, current: DataFrame, markets: DataFrame) -> None:
+    """Rebuild the silver prices from current prices, and report those of unknown markets."""
+    pool(warehouse, PRICE_POOLING, current, markets, warehouse.table(layers.SILVER_PRICES).replace)
+
+
+def store_silver_trades(warehouse: Warehouse, current: DataFrame, markets: DataFrame) -> None:
+    """Rebuild the silver trades from current trades, and report unusable yards and units."""
+    pool(warehouse, TRADE_POOLING, current, markets, warehouse.table(layers.SILVER_TRADES).replace)
 
 
 def store_silver_futures(warehouse: Warehouse, quotes: DataFrame) -> None:
@@ -58,31 +82,37 @@ def store_silver_futures(warehouse: Warehouse, quotes: DataFrame) -> None:
     warehouse.table(layers.SILVER_FUTURES).replace(prices.daily_futures(quotes))
 
 
-def store_silver_weather(
-    warehouse: Warehouse, current: DataFrame, points: DataFrame, markets: DataFrame
-) -> None:
-    """Rebuild the silver weather table from current weather, and report points without a market."""
-    places, unmatched = _mapped_points(points, markets)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.table(layers.SILVER_WEATHER).replace(_weather_rows(current, places, markets)),
-        lambda: warehouse.report(UNMATCHED_POINTS, unmatched),
-    )
+def store_silver_weather(warehouse: Warehouse, current: DataFrame, points: DataFrame, markets: DataFrame) -> DataFrame:
+    """Rebuild the silver weather from current weather, report points without a market, and return ``map_points``."""
+    places = map_points(points, markets)
 
+    def store() -> None:
+        clean = weather.clean_weather(weather.merge_by_market(current, places.dropna(subset="market_id")))
+        warehouse.table(layers.SILVER_WEATHER).replace(weather_rows(clean, markets))
 
-def refresh_silver_weather(warehouse: Warehouse, current: DataFrame, markets: DataFrame) -> None:
-    """Like ``store_silver_weather``, but compute only the markets whose readings or coordinates changed."""
-    readings = current.select("lat", "lon", "date_utc", "file_path", *WEATHER_MEASURES)
-    places, unmatched = _mapped_points(readings, markets)
-    table, digests = warehouse.table(layers.SILVER_WEATHER), weather_digests(readings, places, markets)
+    concurrently(warehouse.spark, store, lambda: report_unmatched_points(warehouse, places))
+    return places
 
-    def derive(only: Narrow) -> DataFrame:
-        return _weather_rows(readings, only(places), markets)
 
-    concurrently(
-        warehouse.spark,
-        lambda: refresh_keys(warehouse, table.spec, digests, derive, table.replace),
-        lambda: warehouse.report(UNMATCHED_POINTS, unmatched),
+def map_points(points: DataFrame, markets: DataFrame) -> DataFrame:
+    """Each distinct point with the ``market_id`` of its nearest markets, or once with null if it has none."""
+    points = checkpointed(points.select("lat", "lon").dropna().distinct())
+    return checkpointed(points.join(nearest_markets(points, markets).drop("distance_km"), ["lat", "lon"], "left"))
+
+
+def report_unmatched_points(warehouse: Warehouse, places: DataFrame) -> None:
+    """List those points of ``map_points`` that have no market."""
+    warehouse.report("unmatched_weather_points", places.where("market_id IS NULL").select("lat", "lon"))
+
+
+def weather_rows(clean: DataFrame, markets: DataFrame) -> DataFrame:
+    """Clean weather with the other columns of the silver table."""
+    return clean.join(markets.select("market_id", "lat", "lon"), "market_id").withColumns(
+        {
+            "weather_id": stable_id("market_id", "date_utc"),
+            "imputed_by": F.when(F.col("percent_imputed") > 0, IMPUTATION_METHOD),
+            "cleaning_version": F.lit(CLEANING_VERSION),
+        }
     )
 
 
@@ -141,24 +171,6 @@ def build_silver_weather(
     )
 
 
-def _mapped_points(points: DataFrame, markets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct points with their nearest markets, and those that have none."""
-    points = checkpointed(points.select("lat", "lon").dropna().distinct())
-    places = checkpointed(nearest_markets(points, markets))
-    return places, points.join(places, ["lat", "lon"], "left_anti")
-
-
-def _weather_rows(current: DataFrame, places: DataFrame, markets: DataFrame) -> DataFrame:
-    clean = weather.clean_weather(weather.merge_by_market(current, places))
-    return clean.join(markets.select("market_id", "lat", "lon"), "market_id").withColumns(
-        {
-            "weather_id": stable_id("market_id", "date_utc"),
-            "imputed_by": F.when(F.col("percent_imputed") > 0, IMPUTATION_METHOD),
-            "cleaning_version": F.lit(CLEANING_VERSION),
-        }
-    )
-
-
 JOBS = (
     build_silver_prices,
     align_trade_prices,

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mandicast.defaults import FEATURE_VERSION
-from mandicast.operators import features, lineage, markets, prices, reports, weather
-from mandicast.session import broadcast_if_small, checkpointed, concurrently, spread
+from mandicast.operators import features, markets, prices, reports, weather
+from mandicast.session import checkpointed, concurrently, spread
 from mandicast.sources import tables
 from mandicast.sources.layers import MARKET_MASTER
 from mandicast.sources.storage import TableSpec, Warehouse
@@ -64,6 +64,10 @@ class Views:
     def typed_prices(self) -> DataFrame:
         return reports.type_prices(spread(self.table(tables.PRICE_REPORTS)))
 
+    @cached_property
+    def typed_trades(self) -> DataFrame:
+        return reports.type_trades(self.table(tables.TRADE_REPORTS))
+
     @cached_property
     def typed_weather(self) -> DataFrame:
         return reports.type_weather(self.table(tables.WEATHER_READINGS))
@@ -74,7 +78,7 @@ class Views:
 
     @cached_property
     def current_trades(self) -> DataFrame:
-        return reports.current_trades(reports.type_trades(self.table(tables.TRADE_REPORTS)))
+        return reports.current_trades(self.typed_trades)
 
     @cached_property
     def current_weather(self) -> DataFrame:
@@ -117,25 +121,3 @@ class Views:
         """The gold rows. Their two sides each start with small probing jobs, which run side by side."""
         sides = concurrently(self._spark, lambda: self.filled_prices, lambda: self.clean_weather)
         return features.gold_rows(*sides, feature_version)
-
-
-class SeriesViews(Views):
-    """The views of only some ``series``, which have the columns of a series and of its group.
-
-    Other reports and readings are dropped at the scan, before anything is typed or shuffled.
-    """
-
-    def __init__(self, warehouse: Warehouse, data_dir: str, series: DataFrame, places: DataFrame) -> None:
-        super().__init__(warehouse.spark, data_dir, warehouse)
-        self.places = checkpointed(places.join(series, "market_id", "left_semi"))
-        self._groups = broadcast_if_small(series.select(*lineage.SERIES_GROUP).distinct())
-
-    def table(self, spec: TableSpec) -> DataFrame:
-        rows = super().table(spec)
-        if spec is tables.WEATHER_READINGS:
-            return rows.join(broadcast_if_small(self.places), ["lat", "lon"], "left_semi").select(*rows.columns)
-        if spec not in (tables.PRICE_REPORTS, tables.TRADE_REPORTS):
-            return rows
-        names = ("market_name", "commodity_name") if spec is tables.PRICE_REPORTS else ("apmc", "commodity")
-        grouped = rows.withColumns(lineage.series_group(*names))
-        return grouped.join(self._groups, list(lineage.SERIES_GROUP), "left_semi").select(*rows.columns)

@@ -1,7 +1,7 @@
 """Reading the bytes of landed files in tasks, a block at a time, so that no file is too large.
 
 A row of a snapshot holds its file as ``file_bytes``. A row of a listing only names its ``volume``, and the file
-is opened when something here asks for it.
+is opened when something here asks for it. With ``split_start`` and ``split_end``, a row stands for only those bytes.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import hashlib
 import io
 import sys
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import partial
 from typing import IO
 
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mandicast.functions import hashing
-from mandicast.session import checkpointed, spread
+from mandicast.session import measured, spread
 from mandicast.sources.filesystem import open_in_task
 
 # The helpers travel with their tasks, so executors don't need this package installed.
@@ -50,7 +51,10 @@ def map_contents(files: DataFrame, read: Callable[[dict, Opener], Iterator[dict]
 
 
 def with_digests(files: DataFrame, algorithm: str = "sha256") -> DataFrame:
-    """Add ``file_id``, the hash of path and content, and ``content_hash``, that of the content alone."""
+    """Add ``file_id``, the hash of path and content, and ``content_hash``, that of the content alone.
+
+    A file that has gone since it was listed is left out.
+    """
     in_row = {
         "file_id": hashing.file_id("file_path", "file_bytes", algorithm),
         "content_hash": hashing.content_hash("file_bytes", algorithm),
@@ -75,10 +79,11 @@ def _dealt(files: DataFrame) -> DataFrame:
     """Spark sizes tasks by their rows, but the work of a listing is in the files that those name."""
     if "volume" not in files.columns:
         return spread(files)
-    files = checkpointed(files)
-    (size,) = files.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (size or 0) // TASK_BYTES)
-    return files.repartition(tasks, "file_path")
+    is_split = "split_start" in files.columns
+    start, end = (F.col("split_start"), F.col("split_end")) if is_split else (F.lit(0), F.col("size_bytes"))
+    files, work = measured(files, size=F.sum(end - start + _OPEN_COST_BYTES))
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (work["size"] or 0) // TASK_BYTES)
+    return files.repartition(tasks, "file_path", start)
 
 
 class _VolumeFile(io.RawIOBase):
@@ -134,11 +139,11 @@ def _beside(kept: pa.RecordBatch, results: list[dict], added: pa.Schema) -> pa.R
 
 def _digests(file: dict, open_file: Opener, algorithm: str) -> Iterator[dict]:
     with_path, alone = hashlib.new(algorithm, file["file_path"].encode() + b"\0"), hashlib.new(algorithm)
-    with open_file() as stream:
+    with suppress(FileNotFoundError), open_file() as stream:
         for block in blocks(stream):
             with_path.update(block)
             alone.update(block)
-    yield {"file_id": with_path.hexdigest(), "content_hash": alone.hexdigest()}
+        yield {"file_id": with_path.hexdigest(), "content_hash": alone.hexdigest()}
 
 
 def _numbered_blocks(_file: dict, open_file: Opener) -> Iterator[dict]:

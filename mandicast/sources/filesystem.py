@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable
+from contextlib import closing
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
@@ -40,25 +41,22 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order."""
-    file_system, hadoop_path = _open(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(_matches(spark, pattern))
+    # One call to the JVM fetches them all.
+    return sorted(_as_sequence(spark, paths).mkString("\t\t").split("\t\t")) if paths else []
 
 
-def one_file_per_folder(spark: SparkSession, pattern: str) -> list[str]:
-    """The path of any one file in each non-empty folder that matches a glob pattern."""
-    file_system, hadoop_path = _open(spark, pattern)
-    folders = file_system.globStatus(hadoop_path) or ()
-    listings = (file_system.listStatusIterator(folder.getPath()) for folder in folders)
-    return [files.next().getPath().toString() for files in listings if files.hasNext()]
+def paths_checksum(spark: SparkSession, pattern: str) -> tuple[int, int]:
+    """How many paths match a glob pattern, and a hash of them."""
+    matches = _matches(spark, pattern)
+    return (len(matches), _as_sequence(spark, matches).hashCode()) if matches else (0, 0)
 
 
-def change_marks(spark: SparkSession, pattern: str) -> list[str]:
-    """Each folder that matches a glob pattern, with facts that change whenever a file in it is added or replaced."""
-    file_system, hadoop_path = _open(spark, pattern)
-    return sorted(
-        f"{folder.getPath()} {folder.getModificationTime()} {file_system.getContentSummary(folder.getPath())}"
-        for folder in file_system.globStatus(hadoop_path) or ()
-    )
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file without a Spark job."""
+    file_system, hadoop_path = _open(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as sink:
+        sink.write(text.encode())
 
 
 def open_in_task(qualified: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -66,6 +64,15 @@ def open_in_task(qualified: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(quote(qualified.replace("s3a:", "s3:", 1), safe="/:@"))
 
 
+def _as_sequence(spark: SparkSession, array):
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
+def _matches(spark: SparkSession, pattern: str):
+    file_system, hadoop_path = _open(spark, pattern)
+    return file_system.globStatus(hadoop_path)
+
+
 def _open(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -108,6 +108,7 @@ COLUMN_MEANINGS = {
     "records_before": "Records in the earlier parts of the payload",
     "header_line": "Header of the CSV file that this later part belongs to",
     "run_no": "Place of the run that added the file among its feed's ingest runs, from 1",
+    "record_days": "Days that the file has records for",
     "is_recovered": "Whether the file was too large for the registry, and was loaded from the volume instead",
     "fetch_id": "Id of the response that the record was landed from, if it says so",
     "row_count": "Number of lines or array elements in the file",

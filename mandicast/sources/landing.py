@@ -6,68 +6,67 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 import sys
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import date
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from posixpath import dirname
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mandicast.functions.paths import has_ending
 from mandicast.session import checkpointed
 from mandicast.sources.filesystem import make_folder, open_in_task, path_exists, qualified_path
-from mandicast.sources.storage import no_rows
 from mandicast.sources.tables import LANDED_FILES, read_stream, read_table, table_path
+from mandicast.sources.volume import LandingVolume
 
 # The helpers travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LISTING = "file_path string, modified_at timestamp, size_bytes bigint"
-
-# Tree, feed, collector and year folders are listed level by level; one task walks each folder below them.
-_SHARED_LEVELS = 4
+_PERIOD = ("first_day", "last_day")
 
 
 def read_landing(
-    spark: SparkSession, data_dir: str, folder: str = "/", endings: tuple[str, ...] = ()
+    spark: SparkSession,
+    data_dir: str,
+    folder: str = "/",
+    endings: tuple[str, ...] = (),
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """The files below ``folder`` whose names have one of the ``endings``; all if none is given.
 
-    ``data_dir`` either holds the snapshot table ``landed_files``, or is the volume itself.
+    ``data_dir`` either holds the snapshot table ``landed_files``, or is the volume itself. There, the folders of months
+    that lie wholly before ``start`` or after ``end`` aren't walked.
     """
     if path_exists(spark, table_path(data_dir, LANDED_FILES)):
-        files = _with_sizes(read_table(spark, data_dir, LANDED_FILES))
-        return _named(files.where(F.col("file_path").startswith(folder)), endings)
-    return scan_volume(spark, data_dir, folder, endings)
+        return _named(_with_sizes(read_table(spark, data_dir, LANDED_FILES)), folder, endings)
+    files = scan_volume(spark, data_dir)
+    files = files.where(F.col("last_day") >= start) if start else files
+    files = files.where(F.col("first_day") <= end) if end else files
+    return checkpointed(_named(files, folder, endings).drop(*_PERIOD))
 
 
-def scan_volume(
-    spark: SparkSession, volume: str, folder: str = "/", endings: tuple[str, ...] = ()
-) -> DataFrame:
-    """List a folder of the volume at any depth, in tasks, without opening a file.
+def scan_volume(spark: SparkSession, volume: str) -> DataFrame:
+    """All files of the volume, from the data source ``landing_volume``, which walks only what filters leave open."""
+    options = _source_options(spark, volume)
+    return spark.read.load(format=LandingVolume.name(), **options).withColumn("volume", F.lit(options["root"]))
 
-    Spark's file sources would list on the coordinator, and leave out empty files and names that begin with ``_``
-    or a dot. An empty file is the trace of a failed download, so it has to show up in the registry.
-    """
-    root, top = qualified_path(spark, volume).rstrip("/"), folder.rstrip("/")
-    if not path_exists(spark, root):
-        raise FileNotFoundError(f"no landing volume at {volume}")
-    if not path_exists(spark, root + folder):
-        return no_rows(spark, f"{_LISTING}, volume string")
-    entries = spark.range(1, numPartitions=1).select(F.lit(top).alias("file_path")).to(StructType.fromDDL(_LISTING))
-    for level in range(min(top.count("/"), _SHARED_LEVELS), _SHARED_LEVELS + 1):
-        entries = entries.mapInArrow(partial(_open_folders, root=root, recursive=level == _SHARED_LEVELS), _LISTING)
-        if level < _SHARED_LEVELS:
-            entries = entries.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return checkpointed(_named(entries, endings)).withColumn("volume", F.lit(root))
+
+def watch_volume(spark: SparkSession, volume: str, folder: str, journal: str) -> DataFrame:
+    """A stream of the files that appear or change below ``folder``. The ``journal`` folder belongs to one query."""
+    options = {**_source_options(spark, volume), "folder": folder, "journal": qualified_path(spark, journal)}
+    files = spark.readStream.load(format=LandingVolume.name(), **options)
+    return files.drop(*_PERIOD).withColumn("volume", F.lit(options["root"]))
 
 
 def stream_snapshots(
@@ -77,17 +76,19 @@ def stream_snapshots(
     return _with_sizes(read_stream(spark, inbox, LANDED_FILES, files_per_batch))
 
 
-def write_landed(records: DataFrame, volume: str, order: Sequence[str]) -> None:
+def write_landed(records: DataFrame, volume: str, order: Sequence[str], append_by: str | None = None) -> None:
     """Write each ``record``, a JSON text, to the file of the volume at its ``file_path``, in ``order``.
 
     Spark's writers choose their own file names, but here the name carries the day or the place. A ``.jsonl.gz``
     file gets compressed lines, and any other an array. A file takes the place of an older one only once it is
     complete, so a repeated or lost task does no harm.
+
+    With ``append_by``, the name of a field, a file of lines keeps its records and gains those with another value there.
     """
     spark = records.sparkSession
     make_folder(spark, volume)
     lines = records.repartition("file_path").sortWithinPartitions("file_path", *order).select("file_path", "record")
-    write = partial(_write_files, root=qualified_path(spark, volume).rstrip("/"))
+    write = partial(_write_files, root=qualified_path(spark, volume).rstrip("/"), append_by=append_by)
     lines.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
 
 
@@ -96,39 +97,42 @@ def _with_sizes(snapshot: DataFrame) -> DataFrame:
     return snapshot.select("file_path", "modified_at", size, "file_bytes")
 
 
-def _named(files: DataFrame, endings: tuple[str, ...]) -> DataFrame:
+def _named(files: DataFrame, folder: str, endings: tuple[str, ...]) -> DataFrame:
+    files = files.where(F.col("file_path").startswith(folder))
     return files.where(has_ending("file_path", endings)) if endings else files
 
 
-def _open_folders(
-    batches: Iterator[pa.RecordBatch], root: str, recursive: bool
-) -> Iterator[pa.RecordBatch]:
-    """Pass files through, and replace each folder (an entry without a size) by what it holds."""
-    volume, base = open_in_task(root)
-    for batch in batches:
-        yield batch.filter(batch["size_bytes"].is_valid())
-        folders = batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist()
-        while folders:
-            listing = []
-            for entry in volume.get_file_info(FileSelector(base + folders.pop())):
-                path, is_folder = entry.path[len(base) :], entry.type == FileType.Directory
-                if is_folder and recursive:
-                    folders.append(path)
-                elif is_folder or entry.is_file:
-                    listing.append({"file_path": path, "modified_at": entry.mtime, "size_bytes": entry.size})
-            yield pa.RecordBatch.from_pylist(listing, batch.schema)
-
-
-def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+def _source_options(spark: SparkSession, volume: str) -> dict[str, object]:
+    if not path_exists(spark, volume):
+        raise FileNotFoundError(f"no landing volume at {volume}")
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
+    # Spark looks a Python source up in the active session of the calling thread.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(LandingVolume)
+    return {"root": qualified_path(spark, volume).rstrip("/"), "tasks": spark.sparkContext.defaultParallelism}
+
+
+def _write_files(batches: Iterator[pa.RecordBatch], root: str, append_by: str | None) -> Iterator[pa.RecordBatch]:
     (volume, base), count = open_in_task(root), 0
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for count, (path, own) in enumerate(groupby(rows, itemgetter(0)), 1):
-        folder, as_lines = dirname(base + path), path.endswith(".jsonl.gz")
+        folder, as_lines, records = dirname(base + path), path.endswith(".jsonl.gz"), map(itemgetter(1), own)
+        if append_by and volume.get_file_info(base + path).is_file:
+            records = _after_stored(volume, base + path, records, append_by)
         unfinished = f"{folder}/{uuid.uuid4().hex}.unfinished"
         volume.create_dir(folder)
         with volume.open_output_stream(unfinished, "gzip" if as_lines else None, buffer_size=2**16) as sink:
-            for number, (_, record) in enumerate(own):
+            for number, record in enumerate(records):
                 sink.write((f"{record}\n" if as_lines else f"{',' if number else '['}\n{record}").encode())
             sink.write(b"" if as_lines else b"\n]\n")
         volume.move(unfinished, base + path)
     yield pa.record_batch({"files": [count]})
+
+
+def _after_stored(volume: FileSystem, path: str, records: Iterable[str], field: str) -> Iterator[str]:
+    seen = set()
+    with volume.open_input_stream(path, None) as source, gzip.open(source, "rt", encoding="utf-8") as lines:
+        for line in lines:
+            seen.add(json.loads(line).get(field))
+            yield line.removesuffix("\n")
+    yield from (record for record in records if json.loads(record)[field] not in seen)

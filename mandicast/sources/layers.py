@@ -2,6 +2,7 @@
 
 Tables that are appended to or rebuilt are partitioned by ``year_month``, and those that corrections rewrite by
 day. Every key holds the date, so a correction stays in its partition, and a load rewrites only what it touches.
+Those that corrections reach are also bucketed by place, and have a change feed for the next layer to follow.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from dataclasses import replace
 
 import numpy as np
 
-from mandicast.feeds import PRICE_MEASURES, TRADE_MEASURES, WEATHER_MEASURES
+from mandicast.feeds import FUTURES, PRICE_MEASURES, PRICES, TRADE_MEASURES, TRADES, WEATHER, WEATHER_MEASURES
 from mandicast.sources.payloads import PART_COLUMNS
 from mandicast.sources.storage import TableSpec
 from mandicast.sources.tables import PRICE_REPORTS, columns_of
@@ -29,8 +30,11 @@ _TRADES = columns_of(TRADE_MEASURES, "double")
 _WEATHER = columns_of(WEATHER_MEASURES, "double")
 _PRICE_KEY = """state_name string, district_name string, market_name string NOT NULL,
     commodity_name string NOT NULL, variety string, grade string, reported_date date NOT NULL"""
+_WEATHER_FEATURES = """temp_lag_1 double, temp_lag_7 double, precip_cum_7 double, temp_roll_30 double,
+    temp_std_30 double, days_since_rain int, percent_imputed double"""
 _CROP_DAY = "market_id string NOT NULL, crop_id string NOT NULL, date_utc date NOT NULL"
 _CROP_DAY_KEY = ("market_id", "crop_id", "date_utc")
+_MARKET, _POINT = ("market_id",), ("lat", "lon")
 
 
 def feed_partitions(feeds: Iterable[str]) -> list[str]:
@@ -60,8 +64,8 @@ def _monthly(
     key: tuple[str, ...],
     day: str = "date_utc",
     within: tuple[str, ...] = (),
-    sort_by: tuple[str, ...] = (),
     defaults: Mapping[str, str] | None = None,
+    **layout,
 ) -> TableSpec:
     return TableSpec(
         name,
@@ -69,13 +73,13 @@ def _monthly(
         f"{columns}, year_month string",
         key=key,
         partition_by=(*within, "year_month"),
-        sort_by=sort_by,
         defaults={**(defaults or {}), "year_month": f"left(CAST({day} AS string), 7)"},
+        **layout,
     )
 
 
 def _bronze_pair(
-    kind: str, columns: str, day: str, sort_by: tuple[str, ...]
+    kind: str, columns: str, day: str, sort_by: tuple[str, ...], bucket_by: tuple[str, ...], change_key: tuple[str, ...]
 ) -> tuple[TableSpec, TableSpec]:
     """A feed's append-only table of accepted records, and the versions that are derived from it."""
     shared = f"""file_id string NOT NULL, file_path string NOT NULL, landed_at timestamp NOT NULL, fetch_id bigint,
@@ -91,6 +95,7 @@ def _bronze_pair(
         partition_hint string""",
         key=("file_id", "source_row_number"),
         day=day,
+        bucket_by=bucket_by,
         sort_by=(day, "file_id", "source_row_number"),
         defaults=defaults,
     )
@@ -101,12 +106,20 @@ def _bronze_pair(
         is_latest boolean, superseded_by string, superseded_at timestamp""",
         key=("row_id",),
         day=day,
+        bucket_by=bucket_by,
+        change_key=change_key,
         sort_by=sort_by,
         defaults=defaults,
     )
     return records, rows
 
 
+def _report_digests(feed: str, **place: str) -> TableSpec:
+    columns, key = ", ".join(f"{name} {kind}" for name, kind in place.items()), (*place, "date_utc")
+    purpose = f"A digest of each place and day in the report table of {feed}, to find what changed there"
+    return _monthly(f"digests_of_{feed}", purpose, f"{columns}, date_utc date, digest decimal(38)", key, change_key=key)
+
+
 # Partitioned by run, so that parsing reads the payloads of unfinished runs only.
 BRONZE_FILES = TableSpec(
     "bronze_files",
@@ -125,11 +138,28 @@ BRONZE_FILES = TableSpec(
     defaults={"ingest_ts": WRITE_TIME},
     options=LONG_ROWS,
 )
-BRONZE_SKIPPED_FILES = TableSpec(
-    "bronze_skipped_files",
-    "Files that were opened only to prove registered already, so that they needn't be opened again",
-    "file_path string NOT NULL, size_bytes bigint, modified_at timestamp, feed string NOT NULL",
-    key=("file_path", "size_bytes", "modified_at"),
+BRONZE_SIGHTINGS = TableSpec(
+    "bronze_sightings",
+    "What each path held whenever it was opened, so that an unchanged file needn't be opened again",
+    """file_path string NOT NULL, sighting_no int NOT NULL, size_bytes bigint, modified_at timestamp,
+    file_id string NOT NULL, checksum string NOT NULL, feed string NOT NULL""",
+    key=("file_path", "sighting_no"),
+    partition_by=("feed",),
+)
+BRONZE_TOMBSTONES = TableSpec(
+    "bronze_tombstones",
+    "Each time that a registered file was replaced by other content at its path, or came back",
+    """file_id string NOT NULL, tombstone_no int NOT NULL, file_path string NOT NULL, is_replaced boolean NOT NULL,
+    replaced_by string, run_id string NOT NULL, created_at timestamp, feed string NOT NULL""",
+    key=("file_id", "tombstone_no"),
+    partition_by=("feed",),
+    defaults={"created_at": WRITE_TIME},
+)
+BRONZE_APPLIED_TOMBSTONES = TableSpec(
+    "bronze_applied_tombstones",
+    "The tombstones that the bronze rows already reflect",
+    "file_id string NOT NULL, tombstone_no int NOT NULL, parse_run_id string NOT NULL, feed string NOT NULL",
+    key=BRONZE_TOMBSTONES.key,
     partition_by=("feed",),
 )
 BRONZE_FILE_STATUS = TableSpec(
@@ -137,7 +167,7 @@ BRONZE_FILE_STATUS = TableSpec(
     "The registry's parse results, kept apart so that recording one rewrites no payload",
     """file_id string NOT NULL, parse_status string NOT NULL, skip_reason string,
     rows_inserted bigint, rows_updated bigint, rows_skipped bigint, rows_rejected bigint,
-    is_recovered boolean, parse_run_id string NOT NULL, parsed_at timestamp, feed string NOT NULL""",
+    record_days array<date>, is_recovered boolean, parse_run_id string NOT NULL, parsed_at timestamp, feed string NOT NULL""",
     key=("file_id",),
     partition_by=("feed",),
     defaults={"is_recovered": "false", "parsed_at": WRITE_TIME},
@@ -157,6 +187,8 @@ BRONZE_PRICE_RECORDS, BRONZE_PRICE_ROWS = _bronze_pair(
     f"{_PRICE_KEY}, market_name_norm string, commodity_group string, {_PRICES}",
     day="reported_date",
     sort_by=("market_name_norm", "commodity_name", "reported_date"),
+    bucket_by=("market_name_norm",),
+    change_key=("coalesce(market_name_norm, '') AS market_key", "reported_date AS date_utc"),
 )
 BRONZE_TRADE_RECORDS, BRONZE_TRADE_ROWS = _bronze_pair(
     "trade",
@@ -164,6 +196,8 @@ BRONZE_TRADE_RECORDS, BRONZE_TRADE_ROWS = _bronze_pair(
     trade_status string, reported_date date NOT NULL, {_TRADES}""",
     day="reported_date",
     sort_by=("apmc_norm", "commodity", "reported_date"),
+    bucket_by=("apmc_norm",),
+    change_key=("coalesce(apmc_norm, '') AS market_key", "reported_date AS date_utc"),
 )
 BRONZE_WEATHER_RECORDS, BRONZE_WEATHER_ROWS = _bronze_pair(
     "weather",
@@ -171,6 +205,8 @@ BRONZE_WEATHER_RECORDS, BRONZE_WEATHER_ROWS = _bronze_pair(
     date_utc date NOT NULL, {_WEATHER}""",
     day="date_utc",
     sort_by=("lat", "lon", "date_utc"),
+    bucket_by=_POINT,
+    change_key=(*_POINT, "date_utc"),
 )
 BRONZE_FUTURES_ROWS = _monthly(
     "bronze_futures_rows",
@@ -181,6 +217,7 @@ BRONZE_FUTURES_ROWS = _monthly(
     parse_warnings array<string>, partition_hint string, run_id string NOT NULL,
     created_at timestamp""",
     key=("file_id", "record_index"),
+    change_key=("crop_name", "date_utc"),
     defaults={"created_at": WRITE_TIME},
 )
 WEATHER_SHARDS = TableSpec(
@@ -201,10 +238,11 @@ PRICE_REPORT_LOG = _monthly(
     commodity_group string, {_PRICES}""",
     key=("report_id",),
     day="reported_date",
+    bucket_by=("market_name", "commodity_name"),
     sort_by=("reported_date", "report_id"),
 )
 # The label stream keeps its own log, so that it needn't keep pace with the history.
-LABEL_REPORT_LOG = replace(PRICE_REPORT_LOG, name="bronze_label_report_log")
+LABEL_REPORT_LOG = replace(PRICE_REPORT_LOG, name="bronze_label_report_log", bucket_by=())
 PRICE_HISTORY = _daily(
     "bronze_price_history",
     "One row per version of each reported price",
@@ -212,6 +250,7 @@ PRICE_HISTORY = _daily(
     version int, is_latest boolean, superseded_by bigint, superseded_at timestamp""",
     key=("report_id",),
     day="reported_date",
+    bucket_by=PRICE_REPORT_LOG.bucket_by,
     sort_by=("market_name", "commodity_name", "reported_date"),
 )
 REJECTED_PRICE_REPORTS = TableSpec(
@@ -226,6 +265,7 @@ WEATHER_READING_LOG = _monthly(
     f"""reading_id bigint NOT NULL, landed_at timestamp NOT NULL, lat double NOT NULL,
     lon double NOT NULL, date_utc date NOT NULL, file_path string NOT NULL, {_WEATHER}""",
     key=("reading_id",),
+    bucket_by=_POINT,
     sort_by=("date_utc", "reading_id"),
 )
 CURRENT_WEATHER = _daily(
@@ -234,7 +274,14 @@ CURRENT_WEATHER = _daily(
     f"""reading_id bigint NOT NULL, lat double NOT NULL, lon double NOT NULL,
     date_utc date NOT NULL, file_path string NOT NULL, {_WEATHER}, version int""",
     key=("lat", "lon", "date_utc"),
+    bucket_by=_POINT,
 )
+REPORT_DIGESTS = {
+    PRICES.name: _report_digests(PRICES.name, market_key="string"),
+    TRADES.name: _report_digests(TRADES.name, market_key="string"),
+    WEATHER.name: _report_digests(WEATHER.name, lat="double", lon="double"),
+    FUTURES: _report_digests(FUTURES, crop_id="string"),
+}
 
 MARKET_MASTER = TableSpec(
     "market_master",
@@ -246,7 +293,12 @@ MARKET_MASTER = TableSpec(
     partition_by=("country",),
     defaults={"created_at": WRITE_TIME, "country": "'IN'"},
 )
-RUN_MARKETS = replace(MARKET_MASTER, name="silver_markets", purpose="The markets that the last run matched its rows to")
+RUN_MARKETS = replace(
+    MARKET_MASTER,
+    name="silver_markets",
+    purpose="The markets that the last run matched its rows to",
+    change_key=("market_id", "market_name"),
+)
 
 SILVER_PRICES = _monthly(
     "silver_prices_daily",
@@ -254,6 +306,8 @@ SILVER_PRICES = _monthly(
     f"""price_id string NOT NULL, {_CROP_DAY}, price_type string NOT NULL, price_value double,
     price_unit string, source string, source_ts timestamp, created_at timestamp""",
     key=(*_CROP_DAY_KEY, "price_type"),
+    bucket_by=_MARKET,
+    change_key=_CROP_DAY_KEY,
     defaults={"source": "'prices'", "created_at": WRITE_TIME},
 )
 SILVER_TRADES = _monthly(
@@ -261,6 +315,8 @@ SILVER_TRADES = _monthly(
     "The spot trade price per market, crop and day, in INR per quintal",
     f"{_CROP_DAY}, price_value double, n_trades bigint, created_at timestamp",
     key=_CROP_DAY_KEY,
+    bucket_by=_MARKET,
+    change_key=_CROP_DAY_KEY,
     defaults={"created_at": WRITE_TIME},
 )
 SILVER_FUTURES = _monthly(
@@ -268,6 +324,7 @@ SILVER_FUTURES = _monthly(
     "The futures price per crop and day, in INR per quintal",
     "crop_id string NOT NULL, date_utc date NOT NULL, price_value double, created_at timestamp",
     key=("crop_id", "date_utc"),
+    change_key=("crop_id", "date_utc"),
     defaults={"created_at": WRITE_TIME},
 )
 SILVER_WEATHER = _monthly(
@@ -279,6 +336,8 @@ SILVER_WEATHER = _monthly(
     quality_flag smallint, is_outlier boolean, imputed_by string, data_source string,
     cleaning_version string NOT NULL, created_at timestamp""",
     key=("market_id", "date_utc"),
+    bucket_by=_MARKET,
+    change_key=("market_id", "date_utc"),
     defaults={"data_source": "'weather'", "created_at": WRITE_TIME},
 )
 MODAL_PRICES = _daily(
@@ -297,15 +356,23 @@ PRICE_LABELS = _daily(
 GOLD_FEATURES = _monthly(
     "gold_features",
     "Model-ready features and the 7-day label, one snapshot per feature version",
-    f"""{_CROP_DAY}, feature_id string NOT NULL, temp_lag_1 double, temp_lag_7 double,
-    precip_cum_7 double, temp_roll_30 double, temp_std_30 double, days_since_rain int,
-    percent_imputed double, day_of_year int, doy_sin double, doy_cos double, price_t double,
+    f"""{_CROP_DAY}, feature_id string NOT NULL, {_WEATHER_FEATURES},
+    day_of_year int, doy_sin double, doy_cos double, price_t double,
     target_pct_change_7d double, feature_generation_ts timestamp, upstream_silver_version string,
     lineage_json string, feature_version string NOT NULL""",
     key=("feature_version", *_CROP_DAY_KEY),
     within=("feature_version",),
+    bucket_by=_MARKET,
     defaults={"feature_generation_ts": WRITE_TIME},
 )
+GOLD_CHANGES = TableSpec(
+    "gold_changes",
+    "The gold rows that each run inserted, updated or deleted, with their values afterwards",
+    f"""{_CROP_DAY}, change_type string NOT NULL, old_price double, old_target double, price_t double,
+    target_pct_change_7d double, {_WEATHER_FEATURES}, feature_version string NOT NULL, run_id string NOT NULL""",
+    key=("feature_version", "run_id", *_CROP_DAY_KEY),
+    partition_by=("feature_version", "run_id"),
+)
 PREDICTIONS = _monthly(
     "gold_predictions",
     "Predicted prices, per model version",

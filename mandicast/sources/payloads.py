@@ -2,6 +2,9 @@
 
 A file is damaged or sound as a whole, so it is read to its end before any part of it is given out. One that
 makes several parts is then read again. Only a single line or record has to fit in memory.
+
+A plain file of lines on a volume needn't be read from its start, so a large one is split into byte ranges for many
+tasks. They first count their lines and records, prefix sums place each range in the file, and then they read the text.
 """
 
 from __future__ import annotations
@@ -21,9 +24,10 @@ from itertools import chain, pairwise
 from typing import Literal
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mandicast.session import measured
 from mandicast.sources import contents
 from mandicast.sources.contents import Opener, blocks, map_contents
 from mandicast.sources.json_decoding import Document, first_object, is_json
@@ -41,8 +45,8 @@ PART_NAMES = tuple(column.split()[0] for column in PART_COLUMNS.split(","))
 # No text at all, the text as it is stored, or with a JSON document turned into one record per line.
 Text = Literal["none", "stored", "lines"]
 
-_COLUMNS = f"""problem string, member_name string, payload_bytes bigint, row_count int,
-    first_object map<string,string>, {PART_COLUMNS}, payload string"""
+_FACTS = "problem string, member_name string, payload_bytes bigint, row_count int, first_object map<string,string>"
+_COLUMNS = f"{_FACTS}, {PART_COLUMNS}, payload string"
 _DAMAGE = (EOFError, OSError, RuntimeError, ValueError, lzma.LZMAError, zipfile.BadZipFile, zlib.error)
 _FILLED_LINE = re.compile(rb"(?m)^(?!\r?$)")
 
@@ -64,7 +68,82 @@ def read_payloads(
     """
     flagged = files.withColumns({"skipped": F.lit(skipped), "described": F.lit(described)})
     read = partial(_read, text=text, envelopes=tuple(envelopes), part_size=contents.BLOCK_BYTES)
-    return map_contents(flagged, read, _COLUMNS).drop("skipped", "described")
+    if "volume" not in files.columns:
+        return map_contents(flagged, read, _COLUMNS).drop("skipped", "described")
+    is_plain = (F.col("data_format") != "json") & ~F.col("file_path").rlike(r"\.(gz|(?i:zip))\z")
+    is_split = is_plain & ~F.col("skipped") & (F.col("size_bytes") > contents.BLOCK_BYTES)
+    flagged, found = measured(flagged, split=F.count_if(is_split))
+    parts = map_contents(flagged.where(~is_split), read, _COLUMNS)
+    if found["split"]:
+        parts = parts.unionByName(_read_in_splits(flagged.where(is_split), text).select(*parts.columns))
+    return parts.drop("skipped", "described")
+
+
+def _read_in_splits(files: DataFrame, text: Text) -> DataFrame:
+    """A split holds the lines that begin in its range. One that lies within a single line makes no part."""
+    size, start = F.col("size_bytes"), F.col("split_start")
+    splits = files.withColumn("split_start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(contents.BLOCK_BYTES))))
+    splits = splits.withColumn("split_end", F.least(start + contents.BLOCK_BYTES, size))
+    count = partial(_count_split, with_records=text != "none")
+    counted = map_contents(splits, count, f"{_FACTS}, lines int, records int, header_line string")
+
+    in_order = Window.partitionBy("file_path").orderBy(start)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = counted.withColumns(
+        {
+            "problem": F.max("problem").over(whole),
+            "payload_bytes": F.sum("payload_bytes").over(whole),
+            "row_count": F.sum("row_count").over(whole).cast("int"),
+            "first_object": F.first("first_object", ignorenulls=True).over(whole),
+            "header_line": F.first("header_line").over(earlier),
+            "part_no": F.row_number().over(in_order) - 1,
+            "is_last_part": F.lead(start).over(in_order).isNull(),
+            "lines_before": F.coalesce(F.sum("lines").over(earlier), F.lit(0)).cast("int"),
+            "records_before": F.coalesce(F.sum("records").over(earlier), F.lit(0)).cast("int"),
+        }
+    )
+    is_sound = F.col("problem").isNull()
+    has_text = is_sound & F.lit(text != "none")
+    placed = placed.where(has_text | (F.col("part_no") == 0)).withColumns(
+        {"is_last_part": F.col("is_last_part") | ~has_text, "first_object": F.when(is_sound, F.col("first_object"))}
+    )
+    if text == "none":
+        return placed.withColumn("payload", F.lit(None).cast("string"))
+    return map_contents(placed, _split_text, "payload string")
+
+
+def _split_bytes(split: dict, open_file: Opener) -> bytes:
+    """What is appended to a file after it was listed is left out, so both passes see the same."""
+    with open_file() as stream:
+        if split["split_start"]:
+            stream.seek(split["split_start"] - 1)
+            stream.readline(split["split_end"] - split["split_start"] + 1)
+        block = stream.read(split["split_end"] - stream.tell())
+        is_whole = not block or block.endswith(b"\n")
+        return block if is_whole else block + stream.readline(split["size_bytes"] - stream.tell())
+
+
+def _count_split(split: dict, open_file: Opener, with_records: bool) -> Iterator[dict]:
+    if not (block := _split_bytes(split, open_file)):
+        return
+    is_csv, is_first = split["data_format"] == "csv", not split["split_start"]
+    rows = _row_count(block, is_csv, is_first)
+    facts = {"payload_bytes": len(block), "row_count": rows, "lines": block.count(b"\n"), "records": rows}
+    try:
+        lines = block.decode().split("\n")
+    except UnicodeDecodeError:
+        yield facts | {"problem": "invalid_utf8"}
+        return
+    if with_records and not is_csv:
+        facts["records"] = sum(map(is_json, lines))
+    if is_csv and is_first:
+        facts["header_line"] = lines[0]
+    yield facts | {"first_object": first_object(lines) if split["described"] else None}
+
+
+def _split_text(split: dict, open_file: Opener) -> Iterator[dict]:
+    yield {"payload": None if split["problem"] else _split_bytes(split, open_file).decode()}
 
 
 def _read(file: dict, open_file: Opener, text: Text, envelopes: tuple, part_size: int) -> Iterator[dict]:
@@ -101,16 +180,17 @@ def _data_lines(block: bytes, has_header: bool) -> int:
     return len(_FILLED_LINE.findall(block.partition(b"\n")[2] if has_header else block))
 
 
+def _row_count(block: bytes, is_csv: bool, is_first: bool) -> int:
+    return _data_lines(block, has_header=is_first) if is_csv else block.count(b"\n") + (not block.endswith(b"\n"))
+
+
 def _inspect_lines(file: dict, open_file: Opener) -> tuple[dict, Parts]:
     facts, size, rows, number, text = {}, 0, 0, 0, ""
     unpacked = _line_blocks(file["file_path"], open_file(), facts)
     try:
         for number, block in enumerate(unpacked):
             size += len(block)
-            if file["data_format"] == "csv":
-                rows += _data_lines(block, has_header=not number)
-            else:
-                rows += block.count(b"\n") + (not block.endswith(b"\n"))
+            rows += _row_count(block, file["data_format"] == "csv", is_first=not number)
             try:
                 text = block.decode()
             except UnicodeDecodeError:

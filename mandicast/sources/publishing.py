@@ -20,9 +20,10 @@ def publish_tables(warehouse: Warehouse, stored: Iterable[Table], database: str
     for table in stored:
         spec = table.spec
         named = {"name": f"{database}.{spec.name}"}
-        partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+        partitioning = f"PARTITIONED BY ({', '.join(table.levels)})" if table.levels else ""
+        hidden = "".join(f", {level} int" for level in table.levels if level not in spec.partition_by)
         spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({spec.columns})
+            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({spec.columns}{hidden})
             USING {spec.file_format} {partitioning} COMMENT :purpose LOCATION :path""",
             args={**named, "purpose": spec.purpose, "path": qualified_path(spark, table.path)},
         )

@@ -2,33 +2,38 @@
 
 Files can't be updated in place, so every write here is one that may safely be repeated: append what
 is missing, or rewrite whole partitions. A table expects one writer at a time.
+
+The partitions of a large table are split further into *buckets* by a hash of the place, so that a correction reads and
+rewrites only a part of its day or month. A table keeps the number of buckets that it was created with.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
-from itertools import chain
-from posixpath import basename, dirname
+from posixpath import basename, dirname, join
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mandicast.session import checkpointed, shared_folder
+from mandicast.functions.text import constant
+from mandicast.session import checkpointed, observed, shared_folder
+from mandicast.sources.changes import ChangeFeed
 from mandicast.sources.filesystem import (
-    change_marks,
     existing_paths,
     make_folder,
     matching_paths,
-    one_file_per_folder,
     path_exists,
+    paths_checksum,
+    write_text,
 )
 
 # Partitions are named by their folder below the table, like "feature_version=v1/year_month=2025-08".
@@ -36,6 +41,11 @@ from mandicast.sources.filesystem import (
 Partitions = Collection[str]
 WHOLE_TABLE = ("",)
 
+# The number of buckets of new tables. Unless set it follows the shuffle partitions, which are sized to the data too.
+BUCKETS_SETTING = "spark.mandicast.buckets"
+SHUFFLE_PARTITIONS_PER_BUCKET = 256
+
+_BUCKET, _BUCKETS_MARK = "bucket", "_buckets-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -48,6 +58,9 @@ class TableSpec:
     columns: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
+    # The SQL expressions by which the change feed names a row. Without any, the table has no feed.
+    change_key: tuple[str, ...] = ()
     # How rows are dealt to the tasks that write partitions. "by_size" gives a small partition few files
     # and a large one many tasks. "evenly" suits many tiny partitions, whose cost is creating their files.
     # "as_they_are" spares a shuffle where every task has plenty for each partition.
@@ -72,13 +85,35 @@ class Table:
         self.path = path
         self.spec = spec
 
+    @cached_property
+    def buckets(self) -> int:
+        """How many buckets each partition has. With one, they get no folders."""
+        if not self.spec.bucket_by:
+            return 1
+        if self.exists():
+            marks = matching_paths(self.spark, f"{self.path}/{_BUCKETS_MARK}*")
+            return int(basename(marks[0]).removeprefix(_BUCKETS_MARK)) if marks else 1
+        usual = -(-int(self.spark.conf.get("spark.sql.shuffle.partitions")) // SHUFFLE_PARTITIONS_PER_BUCKET)
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(usual)))
+
+    @property
+    def levels(self) -> tuple[str, ...]:
+        """The names of the folders from the table down to its files."""
+        return (*self.spec.partition_by, _BUCKET) if self.buckets > 1 else self.spec.partition_by
+
+    @cached_property
+    def changes(self) -> ChangeFeed:
+        """The table's change feed."""
+        nothing = no_rows(self.spark, self.spec.schema).selectExpr(*self.spec.change_key)
+        return ChangeFeed(self.spark, f"{dirname(self.path)}/changes/{basename(self.path)}", nothing)
+
     def exists(self) -> bool:
         """Whether the table was ever created or written."""
         return path_exists(self.spark, self.path)
 
     def create(self) -> None:
         """Create the table if it is absent."""
-        make_folder(self.spark, self.path)
+        make_folder(self.spark, f"{self.path}/{_BUCKETS_MARK}{self.buckets}" if self.buckets > 1 else self.path)
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows stored now, none if the table is absent. Other ``partitions`` aren't even listed."""
@@ -94,23 +129,40 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in."""
-        partitions = self._columns(rows, self.spec.partition_by).distinct()
-        return sorted(name for (name,) in partitions.select(self.partition_name()).collect())
+        placing = (*self.spec.partition_by, *(self.spec.bucket_by if self.buckets > 1 else ()))
+        return _distinct_names(self._columns(rows, placing), self.partition_name())
 
-    def partition_name(self) -> Column:
-        """The partition of a row that has the table's columns."""
-        levels = (
-            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
-            for name in self.spec.partition_by
-        )
-        return F.concat_ws("/", *levels)
+    def partitions_between(self, intervals: DataFrame, within: str = "") -> list[str]:
+        """The stored days or months ``within`` a partition that meet an interval from ``first_day`` to ``last_day``.
+
+        If the intervals have the columns that the table is bucketed by, only their buckets are named.
+        """
+        unit = self.spec.partition_by[-1]
+        stored = [join(within, basename(each)) for each in matching_paths(self.spark, f"{self.path}/{within}/{unit}=*")]
+
+        def meets(partition: Column) -> Column:
+            start = F.substring_index(partition, "=", -1).try_cast("date")
+            end = start if self.spec.schema[unit].dataType.typeName() == "date" else F.last_day(start)
+            return (start <= F.col("last_day")) & (end >= F.col("first_day"))
+
+        is_placed = self.buckets > 1 and set(self.spec.bucket_by) <= set(intervals.columns)
+        bucket = _folder(_BUCKET, self._bucket()) if is_placed else F.lit(None).cast("string")
+        ranges = intervals.select("first_day", "last_day", bucket.alias(_BUCKET)).distinct()
+        periods = ranges.withColumn("period", F.explode(F.filter(constant(stored, "array<string>"), meets)))
+        return _distinct_names(periods, F.concat_ws("/", "period", _BUCKET)) if stored else []
+
+    def partition_name(self, **values: Column) -> Column:
+        """The innermost partition of a row that has the table's columns, or these ``values`` in their place."""
+        values = {_BUCKET: self._bucket(), **values} if self.buckets > 1 else values
+        return F.concat_ws("/", *(_folder(name, values.get(name, F.col(name))) for name in self.levels))
 
     def rows_within(self, rows: DataFrame, partitions: Partitions) -> DataFrame:
         """Those of ``rows`` that belong in one of the given innermost partitions."""
         return self.conform(rows).where(self.partition_name().isin(list(partitions)))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows."""
+    def append(self, rows: DataFrame, changed: DataFrame | None = None) -> None:
+        """Add the rows. See ``replace`` for ``changed``."""
+        self._announce(changed)
         self._write(rows, "append")
 
     def append_new(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
@@ -119,7 +171,7 @@ class Table:
             if partitions is None and self.spec.partition_by:
                 partitions = self.partitions_of(rows)
             rows = rows.join(self.read(partitions), list(self.spec.key), "left_anti")
-        self.append(rows)
+        self.append(rows, changed=rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add the rows, in place of stored ones with their key. A key must keep its partition."""
@@ -129,22 +181,46 @@ class Table:
             rows = rows.unionByName(neighbours.join(rows, list(self.spec.key), "left_anti"))
         self.replace_partitions(rows)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, changed: DataFrame | None = None) -> None:
         """Replace each partition that ``rows`` has. Spark swaps them in once all are written."""
+        self._announce(changed)
         self._write(rows, "overwrite")
 
-    def replace(self, rows: DataFrame, partitions: Partitions = WHOLE_TABLE) -> None:
-        """Make ``rows`` the whole content of the given partitions, by default of the table."""
-        depth, old_files = len(self.spec.partition_by), []
-        for name in partitions if depth and self.exists() else ():
-            innermost = f"{self.path}/{name}" + "/*=*" * (depth - name.count("="))
-            old_files += one_file_per_folder(self.spark, innermost)
-        self.replace_partitions(rows)
-        # A partition whose old file is still there got no row, and is rewritten as empty.
-        for folder in (dirname(file) for file in old_files if path_exists(self.spark, file)):
+    def replace(self, rows: DataFrame, partitions: Partitions = WHOLE_TABLE, changed: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole content of the given partitions, by default of the table.
+
+        ``changed`` must cover all rows that come, go or differ. Without it, those who follow the table start over.
+        """
+        old_files = self._files(partitions) if self.levels and self.exists() else set()
+        self.replace_partitions(rows, changed)
+        # A partition whose old files are still there got no row, and is rewritten as empty.
+        for folder in set(map(dirname, old_files and old_files & self._files(partitions))):
             nothing = no_rows(self.spark, self.spec.schema).drop(*self.spec.partition_by)
             nothing.write.format(self.spec.file_format).mode("overwrite").save(folder)
 
+    def fingerprint(self, within: str = "", *facts: object) -> str:
+        """A name that stays the same only while the files of that partition do, and the facts are equal."""
+        files = paths_checksum(self.spark, f"{self.path}/{self._file_pattern(within)}")
+        return hashlib.sha256(repr((files, within, facts)).encode()).hexdigest()
+
+    def _files(self, partitions: Partitions) -> set[str]:
+        patterns = ",".join(map(self._file_pattern, partitions))
+        return set(matching_paths(self.spark, f"{self.path}/{{{patterns}}}")) if patterns else set()
+
+    def _file_pattern(self, partition: str) -> str:
+        return join(partition, *["*=*"] * (len(self.levels) - partition.count("=")), "part-*")
+
+    def _bucket(self) -> Column:
+        """A null name counts as empty, as it does in the keys that are made of it."""
+        kinds = {name: self.spec.schema[name].dataType.typeName() for name in self.spec.bucket_by}
+        parts = (f"coalesce({name}, '')" if kind == "string" else name for name, kind in kinds.items())
+        return F.expr(f"int(pmod(xxhash64({', '.join(parts)}), {self.buckets}))")
+
+    def _announce(self, changed: DataFrame | None) -> None:
+        if self.spec.change_key:
+            is_known = changed is not None and self.exists()
+            self.changes.add(changed.selectExpr(*self.spec.change_key) if is_known else None)
+
     def _columns(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         given, values = set(rows.columns), []
         for name in names:
@@ -156,14 +232,17 @@ class Table:
         return rows.selectExpr(*values)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        spec, rows = self.spec, self.conform(rows)
+        spec, levels, rows = self.spec, self.levels, self.conform(rows)
+        if self.buckets > 1:
+            self.create()
+            rows = rows.withColumn(_BUCKET, self._bucket())
         if spec.dealing == "evenly":
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *spec.partition_by)
-        elif spec.dealing == "by_size" and spec.partition_by:
-            rows = rows.hint("rebalance", *spec.partition_by)
-        if order := dict.fromkeys((*spec.partition_by, *(spec.sort_by or spec.key))):
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *levels)
+        elif spec.dealing == "by_size" and levels:
+            rows = rows.hint("rebalance", *levels)
+        if order := dict.fromkeys((*levels, *(spec.sort_by or spec.key))):
             rows = rows.sortWithinPartitions(*order)
-        writer = rows.write.format(spec.file_format).partitionBy(*spec.partition_by)
+        writer = rows.write.format(spec.file_format).partitionBy(*levels)
         writer.options(**spec.options, partitionOverwriteMode="dynamic").mode(mode).save(self.path)
 
 
@@ -202,15 +281,18 @@ class Warehouse:
         """Write what a job set aside or counted, as JSON lines."""
         write_json_lines(rows, self.new_edition("reports", name))
 
-    def write_manifest_files(self, run_id: str, stage: str, files: DataFrame) -> DataFrame:
-        """List in a stage's manifest what became of each file, and return what was written."""
-        return write_json_lines(files, self.new_edition("manifests", run_id, stage, "files"))
+    def write_manifest_files(self, run_id: str, stage: str, files: DataFrame, **totals: Column) -> dict:
+        """List in a stage's manifest what became of each file, and return the ``totals`` that were taken meanwhile."""
+        path = self.new_edition("manifests", run_id, stage, "files")
+        return observed(files, lambda rows: rows.write.json(path, ignoreNullFields=False), **totals)[1]
 
-    def finish_stage(self, run_id: str, stage: str, totals: DataFrame) -> DataFrame:
-        """Write the totals of a stage's manifest, which marks it as finished, and return them."""
-        stamps = {"run_id": F.lit(run_id), "stage": F.lit(stage), "finished_at": F.current_timestamp()}
+    def finish_stage(self, run_id: str, stage: str, totals: Iterable[Mapping]) -> str:
+        """Write the totals of a stage's manifest as JSON lines, which marks it as finished, and return their folder."""
+        stamps = {"run_id": run_id, "stage": stage, "finished_at": datetime.now(UTC).isoformat()}
         path = self.new_edition("manifests", run_id, stage, "totals")
-        return write_json_lines(totals.withColumns(stamps), path).drop(*stamps)
+        write_text(self.spark, f"{path}/part-0.json", "".join(f"{json.dumps({**each, **stamps})}\n" for each in totals))
+        write_text(self.spark, f"{path}/_SUCCESS", "")
+        return path
 
     def run_number(self, run_id: str, series: str) -> int:
         """The place from 1 of a run among those of a series, such as one feed's ingest runs. A new id gets the next."""
@@ -221,43 +303,14 @@ class Warehouse:
             make_folder(self.spark, f"{folder}/{len(begun):09}_{run_id}")
         return begun.index(run_id) + 1
 
-    def state_of(
-        self, name: str, tables: Sequence[TableSpec], *facts: object, partition: str = "*=*"
-    ) -> tuple[str, ...]:
-        """The parts of a path that stays the same only while the tables are unchanged and the facts equal."""
-        marks = [change_marks(self.spark, f"{self.path(spec.name)}/{partition}") for spec in tables]
-        return "states", name, hashlib.sha256(repr((marks, facts)).encode()).hexdigest()
-
-    def rebuild_if_stale(
-        self, output: TableSpec, inputs: Sequence[TableSpec], build: Callable[[], object], *facts: object
-    ) -> None:
-        """Call ``build``, unless the tables and facts are just as they were when it last finished."""
-
-        def mark() -> str:
-            return self.path(*self.state_of(output.name, [*inputs, output], *facts))
-
-        if not path_exists(self.spark, mark()):
-            build()
-            make_folder(self.spark, mark())
-
-    def rebuild_stale_partitions(
-        self, output: TableSpec, source: TableSpec, build: Callable[[Partitions], object], *facts: object
-    ) -> None:
-        """Like ``rebuild_if_stale`` where partitions match those of ``source``. ``build`` gets the stale ones."""
-
-        def mark(partition: str) -> str:
-            return self.path(*self.state_of(output.name, [source, output], *facts, partition=partition))
-
-        folders = (matching_paths(self.spark, f"{self.path(spec.name)}/*=*") for spec in (source, output))
-        partitions = sorted(set(map(basename, chain(*folders))))
-        if stale := [partition for partition in partitions if not path_exists(self.spark, mark(partition))]:
-            build(stale)
-            for partition in stale:
-                make_folder(self.spark, mark(partition))
+    def last_totals(self, stage: str) -> str | None:
+        """The folder with the totals of the last run that finished that stage, if any has."""
+        finished = matching_paths(self.spark, f"{self.path('manifests')}/*/{folder_name(stage)}/totals/*/_SUCCESS")
+        return max(map(dirname, finished), key=basename, default=None)
 
     def has_finished(self, stage: str) -> bool:
         """Whether any run has finished that stage."""
-        return bool(matching_paths(self.spark, f"{self.path('manifests')}/*/{folder_name(stage)}/totals/*/_SUCCESS"))
+        return self.last_totals(stage) is not None
 
     def is_finished(self, run_id: str, stage: str) -> bool:
         """Whether that stage of that run has finished."""
@@ -297,3 +350,11 @@ def read_json_lines(
     reader = spark.read.schema(schema).option("ignoreCorruptFiles", skip_unreadable)
     mode = "DROPMALFORMED" if skip_unreadable else "FAILFAST"
     return reader.json(path, mode=mode, recursiveFileLookup=True)
+
+
+def _folder(name: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION)))
+
+
+def _distinct_names(rows: DataFrame, name: Column) -> list[str]:
+    return sorted(each for (each,) in rows.select(name).distinct().collect())

@@ -1,9 +1,8 @@
 """Cutting JSON lines into records, strictly.
 
 Spark's own JSON functions accept text after the value, keep repeated keys, respell numbers and can't tell
-``"12"`` from ``12``. Deciding what to quarantine needs all of that. So flat objects, which is what the feeds
-send, are recognised and taken apart by patterns in the JVM. Only a part of a file that has any other line goes
-to Python's decoder. Either way a record comes out as a map of text.
+``"12"`` from ``12``. Deciding what to quarantine needs all of that. So each line is decoded once by Python's
+decoder, a part of a file at a time, and a record comes out as a map of text.
 """
 
 from __future__ import annotations
@@ -24,15 +23,6 @@ from mandicast.sources.json_decoding import Document, Number, on_one_line, recor
 # The helpers travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# All repeats are possessive, so matching takes neither backtracking nor a deep stack.
-_GAP = r"[ \t\r]*+"
-_NAME = r'[^"\\\x00-\x1f]*+'
-_STRING = rf'"{_NAME}(?:\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F])[0-9a-fA-F]{{4}}){_NAME})*+"'
-_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-_MEMBER = rf'"({_NAME})"{_GAP}:{_GAP}({_STRING}|{_NUMBER}|true|false|null)'
-_FLAT_OBJECT = rf'\{{{_GAP}(?:{_MEMBER}{_GAP}(?:,{_GAP}(?=")|(?=\}})))*+\}}'
-_FLAT_LINES = rf"\A[ \t\r\n]*+(?:{_FLAT_OBJECT}{_GAP}(?:\n[ \t\r\n]*+|\z))*+\z"
-
 _FIELDS = pa.map_(pa.string(), pa.string())
 _ITEMS = pa.list_(
     pa.struct(
@@ -46,20 +36,6 @@ _ITEMS = pa.list_(
     )
 )
 
-_FLAT_ITEMS = r"""transform(
-    filter(transform(split(payload, '\n'), (text, place) -> struct(text, place)), line -> contains(line.text, '{')),
-    (line, rank) -> named_struct(
-        'line_index', line.place, 'record_no', rank + 1, 'item_text', regexp_replace(line.text, r'\r[ \t\r]*', ''),
-        'fields', NULL, 'non_numbers', NULL))"""
-_LAST_OF_EACH_NAME = """if(size(array_distinct(names)) = size(names), arrays_zip(names, written),
-    filter(arrays_zip(names, written),
-        (member, at) -> NOT array_contains(slice(names, at + 2, size(names)), member.names)))"""
-_FLAT_FIELDS = r"""map_from_arrays(members.names, transform(members.written, value -> CASE
-    WHEN NOT startswith(value, '"') THEN nullif(value, 'null')
-    WHEN contains(value, '\\') THEN from_json('[' || value || ']', 'array<string>')[0]
-    ELSE replace(value, '"') END))"""
-_FLAT_NON_NUMBERS = """filter(members, member -> left(member.written, 1) IN ('"', 't', 'f', 'n')).names"""
-
 
 def json_items(parts: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Cut the parts that ``read_payloads`` gives into items, which carry the columns ``keep``.
@@ -72,33 +48,14 @@ def json_items(parts: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_ITEMS))
     def decode_lines(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([text.as_py() and _items(text.as_py())], _ITEMS) for text in texts])
+        return pa.concat_arrays([pa.array([_items(text.as_py() or "")], _ITEMS) for text in texts])
 
-    is_flat = F.col("decoded").isNull()
-    cut = parts.withColumn("decoded", decode_lines(F.when(~is_flat_lines("payload"), F.col("payload"))))
-    cut = cut.withColumns({"is_flat": is_flat, "items": F.coalesce("decoded", F.expr(_FLAT_ITEMS), F.array())})
     has_none = "is_last_part AND records_before = 0 AND NOT exists(items, item -> item.record_no IS NOT NULL)"
-    items = cut.selectExpr(
-        *keep, "is_flat", "lines_before", "records_before", f"inline(if({has_none}, items || array(NULL), items))"
-    )
-
-    flat_text = F.when(F.col("is_flat"), F.col("item_text"))
-    names, written = (F.regexp_extract_all(flat_text, F.lit(_MEMBER), group) for group in (1, 2))
-    members = items.withColumns({"names": names, "written": written}).withColumn("members", F.expr(_LAST_OF_EACH_NAME))
-    taken_apart = f"if(is_flat, {_FLAT_FIELDS}, fields), if(is_flat, {_FLAT_NON_NUMBERS}, non_numbers)"
-    # A generator keeps later filters from being pushed below this, where they would repeat it.
-    return members.selectExpr(
-        *keep,
-        "lines_before + line_index AS line_index",
-        "records_before + record_no AS record_no",
-        "item_text",
-        f"inline(array(struct({taken_apart}))) AS (fields, non_numbers)",
+    items = parts.withColumn("items", decode_lines("payload")).selectExpr(
+        *keep, "lines_before", "records_before", f"inline(if({has_none}, items || array(NULL), items))"
     )
-
-
-def is_flat_lines(text: str) -> Column:
-    """Whether each line is blank or a valid object of strings, numbers, booleans and nulls under plain names."""
-    return F.col(text).rlike(_FLAT_LINES)
+    placed = "lines_before + line_index AS line_index", "records_before + record_no AS record_no"
+    return items.selectExpr(*keep, *placed, "item_text", "fields", "non_numbers")
 
 
 def enveloped_objects(document: Column, name: str) -> Column:

@@ -1,9 +1,14 @@
 """Looking at the files that a job has stored, and at what it should have made of landed files."""
 
+from collections import defaultdict
+from contextlib import contextmanager
 from pathlib import Path
 
+import pytest
+
 from mandicast.feeds import PRICE_MEASURES, TRADE_MEASURES
 from mandicast.sources import layers
+from mandicast.sources.storage import WHOLE_TABLE, Table
 from tests.brute_force import files as slow_files
 from tests.support import table_rows, write_tables
 
@@ -21,7 +26,31 @@ def layer_files(folder):
     }
 
 
-def tables_from_files(data_dir, folder):
+@contextmanager
+def partitions_read():
+    """Gives the partitions that the block reads, by table. The empty name stands for a whole table."""
+    read, found = Table.read, defaultdict(set)
+
+    def watched(table, partitions=None):
+        found[table.spec.name].update(WHOLE_TABLE if partitions is None else partitions)
+        return read(table, partitions)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "read", watched)
+        yield found
+
+
+@contextmanager
+def partitions_written(folder):
+    """Gives the partitions in which the block adds or removes a file, by table, once it has ended."""
+    before, found = data_files(folder), defaultdict(set)
+    yield found
+    for file in data_files(folder) ^ before:
+        table, *partition = file.parent.relative_to(folder).parts
+        found[table].add("/".join(partition))
+
+
+def tables_from_files(data_dir, folder, archives=False):
     """Input tables that hold exactly the latest rows of the landed files."""
 
     def latest(rows, id_name, as_text=()):
@@ -32,11 +61,12 @@ def tables_from_files(data_dir, folder):
     prices = latest(slow_files.parse_price_files(data_dir), "report_id", ("reported_date", *PRICE_MEASURES))
     trades = latest(slow_files.parse_trade_files(data_dir), "trade_id", TRADE_MEASURES)
     weather = latest(slow_files.parse_weather_files(data_dir), "reading_id")
+    quotes = slow_files.load_futures_files(data_dir) + (slow_files.unpack_futures_archives(data_dir) if archives else [])
     return write_tables(
         folder,
         markets=table_rows(data_dir, "markets"),
         price_reports=prices,
         trade_reports=[row | {"created_at": str(row["reported_date"])} for row in trades],
         weather_readings=[row | {"reading_date": str(row["date_utc"])} for row in weather],
-        futures_quotes=[row | {"trade_date": row["date_utc"]} for row in slow_files.load_futures_files(data_dir)],
+        futures_quotes=[row | {"trade_date": row["date_utc"]} for row in quotes],
     )

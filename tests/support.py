@@ -11,6 +11,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from mandicast.feeds import WEATHER_MEASURES
 from mandicast.sources.storage import Table
@@ -128,14 +130,14 @@ def write_volume(folder, landed_files):
 @contextmanager
 def configured(spark, settings):
     """Change session settings for a while."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 @contextmanager
@@ -165,6 +167,12 @@ def sql_rows(folder, statement):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def frame_of(spark, rows, columns):
+    """A DataFrame of some tuples that needs no Python worker to be read."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 

@@ -7,17 +7,18 @@ import pytest
 
 from mandicast.operators import features
 from mandicast.operators.bronze_rows import ROW_COUNTS
-from mandicast.plans import end_to_end, gold, history, markets, parsing, registry, silver
+from mandicast.plans import end_to_end, gold, gold_upkeep, history, markets, parsing, registry, silver
 from mandicast.plans.gold_sql import GOLD_FEATURES
 from mandicast.plans.history_sql import MERGE_OUTCOMES, PRICE_HISTORY
 from mandicast.plans.silver_sql import SILVER_PRICES
 from mandicast.sources import layers
-from mandicast.sources.storage import Warehouse
+from mandicast.sources.storage import BUCKETS_SETTING, Warehouse
 from tests.brute_force import files as slow_files
-from tests.stored import data_files, layer_files, tables_from_files
+from tests.stored import data_files, layer_files, partitions_read, partitions_written, tables_from_files
 from tests.support import (
     assert_same_rows,
     at,
+    configured,
     json_rows,
     rows_of,
     sql_rows,
@@ -142,8 +143,26 @@ def test_one_late_correction_rewrites_only_its_day(spark, small_dir, tmp_path, o
     assert_same_rows(warehouse.table(layers.PRICE_HISTORY).read(), sql_rows(folder, PRICE_HISTORY))
 
 
+def test_one_correction_reads_and_rewrites_one_bucket(spark, small_dir, tmp_path, output_dir):
+    warehouse = Warehouse(spark, output_dir)
+    reports = [row for row in table_rows(small_dir, "price_reports") if " Aug 2025" in (row["reported_date"] or "")]
+    correction = reports[5] | {"report_id": 10**9, "landed_at": at("2026-01-01"), "modal_price": "1"}
+    folder = write_tables(tmp_path / "tables", price_reports=[*reports, correction])
+    raw = spark.read.parquet(f"{folder}/price_reports.parquet")
+    with configured(spark, {BUCKETS_SETTING: "4"}):
+        cells = history.merge_price_reports(warehouse, raw.where("report_id < 1e9"))
+
+    with partitions_read() as read, partitions_written(output_dir) as written:
+        (cell,) = history.merge_price_reports(warehouse, raw.where("report_id = 1e9"))
+    day, bucket = cell.split("/")
+    assert sum(each.startswith(day) for each in cells) > 1
+    assert read["bronze_price_history"] == written["bronze_price_history"] == {cell}
+    assert read["bronze_price_report_log"] == written["bronze_price_report_log"] == {f"year_month=2025-08/{bucket}"}
+    assert_same_rows(warehouse.table(layers.PRICE_HISTORY).read(), sql_rows(folder, PRICE_HISTORY))
+
+
 def test_refresh_computes_only_the_series_whose_inputs_changed(spark, small_dir, tmp_path, output_dir, monkeypatch):
-    gold.refresh_gold_features(spark, small_dir, output_dir)
+    gold_upkeep.refresh_gold_features(spark, small_dir, output_dir)
     compare, computed = features.snapshot_changes, []
     monkeypatch.setattr(features, "snapshot_changes", lambda old, new: computed.append(new) or compare(old, new))
     names = ("price_reports", "trade_reports", "futures_quotes", "weather_readings", "markets")
@@ -157,7 +176,7 @@ def test_refresh_computes_only_the_series_whose_inputs_changed(spark, small_dir,
     ]
     folder = write_tables(tmp_path / "tables", **tables)
 
-    assert not gold.refresh_gold_features(spark, folder, output_dir).isEmpty()
+    assert not gold_upkeep.refresh_gold_features(spark, folder, output_dir).isEmpty()
     assert_same_rows(gold.read_snapshot(Warehouse(spark, output_dir)), sql_rows(folder, GOLD_FEATURES))
     assert computed[0].where("crop_id != 'onion'").select("market_id").distinct().count() == 1
 
@@ -190,9 +209,9 @@ def test_writing_shards_twice_keeps_each_reading_once(spark, awkward_dir, output
 def test_refresh_updates_one_version_and_then_finds_no_change(spark, awkward_dir, output_dir):
     gold.build_gold_features(spark, awkward_dir, output_dir, "other")
     other_version = data_files(output_dir, "gold_features")
-    assert not gold.refresh_gold_features(spark, awkward_dir, output_dir).isEmpty()
+    assert not gold_upkeep.refresh_gold_features(spark, awkward_dir, output_dir).isEmpty()
     assert_same_rows(gold.read_snapshot(Warehouse(spark, output_dir)), sql_rows(awkward_dir, GOLD_FEATURES))
 
     refreshed = data_files(output_dir, "gold_features")
-    assert gold.refresh_gold_features(spark, awkward_dir, output_dir).isEmpty()
+    assert gold_upkeep.refresh_gold_features(spark, awkward_dir, output_dir).isEmpty()
     assert other_version < refreshed == data_files(output_dir, "gold_features")

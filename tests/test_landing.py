@@ -63,7 +63,9 @@ def test_price_pages_land_once_despite_a_stop(spark, small_dir, output_dir):
         assert_same_rows(landing.land_price_pages(spark, small_dir, output_dir), expected)
 
     parts = list(Path(output_dir, "landing", "prices").glob("*/*/*/*.jsonl.gz"))
-    assert len({part.parent for part in parts}) == len({row["file_day"] for row in expected})
+    assert {"/".join(part.parts[-4:]) for part in parts} == {
+        f"c{row['collector_id']}/{row['file_day']:%Y/%b/%F}.jsonl.gz" for row in expected
+    }
     assert sum(len(gzip.decompress(part.read_bytes()).splitlines()) for part in parts) == len(expected)
     assert spark.read.parquet(f"{output_dir}/fetch_ledger").count() == len({row["response_id"] for row in expected})
     assert all(row["problem"] for row in json_rows(output_dir, "reports", "bad_price_pages"))
@@ -77,7 +79,7 @@ def test_only_a_later_answer_replaces_its_collectors_day(spark, tmp_path, output
     for number, answers in enumerate(loads):
         landing.land_trade_days(spark, write_tables(tmp_path / str(number), web_responses=answers), output_dir)
     assert [(path, record["apmc"]) for path, record in landed_records(output_dir, "trades")] == [
-        (f"2025/Aug/2025-08-07/2025-08-07_c{collector}.jsonl.gz", yard)
+        (f"c{collector}/2025/Aug/2025-08-07.jsonl.gz", yard)
         for collector, yard in enumerate(["new", "kept", "stays"], 1)
     ]
     assert [row["response_id"] for row in json_rows(output_dir, "reports", "empty_trade_answers")] == [9]

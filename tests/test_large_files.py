@@ -47,13 +47,31 @@ def test_archives_may_unpack_to_more_than_a_row_or_batch_holds(spark, tmp_path):
     assert files.capture_payloads(spark, folder).first()[3:] == ("ok", 130 * 2**24, 130 * 2**14)
 
 
-def test_the_names_of_a_date_range_reach_the_scan(spark, small_dir, capsys):
+def test_many_tasks_read_one_large_file_and_number_it_as_one_would(spark, tmp_path, monkeypatch):
+    # Made up for the test: blank and broken lines, a line of many blocks, and bad UTF-8 at the very end.
+    lines = [json.dumps({"n": n, "note": "é" * (900 if n == 7 else n % 9)}, ensure_ascii=False) for n in range(300)]
+    content = "\n".join(line[: 5 * (n % 13)] if n % 5 == 0 else line for n, line in enumerate(lines)).encode()
+    landed = [
+        {"file_path": f"/landing/trades/c/{name}.jsonl", "modified_at": at("2025-01-01"), "file_bytes": content + end}
+        for name, end in (("sound", b""), ("damaged", b"\xff"))
+    ]
+    volume, snapshot = write_volume(tmp_path / "volume", landed), write_tables(tmp_path / "tables", landed_files=landed)
+    monkeypatch.setattr(contents, "BLOCK_BYTES", 200)
+
+    parts = files.captured_files(spark, volume).where("payload_state = 'ok'")
+    parts = sorted(parts.select("part_no", F.spark_partition_id(), "payload").collect())
+    assert "".join(part.payload for part in parts).encode() == content
+    assert len({part[1] for part in parts}) >= min(spark.sparkContext.defaultParallelism, 4)
+    for job in (files.capture_payloads, files.quarantine_records):
+        assert_same_rows(job(spark, volume), getattr(slow_files, job.__name__)(snapshot))
+
+
+def test_wanted_endings_reach_the_scan(spark, small_dir, capsys):
     read_landing(spark, small_dir, "/landing/prices/", ("01.jsonl.gz", "02.jsonl.gz")).explain("formatted")
     assert "Or(StringEndsWith(file_path,01.jsonl.gz),StringEndsWith(file_path,02.jsonl.gz))" in capsys.readouterr().out
 
 
-def test_flat_lines_never_reach_the_python_decoder(spark, monkeypatch):
-    monkeypatch.setattr(strict_json, "_items", None)
+def test_records_keep_the_spelling_of_numbers_and_the_last_of_a_repeated_name(spark):
     rows = items_of(spark, ['{"a": 1.50, "b": "\\u00e9\\"", "a": 2E3}\r\n\n{"c": null, "d": true}\n']).collect()
     assert [(row.line_index, row.record_no, row.fields, row.non_numbers) for row in rows] == [
         (0, 1, {"a": "2E3", "b": 'é"'}, ["b"]),
@@ -61,7 +79,7 @@ def test_flat_lines_never_reach_the_python_decoder(spark, monkeypatch):
     ]
 
 
-def test_the_jvm_and_python_agree_on_lines_that_are_nearly_right(spark):
+def test_lines_that_are_nearly_right_come_out_as_the_decoder_reads_them(spark):
     # Made up for the test: valid lines with one character changed, added or dropped.
     draw, lines = random.Random(1), ["{}", "{ }", '{"":""}', '{"a":"null"}', json.dumps({"long": "\\\n" * 200_000})]
     for _ in range(4000):

@@ -1,19 +1,65 @@
-"""A refresh by key costs what its changes cost, and leaves what a whole build would."""
+"""An update costs what its changes can reach, and leaves what a whole build would."""
 
-from datetime import date
+from datetime import date, timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from mandicast.feeds import WEATHER_MEASURES
 from mandicast.operators import features
+from mandicast.operators.intervals import merged
+from mandicast.operators.prices import fill_by_source
 from mandicast.plans import gold, silver
+from mandicast.plans.current import from_bronze
+from mandicast.plans.gold_upkeep import read_changes, update_snapshot
+from mandicast.plans.refreshing import patch
+from mandicast.plans.silver_upkeep import update_silver
+from mandicast.session import concurrently
 from mandicast.sources import layers
-from mandicast.sources.storage import Warehouse
-from tests.stored import data_files
-from tests.support import assert_same_rows, rows_of, stopping_before
+from mandicast.sources.storage import BUCKETS_SETTING, Warehouse
+from tests.stored import partitions_read, partitions_written
+from tests.support import assert_same_rows, at, configured, frame_of, rows_of, stopping_before
 
 CROP_PRICES = "market_id string, crop_id string, date_utc date, price_value double"
+SILVER_COLUMNS = {
+    "prices": (layers.SILVER_PRICES, CROP_PRICES, {"price_id": "id", "price_type": "modal"}),
+    "trades": (layers.SILVER_TRADES, CROP_PRICES, {}),
+    "futures": (layers.SILVER_FUTURES, "crop_id string, date_utc date, price_value double", {}),
+    "weather": (
+        layers.SILVER_WEATHER,
+        "market_id string, date_utc date, temperature_2m_mean double, precip_mm double",
+        {"weather_id": "id", "cleaning_version": "v"},
+    ),
+}
+
+
+def day(number):
+    return date(2025, 1, 1) + timedelta(number)
+
+
+def months(*numbers, within=""):
+    return {f"{within}year_month=2025-{number:02}" for number in numbers}
+
+
+def make_hold(table, rows, columns, stamps):
+    """Bring a table to exactly these rows, by way of its change feed."""
+    new = frame_of(table.spark, rows, columns).withColumns({name: F.lit(value) for name, value in stamps.items()})
+    patch(table, table.read(), new)
+
+
+def set_silver(warehouse, **tables):
+    def store(name):
+        spec, columns, stamps = SILVER_COLUMNS[name]
+        return lambda: make_hold(warehouse.table(spec), tables[name], columns, stamps)
+
+    concurrently(warehouse.spark, *map(store, tables))
+
+
+def assert_gold_equals_a_rebuild(warehouse):
+    prices, trades, futures, weather = (warehouse.table(spec).read() for spec in layers.LAYERS["silver"])
+    whole = features.gold_rows(fill_by_source(prices, trades, futures), weather, "v1")
+    assert_same_rows(gold.read_snapshot(warehouse), whole)
 
 
 def results_of(monkeypatch, module, name):
@@ -23,65 +69,141 @@ def results_of(monkeypatch, module, name):
     return results
 
 
-def months_of(files):
-    return {file.parent.name.removeprefix("year_month=") for file in files}
-
+def test_merged_intervals_hold_the_same_days_and_never_touch(spark):
+    draw = Random(1)
+    given = [(draw.randrange(40), start, start + draw.randint(-2, 9)) for start in draw.choices(range(60), k=300)]
+    rows = [(key, day(first), day(last)) for key, first, last in given] + [(0, None, day(1))]
+    found = merged(frame_of(spark, rows, "key int, first_day date, last_day date")).collect()
+    held = {(key, day(number)) for key, first, last in given for number in range(first, last + 1)}
+    assert sorted((key, first + timedelta(n)) for key, first, last in found for n in range((last - first).days + 1)) == sorted(held)
+    assert not held & {(key, last + timedelta(1)) for key, _, last in found}
 
-def test_weather_is_refreshed_by_the_market(spark, tmp_path, output_dir, monkeypatch):
-    def inputs(temperatures, sites):
-        rows = [(lat, 75.0, day, "file", degrees) for (lat, day), degrees in temperatures.items()]
-        schema = "lat double, lon double, date_utc date, file_path string, temperature_2m_mean double"
-        readings = spark.createDataFrame(rows, schema).withColumns(dict.fromkeys(WEATHER_MEASURES[1:], F.lit(1.0)))
-        markets = [(name, lat, 75.0) for name, lat in sites.items()]
-        return readings.checkpoint(), spark.createDataFrame(markets, "market_id string, lat double, lon double")
 
+def test_weather_follows_corrections_by_the_interval_and_markets_by_the_market(spark, tmp_path, output_dir, monkeypatch):
     warehouse, whole = Warehouse(spark, output_dir), Warehouse(spark, tmp_path / "whole")
-    sites = {"same": 10.0, "grows": 15.0, "moves": 20.0, "goes": 25.0}
-    temperatures = {(10.0, date(2025, month, 9)): 20.0 for month in range(1, 7)}
-    temperatures |= {(15.0, date(2025, 1, 31)): 21.0, (15.0, date(2025, 5, 1)): 22.0}
-    temperatures |= {(20.0, date(2025, 3, 1)): 23.0, (25.0, date(2025, 7, 1)): 24.0}
-    silver.refresh_silver_weather(warehouse, *inputs(temperatures, sites))
-    before = data_files(output_dir, "silver_weather_daily")
-
-    computed = results_of(monkeypatch, silver, "_weather_rows")
-    readings, markets = inputs(temperatures | {(15.0, date(2025, 2, 2)): 25.0}, sites | {"moves": 20.01, "goes": 30.0})
-    silver.refresh_silver_weather(warehouse, readings, markets)
-    assert {row.market_id for row in computed[0].collect()} == {"grows", "moves"}
-    rewritten = data_files(output_dir, "silver_weather_daily") ^ before
-    assert months_of(rewritten) == {"2025-02", "2025-03", "2025-07"}
-
-    silver.store_silver_weather(whole, readings, readings, markets)
+    bronze = warehouse.table(layers.BRONZE_WEATHER_ROWS)
+    stamps = dict.fromkeys(("file_id", "file_path", "run_id", "record_hash"), "x")
+    stamps |= dict.fromkeys(WEATHER_MEASURES[1:], 1.0)
+    stamps |= {"landed_at": at("2025-01-01"), "source_row_number": 1, "is_latest": True}
+    temperatures, sites = {}, {"same": 10.0, "grows": 15.0, "moves": 20.0, "goes": 25.0, "robbed": 35.1}
+
+    def readings(values):
+        rows = [(str(key), key[0], 75.0, key[1], degrees) for key, degrees in values.items()]
+        rows = frame_of(spark, rows, "row_id string, lat double, lon double, date_utc date, temperature_2m_mean double")
+        return rows.withColumns({name: F.lit(value) for name, value in stamps.items()})
+
+    def update(corrections, moves=()):
+        temperatures.update(corrections)
+        sites.update(moves)
+        days = bronze.partitions_of(readings(corrections))
+        standing = readings({key: degrees for key, degrees in temperatures.items() if degrees})
+        bronze.replace(bronze.rows_within(standing, days), days, readings(corrections))
+        markets = [(name, name, "Goa", None, lat, 75.0) for name, lat in sites.items()]
+        columns = "market_id string, market_name string, state_name string, district_name string, lat double, lon double"
+        with partitions_read() as read, partitions_written(output_dir) as written:
+            update_silver(warehouse, from_bronze(warehouse), frame_of(spark, markets, columns))
+        return read, written["silver_weather_daily"]
+
+    history = {(10.0, day(number)): 20.0 + number for number in (*range(20, 31), *range(34, 48), 70, 130)}
+    history |= {(15.0, date(2025, 1, 31)): 21.0, (15.0, date(2025, 5, 1)): 22.0, (35.0, date(2025, 8, 1)): 26.0}
+    update(history | {(20.0, date(2025, 3, 1)): 23.0, (25.0, date(2025, 7, 1)): 24.0})
+
+    # A fifteenth day, from a new point, lifts February above half and shortens a gap that began in January.
+    read, written = update({(10.01, date(2025, 2, 3)): 9.0})
+    assert read["bronze_weather_rows"] == {f"date_utc={day(number)}" for number in (29, 30, 33, 34, 35, 36, 37)}
+    assert read["silver_weather_daily"] == written == months(2)
+    february = warehouse.table(layers.SILVER_WEATHER).read(months(2))
+    assert dict(february.groupBy("quality_flag").count().collect()) == {0: 15, 1: 2}
+
+    computed = results_of(monkeypatch, silver, "weather_rows")
+    _, written = update({(15.0, date(2025, 2, 2)): 25.0, (15.0, date(2025, 5, 1)): None}, {"moves": 20.01, "goes": 30.0, "new": 35.0})
+    assert {row.market_id for row in computed[0].collect()} == {"grows", "moves", "new"}
+    assert written == months(2, 3, 5, 7, 8)
+    silver.store_silver_weather(whole, bronze.read(), bronze.read(), warehouse.table(layers.RUN_MARKETS).read())
     assert_same_rows(*(each.table(layers.SILVER_WEATHER).read().drop("created_at") for each in (warehouse, whole)))
 
 
-def test_gold_is_refreshed_by_the_series_even_after_a_stop(spark, output_dir, monkeypatch):
-    warehouse = Warehouse(spark, output_dir)
+def test_a_new_day_with_a_futures_quote_reads_and_rewrites_only_its_margins(spark, output_dir, monkeypatch):
+    warehouse, markets = Warehouse(spark, output_dir), ("a", "b", "c")
 
-    def store(spec, rows):
-        stamps = {"price_id": F.lit("id"), "price_type": F.lit("modal")}
-        warehouse.table(spec).replace(spark.createDataFrame(rows, CROP_PRICES).withColumns(stamps))
+    def silver_until(last):
+        days = range(last + 1)
+        set_silver(
+            warehouse,
+            prices=[(market, "onion", day(n), 100.0 + n) for market in markets for n in days if n % 5],
+            futures=[("onion", day(n), 90.0) for n in days],
+            weather=[(market, day(n), 20.0 + n % 7, float(n == 3)) for market in markets for n in days],
+        )
+
+    silver_until(290)
+    update_snapshot(warehouse, "v1", "first")
+    silver_until(291)
+    computed = results_of(monkeypatch, features, "gold_rows")
+    with partitions_read() as read, partitions_written(output_dir) as written:
+        outcome = update_snapshot(warehouse, "v1", "next")
 
+    # Per market: the new day, the gap before it that futures now fill, and the labels of both.
+    assert (outcome["action"], outcome["rows_changed"]) == ("updated", 4 * len(markets))
+    assert computed[0].count() == 6 * len(markets)
+    assert read["silver_prices_daily"] == read["silver_futures_daily"] == months(10)
+    assert read["silver_weather_daily"] == months(9, 10)
+    assert read["gold_features"] == written["gold_features"] == months(10, within="feature_version=v1/")
+    assert gold.read_snapshot(warehouse).agg(F.max("days_since_rain")).first()[0] == 288
+    assert_gold_equals_a_rebuild(warehouse)
+    assert update_snapshot(warehouse, "v1", "idle")["action"] == "unchanged"
+
+
+def test_gold_follows_each_source_even_after_a_stop(spark, output_dir, monkeypatch):
+    warehouse = Warehouse(spark, output_dir)
     prices = [("same", "onion", date(2025, month, 9), 10.0) for month in range(1, 7)]
     prices += [("traded", "onion", date(2025, 1, 28), 10.0), ("traded", "onion", date(2025, 5, 1), 10.0)]
     prices += [("quoted", "wheat", date(2025, 3, 1), 10.0), ("quoted", "wheat", date(2025, 6, 1), 10.0)]
     prices += [("rainy", "onion", date(2025, 8, 2), 10.0)]
-    store(layers.SILVER_PRICES, [*prices, ("goes", "onion", date(2025, 7, 1), 10.0)])
-    gold.snapshot_from_silver(warehouse, "v1", "first")
-    before = data_files(output_dir, "gold_features")
-
-    store(layers.SILVER_PRICES, prices)
-    store(layers.SILVER_TRADES, [("traded", "onion", date(2025, 2, 4), 12.0)])
-    store(layers.SILVER_FUTURES, [(None, "wheat", date(2025, 4, 1), 11.0)])
-    rain = "'id' weather_id, 'rainy' market_id, DATE '2025-08-02' date_utc, 3.0 precip_mm, 'v' cleaning_version"
-    warehouse.table(layers.SILVER_WEATHER).replace(spark.sql(f"SELECT {rain}"))
+    for spec in layers.LAYERS["silver"]:
+        warehouse.table(spec).create()
+    set_silver(warehouse, prices=[*prices, ("goes", "onion", date(2025, 7, 1), 10.0)])
+    update_snapshot(warehouse, "v1", "first")
+
+    trades, futures = [("traded", "onion", date(2025, 2, 4), 12.0)], [("wheat", date(2025, 4, 1), 11.0)]
+    set_silver(warehouse, prices=prices, trades=trades, futures=futures, weather=[("rainy", date(2025, 8, 2), None, 3.0)])
     with stopping_before("gold_features"):
-        gold.snapshot_from_silver(warehouse, "v1", "second")
+        update_snapshot(warehouse, "v1", "second", log_changes=True)
     computed = results_of(monkeypatch, features, "gold_rows")
-    refreshed = rows_of(gold.snapshot_from_silver(warehouse, "v1", "second").drop("feature_id", "feature_version"))
+    with partitions_written(output_dir) as written:
+        update_snapshot(warehouse, "v1", "second", log_changes=True)
 
     assert {row.market_id for row in computed[0].collect()} == {"traded", "quoted", "rainy"}
-    rewritten = data_files(output_dir, "gold_features") ^ before
-    assert months_of(rewritten) == {"2025-01", "2025-02", "2025-04", "2025-07", "2025-08"}
-    assert [row[features.LABEL] for row in refreshed if row[features.LABEL]] == [pytest.approx(0.2)]
-    whole = gold.snapshot_from_silver(warehouse, "whole", "third")
-    assert_same_rows(whole.drop("feature_id", "feature_version"), refreshed)
+    assert written["gold_features"] == months(1, 2, 4, 7, 8, within="feature_version=v1/")
+    labels = [row[features.LABEL] for row in rows_of(gold.read_snapshot(warehouse))]
+    assert list(filter(None, labels)) == [pytest.approx(0.2)]
+    logged = read_changes(warehouse, "v1", "second").groupBy("change_type").count()
+    assert dict(logged.collect()) == {"inserted": 2, "updated": 2, "deleted": 1}
+    assert_gold_equals_a_rebuild(warehouse)
+
+    # Neither of these writes says what it changed.
+    for spec in (layers.SILVER_TRADES, layers.GOLD_FEATURES):
+        warehouse.table(spec).replace(warehouse.table(spec).read(()))
+        assert update_snapshot(warehouse, "v1", "third")["action"] == "built"
+    assert_gold_equals_a_rebuild(warehouse)
+
+
+def test_random_changes_to_bucketed_silver_leave_the_gold_of_a_rebuild(spark, output_dir):
+    warehouse, draw, tables = Warehouse(spark, output_dir), Random(3), {name: {} for name in SILVER_COLUMNS}
+
+    def change(name, count):
+        for key in draw.sample(sorted(tables[name]), min(count, len(tables[name]))):
+            del tables[name][key]
+        for _ in range(count):
+            market, crop, when = f"m{draw.randrange(40)}", f"crop{draw.randrange(3)}", day(draw.randrange(150))
+            key = {"futures": (crop, when), "weather": (market, when)}.get(name, (market, crop, when))
+            rain = [float(draw.random() < (0.02 if count > 100 else 0.5))] if name == "weather" else []
+            tables[name][key] = (draw.uniform(10, 40), *rain)
+
+    with configured(spark, {BUCKETS_SETTING: "3"}):
+        for counts in ((300, 100, 300, 7000), (25, 10, 2, 12), (10, 25, 2, 12)):
+            for name, count in zip(tables, counts):
+                change(name, count)
+            set_silver(warehouse, **{name: [(*key, *values) for key, values in rows.items()] for name, rows in tables.items()})
+            outcome = update_snapshot(warehouse, "v1", "run")
+            assert_gold_equals_a_rebuild(warehouse)
+    assert outcome["action"] == "updated" and warehouse.table(layers.GOLD_FEATURES).buckets == 3

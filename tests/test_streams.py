@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from mandicast.feeds import JSON_FEEDS
 from mandicast.plans import gold_sql, history_sql
 from mandicast.streaming import files, prices, weather
 from tests.brute_force import files as slow_files
@@ -63,17 +64,45 @@ def test_files_are_registered_as_they_land_on_the_volume(spark, small_dir, tmp_p
     assert_same_rows(stored, expected)
 
 
-def test_a_running_stream_lists_the_volume_at_every_trigger(spark, small_dir, output_dir, monkeypatch):
-    runs = []
+def test_a_running_stream_takes_each_new_file_once(spark, tmp_path, output_dir, monkeypatch):
+    names, batches = ["a.jsonl", "deep/er/.hidden.jsonl", "_empty.jsonl"], []
 
-    def register(_warehouse, _files, run_id, _feeds):
-        runs.append(run_id)
-        if len(set(runs)) == 2:
+    def land(name):
+        backdated = at(f"{2025 - len(batches)}-01-01")
+        return write_volume(tmp_path, [{"file_path": f"/landing/prices/{name}", "modified_at": backdated, "file_bytes": b""}])
+
+    def register(_warehouse, batch, _run_id, _feeds):
+        batches.append([row.file_path.removeprefix("/landing/prices/") for row in batch.collect()])
+        if len(batches) == len(names):
             raise RuntimeError("enough triggers")
+        land(names[len(batches)])
 
     monkeypatch.setattr(files, "register_files", register)
     with pytest.raises(Exception, match="enough triggers"):
-        files.stream_register_volume(spark, small_dir, output_dir, every="1 second")
+        files.stream_register_volume(spark, land(names[0]), output_dir, every="1 second")
+    assert batches == [[name] for name in names]
+
+
+def bronze_versions(data_dir):
+    kept = "file_path source_row_number file_id row_id version is_latest superseded_by"
+    parsers = slow_files.parse_price_files, slow_files.parse_trade_files, slow_files.parse_weather_files
+    versions = [
+        pick(row, kept) | {"feed": feed, "record_date": row.get("reported_date") or row["date_utc"]}
+        for feed, parse in zip(JSON_FEEDS, parsers)
+        for row in parse(data_dir)
+    ]
+    nothing, used = dict.fromkeys(versions[0]) | {"source_row_number": 0}, {row["file_id"] for row in versions}
+    unused = (file for file in slow_files.captured(data_dir) if file["file_id"] not in used)
+    return versions + [nothing | pick(file, "file_path feed file_id") for file in unused]
+
+
+def test_bronze_follows_the_volume_in_any_order_and_across_a_failure(spark, awkward_dir, tmp_path, output_dir):
+    landed = table_rows(awkward_dir, "landed_files")
+    Random(2).shuffle(landed)
+    with stopping_before("bronze_file_status"):
+        files.stream_files_to_bronze(spark, write_volume(tmp_path / "volume", landed[::2]), output_dir)
+    stored = files.stream_files_to_bronze(spark, write_volume(tmp_path / "volume", landed), output_dir)
+    assert_same_rows(stored, bronze_versions(awkward_dir))
 
 
 def test_a_withdrawn_price_removes_its_row_and_the_earlier_label(spark, awkward_dir, tmp_path, output_dir):

@@ -1,12 +1,17 @@
 """Scanning a real folder tree gives what its snapshot table does."""
 
 import hashlib
+import os
+import re
+from datetime import date
 
 import pytest
+from pyspark.sql.datasource import GreaterThanOrEqual, LessThanOrEqual
 
 from mandicast.plans import backfill, files, registry
 from mandicast.sources import contents, landing
 from mandicast.sources.storage import Warehouse
+from mandicast.sources.volume import VolumeScan, VolumeWatch, _Tree
 from tests.brute_force import files as slow_files
 from tests.support import assert_same_rows, at, rows_of, table_rows, write_tables, write_volume
 
@@ -16,6 +21,14 @@ def volume(sample_dir, tmp_path_factory):
     return write_volume(tmp_path_factory.mktemp("a volume"), table_rows(sample_dir, "landed_files"))
 
 
+@pytest.fixture
+def listed(monkeypatch):
+    """The folders that are listed in this process."""
+    list_folder, folders = _Tree.contents, []
+    monkeypatch.setattr(_Tree, "contents", lambda tree, folder: folders.append(folder) or list_folder(tree, folder))
+    return folders
+
+
 def landed(path, content):
     return {"file_path": path, "modified_at": at("2025-01-01"), "file_bytes": content}
 
@@ -38,6 +51,44 @@ def test_a_missing_volume_is_an_error_but_a_missing_feed_is_not(spark, tmp_path)
         landing.read_landing(spark, str(tmp_path / "typo"))
 
 
+def test_a_month_is_read_without_walking_the_others_and_undated_folders_are_searched(spark, tmp_path, capsys, listed):
+    wanted, day = ["c1/2025/Aug", "c2/2025/08/retry", "c1/undated", "c1/2025"], date(2025, 8, 31)
+    others = ["c1/2025/Sep", "c39/2025/july", "../trades", *(f"c{n}/2024/Aug" for n in range(40))]
+    volume = write_volume(tmp_path, [landed(f"/landing/prices/{folder}/a.jsonl", b"") for folder in wanted + others])
+    found = landing.read_landing(spark, volume, "/landing/prices/", start=day, end=day)
+    assert {row.file_path for row in found.collect()} == {f"/landing/prices/{folder}/a.jsonl" for folder in wanted}
+    landing.scan_volume(spark, volume).where(f"last_day >= '{day}' AND file_path LIKE '/landing/%'").explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(last_day.*StringStartsWith", capsys.readouterr().out)
+
+    scan = VolumeScan(f"file:{volume}", tasks=2)
+    assert not list(scan.pushFilters([GreaterThanOrEqual(("last_day",), day), LessThanOrEqual(("first_day",), day)]))
+    assert sum(len(rows) for part in scan.partitions() for rows in scan.read(part)) == len(wanted) + 1
+    assert not {f"/landing/prices/{folder}" for folder in others} & set(listed)
+
+
+def test_the_watch_replays_its_offsets_and_lists_only_folders_that_changed(tmp_path, listed):
+    def watch():
+        return VolumeWatch(f"file:{tmp_path}/volume", "/landing/", f"file:{tmp_path}/journal", tasks=2)
+
+    def batch(start, end):
+        parts = watch().partitions({"look": start}, {"look": end})
+        return sorted(path for part in parts for rows in watch().read(part) for path in rows["file_path"].to_pylist())
+
+    volume = write_volume(tmp_path / "volume", [landed("/landing/a/1", b"x"), landed("/landing/b/.2", b"")])
+    for folder in ("", "/a", "/b"):
+        os.utime(f"{volume}/landing{folder}", (1, 1))
+    running = watch()
+    assert running.latestOffset() == running.latestOffset() == watch().latestOffset() == {"look": 1}
+
+    listed.clear()
+    write_volume(volume, [landed("/landing/b/_3", b"")])
+    assert running.latestOffset() == {"look": 2} and listed == ["/landing/b"]
+    write_volume(volume, [landed("/landing/a/1", b"rewritten")])
+    assert watch().latestOffset() == {"look": 3}
+    assert batch(0, 1) == ["/landing/a/1", "/landing/b/.2"]
+    assert (batch(1, 2), batch(2, 3), len(batch(0, 3))) == (["/landing/b/_3"], ["/landing/a/1"], 3)
+
+
 def test_oversize_files_are_registered_with_a_marker(spark, tmp_path, output_dir):
     volume = write_volume(tmp_path, [landed(f"/landing/prices/c/{n}.jsonl", b"{}\n" * n) for n in (2, 5, 9)])
     warehouse = Warehouse(spark, output_dir)
