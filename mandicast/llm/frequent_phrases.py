@@ -16,33 +16,35 @@ stripe of a very common word pair simply gets more shards.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mandicast.llm.arrays import mix, run_bounds, split_words, strings, text_blocks, utf8, words_between
-from mandicast.llm.frames import scratch_tables, tasks_for
+from mandicast.llm.frames import tasks_for
 from mandicast.llm.shingling import string_hashes
-from mandicast.session import broadcast_if_small, checkpointed, spread
+from mandicast.session import checkpointed, spread
 
 UNKNOWN_LANGUAGE = "und"
 # No phrase reaches across one of these.
 BREAKS = b".,;:!?\n\v\f\r"
-SHARD_WINDOWS = 2**20
+SHARD_WINDOWS = 2**19
 
 _STRIPE_SHARDS = 4
 _TEXT_BYTES_PER_WINDOW = 6
-_CUT_AT_ONCE = 2**22
+_CUT_AT_ONCE = 2**21
+_LAYOUT_SAMPLE = 0.02
 _WORD_BYTES = words_between(b" \t" + BREAKS)
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 _SPACE = ord(" ")
-_BUNDLES = "stripe long, windows long, n_bytes long, content binary"
+_BUNDLES = "stripe long, shard long, shards long, windows long, n_bytes long, content binary"
 
 # Which of a level's distinct phrases, given their counts, are reported and extended by a word.
 Choice = Callable[[pa.Array, np.ndarray], np.ndarray]
@@ -64,17 +66,20 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int, shard_windows:
     texts = docs.select("text", F.hex(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))).alias("lang"))
     (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
     stripes = tasks_for(n_bytes or 0, _STRIPE_SHARDS * shard_windows * _TEXT_BYTES_PER_WINDOW)
+    parts = _crowded_stripes(texts, longest, stripes, _STRIPE_SHARDS * shard_windows)
+    bundles = spread(texts).mapInArrow(partial(_bundles, longest=longest, stripes=stripes, parts=parts), _BUNDLES)
+    counts = _count_candidates(bundles, support, longest).where(F.col("count") >= support)
+    lang, phrase = (F.get(F.split(F.rtrim("key"), " ", 2), part) for part in (0, 1))
+    named = F.unhex(lang).cast("string").alias("lang"), F.coalesce(phrase, F.lit("")).alias("phrase")
+    return checkpointed(counts.select(*named, "count"))
 
-    with scratch_tables(docs.sparkSession) as store:
-        bundles = spread(texts).mapInArrow(partial(_bundles, longest=longest, stripes=stripes), _BUNDLES)
-        # Storing fixes each window's shard, on which both passes and any repeated task must agree.
-        bundles = store("bundles", bundles.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())))
-        needed = F.greatest(F.ceil(F.sum("windows") / shard_windows), F.lit(_STRIPE_SHARDS)).alias("shards")
-        dealt = bundles.join(broadcast_if_small(bundles.groupBy("stripe").agg(needed)), "stripe")
-        counts = _count_candidates(dealt.withColumn("shard", F.pmod("draw", "shards")).drop("draw"), support, longest)
-        lang, phrase = (F.get(F.split(F.rtrim("key"), " ", 2), part) for part in (0, 1))
-        named = F.unhex(lang).cast("string").alias("lang"), F.coalesce(phrase, F.lit("")).alias("phrase")
-        return checkpointed(counts.where(F.col("count") >= support).select(*named, "count"))
+
+def _crowded_stripes(texts: DataFrame, longest: int, stripes: int, stripe_windows: int) -> dict[int, int]:
+    """The stripes that need a multiple of the usual shards. The sample steers the layout only, never the result."""
+    sample = texts.sample(_LAYOUT_SAMPLE, seed=0)
+    bundles = sample.mapInArrow(partial(_bundles, longest=longest, stripes=stripes, parts={}), _BUNDLES)
+    multiple = F.round(F.sum("windows") / _LAYOUT_SAMPLE / stripe_windows).cast("long").alias("parts")
+    return dict(bundles.groupBy("stripe").agg(multiple).where("parts > 1").collect())
 
 
 def _count_candidates(bundles: DataFrame, support: int, longest: int) -> DataFrame:
@@ -83,7 +88,8 @@ def _count_candidates(bundles: DataFrame, support: int, longest: int) -> DataFra
     def mine(shard: pa.Table) -> pa.Table:
         stripe, shards = shard["stripe"][0], shard["shards"][0]
         found = _mine(shard, longest, lambda _, counts: counts * shards.as_py() >= support)
-        return pa.table([*found.columns, *(pa.repeat(each, len(found)) for each in (stripe, shards))], mined_names)
+        origin = {"own_stripe": pa.repeat(stripe, len(found)), "own_shards": pa.repeat(shards, len(found))}
+        return pa.table({"key": found["key"], "count": found["count"], **origin})
 
     def recount(shard: pa.Table, candidates: pa.Table) -> pa.Table:
         if not len(candidates) or candidates["is_final"][0].as_py():
@@ -91,7 +97,7 @@ def _count_candidates(bundles: DataFrame, support: int, longest: int) -> DataFra
         wanted = candidates["key"].cast(pa.large_string()).combine_chunks()
         return _mine(shard, longest, lambda keys, _: pc.is_in(keys, wanted).to_numpy(zero_copy_only=False))
 
-    shards, mined_names = bundles.groupBy("stripe", "shard"), ["key", "count", "own_stripe", "own_shards"]
+    shards = bundles.groupBy("stripe", "shard")
     mined = shards.applyInArrow(mine, "key string, count long, own_stripe long, own_shards long")
     united = mined.groupBy("key", "own_stripe", "own_shards").agg(F.sum("count").alias("count"))
     is_final, every_shard = F.col("own_shards") >= support, F.sequence(F.lit(0), F.col("own_shards") - 1)
@@ -103,26 +109,40 @@ def _count_candidates(bundles: DataFrame, support: int, longest: int) -> DataFra
     return counted.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _bundles(batches: Iterator[pa.RecordBatch], longest: int, stripes: int) -> Iterator[pa.RecordBatch]:
-    """A block's windows as one compressed row per stripe. Equal windows are folded into one with a weight."""
+def _bundles(
+    batches: Iterator[pa.RecordBatch], longest: int, stripes: int, parts: Mapping[int, int]
+) -> Iterator[pa.RecordBatch]:
+    """A block's windows as one compressed row per shard. Equal windows are folded into one with a weight.
+
+    Input partitions take turns among a stripe's shards, and in a crowded stripe the last words choose among its
+    ``parts``. So a repeated task sends every window to the same shard again.
+    """
+    turn, multiples = TaskContext.get().partitionId() % _STRIPE_SHARDS, np.ones(stripes, np.int64)
+    multiples[list(parts)] = list(parts.values())
     for docs in (batch[block] for batch in batches for block in text_blocks(batch["text"], _CUT_AT_ONCE)):
         terms, windows, weights = _windows(docs, longest)
         if not len(weights):
             continue
         hashes = string_hashes(terms)
-        head, tail = (_combined(hashes, part) >> np.uint64(32) for part in (windows[:3], windows[3:]))
-        order = np.argsort(head << np.uint64(32) | tail)
-        windows = windows[:, order]
-        firsts = run_bounds(*windows)[:-1]
-        weights = np.add.reduceat(weights[order], firsts).astype(np.int32)
-        stripe = (head[order[firsts]] * np.uint64(stripes) >> np.uint64(32)).view(np.int64)
-
-        data, bounds = utf8(terms.take(windows[:, firsts].T.ravel()))
-        bounds, edges, codec = bounds[:: longest + 1], run_bounds(stripe), pa.Codec("zstd")
+        head, tail = (_combined(hashes, part) for part in (windows[:3], windows[2:]))
+        stripe = head % stripes
+        part = tail % multiples[stripe]
+        # Windows with one first word lie together, where they compress best.
+        order = np.argsort(windows[1].astype(np.int64) << 32 | head >> 47 << 16 | tail >> 47)
+        for key in (part, stripe):
+            order = order[np.argsort(key[order].astype(np.min_scalar_type(key.max())), kind="stable")]
+        firsts = run_bounds(*windows.take(order, axis=1))[:-1]
+        weights, order = np.add.reduceat(weights[order], firsts).astype(np.int32), order[firsts]
+
+        data, bounds = utf8(terms.take(windows.take(order, axis=1).T.ravel()))
+        bounds, edges, codec = bounds[:: longest + 1], run_bounds(stripe[order], part[order]), pa.Codec("zstd")
         contents = [weights[a:b].tobytes() + data[bounds[a] : bounds[b]].tobytes() for a, b in pairwise(edges)]
+        stripe, part = stripe[order[edges[:-1]]], part[order[edges[:-1]]]
         yield pa.record_batch(
             {
-                "stripe": stripe[edges[:-1]],
+                "stripe": stripe,
+                "shard": part * _STRIPE_SHARDS + turn,
+                "shards": multiples[stripe] * _STRIPE_SHARDS,
                 "windows": np.diff(edges),
                 "n_bytes": [*map(len, contents)],
                 "content": [codec.compress(content, asbytes=True) for content in contents],
@@ -147,7 +167,7 @@ def _windows(docs: pa.RecordBatch, longest: int) -> tuple[pa.Array, np.ndarray,
     continues[np.searchsorted(words.byte_starts, np.flatnonzero(_IS_BREAK[utf8(docs["text"])[0]]))] = False
     while len(rows) <= longest:
         rows.append(np.roll(rows[-1], -1) * continues[1:])
-    several = np.array(rows)[:, continues[1:]]
+    several = np.array(rows).compress(continues[1:], axis=1)
 
     keys = lang.astype(np.int64) * len(terms)
     keys, counts = np.unique(np.concatenate((keys, keys + rows[1])), return_counts=True)
@@ -159,13 +179,12 @@ def _windows(docs: pa.RecordBatch, longest: int) -> tuple[pa.Array, np.ndarray,
 
 def _combined(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     factors = mix(np.arange(len(rows), dtype=np.uint64)) | np.uint64(1)
-    return sum(((hashes * factor)[row] for row, factor in zip(rows, factors)), np.uint64(0))
+    return (sum((hashes * factor).take(row) for row, factor in zip(rows, factors)) >> np.uint64(1)).view(np.int64)
 
 
 def _mine(shard: pa.Table, longest: int, choose: Choice) -> pa.Table:
     """The chosen phrases of a shard as ``key`` and ``count``. Only windows with a chosen beginning are read on."""
-    data, weights = _unpacked(shard)
-    ends = np.flatnonzero(data == _SPACE).reshape(-1, longest + 1) + 1
+    data, ends, weights = _unpacked(shard, longest)
     starts, rows, levels = np.append(0, ends[:-1, -1]), np.arange(len(ends)), []
     for words in range(2, longest + 1):
         if words > 2:
@@ -180,10 +199,13 @@ def _mine(shard: pa.Table, longest: int, choose: Choice) -> pa.Table:
     return pa.concat_tables(levels)
 
 
-def _unpacked(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    weights, text, codec = bytearray(), bytearray(), pa.Codec("zstd")
-    for windows, n_bytes, content in zip(*(shard[name].to_pylist() for name in ("windows", "n_bytes", "content"))):
-        bundle = memoryview(codec.decompress(content, n_bytes))
-        weights += bundle[: 4 * windows]
-        text += bundle[4 * windows :]
-    return np.frombuffer(text, np.uint8), np.frombuffer(weights, np.int32)
+def _unpacked(shard: pa.Table, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text of a shard's windows, where each term of each ends in it, and their weights."""
+    text, ends, weights, codec = bytearray(), bytearray(), bytearray(), pa.Codec("zstd")
+    for windows, n_bytes, content in zip(shard["windows"].to_pylist(), shard["n_bytes"].to_pylist(), shard["content"]):
+        bundle = np.frombuffer(codec.decompress(content.as_buffer(), n_bytes), np.uint8)
+        weights += bundle[: 4 * windows].data
+        ends += (np.flatnonzero(bundle[4 * windows :] == _SPACE) + len(text) + 1).astype(np.uint32).data
+        text += bundle[4 * windows :].data
+    ends = np.frombuffer(ends, np.uint32).reshape(-1, longest + 1)
+    return np.frombuffer(text, np.uint8), ends, np.frombuffer(weights, np.int32)
