@@ -91,8 +91,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and the ``offences``: the terms that the grammar found to offend.
 
     A text of any length is read whole, and nothing but the text is looked at. One that is null or empty gets the
-    score of no evidence. Every row is kept, repeated ones too. Other columns pass through unless named like an
-    added one.
+    score of no evidence. Every row is kept, repeated ones too, and an empty table stays empty. Other columns pass
+    through unless named like an added one.
     """
     score = partial(_score, model=model, matcher=_Matcher(list(model.terms), abuse_grammar()))
     return with_fields(spread(docs), per_text(score, "score double, offences array<string>")("text"))

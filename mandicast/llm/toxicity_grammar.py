@@ -7,14 +7,16 @@ whole path. So the same word weighs more when aimed at someone, less when report
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-WORD_CLASSES = range(11)
-OTHER, INSULT, VIOLENCE, INTENT, INTENSIFIER, TARGET, NEGATION, REPORT, QUOTE, PAUSE, END = WORD_CLASSES
+WORD_CLASSES = range(16)
+OTHER, INSULT, VIOLENCE, INTENT, INTENSIFIER, TARGET, NEGATION, REPORT, QUOTE, PAUSE, END = WORD_CLASSES[:11]
+ADDRESS, SPEAKER, OPINION, SUBORDINATOR, URGING = WORD_CLASSES[11:]
 # Only transducers write these.
-THREAT, OFFENCE, DENIED = range(11, 14)
+THREAT, OFFENCE, DENIED = range(16, 19)
 
 # Everyday English, German, French and Spanish words of each class. Training adds insults from labelled text.
 WORDS = {
@@ -28,10 +30,16 @@ WORDS = {
         apuñalar golpear matar pegar""",
     INTENT: "going gonna ll shall wanna want will werde werden allons vais veux quiero vamos voy",
     INTENSIFIER: "absolute complete such total utter verdammter völlig espèce vraiment maldito pedazo",
-    TARGET: """her him them you your yourself
-        dein deine dich dir du euch
-        te toi ton tu vous
-        eres ti tú usted""",
+    TARGET: """her him them your yourself yourselves
+        dein deine dich dir euch
+        te ton tu vous
+        eres ti usted""",
+    ADDRESS: "you du toi tú",
+    SPEAKER: "i we ich wir je nous yo nosotros",
+    OPINION: "believe call calling mean say saying think denke finde glaube crois pense creo pienso",
+    SUBORDINATOR: "because if that unless when which dass weil wenn quand que si cuando porque",
+    URGING: "go just now please bitte geh va anda",
+    PAUSE: "but aber sondern mais pero",
     NEGATION: "never no nobody not kein keine nicht nie niemals jamais ne pas jamás nunca",
     REPORT: """according called claimed quoted reported said says shouted told wrote
         behauptete nannte sagte schrieb
@@ -39,7 +47,7 @@ WORDS = {
         dice dijo llamó según""",
 }
 
-# How many words a cue reaches ahead.
+# How many words a negation reaches ahead.
 REACH = 3
 
 INTENSIFIED_WEIGHT = 1.25
@@ -102,30 +110,46 @@ class Grammar:
         return offences, total * self.finals[state]
 
 
-def abuse_grammar() -> Grammar:
-    """Negation, threat, insult, target and reported speech, composed."""
-    return Grammar.of(
-        Transducer(0, _negation),
-        Transducer(0, _threat),
+def abuse_transducers() -> list[Transducer]:
+    """Negation, threat, insult, target and reported speech, in the order in which they read a clause."""
+    return [
+        Transducer((0, False), _negation),
+        Transducer("opening", _threat),
         Transducer("plain", _insult),
         Transducer(frozenset(), _target, _aim),
         Transducer(("own words", False), _reported_speech, _ownership),
-    )
+    ]
+
+
+def abuse_grammar() -> Grammar:
+    """The ``abuse_transducers``, composed."""
+    return Grammar.of(*abuse_transducers())
 
 
-def _scope(left: int, symbol: int, cue: int) -> int:
-    """How many more words a cue governs after this symbol."""
-    return REACH if symbol == cue else 0 if symbol == PAUSE else max(left - 1, 0)
+def _negation(state: tuple[float, bool], symbol: int) -> tuple[tuple[float, bool], int, float]:
+    """Strikes out what is denied: "you are not stupid", "I don't want to hurt you".
 
+    A denied opinion is denied up to the next pause: "I don't think that you are an idiot". Otherwise no denial
+    covers name-calling: "no you idiot". The state is how many words are left to deny, and if someone was just addressed.
+    """
+    left, addressed = state
+    is_name_calling = addressed and symbol == INSULT and left < math.inf
+    output = DENIED if left and symbol in (INSULT, VIOLENCE, INTENT) and not is_name_calling else symbol
+    left = {NEGATION: REACH, PAUSE: 0, OPINION: left and math.inf}.get(symbol, max(left - 1, 0))
+    return (left, symbol == ADDRESS or (addressed and symbol == INTENSIFIER)), output, 1.0
 
-def _negation(left: int, symbol: int) -> tuple[int, int, float]:
-    """Strikes out what is denied: "you are not stupid", "I don't want to hurt you"."""
-    return _scope(left, symbol, NEGATION), DENIED if left and symbol in (INSULT, VIOLENCE, INTENT) else symbol, 1.0
 
+def _threat(state: str, symbol: int) -> tuple[str, int, float]:
+    """Violence is a threat as an order, which opens its clause, or under a word of intent. "Frosts kill" is neither.
 
-def _threat(left: int, symbol: int) -> tuple[int, int, float]:
-    """Violence is a threat only after a word of intent: "I will kill", but not "frosts kill"."""
-    return _scope(left, symbol, INTENT), THREAT if left and symbol == VIOLENCE else symbol, 1.0
+    Intent governs all verbs up to a pause, a negation or a subordinate clause: "I will find you and then kill you".
+    """
+    output = THREAT if symbol == VIOLENCE and state != "telling" else symbol
+    if symbol == INTENT:
+        return "intending", output, 1.0
+    if symbol in (PAUSE, QUOTE, END) or (state, symbol) == ("opening", URGING):
+        return "opening", output, 1.0
+    return "intending" if state == "intending" and symbol not in (NEGATION, SUBORDINATOR) else "telling", output, 1.0
 
 
 def _insult(state: str, symbol: int) -> tuple[str, int, float]:
@@ -138,7 +162,8 @@ def _insult(state: str, symbol: int) -> tuple[str, int, float]:
 
 def _target(seen: frozenset, symbol: int) -> tuple[frozenset, int, float]:
     """Notes whether the clause has a target, before or after the abuse. Threats now count as offences."""
-    return seen | ({symbol} & {TARGET, THREAT, OFFENCE}), OFFENCE if symbol == THREAT else symbol, 1.0
+    noted = {TARGET if symbol == ADDRESS else symbol} & {TARGET, THREAT, OFFENCE}
+    return seen | noted, OFFENCE if symbol == THREAT else symbol, 1.0
 
 
 def _aim(seen: frozenset) -> float:
@@ -148,9 +173,13 @@ def _aim(seen: frozenset) -> float:
 def _reported_speech(state: tuple[str, bool], symbol: int) -> tuple[tuple[str, bool], int, float]:
     """Notes whether any offence is the writer's own: neither after a verb of saying nor in quotation marks.
 
-    A quotation right after that verb is all that was said. Indirect speech runs to the end of the clause.
+    A quotation right after that verb is all that was said. Indirect speech runs to the end of the clause. What
+    writers report of themselves stays their own: "I said I will kill you".
     """
     voice, owned = state
+    if (voice, symbol) in (("own words", SPEAKER), ("speaker", REPORT)):
+        return ("speaker", owned), symbol, 1.0
+    voice = "own words" if voice == "speaker" else voice
     if symbol == QUOTE and voice != "reported":
         voice = "own words" if voice == "quoted" else "quoted"
     elif symbol == REPORT and voice == "own words":
