@@ -4,9 +4,10 @@ One more coordinate lifts all candidates onto a sphere, where the highest inner
 and the triangle inequality holds. Then:
 
 1. Queries and candidates each fall into the cell of their nearest pivot.
-2. Cells are summarised: the radius of their queries, and the distances of their few nearest candidates.
-3. The summaries give each cell's *reach*: no candidate further from its pivot can be in any of its results.
-4. Neighbouring query cells form groups, and a candidate is copied only to the groups that reach it.
+2. Each query learns how far its results can be at most: from its real neighbours in a sample, and from the
+   distances of the few candidates that are nearest to each pivot.
+3. That is summarised per cell: how far from its pivot a result can lie, and how far behind its border with each other.
+4. Neighbouring query cells form groups, and a candidate is copied only to the groups whose bounds admit it.
 5. Each group is solved with exact integer scores, in tiles of bounded size whose best are merged.
 
 Pivots come from a bounded sample, and decide only how much is pruned. Vectors without any cluster structure
@@ -16,16 +17,17 @@ prune nothing, and the join then is a blocked scan of all candidates for each gr
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mandicast.llm.arrays import bounds_of, ranges
+from mandicast.llm.arrays import bounds_of, exact_number_type, padded_matrix, ranges
 from mandicast.llm.frames import one_row_per_id
 from mandicast.session import broadcast_if_small, checkpointed, spread
 from mandicast.sources.storage import no_rows
@@ -61,20 +63,22 @@ def top_inner_products(
 
     Both inputs have a ``vec_id`` and an integer array ``vector``. A query never matches its own id, and ties go
     to the smaller id. A vector that is null or holds a null takes no part, and a short one counts as padded
-    with zeros. Scores must fit 64 bits. Ids are settled by ``one_row_per_id``, and other columns are ignored.
+    with zeros. The scores returned must fit 64 bits. An empty input gives no rows. Ids are settled by
+    ``one_row_per_id``, and other columns are ignored.
 
     ``group_queries`` and ``tile_candidates`` fix the sides of a tile, which otherwise follow the size of the input.
     They change the cost, never the result.
     """
     queries, candidates = _usable(queries), _usable(candidates)
-    if (cells := _fit_cells(candidates, pivots)) is None:
+    if (fitted := _fit_cells(candidates, pivots)) is None:
         return no_rows(queries.sparkSession, "query_id long, rank int, vec_id long, score long")
+    cells, sample = fitted
     queries = checkpointed(_with_cells(queries, cells, as_queries=True))
-    counts, reach = _query_bounds(queries, _with_cells(candidates, cells, as_queries=False), cells, k)
+    counts, bounds = _query_bounds(queries, _with_cells(candidates, cells, as_queries=False), cells, sample, k)
     cores = queries.sparkSession.sparkContext.defaultParallelism
     side = _tile_side(int(counts.sum()) * cells.n_candidates, cells.width, cores)
     group_queries, tile_candidates = group_queries or side, tile_candidates or side
-    queries, copies = _grouped(queries, candidates, cells, counts, reach, group_queries)
+    queries, copies = _grouped(queries, candidates, cells, counts, bounds, group_queries)
 
     slices = broadcast_if_small(copies.groupBy("group").agg(F.ceil(F.count("*") / tile_candidates).alias("slices")))
     copies = copies.join(slices, "group").withColumn("slice", F.pmod(F.xxhash64("vec_id"), "slices"))
@@ -83,7 +87,7 @@ def top_inner_products(
     offered = copies.select("group", "slice", "vec_id", "vector").toDF("group", "slice", "id", "vector")
 
     def solve(asked: pa.Table, offers: pa.Table) -> pa.Table:
-        return _solve_tile(asked, offers, cells, reach, k)
+        return _solve_tile(asked, offers, cells, bounds, k)
 
     tiles = asking.groupBy("group", "slice").cogroup(offered.groupBy("group", "slice"))
     best = tiles.applyInArrow(solve, "query_id long, vec_id long, score long")
@@ -105,10 +109,7 @@ class _Cells:
 
     def matrix(self, vectors: pa.Array) -> np.ndarray:
         """Components beyond those of any candidate can't count, and are cut off."""
-        vectors = pc.list_slice(vectors, 0, self.width)
-        matrix = np.zeros((len(vectors), self.width), np.int64)
-        matrix[np.arange(self.width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-        return matrix
+        return padded_matrix(vectors, self.width)
 
     def lifted(self, matrix: np.ndarray, as_queries: bool = False) -> np.ndarray:
         """Queries keep only their direction. One without any ties with all, and is put at the centre."""
@@ -117,6 +118,19 @@ class _Cells:
         return np.column_stack((points, height))
 
 
+class _Bounds(NamedTuple):
+    """How far a result of each query cell can lie from its pivot, and behind its border with each other cell."""
+
+    reach: np.ndarray
+    depth: np.ndarray
+
+    def admit(self, points: np.ndarray, pivots: np.ndarray, query_cells: np.ndarray) -> np.ndarray:
+        """Whether each candidate can be a result in each of those cells."""
+        distances = _distances(points, pivots)
+        own = distances.argmin(axis=1)
+        return ((distances <= self.reach) & (_depths(points, pivots, own) <= self.depth.T[own]))[:, query_cells]
+
+
 def _tile_side(pairs: int, width: int, cores: int) -> int:
     """A vector is shuffled once per tile that it enters. So tiles are square, and as large as leaves no core idle."""
     return min(max(math.isqrt(pairs // cores), _SMALLEST_SIDE), TILE_VECTORS, max(TILE_COMPONENTS // width, 1))
@@ -126,13 +140,20 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((points**2).sum(axis=1)[:, None] + 1 - 2 * points @ pivots.T, 0))
 
 
+def _depths(points: np.ndarray, pivots: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """At least how far each point is from the plane midway between its own pivot and each other."""
+    products = points @ pivots.T
+    ahead = np.take_along_axis(products, own[:, None], axis=1) - products
+    return ahead / (_distances(pivots, pivots) + _SLACK)[own]
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select("vec_id", F.col("vector").cast("array<long>"))
     return spread(one_row_per_id(rows, "vec_id", "vector")).where(F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _fit_cells(candidates: DataFrame, count: int) -> _Cells | None:
-    """Pivots that are far apart in a sample, each then moved to the middle of its cell."""
+def _fit_cells(candidates: DataFrame, count: int) -> tuple[_Cells, np.ndarray] | None:
+    """Pivots that are far apart in a sample, each then moved to the middle of its cell, and the sample's points."""
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     width, norm, total = candidates.agg(F.max(F.size("vector")), F.sqrt(F.max(squared)), F.count("*")).first()
     if width is None:
@@ -149,7 +170,7 @@ def _fit_cells(candidates: DataFrame, count: int) -> _Cells | None:
         sums = _SLACK * pivots
         np.add.at(sums, (points @ pivots.T).argmax(axis=1), points)
         pivots = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return _Cells(pivots, space.norm, total)
+    return _Cells(pivots, space.norm, total), points
 
 
 def _with_cells(rows: DataFrame, cells: _Cells, as_queries: bool) -> DataFrame:
@@ -161,25 +182,47 @@ def _with_cells(rows: DataFrame, cells: _Cells, as_queries: bool) -> DataFrame:
     return rows.withColumn("nearest", nearest("vector")).select("vec_id", "vector", "nearest.*")
 
 
-def _query_bounds(queries: DataFrame, candidates: DataFrame, cells: _Cells, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each cell's number of queries, and its reach.
+def _query_bounds(
+    queries: DataFrame, candidates: DataFrame, cells: _Cells, sample: np.ndarray, k: int
+) -> tuple[np.ndarray, _Bounds]:
+    """Each cell's number of queries, and its bounds.
 
-    If ``k + 1`` candidates lie within ``d`` of a pivot, a query within ``r`` of it finds ``k`` others within
-    ``r + d``. All of its results then lie within ``2 r + d`` of the pivot.
+    A query's results lie within the distance of any ``k + 1`` candidates: its nearest in the sample, or by way of its
+    pivot those nearest to that. What it takes to get to a border is not left for getting behind it.
     """
-    counts, radii = np.zeros(len(cells.pivots), np.int64), np.zeros(len(cells.pivots))
-    for cell, count, radius in queries.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
-        counts[cell], radii[cell] = count, radius
     place = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
     nearest = candidates.select("cell", "distance", place.alias("place")).where(F.col("place") <= k + 1).toArrow()
-    if len(nearest) <= k:
-        return counts, np.full(len(counts), np.inf)
-    at_most = _distances(cells.pivots, cells.pivots)[:, nearest["cell"].to_numpy()] + nearest["distance"].to_numpy()
-    return counts, 2 * radii + np.partition(at_most, k, axis=1)[:, k] + _SLACK
+    by_pivots = _distances(cells.pivots, cells.pivots)[:, nearest["cell"].to_numpy()] + nearest["distance"].to_numpy()
+    around_pivot = _enough(by_pivots, k)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reach, depth = np.full(len(cells.pivots), -np.inf), np.full((len(cells.pivots),) * 2, -np.inf)
+        at_once = max(_SCORES_AT_ONCE // len(sample), 1)
+        for rows in (batch[low : low + at_once] for batch in batches for low in range(0, len(batch), at_once)):
+            own, distance = rows["cell"].to_numpy(), rows["distance"].to_numpy()
+            points = cells.lifted(cells.matrix(rows["vector"]), as_queries=True)
+            radius = np.minimum(_enough(_distances(points, sample), k), distance + around_pivot[own]) + _SLACK
+            np.maximum.at(reach, own, distance + radius)
+            np.maximum.at(depth, own, radius[:, None] - _depths(points, cells.pivots, own))
+        cell, other = np.nonzero(depth >= -_SLACK)
+        yield pa.record_batch({"cell": cell, "other": other, "reach": reach[cell], "depth": depth[cell, other]})
+
+    summaries = queries.mapInArrow(summarise, "cell long, other long, reach double, depth double")
+    summaries = summaries.groupBy("cell", "other").agg(F.max("reach"), F.max("depth")).toArrow()
+    cell, other, reach, depth = (column.to_numpy() for column in summaries.columns)
+    bounds = _Bounds(np.zeros(len(cells.pivots)), np.full((len(cells.pivots),) * 2, -np.inf))
+    bounds.reach[cell], bounds.depth[cell, other] = reach, depth
+    counts = dict(queries.groupBy("cell").count().collect())
+    return np.array([counts.get(cell, 0) for cell in range(len(cells.pivots))]), bounds
+
+
+def _enough(distances: np.ndarray, k: int) -> np.ndarray:
+    """The distance in each row within which there are ``k + 1``, of which one may be the query itself."""
+    return np.partition(distances, k, axis=1)[:, k] if distances.shape[1] > k else np.full(len(distances), np.inf)
 
 
 def _grouped(
-    queries: DataFrame, candidates: DataFrame, cells: _Cells, counts: np.ndarray, reach: np.ndarray, size: int
+    queries: DataFrame, candidates: DataFrame, cells: _Cells, counts: np.ndarray, bounds: _Bounds, size: int
 ) -> tuple[DataFrame, DataFrame]:
     """The queries with their ``group``, and the candidates once for each group that needs them.
 
@@ -196,15 +239,15 @@ def _grouped(
     queries = queries.withColumn("group", F.expr(f"(first + pmod(xxhash64(vec_id), count)) DIV {size}"))
 
     first_groups, end_groups = places[:-1] // size, -(-places[1:] // size)
-    needed_by = partial(_needing_groups, cells=cells, line=line, reach=reach, firsts=first_groups, ends=end_groups)
+    needed_by = partial(_needing_groups, cells=cells, line=line, bounds=bounds, firsts=first_groups, ends=end_groups)
     copies = candidates.withColumn("groups", F.arrow_udf(lambda vectors: needed_by(vectors), "array<long>")("vector"))
     return queries, checkpointed(copies).select("vec_id", "vector", F.explode("groups").alias("group"))
 
 
 def _needing_groups(
-    vectors: pa.Array, cells: _Cells, line: np.ndarray, reach: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+    vectors: pa.Array, cells: _Cells, line: np.ndarray, bounds: _Bounds, firsts: np.ndarray, ends: np.ndarray
 ) -> pa.Array:
-    row, cell = np.nonzero(_distances(cells.lifted(cells.matrix(vectors)), cells.pivots[line]) <= reach[line])
+    row, cell = np.nonzero(bounds.admit(cells.lifted(cells.matrix(vectors)), cells.pivots, line))
     # Neighbours in the line can share a group, which a candidate must enter only once.
     entered = np.where(np.diff(row, prepend=-1) == 0, np.roll(ends[cell], 1), 0)
     starts = np.maximum(firsts[cell], entered)
@@ -212,25 +255,22 @@ def _needing_groups(
     return pa.ListArray.from_arrays(bounds_of(per_row), ranges(starts, ends[cell] - starts))
 
 
-def _solve_tile(asked: pa.Table, offers: pa.Table, cells: _Cells, reach: np.ndarray, k: int) -> pa.Table:
+def _solve_tile(asked: pa.Table, offers: pa.Table, cells: _Cells, bounds: _Bounds, k: int) -> pa.Table:
     if not len(asked) or not len(offers):
         return _RESULT.empty_table()
     query_ids, query_cells, ids = asked["id"].to_numpy(), asked["cell"].to_numpy(), offers["id"].to_numpy()
     queries, vectors = (cells.matrix(side["vector"].combine_chunks()) for side in (asked, offers))
-    largest = np.linalg.norm(queries, axis=1).max() * cells.norm
-    if largest >= 2**62:
-        raise OverflowError("the vectors are too long for 64-bit scores")
-    # Doubles multiply far faster than integers, and are exact below 2 ** 53.
-    kind, points, found = np.float64 if largest < 2**52 else np.int64, cells.lifted(vectors), []
+    kind = exact_number_type(np.linalg.norm(queries, axis=1).max() * cells.norm)
+    points, found = cells.lifted(vectors), []
     for cell in np.unique(query_cells):
-        near = np.flatnonzero(_distances(points, cells.pivots[[cell]])[:, 0] <= reach[cell])
+        near = np.flatnonzero(_distances(points, cells.pivots[[cell]])[:, 0] <= bounds.reach[cell])
         own, columns = np.flatnonzero(query_cells == cell), vectors[near].astype(kind).T
         for part in np.array_split(own, -(-len(own) * len(near) // _SCORES_AT_ONCE)) if len(near) else ():
             scores = queries[part].astype(kind) @ columns
             edge = max(len(near) - k - 1, 0)
             row, column = np.nonzero(scores >= np.partition(scores, edge, axis=1)[:, [edge]])
+            row, column = np.compress(query_ids[part][row] != ids[near][column], (row, column), axis=1)
             best = np.array([query_ids[part][row], ids[near][column], scores[row, column].astype(np.int64)])
-            best = best[:, best[0] != best[1]]
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
             found.append(best[:, np.arange(best.shape[1]) - np.searchsorted(best[0], best[0]) < k])
     return pa.table(list(np.hstack(found)), schema=_RESULT) if found else _RESULT.empty_table()
