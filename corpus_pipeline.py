@@ -19,6 +19,7 @@ from mandicast.llm.decontamination import drop_contaminated
 from mandicast.llm.frames import new_folder, stored_once
 from mandicast.llm.language import keep_identified, learn_languages
 from mandicast.llm.near_dedup import drop_near_duplicates
+from mandicast.llm.packing import assemble_sequences
 from mandicast.llm.queries import held_out, packing_plan, read_corpus_table
 from mandicast.llm.suffix_dedup import without_repeats
 
@@ -26,7 +27,8 @@ from mandicast.llm.suffix_dedup import without_repeats
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit no single one of the languages in the labels of ``docs``.
 
-    Without any label, all texts with a letter stay. Each row is judged alone, also with a null or repeated id.
+    So a text on which two languages tie goes. Without any label, all texts with a letter stay. Each row is judged
+    alone, also with a null or repeated id.
     """
     return keep_identified(docs, learn_languages(docs.where(~held_out())))
 
@@ -54,11 +56,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document, cut only if it is too long, in sequences of 2048 tokens.
+    """Place every document, cut only if it is too long, in sequences of 2048 tokens. A row is a piece with its ids.
 
     A null or empty text is just the end token. Pieces of equal length are placed in the order of their ids.
     """
-    return packing_plan(docs)
+    return packing_plan(docs, with_ids=True)
 
 
 STAGES = [
@@ -73,9 +75,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each result as Parquet in the new ``output_dir``.
 
+    Returns the placed pieces. ``sequences`` in that folder holds their ids end to end, one row per training sequence.
     With ``resume``, ``output_dir`` is that of a stopped run over the same input, whose finished stages are kept.
     """
     folder, docs = output_dir or new_folder(spark, "corpus"), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir), resume)
+    stored_once(spark, f"{folder}/sequences", partial(assemble_sequences, docs), resume)
     return docs

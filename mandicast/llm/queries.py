@@ -117,10 +117,15 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_plan(_texts(spark, data_dir), tokenizer_dir)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """One row per piece of ``docs``, with a checksum of its ids, its sequence and its offset."""
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """One row per piece of ``docs``, with a checksum of its ids, its sequence and its offset.
+
+    ``with_ids`` adds the ``ids`` themselves. They take several times the room of the stored text, so they are made
+    again rather than kept while the pieces are placed.
+    """
     pieces = cut_documents(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), PACKING_END_ID)
-    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    plan = best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return plan.join(pieces.select("doc_id", "piece", "ids").hint("merge"), ["doc_id", "piece"]) if with_ids else plan
 
 
 def token_files(
