@@ -6,7 +6,7 @@ many times its size, so the array is built in buckets that need nothing from eac
 1. A window's bucket is its *anchor*, the least hash among its short substrings. Equal windows have equal
    anchors, and so have most neighbours, so a text falls into a few *pieces*: runs of windows with one anchor.
 2. A window that is alone in its bucket can't repeat. This is settled on hashes, before any text moves.
-3. The other pieces go to their buckets. Equal ones are folded into the earliest, first before the shuffle.
+3. Of the other pieces, equal ones are folded into the earliest, so a bucket gets a common passage only once.
 4. Each bucket's suffixes are sorted, and the LPF array tells which windows have an earlier copy.
 5. A document gets back which of its windows are new. Its other windows of step 3 are repeats.
 
@@ -71,8 +71,8 @@ def remove_repeats(
     ``keep_first``, the copy with the least ``doc_id`` and offset is not a repeat. With ``whole_characters``,
     spans shrink so that they split no character, and ``kept`` is valid UTF-8.
 
-    A null or short text has no spans, and null keeps no bytes. A text of any length is searched whole.
-    Ids are settled by ``one_row_per_id``. Other columns pass through unless named like an added one.
+    A null or short text has no spans, and null keeps no bytes. A text of any length is searched whole, and an empty
+    table stays empty. Ids are settled by ``one_row_per_id``. Other columns pass through unless named like an added one.
     """
     docs = one_row_per_id(docs)
     texts = docs.select("doc_id", "text")
@@ -85,10 +85,10 @@ def remove_repeats(
 
     located = texts.join(suspects.hint("shuffle_hash"), "doc_id")
     cut = located.mapInArrow(partial(_cut_pieces, length=min_bytes), from_arrow_schema(_CUT_PIECES))
-    folded = cut.repartition("anchor").groupBy("anchor", "piece")
+    folded = cut.groupBy("anchor", "piece")
     folded = folded.agg(F.min(F.struct("doc_id", "start")).alias("first"), F.sum("copies").alias("copies"))
-    in_buckets = folded.select("anchor", "piece", "first.*", "copies").sortWithinPartitions("anchor")
-    new = in_buckets.mapInArrow(
+    in_buckets = folded.select("anchor", "piece", "first.*", "copies").repartition("anchor")
+    new = in_buckets.sortWithinPartitions("anchor").mapInArrow(
         partial(_new_windows, length=min_bytes, keep_first=keep_first), "doc_id long, start long, windows long"
     )
     new = new.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("new"))
