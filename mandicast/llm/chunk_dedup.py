@@ -44,8 +44,8 @@ def remove_repeated_chunks(
     The first copy of a chunk has the least ``doc_id`` and offset. ``n_shared`` counts the bytes in runs of chunks that
     have a copy, first ones included. Only runs of ``min_run_bytes`` count, and no chunk splits a character.
 
-    So a short or empty text is kept whole, and null stays null. A text of any length is chunked whole. Ids are
-    settled by ``one_row_per_id``. Other columns pass through unless named like an added one.
+    So a short or empty text is kept whole, and null stays null. A text of any length is chunked whole, and an empty
+    table stays empty. Ids are settled by ``one_row_per_id``. Other columns pass through unless named like an added one.
     """
     docs = one_row_per_id(docs)
     digests = chunks(docs, min_bytes, max_bytes).groupBy("digest_high", "digest_low")

@@ -50,8 +50,9 @@ def find_contamination(
     a window is hit. A benchmark that needs more than ``automaton_bytes`` gets further automata, at one more scan each.
 
     A null or empty text has no words and is clean; as an item it has no window. A text of any length is
-    scanned whole. A repeated item counts once, and one without an id hits words but isn't listed. Document
-    ids are settled by ``one_row_per_id``. Other columns pass through unless named like an added one.
+    scanned whole. A repeated item counts once, and one without an id hits words but isn't listed. An empty
+    benchmark leaves all clean, and no documents give no rows. Their ids are settled by ``one_row_per_id``. Other
+    columns pass through unless named like an added one.
     """
     docs, passages = one_row_per_id(docs), checkpointed(_passages(benchmark, fields, window_words))
     (size,) = passages.agg(F.sum(_memory(window_words))).first()

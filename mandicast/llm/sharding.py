@@ -84,7 +84,7 @@ def assign_shards(rows: DataFrame, tree: Branch, key: str = "doc_id") -> DataFra
 
     Slots are counted over ranges of all shards at once, so no shard passes through a single task. Only the
     key matters, whatever the texts are. Rows with a repeated or null key are all kept, in one shard and in
-    slots of their own. Other columns pass through unless named like an added one.
+    slots of their own. An empty table stays empty. Other columns pass through unless named like an added one.
     """
     given = F.struct(*other_columns(rows, "shard", "slot")).alias("given")
     placed = rows.select(given, F.col(key).alias("key"), shard_of(key, tree).alias("shard"))

@@ -1,9 +1,11 @@
+import math
 import zlib
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
+import xxhash
 
 from mandicast.llm import queries
 from mandicast.llm.sharding import Branch, Place, assign_shards, even_tree, shard_of, write_shards
@@ -31,6 +33,26 @@ def assert_gapless(rows):
     ]
 
 
+def brute_force(key, node, time=0.0):
+    """The time and number of the first shard that a key reaches, found by visiting every place of the tree."""
+    if isinstance(node, Place):
+        return (math.inf, 0) if node.shard is None else (time, node.shard)
+
+    def draw(child):
+        mixed = (xxhash.xxh64_intdigest(str(key), 42) ^ xxhash.xxh64_intdigest(child.name)) + 0x9E3779B97F4A7C15
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            mixed = (mixed % 2**64 ^ mixed % 2**64 >> shift) * factor
+        return -math.log(((mixed >> 12) + 0.5) / 2**52) / child.weight
+
+    draws = list(map(draw, node.children))
+    return min(brute_force(key, child, time + own - min(draws)) for child, own in zip(node.children, draws))
+
+
+def test_the_query_equals_a_plain_descent_of_the_tree(spark, small_dir):
+    for doc_id, row in by_id(queries.hash_tree_shards(spark, small_dir)).items():
+        assert (row.shard, row.grown_shard) == tuple(brute_force(doc_id, even_tree(count))[1] for count in (24, 25))
+
+
 def test_one_more_shard_takes_its_share_and_only_into_itself(spark):
     grown = placements(spark, *(even_tree(count) for count in range(1, 27)))
     for count, (before, after) in enumerate(zip(grown, grown[1:]), 1):
