@@ -114,14 +114,29 @@ def test_tracked_predictions_use_only_what_was_known_and_never_change(
         assert row["direction_hit"] == (row["predicted_change"] * row["actual_change"] > 0)
 
 
-def test_nothing_is_learned_from_the_last_97_days(spark, sample_dir, trained, output_dir):
+def test_nothing_is_learned_from_test_rows_or_labels_that_cross_a_split(spark, sample_dir, trained, output_dir):
     folder, predictions = trained
     rows = with_time_split(gold.read_snapshot(Warehouse(spark, folder)))
-    spoiled = rows.withColumn(LABEL, F.col(LABEL) + F.when(F.col("age_days") < 97, 9.0).otherwise(0.0))
+    spoiled = rows.withColumn(LABEL, F.col(LABEL) + F.expr("if(usable AND split != 'test', 0, 9)"))
     gold.store_snapshot(Warehouse(spark, output_dir), spoiled, "v1", {})
     retrained = rows_of(model.train_price_model(spark, sample_dir, output_dir))
-    before, after = (fmean(row["predicted_change"] for row in each) for each in (predictions, retrained))
-    assert after == pytest.approx(before, abs=0.005)
+    before, after = (sorted(row["predicted_change"] for row in each) for each in (predictions, retrained))
+    assert after == before
+
+
+def test_fits_agree_under_any_partitioning_and_validation_only_picks_the_number_of_trees(spark, trained):
+    rows = with_time_split(gold.read_snapshot(Warehouse(spark, trained[0]))).where("usable")
+    train, validation = (rows.where(F.col("split") == split) for split in ("train", "validation"))
+
+    def trees(*sides):
+        return [tree.toDebugString.partition("\n")[2] for tree in forecasting.fit(sides[0], validation=sides[1]).trees]
+
+    grown = trees(train, validation)
+    assert grown == trees(train.repartition(5).sortWithinPartitions(F.desc("price_t")), validation.coalesce(1))
+    assert 1 < len(grown) < forecasting.Settings().trees
+    assert {row["n_trees"] for row in json_rows(trained[0], "models", "v1", inside="metrics")} == {len(grown)}
+    misled = trees(train, validation.withColumn(LABEL, -F.col(LABEL)))
+    assert len(misled) < len(grown) and misled == grown[: len(misled)]
 
 
 def test_tuning_picks_the_best_settings_for_later_training(spark, sample_dir, trained, split_rows):
