@@ -134,11 +134,10 @@ def fill_by_source(modal: DataFrame, trades: DataFrame, futures: DataFrame) -> D
         .withColumn("next_day", next_day)
         .withColumnRenamed("date_utc", "spot_day")
     )
-    # The summary of the futures is smaller still, and inherits their mark for broadcast.
-    futures = broadcast_if_small(futures.select("crop_id", "date_utc", "price_value"))
-    quoted = futures.groupBy("crop_id").agg(
-        F.min("date_utc").alias("first_quote"), F.max("date_utc").alias("last_quote")
-    )
+    crop = Window.partitionBy("crop_id")
+    ends = {"first_quote": F.min("date_utc").over(crop), "last_quote": F.max("date_utc").over(crop)}
+    futures = broadcast_if_small(futures.select("crop_id", "date_utc", "price_value").withColumns(ends))
+    quoted = futures.where("date_utc = first_quote").select("crop_id", *ends)
     gap = date_spine(
         F.greatest(F.date_add("spot_day", 1), "first_quote"),
         F.least(F.date_sub("next_day", 1), "last_quote"),
@@ -153,7 +152,7 @@ def fill_by_source(modal: DataFrame, trades: DataFrame, futures: DataFrame) -> D
     return (
         spot.join(quoted, "crop_id", "left")
         .withColumn("date_utc", F.explode(days))
-        .join(futures, ["crop_id", "date_utc"], "left")
+        .join(futures.drop(*ends), ["crop_id", "date_utc"], "left")
         .select(*CROP_DAY, value.alias("price_value"), source.alias("price_source"))
         .dropna(subset="price_value")
     )

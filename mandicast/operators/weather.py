@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from mandicast.feeds import WEATHER_MEASURES
 from mandicast.functions.dates import days_in_month, month_start
-from mandicast.operators.frames import skew_join
-from mandicast.session import broadcast_if_small
+from mandicast.session import broadcast_if_small, concurrently, counted_for_join
 
 WIND_DIRECTION = "wind_direction_10m_dominant"
 SILVER_MEASURES = (*WEATHER_MEASURES[:14], "precip_mm", "precip_alt_mm")
 
 KMH_PER_MS = 3.6
 LONGEST_FILLED_GAP_DAYS = 2
+# A market with more weather points than this is crowded.
+CROWD_POINTS = 100
 GOOD, IMPUTED, LOW_COVERAGE = 0, 1, 2
 
 # What a day's weather can be, in standard units, by the start of the measure's name.
@@ -52,16 +53,23 @@ def merge_by_market(readings: DataFrame, places: DataFrame) -> DataFrame:
     Directions wrap around and have no median, so they take the lowest most frequent value. ``measured``
     has a bit for each measure that has a value. Gaps are found from that alone, so Spark can skip the
     measures that a job never reads. Reads ``places`` several times, so pass them checkpointed.
+
+    A market's few values are simply listed and sorted. Only one with a crowd of points takes the costlier
+    aggregates, which count equal values before the shuffle.
     """
-    measured = " | ".join(f"if({name} IS NULL, 0, {bit})" for name, bit in _BITS.items())
-    converted = in_standard_units(readings).withColumn("measured", F.expr(measured))
-    crowds = places.groupBy("market_id").agg((F.count("*") > 2).alias("is_crowded"))
-    points = skew_join(places.select("lat", "lon", "market_id"), crowds, ["market_id"])
-    mapped = converted.join(broadcast_if_small(points), ["lat", "lon"])
-    # Most markets have one or two points. Their median is the mean, which costs far less.
-    of_few = _merge(mapped.where("NOT is_crowded"), "avg({})", "min({})")
-    of_many = _merge(mapped.where("is_crowded"), "median({})", "mode({}, true)")
-    return of_few.unionByName(of_many)
+    bits = " | ".join(f"if({name} IS NULL, 0, {bit})" for name, bit in _BITS.items())
+    converted = in_standard_units(readings).withColumn("measured", F.expr(bits))
+    crowds = places.groupBy("market_id").count().where(F.col("count") > CROWD_POINTS).select("market_id")
+    points, (crowds, any_crowd) = concurrently(
+        readings.sparkSession,
+        lambda: broadcast_if_small(places.select("lat", "lon", "market_id")),
+        lambda: counted_for_join(crowds),
+    )
+    mapped = converted.join(points, ["lat", "lon"])
+    if not any_crowd:
+        return _merge_lists(mapped)
+    ordinary, crowded = (mapped.join(crowds, "market_id", how) for how in ("left_anti", "left_semi"))
+    return _merge_lists(ordinary).unionByName(_merge(crowded, "median({})", "mode({}, true)"))
 
 
 def clean_weather(merged: DataFrame, longest_gap: int = LONGEST_FILLED_GAP_DAYS) -> DataFrame:
@@ -118,11 +126,22 @@ def with_weather_quality(filled: DataFrame) -> DataFrame:
     return filled.withColumns({"quality_flag": flag.cast("smallint"), "is_outlier": is_outlier})
 
 
+def _merge_lists(mapped: DataFrame) -> DataFrame:
+    """One shuffle by market serves this and the windows that follow."""
+    lists = _merge(mapped.repartition("market_id"), "sort_array(collect_list({}))", "collect_list({})")
+    middle = "get({0}, int((size({0}) - 1) DIV 2)) / 2 + get({0}, int(size({0}) DIV 2)) / 2"
+    most_frequent = "array_min(transform({0}, value -> struct(size(array_remove({0}, value)), value))).value"
+    return lists.withColumns(_per_measure(middle, most_frequent))
+
+
+def _per_measure(middle: str, most_frequent: str) -> dict[str, Column]:
+    return {name: F.expr((most_frequent if name == WIND_DIRECTION else middle).format(name)) for name in SILVER_MEASURES}
+
+
 def _merge(mapped: DataFrame, middle: str, most_frequent: str) -> DataFrame:
     """Merge each market's readings, given the SQL for a middle and a most frequent value."""
-    merged = {name: (most_frequent if name == WIND_DIRECTION else middle).format(name) for name in SILVER_MEASURES}
     return mapped.groupBy("market_id", "date_utc").agg(
-        *(F.expr(f"{value} AS {name}") for name, value in merged.items()),
+        *(value.alias(name) for name, value in _per_measure(middle, most_frequent).items()),
         F.count("*").alias("n_readings"),
         F.sort_array(F.collect_set("file_path")).alias("upstream_files"),
         F.bit_or("measured").alias("measured"),

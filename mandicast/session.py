@@ -90,7 +90,8 @@ def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and measure ``rows``, and mark them for broadcast only if they prove small enough.
 
-    Left to itself, Spark learns their size only after it has begun to shuffle a join's other side.
+    Left to itself, Spark learns their size only after it has begun to shuffle a join's other side, and might
+    broadcast them on a wrong estimate. So larger ones are marked for a sort-merge join, which can spill.
     """
     return counted_for_join(rows)[0]
 
@@ -98,7 +99,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def counted_for_join(rows: DataFrame) -> tuple[DataFrame, int]:
     """The result of ``broadcast_if_small``, and its number of rows."""
     rows, size = measured(rows, rows_in=F.count("*"), bytes_in=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return F.broadcast(rows) if (size["bytes_in"] or 0) <= LARGEST_BROADCAST_BYTES else rows, size["rows_in"]
+    return rows.hint("broadcast" if (size["bytes_in"] or 0) <= LARGEST_BROADCAST_BYTES else "merge"), size["rows_in"]
 
 
 def estimated_bytes(rows: DataFrame) -> int:

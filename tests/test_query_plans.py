@@ -61,8 +61,8 @@ def test_history_costs_one_shuffle_and_one_sort(plan_of):
 
 
 def test_features_compute_only_the_two_medians_that_they_read(plan_of):
-    functions = [line for line in plan_of(gold.market_weather_features).splitlines() if "partial_percentile" in line]
-    assert "".join(functions).count("partial_percentile") == 2
+    functions = [line for line in plan_of(gold.market_weather_features).splitlines() if "partial_collect_list" in line]
+    assert "".join(functions).count("partial_collect_list") == 2
 
 
 def test_scans_are_pruned_and_filtered(plan_of):
