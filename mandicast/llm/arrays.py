@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -12,6 +14,7 @@ import pyarrow.compute as pc
 
 # Work arrays are many times the size of their text, so batches are taken this many bytes at a time.
 BLOCK_BYTES = 2**20
+_RELEASE_BYTES = 2**22
 
 # Digits, letters and all bytes of non-ASCII characters make up words. A-Z become a-z, all else a space.
 WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
@@ -63,9 +66,22 @@ def blocks(bounds: np.ndarray, size: int) -> list[slice]:
     return [slice(*ends) for ends in pairwise(run_bounds(bounds[:-1] // size).tolist())]
 
 
-def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> list[slice]:
-    """Slices of ``texts`` of about ``size`` bytes."""
-    return blocks(utf8(texts)[1], size)
+def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Slices of ``texts`` of about ``size`` bytes. Memory is released before the first and after every few."""
+    for number, block in enumerate(blocks(utf8(texts)[1], size)):
+        if number * size % _RELEASE_BYTES < size:
+            release_memory()
+        yield block
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A Python worker serves many stages. Arrow's allocator and that of C would each keep the most they ever held.
+    """
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError):
+        ctypes.pythonapi.malloc_trim(0)
 
 
 def run_bounds(*columns: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mandicast.llm.arrays import blocks, bounds_of
+from mandicast.llm.arrays import blocks, bounds_of, release_memory
 from mandicast.llm.cross_parsing import CrossParser, Lanes, packed_automaton
 from mandicast.llm.frames import keeping_columns, other_columns, per_text, with_fields
 from mandicast.session import broadcast_if_small, checkpointed, spread
@@ -114,7 +114,9 @@ def _letters(texts: pa.Array, is_letter: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _build_automata(samples: pa.Array) -> list:
     points, bounds = _letters(samples, _letter_table())
-    return list(zip(*((len(own), *packed_automaton(own.tolist())) for own in np.split(points, bounds[1:-1]))))
+    automata = [(len(own), *packed_automaton(own.tolist())) for own in np.split(points, bounds[1:-1])]
+    release_memory()
+    return list(zip(*automata))
 
 
 def _bits(lanes: Lanes, language: dict) -> np.ndarray:
