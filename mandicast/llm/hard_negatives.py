@@ -41,7 +41,7 @@ def mine_hard_negatives(
     Both inputs have a ``vec_id``, an integer ``label`` and an integer array ``vector``. A score is the inner product
     with the anchor. Its ``positives`` are the best other candidates with its label. Each gets the best ``negatives``
     of the other labels within its window, ranked from 1. Ties go to the smaller id. A positive that scores below
-    zero has an empty window, and one without a negative gives no row. The candidates' blocks stay in the new ``folder``.
+    zero has an empty window, and one without a negative gives no row. The blocks stay in the new ``folder``.
 
     A row takes no part if its label or vector is null or the vector holds a null, nor does a pair whose score doesn't
     fit 64 bits. A short vector counts as padded with zeros. An empty input gives no rows. Rows without an id are left

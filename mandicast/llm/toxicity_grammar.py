@@ -130,7 +130,7 @@ def _negation(state: tuple[float, bool], symbol: int) -> tuple[tuple[float, bool
     """Strikes out what is denied: "you are not stupid", "I don't want to hurt you".
 
     A denied opinion is denied up to the next pause: "I don't think that you are an idiot". Otherwise no denial
-    covers name-calling: "no you idiot". The state is how many words are left to deny, and if someone was just addressed.
+    covers name-calling: "no you idiot". The state is the words left to deny, and if someone was just addressed.
     """
     left, addressed = state
     is_name_calling = addressed and symbol == INSULT and left < math.inf

@@ -48,7 +48,7 @@ def test_the_merge_skips_most_of_a_long_list():
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from("abcd"), max_size=25).map(" ".join), min_size=2, max_size=9), st.integers(1, 9))
+@given(st.lists(st.lists(st.sampled_from("abcd"), max_size=25).map(" ".join), min_size=2), st.integers(1, 9))
 def test_a_search_gives_exact_overlaps(texts, least):
     *others, query = (shingle_set(text, 2) for text in texts)
     found = InvertedLists(word_sets(pa.array(texts), 2)).search(len(others), least, list(range(len(others))))

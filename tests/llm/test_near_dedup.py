@@ -99,8 +99,8 @@ def variants(count):
 
 @pytest.mark.parametrize("count", [500, 2000])
 def test_a_tile_verifies_about_one_pair_per_text(monkeypatch, count):
-    verified = []
-    monkeypatch.setattr(near_dedup, "probability_jaccard", lambda *pair: verified.append(1) or probability_jaccard(*pair))
+    verified, exact = [], probability_jaccard
+    monkeypatch.setattr(near_dedup, "probability_jaccard", lambda *pair: verified.append(1) or exact(*pair))
     tile = linking.Tile(shingles(pa.array(variants(count)), 5), np.arange(count), np.arange(count))
     near_dedup.verify_candidates(tile, (32, 5), 0.8)
     assert count / 5 < len(verified) < count
