@@ -48,7 +48,8 @@ def whole_months(intervals: DataFrame) -> DataFrame:
 def merged(intervals: DataFrame) -> DataFrame:
     """The same days as the fewest intervals. A key first shrinks to one row per start, so the calendar bounds it."""
     key = [name for name in intervals.columns if name not in ENDS]
-    starts = intervals.where("first_day <= last_day").groupBy(*key, "first_day").agg(F.max("last_day").alias("last_day"))
+    filled = intervals.where("first_day <= last_day")
+    starts = filled.groupBy(*key, "first_day").agg(F.max("last_day").alias("last_day"))
     in_order = Window.partitionBy(*key).orderBy("first_day")
     covered = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     apart = starts.withColumn("is_apart", F.datediff("first_day", covered) > 1)

@@ -135,7 +135,8 @@ def _merge_lists(mapped: DataFrame) -> DataFrame:
 
 
 def _per_measure(middle: str, most_frequent: str) -> dict[str, Column]:
-    return {name: F.expr((most_frequent if name == WIND_DIRECTION else middle).format(name)) for name in SILVER_MEASURES}
+    forms = dict.fromkeys(SILVER_MEASURES, middle) | {WIND_DIRECTION: most_frequent}
+    return {name: F.expr(form.format(name)) for name, form in forms.items()}
 
 
 def _merge(mapped: DataFrame, middle: str, most_frequent: str) -> DataFrame:

@@ -106,7 +106,8 @@ def write_trade_days(warehouse: Warehouse, chosen: DataFrame) -> None:
     ledger = warehouse.table(TRADE_LEDGER)
     due = newer_than(chosen, ledger.read(), answers.TRADE_DAY_KEY, pages.FETCH_ORDER)
     record = _record(TRADES, "response_id", answers.TRADE_FIELDS)
-    write_landed(answers.trade_records(due).select(_day_path(TRADES), "record_no", record), warehouse.root, ["record_no"])
+    lines = answers.trade_records(due).select(_day_path(TRADES), "record_no", record)
+    write_landed(lines, warehouse.root, ["record_no"])
     ledger.append(due)
 
 

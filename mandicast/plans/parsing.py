@@ -74,10 +74,11 @@ def parse_files(
     if FUTURES in with_files:
         steps.append(partial(_load_futures_reports, warehouse, pending, futures_headers, run_id))
 
+    stamp = {"parse_run_id": F.lit(run_id)}
     if results := concurrently(warehouse.spark, *steps):
-        warehouse.table(layers.BRONZE_FILE_STATUS).append(union_batches(results).withColumn("parse_run_id", F.lit(run_id)))
+        warehouse.table(layers.BRONZE_FILE_STATUS).append(union_batches(results).withColumns(stamp))
     if reopened:
-        warehouse.table(layers.BRONZE_APPLIED_TOMBSTONES).append(tombstones.withColumn("parse_run_id", F.lit(run_id)))
+        warehouse.table(layers.BRONZE_APPLIED_TOMBSTONES).append(tombstones.withColumns(stamp))
     if WEATHER.name in feeds:
         _publish_weather(warehouse)
     _write_manifest(warehouse, run_id, STAGE)
@@ -276,7 +277,8 @@ def _unapplied_tombstones(warehouse: Warehouse, feeds: Sequence[str]) -> tuple[D
         months = log.partitions_between(days) if ids.join(parsed, "file_id", "left_anti").isEmpty() else None
         return checkpointed(log.read(months).join(ids, "file_id", "left_semi"))
 
-    return due, dict(zip(found["feeds"], concurrently(warehouse.spark, *(partial(records_of, f) for f in found["feeds"]))))
+    stored = concurrently(warehouse.spark, *(partial(records_of, feed) for feed in found["feeds"]))
+    return due, dict(zip(found["feeds"], stored))
 
 
 def _publish_weather(warehouse: Warehouse) -> None:

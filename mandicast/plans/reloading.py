@@ -76,9 +76,8 @@ def reconcile_landed_days(
     missing = plan_feed_backfill(spark, volume, plan_start, plan_end).where(F.col("feed") == TRADES.name).selectExpr(
         "feed", "target_path AS file_path", "file_day", "'missing' AS day_status", "0L AS n_records"
     )
-    collector, day_path = (
-        F.regexp_extract("file_path", f"^{LANDING_ROOT}[^/]+/{landing.COLLECTOR_PREFIX}?([^/]*)/(.*)", part) for part in (1, 2)
-    )
+    layout = f"^{LANDING_ROOT}[^/]+/{landing.COLLECTOR_PREFIX}?([^/]*)/(.*)"
+    collector, day_path = (F.regexp_extract("file_path", layout, part) for part in (1, 2))
     return union_batches([*found, missing]).select(
         "feed", collector.try_cast("bigint").alias("collector_id"), "file_day", day_path.alias("day_path"),
         "day_status", "n_records", "max_modal_price",

@@ -2,7 +2,7 @@
 
 The registry keeps every file with its payload. A *sighting* says what a path held when it was opened, and a
 *tombstone* that no path holds a registered file any more, or that one does again. Both tables only grow, and the last
-row of a path or file counts. A file that merely disappears from the volume still stands, so old downloads can be purged.
+row of a path or file counts. A file that merely leaves the volume still stands, so old downloads can be purged.
 """
 
 from __future__ import annotations

@@ -16,6 +16,8 @@ from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from posixpath import dirname
+from threading import Lock
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -33,6 +35,8 @@ from mandicast.sources.volume import LandingVolume
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PERIOD = ("first_day", "last_day")
+# Spark refuses a source that two threads register at once.
+_REGISTERING, _SESSIONS_WITH_SOURCE = Lock(), WeakSet()
 
 
 def read_landing(
@@ -108,7 +112,10 @@ def _source_options(spark: SparkSession, volume: str) -> dict[str, object]:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
     # Spark looks a Python source up in the active session of the calling thread.
     getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
-    spark.dataSource.register(LandingVolume)
+    with _REGISTERING:
+        if spark not in _SESSIONS_WITH_SOURCE:
+            spark.dataSource.register(LandingVolume)
+            _SESSIONS_WITH_SOURCE.add(spark)
     return {"root": qualified_path(spark, volume).rstrip("/"), "tasks": spark.sparkContext.defaultParallelism}
 
 

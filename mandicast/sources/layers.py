@@ -167,7 +167,8 @@ BRONZE_FILE_STATUS = TableSpec(
     "The registry's parse results, kept apart so that recording one rewrites no payload",
     """file_id string NOT NULL, parse_status string NOT NULL, skip_reason string,
     rows_inserted bigint, rows_updated bigint, rows_skipped bigint, rows_rejected bigint,
-    record_days array<date>, is_recovered boolean, parse_run_id string NOT NULL, parsed_at timestamp, feed string NOT NULL""",
+    record_days array<date>, is_recovered boolean, parse_run_id string NOT NULL, parsed_at timestamp,
+    feed string NOT NULL""",
     key=("file_id",),
     partition_by=("feed",),
     defaults={"is_recovered": "false", "parsed_at": WRITE_TIME},

@@ -61,7 +61,8 @@ def tables_from_files(data_dir, folder, archives=False):
     prices = latest(slow_files.parse_price_files(data_dir), "report_id", ("reported_date", *PRICE_MEASURES))
     trades = latest(slow_files.parse_trade_files(data_dir), "trade_id", TRADE_MEASURES)
     weather = latest(slow_files.parse_weather_files(data_dir), "reading_id")
-    quotes = slow_files.load_futures_files(data_dir) + (slow_files.unpack_futures_archives(data_dir) if archives else [])
+    quotes = slow_files.load_futures_files(data_dir)
+    quotes += slow_files.unpack_futures_archives(data_dir) if archives else []
     return write_tables(
         folder,
         markets=table_rows(data_dir, "markets"),

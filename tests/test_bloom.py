@@ -8,7 +8,7 @@ from tests.support import configured
 
 @pytest.fixture
 def tables(spark):
-    return spark.range(200_000).selectExpr("sha1(string(id)) AS key"), spark.range(-50, 200).selectExpr("sha1(string(id)) AS key")
+    return [spark.range(*ends).selectExpr("sha1(string(id)) AS key") for ends in ((0, 200_000), (-50, 200))]
 
 
 def test_rows_that_pass_the_filter_follow_the_batch_and_not_the_table(spark, tables, capsys):

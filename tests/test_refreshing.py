@@ -22,6 +22,7 @@ from tests.stored import partitions_read, partitions_written
 from tests.support import assert_same_rows, at, configured, frame_of, rows_of, stopping_before
 
 CROP_PRICES = "market_id string, crop_id string, date_utc date, price_value double"
+MARKETS = "market_id string, market_name string, state_name string, district_name string, lat double, lon double"
 SILVER_COLUMNS = {
     "prices": (layers.SILVER_PRICES, CROP_PRICES, {"price_id": "id", "price_type": "modal"}),
     "trades": (layers.SILVER_TRADES, CROP_PRICES, {}),
@@ -75,11 +76,12 @@ def test_merged_intervals_hold_the_same_days_and_never_touch(spark):
     rows = [(key, day(first), day(last)) for key, first, last in given] + [(0, None, day(1))]
     found = merged(frame_of(spark, rows, "key int, first_day date, last_day date")).collect()
     held = {(key, day(number)) for key, first, last in given for number in range(first, last + 1)}
-    assert sorted((key, first + timedelta(n)) for key, first, last in found for n in range((last - first).days + 1)) == sorted(held)
+    covered = [(key, first + timedelta(n)) for key, first, last in found for n in range((last - first).days + 1)]
+    assert sorted(covered) == sorted(held)
     assert not held & {(key, last + timedelta(1)) for key, _, last in found}
 
 
-def test_weather_follows_corrections_by_the_interval_and_markets_by_the_market(spark, tmp_path, output_dir, monkeypatch):
+def test_weather_is_computed_only_where_corrections_and_markets_reach(spark, tmp_path, output_dir, monkeypatch):
     warehouse, whole = Warehouse(spark, output_dir), Warehouse(spark, tmp_path / "whole")
     bronze = warehouse.table(layers.BRONZE_WEATHER_ROWS)
     stamps = dict.fromkeys(("file_id", "file_path", "run_id", "record_hash"), "x")
@@ -99,9 +101,8 @@ def test_weather_follows_corrections_by_the_interval_and_markets_by_the_market(s
         standing = readings({key: degrees for key, degrees in temperatures.items() if degrees})
         bronze.replace(bronze.rows_within(standing, days), days, readings(corrections))
         markets = [(name, name, "Goa", None, lat, 75.0) for name, lat in sites.items()]
-        columns = "market_id string, market_name string, state_name string, district_name string, lat double, lon double"
         with partitions_read() as read, partitions_written(output_dir) as written:
-            update_silver(warehouse, from_bronze(warehouse), frame_of(spark, markets, columns))
+            update_silver(warehouse, from_bronze(warehouse), frame_of(spark, markets, MARKETS))
         return read, written["silver_weather_daily"]
 
     history = {(10.0, day(number)): 20.0 + number for number in (*range(20, 31), *range(34, 48), 70, 130)}
@@ -116,7 +117,8 @@ def test_weather_follows_corrections_by_the_interval_and_markets_by_the_market(s
     assert dict(february.groupBy("quality_flag").count().collect()) == {0: 15, 1: 2}
 
     computed = results_of(monkeypatch, silver, "weather_rows")
-    _, written = update({(15.0, date(2025, 2, 2)): 25.0, (15.0, date(2025, 5, 1)): None}, {"moves": 20.01, "goes": 30.0, "new": 35.0})
+    moves = {"moves": 20.01, "goes": 30.0, "new": 35.0}
+    _, written = update({(15.0, date(2025, 2, 2)): 25.0, (15.0, date(2025, 5, 1)): None}, moves)
     assert {row.market_id for row in computed[0].collect()} == {"grows", "moves", "new"}
     assert written == months(2, 3, 5, 7, 8)
     silver.store_silver_weather(whole, bronze.read(), bronze.read(), warehouse.table(layers.RUN_MARKETS).read())
@@ -165,7 +167,8 @@ def test_gold_follows_each_source_even_after_a_stop(spark, output_dir, monkeypat
     update_snapshot(warehouse, "v1", "first")
 
     trades, futures = [("traded", "onion", date(2025, 2, 4), 12.0)], [("wheat", date(2025, 4, 1), 11.0)]
-    set_silver(warehouse, prices=prices, trades=trades, futures=futures, weather=[("rainy", date(2025, 8, 2), None, 3.0)])
+    rain = [("rainy", date(2025, 8, 2), None, 3.0)]
+    set_silver(warehouse, prices=prices, trades=trades, futures=futures, weather=rain)
     with stopping_before("gold_features"):
         update_snapshot(warehouse, "v1", "second", log_changes=True)
     computed = results_of(monkeypatch, features, "gold_rows")
@@ -203,7 +206,7 @@ def test_random_changes_to_bucketed_silver_leave_the_gold_of_a_rebuild(spark, ou
         for counts in ((300, 100, 300, 7000), (25, 10, 2, 12), (10, 25, 2, 12)):
             for name, count in zip(tables, counts):
                 change(name, count)
-            set_silver(warehouse, **{name: [(*key, *values) for key, values in rows.items()] for name, rows in tables.items()})
+            set_silver(warehouse, **{name: [key + rows[key] for key in rows] for name, rows in tables.items()})
             outcome = update_snapshot(warehouse, "v1", "run")
             assert_gold_equals_a_rebuild(warehouse)
     assert outcome["action"] == "updated" and warehouse.table(layers.GOLD_FEATURES).buckets == 3

@@ -8,6 +8,7 @@ import pytest
 from mandicast.plans import end_to_end, monitoring, parsing, registry, reloading
 from mandicast.plans.gold_sql import GOLD_FEATURES
 from mandicast.plans.replacements import replaced_files
+from mandicast.sources.layers import BRONZE_FUTURES_ROWS
 from mandicast.sources.storage import BUCKETS_SETTING, Warehouse
 from tests.brute_force import files as slow_files
 from tests.stored import layer_files
@@ -25,7 +26,8 @@ def trade(crop, price, day=7):
 
 def trade_file(name, month, *trades):
     content = "".join(f"{json.dumps(each)}\n" for each in trades).encode()
-    return {"file_path": f"/landing/trades/c/{name}.jsonl", "modified_at": at(f"2025-{month:02}-01"), "file_bytes": content}
+    path, modified_at = f"/landing/trades/c/{name}.jsonl", at(f"2025-{month:02}-01")
+    return {"file_path": path, "modified_at": modified_at, "file_bytes": content}
 
 
 def trade_answer(response_id, collector_id, day, *trades):
@@ -62,7 +64,8 @@ def loads(tmp_path):
 
 
 def test_rows_follow_a_file_that_shrinks_comes_back_and_is_emptied_despite_stops(spark, tmp_path, output_dir):
-    other, first = trade_file("other", 1, trade("GRAM", 30)), trade_file("day", 2, trade("GRAM", 31), trade("ONION", 9, 8))
+    other = trade_file("other", 1, trade("GRAM", 30))
+    first = trade_file("day", 2, trade("GRAM", 31), trade("ONION", 9, 8))
     shorter, empty = trade_file("day", 3, trade("WHEAT", 20)), trade_file("day", 4)
     steps = [(first, "bronze_file_status", False), (shorter, "bronze_sightings", True)]
     steps += [(first, "bronze_applied_tombstones", True), (empty, "bronze_trade_rows", True)]
@@ -74,8 +77,9 @@ def test_rows_follow_a_file_that_shrinks_comes_back_and_is_emptied_despite_stops
             rows = parsing.parse_trade_files(spark, folder, output_dir)
             assert_same_rows(rows.drop("record_hash"), slow_files.parse_trade_files(folder))
 
-    entries = {row.raw_payload.encode(): row for row in parsing.registered_files(Warehouse(spark, output_dir)).collect()}
-    assert {content for content, row in entries.items() if row.is_replaced} == {first["file_bytes"], shorter["file_bytes"]}
+    registered = parsing.registered_files(Warehouse(spark, output_dir))
+    entries = {row.raw_payload.encode(): row for row in registered.collect()}
+    assert [entries[file["file_bytes"]].is_replaced for file in (other, first, shorter, empty)] == [0, 1, 1, 0]
     assert entries[first["file_bytes"]].replaced_by == entries[b""].file_id
     before = layer_files(output_dir)
     parsing.parse_trade_files(spark, folder, output_dir)
@@ -98,7 +102,7 @@ def test_a_replaced_futures_report_takes_its_rows_along(spark, tmp_path, output_
         folder = write_tables(tmp_path / str(month), landed_files=[trade_file("", month) | report])
         rows = parsing.load_futures_files(spark, folder, output_dir)
     assert [row.ticker_symbol for row in rows.collect()] == ["C"]
-    changed = Warehouse(spark, output_dir).table(parsing.layers.BRONZE_FUTURES_ROWS).changes.since(1)
+    changed = Warehouse(spark, output_dir).table(BRONZE_FUTURES_ROWS).changes.since(1)
     assert {row.date_utc.day for row in changed.collect()} == {7, 8}
 
 

@@ -68,8 +68,8 @@ def test_a_running_stream_takes_each_new_file_once(spark, tmp_path, output_dir,
     names, batches = ["a.jsonl", "deep/er/.hidden.jsonl", "_empty.jsonl"], []
 
     def land(name):
-        backdated = at(f"{2025 - len(batches)}-01-01")
-        return write_volume(tmp_path, [{"file_path": f"/landing/prices/{name}", "modified_at": backdated, "file_bytes": b""}])
+        backdated = {"modified_at": at(f"{2025 - len(batches)}-01-01"), "file_bytes": b""}
+        return write_volume(tmp_path, [backdated | {"file_path": f"/landing/prices/{name}"}])
 
     def register(_warehouse, batch, _run_id, _feeds):
         batches.append([row.file_path.removeprefix("/landing/prices/") for row in batch.collect()])

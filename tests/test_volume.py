@@ -57,7 +57,8 @@ def test_a_month_is_read_without_walking_the_others_and_undated_folders_are_sear
     volume = write_volume(tmp_path, [landed(f"/landing/prices/{folder}/a.jsonl", b"") for folder in wanted + others])
     found = landing.read_landing(spark, volume, "/landing/prices/", start=day, end=day)
     assert {row.file_path for row in found.collect()} == {f"/landing/prices/{folder}/a.jsonl" for folder in wanted}
-    landing.scan_volume(spark, volume).where(f"last_day >= '{day}' AND file_path LIKE '/landing/%'").explain("formatted")
+    filtered = landing.scan_volume(spark, volume).where(f"last_day >= '{day}' AND file_path LIKE '/landing/%'")
+    filtered.explain("formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(last_day.*StringStartsWith", capsys.readouterr().out)
 
     scan = VolumeScan(f"file:{volume}", tasks=2)
