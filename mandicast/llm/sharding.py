@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from mandicast.llm.arrays import exponential, mix
 from mandicast.llm.frames import other_columns, with_running_total
-from mandicast.session import broadcast_if_small
+from mandicast.session import broadcast_if_small, checkpointed
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ def assign_shards(rows: DataFrame, tree: Branch, key: str = "doc_id") -> DataFra
     """
     given = F.struct(*other_columns(rows, "shard", "slot")).alias("given")
     placed = rows.select(given, F.col(key).alias("key"), shard_of(key, tree).alias("shard"))
-    placed = placed.withColumn("tie", F.monotonically_increasing_id())
+    placed = checkpointed(placed.withColumn("tie", F.monotonically_increasing_id()))
     sizes = placed.groupBy("shard").count()
     firsts = with_running_total(sizes, ["shard"], F.col("count"), "first").select("shard", "first")
     numbered = with_running_total(placed, ["shard", "key", "tie"], F.lit(1), "number")
