@@ -30,7 +30,7 @@ from mandicast.operators.reports import PRICE_KEY
 from mandicast.plans.files import read_feeds, read_futures_archives
 from mandicast.plans.incremental import merge_batch
 from mandicast.plans.registry import read_registry, register_files, register_in_two_runs
-from mandicast.plans.replacements import replaced_files, still_standing
+from mandicast.plans.replacements import replaced_files, standing_records, still_standing
 from mandicast.session import broadcast_if_small, checkpointed, concurrently, measured, spread
 from mandicast.sources import layers
 from mandicast.sources.contents import with_digests
@@ -315,7 +315,7 @@ def _parse_json_files(
 
     def store_versions(feed: str) -> DataFrame:
         def derive(logged: DataFrame) -> DataFrame:
-            return bronze_rows.versioned_rows(still_standing(warehouse, logged, [feed]), feed)
+            return bronze_rows.versioned_rows(standing_records(warehouse, logged, feed), feed)
 
         log, rows = map(warehouse.table, FEED_TABLES[feed])
         typed = bronze_rows.typed_records(accepted, feed, by_fetch_time)

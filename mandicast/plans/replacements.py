@@ -3,6 +3,8 @@
 The registry keeps every file with its payload. A *sighting* says what a path held when it was opened, and a
 *tombstone* that no path holds a registered file any more, or that one does again. Both tables only grow, and the last
 row of a path or file counts. A file that merely leaves the volume still stands, so old downloads can be purged.
+
+Content that comes back is a new delivery, and counts from then on. A file that is only touched keeps its time.
 """
 
 from __future__ import annotations
@@ -41,8 +43,9 @@ def record_replacements(
     """Give a tombstone to each registry entry whose standing has changed, given all paths that may hold it now."""
     table, identity = warehouse.table(BRONZE_TOMBSTONES), ["feed", "checksum"]
     last = _last_tombstones(probably_matching(table.read(feed_partitions(feeds)), entries, "file_id"))
+    held = holders.groupBy(*identity).agg(F.min_by("modified_at", "file_path").alias("returned_at"))
     standing = (
-        entries.join(holders.select(*identity, F.lit(True).alias("is_held")).distinct(), identity, "left")
+        entries.join(held.withColumn("is_held", F.lit(True)), identity, "left")
         .join(holders.selectExpr("file_path", "file_id AS successor"), "file_path", "left")
         .join(last.selectExpr("file_id", "is_replaced AS was_replaced", "tombstone_no"), "file_id", "left")
         .withColumn("is_replaced", F.col("is_held").isNull())
@@ -73,5 +76,16 @@ def still_standing(warehouse: Warehouse, rows: DataFrame, feeds: Sequence[str] =
     return rows.join(replaced, "file_id", "left_anti").select(*rows.columns)
 
 
+def standing_records(warehouse: Warehouse, records: DataFrame, feed: str) -> DataFrame:
+    """The logged records that still stand. Those of a file that came back landed then, unless they name their fetch."""
+    table = warehouse.table(BRONZE_TOMBSTONES)
+    if not table.exists():
+        return records
+    last = _last_tombstones(table.read(feed_partitions([feed]))).select("file_id", "is_replaced", "returned_at")
+    standing = records.join(broadcast_if_small(last), "file_id", "left").where("is_replaced IS NOT TRUE")
+    landed_at = F.coalesce(F.when(F.col("fetch_id").isNull(), F.col("returned_at")), "landed_at")
+    return standing.withColumn("landed_at", landed_at).select(*records.columns)
+
+
 def _last_tombstones(tombstones: DataFrame) -> DataFrame:
     return last_by(tombstones, ["file_id"], ["tombstone_no"])

@@ -86,6 +86,16 @@ def test_rows_follow_a_file_that_shrinks_comes_back_and_is_emptied_despite_stops
     assert layer_files(output_dir) == before
 
 
+def test_content_that_comes_back_counts_from_its_return(spark, tmp_path, output_dir):
+    other = trade_file("other", 3, trade("GRAM", 30))
+    for month, price in ((1, 31), (2, 32), (4, 31)):
+        landed = [other, trade_file("day", month, trade("GRAM", price))]
+        folder = write_tables(tmp_path / str(month), landed_files=landed)
+        rows = parsing.parse_trade_files(spark, folder, output_dir)
+    assert rows.where("is_latest").first().modal_price == 31
+    assert_same_rows(rows.drop("record_hash"), slow_files.parse_trade_files(folder))
+
+
 def test_a_file_known_by_its_content_stands_while_any_path_holds_it(spark, tmp_path, output_dir):
     def replaced_after(*prices):
         landed = [trade_file(f"copy{n}", price, trade("GRAM", price)) for n, price in enumerate(prices)]
