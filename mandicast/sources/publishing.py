@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterable
 
 from mandicast.sources.filesystem import qualified_path
@@ -11,8 +12,7 @@ from mandicast.sources.storage import Table, Warehouse
 
 def publish_tables(warehouse: Warehouse, stored: Iterable[Table], database: str | None = None) -> str:
     """Define external tables with their present partitions. Returns the database, by default the warehouse's own."""
-    spark = warehouse.spark
-    database = database or f"mandicast_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]}"
+    spark, database = warehouse.spark, database or _own_database(warehouse)
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :root",
         args={"database": database, "root": qualified_path(spark, warehouse.root)},
@@ -20,6 +20,8 @@ def publish_tables(warehouse: Warehouse, stored: Iterable[Table], database: str
     for table in stored:
         spec = table.spec
         named = {"name": f"{database}.{spec.name}"}
+        if _is_outdated(warehouse, table, database):
+            spark.sql("DROP TABLE IDENTIFIER(:name)", args=named)
         partitioning = f"PARTITIONED BY ({', '.join(table.levels)})" if table.levels else ""
         hidden = "".join(f", {level} int" for level in table.levels if level not in spec.partition_by)
         spark.sql(
@@ -32,6 +34,13 @@ def publish_tables(warehouse: Warehouse, stored: Iterable[Table], database: str
     return database
 
 
+def republish_tables(warehouse: Warehouse, stored: Iterable[Table], database: str | None = None) -> None:
+    """Point those of the tables that the database knows at their newest generation."""
+    database = database or _own_database(warehouse)
+    if outdated := [table for table in stored if _is_outdated(warehouse, table, database)]:
+        publish_tables(warehouse, outdated, database)
+
+
 def publish_view(warehouse: Warehouse, table: Table, columns: Iterable[str], name: str | None = None) -> str:
     """Define a lasting view of some columns of a table, and return its name. By default it lies beside the table."""
     table.create()
@@ -40,3 +49,17 @@ def publish_view(warehouse: Warehouse, table: Table, columns: Iterable[str], nam
     quoted = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
     warehouse.spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT {', '.join(columns)} FROM {source}")
     return name
+
+
+def _own_database(warehouse: Warehouse) -> str:
+    return f"mandicast_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]}"
+
+
+def _is_outdated(warehouse: Warehouse, table: Table, database: str) -> bool:
+    """Whether the catalog knows an earlier generation of the table. Being external, its files outlast that entry."""
+    spark, name = warehouse.spark, f"{database}.{table.spec.name}"
+    if table.path == warehouse.path(table.spec.name) or not spark.catalog.tableExists(name):
+        return False
+    about = json.loads(spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name}).first()[0])
+    known, current, root = (qualified_path(spark, path) for path in (about["location"], table.path, warehouse.root))
+    return about["type"] == "EXTERNAL" and known.startswith(f"{root}/") and known != current

@@ -4,7 +4,8 @@ Files can't be updated in place, so every write here is one that may safely be r
 is missing, or rewrite whole partitions. A table expects one writer at a time.
 
 The partitions of a large table are split further into *buckets* by a hash of the place, so that a correction reads and
-rewrites only a part of its day or month. A table keeps the number of buckets that it was created with.
+rewrites only a part of its day or month. A table keeps its number of buckets until it is copied to a new *generation*:
+a folder whose tables all take the place of their originals at once, when it is marked as complete.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
@@ -46,6 +48,7 @@ BUCKETS_SETTING = "spark.mandicast.buckets"
 SHUFFLE_PARTITIONS_PER_BUCKET = 256
 
 _BUCKET, _BUCKETS_MARK = "bucket", "_buckets-"
+_GENERATIONS, _COMPLETE_MARK, _ORIGINALS = "generations", "_COMPLETE", "_originals"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -80,10 +83,11 @@ class TableSpec:
 class Table:
     """One stored table."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, feed_folder: str) -> None:
         self.spark = spark
         self.path = path
         self.spec = spec
+        self._feed_folder = feed_folder
 
     @cached_property
     def buckets(self) -> int:
@@ -105,7 +109,7 @@ class Table:
     def changes(self) -> ChangeFeed:
         """The table's change feed."""
         nothing = no_rows(self.spark, self.spec.schema).selectExpr(*self.spec.change_key)
-        return ChangeFeed(self.spark, f"{dirname(self.path)}/changes/{basename(self.path)}", nothing)
+        return ChangeFeed(self.spark, self._feed_folder, nothing)
 
     def exists(self) -> bool:
         """Whether the table was ever created or written."""
@@ -199,9 +203,28 @@ class Table:
             nothing.write.format(self.spec.file_format).mode("overwrite").save(folder)
 
     def fingerprint(self, within: str = "", *facts: object) -> str:
-        """A name that stays the same only while the files of that partition do, and the facts are equal."""
-        files = paths_checksum(self.spark, f"{self.path}/{self._file_pattern(within)}")
-        return hashlib.sha256(repr((files, within, facts)).encode()).hexdigest()
+        """A name that stays the same only while nothing is written to that partition, and the facts are equal."""
+        return name_for(self._content_name(within), facts)
+
+    def copy_to(self, generation: str, buckets: int) -> Table:
+        """Write all rows anew in that many buckets. The copy continues this table's change feed and fingerprints."""
+        copy = Table(self.spark, f"{generation}/{self.spec.name}", self.spec, self._feed_folder)
+        copy.buckets = buckets if self.spec.bucket_by else 1
+        copy.create()
+        copy._write(self.read(), "append")
+        outer_level = self.spec.partition_by[:-1]
+        snapshots = matching_paths(self.spark, f"{self.path}/{outer_level[0]}=*") if outer_level else ()
+        for within in (*WHOLE_TABLE, *map(basename, snapshots)):
+            make_folder(self.spark, f"{copy.path}/{_ORIGINALS}/{copy._files_name(within)}/{self._content_name(within)}")
+        return copy
+
+    def _content_name(self, within: str) -> str:
+        """The name of a partition's files, or of those that they are a copy of."""
+        name = self._files_name(within)
+        return next(map(basename, matching_paths(self.spark, f"{self.path}/{_ORIGINALS}/{name}/*")), name)
+
+    def _files_name(self, within: str) -> str:
+        return name_for(paths_checksum(self.spark, f"{self.path}/{self._file_pattern(within)}"), within)
 
     def _files(self, partitions: Partitions) -> set[str]:
         patterns = ",".join(map(self._file_pattern, partitions))
@@ -262,7 +285,18 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table of that definition in this warehouse, whether or not it exists yet."""
-        return Table(self.spark, self.path(spec.name), spec)
+        found = matching_paths(self.spark, f"{self.path(_GENERATIONS)}/*/{{{_COMPLETE_MARK},{spec.name}}}")
+        complete = (dirname(path) for path in found if basename(path) == _COMPLETE_MARK)
+        newest = max((basename(each) for each in complete if f"{each}/{spec.name}" in found), default=None)
+        path = self.path(_GENERATIONS, newest, spec.name) if newest else self.path(spec.name)
+        return Table(self.spark, path, spec, self.path("changes", spec.name))
+
+    @contextmanager
+    def new_generation(self) -> Iterator[str]:
+        """A folder for copies of tables, which take the place of their originals if the block ends without an error."""
+        generation = self.new_edition(_GENERATIONS)
+        yield generation
+        make_folder(self.spark, f"{generation}/{_COMPLETE_MARK}")
 
     def new_edition(self, *names: str) -> str:
         """A path below ``names`` that nothing has used yet."""
@@ -324,6 +358,11 @@ def folder_name(name: str) -> str:
     return name
 
 
+def name_for(*facts: object) -> str:
+    """A folder name that is the same exactly when the facts are."""
+    return hashlib.sha256(repr(facts).encode()).hexdigest()
+
+
 def new_run_id() -> str:
     """An id for a run whose caller named none."""
     return f"run-{uuid.uuid4().hex[:12]}"
