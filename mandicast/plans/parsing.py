@@ -23,10 +23,12 @@ from mandicast.feeds import ALL_FEEDS, FUTURES, JSON_FEEDS, PRICES, TRADES, WEAT
 from mandicast.functions.hashing import stable_id
 from mandicast.functions.paths import has_ending
 from mandicast.operators import bronze_rows, files, futures, records
+from mandicast.operators.bloom import probably_matching
 from mandicast.operators.bronze_rows import ROW_COUNTS
 from mandicast.operators.frames import union_batches
 from mandicast.operators.intervals import single_days
 from mandicast.operators.reports import PRICE_KEY
+from mandicast.plans.backlog import Backlog
 from mandicast.plans.files import read_feeds, read_futures_archives
 from mandicast.plans.incremental import merge_batch
 from mandicast.plans.registry import read_registry, register_files, register_in_two_runs
@@ -63,7 +65,8 @@ def parse_files(
 
     ``by_fetch_time`` is for files that the landing jobs wrote, whose records say when they were fetched.
     """
-    (pending, with_files), steps = _pending_files(warehouse, feeds, modified_before), []
+    backlog = Backlog(warehouse, feeds)
+    (pending, with_files), steps = backlog.pending(modified_before), []
     tombstones, reopened = _unapplied_tombstones(warehouse, feeds)
     if json_feeds := [feed for feed in JSON_FEEDS if feed in with_files or feed in reopened]:
         lines = files.registered_lines(pending.where(F.col("feed").isin(*json_feeds)), _CARRIED)
@@ -77,6 +80,8 @@ def parse_files(
     stamp = {"parse_run_id": F.lit(run_id)}
     if results := concurrently(warehouse.spark, *steps):
         warehouse.table(layers.BRONZE_FILE_STATUS).append(union_batches(results).withColumns(stamp))
+    if not modified_before:
+        backlog.settle()
     if reopened:
         warehouse.table(layers.BRONZE_APPLIED_TOMBSTONES).append(tombstones.withColumns(stamp))
     if WEATHER.name in feeds:
@@ -242,23 +247,6 @@ def _record_outcomes(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     )
 
 
-def _pending_files(
-    warehouse: Warehouse, feeds: Sequence[str], modified_before: datetime | None
-) -> tuple[DataFrame, set[str]]:
-    """All parts of the registered files without a status, and their feeds. Ingest runs without any aren't read."""
-    registry, status = warehouse.table(layers.BRONZE_FILES), warehouse.table(layers.BRONZE_FILE_STATUS)
-    partitions = layers.feed_partitions(feeds)
-    parsed = status.read(partitions)
-
-    def unparsed(entries: DataFrame) -> DataFrame:
-        due = entries.where(F.col("modified_at") < modified_before) if modified_before else entries
-        return due.join(parsed, "file_id", "left_anti")
-
-    if status.exists():
-        partitions = registry.partitions_of(unparsed(registry.read(partitions)))
-    return unparsed(registry.read(partitions)), {name.split("/")[0].removeprefix("feed=") for name in partitions}
-
-
 def _unapplied_tombstones(warehouse: Warehouse, feeds: Sequence[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The tombstones that the rows don't reflect yet, and for each feed with any, the stored records of those files."""
     table, partitions = warehouse.table(layers.BRONZE_TOMBSTONES), layers.feed_partitions(feeds)
@@ -311,7 +299,11 @@ def _parse_json_files(
     items = checkpointed(records.with_verdicts(cut)).withColumn("run_id", F.lit(run_id))
     accepted = items.where(F.col("reason").isNull())
     rejected = items.where(F.col("reason").isNotNull()).withColumnRenamed("item_text", "raw_text")
-    quarantine = warehouse.table(layers.BRONZE_QUARANTINE)
+
+    def set_aside() -> None:
+        quarantine = warehouse.table(layers.BRONZE_QUARANTINE)
+        stored = probably_matching(quarantine.read(layers.feed_partitions(feeds)), rejected, "file_id")
+        quarantine.append(rejected.join(stored, list(quarantine.spec.key), "left_anti"))
 
     def store_versions(feed: str) -> DataFrame:
         def derive(logged: DataFrame) -> DataFrame:
@@ -322,11 +314,7 @@ def _parse_json_files(
         cells = merge_batch(typed, log, rows, derive, bronze_rows.id_parts(feed), reopened=reopened.get(feed))
         return rows.read(cells).select("file_id", "version")
 
-    _, *row_versions = concurrently(
-        warehouse.spark,
-        partial(quarantine.append_new, rejected, layers.feed_partitions(feeds)),
-        *(partial(store_versions, feed) for feed in feeds),
-    )
+    _, *row_versions = concurrently(warehouse.spark, set_aside, *(partial(store_versions, feed) for feed in feeds))
     return bronze_rows.parse_results(items, union_batches(row_versions))
 
 

@@ -3,7 +3,12 @@
 import pytest
 
 from mandicast.operators.bloom import matching, probably_matching
-from tests.support import configured
+from mandicast.plans import parsing, registry
+from mandicast.sources.storage import Warehouse
+from tests.brute_force import files as slow_files
+from tests.stored import partitions_read
+from tests.support import assert_same_rows, at, configured, write_tables
+from tests.test_retraction import trade, trade_file
 
 
 @pytest.fixture
@@ -22,3 +27,27 @@ def test_rows_that_pass_the_filter_follow_the_batch_and_not_the_table(spark, tab
 def test_a_crowded_filter_passes_more_but_the_result_stays_exact(tables):
     assert 1000 < probably_matching(*tables, "key", words=16).count() < 50_000
     assert matching(*tables, "key").count() == 200
+
+
+def monthly_files(folder, months):
+    landed = [trade_file(f"month{month}", month, trade("GRAM", month)) for month in range(1, months + 1)]
+    return write_tables(folder / str(months), landed_files=landed)
+
+
+def test_parsing_reads_no_ingest_run_that_it_has_finished(spark, tmp_path, output_dir):
+    parsing.parse_trade_files(spark, monthly_files(tmp_path, 1), output_dir, "first")
+    registry.register_landed_files(spark, monthly_files(tmp_path, 2), output_dir, "second", ["trades"])
+    for run_id, expected in (("second", {"feed=trades/run_id=second"}), ("third", set())):
+        with partitions_read() as read:
+            parsing.parse_files(Warehouse(spark, output_dir), run_id, ["trades"])
+        assert read["bronze_files"] == expected
+
+
+def test_an_ingest_run_is_open_while_it_has_files_that_were_added_or_left_for_later(spark, tmp_path, output_dir):
+    warehouse, folder = Warehouse(spark, output_dir), monthly_files(tmp_path, 3)
+    parsing.parse_trade_files(spark, monthly_files(tmp_path, 1), output_dir, "reused")
+    registry.register_landed_files(spark, folder, output_dir, "reused", ["trades"])
+    parsing.parse_files(warehouse, "some", ["trades"], modified_before=at("2025-02-15"))
+    assert parsing.latest_rows(warehouse, "trades").first().modal_price == 2
+    rows = parsing.parse_trade_files(spark, folder, output_dir)
+    assert_same_rows(rows.drop("record_hash"), slow_files.parse_trade_files(folder))
