@@ -47,11 +47,29 @@ def mine_hard_negatives(
     fit 64 bits. A short vector counts as padded with zeros. An empty input gives no rows. Rows without an id are left
     out, and of those that share one the greatest vector and label count. Other columns are ignored.
     """
-    if not 0 <= window_percent[0] <= window_percent[1] <= 100 or min(positives, negatives) < 1:
-        raise ValueError("the window must lie within 0 to 100 percent, and at least one of each kind must be asked for")
-    folder, anchors = folder or new_folder(anchors.sparkSession, "vectors"), checkpointed(_usable(anchors))
+    _check_request(positives, negatives, window_percent)
+    folder = store_candidates(candidates, folder, block_rows)
+    return mine_stored(anchors, folder, positives, negatives, window_percent, group_anchors)
+
+
+def store_candidates(candidates: DataFrame, folder: str | None = None, block_rows: int = BLOCK_ROWS) -> str:
+    """Write the usable candidates as blocks in a new folder, by default in the shared one, and return that folder."""
+    folder = folder or new_folder(candidates.sparkSession, "vectors")
     write_blocks(_usable(candidates), folder, block_rows)
+    return folder
 
+
+def mine_stored(
+    anchors: DataFrame,
+    folder: str,
+    positives: int = POSITIVES,
+    negatives: int = NEGATIVES,
+    window_percent: tuple[int, int] = WINDOW_PERCENT,
+    group_anchors: int = GROUP_ANCHORS,
+) -> DataFrame:
+    """``mine_hard_negatives`` among stored candidates, so that other anchors or windows need no new sort of them."""
+    _check_request(positives, negatives, window_percent)
+    anchors = checkpointed(_usable(anchors))
     any_score = anchors.withColumn("windows", F.array(_window(F.lit(0), F.lit(LOWEST_SCORE), F.lit(HIGHEST_SCORE))))
     best = search_windows(any_score, folder, positives, same_label=True, group_anchors=group_anchors)
     best = checkpointed(best.selectExpr("anchor_id", "vec_id AS positive_id", "score AS positive_score"))
@@ -65,6 +83,11 @@ def mine_hard_negatives(
     return hard.join(best, ["anchor_id", "positive_id"]).select(*hard.columns[:-1], "positive_score", "negative_score")
 
 
+def _check_request(positives: int, negatives: int, window_percent: tuple[int, int]) -> None:
+    if not 0 <= window_percent[0] <= window_percent[1] <= 100 or min(positives, negatives) < 1:
+        raise ValueError("the window must lie within 0 to 100 percent, and at least one of each kind must be asked for")
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     content = F.struct(F.col("vector").cast("array<long>").alias("vector"), F.col("label").cast("long").alias("label"))
     rows = one_row_per_id(rows.select("vec_id", content.alias("content")), "vec_id", "content")

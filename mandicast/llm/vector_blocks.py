@@ -8,8 +8,11 @@ By interval arithmetic, an anchor's inner product with any vector of a block lie
 A block is read only if that range meets a window of an anchor, and is scored only for those windows. Once a window has
 its results, its floor rises to the last of them, which rules out more blocks.
 
-Anchors are grouped along the same curve, so that a group needs the same blocks. A task searches one group against one
-*page* of the zone map. Candidates are never shuffled after they are written.
+Each of the few common labels has a *shelf*: a curve of its own, whose blocks hold no other label. So a search within a
+label skips most blocks even where the vectors have no clusters. All rare labels share one curve.
+
+Anchors are grouped along the same curves, so that a group needs the same blocks. A task searches one group against
+one *page* of the zone map. Candidates are never shuffled after they are written.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
-from itertools import batched
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +29,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mandicast.llm.arrays import exact_number_type, padded_matrix
+from mandicast.llm.arrays import exact_number_type, padded_matrix, run_bounds
 from mandicast.llm.frames import tasks_for, with_running_total
 from mandicast.llm.hilbert import hilbert_keys
 from mandicast.session import measured
@@ -41,6 +44,9 @@ _NO_SCORE = LOWEST_SCORE - 1
 _CURVE_BITS = 6
 _FILE_BLOCKS = 32
 _PAGE_BLOCKS = 4096
+# A label gets a shelf if it has at least one of this many parts of all rows, and fills this many blocks.
+_MOST_SHELVES, _SHELF_BLOCKS = 64, 4
+_ORDER = ("shelf", "position", "vec_id")
 _ZONES = "file string, row_group long, least_label long, greatest_label long, low array<long>, high array<long>"
 _FOUND = pa.schema(dict.fromkeys(("anchor_id", "window_id", "vec_id", "score"), pa.int64()))
 
@@ -71,8 +77,9 @@ def write_blocks(vectors: DataFrame, folder: str, block_rows: int = BLOCK_ROWS)
     """Store rows of ``vec_id``, ``label`` and ``vector``, all without nulls, in a new folder. Returns the zone map."""
     spark, grid = vectors.sparkSession, _Grid.around(vectors, "vector")
     # The id splits a run of equal vectors like any other stretch of the curve.
-    placed = vectors.withColumn("position", grid.position("vector")).repartitionByRange("position", "vec_id")
-    ordered = placed.sortWithinPartitions("position", "vec_id").select("vec_id", "label", "vector")
+    placed = vectors.withColumn("shelf", _shelf(vectors, _SHELF_BLOCKS * block_rows))
+    placed = placed.withColumn("position", grid.position("vector")).repartitionByRange(*_ORDER)
+    ordered = placed.sortWithinPartitions(*_ORDER).select("shelf", "vec_id", "label", "vector")
     write = partial(_write_files, root=qualified_path(spark, folder), width=grid.width, block_rows=block_rows)
     ordered.mapInArrow(write, _ZONES).write.parquet(f"{folder}/zones")
     return read_zones(spark, folder)
@@ -102,8 +109,9 @@ def search_windows(
     def numbers(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
-    anchors = with_running_total(anchors, ["position", "vec_id"], F.lit(1), "place")
-    asked = anchors.withColumn("group", F.expr(f"place DIV {group_anchors}")).drop("position", "place")
+    shelf = _shelf(anchors, group_anchors // 2) if same_label and groups > 1 else F.lit(0)
+    anchors = with_running_total(anchors.withColumn("shelf", shelf), _ORDER, F.lit(1), "place")
+    asked = anchors.withColumn("group", F.expr(f"place DIV {group_anchors}")).drop("shelf", "position", "place")
     offered = zones.withColumn("page", F.pmod(F.xxhash64("file"), F.lit(pages)))
     root = qualified_path(spark, folder)
 
@@ -140,14 +148,19 @@ def search_page(
 
     for number in np.argsort(-promise):
         block, low, high = blocks[number], lows[number], highs[number]
+        if not (by_label := _may_hold(block, labels, same_label)).any():
+            continue
         at_least, at_most = rising @ low + falling @ high, rising @ high + falling @ low
         open_floors = np.maximum(floors, best_scores[:, -1])
         meets = (at_most[owner] >= open_floors) & (at_least[owner] <= ceilings)
-        if not len(due := np.flatnonzero(meets & _may_hold(block, labels, same_label))):
+        if not len(due := np.flatnonzero(meets & by_label)):
             continue
         rows = read_block(block["file"], block["row_group"])
         ids, (scored, which) = rows["vec_id"].to_numpy(), np.unique(owner[due], return_inverse=True)
-        scores = (vectors[scored] @ padded_matrix(rows["vector"], width).astype(kind).T)[which]
+        scores = vectors[scored] @ padded_matrix(rows["vector"], width).astype(kind).T
+        # Most floors soon lie above all that a block scores, so only the other windows get a row of their own.
+        reached = scores.max(axis=1)[which] >= open_floors[due]
+        due, scores = due[reached], scores[which[reached]]
         inside = (scores >= open_floors[due, None]) & (scores <= ceilings[due, None])
         inside &= ((labels[due, None] == rows["label"].to_numpy()) == same_label) & (anchor_ids[due, None] != ids)
         hit = inside.any(axis=1)
@@ -159,6 +172,14 @@ def search_page(
     return pa.table(list(found), schema=_FOUND)
 
 
+def _shelf(rows: DataFrame, least_rows: int) -> Column:
+    """A number from 1 for each common label, and 0 for all others. It decides only what a search costs."""
+    counts, total = measured(rows.groupBy("label").count(), vectors=F.sum("count"))
+    common = counts.where(F.col("count") >= max((total["vectors"] or 0) / _MOST_SHELVES, least_rows))
+    labels = sorted(row.label for row in common.collect())
+    return F.array_position(F.lit(labels).cast("array<long>"), F.col("label").cast("long"))
+
+
 def _may_hold(block: dict, labels: np.ndarray, same_label: bool) -> np.ndarray:
     if same_label:
         return (block["least_label"] <= labels) & (labels <= block["greatest_label"])
@@ -191,10 +212,17 @@ def _block_reader(root: str) -> Callable[[str, int], pa.Table]:
     return lambda name, row_group: open_file(name).read_row_group(row_group, use_threads=False)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+    """Sorted rows cut into blocks, of which none reaches from one shelf into the next."""
+    for batch in batches:
+        for first, end in pairwise(run_bounds(batch["shelf"].to_numpy()).tolist()):
+            rows = batch[first:end].drop_columns("shelf")
+            yield from (rows[start : start + block_rows] for start in range(0, len(rows), block_rows))
+
+
 def _write_files(batches: Iterator[pa.RecordBatch], root: str, width: int, block_rows: int) -> Iterator[pa.RecordBatch]:
     volume, base = open_in_task(root)
-    cut = (batch[start : start + block_rows] for batch in batches for start in range(0, len(batch), block_rows))
-    for blocks in batched(cut, _FILE_BLOCKS):
+    for blocks in batched(_blocks(batches, block_rows), _FILE_BLOCKS):
         name, zones = f"blocks/{uuid.uuid4().hex}.parquet", []
         volume.create_dir(f"{base}/blocks")
         with pq.ParquetWriter(f"{base}/{name}", blocks[0].schema, filesystem=volume) as writer:

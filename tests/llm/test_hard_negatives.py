@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from mandicast.llm import queries
-from mandicast.llm.hard_negatives import mine_hard_negatives
+from mandicast.llm.hard_negatives import mine_hard_negatives, mine_stored, store_candidates
 from mandicast.llm.hilbert import hilbert_keys
-from mandicast.llm.vector_blocks import search_page, write_blocks
+from mandicast.llm.vector_blocks import read_zones, search_page, write_blocks
 from tests.llm.support import sample_rows, with_clashing_columns
 
 
@@ -78,6 +78,26 @@ def test_zone_maps_leave_most_blocks_unread(spark, tmp_path):
     assert not search_page(anchor, zones, None, 3, same_label=True)
 
 
+def test_common_labels_have_blocks_of_their_own_and_stored_ones_serve_many_searches(spark, tmp_path):
+    draw, read = np.random.default_rng(2), []
+    labels = [*[-(2**40)] * 500, *[1, 2, 3, 4, 5, 6, 7, 8] * 110, *range(100, 160), *range(100, 160)]
+    rows = list(zip(range(1500), labels, draw.integers(-50, 50, (1500, 32)).tolist()))
+    vectors = table(spark, rows)
+    folder = store_candidates(vectors, str(tmp_path), block_rows=20)
+    for every in (40, 7):
+        found = mine_stored(vectors.where(f"vec_id % {every} = 0"), folder, group_anchors=16)
+        assert sorted(found.collect()) == brute_force(rows, every)
+
+    def read_block(file, row_group):
+        read.append(pq.ParquetFile(tmp_path / file).read_row_group(row_group))
+        return read[-1]
+
+    window = {"id": 1, "floor": -(2**40), "ceiling": 2**40}
+    anchor = pa.Table.from_pylist([{"vec_id": -1, "label": 3, "vector": rows[0][2], "windows": [window]}])
+    search_page(anchor, read_zones(spark, folder).toArrow(), read_block, 5, same_label=True)
+    assert set(pa.concat_tables(read)["label"].to_pylist()) == {3}
+
+
 def test_odd_ids_and_no_rows(spark):
     rows = [(0, 1, [10]), (1, 1, [10]), (2, 2, [7])]
     assert mined(table(spark, [*rows, *rows, (2, 2, [6]), (None, 2, [8])]), 5) == [(0, 1, 1, 2, 100, 70)]
