@@ -161,6 +161,24 @@ def test_backtest_folds_keep_a_week_between_fitting_and_testing(spark, sample_di
         assert fold.direction_accuracy > 0.55
 
 
+def test_a_fit_without_validation_rows_finds_its_number_of_trees_on_its_own_last_days(spark, trained, monkeypatch):
+    def watched(rows, settings, validation=None):
+        fits.append((rows, validation, fit(rows, settings, validation)))
+        return fits[-1][-1]
+
+    def ends(rows):
+        return rows.agg(F.min("date_utc"), F.max("date_utc")).first()
+
+    rows = with_time_split(gold.read_snapshot(Warehouse(spark, trained[0]))).where("usable AND split != 'test'")
+    fit, fits = forecasting.fit, []
+    monkeypatch.setattr(forecasting, "fit", watched)
+    final = forecasting.fit_self_validated(rows)
+    (earlier, last_days, trial), (everything, _, _) = fits
+    assert (ends(last_days)[0] - ends(earlier)[1]).days > 7 and ends(last_days)[1] == ends(rows)[1]
+    assert everything is rows and final.getNumTrees == trial.getNumTrees < forecasting.Settings().trees
+    assert forecasting.fit_self_validated(last_days, forecasting.Settings(trees=2)).getNumTrees == 2 and len(fits) == 3
+
+
 def test_rainfall_matters_more_than_the_imputed_share(spark, sample_dir, trained):
     ranks = {row.input_name: row for row in model.rank_model_inputs(spark, sample_dir, trained[0]).collect()}
     assert set(ranks) == set(MODEL_INPUTS)
