@@ -18,6 +18,8 @@ from mandicast.session import broadcast_if_small
 
 # What each layer must exceed: rows per file, share of a month's days, and share of labelled rows.
 GATE_THRESHOLDS = {"bronze_rows": 0.0, "silver_days": 0.5, "gold_labels": 0.3}
+# A file is not trusted if at least this share of its prices are extreme.
+SUSPECT_SHARE = 0.05
 
 
 def key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -125,6 +127,15 @@ def extreme_prices(prices: DataFrame, factor: float = 4.0) -> DataFrame:
     return compared.where((F.col("ratio") >= factor) | (F.col("ratio") <= 1 / factor))
 
 
+def suspect_files(records: DataFrame, least_share: float = SUSPECT_SHARE) -> DataFrame:
+    """The files in which at least that share of the positive prices are ``extreme_prices``, with both counts."""
+    file = ["file_id", "file_path"]
+    priced = records.where(F.col("modal_price") > 0).select(*file, "commodity_name", "reported_date", "modal_price")
+    extreme = extreme_prices(priced).groupBy(*file).agg(F.count("*").alias("n_extreme"))
+    counted = priced.groupBy(*file).agg(F.count("*").alias("n_prices")).join(extreme, file)
+    return counted.where(F.col("n_extreme") / F.col("n_prices") >= least_share)
+
+
 def market_coverage(prices: DataFrame) -> DataFrame:
     """About how many distinct markets report each crop, per month and over all time.
 

@@ -72,8 +72,7 @@ def parse_files(
         lines = files.registered_lines(pending.where(F.col("feed").isin(*json_feeds)), _CARRIED)
         steps.append(partial(_parse_json_files, warehouse, lines, json_feeds, run_id, reopened, by_fetch_time))
     if FUTURES in reopened:
-        quotes = warehouse.table(layers.BRONZE_FUTURES_ROWS)
-        quotes.changes.add(reopened[FUTURES].selectExpr(*quotes.spec.change_key))
+        _reopen(warehouse, FUTURES, reopened[FUTURES])
     if FUTURES in with_files:
         steps.append(partial(_load_futures_reports, warehouse, pending, futures_headers, run_id))
 
@@ -89,6 +88,14 @@ def parse_files(
     _write_manifest(warehouse, run_id, STAGE)
 
 
+def apply_tombstones(warehouse: Warehouse, run_id: str) -> None:
+    """Bring the rows of all feeds in line with new tombstones, and leave pending files as they are."""
+    tombstones, reopened = _unapplied_tombstones(warehouse, ALL_FEEDS)
+    if reopened:
+        concurrently(warehouse.spark, *(partial(_reopen, warehouse, *each) for each in reopened.items()))
+        warehouse.table(layers.BRONZE_APPLIED_TOMBSTONES).append(tombstones.withColumn("parse_run_id", F.lit(run_id)))
+
+
 def parse_oversize_files(warehouse: Warehouse, landed: DataFrame, run_id: str) -> None:
     """Parse the files that the registry only marked as too large, from the listed files ``landed``.
 
@@ -176,7 +183,8 @@ def load_futures_archives(
     warehouse = Warehouse(spark, output_dir)
     register_in_two_runs(warehouse, read_futures_archives(spark, data_dir), [FUTURES], cutoff)
     parse_files(warehouse, new_run_id(), [FUTURES])
-    archives = registered_files(warehouse).where(has_ending("file_path", files.ARCHIVE_ENDINGS) & ~F.col("is_replaced"))
+    archives = registered_files(warehouse).where(has_ending("file_path", files.ARCHIVE_ENDINGS))
+    archives = still_standing(warehouse, archives, [FUTURES])
     rows = archives.join(warehouse.table(layers.BRONZE_FUTURES_ROWS).read(), ["file_id", "file_path"], "left")
     error = F.when(F.col("payload_state") != "ok", F.col("raw_payload")).otherwise(F.col("skip_reason"))
     return rows.select(
@@ -269,6 +277,27 @@ def _unapplied_tombstones(warehouse: Warehouse, feeds: Sequence[str]) -> tuple[D
     return due, dict(zip(found["feeds"], stored))
 
 
+def _reopen(warehouse: Warehouse, feed: str, stored: DataFrame) -> None:
+    """Act on the changed standing of stored records. Futures have no versions, so only their followers are told."""
+    if feed == FUTURES:
+        quotes = warehouse.table(layers.BRONZE_FUTURES_ROWS)
+        quotes.changes.add(stored.selectExpr(*quotes.spec.change_key))
+        return
+    _merge_versions(warehouse, feed, stored.limit(0), stored)
+    if feed == WEATHER.name:
+        _publish_weather(warehouse)
+
+
+def _merge_versions(warehouse: Warehouse, feed: str, typed: DataFrame, reopened: DataFrame | None) -> DataFrame:
+    """Log new records, derive the versions that they and the ``reopened`` ones touch, and return the rewritten rows."""
+
+    def derive(logged: DataFrame) -> DataFrame:
+        return bronze_rows.versioned_rows(standing_records(warehouse, logged, feed), feed)
+
+    log, rows = map(warehouse.table, FEED_TABLES[feed])
+    return rows.read(merge_batch(typed, log, rows, derive, bronze_rows.id_parts(feed), reopened=reopened))
+
+
 def _publish_weather(warehouse: Warehouse) -> None:
     publish_view(warehouse, warehouse.table(layers.BRONZE_WEATHER_ROWS), WEATHER_VIEW_COLUMNS)
 
@@ -306,13 +335,8 @@ def _parse_json_files(
         quarantine.append(rejected.join(stored, list(quarantine.spec.key), "left_anti"))
 
     def store_versions(feed: str) -> DataFrame:
-        def derive(logged: DataFrame) -> DataFrame:
-            return bronze_rows.versioned_rows(standing_records(warehouse, logged, feed), feed)
-
-        log, rows = map(warehouse.table, FEED_TABLES[feed])
         typed = bronze_rows.typed_records(accepted, feed, by_fetch_time)
-        cells = merge_batch(typed, log, rows, derive, bronze_rows.id_parts(feed), reopened=reopened.get(feed))
-        return rows.read(cells).select("file_id", "version")
+        return _merge_versions(warehouse, feed, typed, reopened.get(feed)).select("file_id", "version")
 
     _, *row_versions = concurrently(warehouse.spark, set_aside, *(partial(store_versions, feed) for feed in feeds))
     return bronze_rows.parse_results(items, union_batches(row_versions))

@@ -5,6 +5,7 @@ The registry keeps every file with its payload. A *sighting* says what a path he
 row of a path or file counts. A file that merely leaves the volume still stands, so old downloads can be purged.
 
 Content that comes back is a new delivery, and counts from then on. A file that is only touched keeps its time.
+A tombstone also says whether its file is recalled. A file stands if it is neither replaced nor recalled.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from mandicast.operators.bloom import matching, probably_matching
 from mandicast.operators.frames import last_by
 from mandicast.session import broadcast_if_small, checkpointed, measured
 from mandicast.sources.layers import BRONZE_SIGHTINGS, BRONZE_TOMBSTONES, feed_partitions
-from mandicast.sources.storage import Warehouse
+from mandicast.sources.storage import Table, Warehouse
+
+_IS_OUT = "(is_replaced OR recall_reason IS NOT NULL)"
 
 
 def last_sightings(warehouse: Warehouse, feeds: Sequence[str], paths: DataFrame) -> DataFrame:
@@ -43,37 +46,41 @@ def record_replacements(
     """Give a tombstone to each registry entry whose standing has changed, given all paths that may hold it now."""
     table, identity = warehouse.table(BRONZE_TOMBSTONES), ["feed", "checksum"]
     last = _last_tombstones(probably_matching(table.read(feed_partitions(feeds)), entries, "file_id"))
+    last = last.selectExpr("file_id", "is_replaced AS was_replaced", "recall_reason", "tombstone_no")
     held = holders.groupBy(*identity).agg(F.min_by("modified_at", "file_path").alias("returned_at"))
     standing = (
         entries.join(held.withColumn("is_held", F.lit(True)), identity, "left")
         .join(holders.selectExpr("file_path", "file_id AS successor"), "file_path", "left")
-        .join(last.selectExpr("file_id", "is_replaced AS was_replaced", "tombstone_no"), "file_id", "left")
+        .join(last, "file_id", "left")
         .withColumn("is_replaced", F.col("is_held").isNull())
     )
-    turned = standing.where("is_replaced != (was_replaced IS TRUE)").withColumns(
-        {
-            "tombstone_no": F.coalesce("tombstone_no", F.lit(0)) + 1,
-            "replaced_by": F.when(F.col("is_replaced"), F.col("successor")),
-            "run_id": F.lit(run_id),
-        }
-    )
-    turned, found = measured(turned, files=F.count("*"))
-    if found["files"]:
-        table.append(turned)
+    turned = standing.where("is_replaced != (was_replaced IS TRUE)")
+    _add_tombstones(table, turned.withColumn("replaced_by", F.when(F.col("is_replaced"), F.col("successor"))), run_id)
+
+
+def record_recalls(warehouse: Warehouse, entries: DataFrame, reason: str | None, run_id: str) -> None:
+    """Recall those of the registry entries that stand. Without a ``reason``, lift the recall of those that have one."""
+    table, entries = warehouse.table(BRONZE_TOMBSTONES), entries.select("feed", "file_path", "file_id")
+    last = _last_tombstones(probably_matching(table.read(), entries, "file_id"))
+    last = last.select("file_id", "tombstone_no", "is_replaced", "replaced_by", "returned_at", "recall_reason")
+    known = entries.join(last, "file_id", "left").fillna({"is_replaced": False})
+    turned = known.where(f"NOT {_IS_OUT}" if reason else "recall_reason IS NOT NULL")
+    _add_tombstones(table, turned.withColumn("recall_reason", F.lit(reason).cast("string")), run_id)
 
 
 def replaced_files(warehouse: Warehouse, feeds: Sequence[str] = ALL_FEEDS) -> DataFrame:
-    """The ``file_id`` of each registered file that no longer stands, and that of the file it was ``replaced_by``."""
+    """The ``file_id`` of each registered file that no path holds now, and that of the file it was ``replaced_by``."""
     last = _last_tombstones(warehouse.table(BRONZE_TOMBSTONES).read(feed_partitions(feeds)))
     return last.where("is_replaced").select("file_id", "replaced_by")
 
 
 def still_standing(warehouse: Warehouse, rows: DataFrame, feeds: Sequence[str] = ALL_FEEDS) -> DataFrame:
-    """The rows whose ``file_id`` hasn't been replaced."""
-    if not warehouse.table(BRONZE_TOMBSTONES).exists():
+    """The rows whose ``file_id`` is neither replaced nor recalled."""
+    table = warehouse.table(BRONZE_TOMBSTONES)
+    if not table.exists():
         return rows
-    replaced = broadcast_if_small(replaced_files(warehouse, feeds).select("file_id"))
-    return rows.join(replaced, "file_id", "left_anti").select(*rows.columns)
+    out = _last_tombstones(table.read(feed_partitions(feeds))).where(_IS_OUT).select("file_id")
+    return rows.join(broadcast_if_small(out), "file_id", "left_anti").select(*rows.columns)
 
 
 def standing_records(warehouse: Warehouse, records: DataFrame, feed: str) -> DataFrame:
@@ -81,11 +88,20 @@ def standing_records(warehouse: Warehouse, records: DataFrame, feed: str) -> Dat
     table = warehouse.table(BRONZE_TOMBSTONES)
     if not table.exists():
         return records
-    last = _last_tombstones(table.read(feed_partitions([feed]))).select("file_id", "is_replaced", "returned_at")
-    standing = records.join(broadcast_if_small(last), "file_id", "left").where("is_replaced IS NOT TRUE")
+    last = _last_tombstones(table.read(feed_partitions([feed])))
+    last = last.selectExpr("file_id", f"{_IS_OUT} AS is_out", "returned_at")
+    standing = records.join(broadcast_if_small(last), "file_id", "left").where("is_out IS NOT TRUE")
     landed_at = F.coalesce(F.when(F.col("fetch_id").isNull(), F.col("returned_at")), "landed_at")
     return standing.withColumn("landed_at", landed_at).select(*records.columns)
 
 
+def _add_tombstones(table: Table, turned: DataFrame, run_id: str) -> None:
+    """Append each row as the tombstone after its ``tombstone_no``."""
+    stamps = {"tombstone_no": F.zeroifnull("tombstone_no") + 1, "run_id": F.lit(run_id)}
+    turned, found = measured(turned.withColumns(stamps), files=F.count("*"))
+    if found["files"]:
+        table.append(turned)
+
+
 def _last_tombstones(tombstones: DataFrame) -> DataFrame:
     return last_by(tombstones, ["file_id"], ["tombstone_no"])

@@ -148,9 +148,10 @@ BRONZE_SIGHTINGS = TableSpec(
 )
 BRONZE_TOMBSTONES = TableSpec(
     "bronze_tombstones",
-    "Each time that a registered file was replaced by other content at its path, or came back",
+    "Each time that a registered file was replaced by other content at its path, came back, was recalled or restored",
     """file_id string NOT NULL, tombstone_no int NOT NULL, file_path string NOT NULL, is_replaced boolean NOT NULL,
-    replaced_by string, returned_at timestamp, run_id string NOT NULL, created_at timestamp, feed string NOT NULL""",
+    replaced_by string, returned_at timestamp, recall_reason string, run_id string NOT NULL, created_at timestamp,
+    feed string NOT NULL""",
     key=("file_id", "tombstone_no"),
     partition_by=("feed",),
     defaults={"created_at": WRITE_TIME},
