@@ -136,7 +136,10 @@ def test_fits_agree_under_any_partitioning_and_validation_only_picks_the_number_
     assert 1 < len(grown) < forecasting.Settings().trees
     assert {row["n_trees"] for row in json_rows(trained[0], "models", "v1", inside="metrics")} == {len(grown)}
     misled = trees(train, validation.withColumn(LABEL, -F.col(LABEL)))
-    assert len(misled) < len(grown) and misled == grown[: len(misled)]
+    assert misled[: len(grown)] == grown[: len(misled)]
+    # No later tree can gain on labels that the first one predicts exactly.
+    explained = forecasting.predict(forecasting.fit(train, forecasting.Settings(trees=1)), validation)
+    assert trees(train, explained.withColumn(LABEL, F.col(forecasting.PREDICTION))) == grown[:1]
 
 
 def test_tuning_picks_the_best_settings_for_later_training(spark, sample_dir, trained, split_rows):
