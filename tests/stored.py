@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from mandicast.feeds import PRICE_MEASURES, TRADE_MEASURES
 from mandicast.sources import layers
@@ -50,6 +51,20 @@ def partitions_written(folder):
         found[table].add("/".join(partition))
 
 
+@contextmanager
+def plans_written():
+    """Gives the physical plans of the rows that the block writes, by table."""
+    save, found = DataFrameWriter.save, defaultdict(list)
+
+    def watched(writer, path=None, **options):
+        found[Path(path or "").name].append(writer._df._jdf.queryExecution().executedPlan().toString())
+        save(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "save", watched)
+        yield found
+
+
 def tables_from_files(data_dir, folder, archives=False):
     """Input tables that hold exactly the latest rows of the landed files."""
 
