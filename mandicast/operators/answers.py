@@ -12,6 +12,7 @@ from mandicast.functions.text import empty_as_null, file_part
 from mandicast.functions.urls import url_parameter
 from mandicast.operators.frames import first_by, keep_parsed, last_by
 from mandicast.operators.pages import FETCH_ORDER, RESPONSE_COLUMNS, responses_of, successful
+from mandicast.session import in_small_batches
 from mandicast.sources.strict_json import enveloped_objects
 
 TRADE_DAY_KEY = ("collector_id", "file_day")
@@ -31,7 +32,7 @@ PDF_SIGNATURE = "%PDF-"
 
 def read_trade_answers(responses: DataFrame) -> DataFrame:
     """The answers of the trade API, each with its day and ``records``, or its ``problem``."""
-    answers = responses_of(responses, "trade_day").select(
+    answers = responses_of(in_small_batches(responses), "trade_day").select(
         *RESPONSE_COLUMNS,
         "failed",
         parse_date(url_parameter("url", "fromDate"), "yyyy-MM-dd").alias("file_day"),
