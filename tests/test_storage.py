@@ -1,6 +1,8 @@
 """Stored tables, JSON lines and the shared folder."""
 
 import gzip
+import hashlib
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +13,7 @@ from mandicast.plans.incremental import merge_batch
 from mandicast.session import checkpointed, shared_folder
 from mandicast.sources.layers import with_shifted_days
 from mandicast.sources.storage import TableSpec, Warehouse, read_json_lines
+from tests.stored import data_files, plans_written
 from tests.support import assert_same_rows
 
 SPEC = TableSpec(
@@ -141,3 +144,16 @@ def test_a_small_batch_derives_only_its_own_keys_unless_it_is_repeated(spark, ou
         merge_batch(batch, log, tally, derive, ["amount"])
         assert_same_rows(tally.read(), log.read().groupBy("shelf", "amount").count())
     assert derived_from == [41, 3, 41]
+
+
+def test_ids_are_made_after_the_shuffle_and_stored_with_zstd(spark, output_dir):
+    spec = replace(SPEC, columns=f"code string NOT NULL, {SPEC.columns}", id_column="code")
+    table = Warehouse(spark, output_dir).table(spec)
+    with plans_written() as plans:
+        table.append(rows(spark, (7, 10, "a")))
+        table.replace(table.read())
+    for plan in plans["stock"]:
+        after, before = plan.split("Exchange")
+        assert "sha2" in after and "code" not in before
+    assert table.read().first().code == hashlib.sha256(b"7").hexdigest()[:32]
+    assert {file.suffixes[-2] for file in data_files(table.path)} == {".zstd"}
