@@ -55,6 +55,10 @@ def test_readings_are_not_shuffled_to_find_their_market(plan_of):
     )
 
 
+def test_prices_and_trades_are_not_shuffled_to_find_their_market(plan_of):
+    assert "hashpartitioning(state_key" not in plan_of(silver.fill_prices_by_source)
+
+
 def test_history_costs_one_shuffle_and_one_sort(plan_of):
     plan = plan_of(history.price_version_history)
     assert (plan.count("ENSURE_REQUIREMENTS"), plan.count("+- Sort")) == (1, 1)
