@@ -79,7 +79,8 @@ def accept_price_reports(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     typed, _ = concurrently(
         warehouse.spark,
         lambda: checkpointed(log.conform(reports.type_prices(raw))),
-        lambda: rejected.append_new(reports.rejected_prices(raw)),
+        # Without the checkpoint, Spark would shuffle all reports to look them up before it picks the invalid ones.
+        lambda: rejected.append_new(checkpointed(reports.rejected_prices(raw))),
     )
     return typed
 
@@ -90,7 +91,8 @@ def merge_price_reports(warehouse: Warehouse, raw: DataFrame) -> list[str]:
     Repeating a merge is harmless, and completes one that was stopped.
     """
     log, history = warehouse.table(layers.PRICE_REPORT_LOG), warehouse.table(layers.PRICE_HISTORY)
-    return merge_batch(accept_price_reports(warehouse, raw), log, history, reports.price_history, reports.PRICE_KEY)
+    accepted = accept_price_reports(warehouse, raw)
+    return merge_batch(accepted, log, history, reports.price_history, reports.PRICE_KEY, by_day=True)
 
 
 def apply_price_revisions(

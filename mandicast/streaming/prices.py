@@ -71,6 +71,7 @@ def revise_labels(warehouse: Warehouse, raw: DataFrame, markets: DataFrame) -> N
         key=(place_key("commodity_name"), "reported_date"),
         derived_key=("crop_id", "date_utc"),
         day="reported_date",
+        by_day=True,
     )
     stale = layers.with_shifted_days(days, -HORIZON_DAYS)
     revised = price_labels(modal.read(layers.with_shifted_days(stale, HORIZON_DAYS)))

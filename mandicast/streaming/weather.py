@@ -28,7 +28,7 @@ def stream_latest_weather(
     log, current = warehouse.table(WEATHER_READING_LOG), warehouse.table(CURRENT_WEATHER)
 
     def upsert(batch: DataFrame, _batch_no: int) -> None:
-        merge_batch(batch, log, current, current_weather, WEATHER_KEY)
+        merge_batch(batch, log, current, current_weather, WEATHER_KEY, by_day=True)
 
     readings = type_weather(read_stream(spark, inbox, WEATHER_READINGS, files_per_batch))
     run_batches(readings, "reading_id", upsert, warehouse, "current_weather", every)
