@@ -8,9 +8,10 @@ import pytest
 from mandicast.plans import gold_sql, history, history_sql, incremental
 from mandicast.sources import layers, tables
 from mandicast.sources.storage import Warehouse
+from mandicast.streaming import batches
 from mandicast.streaming.prices import revise_labels
 from tests.stored import plans_written
-from tests.support import assert_same_rows, at, configured, sql_rows, write_tables
+from tests.support import assert_same_rows, at, configured, frame_of, sql_rows, write_tables
 
 PLACE = {"state_name": "Goa", "market_name": "Mapusa"}
 
@@ -54,3 +55,12 @@ def test_days_too_large_for_a_task_are_dealt_by_key(spark, data_dir, output_dir,
         history.merge_price_reports(warehouse, tables.read_table(spark, data_dir, tables.PRICE_REPORTS))
     assert "state_name" in shuffles(*plans[layers.PRICE_HISTORY.name])
     assert_same_rows(warehouse.table(layers.PRICE_HISTORY).read(), sql_rows(data_dir, history_sql.PRICE_HISTORY))
+
+
+def test_only_repeated_rows_of_a_batch_are_shuffled_whole(spark, monkeypatch):
+    batch = frame_of(spark, [(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "c")], "id int, text string")
+    drop, sizes = type(batch).dropDuplicates, []
+    monkeypatch.setattr(type(batch), "dropDuplicates", lambda rows, key: sizes.append(rows.count()) or drop(rows, key))
+    assert sorted(row.text for row in batches.without_repeats(batch, "id").collect()) == ["a", "b", "c"]
+    assert batches.without_repeats(batch.where("id = 1"), "id").collect() == [(1, "a")]
+    assert sizes == [4]
