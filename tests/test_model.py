@@ -204,3 +204,12 @@ def test_each_run_adds_one_line_to_the_log(spark, small_dir, empty_dir, output_d
     assert (line.imputed_pct, line.notes) == (pytest.approx(imputed), 'a "quoted", note')
     assert 0 < line.mae < 0.1
     assert spark.read.csv(str(Path(output_dir, "metadata_run_log")), header=True).count() == 2
+
+
+def test_fits_run_side_by_side_only_while_one_leaves_cores_idle(spark, monkeypatch):
+    run, groups, cores = forecasting.concurrently, [], spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(forecasting, "_TASK_ROWS", 10)
+    monkeypatch.setattr(forecasting, "concurrently", lambda _, *fits: groups.append(len(fits)) or run(spark, *fits))
+    for size in (0, 5 * cores, 20 * cores):
+        assert forecasting.run_fits(spark.range(size), lambda: 1, lambda: 2, lambda: 3) == [1, 2, 3]
+    assert groups == [3, 2, 1, 1, 1, 1]
