@@ -12,6 +12,7 @@ from mandicast.defaults import LAST_LOAD
 from mandicast.functions.geo import tile
 from mandicast.functions.paths import file_name, name_geography
 from mandicast.operators import reports
+from mandicast.operators.bloom import probably_matching
 from mandicast.operators.versions import number_versions
 from mandicast.plans.incremental import merge_batch
 from mandicast.plans.views import Views
@@ -107,8 +108,17 @@ def apply_price_revisions(
     merge_price_reports(warehouse, raw.where(~is_new))
     days = merge_price_reports(warehouse, raw.where(is_new))
     logged = warehouse.table(layers.PRICE_REPORT_LOG).read(layers.months_of(days))
-    batch = number_versions(logged, reports.PRICE_VERSIONING).where(is_new)
-    return reports.merge_outcomes(batch, warehouse.table(layers.PRICE_HISTORY).read(days))
+    # Only a report for a day that already had some can continue an earlier history.
+    known_days, key_hash = logged.where(~is_new).select("reported_date").distinct(), F.xxhash64(*reports.PRICE_KEY)
+    late = logged.where(is_new).join(F.broadcast(known_days), "reported_date", "left_semi")
+    late = checkpointed(late.select(key_hash.alias("key_hash")))
+
+    def of_merged_keys(rows: DataFrame) -> DataFrame:
+        earlier = probably_matching(rows.where(~is_new).withColumn("key_hash", key_hash), late, "key_hash")
+        return rows.where(is_new).union(earlier.drop("key_hash"))
+
+    batch = number_versions(of_merged_keys(logged), reports.PRICE_VERSIONING).where(is_new)
+    return reports.merge_outcomes(batch, of_merged_keys(warehouse.table(layers.PRICE_HISTORY).read(days)))
 
 
 def write_weather_shards(

@@ -64,3 +64,10 @@ def test_only_repeated_rows_of_a_batch_are_shuffled_whole(spark, monkeypatch):
     assert sorted(row.text for row in batches.without_repeats(batch, "id").collect()) == ["a", "b", "c"]
     assert batches.without_repeats(batch.where("id = 1"), "id").collect() == [(1, "a")]
     assert sizes == [4]
+
+
+def test_outcomes_are_numbered_without_the_keys_that_the_batch_lacks(spark, data_dir, monkeypatch):
+    number, numbered = history.number_versions, []
+    monkeypatch.setattr(history, "number_versions", lambda rows, rule: numbered.append(rows) or number(rows, rule))
+    assert_same_rows(history.apply_price_revisions(spark, data_dir), sql_rows(data_dir, history_sql.MERGE_OUTCOMES))
+    assert {row.commodity_name for row in numbered[0].collect()} == {"Onion"}
