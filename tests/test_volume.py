@@ -90,6 +90,19 @@ def test_the_watch_replays_its_offsets_and_lists_only_folders_that_changed(tmp_p
     assert (batch(1, 2), batch(2, 3), len(batch(0, 3))) == (["/landing/b/_3"], ["/landing/a/1"], 3)
 
 
+def test_many_folders_share_journal_files_and_batches_and_an_older_journal_is_continued(tmp_path):
+    paths = sorted(f"/landing/{number}/a" for number in range(640))
+    write_volume(tmp_path / "volume", [landed(path, b"") for path in ["/landing/0/known", *paths]])
+    journal = _Tree(f"file:{tmp_path}/journal")
+    journal.write("/listings/abc", [("/landing/0/known", int(at("2025-01-01").timestamp() * 1e6), 0)])
+    journal.write("/looks/1", [("/landing/0", None, "abc")])
+
+    watch = VolumeWatch(f"file:{tmp_path}/volume", "/landing/", f"file:{tmp_path}/journal", tasks=2)
+    batches = [rows for part in watch.partitions({"look": 1}, watch.latestOffset()) for rows in watch.read(part)]
+    assert sorted(path for rows in batches for path in rows["file_path"].to_pylist()) == paths
+    assert len(batches) == 2 and len(list((tmp_path / "journal").rglob("*"))) < 64
+
+
 def test_oversize_files_are_registered_with_a_marker(spark, tmp_path, output_dir):
     volume = write_volume(tmp_path, [landed(f"/landing/prices/c/{n}.jsonl", b"{}\n" * n) for n in (2, 5, 9)])
     warehouse = Warehouse(spark, output_dir)
