@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from mandicast.operators import records
-from mandicast.plans import monitoring
+from mandicast.plans import monitoring, recalls
 from mandicast.sources import contents, strict_json
 from mandicast.sources.payloads import read_payloads
 from tests.support import assert_same_rows, at, frame_of, write_tables
 
 PARSING_JOBS = {
     monitoring.monitor_stored_run: ("prices", "weather"),
+    recalls.recall_suspect_files: ("prices", "weather"),
 }
 
 
