@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mandicast.operators import records
-from mandicast.plans import end_to_end, monitoring, recalls
+from mandicast.plans import end_to_end, monitoring, parsing, recalls
 from mandicast.sources import contents, strict_json
 from mandicast.sources.payloads import read_payloads
 from tests.support import assert_same_rows, at, frame_of, write_tables
@@ -15,6 +15,7 @@ PARSING_JOBS = {
     monitoring.monitor_stored_run: ("prices", "weather"),
     recalls.recall_suspect_files: ("prices", "weather"),
     end_to_end.run_files_to_gold: ("prices", "weather"),
+    parsing.parse_price_files: ("prices",),
 }
 
 
