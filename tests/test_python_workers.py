@@ -16,6 +16,7 @@ PARSING_JOBS = {
     recalls.recall_suspect_files: ("prices", "weather"),
     end_to_end.run_files_to_gold: ("prices", "weather"),
     parsing.parse_price_files: ("prices",),
+    parsing.parse_weather_files: ("weather",),
 }
 
 
