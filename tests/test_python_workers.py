@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from mandicast.operators import records
+from mandicast.operators import answers, records
 from mandicast.plans import end_to_end, monitoring, parsing, recalls
 from mandicast.sources import contents, strict_json
 from mandicast.sources.payloads import read_payloads
+from mandicast.sources.tables import WEB_RESPONSES, read_table
 from tests.support import assert_same_rows, at, frame_of, write_tables
 
 PARSING_JOBS = {
@@ -61,3 +62,11 @@ def test_a_whole_document_gives_the_same_items_as_its_lines(spark, monkeypatch,
     stored = frame_of(spark, rows, "file_path string, data_format string, file_bytes binary")
     whole = read_payloads(stored, text="stored").withColumn(strict_json.IS_DOCUMENT, F.lit(True))
     assert_same_rows(*(strict_json.json_items(parts, ["file_path"]) for parts in (whole, read_payloads(stored))))
+
+
+def test_choosing_the_usable_trade_answers_decodes_them_once(spark, awkward_dir):
+    fetched = answers.read_trade_answers(read_table(spark, awkward_dir, WEB_RESPONSES))
+    usable = fetched.where("problem IS NULL")
+    expected = {row.response_id: row.records for row in fetched.collect() if row.problem is None}
+    assert expected and {row.response_id: row.records for row in usable.collect()} == expected
+    assert python_steps(usable) == 1
