@@ -18,6 +18,7 @@ PARSING_JOBS = {
     end_to_end.run_files_to_gold: ("prices", "weather"),
     parsing.parse_price_files: ("prices",),
     parsing.parse_weather_files: ("weather",),
+    end_to_end.run_daily_schedule: ("prices", "weather"),
 }
 
 
