@@ -19,6 +19,7 @@ PARSING_JOBS = {
     parsing.parse_price_files: ("prices",),
     parsing.parse_weather_files: ("weather",),
     end_to_end.run_daily_schedule: ("prices", "weather"),
+    parsing.parse_manifest: ("prices", "weather"),
 }
 
 
